@@ -46,8 +46,8 @@ def has_values(values: Mapping[str, object]) -> str:
 
 def translate(column: str, table: Mapping[object, object]) -> str:
     """The value that `table` gives for the column, or null."""
-    branches = " ".join(f"WHEN {literal(key)} THEN {literal(value)}" for key, value in table.items())
-    return f"CASE {column} {branches} END"
+    entries = ", ".join(f"{literal(key)}, {literal(value)}" for key, value in table.items())
+    return f"try_element_at(map({entries}), {column})"
 
 
 def identifier(name: str) -> str:

@@ -7,8 +7,9 @@ from collections.abc import Sequence
 
 from bidslate.functions.literals import literal
 
-# The tag keys that the traffic table and the experiment tables need.
-TRAFFIC_TAGS = ("fs_testgroup", "floors_rtt", "fs_session_id")
+# The tag keys needed for an auction's cohort, for the traffic table and for the experiment tables.
+COHORT_TAGS = ("floors_rtt", "fs_session_id")
+TRAFFIC_TAGS = ("fs_testgroup", *COHORT_TAGS)
 EXPERIMENT_TAGS = ("fs_auction_id", "fs_clientservermask", *TRAFFIC_TAGS)
 
 

@@ -24,14 +24,17 @@ PARSED_COLUMNS = (
 )
 
 
+def with_event_time(auctions: DataFrame) -> DataFrame:
+    """Add `ts` and its UTC `date`."""
+    timestamp = event_timestamp("server_time")
+    return auctions.selectExpr("*", f"{timestamp} AS ts", f"{utc_date(timestamp)} AS date")
+
+
 def parse_auctions(auctions: DataFrame, tags: Sequence[str] = EXPERIMENT_TAGS) -> DataFrame:
     """Add event time, country, the two completeness gates and a column for each of the `tags`."""
-    timestamp = event_timestamp("server_time")
     values = ", ".join(f"{tag_value(tag_lines('kvps'), key)} AS {key}" for key in tags)
-    parsed = auctions.selectExpr(
+    parsed = with_event_time(auctions).selectExpr(
         "*",
-        f"{timestamp} AS ts",
-        f"{utc_date(timestamp)} AS date",
         "iso AS country_code",
         f"{tag_gate('kvps', EXPERIMENT_TAGS)} AS experiment_gate",
         f"{tag_gate('kvps', TRAFFIC_TAGS)} AS traffic_gate",

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from bidslate.cohorts import CONFIG_KEY, DAILY_HIERARCHY, DIMENSIONS, Hierarchy
 from bidslate.functions import bidders, money
-from bidslate.functions.literals import is_one_of, literal
+from bidslate.functions.literals import is_one_of
+from bidslate.operators.levels import at_levels, numbered
 from bidslate.operators.relational import aggregate, derive, for_each, over
 from bidslate.settings import SCORING_KEY, Scoring
 
-WILDCARD = "default"
 MOMENTS = ("session_count", "revenue_units", "revenue_sq_units")
 SCORED_COHORT_KEY = (*SCORING_KEY, *CONFIG_KEY)
 SCORE_MEASURES = ("session_count", "all_bidder_session_count", "revenue", "rps", "rps_std", "rps_z_score", "rn")
@@ -29,28 +29,10 @@ def eligible_bidders(stats: DataFrame, excluded: Sequence[str]) -> DataFrame:
     return stats.where(f"status = 'client' AND bidder IS NOT NULL AND NOT {is_one_of('bidder', excluded)}")
 
 
-def attach_continent(rows: DataFrame, country_map: DataFrame, how: str = "left") -> DataFrame:
-    """Add `geo_continent`. An inner join drops the rows of unmapped countries."""
-    return rows.join(country_map.withColumnRenamed("geo_country", "country_code"), "country_code", how)
-
-
-def at_levels(rows: DataFrame, hierarchy: Hierarchy, allow_empty: bool = False) -> DataFrame:
-    """Repeat each row for every level whose dimensions it has, with null in those that the level does not use."""
-    dimensions = [dimension for dimension in DIMENSIONS if dimension in rows.columns]
-    is_used = {
-        dimension: is_one_of("config_level", [level for level, used in enumerate(hierarchy) if dimension in used])
-        for dimension in dimensions
-    }
-    is_known = "IS NOT NULL" if allow_empty else "!= ''"
-    levels = rows.selectExpr("*", f"explode({literal(list(range(len(hierarchy))))}) AS config_level")
-    complete = levels.where(" AND ".join(f"(NOT {used} OR {name} {is_known})" for name, used in is_used.items()))
-    return derive(complete, **{name: f"IF({used}, {name}, NULL)" for name, used in is_used.items()})
-
-
 def hierarchy_moments(eligible: DataFrame, hierarchy: Hierarchy = DAILY_HIERARCHY) -> DataFrame:
     """Sum sessions, revenue and squared revenue per level, date, cohort and bidder, in one pass."""
     sums = (f"sum({moment}) AS {moment}" for moment in MOMENTS)
-    return aggregate(at_levels(eligible, hierarchy), [*CONFIG_KEY, "bidder"], *sums)
+    return aggregate(at_levels(eligible, numbered(hierarchy)), [*CONFIG_KEY, "bidder"], *sums)
 
 
 def smooth_moments(moments: DataFrame, smoothings: Sequence[int]) -> DataFrame:
@@ -62,8 +44,10 @@ def smooth_moments(moments: DataFrame, smoothings: Sequence[int]) -> DataFrame:
         sums = (f"{moment if span == 1 else f'sum({moment}) {window}'} AS {moment}" for moment in MOMENTS)
         return f"struct({span} AS span, {', '.join(sums)})"
 
+    if list(smoothings) == [1]:
+        return moments.selectExpr("*", "1 AS span")
     spans = moments.selectExpr(*series, "date", f"array({', '.join(map(trailing, smoothings))}) AS spans")
-    return spans.selectExpr(*series, "date", "inline(spans)")
+    return spans.selectExpr(*series, "date", "inline_outer(spans)")
 
 
 def score_bidders(moments: DataFrame, settings: Sequence[Scoring], first_date: Column | None = None) -> DataFrame:
@@ -110,8 +94,3 @@ def top_bidders(nested: DataFrame, bidder_counts: Sequence[int]) -> DataFrame:
 
 def with_bidders_text(configs: DataFrame) -> DataFrame:
     return derive(configs, bidders_text=bidders.as_text("bidders"))
-
-
-def with_wildcards(rows: DataFrame) -> DataFrame:
-    """Write `default` in the dimensions that a row's level does not use, for consumers that cannot take nulls."""
-    return rows.fillna(WILDCARD, [dimension for dimension in DIMENSIONS if dimension in rows.columns])

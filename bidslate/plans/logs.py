@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from bidslate.functions.tags import whole_number
+from bidslate.functions.tags import COHORT_TAGS, EXPERIMENT_TAGS, TRAFFIC_TAGS, whole_number
 from bidslate.operators import devices, sessions
 from bidslate.operators.auctions import SuffixRules, attach_wins, parse_auctions, win_totals, with_host
 from bidslate.operators.masks import MaskCodebook
@@ -50,10 +51,15 @@ class Logs:
     def win_totals(self) -> DataFrame:
         return win_totals(self.read("wins"), self.scope)
 
-    def auctions(self, condition: str = "TRUE", raw: DataFrame | None = None) -> DataFrame:
+    def auctions(
+        self, condition: str = "TRUE", tags: Sequence[str] = EXPERIMENT_TAGS, raw: DataFrame | None = None
+    ) -> DataFrame:
         """The parsed auctions that meet `condition`, with `domain` and `rtt`. `raw` stands in for the log."""
-        parsed = parse_auctions(self.read("auctions") if raw is None else raw).where(condition)
-        return self.suffixes.with_domain(with_host(derive(parsed, rtt=whole_number("floors_rtt"))))
+        parsed = parse_auctions(self.read("auctions") if raw is None else raw, tags).where(condition)
+        return self.with_domain(derive(parsed, rtt=whole_number("floors_rtt")))
+
+    def with_domain(self, rows: DataFrame) -> DataFrame:
+        return self.suffixes.with_domain(with_host(rows))
 
     def with_device(self, rows: DataFrame) -> DataFrame:
         return devices.attach_device(rows, self.session_devices(), self.device_rules, self.scope)
@@ -62,14 +68,20 @@ class Logs:
         """Complete the cohort of `auctions` rows with their device and round-trip-time categories."""
         return devices.classify_rtt(self.with_device(rows), self.inputs.lookup("rtt_bands"))
 
+    def round_trip_times(self, by: Sequence[str] = ()) -> DataFrame:
+        """How many auctions had each `rtt`, per session, with the session's device category."""
+        parsed = derive(parse_auctions(self.read("auctions"), COHORT_TAGS), rtt=whole_number("floors_rtt"))
+        counts = aggregate(parsed, ["fs_session_id", "rtt", *by], "count(*) AS auction_count", "min(ts) AS ts")
+        return self.with_device(counts)
+
     def experiment_sessions(self, keep_unwon: bool = False, raw: DataFrame | None = None) -> DataFrame:
-        pairs = attach_wins(self.auctions(IN_EXPERIMENT, raw), self.win_totals(), keep_unwon)
+        pairs = attach_wins(self.auctions(IN_EXPERIMENT, raw=raw), self.win_totals(), keep_unwon)
         return sessions.session_rows(self.with_cohort(pairs))
 
     def traffic_visits(self, raw: DataFrame | None = None) -> DataFrame:
         """One row per session and cohort. A session's auctions are merged before they are shuffled to its device."""
         keys = ["fs_session_id", "country_code", "domain", "rtt"]
-        merged = aggregate(self.auctions(IN_TRAFFIC, raw), keys, "min(ts) AS ts")
+        merged = aggregate(self.auctions(IN_TRAFFIC, TRAFFIC_TAGS, raw), keys, "min(ts) AS ts")
         return sessions.traffic_visits(self.with_cohort(merged))
 
     def session_activity(self) -> DataFrame:

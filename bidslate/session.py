@@ -29,9 +29,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
-def tune_for_skew(spark: SparkSession) -> None:
-    """Apply `SKEW_SETTINGS`, except where the session's owner has chosen a value."""
-    for name, value in SKEW_SETTINGS.items():
+def apply_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply the settings, except where the session's owner has chosen a value."""
+    for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
 

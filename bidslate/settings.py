@@ -10,6 +10,8 @@ from typing import NamedTuple
 from bidslate.cohorts import CADENCES, DAILY_HIERARCHY
 
 BIDDER_COUNT = 10
+SMOOTHINGS = (1, 7)
+LAGS = (0, 1, 2, 7)
 
 # Bidders that are never ranked or chosen, whatever they earn.
 EXCLUDED_BIDDERS = ("quorvane", "preHouseDeal", "marnoq", "ombrask", "thrennix")
@@ -101,6 +103,7 @@ SMALL = Thresholds(100, 2)
 MEDIUM = Thresholds(1_000, 10)
 PRODUCTION = Thresholds(10_000, 200)
 STRICT = Thresholds(100_000, 1_000)
+ALL_THRESHOLDS = (STRICT, PRODUCTION, MEDIUM, SMALL)
 
 
 @dataclass(frozen=True, order=True)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bidslate.functions.literals import is_between
-from bidslate.session import tune_for_skew
+from bidslate.session import SKEW_SETTINGS, apply_defaults
 from bidslate.settings import RunWindow
 from bidslate.sources.files import Files
 from bidslate.sources.schemas import LOGS, LOOKUPS
@@ -33,7 +33,7 @@ class Inputs:
         self.spark = spark
         self._data_dir = str(data_dir).rstrip("/")
         self._files = Files(spark, self._data_dir)
-        tune_for_skew(spark)
+        apply_defaults(spark, SKEW_SETTINGS)
 
     def log(self, name: str, window: RunWindow | None = None) -> DataFrame:
         return in_partitions(self.spark.read.schema(LOGS[name]).parquet(self._path(name)), window)

@@ -56,13 +56,12 @@ class Warehouse:
     def within(self, folder: str) -> Warehouse:
         return Warehouse(self.spark, self.path(folder), self.reuse)
 
-    def replacing(self) -> Warehouse:
-        """The same folder, with reuse turned off."""
-        return Warehouse(self.spark, self.root)
-
     def path(self, name: str, partition: Partition | None = None) -> str:
         return "/".join([self.root, name, *(f"{column}={value}" for column, value in (partition or {}).items())])
 
+    def exists(self, name: str) -> bool:
+        return self._files.exists(self.path(name))
+
     def is_finished(self, name: str, partition: Partition | None = None) -> bool:
         return self._files.exists(f"{self.path(name, partition)}/{FINISHED_MARKER}")
 
@@ -74,25 +73,47 @@ class Warehouse:
         return sorted(folder.partition("=")[2] for folder in self._files.names(self.path(name)) if "=" in folder)
 
     def read(self, name: str, schema: StructType | str, partitions: Sequence[Partition] | None = None) -> DataFrame:
-        """A table, or only the given partitions of it; the others are not even listed."""
+        """A table, or only the given partitions of it; the others are not even listed. A missing table is empty."""
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        folders = [self.path(name)] if partitions is None else [self.path(name, each) for each in partitions]
+        if partitions == [] or not self.exists(name):
+            return self.spark.createDataFrame([], schema).limit(0)
+        folders = [self.path(name)] if partitions is None else sorted({self.path(name, each) for each in partitions})
         stored = self.spark.read.schema(schema).option("basePath", self.path(name)).parquet(*folders)
         return stored if stored.columns == schema.names else stored.selectExpr(*schema.names)
 
-    def store(self, name: str, frame: DataFrame, partitions: Sequence[Partition] | None = None) -> DataFrame:
-        """Create or replace a table, or only the given partitions of it, and read back what was stored."""
+    def store(
+        self,
+        name: str,
+        frame: DataFrame,
+        partitions: Sequence[Partition] | None = None,
+        redo: Sequence[Partition] = (),
+    ) -> DataFrame:
+        """Create or replace a table, or only the given partitions of it, and read back what was stored.
+
+        Partitions in `redo` are replaced even where finished ones would be reused.
+        """
         if partitions is None:
             if not self.is_reusable(name):
                 self.replace(name, frame)
-        elif pending := [each for each in partitions if not self.is_reusable(name, each)]:
+        elif pending := [each for each in partitions if each in redo or not self.is_reusable(name, each)]:
             self.replace_partitions(name, frame, pending)
         return self.read(name, frame.schema, partitions)
 
+    def stored_or(self, name: str, frame: DataFrame, partitions: Sequence[Partition] | None = None) -> DataFrame:
+        """The stored form of `frame` if all of it can be reused, else `frame` itself. Writes nothing."""
+        if all(self.is_reusable(name, each) for each in partitions or [None]):
+            return self.read(name, frame.schema, partitions)
+        return frame
+
     def replace(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> None:
         writer = frame.write.option("partitionOverwriteMode", "static")
         writer.parquet(self.path(name), mode="overwrite", partitionBy=list(partition_by) or None)
 
+    def publish(self, name: str, frame: DataFrame) -> DataFrame:
+        """Create or replace a table even in a run that reuses, and read it back."""
+        self.replace(name, frame)
+        return self.read(name, frame.schema)
+
     def append(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> None:
         frame.write.parquet(self.path(name), mode="append", partitionBy=list(partition_by) or None)
 
