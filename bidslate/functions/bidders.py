@@ -1,11 +1,17 @@
-"""Bidder lists. They are kept sorted by name, so that equal sets are equal arrays."""
+"""Bidder lists. Published lists are sorted by name, so that equal sets are equal arrays."""
 
 from __future__ import annotations
 
 
-def first_by_name(ranked_bidders: str, count: str | int) -> str:
-    """The first `count` of a best-first list, sorted by name."""
-    return f"sort_array(slice({ranked_bidders}, 1, CAST({count} AS int)))"
+def first(ranked_bidders: str, count: int) -> str:
+    """The first `count` of a best-first list."""
+    if count < 1:
+        raise ValueError(f"a config needs at least one bidder, got {count}")
+    return f"slice({ranked_bidders}, 1, {count})"
+
+
+def first_by_name(ranked_bidders: str, count: int) -> str:
+    return f"sort_array({first(ranked_bidders, count)})"
 
 
 def as_text(bidders: str) -> str:
@@ -13,7 +19,7 @@ def as_text(bidders: str) -> str:
 
 
 def from_text(text: str) -> str:
-    return f"split({text}, ',')"
+    return f"sort_array(array_distinct(split({text}, ',')))"
 
 
 def only_in(bidders: str, others: str) -> str:

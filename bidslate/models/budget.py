@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from bidslate.cohorts import CONFIG_KEY, CONTINENT, COUNTRY, DAILY_HIERARCHY, DIMENSIONS, TRAFFIC_KEY
+from bidslate.cohorts import CONFIG_KEY, DIMENSIONS, TRAFFIC_KEY
 from bidslate.operators import pricing
+from bidslate.operators.compaction import COUNTRY_KEYED_HIERARCHY
 from bidslate.operators.levels import at_levels, numbered
 from bidslate.operators.relational import aggregate, derive, join_null_safe, over
 from bidslate.sources.warehouse import materialize
@@ -14,9 +15,6 @@ from bidslate.sources.warehouse import materialize
 # in the hierarchy are worth, so values are worked out again as the table shrinks.
 PASSES = (8, 4, 2, 1.4, 1)
 
-# In the country-keyed table a continent's rule is copied to its countries, so level 1 names a country too.
-_RULE_LEVELS = numbered([DAILY_HIERARCHY[0], (CONTINENT, COUNTRY), *DAILY_HIERARCHY[2:]])
-
 
 def fit_budget(rules: DataFrame, traffic: DataFrame, budget: int) -> DataFrame:
     """At most `budget` rules per date, with the sessions each serves, their revenue, and its `loss_if_dropped`.
@@ -27,7 +25,7 @@ def fit_budget(rules: DataFrame, traffic: DataFrame, budget: int) -> DataFrame:
     if budget < 1:
         raise ValueError(f"the budget must allow at least the global rule, got {budget}")
     rules = rules.selectExpr(*CONFIG_KEY, "bidders", f"struct(config_level, {', '.join(DIMENSIONS)}) AS rule")
-    probes = at_levels(derive(traffic, cohort=f"struct({', '.join(TRAFFIC_KEY)})"), _RULE_LEVELS)
+    probes = at_levels(derive(traffic, cohort=f"struct({', '.join(TRAFFIC_KEY)})"), numbered(COUNTRY_KEYED_HIERARCHY))
     priced = pricing.price(join_null_safe(probes, rules, CONFIG_KEY), keep_unmatched=True)
     offers = materialize(priced.selectExpr("date", "cohort", "rule", "session_count", "revenue"))
 

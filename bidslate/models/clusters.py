@@ -19,9 +19,12 @@ _FIXED_POINT = 10**9
 
 def win_profiles(wins: DataFrame, roster: Sequence[str]) -> DataFrame:
     """One row per domain with its `wins` and `profile`: each roster bidder's share of them."""
-    per_bidder = aggregate(wins.where("domain IS NOT NULL"), ["domain", "bidder"], "sum(wins) AS wins").where("wins > 0")
+    won = wins.where("domain IS NOT NULL AND wins > 0")
     sites = aggregate(
-        per_bidder, ["domain"], "sum(wins) AS wins", "map_from_entries(collect_list(struct(bidder, wins))) AS won_by"
+        aggregate(won, ["domain", "bidder"], "sum(wins) AS wins"),
+        ["domain"],
+        "sum(wins) AS wins",
+        "map_from_entries(collect_list(struct(bidder, wins))) AS won_by",
     )
     shares = f"transform({literal(list(roster))}, bidder -> coalesce(try_element_at(won_by, bidder), 0) / wins)"
     return sites.selectExpr("domain", "wins", f"{shares} AS profile")

@@ -41,7 +41,8 @@ def fit(cells: DataFrame) -> DataFrame:
             "sum(filled_count - auction_count * p) AS gradient",
             "sum(auction_count * p * (1 - p)) AS curvature",
         )
-        variance = residuals.selectExpr("greatest(try_divide(sum(gradient * gradient / curvature - 1), sum(curvature)), 0D)")
+        beyond_noise = "sum(gradient * gradient / curvature - 1)"
+        variance = residuals.selectExpr(f"greatest(try_divide({beyond_noise}, sum(curvature)), 0D)")
         step = "gradient * variance / (1 + curvature * variance)"
         steps = residuals.withColumn("variance", variance.scalar()).selectExpr(
             f"{_name(factor)} AS factor", "value", f"greatest(-{_MAX_STEP}D, least({_MAX_STEP}D, {step})) AS effect"

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
 from bidslate.cohorts import DAILY_HIERARCHY, DIMENSIONS, TRAFFIC_KEY
 from bidslate.functions.dates import by_granularity, previous_period_start
-from bidslate.functions.literals import literal, translate
+from bidslate.functions.literals import translate
 from bidslate.operators.levels import resolve
 from bidslate.operators.relational import derive, for_each, join_null_safe, spread
 from bidslate.settings import Strategy
@@ -16,13 +16,6 @@ from bidslate.settings import Strategy
 ASSIGNMENT_COLUMNS = ("date", *DIMENSIONS, "date_config", "session_count", "config_level", "bidders")
 
 
-def label_rule_sets(configs: DataFrame, uses: Mapping[str, str]) -> DataFrame:
-    """Repeat each config for every `rule_set` that uses it, given the condition for each."""
-    labels = ", ".join(f"IF({condition}, {literal(label)}, NULL)" for label, condition in uses.items())
-    used = configs.where(" OR ".join(f"({condition})" for condition in uses.values()))
-    return used.selectExpr("*", f"explode(array({labels})) AS rule_set").where("rule_set IS NOT NULL")
-
-
 def assign(
     traffic: DataFrame,
     rules: DataFrame,

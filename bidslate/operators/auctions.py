@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from bidslate.functions import urls
 from bidslate.functions.dates import event_timestamp, utc_date
 from bidslate.functions.tags import EXPERIMENT_TAGS, TRAFFIC_TAGS, tag_gate, tag_lines, tag_value
-from bidslate.operators.relational import aggregate, join_on_id
+from bidslate.operators.relational import aggregate, derive_once, join_on_id
 
 PARSED_COLUMNS = (
     "partition_date",
@@ -32,23 +32,19 @@ def with_event_time(auctions: DataFrame) -> DataFrame:
 
 def parse_auctions(auctions: DataFrame, tags: Sequence[str] = EXPERIMENT_TAGS) -> DataFrame:
     """Add event time, country, the two completeness gates and a column for each of the `tags`."""
-    values = ", ".join(f"{tag_value(tag_lines('kvps'), key)} AS {key}" for key in tags)
-    parsed = with_event_time(auctions).selectExpr(
+    gated = with_event_time(auctions).selectExpr(
         "*",
         "iso AS country_code",
         f"{tag_gate('kvps', EXPERIMENT_TAGS)} AS experiment_gate",
         f"{tag_gate('kvps', TRAFFIC_TAGS)} AS traffic_gate",
-        f"array(struct({values})) AS tags",
     )
-    # Spark pushes no filter on a generator's output below it, so every tag is searched for exactly once. As plain
-    # columns they would be searched for again in each filter, including those that Spark infers from joins.
-    return parsed.selectExpr("* EXCEPT (tags)", "inline_outer(tags)")
+    return derive_once(gated, **{key: tag_value(tag_lines("kvps"), key) for key in tags})
 
 
 def with_host(rows: DataFrame) -> DataFrame:
     """Add `host`, taken from `page_url`."""
     addressed = rows.selectExpr("*", f"{urls.host_and_port('page_url')} AS address")
-    return addressed.selectExpr("* EXCEPT (address)", f"{urls.bare_host('address')} AS host")
+    return derive_once(addressed, host=urls.bare_host("address")).drop("address")
 
 
 class SuffixRules:

@@ -10,13 +10,18 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from bidslate.cohorts import CONFIG_KEY, CONTINENT, COUNTRY, DAILY_HIERARCHY, DIMENSIONS
+from bidslate.cohorts import COHORT, CONFIG_KEY, CONTINENT, COUNTRY, DAILY_HIERARCHY, DIMENSIONS
+from bidslate.functions.bidders import from_text
 from bidslate.functions.literals import is_one_of, translate
+from bidslate.operators.levels import if_used
 from bidslate.operators.relational import aggregate
 
 CONTINENT_LEVEL = 1
 COUNTRY_LEVEL = 2
 
+# In the country-keyed table a continent's rule is copied to its countries, so level 1 names a country too.
+COUNTRY_KEYED_HIERARCHY = (DAILY_HIERARCHY[0], DAILY_HIERARCHY[COUNTRY_LEVEL], *DAILY_HIERARCHY[COUNTRY_LEVEL:])
+
 # The levels that may be pruned, each with the levels it inherits from. Level 5 is never pruned, since its traffic
 # would then fall to levels 3 and 4, which split it differently.
 PRUNED_BY_COUNTRY = {3: (2, 1, 0), 4: (3, 2, 1, 0), 6: (5,), 7: (6, 5)}
@@ -34,6 +39,20 @@ def compact_by_continent(configs: DataFrame) -> DataFrame:
     return prune_inherited(configs, PRUNED_BY_CONTINENT)
 
 
+def parse_served_rules(served: DataFrame) -> DataFrame:
+    """Country-keyed rules, from the form that servers get: wildcards as text and bidders joined by commas.
+
+    The level says which dimensions count, so a site or country that is really named `default` stays a value.
+    """
+    return served.selectExpr(
+        "config_level",
+        "date",
+        f"string(NULL) AS {CONTINENT}",
+        *(f"{if_used(name, COUNTRY_KEYED_HIERARCHY)} AS {name}" for name in COHORT),
+        f"{from_text('bidders_text')} AS bidders",
+    )
+
+
 def fill_countries(configs: DataFrame, country_map: DataFrame) -> DataFrame:
     """A copy of each continent's config for every country in it that has none of its own that day."""
     countries = country_map.withColumnRenamed("geo_country", COUNTRY)
@@ -51,11 +70,8 @@ def prune_inherited(configs: DataFrame, inherits_from: Mapping[int, Sequence[int
     """
 
     def cohort_at(level: str) -> str:
-        fields = [f"{level} AS config_level"]
-        for name in DIMENSIONS:
-            using = [number for number, used in enumerate(DAILY_HIERARCHY) if name in used]
-            fields.append(f"IF({is_one_of(level, using)}, {name}, NULL) AS {name}")
-        return f"struct({', '.join(fields)})"
+        dimensions = (f"{if_used(name, DAILY_HIERARCHY, level)} AS {name}" for name in DIMENSIONS)
+        return f"struct({level} AS config_level, {', '.join(dimensions)})"
 
     scope = [*_parameter_columns(configs), "date"]
     is_prunable = is_one_of("config_level", inherits_from)

@@ -7,6 +7,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from bidslate.cohorts import CONTINENT, COUNTRY, DIMENSIONS, Hierarchy
+from bidslate.functions.literals import is_one_of
 from bidslate.operators.relational import derive, for_each
 from bidslate.operators.rules import best_rule
 
@@ -20,6 +21,12 @@ def numbered(hierarchy: Hierarchy, **labels: object) -> list[Level]:
     return [({**labels, "config_level": level}, used) for level, used in enumerate(hierarchy)]
 
 
+def if_used(dimension: str, hierarchy: Hierarchy, level: str = "config_level") -> str:
+    """The dimension's value where the level in column `level` uses it, else null."""
+    using = [number for number, used in enumerate(hierarchy) if dimension in used]
+    return f"IF({is_one_of(level, using)}, {dimension}, NULL)"
+
+
 def attach_continent(rows: DataFrame, country_map: DataFrame, how: str = "left") -> DataFrame:
     """Add `geo_continent`. An inner join drops the rows of unmapped countries."""
     return rows.join(country_map.withColumnRenamed("geo_country", COUNTRY), COUNTRY, how)

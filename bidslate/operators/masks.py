@@ -33,7 +33,7 @@ class MaskCodebook:
     def decode(self, entries: DataFrame) -> DataFrame:
         """Add `bidder` and `status` for each row's `position`, `mask_value` and `date`; null where unknown.
 
-        An override replaces the logged status on the days it covers. Overrides do not chain.
+        An override replaces the `logged_status` on the days it covers. Overrides do not chain.
         """
         logged = entries.join(self.bidder_positions, "position", "left").join(self.mask_statuses, "mask_value", "left")
         overrides = self.status_overrides.selectExpr(
@@ -44,7 +44,9 @@ class MaskCodebook:
             "to_status AS label",
         )
         labelled = label_by_range(logged, overrides, ["bidder", "status"], "unix_date(date)")
-        return labelled.selectExpr("* EXCEPT (status, label)", "coalesce(label, status) AS status")
+        return labelled.selectExpr(
+            "* EXCEPT (status, label)", "status AS logged_status", "coalesce(label, status) AS status"
+        )
 
     def roster(self) -> list[str]:
         """The known bidders in name order, for steps that need one column or matrix row for each."""

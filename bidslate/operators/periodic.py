@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from bidslate.cohorts import DIMENSIONS, Cadence
 from bidslate.functions import bidders, money
 from bidslate.functions.dates import by_granularity, period_start
-from bidslate.functions.literals import translate
+from bidslate.functions.literals import literal, translate
 from bidslate.operators.levels import at_levels, numbered
-from bidslate.operators.relational import aggregate, derive, for_each, join_null_safe, over
+from bidslate.operators.relational import aggregate, derive, join_null_safe, over
 
 MIN_SUPPORT = 100
 PERIOD_LEVEL_KEY = ("granularity", "period_start", "config_level")
@@ -20,19 +20,19 @@ PERIOD_LEVEL_KEY = ("granularity", "period_start", "config_level")
 def top_cohorts(
     eligible: DataFrame, traffic: DataFrame, cadences: Sequence[Cadence], min_support: int = MIN_SUPPORT
 ) -> DataFrame:
-    """The busiest cohorts of each period and level that have enough experiment data, with their `ranked_bidders`.
+    """The busiest cohorts of each period and level that have enough experiment data, with their bidders `ranked`.
 
     Both inputs need `geo_continent`. `support` is a cohort's experiment sessions summed over eligible bidders.
     """
     dimensions = [name for name in DIMENSIONS if any(name in used for c in cadences for used in c.hierarchy)]
     cohort_key = [*PERIOD_LEVEL_KEY, *dimensions]
     per_bidder = _period_sums(eligible, cadences, dimensions, ["bidder"], ["session_count", "revenue_units"])
-    best_first = f"struct(0 - coalesce({money.rps('revenue_units', 'session_count')}, 0D), bidder)"
+    rated = derive(per_bidder, rps=f"coalesce({money.rps('revenue_units', 'session_count')}, 0D)")
     supported = aggregate(
-        per_bidder,
+        rated,
         cohort_key,
         "sum(session_count) AS support",
-        f"sort_array(collect_list({best_first})).bidder AS ranked_bidders",
+        "sort_array(collect_list(struct(0 - rps, bidder, rps, session_count))) AS ranked",
     ).where(f"support > {min_support}")
     sessions = _period_sums(traffic, cadences, dimensions, [], ["session_count"])
     busiest_first = over(PERIOD_LEVEL_KEY, ", ".join(["session_count DESC", *dimensions]))
@@ -44,12 +44,13 @@ def top_cohorts(
     return derive(chosen, cohort_rank="bigint(cohort_rank)")
 
 
-def periodic_configs(cohorts: DataFrame, bidder_counts: Sequence[int]) -> DataFrame:
-    """For each `bidder_count`, that many of the best bidders of every one of the `top_cohorts`, sorted by name."""
-    sized = for_each(cohorts, [{"bidder_count": count} for count in bidder_counts])
-    return sized.selectExpr(
-        "* EXCEPT (session_count, support, cohort_rank, ranked_bidders)",
-        f"{bidders.first_by_name('ranked_bidders', 'bidder_count')} AS bidders",
+def periodic_configs(cohorts: DataFrame, bidder_count: int) -> DataFrame:
+    """The best `bidder_count` bidders of each of the `top_cohorts`, sorted by name and also in rank order."""
+    return cohorts.selectExpr(
+        "* EXCEPT (session_count, support, cohort_rank, ranked)",
+        f"{literal(bidder_count)} AS bidder_count",
+        f"{bidders.first_by_name('ranked.bidder', bidder_count)} AS bidders",
+        f"{bidders.first('ranked.bidder', bidder_count)} AS ranked_bidders",
     )
 
 

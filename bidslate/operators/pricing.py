@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 
 from bidslate.cohorts import DAILY_HIERARCHY, DIMENSIONS
 from bidslate.functions import money
+from bidslate.functions.bidders import first
 from bidslate.functions.literals import identifier, literal
 from bidslate.operators.levels import resolve
-from bidslate.operators.relational import aggregate, derive, over
+from bidslate.operators.relational import aggregate, derive, derive_once, over
 
 COHORT_REVENUE_COLUMNS = (
     "date",
@@ -25,9 +26,17 @@ COHORT_REVENUE_COLUMNS = (
 
 
 def attach_actuals(rows: DataFrame, nested_scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add `bidder_rps` and `actuals_level`: all scores of the highest cohort that covers a row on its own date."""
-    resolved = resolve(rows, nested_scores, DAILY_HIERARCHY, [*by, "date"], "bidder_rps", into="actuals")
-    return resolved.selectExpr("* EXCEPT (actuals)", "actuals.config_level AS actuals_level", "actuals.bidder_rps")
+    """Add the scores of the highest cohort that covers each row on its own date.
+
+    `actuals_level` is that cohort's level, `actual_bidders` are its bidders in rank order and `actual_rps` their rps.
+    """
+    lists = "bidder_rps.bidder AS bidders, bidder_rps.rps AS rps"
+    return resolve(rows, nested_scores, DAILY_HIERARCHY, [*by, "date"], lists, into="actuals").selectExpr(
+        "* EXCEPT (actuals)",
+        "actuals.config_level AS actuals_level",
+        "actuals.bidders AS actual_bidders",
+        "actuals.rps AS actual_rps",
+    )
 
 
 def price(rows: DataFrame, keep_unmatched: bool = False) -> DataFrame:
@@ -36,16 +45,12 @@ def price(rows: DataFrame, keep_unmatched: bool = False) -> DataFrame:
     A chosen bidder that the actuals lack earns nothing; it is not looked for at another level. Rows on which none
     of them was scored drop out, or earn zero with `keep_unmatched`.
     """
-    if not keep_unmatched:
-        rows = rows.where("arrays_overlap(bidders, bidder_rps.bidder)")
-    matched = rows.selectExpr(
-        "* EXCEPT (bidder_rps)", "filter(bidder_rps, actual -> array_contains(bidders, actual.bidder)) AS matched"
-    )
-    summed = matched.selectExpr(
-        "* EXCEPT (matched)",
-        "aggregate(matched.rps, 0D, (total, rps) -> total + rps) AS rps_sum",
+    matched = _with_actual_ranks(rows).selectExpr("*", "array_remove(ranks, 0) AS matched")
+    summed = matched.where("TRUE" if keep_unmatched else "size(matched) > 0").selectExpr(
+        "* EXCEPT (ranks, matched)",
+        "aggregate(matched, 0D, (total, rn) -> total + actual_rps[rn - 1]) AS rps_sum",
         "bigint(size(matched)) AS bidder_count",
-        "try_divide(aggregate(matched.rn, 0L, (total, rn) -> total + rn), size(matched)) AS rn_avg",
+        "try_divide(aggregate(matched, 0, (total, rn) -> total + rn), size(matched)) AS rn_avg",
     )
     return derive(summed, revenue=_earned("rps_sum"))
 
@@ -75,16 +80,22 @@ def strategy_uplift(series: DataFrame, strategies: Sequence[str], baseline: str)
 def revenue_by_bidder_count(rows: DataFrame, max_bidders: int, by: Sequence[str]) -> DataFrame:
     """Revenue for every config size up to `max_bidders`, from rows with actuals and `bidders` in rank order.
 
-    A larger config only adds bidders to a smaller one, so each row is priced once and the totals are accumulated.
+    A larger config only adds bidders to a smaller one, so each place is priced once and the totals are accumulated.
+    A row's sessions count as priced from its `onset`, the first place whose bidder has actuals.
     """
-    rated = derive(rows, rates=f"transform(slice(bidders, 1, {max_bidders}), chosen -> {_actual_rps('chosen')})")
-    first_priced = "array_position(transform(rates, rate -> rate IS NOT NULL), TRUE)"
-    sized = rated.selectExpr("*", f"explode(sequence(nullif({first_priced}, 0), {max_bidders}L)) AS bidder_count")
+    ranked = _with_actual_ranks(rows).selectExpr("*", "array_position(ranks, get(array_remove(ranks, 0), 0)) AS onset")
+    places = range(1, max_bidders + 1)
+    sums = aggregate(
+        ranked.where("onset IS NOT NULL"),
+        [*by, "onset"],
+        "sum(session_count) AS sessions",
+        f"array({', '.join(f'sum({_earned_by_place(place)})' for place in places)}) AS earned",
+    )
     steps = aggregate(
-        sized,
+        sums.selectExpr("*", f"explode(sequence(onset, {max_bidders}L)) AS bidder_count"),
         ["bidder_count", *by],
-        f"sum({_earned('get(rates, int(bidder_count) - 1)')}) AS marginal_revenue",
-        "sum(session_count) AS priced_sessions",
+        "sum(earned[bidder_count - 1]) AS marginal_revenue",
+        "sum(sessions) AS priced_sessions",
     )
     return derive(steps, revenue=f"sum(marginal_revenue) {over(by, 'bidder_count')}")
 
@@ -92,23 +103,26 @@ def revenue_by_bidder_count(rows: DataFrame, max_bidders: int, by: Sequence[str]
 def removal_impact(rows: DataFrame, bidder_count: int) -> DataFrame:
     """What each chosen bidder earns, and what the first one left out would earn in its place.
 
-    `rows` have actuals and `bidders` in rank order.
+    `rows` have actuals, and `bidders` in rank order with one more than is chosen.
     """
-    substitute = _actual_rps(f"get(bidders, {bidder_count})")
-    chosen = derive(rows, replacement=_earned(substitute)).selectExpr(
-        "*", f"explode(slice(bidders, 1, {bidder_count})) AS bidder"
-    )
+    chosen = f"posexplode({first('bidders', bidder_count)}) AS (offset, bidder)"
     return aggregate(
-        chosen,
+        _with_actual_ranks(rows).selectExpr("*", chosen),
         ["bidder"],
         "sum(session_count) AS affected_sessions",
-        f"sum({_earned(_actual_rps('bidder'))}) AS lost_revenue",
-        "sum(replacement) AS replacement_revenue",
+        f"sum({_earned_by_place('offset + 1')}) AS lost_revenue",
+        f"sum({_earned_by_place(bidder_count + 1)}) AS replacement_revenue",
     )
 
 
-def _actual_rps(bidder: str) -> str:
-    return f"get(bidder_rps, int(array_position(bidder_rps.bidder, {bidder})) - 1).rps"
+def _with_actual_ranks(rows: DataFrame) -> DataFrame:
+    """Add `ranks`: for each of a row's bidders, its rank in the actuals, or 0 if it has none."""
+    rank = "coalesce(int(array_position(actual_bidders, bidder)), 0)"
+    return derive_once(rows, ranks=f"transform(bidders, bidder -> {rank})")
+
+
+def _earned_by_place(place: int | str) -> str:
+    return _earned(f"get(actual_rps, get(ranks, {place} - 1) - 1)")
 
 
 def _earned(rps: str) -> str:

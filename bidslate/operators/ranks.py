@@ -1,4 +1,4 @@
-"""Summaries of the ranks that bidders hold. Scores are aggregated first, so windows see only bidders x ranks or days."""
+"""Summaries of the ranks that bidders hold. Scores are aggregated first, so windows see few rows per bidder."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from bidslate.functions.literals import literal
-from bidslate.operators.relational import aggregate, derive, over, pivot
+from bidslate.operators.relational import WHOLE_PARTITION, aggregate, derive, over, pivot
 
 POOLED_LEVEL = -1
 RANK_WEIGHTS = ("row_count", "session_count", "revenue")
@@ -16,7 +16,6 @@ RANK_WEIGHTS = ("row_count", "session_count", "revenue")
 ORDER_DECIMALS = 9
 
 _MEASURES = ("count(*) AS row_count", "sum(session_count) AS session_count", "avg(rps) AS rps")
-_WHOLE_PARTITION = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
 def with_pooled_level(scores: DataFrame) -> DataFrame:
@@ -43,11 +42,11 @@ def rank_share_curves(summary: DataFrame) -> DataFrame:
     level_ranks = derive(summary, ranks=f"sort_array(collect_set(rn) {over(['config_level'])})")
     held = f"map_from_entries(collect_list(struct(rn, struct({', '.join(RANK_WEIGHTS)})))) AS held"
     every_rank = aggregate(level_ranks, ["config_level", "bidder", "ranks"], held).selectExpr("*", "explode(ranks) rn")
-    amounts = ", ".join(f"'{weight}', coalesce(double(try_element_at(held, rn).{weight}), 0D)" for weight in RANK_WEIGHTS)
+    amounts = ", ".join(f"'{name}', coalesce(double(try_element_at(held, rn).{name}), 0D)" for name in RANK_WEIGHTS)
     weighted = every_rank.selectExpr("config_level", "bidder", "rn", f"explode(map({amounts})) AS (weight, amount)")
 
     curve = ["config_level", "weight", "bidder"]
-    running, whole = over(curve, "rn"), over(curve, "rn", _WHOLE_PARTITION)
+    running, whole = over(curve, "rn"), over(curve, "rn", WHOLE_PARTITION)
     shares = derive(weighted, cum_pct=f"100 * try_divide(sum(amount) {running}, sum(amount) {whole})")
     means = derive(shares, mean_pct=f"avg(cum_pct) {whole}")
     return means.selectExpr(

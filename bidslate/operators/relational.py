@@ -14,6 +14,8 @@ from bidslate.functions.literals import identifier, is_one_of, literal
 PLACEHOLDER_IDS = ("", "undefined")
 SALTS = 64
 
+WHOLE_PARTITION = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+
 
 def aggregate(frame: DataFrame, keys: Iterable[str], *measures: str) -> DataFrame:
     """`groupBy(keys).agg(measures)` for SQL expressions."""
@@ -25,11 +27,27 @@ def derive(frame: DataFrame, **columns: str) -> DataFrame:
     return frame.withColumns({name: F.expr(formula) for name, formula in columns.items()})
 
 
+def derive_once(frame: DataFrame, **columns: str) -> DataFrame:
+    """Add costly columns so that each is evaluated exactly once.
+
+    Spark copies a plain column's formula into every filter on it, including those it infers from joins. It does
+    not do so for the output of a generator.
+    """
+    fields = ", ".join(f"{formula} AS {name}" for name, formula in columns.items())
+    packed = frame.selectExpr("*", f"array(struct({fields})) AS packed")
+    return packed.selectExpr("* EXCEPT (packed)", "inline_outer(packed)")
+
+
 def over(partition_by: Iterable[str], order_by: str = "", frame: str = "") -> str:
     """The `OVER` clause of a window function."""
     return f"OVER (PARTITION BY {', '.join(partition_by)} {'ORDER BY' if order_by else ''} {order_by} {frame})"
 
 
+def quick_to_sort(keys: Sequence[str]) -> list[str]:
+    """The same grouping, led by its hash. Spark sorts by a prefix of the first key, and compares rows only on ties."""
+    return [f"xxhash64({', '.join(keys)})", *keys]
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Concatenate by column name, keeping repeats. Columns that a frame lacks are null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
@@ -44,6 +62,12 @@ def for_each(frame: DataFrame, cases: Sequence[Mapping[str, object]]) -> DataFra
     return frame.selectExpr("*", f"inline({literal(list(cases))})")
 
 
+def label_by_use(frame: DataFrame, column: str, uses: Mapping[str, str]) -> DataFrame:
+    """Repeat each row for every label whose condition it meets, with the label in `column`."""
+    labels = ", ".join(f"IF({condition}, {literal(label)}, NULL)" for label, condition in uses.items())
+    return frame.selectExpr("*", f"explode(array({labels})) AS {column}").where(f"{column} IS NOT NULL")
+
+
 def spread(frame: DataFrame, keys: Iterable[str]) -> DataFrame:
     """Use every shuffle partition, ahead of a step that multiplies rows. Spark would size tasks by their input."""
     partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from bidslate.cohorts import CONFIG_KEY, DAILY_HIERARCHY, DIMENSIONS, Hierarchy
 from bidslate.functions import bidders, money
-from bidslate.functions.literals import is_one_of
+from bidslate.functions.literals import is_one_of, literal
 from bidslate.operators.levels import at_levels, numbered
-from bidslate.operators.relational import aggregate, derive, for_each, over
+from bidslate.operators.relational import WHOLE_PARTITION, aggregate, derive, for_each, over, quick_to_sort
 from bidslate.settings import SCORING_KEY, Scoring
 
 MOMENTS = ("session_count", "revenue_units", "revenue_sq_units")
@@ -35,19 +35,23 @@ def hierarchy_moments(eligible: DataFrame, hierarchy: Hierarchy = DAILY_HIERARCH
     return aggregate(at_levels(eligible, numbered(hierarchy)), [*CONFIG_KEY, "bidder"], *sums)
 
 
-def smooth_moments(moments: DataFrame, smoothings: Sequence[int]) -> DataFrame:
+def smooth_moments(moments: DataFrame, spans: Sequence[int]) -> DataFrame:
     """For each `span`, sum a bidder's last that many rows in its cohort. Days without a row are skipped over."""
+    if list(spans) == [1]:
+        return moments.selectExpr("*", "1 AS span")
     series = ["config_level", *DIMENSIONS, "bidder"]
 
+    def total_until(moment: str, rows_back: int) -> str:
+        frame = f"ROWS BETWEEN UNBOUNDED PRECEDING AND {rows_back} PRECEDING"
+        return f"coalesce(sum({moment}) {over(quick_to_sort(series), 'date', frame)}, 0)"
+
     def trailing(span: int) -> str:
-        window = over(series, "date", f"ROWS {span - 1} PRECEDING")
-        sums = (f"{moment if span == 1 else f'sum({moment}) {window}'} AS {moment}" for moment in MOMENTS)
+        # The sums are exact, so two running totals can stand in for a frame that Spark would add up for every row.
+        sums = MOMENTS if span == 1 else (f"{total_until(m, 0)} - {total_until(m, span)} AS {m}" for m in MOMENTS)
         return f"struct({span} AS span, {', '.join(sums)})"
 
-    if list(smoothings) == [1]:
-        return moments.selectExpr("*", "1 AS span")
-    spans = moments.selectExpr(*series, "date", f"array({', '.join(map(trailing, smoothings))}) AS spans")
-    return spans.selectExpr(*series, "date", "inline_outer(spans)")
+    summed = moments.selectExpr(*series, "date", f"array({', '.join(map(trailing, spans))}) AS spans")
+    return summed.selectExpr(*series, "date", "inline_outer(spans)")
 
 
 def score_bidders(moments: DataFrame, settings: Sequence[Scoring], first_date: Column | None = None) -> DataFrame:
@@ -56,40 +60,42 @@ def score_bidders(moments: DataFrame, settings: Sequence[Scoring], first_date: C
     `first_date` is the day the statistics begin; smoothed scores start once a full span of days lies behind them.
     The bidder threshold comes first, and the cohort threshold applies to the total of the bidders that passed it.
     """
-    smoothed = smooth_moments(moments, sorted({setting.days_smoothing for setting in settings}))
+    # One shuffle by cohort serves the smoothing, the ranking and any later grouping of the scores.
+    by_cohort = moments.repartition("config_level", *DIMENSIONS)
+    smoothed = smooth_moments(by_cohort, sorted({setting.days_smoothing for setting in settings}))
     if first_date is not None:
         smoothed = smoothed.where(F.expr("date_sub(date, span - 1)") >= first_date)
-    supported = (
-        for_each(smoothed, [asdict(setting) for setting in settings])
-        .where("span = days_smoothing AND session_count > bidder_threshold")
-        .selectExpr("*", f"sum(session_count) {over(SCORED_COHORT_KEY)} AS all_bidder_session_count")
-        .where("all_bidder_session_count > cohort_threshold")
+    candidates = smoothed.where(f"session_count > {min(setting.bidder_threshold for setting in settings)}")
+    supported = for_each(candidates, [asdict(setting) for setting in settings]).where(
+        "span = days_smoothing AND session_count > bidder_threshold"
+    )
+    cohort, best_first = quick_to_sort(SCORED_COHORT_KEY), "rps DESC, bidder"
+    ranked = derive(supported, rps=money.rps("revenue_units", "session_count")).selectExpr(
+        "*",
+        f"sum(session_count) {over(cohort, best_first, WHOLE_PARTITION)} AS all_bidder_session_count",
+        f"bigint(row_number() {over(cohort, best_first)}) AS rn",
     )
     measured = derive(
-        supported,
+        ranked.where("all_bidder_session_count > cohort_threshold"),
         revenue=money.revenue("revenue_units"),
-        rps=money.rps("revenue_units", "session_count"),
         rps_std=money.rps_error("revenue_units", "revenue_sq_units", "session_count"),
     )
-    ranked = derive(
-        measured,
-        rps_z_score="coalesce(try_divide(rps, rps_std), 0D)",
-        rn=f"bigint(row_number() {over(SCORED_COHORT_KEY, 'rps DESC, bidder')})",
-    )
-    return ranked.selectExpr(*SCORED_COHORT_KEY, "bidder", *SCORE_MEASURES)
+    scored = derive(measured, rps_z_score="coalesce(try_divide(rps, rps_std), 0D)")
+    return scored.selectExpr(*SCORED_COHORT_KEY, "bidder", *SCORE_MEASURES)
 
 
 def nest_scores(scores: DataFrame) -> DataFrame:
     """One row per scored cohort, with all its bidders in `bidder_rps`, best first."""
-    nested = aggregate(scores, SCORED_COHORT_KEY, "sort_array(collect_list(struct(rn, bidder, rps))) AS ranked")
+    nested = aggregate(
+        scores, quick_to_sort(SCORED_COHORT_KEY), "sort_array(collect_list(struct(rn, bidder, rps))) AS ranked"
+    )
     return nested.selectExpr(*SCORED_COHORT_KEY, "arrays_zip(ranked.bidder, ranked.rps, ranked.rn) AS bidder_rps")
 
 
-def top_bidders(nested: DataFrame, bidder_counts: Sequence[int]) -> DataFrame:
-    """The configs: for each `bidder_count`, that many of every cohort's best bidders, sorted by name."""
-    sized = for_each(nested, [{"bidder_count": count} for count in bidder_counts])
-    chosen = bidders.first_by_name("bidder_rps.bidder", "bidder_count")
-    return sized.selectExpr("* EXCEPT (bidder_rps)", f"{chosen} AS bidders")
+def top_bidders(nested: DataFrame, bidder_count: int) -> DataFrame:
+    """The configs: `bidder_count` of every cohort's best bidders, sorted by name."""
+    chosen = bidders.first_by_name("bidder_rps.bidder", bidder_count)
+    return derive(nested, bidder_count=literal(bidder_count), bidders=chosen).drop("bidder_rps")
 
 
 def with_bidders_text(configs: DataFrame) -> DataFrame:

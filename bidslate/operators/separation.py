@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidslate.operators.relational import aggregate, derive, over, spread
+from bidslate.operators.relational import WHOLE_PARTITION, aggregate, derive, over, quick_to_sort, spread
 from bidslate.operators.scoring import SCORED_COHORT_KEY
 from bidslate.settings import SCORING_KEY
 
@@ -20,14 +18,16 @@ BINS = 100
 PANEL_KEY = (*SCORING_KEY, "config_level", "rn_1_2")
 CURVE_KEY = (*PANEL_KEY, "rn_1")
 
-# In bin widths. It keeps a value that lies on an edge from slipping below it through floating-point error.
+# Floating-point error must neither tell equal z-scores apart nor let one on a bin's edge slip into the bin below.
+_EQUAL_WITHIN = 1e-12
 _EDGE_TOLERANCE = 1e-9
 
+_BY_RANK = over(quick_to_sort(SCORED_COHORT_KEY), "rn")
+
 
 def rank_pairs(scores: DataFrame, max_gap: int = MAX_GAP) -> DataFrame:
     """The z-score between each bidder, of rank `rn_1`, and the one `rn_1_2` places below, if both have an error."""
-    by_rank = over(SCORED_COHORT_KEY, "rn")
-    below = ", ".join(f"lead(struct(rps, rps_std), {gap}) {by_rank}" for gap in range(1, max_gap + 1))
+    below = ", ".join(f"lead(struct(rps, rps_std), {gap}) {_BY_RANK}" for gap in range(1, max_gap + 1))
     pairs = derive(scores, below=f"array({below})").selectExpr("*", "posexplode(below) AS (offset, other)")
     return pairs.where("rps_std > 0 AND other.rps_std > 0").selectExpr(
         *SCORED_COHORT_KEY, "rn AS rn_1", "offset + 1L AS rn_1_2", f"{_z_score('other')} AS z_score"
@@ -37,7 +37,7 @@ def rank_pairs(scores: DataFrame, max_gap: int = MAX_GAP) -> DataFrame:
 def rank_boundary(scores: DataFrame, bidder_count: int) -> DataFrame:
     """By how much the last bidder of each config beats the first one left out."""
     edge = scores.where(f"rn IN ({bidder_count}, {bidder_count + 1})")
-    paired = derive(edge, other=f"lead(struct(bidder, rps, rps_std)) {over(SCORED_COHORT_KEY, 'rn')}")
+    paired = derive(edge, other=f"lead(struct(bidder, rps, rps_std)) {_BY_RANK}")
     return paired.where("other IS NOT NULL").selectExpr(
         *SCORED_COHORT_KEY,
         "bidder AS last_in",
@@ -53,7 +53,7 @@ def z_distributions(pairs: DataFrame, cap: float = Z_CAP, bins: int = BINS) -> D
     `pairs` is read twice, for the ranges and then for the bins, so pass a stored table.
     """
     capped = pairs.selectExpr(*CURVE_KEY, f"least(z_score, {cap}D) AS z")
-    margin = "IF(min(z) = max(z), 0.5D, 0D)"
+    margin = f"IF(max(z) - min(z) < {_EQUAL_WITHIN}, 0.5D, 0D)"
     ranges = aggregate(capped, CURVE_KEY, f"min(z) - {margin} AS lo", f"max(z) + {margin} AS hi")
     # There is one range per setting, level, gap and rank, and ranks cannot outnumber the bidder positions.
     binned = derive(
@@ -68,28 +68,28 @@ def z_distributions(pairs: DataFrame, cap: float = Z_CAP, bins: int = BINS) -> D
         f"lo + bin * (hi - lo) / {bins} AS left_edge",
         "coalesce(try_element_at(pairs, bin), 0) AS pair_count",
     )
-    whole = over(CURVE_KEY, "bin", "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
+    whole = over(CURVE_KEY, "bin", WHOLE_PARTITION)
     return derive(every_bin, cdf=f"sum(pair_count) {over(CURVE_KEY, 'bin')} / sum(pair_count) {whole}")
 
 
-def align_curves(curves: DataFrame, panel: Sequence[str] = PANEL_KEY) -> DataFrame:
-    """Give every curve a value at each edge that any curve of its panel has.
+def align_curves(curves: DataFrame) -> DataFrame:
+    """Give every curve a value at each edge that any curve of its panel has. Edges equal to nine decimals are one.
 
     A curve holds its value until its next own edge, and its first value before its first. With the panel's edges
     numbered, each bin therefore covers a run of numbers, and only the rows of the result are ever produced.
     """
-    numbered = derive(curves, step=f"dense_rank() {over(panel, 'left_edge')}")
-    edges = numbered.selectExpr(*panel, "step", "left_edge AS edge").distinct()
-    counted = derive(numbered, steps=f"max(step) {over(panel)}")
-    runs = counted.selectExpr(
-        *panel,
-        "rn_1",
+    numbered = derive(curves, step=f"dense_rank() {over(PANEL_KEY, 'round(left_edge, 9)')}")
+    edges = aggregate(numbered, [*PANEL_KEY, "step"], "max(left_edge) AS edge")
+    runs = derive(numbered, steps=f"max(step) {over(PANEL_KEY)}").selectExpr(
+        *CURVE_KEY,
         "cdf",
         "IF(bin = 0, 1, step) AS first_step",
-        f"coalesce(lead(step) {over([*panel, 'rn_1'], 'bin')} - 1, steps) AS last_step",
-    ).where("first_step <= last_step")
-    covered = spread(runs, [*panel, "rn_1"]).selectExpr("*", "explode(sequence(first_step, last_step)) AS step")
-    return covered.join(edges, [*panel, "step"]).selectExpr(*panel, "rn_1", "edge", "cdf")
+        f"coalesce(lead(step) {over(CURVE_KEY, 'bin')} - 1, steps) AS last_step",
+    )
+    covered = spread(runs.where("first_step <= last_step"), CURVE_KEY).selectExpr(
+        "*", "explode(sequence(first_step, last_step)) AS step"
+    )
+    return covered.join(edges, [*PANEL_KEY, "step"]).selectExpr(*CURVE_KEY, "edge", "cdf")
 
 
 def order_curves(curves: DataFrame, limit: float = Z_SIGNIFICANT) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from bidslate.cohorts import COUNTRY, DAILY_PARENTS, DIMENSIONS, DOMAIN
 from bidslate.functions import money
 from bidslate.functions.literals import is_one_of
-from bidslate.operators.relational import derive, over
+from bidslate.operators.relational import derive, over, quick_to_sort
 
 PRIOR_SESSIONS = 200
 
@@ -33,7 +33,7 @@ def shrink_scores(moments: DataFrame, prior_sessions: int = PRIOR_SESSIONS) -> D
     def descend(rows: DataFrame, family: Sequence[str], path: Sequence[int], top: str) -> DataFrame:
         """Nulls sort first, so a row's parent is the last row before it that has the parent's level."""
         rows = derive(rows.where(is_one_of("config_level", path)), shrunk_rps=top)
-        so_far = over(family, ", ".join(DIMENSIONS), "ROWS UNBOUNDED PRECEDING")
+        so_far = over(quick_to_sort(family), ", ".join(DIMENSIONS), "ROWS UNBOUNDED PRECEDING")
         for level in path[1:]:
             parent = f"last(IF(config_level = {DAILY_PARENTS[level]}, shrunk_rps, NULL), TRUE) {so_far}"
             rows = derive(rows, shrunk_rps=f"IF(config_level = {level}, {towards(parent)}, shrunk_rps)")

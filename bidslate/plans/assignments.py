@@ -4,13 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
-from bidslate.cohorts import TRAFFIC_KEY
+from bidslate.cohorts import COHORT, TRAFFIC_KEY
 from bidslate.functions.bidders import only_in
-from bidslate.operators.assignment import ASSIGNMENT_COLUMNS, compare_assignments, describe
+from bidslate.functions.literals import literal
+from bidslate.operators.assignment import ASSIGNMENT_COLUMNS, assign, compare_assignments, describe
+from bidslate.operators.compaction import COUNTRY_KEYED_HIERARCHY, parse_served_rules
+from bidslate.operators.levels import attach_continent
 from bidslate.operators.relational import aggregate, derive, for_each, over, union_all
 from bidslate.plans.replay import Replay
+from bidslate.plans.study import Study
 from bidslate.settings import (
     BIDDER_COUNT,
     MEDIUM,
@@ -23,6 +27,7 @@ from bidslate.settings import (
     Thresholds,
     scoring_grid,
 )
+from bidslate.sources.schemas import RULE_FILE
 from bidslate.sources.warehouse import materialize
 
 # The two compact rule tables, by the geography that they are keyed on.
@@ -71,6 +76,36 @@ def assign_month_quarter(
     return describe(assigned, strategies, granularity=lambda s: s.policy).selectExpr("granularity", *ASSIGNMENT_COLUMNS)
 
 
+def assign_from_rule_file(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run: Run = Run(),
+    rule_file: str | None = None,
+    scoring: Scoring = Scoring(),
+    lag: int = 1,
+    bidder_count: int = BIDDER_COUNT,
+) -> DataFrame:
+    """The bidders that each day's traffic gets from a rule file in the CSV form that ad servers load.
+
+    Name a `rule_file` to try out one that was edited or made elsewhere. Without it, the run's own compact rules
+    are exported first, which checks that nothing is lost on the way to the servers.
+    """
+    study = Study(spark, data_dir, run, with_traffic=rule_file is None)
+    key = ["date", "config_level", *COHORT]
+    if rule_file is None:
+        rules = study.compact_configs([scoring], bidder_count).selectExpr(*key, "bidders_text")
+        served = study.warehouse.export_csv("serving_rules", rules, key)
+    else:
+        served = spark.read.csv(rule_file, RULE_FILE, header=True, enforceSchema=False, mode="FAILFAST")
+        if fault := _first_fault(served):
+            raise ValueError(f"{rule_file} has a repeated or incomplete rule: {fault}")
+    strategy = Strategy("compact", scoring, lag, bidder_count)
+    parsed = derive(parse_served_rules(served), rule_set=literal(strategy.rule_set))
+    traffic = attach_continent(study.traffic, study.country_map, "inner")
+    return assign(traffic, parsed, [strategy], COUNTRY_KEYED_HIERARCHY).selectExpr(*ASSIGNMENT_COLUMNS)
+
+
 def verify_compaction(
     spark: SparkSession,
     data_dir: str,
@@ -157,3 +192,12 @@ def fallback_coverage(
 
 def _store_assignments(spark: SparkSession, data_dir: str, run: Run, strategies: Sequence[Strategy]) -> DataFrame:
     return Replay(spark, data_dir, run, strategies, actuals=(), keep={"assignments"}).assignments()
+
+
+def _first_fault(served: DataFrame) -> Row | None:
+    """A rule that would match other traffic than it says, or the same traffic as another one."""
+    levels = len(COUNTRY_KEYED_HIERARCHY)
+    gaps = [f"{column} IS NULL" for column in served.columns]
+    incomplete = served.where(" OR ".join([*gaps, f"config_level NOT BETWEEN 0 AND {levels - 1}"]))
+    repeated = aggregate(parse_served_rules(served), TRAFFIC_KEY, "count(*) AS rules").where("rules > 1")
+    return incomplete.first() or repeated.first()

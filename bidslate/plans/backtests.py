@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bidslate.cohorts import DAILY_HIERARCHY, TRAFFIC_KEY
 from bidslate.functions import money
+from bidslate.functions.literals import has_values, is_one_of, translate
 from bidslate.operators import pricing
 from bidslate.operators.assignment import describe
 from bidslate.operators.relational import aggregate, derive, pivot, union_all
@@ -23,6 +24,7 @@ from bidslate.settings import (
     ALL_THRESHOLDS,
     BIDDER_COUNT,
     LAGS,
+    MEDIUM,
     PERIODIC_POLICIES,
     SMALL,
     SMOOTHINGS,
@@ -105,8 +107,9 @@ def backtest_thresholds(
     """Daily revenue of the daily policy for each pair of thresholds for choosing and thresholds for pricing."""
     strategies = [Strategy(scoring=Scoring(*pair), bidder_count=bidder_count) for pair in threshold_grid]
     revenue = Replay(spark, data_dir, run, strategies, actuals=threshold_grid).daily_revenue()
+    actuals_threshold = translate("priced_by", {pair.label: pair.cohort for pair in threshold_grid})
     return describe(revenue, strategies, config_threshold=lambda s: s.scoring.cohort_threshold).selectExpr(
-        "config_threshold", "cohort_threshold AS actuals_threshold", "date", "revenue", "priced_sessions"
+        "config_threshold", f"{actuals_threshold} AS actuals_threshold", "date", "revenue", "priced_sessions"
     )
 
 
@@ -174,28 +177,63 @@ def strategy_grid_sweep(
 ) -> DataFrame:
     """Each strategy's uplift over the unsmoothed next-day policy, with one column per number of bidders.
 
-    The grid, and the daily revenues for each number of bidders, are exported as CSV.
+    Traffic is assigned once, with the largest number; smaller configs are the first few of those bidders. The
+    grid, and the daily revenues for each number of bidders, are exported as CSV.
     """
-    baseline = Strategy(scoring=Scoring(*thresholds))
-    grids = {
-        count: [replace(baseline, bidder_count=count), *_strategy_grid(policies, thresholds, smoothings, lags, count)]
-        for count in bidder_counts
-    }
-    replay = Replay(spark, data_dir, run, [s for grid in grids.values() for s in grid], actuals=[actuals])
-    revenue = materialize(replay.daily_revenue())
+    most = max(bidder_counts)
+    baseline = Strategy(scoring=Scoring(*thresholds), bidder_count=most)
+    strategies = [baseline, *_strategy_grid(policies, thresholds, smoothings, lags, most)]
+    names = {strategy.key: strategy.name for strategy in strategies}
+    replay = Replay(spark, data_dir, run, strategies, actuals=[actuals])
+    revenue = materialize(pricing.revenue_by_bidder_count(replay.ranked_with_actuals(), most, by=["strategy", "date"]))
 
     def uplift(count: int) -> DataFrame:
-        names = {strategy.key: strategy.name for strategy in grids[count]}
-        series = pivot(revenue.where(revenue.strategy.isin(*names)), ["date"], "strategy", "revenue", names)
+        series = pivot(revenue.where(f"bidder_count = {count}"), ["date"], "strategy", "revenue", names)
         exported = replay.warehouse.export_csv(f"grid_daily_revenue_{count}", series, ["date"])
         totals = pricing.strategy_uplift(exported, list(names.values()), baseline.name)
         return totals.selectExpr("strategy", f"{count}L AS bidder_count", "uplift_pct")
 
-    uplifts = union_all(concurrently(spark, *(partial(uplift, count) for count in grids)))
-    grid = pivot(uplifts, ["strategy"], "bidder_count", "uplift_pct", {k: f"bidder_count_{k}" for k in grids})
+    columns = {count: f"bidder_count_{count}" for count in bidder_counts}
+    uplifts = union_all(concurrently(spark, *(partial(uplift, count) for count in columns)))
+    grid = pivot(uplifts, ["strategy"], "bidder_count", "uplift_pct", columns)
     return replay.warehouse.export_csv("grid_uplift", grid, ["strategy"])
 
 
+def threshold_uplift_sweep(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run: Run = Run(),
+    threshold_grid: Sequence[Thresholds] = (SMALL, MEDIUM),
+    policies: Sequence[str] = ("daily", "compact", "week"),
+    smoothings: Sequence[int] = (1,),
+    lags: Sequence[int] = (1,),
+    bidder_counts: Sequence[int] = (5, BIDDER_COUNT),
+) -> DataFrame:
+    """Whether the order of strategies survives a change of thresholds.
+
+    Every strategy is run with every pair of thresholds, named like `compact_1_1_min100-2`, and all are priced with
+    each pair in turn. The baseline is the unsmoothed next-day policy with the thresholds that it is priced by.
+    """
+    most = max(bidder_counts)
+    baselines = {pair: Strategy(scoring=Scoring(*pair), bidder_count=most) for pair in threshold_grid}
+    rivals = [s for pair in baselines for s in _strategy_grid(policies, pair, smoothings, lags, most)]
+    replay = Replay(spark, data_dir, run, [*baselines.values(), *rivals], actuals=threshold_grid)
+    names = {s.key: s.name if s.is_periodic else f"{s.name}_{s.scoring.thresholds.label}" for s in replay.strategies}
+    revenue = pricing.revenue_by_bidder_count(replay.ranked_with_actuals(), most, ["priced_by", "strategy", "date"])
+    index = ["priced_by", "bidder_count", "date"]
+    wide = pivot(revenue.where(is_one_of("bidder_count", bidder_counts)), index, "strategy", "revenue", names)
+    series = replay.warehouse.export_csv("threshold_daily_revenue", wide, index)
+
+    def uplift(pair: Thresholds, count: int) -> DataFrame:
+        days = series.where(has_values({"priced_by": pair.label, "bidder_count": count}))
+        totals = pricing.strategy_uplift(days, list(names.values()), names[baselines[pair].key])
+        return totals.selectExpr(f"{pair.cohort}L AS actuals_threshold", f"{count}L AS bidder_count", "*")
+
+    uplifts = union_all(uplift(pair, count) for pair in baselines for count in set(bidder_counts))
+    return replay.warehouse.export_csv("threshold_uplift", uplifts, uplifts.columns[:3])
+
+
 def export_revenue_series(
     spark: SparkSession,
     data_dir: str,
@@ -224,8 +262,8 @@ def bidder_count_curve(
     actuals: Thresholds = SMALL,
 ) -> DataFrame:
     """How the daily policy's revenue grows with each further bidder called, per continent."""
-    ranked = _ranked_with_actuals(spark, data_dir, run, scoring, actuals)
-    curve = pricing.revenue_by_bidder_count(ranked, max_bidders, by=["geo_continent"])
+    replay = Replay(spark, data_dir, run, [Strategy(scoring=scoring, bidder_count=max_bidders)], actuals=[actuals])
+    curve = pricing.revenue_by_bidder_count(replay.ranked_with_actuals(), max_bidders, by=["geo_continent"])
     return curve.selectExpr("bidder_count", "geo_continent", "revenue", "marginal_revenue", "priced_sessions")
 
 
@@ -239,7 +277,8 @@ def bidder_removal_impact(
     actuals: Thresholds = SMALL,
 ) -> DataFrame:
     """The revenue lost if each bidder left, and how much of it the next-ranked bidder would recover."""
-    return pricing.removal_impact(_ranked_with_actuals(spark, data_dir, run, scoring, actuals), bidder_count)
+    replay = Replay(spark, data_dir, run, [Strategy(scoring=scoring, bidder_count=bidder_count + 1)], actuals=[actuals])
+    return pricing.removal_impact(replay.ranked_with_actuals(), bidder_count)
 
 
 def domain_uplift(
@@ -267,11 +306,3 @@ def _strategy_grid(
     """Every combination. A periodic policy has no smoothing or lag, so its combinations are one strategy."""
     settings = scoring_grid([thresholds], smoothings)
     return [Strategy(policy, setting, lag, bidder_count) for policy in policies for setting in settings for lag in lags]
-
-
-def _ranked_with_actuals(
-    spark: SparkSession, data_dir: str, run: Run, scoring: Scoring, actuals: Thresholds
-) -> DataFrame:
-    strategy = Strategy(scoring=scoring)
-    replay = Replay(spark, data_dir, run, [strategy], actuals=[actuals])
-    return replay.with_actuals(replay.ranked_assignments(strategy))

@@ -97,17 +97,20 @@ REVENUE_BY_DEPTH = with_steps(
 )
 
 STRATEGY_UPLIFT = with_steps(
-    f"""SELECT *, {_uplift("total_revenue", "(SELECT total_revenue FROM totals WHERE strategy = 'daily')")} AS uplift_pct
+    f"""SELECT *, {_uplift("total_revenue", "(SELECT total_revenue FROM totals WHERE strategy = 'daily')")}
+                  AS uplift_pct
         FROM totals""",
     **_steps(),
     revenues=_policy_revenues(["daily", "compact", "week"]),
     shared="SELECT * FROM revenues QUALIFY count(*) OVER (PARTITION BY date) = 3",
     totals="""
         SELECT strategy, count(date) AS day_count, coalesce(sum(revenue), 0) AS total_revenue
-        FROM (SELECT unnest(['daily', 'compact', 'week']) AS strategy) LEFT JOIN shared USING (strategy) GROUP BY ALL""",
+        FROM (SELECT unnest(['daily', 'compact', 'week']) AS strategy)
+        LEFT JOIN shared USING (strategy) GROUP BY ALL""",
 )
 
-_GRID = {f"{policy}_{days}_{lag}": (policy, days, lag) for policy, days, lag in _DAILY_GRID} | {p: (p,) for p in _PERIODS}
+_GRID = {f"{policy}_{days}_{lag}": (policy, days, lag) for policy, days, lag in _DAILY_GRID}
+_GRID |= {policy: (policy,) for policy in _PERIODS}
 
 UPLIFT_GRID = with_steps(
     f"""SELECT strategy, {", ".join(f"max(uplift) FILTER (k = {k}) AS bidder_count_{k}" for k in _SIZES)}
@@ -125,6 +128,39 @@ UPLIFT_GRID = with_steps(
         FROM totals t JOIN totals b USING (k) WHERE b.strategy = 'daily_1_1'""",
 )
 
+_THRESHOLD_GRID = {"week": ("week", 100)} | {
+    f"{policy}_1_1_min{cohort}-{bidder}": (policy, cohort)
+    for policy in ("daily", "compact")
+    for cohort, bidder in ((100, 2), (1000, 10))
+}
+
+UPLIFT_BY_THRESHOLDS = with_steps(
+    f"""SELECT t.*, {_uplift("t.total_revenue", "b.total_revenue")} AS uplift_pct
+        FROM totals t JOIN totals b USING (actuals_threshold, bidder_count)
+        WHERE starts_with(b.strategy, 'daily_1_1_min' || actuals_threshold || '-')""",
+    **_steps([(100, 2), (1000, 10)], sizes=[5, 10]),
+    revenues=" UNION ALL ".join(
+        _per_day(
+            f"{pricing} AS actuals_threshold, {k} AS bidder_count, '{name}' AS strategy",
+            assigned(policy, size=k, threshold=choosing),
+            pricing,
+        )
+        for name, (policy, choosing) in _THRESHOLD_GRID.items()
+        for k in (5, 10)
+        for pricing in (100, 1000)
+    ),
+    shared=f"""
+        SELECT * FROM revenues
+        QUALIFY count(*) OVER (PARTITION BY actuals_threshold, bidder_count, date) = {len(_THRESHOLD_GRID)}""",
+    cases=f"""
+        SELECT CAST(t AS BIGINT) AS actuals_threshold, CAST(k AS BIGINT) AS bidder_count,
+               unnest({list(_THRESHOLD_GRID)}) AS strategy
+        FROM (VALUES (100, 5), (100, 10), (1000, 5), (1000, 10)) grid(t, k)""",
+    totals="""
+        SELECT cases.*, count(date) AS day_count, coalesce(sum(revenue), 0) AS total_revenue
+        FROM cases LEFT JOIN shared USING (actuals_threshold, bidder_count, strategy) GROUP BY ALL""",
+)
+
 _SERIES = ("daily", "compact", "coarse", *_PERIODS)
 
 REVENUE_SERIES = with_steps(

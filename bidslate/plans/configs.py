@@ -21,6 +21,7 @@ from bidslate.settings import BIDDER_COUNT, SMALL, SMOOTHINGS, Run, Scoring, Str
 from bidslate.sources.upserts import UpsertTable
 from bidslate.sources.warehouse import Warehouse
 
+PERIOD_COHORT_KEY = (*PERIOD_LEVEL_KEY, CONTINENT, COUNTRY, DOMAIN, DEVICE)
 HISTORY_KEY = (*history.CONFIG_SERIES_KEY, "valid_from")
 HISTORY_SCHEMA = (
     f"config_level bigint, {', '.join(f'{name} string' for name in DIMENSIONS)}, "
@@ -111,8 +112,15 @@ def publish_daily_configs(
 def period_top_cohorts(spark: SparkSession, data_dir: str, *, run: Run = Run()) -> DataFrame:
     """The busiest cohorts with enough experiment data in each week, month and quarter."""
     cohorts = Study(spark, data_dir, run, with_traffic=True).top_cohorts([WEEK, MONTH, QUARTER])
-    return cohorts.selectExpr(
-        *PERIOD_LEVEL_KEY, CONTINENT, COUNTRY, DOMAIN, DEVICE, "session_count", "support", "cohort_rank"
+    return cohorts.selectExpr(*PERIOD_COHORT_KEY, "session_count", "support", "cohort_rank")
+
+
+def period_bidder_scores(spark: SparkSession, data_dir: str, *, run: Run = Run()) -> DataFrame:
+    """The ranking behind each periodic config. It has no minimum per bidder, so it shows what rests on few sessions."""
+    cohorts = Study(spark, data_dir, run, with_traffic=True).top_cohorts([WEEK, MONTH, QUARTER])
+    ranked = cohorts.selectExpr(*PERIOD_COHORT_KEY, "posexplode(ranked) AS (offset, score)")
+    return ranked.selectExpr(
+        *PERIOD_COHORT_KEY, "score.bidder", "score.session_count", "score.rps", "offset + 1L AS rn"
     )
 
 
@@ -125,7 +133,7 @@ def weekly_configs(
     caps: Sequence[int] = WEEK.caps,
 ) -> DataFrame:
     """Store each week's best bidders for the world, the continents, and the busiest countries and sites."""
-    configs = Study(spark, data_dir, run, with_traffic=True).periodic_configs([WEEK.with_caps(caps)], [bidder_count])
+    configs = Study(spark, data_dir, run, with_traffic=True).periodic_configs([WEEK.with_caps(caps)], bidder_count)
     return configs.selectExpr("period_start", "config_level", CONTINENT, COUNTRY, DOMAIN, "bidders")
 
 
@@ -144,8 +152,8 @@ def month_quarter_configs(
     if unknown := set(granularities) - set(cadences):
         raise ValueError(f"unknown granularity {sorted(unknown)}; choose from {list(cadences)}")
     study = Study(spark, data_dir, run, with_traffic=True)
-    configs = study.periodic_configs([cadences[name] for name in dict.fromkeys(granularities)], [bidder_count])
-    return configs.selectExpr(*PERIOD_LEVEL_KEY, CONTINENT, COUNTRY, DOMAIN, DEVICE, "bidders")
+    configs = study.periodic_configs([cadences[name] for name in dict.fromkeys(granularities)], bidder_count)
+    return configs.selectExpr(*PERIOD_COHORT_KEY, "bidders")
 
 
 def config_changes(
@@ -206,7 +214,7 @@ def status_override_impact(
     def configs(codebook: masks.MaskCodebook, name: str) -> DataFrame:
         moments = scorer.hierarchy_moments(study.eligible(masks.bidder_statistics(study.sessions, codebook)))
         nested = scorer.nest_scores(scorer.score_bidders(moments, [Scoring(*thresholds)]))
-        return scorer.top_bidders(nested, [bidder_count]).selectExpr(*CONFIG_KEY, f"bidders AS {name}")
+        return scorer.top_bidders(nested, bidder_count).selectExpr(*CONFIG_KEY, f"bidders AS {name}")
 
     return aggregate(
         join_null_safe(configs(corrected, "corrected"), configs(as_logged, "as_logged"), CONFIG_KEY, "full"),

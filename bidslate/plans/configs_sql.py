@@ -119,6 +119,12 @@ PERIOD_TOP_COHORTS = with_steps(
     **config_steps(),
 )
 
+PERIOD_BIDDER_SCORES = with_steps(
+    f"""SELECT {_PERIOD_COHORT}, bidder, CAST(sessions AS BIGINT) AS session_count, units / sessions / 1e4 AS rps, rn
+        FROM period_ranks""",
+    **config_steps(),
+)
+
 WEEKLY_CONFIGS = with_steps(
     "SELECT * EXCLUDE (k, granularity, device_category) FROM periodic WHERE granularity = 'week'", **config_steps()
 )

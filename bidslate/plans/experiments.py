@@ -46,9 +46,8 @@ def revenue_by_test_group(spark: SparkSession, data_dir: str, *, run: Run = Run(
     """
     inputs = Inputs(spark, data_dir)
     parsed = parse_auctions(inputs.log("auctions", run.window), ["fs_auction_id", "fs_testgroup", "fs_session_id"])
-    auctions = parsed.where(
-        f"traffic_gate AND {is_one_of('fs_testgroup', TEST_GROUPS)} AND NOT {is_one_of('fs_session_id', PLACEHOLDER_IDS)}"
-    )
+    in_groups = parsed.where(f"traffic_gate AND {is_one_of('fs_testgroup', TEST_GROUPS)}")
+    auctions = in_groups.where(f"NOT {is_one_of('fs_session_id', PLACEHOLDER_IDS)}")
     earned = aggregate(
         inputs.log("wins", run.window), ["auction_id AS fs_auction_id", "placement_id"], "sum(cpm) AS revenue_units"
     )

@@ -42,7 +42,8 @@ MASK_BALANCE = with_steps(
 
 CLIENT_SERVER_LIFT = with_steps(
     f"""SELECT bidder, device_category, client.n AS client_sessions, server.n AS server_sessions,
-               client.rps AS client_rps, server.rps AS server_rps, {without_noise("client.rps - server.rps")} AS lift_rps,
+               client.rps AS client_rps, server.rps AS server_rps,
+               {without_noise("client.rps - server.rps")} AS lift_rps,
                1000 * sqrt(client.variance / client.n + server.variance / server.n) AS lift_std
         FROM client JOIN server USING (bidder, device_category)""",
     **_STEPS,

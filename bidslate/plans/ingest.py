@@ -56,11 +56,11 @@ def land_partitioned_logs(
 
     The tables are created from the rows through `first_load_through`; newer partitions are then appended. A run
     that reuses keeps the tables and only appends. Logs with missing or mistyped columns are refused before any
-    table is touched. The tables are named like the inputs, so the warehouse can serve as a `data_dir`.
+    table is touched. The tables are named like the inputs: with the lookups beside them they form a `data_dir`.
     """
     inputs = Inputs(spark, data_dir)
     deliveries = {name: inputs.checked_log(name) for name in LOGS}
-    warehouse = Warehouse.open(spark, run)
+    warehouse = Warehouse.open(spark, run).within("logs")
     landed = concurrently(
         spark, *(partial(land_log, warehouse, name, rows, first_load_through) for name, rows in deliveries.items())
     )

@@ -105,9 +105,9 @@ def auction_fill_model(
             "count(win_count) AS filled_count",
         )
     )
-    training = cells.where("NOT is_held_out")
+    training, held_out = cells.where("NOT is_held_out"), cells.where("is_held_out").drop("is_held_out")
     model = warehouse.publish("fill_model", fill.fit(training))
-    predicted = warehouse.publish("fill_predictions", fill.predict(cells.where("is_held_out").drop("is_held_out"), model))
+    predicted = warehouse.publish("fill_predictions", fill.predict(held_out, model))
     warehouse.export_csv("fill_model_evaluation", fill.evaluate(predicted, training), ["auction_count"])
     return predicted
 
@@ -194,7 +194,7 @@ def learned_cohort_hierarchy(
     replay = Replay(spark, data_dir, run, [Strategy(scoring=scoring)], actuals=[thresholds], keep={"eligible_stats"})
     candidates = hierarchy_search.CANDIDATES
     scores = scorer.score_bidders(scorer.hierarchy_moments(replay.study.eligible_stats, candidates), [scoring])
-    configs = scorer.top_bidders(scorer.nest_scores(scores.where(f"rn <= {bidder_count}")), [bidder_count])
+    configs = scorer.top_bidders(scorer.nest_scores(scores), bidder_count)
     training, held_out = hierarchy_search.backtest_candidates(
         replay.with_actuals(replay.served_traffic), configs, _held_out_from(run, held_out_days)
     )

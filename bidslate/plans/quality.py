@@ -7,10 +7,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from bidslate.functions import money
-from bidslate.operators import validation
+from bidslate.operators import masks, validation
 from bidslate.operators.auctions import parse_auctions, with_event_time
 from bidslate.operators.relational import aggregate, derive, join_on_id, over, union_all
 from bidslate.plans.logs import Logs
+from bidslate.plans.study import Study
 from bidslate.session import concurrently
 from bidslate.settings import Run
 from bidslate.sources.inputs import Inputs
@@ -62,7 +63,24 @@ def win_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many days late each date's auctions arrived, to judge whether one trailing partition is enough."""
+    """How many days late each date's auctions arrived, to see whether one trailing partition is enough."""
     dated = with_event_time(Inputs(spark, data_dir).log("auctions")).where("date IS NOT NULL")
     counts = aggregate(dated, ["date", "bigint(datediff(partition_date, date)) AS days_late"], "count(*) AS row_count")
-    return derive(counts, arrived_share=f"sum(row_count) {over(['date'], 'days_late')} / sum(row_count) {over(['date'])}")
+    by_then, ever = over(["date"], "days_late"), over(["date"])
+    return derive(counts, arrived_share=f"sum(row_count) {by_then} / sum(row_count) {ever}")
+
+
+def mask_decoding_audit(spark: SparkSession, data_dir: str, *, run: Run = Run()) -> DataFrame:
+    """How each mask position and character was decoded, how often and when.
+
+    A null bidder or status shows that the lookups have fallen behind the masks, and rows whose two statuses differ
+    show what the overrides changed.
+    """
+    study = Study(spark, data_dir, run)
+    return aggregate(
+        study.logs.codebook.decode(masks.exposure_entries(study.sessions, ["date"])),
+        ["position", "mask_value", "bidder", "logged_status", "status"],
+        "sum(session_count) AS session_count",
+        "min(date) AS first_date",
+        "max(date) AS last_date",
+    )

@@ -1,6 +1,7 @@
 """What the log quality jobs return, stated in plain DuckDB SQL. Tests compare the jobs with it."""
 
 from bidslate.plans.ingest_sql import PARSED, cohort_steps, with_steps
+from bidslate.plans.statistics_sql import decoded_entries, statistics_steps
 
 FAILED_CHECK_COUNTS = with_steps(
     " UNION ALL ".join(
@@ -59,3 +60,10 @@ LATE_ARRIVALS = with_steps(
         SELECT date, partition_date - date AS days_late, count(*) AS row_count
         FROM parsed WHERE date IS NOT NULL GROUP BY ALL""",
 )
+
+MASK_DECODING = with_steps(
+    f"""SELECT place AS position, substr(fs_clientservermask, place, 1) AS mask_value, bidder, logged AS logged_status,
+               status, count(*) AS session_count, min(date) AS first_date, max(date) AS last_date
+        FROM ({decoded_entries("sessions")}) GROUP BY ALL""",
+    **statistics_steps(),
+)

@@ -2,32 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bidslate.cohorts import CADENCES, CONFIG_KEY, DAILY_HIERARCHY, Cadence
+from bidslate.cohorts import CADENCES, CONFIG_KEY, DAILY_HIERARCHY, DIMENSIONS, Cadence, Hierarchy
+from bidslate.functions import bidders
 from bidslate.functions.literals import has_values
-from bidslate.operators import assignment, compaction, pricing, scoring
+from bidslate.operators import assignment, compaction, pricing
 from bidslate.operators.levels import attach_continent
-from bidslate.operators.relational import for_each, union_all
-from bidslate.plans.study import Study
+from bidslate.operators.relational import derive, for_each, label_by_use, union_all
+from bidslate.plans.study import Study, score_partitions
 from bidslate.session import concurrently
-from bidslate.settings import SCORING_KEY, SMALL, Run, Strategy, Thresholds, scoring_grid
+from bidslate.settings import SCORING_KEY, SMALL, Run, Scoring, Strategy, Thresholds, scoring_grid
 
 HALVES = ("daily", "periodic")
 
 
 class Replay:
-    """Assigns and prices traffic for all `strategies` together.
+    """Assigns and prices traffic for several strategies that call the same number of bidders.
 
-    The logs are scanned once and bidders are scored once per setting, however many strategies there are; policy,
-    lag and config size are columns from then on. Creating a replay stores traffic, scores and periodic configs.
+    The logs are scanned once and bidders are scored once per setting, however many strategies there are; policy
+    and lag are columns from then on. Creating a replay stores traffic, scores and periodic configs.
 
     Args:
         actuals: Thresholds of the unsmoothed scores that assignments will be priced with.
+        cadences: The hierarchy and cohort caps of each periodic policy.
         keep: Optional stages to store: those of `Study`, and `rules`, `assignments` and `cohort_revenue`.
         recompute: Of `daily` and `periodic`, the policies whose stages are redone even in a run that reuses.
     """
@@ -44,22 +46,21 @@ class Replay:
         keep: Collection[str] = (),
         recompute: Collection[str] = (),
     ):
-        if not strategies:
-            raise ValueError("there is no strategy to replay")
+        if len({strategy.bidder_count for strategy in strategies}) != 1:
+            raise ValueError("a replay needs at least one strategy, and the same bidder count in all")
         if unknown := set(recompute) - set(HALVES):
             raise ValueError(f"cannot recompute {sorted(unknown)}; choose from {HALVES}")
         self.strategies = list({strategy.key: strategy for strategy in strategies}.values())
-        self._daily = [strategy for strategy in self.strategies if not strategy.is_periodic]
-        self._periodic = [strategy for strategy in self.strategies if strategy.is_periodic]
-        self._cadences = [cadences[policy] for policy in sorted({strategy.policy for strategy in self._periodic})]
-        self._actuals = scoring_grid(actuals, [1])
+        self._bidder_count = strategies[0].bidder_count
+        self._cadences = {s.policy: cadences[s.policy] for s in strategies if s.is_periodic}
+        self._actuals = {setting.thresholds.label: setting for setting in scoring_grid(actuals, [1])}
         self._keep = frozenset(keep)
         self._redone = [s for s in self.strategies if ("periodic" if s.is_periodic else "daily") in recompute]
 
-        settings = sorted({strategy.scoring for strategy in self._daily} | set(self._actuals))
-        shares_statistics = settings and self._periodic and "bidder_stats" not in keep
-        study_keep = {*keep, "eligible_stats"} if shares_statistics else keep
-        self.study = study = Study(spark, data_dir, run, with_traffic=True, keep=study_keep)
+        settings = sorted({s.scoring for s in strategies if not s.is_periodic} | set(self._actuals.values()))
+        if settings and self._cadences and "bidder_stats" not in keep:
+            keep = {*keep, "eligible_stats"}
+        self.study = study = Study(spark, data_dir, run, with_traffic=True, keep=keep)
         self.warehouse = study.warehouse
         study.prepare()
         self._nested, (self.traffic, self._periodic_configs) = concurrently(
@@ -76,65 +77,87 @@ class Replay:
     @cached_property
     def rules(self) -> DataFrame:
         """The configs of every strategy, labelled with their `rule_set`."""
-        parts = [self._daily_rules("daily", "coarse"), self._periodic_rules()]
-        compacted = [self._daily_rules("compact"), self._daily_rules("compact_continent")]
-        rules = union_all(part for part in parts + compacted if part is not None)
-        if "rules" not in self._keep and compacted == [None, None]:
-            return rules
-        partitions = [{"rule_set": label} for label in sorted({strategy.rule_set for strategy in self.strategies})]
-        redo = [{"rule_set": strategy.rule_set} for strategy in self._redone]
-        return self.warehouse.store("rules", rules.hint("rebalance", "rule_set"), partitions, redo)
+        return self._rules("rules", bidders.first_by_name)
 
     def assignments(self, strategies: Sequence[Strategy] | None = None) -> DataFrame:
         """One row per served traffic row and strategy, for all strategies or some of them."""
         strategies = strategies or self.strategies
-        hierarchies = {cadence.granularity: cadence.hierarchy for cadence in self._cadences}
-        levels = {used for strategy in strategies for used in hierarchies.get(strategy.policy, DAILY_HIERARCHY)}
-        assigned = assignment.assign(self.served_traffic, self.rules, strategies, levels)
-        return self._per_strategy("assignments", assigned, strategies, [{}])
-
-    def ranked_assignments(self, strategy: Strategy) -> DataFrame:
-        """A daily strategy's assignments, with all scored bidders of the matching cohort in rank order."""
-        ranked = self._nested.selectExpr("*", "bidder_rps.bidder AS bidders", f"{strategy.bidder_count} bidder_count")
-        return assignment.assign(self.served_traffic, _label_daily(ranked, [strategy]), [strategy])
+        return self._per_strategy("assignments", self._assign(self.rules, strategies), strategies, [{}])
 
     def with_actuals(self, rows: DataFrame) -> DataFrame:
-        """Each traffic row once per setting of the actuals, with the scores that price it."""
-        priced_by = for_each(rows, [asdict(setting) for setting in self._actuals])
-        actuals = self._nested.where(" OR ".join(has_values(asdict(setting)) for setting in self._actuals))
-        return pricing.attach_actuals(priced_by, actuals, by=SCORING_KEY)
+        """Each traffic row with the scores that price it, once for each of their thresholds, named in `priced_by`."""
+        uses = {label: has_values(asdict(setting)) for label, setting in self._actuals.items()}
+        actuals = label_by_use(self._scores(self._actuals.values()), "priced_by", uses)
+        return pricing.attach_actuals(for_each(rows, [{"priced_by": label} for label in uses]), actuals, ["priced_by"])
+
+    def ranked_with_actuals(self) -> DataFrame:
+        """Assignments whose `bidders` are in rank order, with actuals.
+
+        The first few bidders are what a smaller config would assign. That holds for compact tables too, since a
+        rule is then pruned only if its whole order repeats what it inherits, or if it has nothing to inherit.
+        """
+        return self.with_actuals(self._assign(self._rules("ranked_rules", bidders.first), self.strategies))
 
     def cohort_revenue(self) -> DataFrame:
         """What each strategy earns on each traffic row that can be priced."""
         priced = pricing.price(self.with_actuals(self.assignments()))
-        revenue = priced.selectExpr("strategy", *SCORING_KEY, *pricing.COHORT_REVENUE_COLUMNS)
-        return self._per_strategy("cohort_revenue", revenue, self.strategies, [asdict(s) for s in self._actuals])
+        revenue = priced.selectExpr("strategy", "priced_by", *pricing.COHORT_REVENUE_COLUMNS)
+        variants = [{"priced_by": label} for label in self._actuals]
+        return self._per_strategy("cohort_revenue", revenue, self.strategies, variants)
 
     def daily_revenue(self) -> DataFrame:
-        return pricing.daily_revenue(self.cohort_revenue(), by=["strategy", *SCORING_KEY])
+        return pricing.daily_revenue(self.cohort_revenue(), by=["strategy", "priced_by"])
 
     def _choose_periodic(self, redo: bool) -> DataFrame | None:
-        counts = sorted({strategy.bidder_count for strategy in self._periodic})
-        return self.study.periodic_configs(self._cadences, counts, redo) if counts else None
-
-    def _periodic_rules(self) -> DataFrame | None:
-        if not self._periodic:
-            return None
-        uses = {s.rule_set: has_values({"granularity": s.policy, "bidder_count": s.bidder_count}) for s in self._periodic}
-        configs = self._periodic_configs.withColumnRenamed("period_start", "date")
-        return assignment.label_rule_sets(configs, uses).drop("granularity", "cohort_caps", "bidder_count")
-
-    def _daily_rules(self, *policies: str) -> DataFrame | None:
-        strategies = [strategy for strategy in self._daily if strategy.policy in policies]
-        if not strategies:
-            return None
-        nested = self._nested.where(" OR ".join({has_values(asdict(strategy.scoring)) for strategy in strategies}))
-        configs = scoring.top_bidders(nested, sorted({strategy.bidder_count for strategy in strategies}))
-        if "compact" in policies:
-            configs = compaction.compact_by_country(configs, self.study.country_map)
-        elif "compact_continent" in policies:
-            configs = compaction.compact_by_continent(configs)
-        return _label_daily(configs, strategies)
+        cadences = list(self._cadences.values())
+        return self.study.periodic_configs(cadences, self._bidder_count, redo) if cadences else None
+
+    def _scores(self, settings: Iterable[Scoring]) -> DataFrame:
+        return self.warehouse.read("nested_scores", self._nested.schema, score_partitions(list(settings)))
+
+    def _hierarchy(self, strategy: Strategy) -> Hierarchy:
+        if strategy.is_periodic:
+            return self._cadences[strategy.policy].hierarchy
+        levels = compaction.COUNTRY_KEYED_HIERARCHY if strategy.policy == "compact" else DAILY_HIERARCHY
+        return levels[: strategy.top_level + 1]
+
+    def _assign(self, rules: DataFrame, strategies: Sequence[Strategy]) -> DataFrame:
+        levels = {used for strategy in strategies for used in self._hierarchy(strategy)}
+        return assignment.assign(self.served_traffic, rules, strategies, levels)
+
+    def _rules(self, name: str, choose: Callable[[str, int], str]) -> DataFrame:
+        """All rule sets, with `choose` taking each config's bidders from its ranking."""
+        forms = {
+            ("daily", "coarse"): lambda configs: configs,
+            ("compact",): lambda configs: compaction.compact_by_country(configs, self.study.country_map),
+            ("compact_continent",): compaction.compact_by_continent,
+        }
+        parts = []
+        for policies, form in forms.items():
+            if strategies := [strategy for strategy in self.strategies if strategy.policy in policies]:
+                configs = self._scores(strategy.scoring for strategy in strategies).selectExpr(
+                    *SCORING_KEY, *CONFIG_KEY, f"{choose('bidder_rps.bidder', self._bidder_count)} AS bidders"
+                )
+                uses = {
+                    s.rule_set: f"{has_values(asdict(s.scoring))} AND config_level <= {s.top_level}" for s in strategies
+                }
+                parts.append(label_by_use(form(configs), "rule_set", uses).drop(*SCORING_KEY))
+        if self._cadences:
+            configs = derive(
+                self._periodic_configs,
+                date="period_start",
+                bidders=choose("ranked_bidders", self._bidder_count),
+                **{name: "string(NULL)" for name in DIMENSIONS if name not in self._periodic_configs.columns},
+            )
+            uses = {s.rule_set: has_values({"granularity": s.policy}) for s in self.strategies if s.is_periodic}
+            parts.append(label_by_use(configs, "rule_set", uses).selectExpr(*CONFIG_KEY, "bidders", "rule_set"))
+
+        # Every level's lookup reads the rules anew, which is cheap unless they had to be compacted.
+        if name not in self._keep and not any(strategy.policy.startswith("compact") for strategy in self.strategies):
+            return union_all(parts)
+        partitions = [{"rule_set": label} for label in sorted({strategy.rule_set for strategy in self.strategies})]
+        redo = [{"rule_set": strategy.rule_set} for strategy in self._redone]
+        return self.warehouse.store(name, union_all(parts).hint("rebalance", "rule_set"), partitions, redo)
 
     def _per_strategy(
         self, name: str, rows: DataFrame, strategies: Sequence[Strategy], variants: Sequence[Mapping[str, object]]
@@ -146,11 +169,3 @@ class Replay:
             return [{**variant, "strategy": strategy.key} for variant in variants for strategy in chosen]
 
         return self.warehouse.store(name, rows, partitions(strategies), partitions(self._redone))
-
-
-def _label_daily(configs: DataFrame, strategies: Sequence[Strategy]) -> DataFrame:
-    uses = {
-        s.rule_set: f"{has_values({**asdict(s.scoring), 'bidder_count': s.bidder_count})} AND config_level <= {s.top_level}"
-        for s in strategies
-    }
-    return assignment.label_rule_sets(configs, uses).selectExpr("rule_set", *CONFIG_KEY, "bidders")

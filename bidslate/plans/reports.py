@@ -79,6 +79,14 @@ def z_score_cdf(spark: SparkSession, data_dir: str, *, run: Run = Run(), scoring
     return curves.selectExpr("config_level", "rn_1_2", "rn_1", "bin", "left_edge", "pair_count", "cdf")
 
 
+def aligned_z_curves(
+    spark: SparkSession, data_dir: str, *, run: Run = Run(), scoring: Scoring = Scoring()
+) -> DataFrame:
+    """The z-score curves of each level and gap on one shared axis, ready to be drawn in the same chart."""
+    curves = materialize(_curves(Study(spark, data_dir, run), [scoring]))
+    return separation.align_curves(curves).selectExpr("config_level", "rn_1_2", "rn_1", "edge", "cdf")
+
+
 def separation_report(
     spark: SparkSession,
     data_dir: str,
@@ -123,9 +131,13 @@ def cohort_count_report(
     """
     study = Study(spark, data_dir, run)
     settings = scoring_grid(threshold_grid, smoothings)
-    tables = {"cohorts": study.configs(settings, bidder_count), "compact": study.compact_configs(settings, bidder_count)}
+    tables = {
+        "cohorts": study.configs(settings, bidder_count),
+        "compact": study.compact_configs(settings, bidder_count),
+    }
+    setting = "cohort_threshold, days_smoothing"
     rules = union_all(
-        table.selectExpr("config_level", "date", f"concat_ws('_', '{name}', cohort_threshold, days_smoothing) AS series")
+        table.selectExpr("config_level", "date", f"concat_ws('_', '{name}', {setting}) AS series")
         for name, table in tables.items()
     )
     per_day = aggregate(rules, rules.columns, "count(*) AS rules")

@@ -60,7 +60,8 @@ BIDDER_TRENDS = _trends(_POOLED)
 
 US_DESKTOP_TRENDS = _trends(
     """SELECT * FROM scores
-       WHERE (config_level < 2 OR country_code = 'US') AND (config_level NOT IN (3, 4, 6, 7) OR device_category = 'desktop')"""
+       WHERE (config_level < 2 OR country_code = 'US')
+         AND (config_level NOT IN (3, 4, 6, 7) OR device_category = 'desktop')"""
 )
 
 TRENDS_BY_CONTINENT = _trends("SELECT * FROM scores WHERE config_level >= 1", "config_level, geo_continent")
@@ -96,6 +97,15 @@ Z_SCORE_CURVES = with_steps(
     "SELECT * EXCLUDE (cohort_threshold, days_smoothing) FROM curves", **score_steps(), **_CURVE_STEPS
 )
 
+ALIGNED_Z_CURVES = with_steps(
+    """SELECT config_level, rn_1_2, rn_1, edge,
+              coalesce(arg_max(cdf, bin) FILTER (left_edge <= edge), arg_min(cdf, bin)) AS cdf
+       FROM curves JOIN edges USING (config_level, rn_1_2) GROUP BY ALL""",
+    **score_steps(),
+    **_CURVE_STEPS,
+    edges="SELECT config_level, rn_1_2, max(left_edge) AS edge FROM curves GROUP BY 1, 2, round(left_edge, 9)",
+)
+
 RANK_SEPARATION = with_steps(
     f"""SELECT *, row_number() OVER (PARTITION BY {_PANEL} ORDER BY cdf_below_2 DESC NULLS LAST, rn_1) AS curve_order
         FROM aligned""",

@@ -42,7 +42,9 @@ def nested_scores(spark: SparkSession, data_dir: str, *, run: Run = Run(), scori
     return nested.selectExpr(*CONFIG_KEY, "bigint(size(bidder_rps)) AS bidder_count", "bidder_rps")
 
 
-def dashboard_scores(spark: SparkSession, data_dir: str, *, run: Run = Run(), scoring: Scoring = Scoring()) -> DataFrame:
+def dashboard_scores(
+    spark: SparkSession, data_dir: str, *, run: Run = Run(), scoring: Scoring = Scoring()
+) -> DataFrame:
     """Store the scores of all levels as one flat table without nulls. A session counts once at each level."""
     return store_dashboard(Study(spark, data_dir, run), [scoring]).selectExpr(*DASHBOARD_COLUMNS)
 

@@ -40,12 +40,14 @@ def score_steps(pairs: Sequence[tuple[int, int]] = ((100, 2),), smoothings: Sequ
             WHERE status = 'client' AND bidder NOT IN {EXCLUDED_BIDDERS}""",
         "moments": " UNION ALL ".join(
             f"""SELECT CAST({level} AS BIGINT) AS config_level, date, {level_columns(used)}, bidder,
-                       CAST(sum(session_count) AS BIGINT) AS session_count, sum(units) AS units, sum(units_sq) AS units_sq
+                       CAST(sum(session_count) AS BIGINT) AS session_count,
+                       sum(units) AS units, sum(units_sq) AS units_sq
                 FROM eligible WHERE {" AND ".join(f"length({name}) > 0" for name in used) or "TRUE"} GROUP BY ALL"""
             for level, used in enumerate(DAILY_HIERARCHY)
         ),
         "supported": " UNION ALL ".join(
-            f"""SELECT CAST({cohort_min} AS BIGINT) AS cohort_threshold, CAST({bidder_min} AS BIGINT) AS bidder_threshold,
+            f"""SELECT CAST({cohort_min} AS BIGINT) AS cohort_threshold,
+                       CAST({bidder_min} AS BIGINT) AS bidder_threshold,
                        CAST({days} AS BIGINT) AS days_smoothing, config_level, date, {DIMS}, bidder,
                        sum(session_count) OVER recent AS n, sum(units) OVER recent AS r, sum(units_sq) OVER recent AS q
                 FROM moments
@@ -106,7 +108,8 @@ SHRUNK_BIDDER_SCORES = with_steps(
     **{
         f"shrunk_{level}": f"""
             SELECT child.*, (child.units / 1e4 + 200 * parent.shrunk_rps) / (child.session_count + 200) AS shrunk_rps
-            FROM moments child JOIN shrunk_{parent} parent USING ({", ".join(["date, bidder", *DAILY_HIERARCHY[parent]])})
+            FROM moments child JOIN shrunk_{parent} parent
+            USING ({", ".join(["date, bidder", *DAILY_HIERARCHY[parent]])})
             WHERE child.config_level = {level}"""
         for level, parent in DAILY_PARENTS.items()
     },

@@ -10,7 +10,7 @@ from bidslate.plans.ingest_sql import COHORT, cohort_steps, with_steps
 def decoded_entries(sessions: str) -> str:
     """One row per character of each session's mask, with its bidder and its status after overrides."""
     return f"""
-        SELECT e.* EXCLUDE (logged), coalesce((
+        SELECT e.*, coalesce((
             SELECT min(to_status) FROM status_overrides o
             WHERE o.bidder = e.bidder AND from_status = logged
               AND (valid_from IS NULL OR valid_from <= date) AND (valid_to IS NULL OR date < valid_to)
@@ -54,7 +54,8 @@ def statistics_steps(
     }
 
 
-_STATS = "SELECT * EXCLUDE (units, units_sq, wins), units / 1e7 AS revenue, units_sq / 1e14 AS revenue_sq, wins FROM stats"
+_STATS = """
+    SELECT * EXCLUDE (units, units_sq, wins), units / 1e7 AS revenue, units_sq / 1e14 AS revenue_sq, wins FROM stats"""
 
 EXPERIMENT_SESSIONS = with_steps(
     "SELECT * EXCLUDE (units, date, ts), units / 1e7 AS revenue, date, ts FROM sessions", **statistics_steps()

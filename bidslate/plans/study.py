@@ -20,6 +20,9 @@ from bidslate.sources.inputs import Inputs
 from bidslate.sources.schemas import STATISTICS
 from bidslate.sources.warehouse import Partition, Warehouse
 
+Build = Callable[[], DataFrame]
+Partitions = Sequence[Partition] | None
+
 
 def score_partitions(settings: Sequence[Scoring], **more: object) -> list[Partition]:
     """Where the tables made from each setting's scores are stored."""
@@ -56,7 +59,7 @@ class Study:
         """Experiment sessions, one row per winner; auctions that nobody won play no part."""
         if self._with_traffic:
             return dated_within(sessions.won_sessions(self._activity), self.window)
-        return self.warehouse.store("experiment_sessions", dated_within(self.logs.experiment_sessions(), self.window))
+        return self._stored("experiment_sessions", lambda: dated_within(self.logs.experiment_sessions(), self.window))
 
     @cached_property
     def sessions_with_unwon(self) -> DataFrame:
@@ -75,11 +78,7 @@ class Study:
     def traffic(self) -> DataFrame:
         if self.run.statistics:
             return self._given("traffic_stats")
-        if self._with_traffic:
-            visits = sessions.traffic_visits(self._activity, seen_at="traffic_ts")
-        else:
-            visits = self.logs.traffic_visits()
-        return self.warehouse.store("traffic_stats", sessions.daily_traffic(dated_within(visits, self.window)))
+        return self._stored("traffic_stats", lambda: sessions.daily_traffic(dated_within(self._visits(), self.window)))
 
     @cached_property
     def bidder_stats(self) -> DataFrame:
@@ -91,9 +90,9 @@ class Study:
     def eligible_stats(self) -> DataFrame:
         return self._optional("eligible_stats", lambda: self.eligible(self.bidder_stats))
 
-    def prepare(self) -> DataFrame:
+    def prepare(self) -> list[DataFrame]:
         """Build the stages that scores, traffic and periodic configs share, so that those can run side by side."""
-        return self.eligible_stats
+        return [self.eligible_stats] if self.run.statistics else [self.sessions, self.eligible_stats]
 
     def eligible(self, stats: DataFrame) -> DataFrame:
         """The part of some bidder statistics that is scored, with continents."""
@@ -115,8 +114,8 @@ class Study:
 
     def configs(self, settings: Sequence[Scoring], bidder_count: int) -> DataFrame:
         def build() -> DataFrame:
-            best = self.scores(settings).where(f"rn <= {bidder_count}")
-            return scoring.with_bidders_text(scoring.top_bidders(scoring.nest_scores(best), [bidder_count]))
+            nested = scoring.nest_scores(self.scores(settings))
+            return scoring.with_bidders_text(scoring.top_bidders(nested, bidder_count))
 
         return self._stored("daily_configs", build, score_partitions(settings, bidder_count=bidder_count))
 
@@ -130,25 +129,27 @@ class Study:
     def top_cohorts(self, cadences: Sequence[Cadence]) -> DataFrame:
         return periodic.top_cohorts(self.eligible_stats, attach_continent(self.traffic, self.country_map), cadences)
 
-    def periodic_configs(
-        self, cadences: Sequence[Cadence], bidder_counts: Sequence[int], redo: bool = False
-    ) -> DataFrame:
+    def periodic_configs(self, cadences: Sequence[Cadence], bidder_count: int, redo: bool = False) -> DataFrame:
         caps = {cadence.granularity: "-".join(map(str, cadence.caps)) for cadence in cadences}
 
         def build() -> DataFrame:
-            configs = periodic.periodic_configs(self.top_cohorts(cadences), bidder_counts)
+            configs = periodic.periodic_configs(self.top_cohorts(cadences), bidder_count)
             return derive(configs, cohort_caps=translate("granularity", caps))
 
         partitions = [
-            {"granularity": granularity, "cohort_caps": label, "bidder_count": count}
+            {"granularity": granularity, "cohort_caps": label, "bidder_count": bidder_count}
             for granularity, label in caps.items()
-            for count in bidder_counts
         ]
         return self._stored("periodic_configs", build, partitions, redo)
 
     @cached_property
     def _activity(self) -> DataFrame:
-        return self.warehouse.store("session_activity", self.logs.session_activity())
+        return self._stored("session_activity", self.logs.session_activity)
+
+    def _visits(self) -> DataFrame:
+        if self._with_traffic:
+            return sessions.traffic_visits(self._activity, seen_at="traffic_ts")
+        return self.logs.traffic_visits()
 
     def _given(self, name: str) -> DataFrame:
         tables = Warehouse(self.spark, self.run.statistics)
@@ -161,21 +162,17 @@ class Study:
         rows = self.bidder_stats if self.run.statistics else self.sessions.where("fs_clientservermask != ''")
         return rows.selectExpr("min(date)").scalar()
 
-    def _stored(
-        self, name: str, build: Callable[[], DataFrame], partitions: Sequence[Partition] | None, redo: bool = False
-    ) -> DataFrame:
+    def _stored(self, name: str, build: Build, partitions: Partitions = None, redo: bool = False) -> DataFrame:
         address = f"{name} {partitions}"
         if address not in self._stages:
-            self._stages[address] = self.warehouse.store(name, build(), partitions, partitions if redo else ())
+            if partitions is None and self.warehouse.is_reusable(name):
+                self._stages[address] = self.warehouse.read_finished(name)
+            else:
+                self._stages[address] = self.warehouse.store(name, build(), partitions, partitions if redo else ())
         return self._stages[address]
 
-    def _optional(
-        self,
-        name: str,
-        build: Callable[[], DataFrame],
-        partitions: Sequence[Partition] | None = None,
-        redo: bool = False,
-    ) -> DataFrame:
-        if name in self._keep:
+    def _optional(self, name: str, build: Build, partitions: Partitions = None, redo: bool = False) -> DataFrame:
+        """Stored if the job keeps it or an earlier run left it; otherwise computed wherever it is read."""
+        if name in self._keep or all(self.warehouse.is_reusable(name, each) for each in partitions or [None]):
             return self._stored(name, build, partitions, redo)
-        return build() if redo else self.warehouse.stored_or(name, build(), partitions)
+        return build()

@@ -24,6 +24,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         builder = builder.master(master)
     defaults = {
         "spark.sql.session.timeZone": "UTC",
+        # One job generates more classes than the default cache holds, and an evicted class must warm up again.
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()

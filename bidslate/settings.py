@@ -98,6 +98,13 @@ class Thresholds(NamedTuple):
     cohort: int
     bidder: int
 
+    def __str__(self) -> str:
+        return f"{self.cohort}/{self.bidder}"
+
+    @property
+    def label(self) -> str:
+        return f"min{self.cohort}-{self.bidder}"
+
 
 SMALL = Thresholds(100, 2)
 MEDIUM = Thresholds(1_000, 10)
@@ -118,6 +125,10 @@ class Scoring:
         if self.days_smoothing < 1:
             raise ValueError(f"days_smoothing must be at least 1, got {self.days_smoothing}")
 
+    @property
+    def thresholds(self) -> Thresholds:
+        return Thresholds(self.cohort_threshold, self.bidder_threshold)
+
 
 SCORING_KEY = tuple(field.name for field in fields(Scoring))
 
@@ -173,9 +184,7 @@ class Strategy:
         label = f"{self.policy}_k{self.bidder_count}"
         if self.is_periodic:
             return label
-        scoring = self.scoring
-        thresholds = f"{scoring.cohort_threshold}-{scoring.bidder_threshold}"
-        return f"{label}_min{thresholds}_smooth{scoring.days_smoothing}_level{self.top_level}"
+        return f"{label}_{self.scoring.thresholds.label}_smooth{self.scoring.days_smoothing}_level{self.top_level}"
 
     @property
     def key(self) -> str:

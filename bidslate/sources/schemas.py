@@ -1,4 +1,4 @@
-"""Declared schemas of the inputs, and of the statistics tables that one run can hand to another."""
+"""Declared schemas of the inputs, and of the tables and files that one run can hand to another."""
 
 _COHORT = "country_code string, domain string, device_category string, rtt_category string"
 
@@ -27,3 +27,5 @@ STATISTICS = {
     ),
     "traffic_stats": f"date date, {_COHORT}, session_count bigint",
 }
+
+RULE_FILE = f"date date, config_level bigint, {_COHORT}, bidders_text string"

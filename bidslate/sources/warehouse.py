@@ -81,6 +81,10 @@ class Warehouse:
         stored = self.spark.read.schema(schema).option("basePath", self.path(name)).parquet(*folders)
         return stored if stored.columns == schema.names else stored.selectExpr(*schema.names)
 
+    def read_finished(self, name: str) -> DataFrame:
+        """An unpartitioned table, with the schema that it was written with."""
+        return self.spark.read.parquet(self.path(name))
+
     def store(
         self,
         name: str,
@@ -99,12 +103,6 @@ class Warehouse:
             self.replace_partitions(name, frame, pending)
         return self.read(name, frame.schema, partitions)
 
-    def stored_or(self, name: str, frame: DataFrame, partitions: Sequence[Partition] | None = None) -> DataFrame:
-        """The stored form of `frame` if all of it can be reused, else `frame` itself. Writes nothing."""
-        if all(self.is_reusable(name, each) for each in partitions or [None]):
-            return self.read(name, frame.schema, partitions)
-        return frame
-
     def replace(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> None:
         writer = frame.write.option("partitionOverwriteMode", "static")
         writer.parquet(self.path(name), mode="overwrite", partitionBy=list(partition_by) or None)

@@ -111,7 +111,7 @@ def stream_serving_rules(
         newest = literal(scores(worldwide.read(before=batch + 1), levels=1).selectExpr("max(date)").first()[0])
         that_day = session_table.read(batch + 1, among=f"{newest} IN (date, previous_date)").where(f"date = {newest}")
         nested = scorer.nest_scores(scores(masks.bidder_statistics(that_day, logs.codebook), len(DAILY_HIERARCHY)))
-        configs = scorer.with_bidders_text(scorer.top_bidders(nested, [bidder_count]))
+        configs = scorer.with_bidders_text(scorer.top_bidders(nested, bidder_count))
         rules = compaction.compact_by_country(folder.publish("newest_configs", configs), country_map)
         _publish(serving, batch, derive(with_wildcards(rules), serve_date="date_add(date, 1)"))
 

@@ -15,7 +15,7 @@ from bidslate.sources.schemas import LOGS, LOOKUPS
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process database in which the inputs are views."""
-    database = duckdb.connect()
+    database = duckdb.connect(config={"threads": 1})
     for name in {**LOGS, **LOOKUPS}:
         path = Path(data_dir, f"{name}.parquet")
         database.sql(f"CREATE VIEW {name} AS FROM read_parquet('{path / '*.parquet' if path.is_dir() else path}')")
