@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from bidslate.functions import urls
 from bidslate.functions.dates import event_timestamp, utc_date
 from bidslate.functions.tags import EXPERIMENT_TAGS, TRAFFIC_TAGS, tag_gate, tag_lines, tag_value
-from bidslate.operators.relational import aggregate, derive_once, join_on_id
+from bidslate.operators.relational import aggregate, derive_once
+from bidslate.operators.skew import PLACEHOLDER_IDS, join_on_id
 
 PARSED_COLUMNS = (
     "partition_date",
@@ -101,7 +102,12 @@ def win_totals(wins: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def attach_wins(auctions: DataFrame, totals: DataFrame, keep_unwon: bool, by: Sequence[str] = ()) -> DataFrame:
+def attach_wins(
+    auctions: DataFrame,
+    totals: DataFrame,
+    keep_unwon: bool,
+    by: Sequence[str] = (),
+    hot: Sequence[str] = PLACEHOLDER_IDS,
+) -> DataFrame:
     """Pair parsed auctions with their `win_totals`. An unwon auction that is kept has nulls for them."""
-    keys = ["fs_auction_id", "placement_id", *by]
-    return join_on_id(auctions, totals, keys, "left" if keep_unwon else "inner", salt_by="ts")
+    return join_on_id(auctions, totals, ["fs_auction_id", "placement_id", *by], "left" if keep_unwon else "inner", hot)

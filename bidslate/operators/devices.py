@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidslate.operators.relational import aggregate, join_on_id
+from bidslate.operators.relational import aggregate
 from bidslate.operators.rules import best_rule, label_by_range
+from bidslate.operators.skew import PLACEHOLDER_IDS, join_on_id
 
 UNKNOWN = "unknown"
 
@@ -30,13 +31,19 @@ def session_devices(page_hits: DataFrame, device_rules: DataFrame, by: Sequence[
     return classify_devices(sessions, device_rules)
 
 
-def attach_device(rows: DataFrame, devices: DataFrame, device_rules: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def attach_device(
+    rows: DataFrame,
+    devices: DataFrame,
+    device_rules: DataFrame,
+    by: Sequence[str] = (),
+    hot: Sequence[str] = PLACEHOLDER_IDS,
+) -> DataFrame:
     """Add the `device_category` that `session_devices` gives each row's `fs_session_id`.
 
     A session without page hits has neither class nor system, so only a rule that asks for neither applies to it.
     """
     categories = devices.selectExpr("session_id AS fs_session_id", *by, "device_category")
-    joined = join_on_id(rows, categories, ["fs_session_id", *by], "left", salt_by="ts")
+    joined = join_on_id(rows, categories, ["fs_session_id", *by], "left", hot)
     without_hits = device_rules.where("device_class IS NULL AND os IS NULL").selectExpr(
         f"coalesce(min_by(device_category, priority), '{UNKNOWN}')"
     )

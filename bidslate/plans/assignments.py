@@ -34,37 +34,63 @@ from bidslate.sources.warehouse import materialize
 COMPACT_FORMS = {"compact": "country", "compact_continent": "continent"}
 
 
-def assign_daily(spark: SparkSession, data_dir: str, *, run: Run = Run(), strategy: Strategy = Strategy()) -> DataFrame:
-    """Store, for each day's traffic, the bidders of the most specific config of the day before."""
-    return _store_assignments(spark, data_dir, run, [strategy]).selectExpr(*ASSIGNMENT_COLUMNS)
+def assign_daily(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run: Run = Run(),
+    scoring: Scoring = Scoring(),
+    lag: int = 1,
+    bidder_count: int = BIDDER_COUNT,
+) -> DataFrame:
+    """Store, for each day's traffic, the bidders of the most specific config from `lag` days before."""
+    return _assign(spark, data_dir, run, Strategy("daily", scoring, lag, bidder_count))
 
 
 def assign_coarse(
-    spark: SparkSession, data_dir: str, *, run: Run = Run(), strategy: Strategy = Strategy("coarse")
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run: Run = Run(),
+    scoring: Scoring = Scoring(),
+    lag: int = 1,
+    bidder_count: int = BIDDER_COUNT,
 ) -> DataFrame:
-    """Store, for each day's traffic, the previous day's bidders of its continent, or else the global ones."""
-    return assign_daily(spark, data_dir, run=run, strategy=strategy)
+    """Store, for each day's traffic, its continent's bidders from `lag` days before, or else the global ones."""
+    return _assign(spark, data_dir, run, Strategy("coarse", scoring, lag, bidder_count))
 
 
 def assign_compact(
-    spark: SparkSession, data_dir: str, *, run: Run = Run(), strategy: Strategy = Strategy("compact")
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run: Run = Run(),
+    scoring: Scoring = Scoring(),
+    lag: int = 1,
+    bidder_count: int = BIDDER_COUNT,
 ) -> DataFrame:
-    """Store, for each day's traffic, what the previous day's country-keyed rule table gives it."""
-    return assign_daily(spark, data_dir, run=run, strategy=strategy)
+    """Store, for each day's traffic, what the country-keyed rule table from `lag` days before gives it."""
+    return _assign(spark, data_dir, run, Strategy("compact", scoring, lag, bidder_count))
 
 
 def assign_compact_continent(
-    spark: SparkSession, data_dir: str, *, run: Run = Run(), strategy: Strategy = Strategy("compact_continent")
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run: Run = Run(),
+    scoring: Scoring = Scoring(),
+    lag: int = 1,
+    bidder_count: int = BIDDER_COUNT,
 ) -> DataFrame:
-    """Store, for each day's traffic, what the previous day's continent-keyed rule table gives it."""
-    return assign_daily(spark, data_dir, run=run, strategy=strategy)
+    """Store, for each day's traffic, what the continent-keyed rule table from `lag` days before gives it."""
+    return _assign(spark, data_dir, run, Strategy("compact_continent", scoring, lag, bidder_count))
 
 
 def assign_weekly(
     spark: SparkSession, data_dir: str, *, run: Run = Run(), bidder_count: int = BIDDER_COUNT
 ) -> DataFrame:
     """Store, for each day's traffic, the previous week's bidders of its site, country, continent or the world."""
-    return assign_daily(spark, data_dir, run=run, strategy=Strategy("week", bidder_count=bidder_count))
+    return _assign(spark, data_dir, run, Strategy("week", bidder_count=bidder_count))
 
 
 def assign_month_quarter(
@@ -72,7 +98,7 @@ def assign_month_quarter(
 ) -> DataFrame:
     """Store, for each day's traffic, the bidders chosen in the previous month and in the previous quarter."""
     strategies = [Strategy(policy, bidder_count=bidder_count) for policy in ("month", "quarter")]
-    assigned = _store_assignments(spark, data_dir, run, strategies)
+    assigned = Replay(spark, data_dir, run, strategies, actuals=(), keep={"assignments"}).assignments()
     return describe(assigned, strategies, granularity=lambda s: s.policy).selectExpr("granularity", *ASSIGNMENT_COLUMNS)
 
 
@@ -190,8 +216,9 @@ def fallback_coverage(
     return derive(totals, session_share=f"session_count / sum(session_count) {over(['date'])}")
 
 
-def _store_assignments(spark: SparkSession, data_dir: str, run: Run, strategies: Sequence[Strategy]) -> DataFrame:
-    return Replay(spark, data_dir, run, strategies, actuals=(), keep={"assignments"}).assignments()
+def _assign(spark: SparkSession, data_dir: str, run: Run, strategy: Strategy) -> DataFrame:
+    replay = Replay(spark, data_dir, run, [strategy], actuals=(), keep={"assignments"})
+    return replay.assignments().selectExpr(*ASSIGNMENT_COLUMNS)
 
 
 def _first_fault(served: DataFrame) -> Row | None:

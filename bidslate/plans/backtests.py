@@ -23,6 +23,7 @@ from bidslate.session import concurrently
 from bidslate.settings import (
     ALL_THRESHOLDS,
     BIDDER_COUNT,
+    DAILY_POLICIES,
     LAGS,
     MEDIUM,
     PERIODIC_POLICIES,
@@ -32,6 +33,7 @@ from bidslate.settings import (
     Scoring,
     Strategy,
     Thresholds,
+    require_known,
     scoring_grid,
 )
 from bidslate.sources.warehouse import materialize
@@ -68,6 +70,7 @@ def backtest_daily_policies(
     actuals: Thresholds = SMALL,
 ) -> DataFrame:
     """Daily revenue of the daily policies for each smoothing and lag, storing assignments and cohort revenue."""
+    require_known("daily policy", policies, DAILY_POLICIES)
     strategies = _strategy_grid(policies, thresholds, smoothings, lags, bidder_count)
     revenue = Replay(spark, data_dir, run, strategies, actuals=[actuals], keep=_RESULTS).daily_revenue()
     described = describe(
@@ -90,6 +93,7 @@ def backtest_periodic_policies(
     actuals: Thresholds = SMALL,
 ) -> DataFrame:
     """Daily revenue of the weekly, monthly and quarterly policies, storing configs, assignments and revenue."""
+    require_known("granularity", granularities, PERIODIC_POLICIES)
     strategies = [Strategy(granularity, bidder_count=bidder_count) for granularity in granularities]
     revenue = Replay(spark, data_dir, run, strategies, actuals=[actuals], keep=_RESULTS).daily_revenue()
     described = describe(revenue, strategies, granularity=lambda s: s.policy)
@@ -134,7 +138,7 @@ def compare_strategies(
     spark: SparkSession,
     data_dir: str,
     *,
-    run: Run = Run(),
+    run: Run = Run(reuse=True),
     scoring: Scoring = Scoring(),
     bidder_count: int = BIDDER_COUNT,
     actuals: Thresholds = SMALL,

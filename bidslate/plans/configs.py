@@ -17,11 +17,24 @@ from bidslate.operators.relational import aggregate, join_null_safe, union_all
 from bidslate.plans.scores import store_dashboard
 from bidslate.plans.study import Study, score_partitions
 from bidslate.session import concurrently
-from bidslate.settings import BIDDER_COUNT, SMALL, SMOOTHINGS, Run, Scoring, Strategy, Thresholds, scoring_grid
+from bidslate.settings import (
+    BIDDER_COUNT,
+    SMALL,
+    SMOOTHINGS,
+    Run,
+    Scoring,
+    Strategy,
+    Thresholds,
+    require_known,
+    scoring_grid,
+)
 from bidslate.sources.upserts import UpsertTable
 from bidslate.sources.warehouse import Warehouse
 
 PERIOD_COHORT_KEY = (*PERIOD_LEVEL_KEY, CONTINENT, COUNTRY, DOMAIN, DEVICE)
+PUBLISHED_SCHEMA = (
+    "days_smoothing bigint, output_name string, config_level bigint, row_count bigint, first_date date, last_date date"
+)
 HISTORY_KEY = (*history.CONFIG_SERIES_KEY, "valid_from")
 HISTORY_SCHEMA = (
     f"config_level bigint, {', '.join(f'{name} string' for name in DIMENSIONS)}, "
@@ -86,7 +99,7 @@ def publish_daily_configs(
     """
     settings = scoring_grid([thresholds], [days for days in smoothings if days <= run.days])
     if not settings:
-        raise ValueError(f"every smoothing in {list(smoothings)} is longer than the run's {run.days} days")
+        return spark.createDataFrame([], PUBLISHED_SCHEMA)
     study = Study(spark, data_dir, run, keep={"bidder_scores"})
     outputs = {"bidder_scores": study.scores(settings)}
     outputs["nested_scores"], outputs["compact_configs"], outputs["dashboard_scores"] = concurrently(
@@ -149,8 +162,7 @@ def month_quarter_configs(
 ) -> DataFrame:
     """Store each month's and quarter's best bidders for the busiest cohorts of the six-level hierarchy."""
     cadences = {"month": MONTH.with_caps(month_caps), "quarter": QUARTER.with_caps(quarter_caps)}
-    if unknown := set(granularities) - set(cadences):
-        raise ValueError(f"unknown granularity {sorted(unknown)}; choose from {list(cadences)}")
+    require_known("granularity", granularities, cadences)
     study = Study(spark, data_dir, run, with_traffic=True)
     configs = study.periodic_configs([cadences[name] for name in dict.fromkeys(granularities)], bidder_count)
     return configs.selectExpr(*PERIOD_COHORT_KEY, "bidders")

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from bidslate.functions import money
 from bidslate.functions.literals import is_one_of
 from bidslate.operators import experiments, sessions
-from bidslate.operators.auctions import attach_wins, parse_auctions
-from bidslate.operators.relational import PLACEHOLDER_IDS, aggregate
+from bidslate.operators.auctions import parse_auctions
+from bidslate.operators.relational import aggregate
+from bidslate.operators.skew import PLACEHOLDER_IDS
+from bidslate.plans.logs import Logs
 from bidslate.plans.study import Study
 from bidslate.settings import Run
 from bidslate.sources.inputs import Inputs
@@ -44,15 +46,13 @@ def revenue_by_test_group(spark: SparkSession, data_dir: str, *, run: Run = Run(
 
     Placeholder session ids are left out, since each stands for many visitors and would swamp the variance.
     """
-    inputs = Inputs(spark, data_dir)
-    parsed = parse_auctions(inputs.log("auctions", run.window), ["fs_auction_id", "fs_testgroup", "fs_session_id"])
+    logs = Logs(Inputs(spark, data_dir), run.window)
+    parsed = parse_auctions(logs.read("auctions"), ["fs_auction_id", "fs_testgroup", "fs_session_id"])
     in_groups = parsed.where(f"traffic_gate AND {is_one_of('fs_testgroup', TEST_GROUPS)}")
     auctions = in_groups.where(f"NOT {is_one_of('fs_session_id', PLACEHOLDER_IDS)}")
-    earned = aggregate(
-        inputs.log("wins", run.window), ["auction_id AS fs_auction_id", "placement_id"], "sum(cpm) AS revenue_units"
-    )
+    earned = aggregate(logs.read("wins"), ["auction_id AS fs_auction_id", "placement_id"], "sum(cpm) AS revenue_units")
     per_session = aggregate(
-        attach_wins(auctions, earned, keep_unwon=True),
+        logs.with_wins(auctions, earned, keep_unwon=True),
         ["fs_session_id", "fs_testgroup"],
         "min(date) AS date",
         "coalesce(sum(revenue_units), 0) AS revenue_units",

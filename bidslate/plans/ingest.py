@@ -40,12 +40,8 @@ def session_devices(spark: SparkSession, data_dir: str) -> DataFrame:
 def auction_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All auctions counted per day and cohort of country, site, device and round-trip time."""
     logs = Logs(Inputs(spark, data_dir))
-    per_session = aggregate(
-        logs.auctions(tags=COHORT_TAGS),
-        ["date", "fs_session_id", "country_code", "domain", "rtt"],
-        "count(*) AS auction_count",
-        "min(ts) AS ts",
-    )
+    keys = ["date", "fs_session_id", "country_code", "domain", "rtt"]
+    per_session = aggregate(logs.auctions(tags=COHORT_TAGS), keys, "count(*) AS auction_count")
     return aggregate(logs.with_cohort(per_session), TRAFFIC_KEY, "sum(auction_count) AS auction_count")
 
 
@@ -54,8 +50,8 @@ def land_partitioned_logs(
 ) -> DataFrame:
     """Store each log partitioned by day of arrival, and list the partitions with whether the run reads them.
 
-    The tables are created from the rows through `first_load_through`; newer partitions are then appended. A run
-    that reuses keeps the tables and only appends. Logs with missing or mistyped columns are refused before any
+    A missing table is created from the rows through `first_load_through`. Partitions newer than any stored are
+    then appended, so a rerun doubles nothing. Logs with missing or mistyped columns are refused before any
     table is touched. The tables are named like the inputs: with the lookups beside them they form a `data_dir`.
     """
     inputs = Inputs(spark, data_dir)
@@ -77,7 +73,7 @@ def land_log(warehouse: Warehouse, name: str, delivery: DataFrame, first_load_th
         # Rebalancing writes few files per day and still splits a day that is too large for one task.
         return delivery.where(condition).hint("rebalance", "partition_date")
 
-    if not warehouse.is_reusable(table):
+    if not warehouse.is_finished(table):
         warehouse.replace(table, arrived(f"partition_date <= {literal(first_load_through)}"), ["partition_date"])
     newest = max(map(date.fromisoformat, warehouse.partition_values(table)), default=None)
     warehouse.append(table, arrived(f"partition_date > {literal(newest)}" if newest else "TRUE"), ["partition_date"])

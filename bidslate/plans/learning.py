@@ -23,7 +23,6 @@ from bidslate.models import (
     strengths,
 )
 from bidslate.operators import masks, scoring as scorer
-from bidslate.operators.auctions import attach_wins
 from bidslate.operators.compaction import COUNTRY_LEVEL
 from bidslate.operators.levels import attach_continent, with_wildcards
 from bidslate.operators.relational import aggregate, derive
@@ -96,10 +95,10 @@ def auction_fill_model(
     logs = Logs(Inputs(spark, data_dir))
     warehouse = Warehouse.open(spark, run).within(run.folder)
     won = aggregate(logs.read("wins"), ["auction_id AS fs_auction_id", "placement_id"], "count(*) AS win_count")
-    auctions = attach_wins(logs.auctions(tags=["fs_auction_id", *COHORT_TAGS]), won, keep_unwon=True)
+    auctions = logs.with_cohort(logs.auctions(tags=["fs_auction_id", *COHORT_TAGS]))
     cells = materialize(
         aggregate(
-            logs.with_cohort(auctions),
+            logs.with_wins(auctions, won, keep_unwon=True),
             [f"partition_date >= {literal(_held_out_from(run, held_out_days))} AS is_held_out", *fill.CELL_KEY],
             "count(*) AS auction_count",
             "count(win_count) AS filled_count",

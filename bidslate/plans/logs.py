@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from bidslate.functions.tags import COHORT_TAGS, EXPERIMENT_TAGS, TRAFFIC_TAGS, whole_number
-from bidslate.operators import devices, sessions
+from bidslate.operators import devices, sessions, skew
 from bidslate.operators.auctions import SuffixRules, attach_wins, parse_auctions, win_totals, with_host
 from bidslate.operators.masks import MaskCodebook
 from bidslate.operators.relational import aggregate, derive
@@ -45,6 +45,12 @@ class Logs:
     def device_rules(self) -> DataFrame:
         return self.inputs.lookup("device_rules")
 
+    @cached_property
+    def hot_ids(self) -> Sequence[str]:
+        """The auction and session ids that are frequent enough to be salted in joins."""
+        sample, ids = self.inputs.sample("auctions"), ["fs_auction_id", "fs_session_id"]
+        return skew.PLACEHOLDER_IDS if sample is None else skew.hot_ids(parse_auctions(sample, ids), ids)
+
     def session_devices(self) -> DataFrame:
         return devices.session_devices(self.read("page_hits"), self.device_rules, self.scope)
 
@@ -62,21 +68,25 @@ class Logs:
         return self.suffixes.with_domain(with_host(rows))
 
     def with_device(self, rows: DataFrame) -> DataFrame:
-        return devices.attach_device(rows, self.session_devices(), self.device_rules, self.scope)
+        summary = _never_broadcast(self.session_devices())
+        return devices.attach_device(rows, summary, self.device_rules, self.scope, self.hot_ids)
 
     def with_cohort(self, rows: DataFrame) -> DataFrame:
         """Complete the cohort of `auctions` rows with their device and round-trip-time categories."""
         return devices.classify_rtt(self.with_device(rows), self.inputs.lookup("rtt_bands"))
 
+    def with_wins(self, auctions: DataFrame, totals: DataFrame, keep_unwon: bool) -> DataFrame:
+        """Pair auctions with win totals. This can multiply rows, so aggregate before shuffling them again."""
+        return attach_wins(auctions, _never_broadcast(totals), keep_unwon, self.scope, self.hot_ids)
+
     def round_trip_times(self, by: Sequence[str] = ()) -> DataFrame:
         """How many auctions had each `rtt`, per session, with the session's device category."""
         parsed = derive(parse_auctions(self.read("auctions"), COHORT_TAGS), rtt=whole_number("floors_rtt"))
-        counts = aggregate(parsed, ["fs_session_id", "rtt", *by], "count(*) AS auction_count", "min(ts) AS ts")
-        return self.with_device(counts)
+        return self.with_device(aggregate(parsed, ["fs_session_id", "rtt", *by], "count(*) AS auction_count"))
 
     def experiment_sessions(self, keep_unwon: bool = False, raw: DataFrame | None = None) -> DataFrame:
-        pairs = attach_wins(self.auctions(IN_EXPERIMENT, raw=raw), self.win_totals(), keep_unwon)
-        return sessions.session_rows(self.with_cohort(pairs))
+        auctions = self.with_cohort(self.auctions(IN_EXPERIMENT, raw=raw))
+        return sessions.session_rows(self.with_wins(auctions, self.win_totals(), keep_unwon))
 
     def traffic_visits(self, raw: DataFrame | None = None) -> DataFrame:
         """One row per session and cohort. A session's auctions are merged before they are shuffled to its device."""
@@ -91,5 +101,10 @@ class Logs:
             in_traffic=IN_TRAFFIC,
             fs_auction_id=f"IF({IN_EXPERIMENT}, fs_auction_id, NULL)",
         )
-        pairs = attach_wins(auctions, self.win_totals(), keep_unwon=True, by=self.scope)
-        return sessions.session_activity(self.with_cohort(pairs), self.scope)
+        pairs = self.with_wins(self.with_cohort(auctions), self.win_totals(), keep_unwon=True)
+        return sessions.session_activity(pairs, self.scope)
+
+
+def _never_broadcast(summary: DataFrame) -> DataFrame:
+    """A summary of a log grows with it, and Spark's estimate from compressed files can be far too low."""
+    return summary.hint("merge")

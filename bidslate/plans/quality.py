@@ -7,9 +7,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from bidslate.functions import money
-from bidslate.operators import masks, validation
+from bidslate.operators import masks, skew, validation
 from bidslate.operators.auctions import parse_auctions, with_event_time
-from bidslate.operators.relational import aggregate, derive, join_on_id, over, union_all
+from bidslate.operators.relational import aggregate, derive, over, union_all
 from bidslate.plans.logs import Logs
 from bidslate.plans.study import Study
 from bidslate.session import concurrently
@@ -49,7 +49,9 @@ def win_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     auctions = parse_auctions(inputs.log("auctions"), ["fs_auction_id"])
     matches = aggregate(auctions, ["fs_auction_id AS auction_id", "placement_id"], "count(*) AS auctions")
-    wins = join_on_id(inputs.log("wins"), matches, ["auction_id", "placement_id"], "left", "cpm, partition_date")
+    sample = inputs.sample("wins")
+    hot = skew.PLACEHOLDER_IDS if sample is None else skew.hot_ids(sample, ["auction_id"])
+    wins = skew.join_on_id(inputs.log("wins"), matches, ["auction_id", "placement_id"], "left", hot)
     outcome = """CASE WHEN auction_id IS NULL OR placement_id IS NULL THEN 'no_key'
                       WHEN auctions IS NULL THEN 'orphan' WHEN auctions = 1 THEN 'single' ELSE 'multiple' END"""
     paired_units = f"coalesce(sum({money.wide('cpm')} * auctions), 0)"

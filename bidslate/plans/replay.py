@@ -16,7 +16,7 @@ from bidslate.operators.levels import attach_continent
 from bidslate.operators.relational import derive, for_each, label_by_use, union_all
 from bidslate.plans.study import Study, score_partitions
 from bidslate.session import concurrently
-from bidslate.settings import SCORING_KEY, SMALL, Run, Scoring, Strategy, Thresholds, scoring_grid
+from bidslate.settings import SCORING_KEY, SMALL, Run, Scoring, Strategy, Thresholds, require_known, scoring_grid
 
 HALVES = ("daily", "periodic")
 
@@ -48,8 +48,7 @@ class Replay:
     ):
         if len({strategy.bidder_count for strategy in strategies}) != 1:
             raise ValueError("a replay needs at least one strategy, and the same bidder count in all")
-        if unknown := set(recompute) - set(HALVES):
-            raise ValueError(f"cannot recompute {sorted(unknown)}; choose from {HALVES}")
+        require_known("half to recompute", recompute, HALVES)
         self.strategies = list({strategy.key: strategy for strategy in strategies}.values())
         self._bidder_count = strategies[0].bidder_count
         self._cadences = {s.policy: cadences[s.policy] for s in strategies if s.is_periodic}

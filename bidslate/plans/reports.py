@@ -70,7 +70,7 @@ def rank_pair_z(spark: SparkSession, data_dir: str, *, run: Run = Run(), scoring
     """The z-score between bidders up to four ranks apart in every day and cohort, by level, gap and rank."""
     pairs = _pairs(Study(spark, data_dir, run), [scoring]).selectExpr(*CONFIG_KEY, "rn_1", "rn_1_2", "z_score")
     # Sorting on the whole key lets the range partitioner split the many pairs that share a level, gap and rank.
-    return pairs.orderBy("config_level", "rn_1_2", "rn_1", *CONFIG_KEY[1:])
+    return materialize(pairs).orderBy("config_level", "rn_1_2", "rn_1", *CONFIG_KEY[1:])
 
 
 def z_score_cdf(spark: SparkSession, data_dir: str, *, run: Run = Run(), scoring: Scoring = Scoring()) -> DataFrame:

@@ -53,7 +53,7 @@ def traffic_stats(spark: SparkSession, data_dir: str, *, run: Run = Run()) -> Da
 
 
 def backfill_session_stats(
-    spark: SparkSession, data_dir: str, *, run: Run = Run(days=190), chunks_per_pass: int = 20
+    spark: SparkSession, data_dir: str, *, run: Run = Run(days=190, reuse=True), chunks_per_pass: int = 20
 ) -> DataFrame:
     """Build the session, bidder and traffic tables of a long window in five-day chunks, and total them per date.
 
@@ -101,14 +101,14 @@ def refresh_recent_days(
 ) -> DataFrame:
     """Rebuild the newest days of the date-partitioned bidder and traffic tables, and total both per date.
 
-    Late rows change recent days, so these are computed again and replace what is stored; older days stay. Unless
-    the run reuses tables that are already there, they are first loaded as of `first_load_days_ago`. They are in
-    the warehouse's `daily` folder, which later runs can name as their `statistics`.
+    Late rows change recent days, so these are computed again and replace what is stored; older days stay. Tables
+    that do not yet reach `first_load_days_ago` are first loaded as of that day. They are in the warehouse's `daily`
+    folder, which later runs can name as their `statistics`.
     """
     inputs = Inputs(spark, data_dir)
     warehouse = Warehouse.open(spark, run).within("daily")
     first_date, loaded_through = run.window.first_date, run.window.last_date - timedelta(first_load_days_ago)
-    is_loaded = all(warehouse.is_reusable(name, {"date": loaded_through}) for name in STATISTICS)
+    is_loaded = all(warehouse.is_finished(name, {"date": loaded_through}) for name in STATISTICS)
     if first_date <= loaded_through and not is_loaded:
         refresh_days(inputs, warehouse, RunWindow(first_date, loaded_through))
     refresh_days(inputs, warehouse, RunWindow.before(run.processing_date, recent_days, lead_days=1))

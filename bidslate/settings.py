@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass, fields
 from datetime import date, timedelta
 from typing import NamedTuple
@@ -20,6 +20,12 @@ DAILY_POLICIES = ("daily", "compact", "compact_continent", "coarse")
 PERIODIC_POLICIES = tuple(CADENCES)
 
 
+def require_known(kind: str, names: Iterable[str], known: Collection[str]) -> None:
+    for name in names:
+        if name not in known:
+            raise ValueError(f"unknown {kind} {name!r}; choose from {', '.join(known)}")
+
+
 @dataclass(frozen=True)
 class RunWindow:
     """The dates a run reports, and the log partitions it reads to do so.
@@ -160,8 +166,7 @@ class Strategy:
     max_level: int = len(DAILY_HIERARCHY) - 1
 
     def __post_init__(self) -> None:
-        if self.policy not in DAILY_POLICIES + PERIODIC_POLICIES:
-            raise ValueError(f"unknown policy {self.policy!r}; choose from {DAILY_POLICIES + PERIODIC_POLICIES}")
+        require_known("policy", [self.policy], DAILY_POLICIES + PERIODIC_POLICIES)
         if self.lag < 0 or self.bidder_count < 1:
             raise ValueError(f"a strategy needs at least one bidder and no negative lag: {self}")
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -12,7 +14,10 @@ from bidslate.settings import RunWindow
 from bidslate.sources.files import Files
 from bidslate.sources.schemas import LOGS, LOOKUPS
 
-MAX_BROADCAST_FILE_BYTES = 4 * 1024 * 1024
+MAX_BROADCAST_FILE_BYTES = 4 * 2**20
+SMALL_LOG_BYTES = 16 * 2**20
+SAMPLE_BYTES = 2**20
+SAMPLE_FILES = 16
 
 
 class SchemaMismatch(ValueError):
@@ -50,6 +55,15 @@ class Inputs:
             raise SchemaMismatch(f"{name}: " + "; ".join(faults))
         return self.log(name)
 
+    def sample(self, name: str) -> DataFrame | None:
+        """About `SAMPLE_BYTES` of rows from files all over the log, or None if it is too small to need spreading."""
+        files = sorted(self.log(name).inputFiles())
+        picked = [unquote(file) for file in files[:: len(files) // SAMPLE_FILES + 1]]
+        size = sum(map(self._files.size_in_bytes, picked))
+        if size * len(files) <= SMALL_LOG_BYTES * len(picked):
+            return None
+        return self.spark.read.schema(LOGS[name]).parquet(*picked).sample(min(1.0, SAMPLE_BYTES / size), seed=0)
+
     def stream(self, name: str, files_per_batch: int, window: RunWindow | None = None) -> DataFrame:
         """The log as a stream of the files that appear in it."""
         path = self._path(name)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,7 @@ from bidslate.functions.literals import is_one_of
 from bidslate.operators.auctions import PARSED_COLUMNS, attach_wins, parse_auctions, win_totals
 from bidslate.operators.devices import DEVICE_MEASURES, classify_devices
 from bidslate.operators.relational import aggregate, derive, union_all
+from bidslate.plans.logs import Logs
 from bidslate.settings import Run
 from bidslate.sources.inputs import Inputs
 from bidslate.sources.upserts import UpsertTable
@@ -125,6 +126,7 @@ def stream_auction_win_join(
             derive(inputs.stream("wins", files_per_batch), is_win="TRUE"),
         ]
     )
+    hot_ids = Logs(inputs).hot_ids
 
     def land_and_match(rows: DataFrame, batch: int) -> None:
         name = f"arrivals/batch={batch}"
@@ -132,7 +134,7 @@ def stream_auction_win_join(
         days = _days_around(map(date.fromisoformat, folder.partition_values(name)))
         if days:
             landed = folder.read("arrivals", rows.schema).where(is_one_of("partition_date", _days_around(days)))
-            matches = _match(landed).hint("rebalance", "partition_date")
+            matches = _match(landed, hot_ids).hint("rebalance", "partition_date")
             folder.replace_partitions("matches", matches, [{"partition_date": day} for day in days])
 
     drain(arrivals.writeStream.foreachBatch(land_and_match), folder)
@@ -144,7 +146,7 @@ def stream_auction_win_join(
     )
 
 
-def _match(arrivals: DataFrame) -> DataFrame:
+def _match(arrivals: DataFrame, hot_ids: Sequence[str]) -> DataFrame:
     """One row per auction and winner, counting their pairs, and one row per unwon auction."""
     reach = f"explode(sequence(-{MATCH_DAYS}, {MATCH_DAYS})) AS shift"
     totals = win_totals(arrivals.where("is_win"), by=["partition_date"]).selectExpr("*", reach)
@@ -152,7 +154,7 @@ def _match(arrivals: DataFrame) -> DataFrame:
         "auction_id AS fs_auction_id", "placement_id", "fs_testgroup", "ts", "partition_date"
     )
     shifted = derive(totals, partition_date="date_add(partition_date, shift)")
-    return attach_wins(auctions, shifted, keep_unwon=True, by=["partition_date"]).selectExpr(
+    return attach_wins(auctions, shifted, keep_unwon=True, by=["partition_date"], hot=hot_ids).selectExpr(
         *auctions.columns,
         "win_count IS NOT NULL AS won",
         "winning_bidder AS bidder",

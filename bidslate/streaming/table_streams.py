@@ -62,7 +62,7 @@ def stream_bidder_stats(
     stats = UpsertTable(folder, "bidder_stats", STATISTICS["bidder_stats"], masks.STATS_KEY)
 
     def update(wins: DataFrame, batch: int) -> None:
-        arrived = sessions.session_rows(attach_wins(auctions, win_totals(wins), keep_unwon=False))
+        arrived = sessions.session_rows(attach_wins(auctions, win_totals(wins), keep_unwon=False, hot=logs.hot_ids))
         signed = _merge_sessions(session_table, batch, arrived, run.window)
         _add_to_totals(stats, batch, masks.bidder_statistics(signed, logs.codebook, weight="weight"))
 

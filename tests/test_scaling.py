@@ -67,36 +67,37 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(spark, awkward_dir, monkey
         assert dict(large.collect()) == dict(small.collect())
 
 
-def third_of_rows_with(spark, session_id: str):
-    return spark.range(60_000, numPartitions=8).selectExpr(
-        f"IF(id % 3 = 0, {session_id}, string(id)) AS fs_session_id",
-        "timestamp_millis(id) AS ts",
-        "md5(string(id)) AS pad",
+@pytest.mark.parametrize(
+    "session_id, splits_at_run_time",
+    [("'undefined'", "false"), ("NULL", "false"), ("'listed'", "false"), ("'unlisted'", "true")],
+)
+def test_no_task_gets_all_rows_of_a_hot_session(spark, logs, session_id, splits_at_run_time):
+    rows = spark.range(60_000, numPartitions=32).selectExpr(
+        f"IF(id % 3 = 0, {session_id}, string(id)) AS fs_session_id", "md5(string(id)) AS pad"
     )
-
-
-@pytest.mark.parametrize("session_id", ["'undefined'", "''", "NULL", "'any other id'"])
-def test_no_task_gets_all_rows_of_a_hot_session(spark, logs, session_id):
-    rows = third_of_rows_with(spark, session_id)
     hits = rows.selectExpr("fs_session_id AS session_id", "'desktop' AS device_class", "'win' AS os")
-    joined = devices.attach_device(rows, devices.session_devices(hits, logs.device_rules), logs.device_rules)
-    with settings(spark, TINY_TASKS):
+    summary = devices.session_devices(hits, logs.device_rules)
+    joined = devices.attach_device(rows, summary, logs.device_rules, hot=[*logs.hot_ids, "listed"])
+    with settings(spark, {**TINY_TASKS, "spark.sql.adaptive.skewJoin.enabled": splits_at_run_time}):
         tasks = joined.selectExpr("*", "spark_partition_id() AS task").groupBy("task").agg({"pad": "max", "*": "count"})
         counts = [row["count(1)"] for row in tasks.collect()]
     assert sum(counts) == 60_000 and max(counts) < 12_000
 
 
-def test_an_id_repeated_in_both_logs_is_never_expanded_into_pairs(spark, tmp_path):
+def test_an_id_repeated_in_both_logs_is_found_and_never_expanded_into_pairs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(inputs, "SMALL_LOG_BYTES", 0)
     day, copies = date(2024, 10, 1), 100_000
     tags = ["fs_auction_id=a", "fs_clientservermask=2", "fs_testgroup=experiment", "floors_rtt=1", "fs_session_id=s"]
     data_dir = write_inputs(
-        tmp_path,
+        tmp_path / "a folder",
         {
             "auctions": [(epoch_millis(day), "top", "US", "a.example", tags, day)] * copies,
             "wins": [("a", "top", "ash", 3, day)] * copies,
         },
     )
-    (session,) = Study(spark, data_dir, Run()).sessions.collect()
+    study = Study(spark, data_dir, Run())
+    assert study.logs.hot_ids == ["", "a", "s", "undefined"]
+    (session,) = study.sessions.collect()
     assert session.revenue_units == 3 * copies * copies
 
 
