@@ -37,21 +37,15 @@ def hierarchy_moments(eligible: DataFrame, hierarchy: Hierarchy = DAILY_HIERARCH
 
 def smooth_moments(moments: DataFrame, spans: Sequence[int]) -> DataFrame:
     """For each `span`, sum a bidder's last that many rows in its cohort. Days without a row are skipped over."""
-    if list(spans) == [1]:
-        return moments.selectExpr("*", "1 AS span")
-    series = ["config_level", *DIMENSIONS, "bidder"]
+    series = quick_to_sort(["config_level", *DIMENSIONS, "bidder"])
 
-    def total_until(moment: str, rows_back: int) -> str:
-        frame = f"ROWS BETWEEN UNBOUNDED PRECEDING AND {rows_back} PRECEDING"
-        return f"coalesce(sum({moment}) {over(quick_to_sort(series), 'date', frame)}, 0)"
+    def trailing(moment: str, span: int) -> str:
+        return moment if span == 1 else f"sum({moment}) {over(series, 'date', f'ROWS {span - 1} PRECEDING')}"
 
-    def trailing(span: int) -> str:
-        # The sums are exact, so two running totals can stand in for a frame that Spark would add up for every row.
-        sums = MOMENTS if span == 1 else (f"{total_until(m, 0)} - {total_until(m, span)} AS {m}" for m in MOMENTS)
-        return f"struct({span} AS span, {', '.join(sums)})"
-
-    summed = moments.selectExpr(*series, "date", f"array({', '.join(map(trailing, spans))}) AS spans")
-    return summed.selectExpr(*series, "date", "inline_outer(spans)")
+    sums = {f"{moment}_{span}": trailing(moment, span) for moment in MOMENTS for span in spans}
+    per_span = for_each(derive(moments, **sums), [{"span": span} for span in spans])
+    own = {moment: f"CASE span {' '.join(f'WHEN {n} THEN {moment}_{n}' for n in spans)} END" for moment in MOMENTS}
+    return derive(per_span, **own).drop(*sums)
 
 
 def score_bidders(moments: DataFrame, settings: Sequence[Scoring], first_date: Column | None = None) -> DataFrame:
@@ -64,7 +58,7 @@ def score_bidders(moments: DataFrame, settings: Sequence[Scoring], first_date: C
     by_cohort = moments.repartition("config_level", *DIMENSIONS)
     smoothed = smooth_moments(by_cohort, sorted({setting.days_smoothing for setting in settings}))
     if first_date is not None:
-        smoothed = smoothed.where(F.expr("date_sub(date, span - 1)") >= first_date)
+        smoothed = smoothed.where(F.expr("date_sub(date, int(span) - 1)") >= first_date)
     candidates = smoothed.where(f"session_count > {min(setting.bidder_threshold for setting in settings)}")
     supported = for_each(candidates, [asdict(setting) for setting in settings]).where(
         "span = days_smoothing AND session_count > bidder_threshold"

@@ -18,9 +18,10 @@ BINS = 100
 PANEL_KEY = (*SCORING_KEY, "config_level", "rn_1_2")
 CURVE_KEY = (*PANEL_KEY, "rn_1")
 
-# Floating-point error must neither tell equal z-scores apart nor let one on a bin's edge slip into the bin below.
+# Floating-point error must neither tell equal values apart nor let one on a bin's edge slip into the bin below.
 _EQUAL_WITHIN = 1e-12
 _EDGE_TOLERANCE = 1e-9
+_EDGE = "round(left_edge, 9)"
 
 _BY_RANK = over(quick_to_sort(SCORED_COHORT_KEY), "rn")
 
@@ -73,12 +74,12 @@ def z_distributions(pairs: DataFrame, cap: float = Z_CAP, bins: int = BINS) -> D
 
 
 def align_curves(curves: DataFrame) -> DataFrame:
-    """Give every curve a value at each edge that any curve of its panel has. Edges equal to nine decimals are one.
+    """Give every curve a value at each edge that any curve of its panel has.
 
     A curve holds its value until its next own edge, and its first value before its first. With the panel's edges
     numbered, each bin therefore covers a run of numbers, and only the rows of the result are ever produced.
     """
-    numbered = derive(curves, step=f"dense_rank() {over(PANEL_KEY, 'round(left_edge, 9)')}")
+    numbered = derive(curves, step=f"dense_rank() {over(PANEL_KEY, _EDGE)}")
     edges = aggregate(numbered, [*PANEL_KEY, "step"], "max(left_edge) AS edge")
     runs = derive(numbered, steps=f"max(step) {over(PANEL_KEY)}").selectExpr(
         *CURVE_KEY,
@@ -98,8 +99,8 @@ def order_curves(curves: DataFrame, limit: float = Z_SIGNIFICANT) -> DataFrame:
         curves,
         CURVE_KEY,
         "sum(pair_count) AS pair_count",
-        "min(left_edge) AS first_edge",
-        f"coalesce(max(cdf) FILTER (WHERE left_edge < {limit}D), min(cdf)) AS cdf",
+        f"min({_EDGE}) AS first_edge",
+        f"coalesce(max(cdf) FILTER (WHERE {_EDGE} < {limit}D), min(cdf)) AS cdf",
     )
     defined = derive(values, cdf_below=f"IF(min(first_edge) {over(PANEL_KEY)} < {limit}D, cdf, NULL)")
     place = f"bigint(row_number() {over(PANEL_KEY, 'cdf_below DESC NULLS LAST, rn_1')})"

@@ -64,10 +64,12 @@ BIDDER_PAIR_INTERACTION = with_steps(
                AS interaction_rps
         FROM cells GROUP BY bidder_a, bidder_b""",
     **_STEPS,
+    pairs="SELECT a.bidder AS bidder_a, b.bidder AS bidder_b FROM roster a JOIN roster b ON a.bidder < b.bidder",
     cells="""
-        SELECT a.bidder AS bidder_a, b.bidder AS bidder_b, 1000 * revenue AS rps,
-               list_contains(client_bidders, a.bidder) AS has_a, list_contains(client_bidders, b.bidder) AS has_b
-        FROM roster a JOIN roster b ON a.bidder < b.bidder LEFT JOIN totals ON TRUE""",
+        SELECT bidder_a, bidder_b, 1000 * revenue AS rps,
+               list_contains(client_bidders, bidder_a) AS has_a, list_contains(client_bidders, bidder_b) AS has_b
+        FROM pairs
+        LEFT JOIN (SELECT *, unnest((SELECT list(bidder) FROM roster)) AS bidder_a FROM totals) USING (bidder_a)""",
 )
 
 _PARTITIONS = "partition_date BETWEEN DATE '2024-07-22' AND DATE '2024-10-10'"

@@ -73,7 +73,9 @@ def greedy_bidder_portfolio(
 
 def fit_rtt_bands(spark: SparkSession, data_dir: str, *, iterations: int = 20) -> DataFrame:
     """Propose fast, medium and slow round-trip-time bands for each device category, by clustering the log."""
-    return bands.fit_bands(Logs(Inputs(spark, data_dir)).round_trip_times(), iterations)
+    logs = Logs(Inputs(spark, data_dir))
+    per_session = aggregate(logs.round_trip_times(), ["fs_session_id", "rtt"], "count(*) AS auction_count")
+    return bands.fit_bands(logs.with_device(per_session), iterations)
 
 
 def bidder_incrementality_model(

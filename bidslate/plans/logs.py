@@ -11,7 +11,7 @@ from bidslate.functions.tags import COHORT_TAGS, EXPERIMENT_TAGS, TRAFFIC_TAGS,
 from bidslate.operators import devices, sessions, skew
 from bidslate.operators.auctions import SuffixRules, attach_wins, parse_auctions, win_totals, with_host
 from bidslate.operators.masks import MaskCodebook
-from bidslate.operators.relational import aggregate, derive
+from bidslate.operators.relational import aggregate, derive, derive_once
 from bidslate.operators.sessions import IN_EXPERIMENT, IN_TRAFFIC
 from bidslate.settings import RunWindow
 from bidslate.sources.inputs import Inputs
@@ -79,10 +79,10 @@ class Logs:
         """Pair auctions with win totals. This can multiply rows, so aggregate before shuffling them again."""
         return attach_wins(auctions, _never_broadcast(totals), keep_unwon, self.scope, self.hot_ids)
 
-    def round_trip_times(self, by: Sequence[str] = ()) -> DataFrame:
-        """How many auctions had each `rtt`, per session, with the session's device category."""
-        parsed = derive(parse_auctions(self.read("auctions"), COHORT_TAGS), rtt=whole_number("floors_rtt"))
-        return self.with_device(aggregate(parsed, ["fs_session_id", "rtt", *by], "count(*) AS auction_count"))
+    def round_trip_times(self) -> DataFrame:
+        """Every auction's session, country and `rtt`."""
+        parsed = parse_auctions(self.read("auctions"), COHORT_TAGS)
+        return derive_once(parsed, rtt=whole_number("floors_rtt")).selectExpr("fs_session_id", "country_code", "rtt")
 
     def experiment_sessions(self, keep_unwon: bool = False, raw: DataFrame | None = None) -> DataFrame:
         auctions = self.with_cohort(self.auctions(IN_EXPERIMENT, raw=raw))

@@ -116,7 +116,7 @@ RANK_SEPARATION = with_steps(
                CASE WHEN max(edge) IS NOT NULL THEN
                    coalesce(arg_max(cdf, bin) FILTER (left_edge <= edge), arg_min(cdf, bin))
                END AS cdf_below_2
-        FROM (SELECT *, max(left_edge) FILTER (left_edge < 2) OVER (PARTITION BY {_PANEL}) AS edge FROM curves)
+        FROM (SELECT *, max(left_edge) FILTER (left_edge < 2 - 5e-10) OVER (PARTITION BY {_PANEL}) AS edge FROM curves)
         GROUP BY ALL""",
 )
 

@@ -55,12 +55,9 @@ def approx_period_domain_sessions(spark: SparkSession, data_dir: str, *, run: Ru
 
 def approx_rtt_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated round-trip-time quantiles per country and device category, to check the band limits against."""
-    timed = Logs(Inputs(spark, data_dir)).round_trip_times(by=[COUNTRY]).where("rtt >= 0")
-    # The sketch takes no weights, so counts are expanded again. Two steps keep each array short.
-    blocks = timed.selectExpr("*", "explode(sequence(0L, auction_count - 1, 4096L)) AS done")
-    rows = blocks.selectExpr("*", "explode(sequence(1L, least(auction_count - done, 4096L)))")
+    logs = Logs(Inputs(spark, data_dir))
     return _quantiles(
-        rows,
+        logs.with_device(logs.round_trip_times().where("rtt >= 0")),
         [COUNTRY, "device_category"],
         "rtt",
         {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95},

@@ -27,7 +27,7 @@ BACKFILL_TABLES = ("experiment_sessions", "bidder_stats", "traffic_stats")
 
 def experiment_sessions(spark: SparkSession, data_dir: str, *, run: Run = Run()) -> DataFrame:
     """Store the experiment's sessions: one row per session, mask, cohort and winning bidder, with its revenue."""
-    return Study(spark, data_dir, run).sessions.selectExpr(*sessions.SESSION_COLUMNS)
+    return Study(spark, data_dir, run, keep={"experiment_sessions"}).sessions.selectExpr(*sessions.SESSION_COLUMNS)
 
 
 def bidder_stats(spark: SparkSession, data_dir: str, *, run: Run = Run(), keep_unwon: bool = False) -> DataFrame:
@@ -35,7 +35,7 @@ def bidder_stats(spark: SparkSession, data_dir: str, *, run: Run = Run(), keep_u
 
     With `keep_unwon`, auctions that nobody won count too, and the tables are stored under names of their own.
     """
-    study = Study(spark, data_dir, run, keep={"bidder_stats", "experiment_sessions_with_unwon"})
+    study = Study(spark, data_dir, run, keep={"experiment_sessions", "experiment_sessions_with_unwon", "bidder_stats"})
     if keep_unwon:
         stats = masks.bidder_statistics(study.sessions_with_unwon, study.logs.codebook)
         return study.warehouse.store("bidder_stats_with_unwon", stats).selectExpr(*masks.STATS_COLUMNS)

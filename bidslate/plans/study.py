@@ -46,7 +46,9 @@ class Study:
         self.window = run.window
         self.logs = Logs(Inputs(spark, data_dir), run.window)
         self.warehouse = Warehouse.open(spark, run).within(run.folder)
-        self._with_traffic = with_traffic
+        is_left = self.warehouse.is_reusable
+        needs_both = with_traffic and not is_left("experiment_sessions") and not is_left("traffic_stats")
+        self._shares_scan = needs_both or is_left("session_activity")
         self._keep = frozenset(keep)
         self._stages: dict[str, DataFrame] = {}
 
@@ -57,8 +59,9 @@ class Study:
     @cached_property
     def sessions(self) -> DataFrame:
         """Experiment sessions, one row per winner; auctions that nobody won play no part."""
-        if self._with_traffic:
-            return dated_within(sessions.won_sessions(self._activity), self.window)
+        if self._shares_scan:
+            won = dated_within(sessions.won_sessions(self._activity), self.window)
+            return self._optional("experiment_sessions", lambda: won)
         return self._stored("experiment_sessions", lambda: dated_within(self.logs.experiment_sessions(), self.window))
 
     @cached_property
@@ -147,7 +150,7 @@ class Study:
         return self._stored("session_activity", self.logs.session_activity)
 
     def _visits(self) -> DataFrame:
-        if self._with_traffic:
+        if self._shares_scan:
             return sessions.traffic_visits(self._activity, seen_at="traffic_ts")
         return self.logs.traffic_visits()
 

@@ -14,6 +14,8 @@ from pyspark.sql import SparkSession
 SKEW_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
+    # Up to this size, a top-k per group is cut in every task before the shuffle.
+    "spark.sql.optimizer.windowGroupLimitThreshold": "1000000",
 }
 
 

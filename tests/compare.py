@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -13,6 +14,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from bidslate.sources.schemas import LOGS, LOOKUPS
 
 
+@cache
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process database in which the inputs are views."""
     database = duckdb.connect(config={"threads": 1})
@@ -23,14 +25,12 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def sql_rows(data_dir: str, sql: str) -> list[dict]:
-    with connect(data_dir) as database:
-        return database.sql(sql).to_arrow_table().to_pylist()
+    return connect(data_dir).sql(sql).to_arrow_table().to_pylist()
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     """Column names, order and types must be the same, and so must the rows, in any order."""
-    with connect(data_dir) as database:
-        expected = database.sql(sql).to_arrow_table()
+    expected = connect(data_dir).sql(sql).to_arrow_table()
     assert result.schema.simpleString() == from_arrow_schema(expected.schema, False).simpleString()
     assert_same_rows(_tuples(result.toArrow()), _tuples(expected))
 
