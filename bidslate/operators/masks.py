@@ -104,7 +104,8 @@ def with_called_bidders(sessions: DataFrame, codebook: MaskCodebook, window: Run
     """Add `client_bidders` and `server_bidders`, sorted, to sessions dated within `window`.
 
     A bidder is listed once for each position at which it has that status. Instead of exploding and regrouping
-    every mask, each day's meaning of every position is decoded once; that calendar has one row per day.
+    every mask, each day's meaning of every position is decoded once. That calendar is broadcast: its size is the
+    window's days times the bidder positions, whatever the size of the logs.
     """
     characters = codebook.mask_statuses.selectExpr("collect_list(mask_value)").scalar()
     days = f"sequence({literal(window.first_date)}, {literal(window.last_date)})"

@@ -65,9 +65,8 @@ def label_by_use(frame: DataFrame, column: str, uses: Mapping[str, str]) -> Data
 
 
 def spread(frame: DataFrame, keys: Iterable[str]) -> DataFrame:
-    """Use every shuffle partition, ahead of a step that multiplies rows. Spark would size tasks by their input."""
-    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return frame.repartition(partitions, *map(F.expr, keys))
+    """Use every core, ahead of a step that multiplies rows. Spark would size its tasks by their small input."""
+    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *map(F.expr, keys))
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -48,11 +48,10 @@ def smooth_moments(moments: DataFrame, spans: Sequence[int]) -> DataFrame:
     return derive(per_span, **own).drop(*sums)
 
 
-def score_bidders(moments: DataFrame, settings: Sequence[Scoring], first_date: Column | None = None) -> DataFrame:
-    """Score and rank the bidders of every well-supported cohort, under each of the settings.
+def rate_bidders(moments: DataFrame, settings: Sequence[Scoring], first_date: Column | None = None) -> DataFrame:
+    """For each setting, the smoothed sums and `rps` of every bidder that passes the bidder threshold.
 
-    `first_date` is the day the statistics begin; smoothed scores start once a full span of days lies behind them.
-    The bidder threshold comes first, and the cohort threshold applies to the total of the bidders that passed it.
+    `first_date` is the day the statistics begin; smoothed rates start once a full span of days lies behind them.
     """
     # One shuffle by cohort serves the smoothing, the ranking and any later grouping of the scores.
     by_cohort = moments.repartition("config_level", *DIMENSIONS)
@@ -63,8 +62,13 @@ def score_bidders(moments: DataFrame, settings: Sequence[Scoring], first_date: C
     supported = for_each(candidates, [asdict(setting) for setting in settings]).where(
         "span = days_smoothing AND session_count > bidder_threshold"
     )
+    return derive(supported, rps=money.rps("revenue_units", "session_count"))
+
+
+def score_bidders(rated: DataFrame) -> DataFrame:
+    """Rank the rated bidders of every cohort in which their sessions together pass the cohort threshold."""
     cohort, best_first = quick_to_sort(SCORED_COHORT_KEY), "rps DESC, bidder"
-    ranked = derive(supported, rps=money.rps("revenue_units", "session_count")).selectExpr(
+    ranked = rated.selectExpr(
         "*",
         f"sum(session_count) {over(cohort, best_first, WHOLE_PARTITION)} AS all_bidder_session_count",
         f"bigint(row_number() {over(cohort, best_first)}) AS rn",
@@ -78,12 +82,19 @@ def score_bidders(moments: DataFrame, settings: Sequence[Scoring], first_date: C
     return scored.selectExpr(*SCORED_COHORT_KEY, "bidder", *SCORE_MEASURES)
 
 
-def nest_scores(scores: DataFrame) -> DataFrame:
-    """One row per scored cohort, with all its bidders in `bidder_rps`, best first."""
-    nested = aggregate(
-        scores, quick_to_sort(SCORED_COHORT_KEY), "sort_array(collect_list(struct(rn, bidder, rps))) AS ranked"
+def nest_scores(rated: DataFrame) -> DataFrame:
+    """The cohorts and ranks of `score_bidders` as one row per cohort, with its bidders in `bidder_rps`, best first.
+
+    It takes rated bidders or finished scores.
+    """
+    cohorts = aggregate(
+        rated,
+        quick_to_sort(SCORED_COHORT_KEY),
+        "sum(session_count) AS all_bidder_session_count",
+        "sort_array(collect_list(struct(0 - rps, bidder, rps))) AS ranked",
     )
-    return nested.selectExpr(*SCORED_COHORT_KEY, "arrays_zip(ranked.bidder, ranked.rps, ranked.rn) AS bidder_rps")
+    scored = derive(cohorts.where("all_bidder_session_count > cohort_threshold"), rn="sequence(1L, size(ranked))")
+    return scored.selectExpr(*SCORED_COHORT_KEY, "arrays_zip(ranked.bidder, ranked.rps, rn) AS bidder_rps")
 
 
 def top_bidders(nested: DataFrame, bidder_count: int) -> DataFrame:

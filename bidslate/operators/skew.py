@@ -13,6 +13,7 @@ PLACEHOLDER_IDS = ("", "undefined")
 
 HOT_SHARE = 0.01
 SALTS = 64
+SALT = f"spark_partition_id() % {SALTS}"
 
 
 def hot_ids(sample: DataFrame, columns: Sequence[str]) -> list[str]:
@@ -35,6 +36,6 @@ def join_on_id(
     could not split the partition of a hot id that is not listed.
     """
     is_hot = is_one_of(keys[0], hot)
-    salted = rows.selectExpr("*", f"IF({keys[0]} IS NULL OR {is_hot}, spark_partition_id() % {SALTS}, 0) AS salt")
+    salted = rows.selectExpr("*", f"IF({keys[0]} IS NULL OR {is_hot}, {SALT}, 0) AS salt")
     repeated = summary.selectExpr("*", f"explode(IF({is_hot}, sequence(0, {SALTS - 1}), array(0))) AS salt")
     return salted.join(repeated, [*keys, "salt"], how).drop("salt")

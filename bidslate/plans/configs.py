@@ -225,7 +225,7 @@ def status_override_impact(
 
     def configs(codebook: masks.MaskCodebook, name: str) -> DataFrame:
         moments = scorer.hierarchy_moments(study.eligible(masks.bidder_statistics(study.sessions, codebook)))
-        nested = scorer.nest_scores(scorer.score_bidders(moments, [Scoring(*thresholds)]))
+        nested = scorer.nest_scores(scorer.rate_bidders(moments, [Scoring(*thresholds)]))
         return scorer.top_bidders(nested, bidder_count).selectExpr(*CONFIG_KEY, f"bidders AS {name}")
 
     return aggregate(

@@ -194,8 +194,8 @@ def learned_cohort_hierarchy(
     scoring = Scoring(*thresholds)
     replay = Replay(spark, data_dir, run, [Strategy(scoring=scoring)], actuals=[thresholds], keep={"eligible_stats"})
     candidates = hierarchy_search.CANDIDATES
-    scores = scorer.score_bidders(scorer.hierarchy_moments(replay.study.eligible_stats, candidates), [scoring])
-    configs = scorer.top_bidders(scorer.nest_scores(scores), bidder_count)
+    rated = scorer.rate_bidders(scorer.hierarchy_moments(replay.study.eligible_stats, candidates), [scoring])
+    configs = scorer.top_bidders(scorer.nest_scores(rated), bidder_count)
     training, held_out = hierarchy_search.backtest_candidates(
         replay.with_actuals(replay.served_traffic), configs, _held_out_from(run, held_out_days)
     )

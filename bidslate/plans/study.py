@@ -104,21 +104,16 @@ class Study:
 
     def scores(self, settings: Sequence[Scoring], redo: bool = False) -> DataFrame:
         def build() -> DataFrame:
-            first_date = self._first_date() if any(setting.days_smoothing > 1 for setting in settings) else None
-            scores = scoring.score_bidders(scoring.hierarchy_moments(self.eligible_stats), settings, first_date)
-            return derive(scores, processing_date=literal(self.window.last_date))
+            return derive(scoring.score_bidders(self._rated(settings)), processing_date=literal(self.window.last_date))
 
         return self._optional("bidder_scores", build, score_partitions(settings), redo)
 
     def nested_scores(self, settings: Sequence[Scoring], redo: bool = False) -> DataFrame:
-        return self._stored(
-            "nested_scores", lambda: scoring.nest_scores(self.scores(settings, redo)), score_partitions(settings), redo
-        )
+        return self._stored("nested_scores", lambda: self._nest(settings, redo), score_partitions(settings), redo)
 
     def configs(self, settings: Sequence[Scoring], bidder_count: int) -> DataFrame:
         def build() -> DataFrame:
-            nested = scoring.nest_scores(self.scores(settings))
-            return scoring.with_bidders_text(scoring.top_bidders(nested, bidder_count))
+            return scoring.with_bidders_text(scoring.top_bidders(self._nest(settings), bidder_count))
 
         return self._stored("daily_configs", build, score_partitions(settings, bidder_count=bidder_count))
 
@@ -160,6 +155,14 @@ class Study:
             raise FileNotFoundError(tables.path(name))
         return dated_within(tables.read(name, STATISTICS[name]), self.window)
 
+    def _rated(self, settings: Sequence[Scoring]) -> DataFrame:
+        first_date = self._first_date() if any(setting.days_smoothing > 1 for setting in settings) else None
+        return scoring.rate_bidders(scoring.hierarchy_moments(self.eligible_stats), settings, first_date)
+
+    def _nest(self, settings: Sequence[Scoring], redo: bool = False) -> DataFrame:
+        has_scores = self._is_kept("bidder_scores", score_partitions(settings))
+        return scoring.nest_scores(self.scores(settings, redo) if has_scores else self._rated(settings))
+
     def _first_date(self) -> Column:
         """The earliest date in the bidder statistics. Any session with a mask adds to those."""
         rows = self.bidder_stats if self.run.statistics else self.sessions.where("fs_clientservermask != ''")
@@ -175,7 +178,8 @@ class Study:
         return self._stages[address]
 
     def _optional(self, name: str, build: Build, partitions: Partitions = None, redo: bool = False) -> DataFrame:
-        """Stored if the job keeps it or an earlier run left it; otherwise computed wherever it is read."""
-        if name in self._keep or all(self.warehouse.is_reusable(name, each) for each in partitions or [None]):
-            return self._stored(name, build, partitions, redo)
-        return build()
+        return self._stored(name, build, partitions, redo) if self._is_kept(name, partitions) else build()
+
+    def _is_kept(self, name: str, partitions: Partitions) -> bool:
+        """Whether this job stores an optional stage, or can reuse it from an earlier one."""
+        return name in self._keep or all(self.warehouse.is_reusable(name, each) for each in partitions or [None])

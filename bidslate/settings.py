@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass, fields
 from datetime import date, timedelta
@@ -75,7 +76,7 @@ class Run:
         warehouse: Folder for the job's tables. Without one they go to a temporary folder under
             `spark.checkpoint.dir`, which lasts as long as the Spark application.
         reuse: Keep tables that an earlier run with the same parameters finished, instead of replacing them.
-            This is how a stopped job resumes; it assumes that the inputs and exclusions have not changed.
+            This is how a stopped job resumes; it assumes that the inputs have not changed.
         statistics: Folder of `bidder_stats` and `traffic_stats` tables, as a backfill or refresh leaves them.
             Scoring and backtests then start from those instead of from the raw logs.
         excluded_bidders: Bidders that are never ranked or chosen.
@@ -94,8 +95,10 @@ class Run:
 
     @property
     def folder(self) -> str:
-        """Where in the warehouse this window's tables go, so that runs over other days leave them alone."""
-        return f"{self.processing_date}_{self.days}d"
+        """Where in the warehouse the run's tables go. Runs with other days, exclusions or sources stay apart."""
+        variant = (sorted(self.excluded_bidders), self.statistics)
+        suffix = "" if variant == (sorted(EXCLUDED_BIDDERS), None) else f"_{zlib.crc32(repr(variant).encode()):08x}"
+        return f"{self.processing_date}_{self.days}d{suffix}"
 
 
 class Thresholds(NamedTuple):

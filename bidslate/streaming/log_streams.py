@@ -12,6 +12,7 @@ from bidslate.functions.literals import is_one_of
 from bidslate.operators.auctions import PARSED_COLUMNS, attach_wins, parse_auctions, win_totals
 from bidslate.operators.devices import DEVICE_MEASURES, classify_devices
 from bidslate.operators.relational import aggregate, derive, union_all
+from bidslate.operators.skew import SALT
 from bidslate.plans.logs import Logs
 from bidslate.settings import Run
 from bidslate.sources.inputs import Inputs
@@ -93,7 +94,9 @@ def stream_sliding_bidder_revenue(
         "window_start date, window_end date, bidder string, win_count bigint, revenue double",
         keys=["window_start", "bidder"],
     )
-    wins = Inputs(spark, data_dir).stream("wins", files_per_batch).dropDuplicates()
+    # A stream does not merge copies before it shuffles them, so a salted pass first thins out a flood of one row.
+    salted = derive(Inputs(spark, data_dir).stream("wins", files_per_batch), salt=SALT).dropDuplicates()
+    wins = salted.drop("salt").dropDuplicates()
     # Windows are made of calendar days, so unlike those of `window` they do not shift with the time zone.
     totals = aggregate(
         wins.selectExpr("*", f"explode(sequence(0, {window_days - 1})) AS days_in"),

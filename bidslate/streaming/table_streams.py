@@ -3,7 +3,7 @@
 A session is dated by its earliest auction and enters the statistics with the square of its whole revenue, so new
 rows can change what it has already contributed. Each batch therefore upserts the sessions it touches, noting their
 previous values, and the totals then take back the old contributions and add the new ones. Sums are exact, so
-this gives the same tables as a batch run.
+this gives the same tables as a batch run. One log is streamed; the others are read as they stand at the start.
 """
 
 from __future__ import annotations
@@ -100,7 +100,8 @@ def stream_serving_rules(
 
     def scores(stats: DataFrame, levels: int) -> DataFrame:
         eligible = attach_continent(scorer.eligible_bidders(stats, run.excluded_bidders), country_map)
-        return scorer.score_bidders(scorer.hierarchy_moments(eligible, DAILY_HIERARCHY[:levels]), [scoring])
+        moments = scorer.hierarchy_moments(eligible, DAILY_HIERARCHY[:levels])
+        return scorer.nest_scores(scorer.rate_bidders(moments, [scoring]))
 
     def update(auctions: DataFrame, batch: int) -> None:
         signed = _merge_sessions(session_table, batch, logs.experiment_sessions(raw=auctions), run.window)
@@ -110,7 +111,7 @@ def stream_serving_rules(
         # Unsmoothed, a day has rules exactly if the whole world passes the thresholds. Only that day is scored.
         newest = literal(scores(worldwide.read(before=batch + 1), levels=1).selectExpr("max(date)").first()[0])
         that_day = session_table.read(batch + 1, among=f"{newest} IN (date, previous_date)").where(f"date = {newest}")
-        nested = scorer.nest_scores(scores(masks.bidder_statistics(that_day, logs.codebook), len(DAILY_HIERARCHY)))
+        nested = scores(masks.bidder_statistics(that_day, logs.codebook), len(DAILY_HIERARCHY))
         configs = scorer.with_bidders_text(scorer.top_bidders(nested, bidder_count))
         rules = compaction.compact_by_country(folder.publish("newest_configs", configs), country_map)
         _publish(serving, batch, derive(with_wildcards(rules), serve_date="date_add(date, 1)"))

@@ -31,21 +31,21 @@ def columns(frame, *names: str) -> list[tuple]:
 
 def test_smoothing_counts_rows_not_days_and_waits_for_a_full_span(table):
     moments = table(MOMENTS, *((*cohort(0, day), "a", n, 0, 0) for day, n in [(0, 1), (4, 10), (5, 100)]))
-    scores = scoring.score_bidders(moments, [Scoring(0, 0, 2)], F.lit(DAY))
+    scores = scoring.score_bidders(scoring.rate_bidders(moments, [Scoring(0, 0, 2)], F.lit(DAY)))
     assert columns(scores, "day(date)", "session_count") == [(5, 11), (6, 110)]
 
 
 def test_thresholds_are_strict_and_the_cohort_counts_only_bidders_that_passed(table):
     counts = {0: (20, 11, 10), 1: (19, 11, 10)}
     moments = table(MOMENTS, *((*cohort(0, day), b, n, 0, 0) for day in counts for b, n in zip("baC", counts[day])))
-    scores = scoring.score_bidders(moments, [Scoring(30, 10)])
+    scores = scoring.score_bidders(scoring.rate_bidders(moments, [Scoring(30, 10)]))
     assert columns(scores, "rn", "bidder", "all_bidder_session_count", "date") == [(1, "a", 31, DAY), (2, "b", 31, DAY)]
 
 
 def test_scores_and_their_pairs(table):
     sums = {"a": (2, 2), "b": (1, 1), "c": (4, 4)}
     moments = table(MOMENTS, *((*cohort(2), name, 4, r * 10**7, q * 10**14) for name, (r, q) in sums.items()))
-    scores = scoring.score_bidders(moments, [Scoring(0, 0)])
+    scores = scoring.score_bidders(scoring.rate_bidders(moments, [Scoring(0, 0)]))
     assert columns(scores, "rn", "rps", "round(rps_std, 6)", "round(rps_z_score, 6)") == [
         (1, 1000, 0, 0),
         (2, 500, 250, 2),

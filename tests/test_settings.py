@@ -41,6 +41,12 @@ def test_every_parameter_of_a_strategy_is_in_its_key():
     assert Strategy(lag=2).rule_set == Strategy().rule_set
 
 
+def test_runs_whose_tables_would_differ_get_different_folders():
+    runs = [Run(), Run(date(2025, 1, 1)), Run(days=7), Run(excluded_bidders=()), Run(statistics="tables")]
+    assert len({run.folder for run in runs}) == len(runs)
+    assert Run(warehouse="elsewhere", reuse=True).folder == Run().folder
+
+
 def arguments(command: str) -> dict:
     options = cli.build_parser().parse_args(command.split())
     return cli.job_arguments(cli.JOBS[options.job], options)
