@@ -32,7 +32,19 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     """Column names, order and types must be the same, and so must the rows, in any order."""
     expected = connect(data_dir).sql(sql).to_arrow_table()
     assert result.schema.simpleString() == from_arrow_schema(expected.schema, False).simpleString()
-    assert_same_rows(_tuples(result.toArrow()), _tuples(expected))
+    assert_same_tables(result.toArrow(), expected)
+
+
+def assert_same_tables(actual: pa.Table, expected: pa.Table) -> None:
+    """Like `assert_same_rows`, but column by column, which is much faster for large results."""
+    assert actual.num_rows == expected.num_rows
+    scalars = [field for field in actual.schema if not pa.types.is_nested(field.type)]
+    order = [(field.name, "ascending") for field in sorted(scalars, key=lambda f: pa.types.is_floating(f.type))]
+    actual, expected = actual.cast(expected.schema).sort_by(order), expected.sort_by(order)
+    for got, wanted in zip(actual.columns, expected.columns):
+        if not got.equals(wanted):
+            for row, values in enumerate(zip(got.to_pylist(), wanted.to_pylist())):
+                assert _is_close(*values), (actual.slice(row, 1).to_pylist(), expected.slice(row, 1).to_pylist())
 
 
 def assert_same_rows(actual, expected) -> None:
@@ -43,11 +55,6 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected)
 
 
-def _tuples(table: pa.Table) -> list[tuple]:
-    columns = (c.cast(pa.timestamp("us")) if pa.types.is_timestamp(c.type) else c for c in table.columns)
-    return list(zip(*(column.to_pylist() for column in columns)))
-
-
 def _sort_key(row: tuple) -> tuple:
     return [repr(v) for v in row if not isinstance(v, float)], [v for v in row if isinstance(v, float)]
 
