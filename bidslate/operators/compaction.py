@@ -42,9 +42,9 @@ def compact_by_continent(configs: DataFrame) -> DataFrame:
 def parse_served_rules(served: DataFrame) -> DataFrame:
     """Country-keyed rules, from the form that servers get: wildcards as text and bidders joined by commas.
 
-    The level says which dimensions count, so a site or country that is really named `default` stays a value.
+    The level says which dimensions count, so a value that is really `default`, or empty, is no wildcard.
     """
-    return served.selectExpr(
+    return served.fillna("").selectExpr(
         "config_level",
         "date",
         f"string(NULL) AS {CONTINENT}",

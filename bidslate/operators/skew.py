@@ -39,3 +39,8 @@ def join_on_id(
     salted = rows.selectExpr("*", f"IF({keys[0]} IS NULL OR {is_hot}, {SALT}, 0) AS salt")
     repeated = summary.selectExpr("*", f"explode(IF({is_hot}, sequence(0, {SALTS - 1}), array(0))) AS salt")
     return salted.join(repeated, [*keys, "salt"], how).drop("salt")
+
+
+def never_broadcast(summary: DataFrame) -> DataFrame:
+    """For a summary that grows with a log. Spark's estimate from compressed files can be far too low."""
+    return summary.hint("merge")

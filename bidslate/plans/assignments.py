@@ -222,9 +222,9 @@ def _assign(spark: SparkSession, data_dir: str, run: Run, strategy: Strategy) ->
 
 
 def _first_fault(served: DataFrame) -> Row | None:
-    """A rule that would match other traffic than it says, or the same traffic as another one."""
+    """A rule without a date, a known level or bidders, or one for the same traffic as another."""
     levels = len(COUNTRY_KEYED_HIERARCHY)
-    gaps = [f"{column} IS NULL" for column in served.columns]
+    gaps = [f"{column} IS NULL" for column in ("date", "config_level", "bidders_text")]
     incomplete = served.where(" OR ".join([*gaps, f"config_level NOT BETWEEN 0 AND {levels - 1}"]))
     repeated = aggregate(parse_served_rules(served), TRAFFIC_KEY, "count(*) AS rules").where("rules > 1")
     return incomplete.first() or repeated.first()

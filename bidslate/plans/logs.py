@@ -68,7 +68,7 @@ class Logs:
         return self.suffixes.with_domain(with_host(rows))
 
     def with_device(self, rows: DataFrame) -> DataFrame:
-        summary = _never_broadcast(self.session_devices())
+        summary = skew.never_broadcast(self.session_devices())
         return devices.attach_device(rows, summary, self.device_rules, self.scope, self.hot_ids)
 
     def with_cohort(self, rows: DataFrame) -> DataFrame:
@@ -77,7 +77,7 @@ class Logs:
 
     def with_wins(self, auctions: DataFrame, totals: DataFrame, keep_unwon: bool) -> DataFrame:
         """Pair auctions with win totals. This can multiply rows, so aggregate before shuffling them again."""
-        return attach_wins(auctions, _never_broadcast(totals), keep_unwon, self.scope, self.hot_ids)
+        return attach_wins(auctions, skew.never_broadcast(totals), keep_unwon, self.scope, self.hot_ids)
 
     def round_trip_times(self) -> DataFrame:
         """Every auction's session, country and `rtt`."""
@@ -103,8 +103,3 @@ class Logs:
         )
         pairs = self.with_wins(self.with_cohort(auctions), self.win_totals(), keep_unwon=True)
         return sessions.session_activity(pairs, self.scope)
-
-
-def _never_broadcast(summary: DataFrame) -> DataFrame:
-    """A summary of a log grows with it, and Spark's estimate from compressed files can be far too low."""
-    return summary.hint("merge")

@@ -37,8 +37,8 @@ def validate_logs(spark: SparkSession, data_dir: str, *, run: Run = Run()) -> Da
     def split_and_count(name: str) -> DataFrame:
         verdict = "IF(size(failed_checks) = 0, 'passed', 'quarantined') AS verdict"
         rows = checked[name].selectExpr(*raw[name].columns, "failed_checks", verdict)
-        stored = warehouse.store(name, rows, [{"verdict": "passed"}, {"verdict": "quarantined"}])
-        counts = validation.count_failures(stored, validation.CHECKS[name])
+        warehouse.replace(name, rows, partition_by=["verdict"])
+        counts = validation.count_failures(warehouse.read(name, rows.schema), validation.CHECKS[name])
         return counts.selectExpr(f"'{name}' AS log_name", "check_name", "row_count", "failed_count")
 
     return union_all(concurrently(spark, *(partial(split_and_count, name) for name in LOGS)))
@@ -51,7 +51,8 @@ def win_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     matches = aggregate(auctions, ["fs_auction_id AS auction_id", "placement_id"], "count(*) AS auctions")
     sample = inputs.sample("wins")
     hot = skew.PLACEHOLDER_IDS if sample is None else skew.hot_ids(sample, ["auction_id"])
-    wins = skew.join_on_id(inputs.log("wins"), matches, ["auction_id", "placement_id"], "left", hot)
+    keys = ["auction_id", "placement_id"]
+    wins = skew.join_on_id(inputs.log("wins"), skew.never_broadcast(matches), keys, "left", hot)
     outcome = """CASE WHEN auction_id IS NULL OR placement_id IS NULL THEN 'no_key'
                       WHEN auctions IS NULL THEN 'orphan' WHEN auctions = 1 THEN 'single' ELSE 'multiple' END"""
     paired_units = f"coalesce(sum({money.wide('cpm')} * auctions), 0)"

@@ -19,6 +19,10 @@ from bidslate.session import concurrently
 from bidslate.settings import SCORING_KEY, SMALL, Run, Scoring, Strategy, Thresholds, require_known, scoring_grid
 
 HALVES = ("daily", "periodic")
+COMPACT_POLICIES = ("compact", "compact_continent")
+
+# A formula for a config's bidders, given those of the cohort in rank order and how many to take.
+Choose = Callable[[str, int], str]
 
 
 class Replay:
@@ -124,39 +128,39 @@ class Replay:
         levels = {used for strategy in strategies for used in self._hierarchy(strategy)}
         return assignment.assign(self.served_traffic, rules, strategies, levels)
 
-    def _rules(self, name: str, choose: Callable[[str, int], str]) -> DataFrame:
+    def _rules(self, name: str, choose: Choose) -> DataFrame:
         """All rule sets, with `choose` taking each config's bidders from its ranking."""
-        forms = {
-            ("daily", "coarse"): lambda configs: configs,
-            ("compact",): lambda configs: compaction.compact_by_country(configs, self.study.country_map),
-            ("compact_continent",): compaction.compact_by_continent,
-        }
-        parts = []
-        for policies, form in forms.items():
-            if strategies := [strategy for strategy in self.strategies if strategy.policy in policies]:
-                configs = self._scores(strategy.scoring for strategy in strategies).selectExpr(
-                    *SCORING_KEY, *CONFIG_KEY, f"{choose('bidder_rps.bidder', self._bidder_count)} AS bidders"
-                )
-                uses = {
-                    s.rule_set: f"{has_values(asdict(s.scoring))} AND config_level <= {s.top_level}" for s in strategies
-                }
-                parts.append(label_by_use(form(configs), "rule_set", uses).drop(*SCORING_KEY))
-        if self._cadences:
-            configs = derive(
-                self._periodic_configs,
-                date="period_start",
-                bidders=choose("ranked_bidders", self._bidder_count),
-                **{name: "string(NULL)" for name in DIMENSIONS if name not in self._periodic_configs.columns},
-            )
-            uses = {s.rule_set: has_values({"granularity": s.policy}) for s in self.strategies if s.is_periodic}
-            parts.append(label_by_use(configs, "rule_set", uses).selectExpr(*CONFIG_KEY, "bidders", "rule_set"))
-
+        policies = dict.fromkeys(strategy.policy for strategy in self.strategies if not strategy.is_periodic)
+        parts = [self._daily_rules(policy, choose) for policy in policies]
+        rules = union_all([*parts, self._periodic_rules(choose)] if self._cadences else parts)
         # Every level's lookup reads the rules anew, which is cheap unless they had to be compacted.
-        if name not in self._keep and not any(strategy.policy.startswith("compact") for strategy in self.strategies):
-            return union_all(parts)
+        if name not in self._keep and policies.keys().isdisjoint(COMPACT_POLICIES):
+            return rules
         partitions = [{"rule_set": label} for label in sorted({strategy.rule_set for strategy in self.strategies})]
         redo = [{"rule_set": strategy.rule_set} for strategy in self._redone]
-        return self.warehouse.store(name, union_all(parts).hint("rebalance", "rule_set"), partitions, redo)
+        return self.warehouse.store(name, rules.hint("rebalance", "rule_set"), partitions, redo)
+
+    def _daily_rules(self, policy: str, choose: Choose) -> DataFrame:
+        strategies = [strategy for strategy in self.strategies if strategy.policy == policy]
+        configs = self._scores(strategy.scoring for strategy in strategies).selectExpr(
+            *SCORING_KEY, *CONFIG_KEY, f"{choose('bidder_rps.bidder', self._bidder_count)} AS bidders"
+        )
+        if policy == "compact":
+            configs = compaction.compact_by_country(configs, self.study.country_map)
+        elif policy == "compact_continent":
+            configs = compaction.compact_by_continent(configs)
+        uses = {s.rule_set: f"{has_values(asdict(s.scoring))} AND config_level <= {s.top_level}" for s in strategies}
+        return label_by_use(configs, "rule_set", uses).drop(*SCORING_KEY)
+
+    def _periodic_rules(self, choose: Choose) -> DataFrame:
+        configs = derive(
+            self._periodic_configs,
+            date="period_start",
+            bidders=choose("ranked_bidders", self._bidder_count),
+            **{name: "string(NULL)" for name in DIMENSIONS if name not in self._periodic_configs.columns},
+        )
+        uses = {s.rule_set: has_values({"granularity": s.policy}) for s in self.strategies if s.is_periodic}
+        return label_by_use(configs, "rule_set", uses).selectExpr(*CONFIG_KEY, "bidders", "rule_set")
 
     def _per_strategy(
         self, name: str, rows: DataFrame, strategies: Sequence[Strategy], variants: Sequence[Mapping[str, object]]

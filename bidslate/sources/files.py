@@ -2,7 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Iterator
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def some_input_files(frame: DataFrame, count: int) -> list[str]:
+    """Up to `count` of the files behind a frame. Unlike `inputFiles`, it does not fetch every name from the JVM."""
+    files = frame._jdf.inputFiles()
+    return [unquote(files[index]) for index in range(0, len(files), len(files) // count + 1)]
 
 
 class Files:
@@ -21,12 +30,11 @@ class Files:
     def size_in_bytes(self, location: str) -> int:
         return self._system.getContentSummary(self._path(location)).getLength()
 
-    def names(self, folder: str) -> set[str]:
+    def names(self, folder: str) -> Iterator[str]:
         """What the folder holds, without markers and hidden files. A missing folder holds nothing."""
-        if not self.exists(folder):
-            return set()
-        names = (entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
-        return {name for name in names if not name.startswith(("_", "."))}
+        entries = self._system.listStatus(self._path(folder)) if self.exists(folder) else ()
+        names = (entry.getPath().getName() for entry in entries)
+        return (name for name in names if not name.startswith(("_", ".")))
 
     def touch(self, location: str) -> None:
         self._system.createNewFile(self._path(location))

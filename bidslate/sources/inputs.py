@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -11,7 +9,7 @@ from pyspark.sql.types import StructType
 from bidslate.functions.literals import is_between
 from bidslate.session import SKEW_SETTINGS, apply_defaults
 from bidslate.settings import RunWindow
-from bidslate.sources.files import Files
+from bidslate.sources.files import Files, some_input_files
 from bidslate.sources.schemas import LOGS, LOOKUPS
 
 MAX_BROADCAST_FILE_BYTES = 4 * 2**20
@@ -38,10 +36,14 @@ class Inputs:
         self.spark = spark
         self._data_dir = str(data_dir).rstrip("/")
         self._files = Files(spark, self._data_dir)
+        self._logs: dict[str, DataFrame] = {}
         apply_defaults(spark, SKEW_SETTINGS)
 
     def log(self, name: str, window: RunWindow | None = None) -> DataFrame:
-        return in_partitions(self.spark.read.schema(LOGS[name]).parquet(self._path(name)), window)
+        """A log's files are listed once, so all steps of a job see the same ones."""
+        if name not in self._logs:
+            self._logs[name] = self.spark.read.schema(LOGS[name]).parquet(self._path(name))
+        return in_partitions(self._logs[name], window)
 
     def checked_log(self, name: str) -> DataFrame:
         """The whole log, refused up front if its stored schema differs. Spark would read a missing column as null."""
@@ -57,10 +59,9 @@ class Inputs:
 
     def sample(self, name: str) -> DataFrame | None:
         """About `SAMPLE_BYTES` of rows from files all over the log, or None if it is too small to need spreading."""
-        files = sorted(self.log(name).inputFiles())
-        picked = [unquote(file) for file in files[:: len(files) // SAMPLE_FILES + 1]]
+        picked = some_input_files(self.log(name), SAMPLE_FILES)
         size = sum(map(self._files.size_in_bytes, picked))
-        if size * len(files) <= SMALL_LOG_BYTES * len(picked):
+        if size <= SMALL_LOG_BYTES and self._files.size_in_bytes(self._path(name)) <= SMALL_LOG_BYTES:
             return None
         return self.spark.read.schema(LOGS[name]).parquet(*picked).sample(min(1.0, SAMPLE_BYTES / size), seed=0)
 

@@ -106,6 +106,7 @@ class Warehouse:
     def replace(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> None:
         writer = frame.write.option("partitionOverwriteMode", "static")
         writer.parquet(self.path(name), mode="overwrite", partitionBy=list(partition_by) or None)
+        self._mark_finished(self.path(name))
 
     def publish(self, name: str, frame: DataFrame) -> DataFrame:
         """Create or replace a table even in a run that reuses, and read it back."""
@@ -122,13 +123,13 @@ class Warehouse:
         """
         columns = list(partitions[0])
         folders = [self.path(name, each) for each in partitions]
-        files_before = {folder: self._files.names(folder) for folder in folders}
+        old_files = {folder: next(self._files.names(folder), None) for folder in folders}
         writer = frame.where(_in_any(partitions)).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path(name), mode="overwrite", partitionBy=columns)
-        for folder, old_files in files_before.items():
-            if old_files and old_files & self._files.names(folder):
+        for folder, old_file in old_files.items():
+            if old_file and self._files.exists(f"{folder}/{old_file}"):
                 frame.drop(*columns).limit(0).write.parquet(folder, mode="overwrite")
-            self._files.touch(f"{folder}/{FINISHED_MARKER}")
+            self._mark_finished(folder)
 
     def export_csv(self, name: str, frame: DataFrame, order_by: Sequence[str]) -> DataFrame:
         """Create or replace a sorted CSV export with a header, and read it back with the frame's schema."""
@@ -138,6 +139,10 @@ class Warehouse:
         )
         return self.spark.read.csv(path, schema=frame.schema, header=True)
 
+    def _mark_finished(self, folder: str) -> None:
+        """Spark marks no single partitions, and some clusters turn its marker off altogether."""
+        self._files.touch(f"{folder}/{FINISHED_MARKER}")
+
 
 def _in_any(partitions: Sequence[Partition]) -> str:
     column, *others = partitions[0]

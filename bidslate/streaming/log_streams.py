@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bidslate.functions import money
 from bidslate.functions.literals import is_one_of
-from bidslate.operators.auctions import PARSED_COLUMNS, attach_wins, parse_auctions, win_totals
+from bidslate.operators.auctions import PARSED_COLUMNS, parse_auctions, win_totals
 from bidslate.operators.devices import DEVICE_MEASURES, classify_devices
 from bidslate.operators.relational import aggregate, derive, union_all
-from bidslate.operators.skew import SALT
-from bidslate.plans.logs import Logs
+from bidslate.operators.skew import SALT, never_broadcast
 from bidslate.settings import Run
 from bidslate.sources.inputs import Inputs
 from bidslate.sources.upserts import UpsertTable
@@ -23,8 +22,8 @@ ON_TIME_DAYS = 1
 MATCH_DAYS = 1
 
 _MATCH_SCHEMA = (
-    "fs_auction_id string, placement_id string, fs_testgroup string, ts timestamp, won boolean, bidder string, "
-    "row_count bigint, revenue_units bigint, partition_date date"
+    "fs_auction_id string, placement_id string, fs_testgroup string, won boolean, bidder string, "
+    "row_count bigint, revenue_units decimal(38, 0), partition_date date"
 )
 
 
@@ -124,12 +123,11 @@ def stream_auction_win_join(
     arrivals = union_all(
         [
             auctions.selectExpr(
-                "FALSE AS is_win", "fs_auction_id AS auction_id", "placement_id", "fs_testgroup", "ts", "partition_date"
+                "FALSE AS is_win", "fs_auction_id AS auction_id", "placement_id", "fs_testgroup", "partition_date"
             ),
             derive(inputs.stream("wins", files_per_batch), is_win="TRUE"),
         ]
     )
-    hot_ids = Logs(inputs).hot_ids
 
     def land_and_match(rows: DataFrame, batch: int) -> None:
         name = f"arrivals/batch={batch}"
@@ -137,7 +135,7 @@ def stream_auction_win_join(
         days = _days_around(map(date.fromisoformat, folder.partition_values(name)))
         if days:
             landed = folder.read("arrivals", rows.schema).where(is_one_of("partition_date", _days_around(days)))
-            matches = _match(landed, hot_ids).hint("rebalance", "partition_date")
+            matches = _match(landed).hint("rebalance", "partition_date")
             folder.replace_partitions("matches", matches, [{"partition_date": day} for day in days])
 
     drain(arrivals.writeStream.foreachBatch(land_and_match), folder)
@@ -149,20 +147,27 @@ def stream_auction_win_join(
     )
 
 
-def _match(arrivals: DataFrame, hot_ids: Sequence[str]) -> DataFrame:
-    """One row per auction and winner, counting their pairs, and one row per unwon auction."""
+def _match(arrivals: DataFrame) -> DataFrame:
+    """Pairs and unwon auctions, with equal ones counted in `row_count`.
+
+    Both sides are summed per id, placement and day first, so a very frequent id has no more rows than any other.
+    """
+    auctions = aggregate(
+        arrivals.where("NOT is_win"),
+        ["auction_id AS fs_auction_id", "placement_id", "partition_date", "fs_testgroup"],
+        "count(*) AS auctions",
+    )
     reach = f"explode(sequence(-{MATCH_DAYS}, {MATCH_DAYS})) AS shift"
     totals = win_totals(arrivals.where("is_win"), by=["partition_date"]).selectExpr("*", reach)
-    auctions = arrivals.where("NOT is_win").selectExpr(
-        "auction_id AS fs_auction_id", "placement_id", "fs_testgroup", "ts", "partition_date"
-    )
     shifted = derive(totals, partition_date="date_add(partition_date, shift)")
-    return attach_wins(auctions, shifted, keep_unwon=True, by=["partition_date"], hot=hot_ids).selectExpr(
-        *auctions.columns,
+    keys = ["fs_auction_id", "placement_id", "partition_date"]
+    return auctions.join(never_broadcast(shifted), keys, "left").selectExpr(
+        *keys,
+        "fs_testgroup",
         "win_count IS NOT NULL AS won",
         "winning_bidder AS bidder",
-        "coalesce(win_count, 1) AS row_count",
-        "coalesce(revenue_units, 0) AS revenue_units",
+        "auctions * coalesce(win_count, 1) AS row_count",
+        f"auctions * {money.wide('coalesce(revenue_units, 0)')} AS revenue_units",
     )
 
 

@@ -4,6 +4,8 @@ import pytest
 
 from bidslate import Run, RunWindow, Scoring, Strategy, Thresholds, cli
 from bidslate.cohorts import WEEK
+from bidslate.plans import backtests
+from bidslate.session import apply_defaults
 
 
 def test_a_window_reads_one_partition_past_its_last_date():
@@ -26,6 +28,8 @@ def test_chunks_cover_a_window_exactly_from_the_newest_back():
         lambda: Scoring(days_smoothing=0),
         lambda: Run(days=0).window,
         lambda: WEEK.with_caps([1, 2]),
+        lambda: backtests.backtest_daily_policies(None, "logs", policies=["week"]),
+        lambda: backtests.compare_strategies(None, "logs", recompute=["weekly"]),
     ],
 )
 def test_impossible_settings_are_refused(build):
@@ -47,6 +51,14 @@ def test_runs_whose_tables_would_differ_get_different_folders():
     assert Run(warehouse="elsewhere", reuse=True).folder == Run().folder
 
 
+def test_defaults_do_not_override_the_sessions_own_values(spark):
+    session = spark.newSession()
+    chosen, unset = "spark.sql.pivotMaxValues", "spark.sql.debug.maxToStringFields"
+    session.conf.set(chosen, "1")
+    apply_defaults(session, {chosen: "2", unset: "2"})
+    assert (session.conf.get(chosen), session.conf.get(unset)) == ("1", "2")
+
+
 def arguments(command: str) -> dict:
     options = cli.build_parser().parse_args(command.split())
     return cli.job_arguments(cli.JOBS[options.job], options)
@@ -62,7 +74,7 @@ def test_options_become_typed_arguments():
     given = arguments("backtest_thresholds logs --processing-date 2025-01-02 --reuse --threshold-grid 10/1 20/2")
     assert given["run"] == Run(date(2025, 1, 2), reuse=True)
     assert given["threshold_grid"] == (Thresholds(10, 1), Thresholds(20, 2))
-    nested = arguments("assign_compact logs --lag 2 --days-smoothing 7")
+    nested = arguments("cohort_revenue logs --policy compact --lag 2 --days-smoothing 7")
     assert nested["strategy"] == Strategy("compact", Scoring(days_smoothing=7), lag=2)
 
 
