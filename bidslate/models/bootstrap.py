@@ -20,7 +20,8 @@ def replicate_totals(sessions: DataFrame, roster: Sequence[str], replicates: int
     """Weighted sessions and revenue per date, bidder and replicate, from session rows with `client_bidders`.
 
     A row's weights are drawn from a hash of its key, so they are the same however the data is partitioned and
-    whichever task is retried. All replicates of a batch of rows are two matrix products.
+    whichever task is retried. All replicates of a batch of rows are two matrix products. A task emits totals
+    for each date it sees, so it pays to rebalance the rows by date.
     """
     names = list(roster)
     count_calls = call_counter(names)
@@ -50,7 +51,7 @@ def replicate_totals(sessions: DataFrame, roster: Sequence[str], replicates: int
                 [*labels, counts.ravel(), units.ravel()], names=["date", "bidder", "replicate", "sessions", "units"]
             )
 
-    rows = sessions.hint("rebalance", "date").selectExpr(
+    rows = sessions.selectExpr(
         "date",
         "client_bidders",
         "filter(client_bidders, bidder -> bidder = winning_bidder) AS client_winner",

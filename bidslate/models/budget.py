@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from bidslate.cohorts import CONFIG_KEY, DIMENSIONS, TRAFFIC_KEY
+from bidslate.cohorts import CONFIG_KEY, DIMENSIONS
 from bidslate.operators import pricing
 from bidslate.operators.compaction import COUNTRY_KEYED_HIERARCHY
-from bidslate.operators.levels import at_levels, numbered
-from bidslate.operators.relational import aggregate, derive, join_null_safe, over
+from bidslate.operators.relational import aggregate, derive, over
 from bidslate.sources.warehouse import materialize
 
 # The size of the table after each pass, as a multiple of the budget. Dropping a rule changes what its neighbours
@@ -16,17 +15,16 @@ from bidslate.sources.warehouse import materialize
 PASSES = (8, 4, 2, 1.4, 1)
 
 
-def fit_budget(rules: DataFrame, traffic: DataFrame, budget: int) -> DataFrame:
+def fit_budget(rules: DataFrame, traffic: DataFrame, actuals: DataFrame, budget: int) -> DataFrame:
     """At most `budget` rules per date, with the sessions each serves, their revenue, and its `loss_if_dropped`.
 
     Dropping a rule merges its traffic into the next rule that covers it. A rule is worth the revenue that this
-    would lose on its own day's `traffic`, which comes with actuals. The global rule is always kept.
+    would lose on its own day's `traffic`, priced with `actuals`. The global rule is always kept.
     """
     if budget < 1:
         raise ValueError(f"the budget must allow at least the global rule, got {budget}")
     rules = rules.selectExpr(*CONFIG_KEY, "bidders", f"struct(config_level, {', '.join(DIMENSIONS)}) AS rule")
-    probes = at_levels(derive(traffic, cohort=f"struct({', '.join(TRAFFIC_KEY)})"), numbered(COUNTRY_KEYED_HIERARCHY))
-    priced = pricing.price(join_null_safe(probes, rules, CONFIG_KEY), keep_unmatched=True)
+    priced = pricing.price_every_cover(traffic, rules, COUNTRY_KEYED_HIERARCHY, actuals)
     offers = materialize(priced.selectExpr("date", "cohort", "rule", "session_count", "revenue"))
 
     kept = rules.selectExpr("date", "rule", "bidders")

@@ -9,11 +9,10 @@ from itertools import product
 
 from pyspark.sql import DataFrame
 
-from bidslate.cohorts import CONFIG_KEY, CONTINENT, COUNTRY, DEVICE, DOMAIN, RTT, TRAFFIC_KEY, Hierarchy
+from bidslate.cohorts import CONFIG_KEY, CONTINENT, COUNTRY, DEVICE, DOMAIN, RTT, Hierarchy
 from bidslate.functions.literals import literal
 from bidslate.operators import pricing
-from bidslate.operators.levels import at_levels, numbered
-from bidslate.operators.relational import aggregate, derive, join_null_safe, over
+from bidslate.operators.relational import aggregate, derive, over
 
 # Every combination of a geography, a site and a device detail. The first is the global level.
 CANDIDATES: Hierarchy = tuple(
@@ -30,7 +29,8 @@ class Outcomes:
     """Enough of a backtest to give the revenue of any hierarchy of the candidates without reading traffic again.
 
     Which level serves a row depends only on which candidates have a config for it. So traffic is summed by that
-    set, with what each of its candidates would earn; the number of such sets does not grow with the data.
+    set, with what each of its candidates would earn. A config implies one at every coarser candidate, which leaves
+    fewer than 200 possible sets, whatever the size of the data.
     """
 
     def __init__(self) -> None:
@@ -47,11 +47,12 @@ class Outcomes:
         )
 
 
-def backtest_candidates(traffic: DataFrame, configs: DataFrame, held_out_from: date) -> tuple[Outcomes, Outcomes]:
-    """The training and held-out outcomes of serving `traffic`, which has actuals, with the day before's configs."""
-    probes = at_levels(derive(traffic, cohort=f"struct({', '.join(TRAFFIC_KEY)})"), numbered(CANDIDATES))
+def backtest_candidates(
+    traffic: DataFrame, configs: DataFrame, actuals: DataFrame, held_out_from: date
+) -> tuple[Outcomes, Outcomes]:
+    """The training and held-out outcomes of serving `traffic` with the candidates' configs of the day before."""
     next_day = derive(configs.selectExpr(*CONFIG_KEY, "bidders"), date="date_add(date, 1)")
-    offers = pricing.price(join_null_safe(probes, next_day, CONFIG_KEY), keep_unmatched=True)
+    offers = pricing.price_every_cover(traffic, next_day, CANDIDATES, actuals)
     # A decimal sum is the same in any order, so equally good hierarchies tie exactly and the search is repeatable.
     totals = aggregate(
         derive(offers, available=f"bit_or(shiftleft(1L, int(config_level))) {over(['cohort'])}"),

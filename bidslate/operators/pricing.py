@@ -6,12 +6,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from bidslate.cohorts import DAILY_HIERARCHY, DIMENSIONS
+from bidslate.cohorts import CONFIG_KEY, DAILY_HIERARCHY, DIMENSIONS, Hierarchy
 from bidslate.functions import money
 from bidslate.functions.bidders import first
 from bidslate.functions.literals import identifier, literal
-from bidslate.operators.levels import resolve
-from bidslate.operators.relational import aggregate, derive, derive_once, over
+from bidslate.operators.levels import at_levels, numbered, resolve
+from bidslate.operators.relational import aggregate, derive, derive_once, join_null_safe, over
 
 COHORT_REVENUE_COLUMNS = (
     "date",
@@ -55,6 +55,15 @@ def price(rows: DataFrame, keep_unmatched: bool = False) -> DataFrame:
     return derive(summed, revenue=_earned("rps_sum"))
 
 
+def price_every_cover(
+    traffic: DataFrame, rules: DataFrame, hierarchy: Hierarchy, nested_scores: DataFrame
+) -> DataFrame:
+    """What each rule that covers a traffic row would earn on it, not just the highest. `cohort` identifies the row."""
+    probes = at_levels(derive(traffic, cohort=f"struct(date, {', '.join(DIMENSIONS)})"), numbered(hierarchy))
+    covered = derive(join_null_safe(probes, rules, CONFIG_KEY), **{name: f"cohort.{name}" for name in DIMENSIONS})
+    return price(attach_actuals(covered, nested_scores), keep_unmatched=True)
+
+
 def daily_revenue(priced: DataFrame, by: Sequence[str] = ("strategy",)) -> DataFrame:
     return aggregate(priced, [*by, "date"], "sum(revenue) AS revenue", "sum(session_count) AS priced_sessions")
 

@@ -48,7 +48,7 @@ def bootstrap_top_k_stability(
     """How sure each bidder's place in the global daily config is, estimated by resampling the sessions."""
     study = Study(spark, data_dir, run)
     codebook = study.logs.codebook
-    called = masks.with_called_bidders(study.sessions, codebook, study.window)
+    called = masks.with_called_bidders(study.sessions.hint("rebalance", "date"), codebook, study.window)
     totals = bootstrap.replicate_totals(called, codebook.roster(), replicates)
     return bootstrap.top_shares(totals, study.scores([Scoring(*thresholds)]).where("config_level = 0"), bidder_count)
 
@@ -168,7 +168,7 @@ def budgeted_rule_table(
     lost if it were dropped too.
     """
     replay = Replay(spark, data_dir, run, [Strategy("compact", scoring, 0, bidder_count)], actuals=[actuals])
-    kept = budget.fit_budget(replay.rules, replay.with_actuals(replay.served_traffic), rules_per_day)
+    kept = budget.fit_budget(replay.rules, replay.served_traffic, replay.actuals, rules_per_day)
     table = with_wildcards(kept).selectExpr(
         "config_level", "date", *COHORT, "bidders", "served_sessions", "revenue", "loss_if_dropped"
     )
@@ -197,7 +197,7 @@ def learned_cohort_hierarchy(
     rated = scorer.rate_bidders(scorer.hierarchy_moments(replay.study.eligible_stats, candidates), [scoring])
     configs = scorer.top_bidders(scorer.nest_scores(rated), bidder_count)
     training, held_out = hierarchy_search.backtest_candidates(
-        replay.with_actuals(replay.served_traffic), configs, _held_out_from(run, held_out_days)
+        replay.served_traffic, configs, replay.actuals, _held_out_from(run, held_out_days)
     )
 
     steps = hierarchy_search.search(training, max_levels)

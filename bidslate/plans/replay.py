@@ -56,11 +56,11 @@ class Replay:
         self.strategies = list({strategy.key: strategy for strategy in strategies}.values())
         self._bidder_count = strategies[0].bidder_count
         self._cadences = {s.policy: cadences[s.policy] for s in strategies if s.is_periodic}
-        self._actuals = {setting.thresholds.label: setting for setting in scoring_grid(actuals, [1])}
+        self._pricings = {setting.thresholds.label: setting for setting in scoring_grid(actuals, [1])}
         self._keep = frozenset(keep)
         self._redone = [s for s in self.strategies if ("periodic" if s.is_periodic else "daily") in recompute]
 
-        settings = sorted({s.scoring for s in strategies if not s.is_periodic} | set(self._actuals.values()))
+        settings = sorted({s.scoring for s in strategies if not s.is_periodic} | set(self._pricings.values()))
         if settings and self._cadences and "bidder_stats" not in keep:
             keep = {*keep, "eligible_stats"}
         self.study = study = Study(spark, data_dir, run, with_traffic=True, keep=keep)
@@ -82,6 +82,11 @@ class Replay:
         """The configs of every strategy, labelled with their `rule_set`."""
         return self._rules("rules", bidders.first_by_name)
 
+    @cached_property
+    def actuals(self) -> DataFrame:
+        """The nested scores that price traffic."""
+        return self._scores(self._pricings.values())
+
     def assignments(self, strategies: Sequence[Strategy] | None = None) -> DataFrame:
         """One row per served traffic row and strategy, for all strategies or some of them."""
         strategies = strategies or self.strategies
@@ -89,8 +94,8 @@ class Replay:
 
     def with_actuals(self, rows: DataFrame) -> DataFrame:
         """Each traffic row with the scores that price it, once for each of their thresholds, named in `priced_by`."""
-        uses = {label: has_values(asdict(setting)) for label, setting in self._actuals.items()}
-        actuals = label_by_use(self._scores(self._actuals.values()), "priced_by", uses)
+        uses = {label: has_values(asdict(setting)) for label, setting in self._pricings.items()}
+        actuals = label_by_use(self.actuals, "priced_by", uses)
         return pricing.attach_actuals(for_each(rows, [{"priced_by": label} for label in uses]), actuals, ["priced_by"])
 
     def ranked_with_actuals(self) -> DataFrame:
@@ -105,7 +110,7 @@ class Replay:
         """What each strategy earns on each traffic row that can be priced."""
         priced = pricing.price(self.with_actuals(self.assignments()))
         revenue = priced.selectExpr("strategy", "priced_by", *pricing.COHORT_REVENUE_COLUMNS)
-        variants = [{"priced_by": label} for label in self._actuals]
+        variants = [{"priced_by": label} for label in self._pricings]
         return self._per_strategy("cohort_revenue", revenue, self.strategies, variants)
 
     def daily_revenue(self) -> DataFrame:
