@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import closing
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ class Files:
     def __init__(self, spark: SparkSession, location: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._temporary: list[str] = []
 
     def exists(self, location: str) -> bool:
         return self._system.exists(self._path(location))
@@ -39,9 +41,23 @@ class Files:
     def touch(self, location: str) -> None:
         self._system.createNewFile(self._path(location))
 
+    def read_bytes(self, location: str) -> bytes:
+        with closing(self._system.open(self._path(location))) as stream:
+            return bytes(stream.readAllBytes())
+
+    def write_bytes(self, location: str, content: bytes) -> None:
+        with closing(self._system.create(self._path(location))) as stream:
+            stream.write(content)
+
     def make_temporary(self, folder: str) -> None:
         """Create a new folder that goes away when the Spark application ends."""
         if self.exists(folder):
             raise FileExistsError(folder)
         self._system.mkdirs(self._path(folder))
         self._system.deleteOnExit(self._path(folder))
+        self._temporary.append(folder)
+
+    def remove_temporary(self) -> None:
+        """Remove the folders that `make_temporary` created through this object, ahead of the application's end."""
+        while self._temporary:
+            self._system.delete(self._path(self._temporary.pop()), True)

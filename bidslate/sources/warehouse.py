@@ -7,7 +7,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -24,16 +25,23 @@ Partition = Mapping[str, object]
 
 def temporary_folder(spark: SparkSession) -> str:
     """A new folder under the cluster's shared checkpoint folder, kept until the application ends."""
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if spark.sparkContext.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        shared = tempfile.gettempdir()
-    folder = f"{shared.rstrip('/')}/bidslate-{uuid.uuid4().hex}"
+    folder = _unused_shared_path(spark)
     Files(spark, folder).make_temporary(folder)
     return folder
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder under the cluster's shared checkpoint folder, kept until the block ends."""
+    folder = _unused_shared_path(spark)
+    files = Files(spark, folder)
+    files.make_temporary(folder)
+    try:
+        yield folder
+    finally:
+        files.remove_temporary()
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute an intermediate result once, into a temporary table, for steps that read it several times."""
     spark = frame.sparkSession
@@ -144,6 +152,15 @@ class Warehouse:
         self._files.touch(f"{folder}/{FINISHED_MARKER}")
 
 
+def _unused_shared_path(spark: SparkSession) -> str:
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not shared:
+        if spark.sparkContext.master.partition("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+        shared = tempfile.gettempdir()
+    return f"{shared.rstrip('/')}/bidslate-{uuid.uuid4().hex}"
+
+
 def _in_any(partitions: Sequence[Partition]) -> str:
     column, *others = partitions[0]
     if others:
