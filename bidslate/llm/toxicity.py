@@ -68,7 +68,7 @@ class ToxicityModel:
             raise ValueError("the prior is a share between 0 and 1")
         with working_tables(docs.sparkSession) as store:
             sample = store(_sample(docs, toxic, bounds))
-            sizes = sample.selectExpr("count_if(is_positive)", "count_if(is_unlabelled)").first()
+            sizes = tuple(sample.selectExpr("count_if(is_positive)", "count_if(is_unlabelled)").first())
             if 0 in sizes or prior in (0, 1):
                 return cls(np.zeros(0, np.int64), np.zeros(0), np.inf if all(sizes) and prior else -np.inf)
             features = _telling_features(sample, *sizes, prior, bounds.features)
