@@ -59,6 +59,9 @@ class Normaliser:
         text = self._prefix + text.replace(SPACE_MARK, " ")
         return text.rstrip(" ") if self._squeezes else text
 
+    def undo_prefix(self, text: str) -> str:
+        return text.lstrip(" ") if self._squeezes else text.removeprefix(self._prefix)
+
     def _rewrite(self, text: str) -> str:
         matches = [(last + 1 - size, last + 1, target) for last, (size, target) in self._rules.iter(text)]
         parts, done = [], 0
@@ -202,7 +205,6 @@ class PieceTransducer:
         self._lexicon = Lexicon(model)
         self._grammar = MergeGrammar(model) if model.is_bpe else UnigramGrammar(model)
         self._surfaces = pa.array([_surface(model, number) for number in range(len(model.pieces))], pa.large_binary())
-        self._added_prefix = " " if model.adds_leading_space or model.squeezes_spaces else ""
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text.
@@ -228,7 +230,7 @@ class PieceTransducer:
         data, offsets = flat_bytes(self._surfaces.take(known))
         ends = np.cumsum(token_ids.value_lengths().fill_null(0).to_numpy())
         spelled = python_values(cut_bytes(data, offsets[np.append(0, ends)]))
-        return pa.array([_text(raw).removeprefix(self._added_prefix) for raw in spelled], pa.string())
+        return pa.array([self._normalise.undo_prefix(_text(raw)) for raw in spelled], pa.string())
 
     def _shortest_paths(self, stretches: pa.Array) -> pa.ListArray:
         """The ids on the best path through each stretch's lattice."""
