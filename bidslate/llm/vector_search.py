@@ -49,7 +49,7 @@ class Rings(NamedTuple):
         """The most that each query can score in each ring, given its distance from the pivot. Rounding errs upwards."""
         gaps = np.maximum(np.maximum(self.inner - distances, distances - self.outer), 0)
         squares = _squares(queries)[:, None] + self.square
-        return (squares - gaps**2) / 2 + 1e-6 * (squares + (distances + self.outer) ** 2)
+        return np.maximum((squares - gaps**2) / 2 + 1e-6 * (squares + (distances + self.outer) ** 2), _LOWEST)
 
 
 class _Best(NamedTuple):
