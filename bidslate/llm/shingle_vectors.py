@@ -44,12 +44,16 @@ class Similarity:
     """What makes two texts near copies, and how hard to look for them.
 
     A pair exactly at the default threshold shares a band with probability 1 - (1 - 0.8^6)^32, or 0.99994.
+
+    `smoothing` keeps the discount for boilerplate, which a real share of all texts has. Without it, the more often a
+    text is copied the less its shingles weigh against each copy's edits, and the largest groups would fall apart.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
     bands: int = 32
     rows: int = 6
+    smoothing: float = 0.05
 
     def __post_init__(self) -> None:
         if not ROUNDING < self.threshold <= 1 or min(self.shingle_words, self.bands, self.rows) < 1:
@@ -106,7 +110,7 @@ def _weigh_chunk(texts: pa.Table, answers: pa.Table, similarity: Similarity, tex
     for part in slices(texts.to_batches(), "text"):
         shingles = Shingles.of(part["text"], similarity.shingle_words)
         frequency = frequencies[lookup.get_indexer(shingles.hashes)]
-        weights = (shingles.counts * inverse_frequency(frequency, text_count)).astype(np.float32)
+        weights = (shingles.counts * inverse_frequency(frequency, text_count, similarity.smoothing)).astype(np.float32)
         totals, common = shingles.sums(weights), shingles.sums(weights * (frequency > 1))
         for row in np.flatnonzero((common > 0) & (totals - common <= similarity.max_oddness * common)):
             span = slice(shingles.offsets[row], shingles.offsets[row + 1])

@@ -48,9 +48,10 @@ class Shingles(NamedTuple):
         return np.bincount(np.repeat(np.arange(texts), np.diff(self.offsets)), values, minlength=texts)
 
 
-def inverse_frequency(frequencies: np.ndarray, texts: int) -> np.ndarray:
-    """The smoothed inverse document frequency. It stays above zero for a shingle that all texts have."""
-    return 1 + np.log((1 + texts) / (1 + frequencies))
+def inverse_frequency(frequencies: np.ndarray, texts: int, smoothing: float) -> np.ndarray:
+    """The inverse document frequency, as if one text and a share `smoothing` of the corpus more had every shingle."""
+    added = 1 + smoothing * texts
+    return 1 + np.log((texts + added) / (frequencies + added))
 
 
 def band_keys(hashes: np.ndarray, weights: np.ndarray, bands: int, rows: int) -> np.ndarray:
