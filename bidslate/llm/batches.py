@@ -55,6 +55,11 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYT
         yield from map(batch.slice, starts, counts)
 
 
+def value_slices(values: pa.Array, size: int = SLICE_BYTES) -> list[pa.Array]:
+    """`slices` for a single array. An empty array is one slice."""
+    return [part["values"] for part in slices([pa.record_batch({"values": values})], "values", size)] or [values]
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all strings end to end, and the offsets between them. Null is empty."""
     values = values.cast(pa.large_binary()).fill_null(b"")

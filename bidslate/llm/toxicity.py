@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from bidslate.functions.literals import literal
 from bidslate.llm import pu_learning
-from bidslate.llm.batches import Batches, map_batches, ship_package, slices
+from bidslate.llm.batches import Batches, map_batches, ship_package, slices, value_slices
 from bidslate.llm.hashing import Words
 from bidslate.llm.pu_learning import Examples
 from bidslate.llm.tables import working_tables
@@ -89,7 +89,7 @@ class ToxicityModel:
 
     def _score_column(self, docs: DataFrame) -> Column:
         def scores(texts: pa.Array) -> pa.Array:
-            return pa.array(np.concatenate([self._worst_passages(part) for part in _text_slices(texts)]))
+            return pa.array(np.concatenate([self._worst_passages(part) for part in value_slices(texts)]))
 
         ship_package(docs.sparkSession)
         return F.arrow_udf(scores, "double")(F.expr(_CLEAN_TEXT))
@@ -147,7 +147,7 @@ def _count_features(batches: Batches) -> Batches:
 
 def _feature_lists(texts: pa.Array, features: np.ndarray) -> pa.Array:
     lists = []
-    for part in _text_slices(texts):
+    for part in value_slices(texts):
         text, _, feature = _occurrences(Words(part), features)
         text, feature = _distinct_pairs(text, feature)
         offsets = np.searchsorted(text, np.arange(len(part) + 1))
@@ -177,7 +177,3 @@ def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray,
     packed = np.sort(first << 32 | second)
     packed = packed[np.diff(packed, prepend=-1) > 0]
     return packed >> 32, packed & 0xFFFFFFFF
-
-
-def _text_slices(texts: pa.Array) -> list[pa.Array]:
-    return [part["text"] for part in slices([pa.record_batch({"text": texts})], "text")]

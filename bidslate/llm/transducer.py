@@ -23,11 +23,12 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from bidslate.llm.batches import cut_bytes, flat_bytes, python_values
+from bidslate.llm.batches import cut_bytes, flat_bytes, python_values, value_slices
 from bidslate.llm.piece_model import SPACE_MARK, Kind, PieceModel
 
 UNKNOWN_PENALTY = 10.0
 CACHED_ARCS = 2_097_143
+LATTICE_BYTES = 2**17
 
 # An arc's label is a piece's id, or for a fallback arc the vocabulary's size plus the letter's code point.
 _NO_LABEL = -1
@@ -59,8 +60,10 @@ class Normaliser:
         text = self._prefix + text.replace(SPACE_MARK, " ")
         return text.rstrip(" ") if self._squeezes else text
 
-    def undo_prefix(self, text: str) -> str:
-        return text.lstrip(" ") if self._squeezes else text.removeprefix(self._prefix)
+    def unmark(self, spelled: str) -> str:
+        """Turn the space marks of decoded pieces into spaces, leaving out what encoding put in front."""
+        text = spelled.lstrip(SPACE_MARK) if self._squeezes else spelled.removeprefix(SPACE_MARK * len(self._prefix))
+        return text.replace(SPACE_MARK, " ")
 
     def _rewrite(self, text: str) -> str:
         matches = [(last + 1 - size, last + 1, target) for last, (size, target) in self._rules.iter(text)]
@@ -100,7 +103,7 @@ class Lexicon:
 
     def gaps(self, data: np.ndarray) -> np.ndarray:
         """For each place between two bytes, whether a character starts there and no piece has the two side by side."""
-        return self._is_gap.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        return self._is_gap.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
 
     def compose(self, letters: np.ndarray) -> tuple[np.ndarray, ...]:
         """The lattice over the code points: the start, end and label of every arc. All starts advance in step."""
@@ -219,18 +222,21 @@ class PieceTransducer:
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         stretches = cut_bytes(data, cuts).dictionary_encode()
-        paths = self._shortest_paths(stretches.dictionary).take(stretches.indices)
-        encoded = _regroup(paths, np.searchsorted(cuts, text_offsets))
+        paths = pa.concat_arrays(map(self._shortest_paths, value_slices(stretches.dictionary, LATTICE_BYTES)))
+        encoded = _regroup(paths.take(stretches.indices), np.searchsorted(cuts, text_offsets))
         return encoded if self._lexicon.has_byte_fallback else self._fuse_unknowns(encoded)
 
     def decode(self, token_ids: pa.ListArray) -> pa.Array:
         """The text that each list of ids spells: the lexicon read backwards."""
+        return pa.concat_arrays(map(self._spell, value_slices(token_ids)))
+
+    def _spell(self, token_ids: pa.ListArray) -> pa.Array:
         ids = token_ids.flatten().fill_null(-1).to_numpy()
         known = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._lexicon.unknown_id)
         data, offsets = flat_bytes(self._surfaces.take(known))
         ends = np.cumsum(token_ids.value_lengths().fill_null(0).to_numpy())
         spelled = python_values(cut_bytes(data, offsets[np.append(0, ends)]))
-        return pa.array([self._normalise.undo_prefix(_text(raw)) for raw in spelled], pa.string())
+        return pa.array([self._normalise.unmark(_text(raw)) for raw in spelled], pa.string())
 
     def _shortest_paths(self, stretches: pa.Array) -> pa.ListArray:
         """The ids on the best path through each stretch's lattice."""
@@ -290,7 +296,7 @@ def _surface(model: PieceModel, number: int) -> bytes:
     text, _, kind = model.pieces[number]
     if kind == Kind.BYTE:
         return bytes.fromhex(text[3:5])
-    return {Kind.NORMAL: text.encode(), Kind.UNKNOWN: model.unknown_surface}.get(kind, b"")
+    return {Kind.NORMAL: text.replace(" ", SPACE_MARK).encode(), Kind.UNKNOWN: model.unknown_surface}.get(kind, b"")
 
 
 def _text(raw: bytes) -> str:
