@@ -49,6 +49,9 @@ MONTHLY_HIERARCHY: Hierarchy = (
     (CONTINENT, COUNTRY, DOMAIN),
 )
 
+# The cap that lets every supported cohort have a config.
+UNCAPPED = 2**31 - 1
+
 
 @dataclass(frozen=True)
 class Cadence:
@@ -62,6 +65,10 @@ class Cadence:
         if len(self.caps) != len(self.hierarchy):
             raise ValueError(f"{self.granularity} needs {len(self.hierarchy)} cohort caps, got {len(self.caps)}")
 
+    @property
+    def label(self) -> str:
+        return "-".join("all" if cap == UNCAPPED else str(cap) for cap in self.caps)
+
     def with_caps(self, caps: Sequence[int]) -> Cadence:
         return replace(self, caps=tuple(caps))
 

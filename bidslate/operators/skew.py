@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from bidslate.functions.literals import is_one_of
 
@@ -12,17 +14,26 @@ from bidslate.functions.literals import is_one_of
 PLACEHOLDER_IDS = ("", "undefined")
 
 HOT_SHARE = 0.01
-SALTS = 64
-SALT = f"spark_partition_id() % {SALTS}"
+MIN_HOT_SAMPLE_ROWS = 5
+
+MAX_BROADCAST_BYTES = 256 * 2**20
+
+
+def shuffle_partitions(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def hot_ids(sample: DataFrame, columns: Sequence[str]) -> list[str]:
-    """The placeholders, and every id with `HOT_SHARE` of a sample's rows. A few rarer ones may come along.
+    """The placeholders, and every id with `HOT_SHARE` of a sample's rows, or with one task's share if that is less.
 
     The list only decides how a join is spread over tasks, never what it returns.
     """
-    found = sample.select(*columns).fillna("").freqItems(list(columns), HOT_SHARE).first()
-    return sorted(set(PLACEHOLDER_IDS).union(*found))
+    share = min(HOT_SHARE, 1 / shuffle_partitions(sample))
+    # The extra null in each list counts the row itself.
+    ids = sample.selectExpr(f"explode(array_append(array_compact(array({', '.join(columns)})), string(NULL))) AS id")
+    counts = dict(ids.groupBy("id").count().orderBy(F.desc("count")).take(math.ceil(len(columns) / share) + 1))
+    enough = max(MIN_HOT_SAMPLE_ROWS, share * counts.pop(None, 0))
+    return sorted({*PLACEHOLDER_IDS, *(value for value, count in counts.items() if count >= enough)})
 
 
 def join_on_id(
@@ -30,17 +41,23 @@ def join_on_id(
 ) -> DataFrame:
     """Join log rows to a pre-aggregated `summary` on `keys`, the first of which is the id.
 
-    Rows with a null or `hot` id are salted, and the summary's few rows for those ids are repeated for each salt.
+    Rows with a null or `hot` id get as many salts as there are tasks, and the summary's rows for them are repeated.
     The salt comes from the row's partition, so it splits even identical rows, and a retried task gives the same
     one. It also gives the summary a shuffle apart from that of its aggregation, without which adaptive execution
     could not split the partition of a hot id that is not listed.
     """
-    is_hot = is_one_of(keys[0], hot)
-    salted = rows.selectExpr("*", f"IF({keys[0]} IS NULL OR {is_hot}, {SALT}, 0) AS salt")
-    repeated = summary.selectExpr("*", f"explode(IF({is_hot}, sequence(0, {SALTS - 1}), array(0))) AS salt")
+    is_hot, salts = is_one_of(keys[0], hot), shuffle_partitions(rows)
+    salted = rows.selectExpr("*", f"IF({keys[0]} IS NULL OR {is_hot}, spark_partition_id() % {salts}, 0) AS salt")
+    repeated = summary.selectExpr("*", f"explode(IF({is_hot}, sequence(0, {salts - 1}), array(0))) AS salt")
     return salted.join(repeated, [*keys, "salt"], how).drop("salt")
 
 
 def never_broadcast(summary: DataFrame) -> DataFrame:
     """For a summary that grows with a log. Spark's estimate from compressed files can be far too low."""
     return summary.hint("merge")
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a table for broadcast or against it, by the measured size of its rows written out in full."""
+    size = table.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
+    return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else never_broadcast(table)

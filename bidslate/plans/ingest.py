@@ -8,14 +8,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from bidslate.cohorts import TRAFFIC_KEY
-from bidslate.functions.literals import is_between, literal
+from bidslate.functions.literals import is_between, is_one_of, literal
 from bidslate.functions.tags import COHORT_TAGS
 from bidslate.operators.auctions import PARSED_COLUMNS, parse_auctions, with_host
 from bidslate.operators.relational import aggregate, union_all
 from bidslate.plans.logs import Logs
 from bidslate.session import concurrently
 from bidslate.settings import Run
-from bidslate.sources.inputs import Inputs
+from bidslate.sources.inputs import Inputs, count_by_day
 from bidslate.sources.schemas import LOGS
 from bidslate.sources.warehouse import Warehouse
 
@@ -50,9 +50,10 @@ def land_partitioned_logs(
 ) -> DataFrame:
     """Store each log partitioned by day of arrival, and list the partitions with whether the run reads them.
 
-    A missing table is created from the rows through `first_load_through`. Partitions newer than any stored are
-    then appended, so a rerun doubles nothing. Logs with missing or mistyped columns are refused before any
-    table is touched. The tables are named like the inputs: with the lookups beside them they form a `data_dir`.
+    A missing table is created from the rows through `first_load_through`. Days that it lacks are then appended,
+    and days whose row count differs from the delivery's are replaced, so a rerun neither doubles nor loses rows.
+    Logs with missing or mistyped columns are refused before any table is touched. The tables are named like the
+    inputs: with the lookups beside them they form a `data_dir`.
     """
     inputs = Inputs(spark, data_dir)
     deliveries = {name: inputs.checked_log(name) for name in LOGS}
@@ -66,7 +67,7 @@ def land_partitioned_logs(
 
 
 def land_log(warehouse: Warehouse, name: str, delivery: DataFrame, first_load_through: date) -> DataFrame:
-    """Create one log's table if need be, append the partitions newer than any it has, and read it back."""
+    """Create one log's table if need be, bring the delivered days up to date, and read it back."""
     table = f"{name}.parquet"
 
     def arrived(condition: str) -> DataFrame:
@@ -75,6 +76,9 @@ def land_log(warehouse: Warehouse, name: str, delivery: DataFrame, first_load_th
 
     if not warehouse.is_finished(table):
         warehouse.replace(table, arrived(f"partition_date <= {literal(first_load_through)}"), ["partition_date"])
-    newest = max(map(date.fromisoformat, warehouse.partition_values(table)), default=None)
-    warehouse.append(table, arrived(f"partition_date > {literal(newest)}" if newest else "TRUE"), ["partition_date"])
+    stored, delivered = count_by_day(warehouse.read(table, LOGS[name])), count_by_day(delivery)
+    if new := delivered.keys() - stored.keys():
+        warehouse.append(table, arrived(is_one_of("partition_date", new)), ["partition_date"])
+    if changed := [day for day in delivered.keys() - new if delivered[day] != stored[day]]:
+        warehouse.replace_partitions(table, arrived("TRUE"), [{"partition_date": day} for day in changed])
     return warehouse.read(table, LOGS[name])

@@ -33,6 +33,9 @@ class Logs:
     def read(self, name: str) -> DataFrame:
         return self.inputs.log(name, self.window)
 
+    def parse(self, auctions: DataFrame, tags: Sequence[str]) -> DataFrame:
+        return parse_auctions(auctions, tags)
+
     @cached_property
     def codebook(self) -> MaskCodebook:
         return MaskCodebook(*map(self.inputs.lookup, ("bidder_positions", "mask_statuses", "status_overrides")))
@@ -47,9 +50,10 @@ class Logs:
 
     @cached_property
     def hot_ids(self) -> Sequence[str]:
-        """The auction and session ids that are frequent enough to be salted in joins."""
-        sample, ids = self.inputs.sample("auctions"), ["fs_auction_id", "fs_session_id"]
-        return skew.PLACEHOLDER_IDS if sample is None else skew.hot_ids(parse_auctions(sample, ids), ids)
+        """The auction and session ids that are frequent enough, among the rows read, to be salted in joins."""
+        ids = ["fs_auction_id", "fs_session_id"]
+        sample = self.read("auctions").sample(self.inputs.sample_share("auctions"), seed=0)
+        return skew.hot_ids(self.parse(sample, ids), ids)
 
     def session_devices(self) -> DataFrame:
         return devices.session_devices(self.read("page_hits"), self.device_rules, self.scope)
@@ -57,11 +61,9 @@ class Logs:
     def win_totals(self) -> DataFrame:
         return win_totals(self.read("wins"), self.scope)
 
-    def auctions(
-        self, condition: str = "TRUE", tags: Sequence[str] = EXPERIMENT_TAGS, raw: DataFrame | None = None
-    ) -> DataFrame:
-        """The parsed auctions that meet `condition`, with `domain` and `rtt`. `raw` stands in for the log."""
-        parsed = parse_auctions(self.read("auctions") if raw is None else raw, tags).where(condition)
+    def auctions(self, condition: str = "TRUE", tags: Sequence[str] = EXPERIMENT_TAGS) -> DataFrame:
+        """The parsed auctions that meet `condition`, with `domain` and `rtt`."""
+        parsed = self.parse(self.read("auctions"), tags).where(condition)
         return self.with_domain(derive(parsed, rtt=whole_number("floors_rtt")))
 
     def with_domain(self, rows: DataFrame) -> DataFrame:
@@ -84,14 +86,14 @@ class Logs:
         parsed = parse_auctions(self.read("auctions"), COHORT_TAGS)
         return derive_once(parsed, rtt=whole_number("floors_rtt")).selectExpr("fs_session_id", "country_code", "rtt")
 
-    def experiment_sessions(self, keep_unwon: bool = False, raw: DataFrame | None = None) -> DataFrame:
-        auctions = self.with_cohort(self.auctions(IN_EXPERIMENT, raw=raw))
+    def experiment_sessions(self, keep_unwon: bool = False) -> DataFrame:
+        auctions = self.with_cohort(self.auctions(IN_EXPERIMENT))
         return sessions.session_rows(self.with_wins(auctions, self.win_totals(), keep_unwon))
 
-    def traffic_visits(self, raw: DataFrame | None = None) -> DataFrame:
+    def traffic_visits(self) -> DataFrame:
         """One row per session and cohort. A session's auctions are merged before they are shuffled to its device."""
         keys = ["fs_session_id", "country_code", "domain", "rtt"]
-        merged = aggregate(self.auctions(IN_TRAFFIC, TRAFFIC_TAGS, raw), keys, "min(ts) AS ts")
+        merged = aggregate(self.auctions(IN_TRAFFIC, TRAFFIC_TAGS), keys, "min(ts) AS ts")
         return sessions.traffic_visits(self.with_cohort(merged))
 
     def session_activity(self) -> DataFrame:

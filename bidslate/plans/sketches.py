@@ -41,11 +41,19 @@ def approx_daily_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_period_domain_sessions(spark: SparkSession, data_dir: str, *, run: Run = Run()) -> DataFrame:
-    """Estimated distinct sessions per site for weeks, months and quarters, merged from stored daily sketches."""
+    """Estimated distinct sessions per site for weeks, months and quarters, merged from stored daily sketches.
+
+    Only days that are new, or have grown since they were sketched, are parsed. A day's sketches outlive its log.
+    """
     inputs = Inputs(spark, data_dir)
+    suffixes, counts = inputs.lookup_digest(["public_suffixes"]), inputs.row_counts("auctions")
     auctions = Logs(inputs).with_domain(_identified(inputs))
     daily = aggregate(auctions, ["partition_date", "domain"], _SESSION_SKETCH).where("domain IS NOT NULL")
-    stored = Warehouse.open(spark, run).store("daily_session_sketches", daily)
+    stamps = {day: f"{suffixes}-{rows}" for day, rows in counts.items()}
+    warehouse = Warehouse.open(spark, run).stamped(lambda day: stamps[day["partition_date"]], reuse=True)
+    days = [{"partition_date": day} for day in counts]
+    warehouse.update("daily_session_sketches", daily.hint("rebalance", "partition_date"), days)
+    stored = warehouse.read("daily_session_sketches", daily.schema)
     periods = derive(
         for_each(stored, [{"granularity": name} for name in GRANULARITIES]),
         period_start=by_granularity("granularity", period_start, "partition_date"),

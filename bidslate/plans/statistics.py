@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import date, timedelta
 from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bidslate.functions import money
-from bidslate.functions.literals import is_between, translate
+from bidslate.functions.literals import is_between, is_one_of, translate
 from bidslate.operators import masks, sessions
 from bidslate.operators.relational import aggregate, union_all
 from bidslate.plans.logs import Logs
@@ -17,8 +18,8 @@ from bidslate.plans.study import Study
 from bidslate.session import concurrently
 from bidslate.settings import Run, RunWindow
 from bidslate.sources.inputs import Inputs
-from bidslate.sources.schemas import STATISTICS
-from bidslate.sources.warehouse import Partition, Warehouse, materialize
+from bidslate.sources.schemas import LOGS, STATISTICS
+from bidslate.sources.warehouse import Partition, Warehouse, scratch_folder
 
 CHUNK_DAYS = 5
 SINGLE_CHUNK_UNDER_DAYS = 10
@@ -53,27 +54,36 @@ def traffic_stats(spark: SparkSession, data_dir: str, *, run: Run = Run()) -> Da
 
 
 def backfill_session_stats(
-    spark: SparkSession, data_dir: str, *, run: Run = Run(days=190, reuse=True), chunks_per_pass: int = 20
+    spark: SparkSession, data_dir: str, *, run: Run = Run(days=190, reuse=True), chunks_per_pass: int = 4
 ) -> DataFrame:
     """Build the session, bidder and traffic tables of a long window in five-day chunks, and total them per date.
 
     A chunk sees only its own partitions and the next one, so a session that crosses an edge can count on both
     sides. Up to `chunks_per_pass` chunks share one scan of the logs, and are finished together. A stop therefore
-    loses one pass at most: run again with `reuse` and only unfinished chunks are computed. The tables are in the
-    run's `backfill` folder, which later runs can name as their `statistics`.
+    loses one pass at most: run again with `reuse`, and only the chunks that are unfinished or whose inputs have
+    changed are computed. The tables are in the run's `backfill` folder, which later runs can name as their
+    `statistics`.
     """
     inputs = Inputs(spark, data_dir)
-    warehouse = Warehouse.open(spark, run).within(f"{run.folder}/backfill")
     chunks = run.window.chunks(run.days if run.days < SINGLE_CHUNK_UNDER_DAYS else CHUNK_DAYS)
+    lookups, *counts = concurrently(
+        spark, inputs.lookup_digest, *(partial(inputs.row_counts, name, run.window) for name in LOGS)
+    )
+    rows_read = {c.last_date: sum(log.get(day, 0) for log in counts for day in c.partitions) for c in chunks}
+    warehouse = Warehouse.open(spark, run).within(f"{run.folder}/backfill")
+    warehouse = warehouse.stamped(lambda partition: f"{lookups}-{rows_read[partition['chunk_end']]}")
     pending = [
         chunk
         for chunk in chunks
         if not all(warehouse.is_reusable(name, {"chunk_end": chunk.last_date}) for name in BACKFILL_TABLES)
     ]
-    for start in range(0, len(pending), chunks_per_pass):
-        logs = ChunkedLogs(inputs, pending[start : start + chunks_per_pass])
-        partitions = [{"chunk_end": chunk.last_date} for chunk in logs.chunks]
-        _replace_in_all(warehouse, _statistics(logs, logs.is_dated_in_own_chunk), partitions)
+    # Chunks without rows cost nothing, so they all go along with the last pass.
+    *passes, last = list(batched((chunk for chunk in pending if rows_read[chunk.last_date]), chunks_per_pass)) or [()]
+    last += tuple(chunk for chunk in pending if not rows_read[chunk.last_date])
+    for together in filter(None, [*passes, last]):
+        logs = ChunkedLogs(inputs, together)
+        partitions = [{"chunk_end": chunk.last_date} for chunk in together]
+        _replace_statistics(logs, logs.is_dated_in_own_chunk, warehouse, BACKFILL_TABLES, partitions)
 
     def stored(name: str, measure: str, *columns: str) -> DataFrame:
         table = warehouse.read(name, f"date date, {measure} bigint, chunk_end date")
@@ -101,17 +111,23 @@ def refresh_recent_days(
 ) -> DataFrame:
     """Rebuild the newest days of the date-partitioned bidder and traffic tables, and total both per date.
 
-    Late rows change recent days, so these are computed again and replace what is stored; older days stay. Tables
-    that do not yet reach `first_load_days_ago` are first loaded as of that day. They are in the warehouse's `daily`
-    folder, which later runs can name as their `statistics`.
+    Late rows change recent days, so these are computed again and replace what is stored; older days stay. Older
+    days of the window that were never stored, on a first run or after missed ones, are loaded first, as of
+    `first_load_days_ago`. The tables are in the warehouse's `daily` folder, which later runs can name as their
+    `statistics`.
     """
     inputs = Inputs(spark, data_dir)
     warehouse = Warehouse.open(spark, run).within("daily")
-    first_date, loaded_through = run.window.first_date, run.window.last_date - timedelta(first_load_days_ago)
-    is_loaded = all(warehouse.is_finished(name, {"date": loaded_through}) for name in STATISTICS)
-    if first_date <= loaded_through and not is_loaded:
-        refresh_days(inputs, warehouse, RunWindow(first_date, loaded_through))
-    refresh_days(inputs, warehouse, RunWindow.before(run.processing_date, recent_days, lead_days=1))
+    recent = RunWindow.before(run.processing_date, recent_days, lead_days=1)
+
+    def is_stored(day: date) -> bool:
+        return all(warehouse.is_finished(name, {"date": day}) for name in STATISTICS)
+
+    if missing := [day for day in run.window.dates if day < recent.first_date and not is_stored(day)]:
+        as_of = max(missing[-1], run.window.last_date - timedelta(first_load_days_ago))
+        lead_days = int(is_stored(missing[0] - timedelta(1)))
+        refresh_days(inputs, warehouse, RunWindow(missing[0], as_of, lead_days), missing)
+    refresh_days(inputs, warehouse, recent, recent.dates)
 
     rows = union_all(
         warehouse.read(name, schema).selectExpr(f"'{name}' AS table_name", "*") for name, schema in STATISTICS.items()
@@ -125,11 +141,10 @@ def refresh_recent_days(
     )
 
 
-def refresh_days(inputs: Inputs, warehouse: Warehouse, window: RunWindow) -> None:
-    """Replace the window's dates, and no others, in the date-partitioned bidder and traffic tables."""
-    tables = _statistics(Logs(inputs, window), is_between("date", window.first_date, window.last_date))
-    dates = [{"date": window.first_date + timedelta(day)} for day in range(window.days)]
-    _replace_in_all(warehouse, {name: tables[name] for name in STATISTICS}, dates)
+def refresh_days(inputs: Inputs, warehouse: Warehouse, window: RunWindow, dates: Sequence[date]) -> None:
+    """Replace these dates of the window, and no others, in the date-partitioned bidder and traffic tables."""
+    partitions = [{"date": day} for day in dates]
+    _replace_statistics(Logs(inputs, window), is_one_of("date", dates), warehouse, list(STATISTICS), partitions)
 
 
 class ChunkedLogs(Logs):
@@ -144,8 +159,8 @@ class ChunkedLogs(Logs):
     def read(self, name: str) -> DataFrame:
         readers: dict[object, list[object]] = {}
         for chunk in self.chunks:
-            for day in range(chunk.days + 1):
-                readers.setdefault(chunk.first_date + timedelta(day), []).append(chunk.last_date)
+            for day in chunk.partitions:
+                readers.setdefault(day, []).append(chunk.last_date)
         is_read = " OR ".join(is_between("partition_date", c.first_partition, c.last_partition) for c in self.chunks)
         rows = self.inputs.log(name).where(is_read)
         return rows.selectExpr("*", f"explode({translate('partition_date', readers)}) AS chunk_end")
@@ -156,20 +171,21 @@ class ChunkedLogs(Logs):
         return f"date BETWEEN {chunk_start} AND chunk_end"
 
 
-def _statistics(logs: Logs, is_reported: str) -> dict[str, DataFrame]:
-    activity = materialize(logs.session_activity())
-    won = sessions.won_sessions(activity).where(is_reported)
-    visits = sessions.traffic_visits(activity, seen_at="traffic_ts", by=logs.scope).where(is_reported)
-    return {
-        "experiment_sessions": won,
-        "bidder_stats": masks.bidder_statistics(won, logs.codebook, by=logs.scope),
-        "traffic_stats": sessions.daily_traffic(visits, by=logs.scope),
-    }
-
-
-def _replace_in_all(warehouse: Warehouse, tables: dict[str, DataFrame], partitions: Sequence[Partition]) -> None:
-    writes = (
-        partial(warehouse.replace_partitions, name, rows.hint("rebalance", *partitions[0]), partitions)
-        for name, rows in tables.items()
-    )
-    concurrently(warehouse.spark, *writes)
+def _replace_statistics(
+    logs: Logs, is_reported: str, warehouse: Warehouse, names: Sequence[str], partitions: Sequence[Partition]
+) -> None:
+    """Replace the partitions in the named tables, from one scan of the logs."""
+    with scratch_folder(warehouse.spark) as scratch:
+        activity = Warehouse(warehouse.spark, scratch).store("activity", logs.session_activity())
+        won = sessions.won_sessions(activity).where(is_reported)
+        visits = sessions.traffic_visits(activity, seen_at="traffic_ts", by=logs.scope).where(is_reported)
+        tables = {
+            "experiment_sessions": won,
+            "bidder_stats": masks.bidder_statistics(won, logs.codebook, by=logs.scope),
+            "traffic_stats": sessions.daily_traffic(visits, by=logs.scope),
+        }
+        writes = (
+            partial(warehouse.replace_partitions, name, tables[name].hint("rebalance", *partitions[0]), partitions)
+            for name in names
+        )
+        concurrently(warehouse.spark, *writes)

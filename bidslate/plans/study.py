@@ -8,7 +8,7 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from bidslate.cohorts import Cadence
+from bidslate.cohorts import COHORT, COUNTRY, DAILY_HIERARCHY, Cadence
 from bidslate.functions.literals import literal, translate
 from bidslate.operators import compaction, masks, periodic, scoring, sessions
 from bidslate.operators.levels import attach_continent, with_wildcards
@@ -17,7 +17,7 @@ from bidslate.operators.sessions import dated_within
 from bidslate.plans.logs import Logs
 from bidslate.settings import Run, Scoring
 from bidslate.sources.inputs import Inputs
-from bidslate.sources.schemas import STATISTICS
+from bidslate.sources.schemas import LOGS, LOOKUPS, STATISTICS
 from bidslate.sources.warehouse import Partition, Warehouse
 
 Build = Callable[[], DataFrame]
@@ -36,6 +36,8 @@ class Study:
     and mostly read once: `experiment_sessions_with_unwon`, `bidder_stats`, `eligible_stats` and `bidder_scores`
     are stored only if named in `keep`, by jobs that publish them or read them again. `with_traffic` says that
     both sessions and traffic will be needed, and gets them from a single scan of the logs.
+
+    Every stage records the input files it was made from, and is reused only while they are the same.
     """
 
     def __init__(
@@ -46,10 +48,13 @@ class Study:
         self.window = run.window
         self.logs = Logs(Inputs(spark, data_dir), run.window)
         self.warehouse = Warehouse.open(spark, run).within(run.folder)
+        if run.warehouse:
+            inputs = self.logs.inputs.fingerprint([*LOGS, *LOOKUPS], *filter(None, [run.statistics]))
+            self.warehouse = self.warehouse.stamped(lambda _: inputs)
         is_left = self.warehouse.is_reusable
         needs_both = with_traffic and not is_left("experiment_sessions") and not is_left("traffic_stats")
-        self._shares_scan = needs_both or is_left("session_activity")
-        self._keep = frozenset(keep)
+        self._shares_scan = not run.score_unwon and (needs_both or is_left("session_activity"))
+        self._keep = {*keep, "experiment_sessions_with_unwon"} if run.score_unwon else set(keep)
         self._stages: dict[str, DataFrame] = {}
 
     @cached_property
@@ -71,6 +76,10 @@ class Study:
 
         return self._optional("experiment_sessions_with_unwon", build)
 
+    @property
+    def scored_sessions(self) -> DataFrame:
+        return self.sessions_with_unwon if self.run.score_unwon else self.sessions
+
     def session_totals(self) -> DataFrame:
         """One row per experiment session, won or not, with the distinct bidders it called on each side."""
         totals = sessions.session_totals(self.sessions_with_unwon)
@@ -87,7 +96,7 @@ class Study:
     def bidder_stats(self) -> DataFrame:
         if self.run.statistics:
             return masks.with_revenue(self._given("bidder_stats"))
-        return self._optional("bidder_stats", lambda: masks.bidder_statistics(self.sessions, self.logs.codebook))
+        return self._optional("bidder_stats", lambda: masks.bidder_statistics(self.scored_sessions, self.logs.codebook))
 
     @cached_property
     def eligible_stats(self) -> DataFrame:
@@ -95,7 +104,7 @@ class Study:
 
     def prepare(self) -> list[DataFrame]:
         """Build the stages that scores, traffic and periodic configs share, so that those can run side by side."""
-        return [self.eligible_stats] if self.run.statistics else [self.sessions, self.eligible_stats]
+        return [self.eligible_stats] if self.run.statistics else [self.scored_sessions, self.eligible_stats]
 
     def eligible(self, stats: DataFrame) -> DataFrame:
         """The part of some bidder statistics that is scored, with continents."""
@@ -108,8 +117,14 @@ class Study:
 
         return self._optional("bidder_scores", build, score_partitions(settings), redo)
 
+    def level_scores(self, setting: Scoring, level: int) -> DataFrame:
+        """The scores of a single level, without computing the others."""
+        moments = scoring.hierarchy_moments(self._eligible_by(DAILY_HIERARCHY[level]), [DAILY_HIERARCHY[level]])
+        return scoring.score_bidders(self._rated([setting], derive(moments, config_level=literal(level))))
+
     def nested_scores(self, settings: Sequence[Scoring], redo: bool = False) -> DataFrame:
-        return self._stored("nested_scores", lambda: self._nest(settings, redo), score_partitions(settings), redo)
+        partitions = score_partitions(settings)
+        return self._stored("nested_scores", lambda: self._nest(settings, redo), partitions, redo, "config_level")
 
     def configs(self, settings: Sequence[Scoring], bidder_count: int) -> DataFrame:
         def build() -> DataFrame:
@@ -125,10 +140,11 @@ class Study:
         return self._stored("compact_configs", build, score_partitions(settings, bidder_count=bidder_count))
 
     def top_cohorts(self, cadences: Sequence[Cadence]) -> DataFrame:
-        return periodic.top_cohorts(self.eligible_stats, attach_continent(self.traffic, self.country_map), cadences)
+        eligible = self._eligible_by({name for cadence in cadences for used in cadence.hierarchy for name in used})
+        return periodic.top_cohorts(eligible, attach_continent(self.traffic, self.country_map), cadences)
 
     def periodic_configs(self, cadences: Sequence[Cadence], bidder_count: int, redo: bool = False) -> DataFrame:
-        caps = {cadence.granularity: "-".join(map(str, cadence.caps)) for cadence in cadences}
+        caps = {cadence.granularity: cadence.label for cadence in cadences}
 
         def build() -> DataFrame:
             configs = periodic.periodic_configs(self.top_cohorts(cadences), bidder_count)
@@ -155,9 +171,18 @@ class Study:
             raise FileNotFoundError(tables.path(name))
         return dated_within(tables.read(name, STATISTICS[name]), self.window)
 
-    def _rated(self, settings: Sequence[Scoring]) -> DataFrame:
+    def _eligible_by(self, dimensions: Collection[str]) -> DataFrame:
+        """`eligible_stats`. Unless those are stored anyway, other dimensions are pooled before masks are decoded."""
+        if self.run.statistics or any(self._is_kept(name, None) for name in ("bidder_stats", "eligible_stats")):
+            return self.eligible_stats
+        unused = dict.fromkeys(set(COHORT) - {COUNTRY, *dimensions}, "string(NULL)")
+        return self.eligible(masks.bidder_statistics(derive(self.scored_sessions, **unused), self.logs.codebook))
+
+    def _rated(self, settings: Sequence[Scoring], moments: DataFrame | None = None) -> DataFrame:
+        if moments is None:
+            moments = scoring.hierarchy_moments(self.eligible_stats)
         first_date = self._first_date() if any(setting.days_smoothing > 1 for setting in settings) else None
-        return scoring.rate_bidders(scoring.hierarchy_moments(self.eligible_stats), settings, first_date)
+        return scoring.rate_bidders(moments, settings, first_date)
 
     def _nest(self, settings: Sequence[Scoring], redo: bool = False) -> DataFrame:
         has_scores = self._is_kept("bidder_scores", score_partitions(settings))
@@ -165,16 +190,19 @@ class Study:
 
     def _first_date(self) -> Column:
         """The earliest date in the bidder statistics. Any session with a mask adds to those."""
-        rows = self.bidder_stats if self.run.statistics else self.sessions.where("fs_clientservermask != ''")
+        rows = self.bidder_stats if self.run.statistics else self.scored_sessions.where("fs_clientservermask != ''")
         return rows.selectExpr("min(date)").scalar()
 
-    def _stored(self, name: str, build: Build, partitions: Partitions = None, redo: bool = False) -> DataFrame:
+    def _stored(
+        self, name: str, build: Build, partitions: Partitions = None, redo: bool = False, split_by: str | None = None
+    ) -> DataFrame:
         address = f"{name} {partitions}"
         if address not in self._stages:
             if partitions is None and self.warehouse.is_reusable(name):
                 self._stages[address] = self.warehouse.read_finished(name)
             else:
-                self._stages[address] = self.warehouse.store(name, build(), partitions, partitions if redo else ())
+                redone = partitions if redo else ()
+                self._stages[address] = self.warehouse.store(name, build(), partitions, redone, split_by)
         return self._stages[address]
 
     def _optional(self, name: str, build: Build, partitions: Partitions = None, redo: bool = False) -> DataFrame:

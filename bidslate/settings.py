@@ -8,7 +8,7 @@ from dataclasses import dataclass, fields
 from datetime import date, timedelta
 from typing import NamedTuple
 
-from bidslate.cohorts import CADENCES, DAILY_HIERARCHY
+from bidslate.cohorts import CADENCES, DAILY_HIERARCHY, Cadence
 
 BIDDER_COUNT = 10
 SMOOTHINGS = (1, 7)
@@ -60,6 +60,14 @@ class RunWindow:
     def last_partition(self) -> date:
         return self.last_date + timedelta(1)
 
+    @property
+    def dates(self) -> list[date]:
+        return [self.first_date + timedelta(day) for day in range(self.days)]
+
+    @property
+    def partitions(self) -> list[date]:
+        return RunWindow(self.first_partition, self.last_partition).dates
+
     def chunks(self, chunk_days: int) -> list[RunWindow]:
         """Consecutive windows that cover this one, newest first. The oldest may be shorter."""
         ends = [self.last_date - timedelta(back) for back in range(0, self.days, chunk_days)]
@@ -75,11 +83,12 @@ class Run:
         days: How many dates to report.
         warehouse: Folder for the job's tables. Without one they go to a temporary folder under
             `spark.checkpoint.dir`, which lasts as long as the Spark application.
-        reuse: Keep tables that an earlier run with the same parameters finished, instead of replacing them.
-            This is how a stopped job resumes; it assumes that the inputs have not changed.
+        reuse: Keep tables that an earlier run with the same parameters and input files finished, instead of
+            replacing them. This is how a stopped job resumes.
         statistics: Folder of `bidder_stats` and `traffic_stats` tables, as a backfill or refresh leaves them.
             Scoring and backtests then start from those instead of from the raw logs.
         excluded_bidders: Bidders that are never ranked or chosen.
+        score_unwon: Score bidders on all experiment sessions, including those in which nobody won an auction.
     """
 
     processing_date: date = date(2024, 10, 10)
@@ -88,17 +97,27 @@ class Run:
     reuse: bool = False
     statistics: str | None = None
     excluded_bidders: tuple[str, ...] = EXCLUDED_BIDDERS
+    score_unwon: bool = False
+
+    def __post_init__(self) -> None:
+        if self.score_unwon and self.statistics:
+            raise ValueError("stored statistics hold won sessions only, so score_unwon needs the raw logs")
 
     @property
     def window(self) -> RunWindow:
         return RunWindow.before(self.processing_date, self.days)
 
+    @property
+    def variant(self) -> str:
+        """Tells apart runs with other lengths, exclusions or sources, whatever their date."""
+        sources = (sorted(self.excluded_bidders), self.statistics)
+        suffix = "" if sources == (sorted(EXCLUDED_BIDDERS), None) else f"_{zlib.crc32(repr(sources).encode()):08x}"
+        return f"{self.days}d{suffix}{'_unwon' if self.score_unwon else ''}"
+
     @property
     def folder(self) -> str:
-        """Where in the warehouse the run's tables go. Runs with other days, exclusions or sources stay apart."""
-        variant = (sorted(self.excluded_bidders), self.statistics)
-        suffix = "" if variant == (sorted(EXCLUDED_BIDDERS), None) else f"_{zlib.crc32(repr(variant).encode()):08x}"
-        return f"{self.processing_date}_{self.days}d{suffix}"
+        """Where in the warehouse the run's tables go."""
+        return f"{self.processing_date}_{self.variant}"
 
 
 class Thresholds(NamedTuple):
@@ -138,10 +157,19 @@ class Scoring:
     def thresholds(self) -> Thresholds:
         return Thresholds(self.cohort_threshold, self.bidder_threshold)
 
+    @property
+    def label(self) -> str:
+        return f"{self.thresholds.label}_smooth{self.days_smoothing}"
+
 
 SCORING_KEY = tuple(field.name for field in fields(Scoring))
 
 
+def export_name(name: str, *settings: int | Thresholds | Scoring | Cadence) -> str:
+    """A name that spells out bidder counts, thresholds, smoothings and caps, so that other runs' exports stay."""
+    return "_".join([name, *(f"k{each}" if isinstance(each, int) else each.label for each in settings)])
+
+
 def scoring_grid(thresholds: Iterable[Thresholds], smoothings: Iterable[int]) -> list[Scoring]:
     """Every distinct combination of a threshold pair and a smoothing."""
     smoothings = list(smoothings)
@@ -160,6 +188,7 @@ class Strategy:
         lag: Days between a config and the traffic it serves. 0 is hindsight.
         bidder_count: How many bidders a config holds at most.
         max_level: The highest level whose configs are used.
+        caps: For a periodic policy, how many cohorts of each level get a config, if not the standard numbers.
     """
 
     policy: str = "daily"
@@ -167,6 +196,7 @@ class Strategy:
     lag: int = 1
     bidder_count: int = BIDDER_COUNT
     max_level: int = len(DAILY_HIERARCHY) - 1
+    caps: tuple[int, ...] = ()
 
     def __post_init__(self) -> None:
         require_known("policy", [self.policy], DAILY_POLICIES + PERIODIC_POLICIES)
@@ -177,6 +207,11 @@ class Strategy:
     def is_periodic(self) -> bool:
         return self.policy in PERIODIC_POLICIES
 
+    @property
+    def cadence(self) -> Cadence:
+        standard = CADENCES[self.policy]
+        return standard.with_caps(self.caps or standard.caps)
+
     @property
     def top_level(self) -> int:
         return min(self.max_level, 1) if self.policy == "coarse" else self.max_level
@@ -191,8 +226,8 @@ class Strategy:
         """Identifies the configs this strategy looks up. Strategies that differ only in lag share them."""
         label = f"{self.policy}_k{self.bidder_count}"
         if self.is_periodic:
-            return label
-        return f"{label}_{self.scoring.thresholds.label}_smooth{self.scoring.days_smoothing}_level{self.top_level}"
+            return label if self.cadence == CADENCES[self.policy] else f"{label}_caps{self.cadence.label}"
+        return f"{label}_{self.scoring.label}_level{self.top_level}"
 
     @property
     def key(self) -> str:

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import closing
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
-def some_input_files(frame: DataFrame, count: int) -> list[str]:
-    """Up to `count` of the files behind a frame. Unlike `inputFiles`, it does not fetch every name from the JVM."""
-    files = frame._jdf.inputFiles()
-    return [unquote(files[index]) for index in range(0, len(files), len(files) // count + 1)]
+def fingerprint(spark: SparkSession, locations: Sequence[str]) -> str:
+    """A hash of the names, sizes and times of all files at or under the locations. No file is opened."""
+    present = [location for location in locations if Files(spark, location).exists(location)]
+    if not present:
+        return "none"
+    listing = spark.read.load(present, "binaryFile", recursiveFileLookup=True)
+    return listing.selectExpr("coalesce(hex(bit_xor(xxhash64(path, length, modificationTime))), 'none')").first()[0]
 
 
 class Files:

@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bidslate.functions.literals import is_between
+from bidslate.operators.relational import union_all
 from bidslate.session import SKEW_SETTINGS, apply_defaults
 from bidslate.settings import RunWindow
-from bidslate.sources.files import Files, some_input_files
+from bidslate.sources.files import Files, fingerprint
 from bidslate.sources.schemas import LOGS, LOOKUPS
 
 MAX_BROADCAST_FILE_BYTES = 4 * 2**20
-SMALL_LOG_BYTES = 16 * 2**20
-SAMPLE_BYTES = 2**20
-SAMPLE_FILES = 16
+SAMPLE_BYTES = 2**18
+MIN_SAMPLE_SHARE = 0.001
 
 
 class SchemaMismatch(ValueError):
@@ -29,6 +32,10 @@ def in_partitions(log: DataFrame, window: RunWindow | None) -> DataFrame:
     return log.where(is_between("partition_date", window.first_partition, window.last_partition))
 
 
+def count_by_day(log: DataFrame) -> dict[date, int]:
+    return dict(log.groupBy("partition_date").count().collect())
+
+
 class Inputs:
     """Reads the inputs with their declared schemas."""
 
@@ -57,33 +64,48 @@ class Inputs:
             raise SchemaMismatch(f"{name}: " + "; ".join(faults))
         return self.log(name)
 
-    def sample(self, name: str) -> DataFrame | None:
-        """About `SAMPLE_BYTES` of rows from files all over the log, or None if it is too small to need spreading."""
-        picked = some_input_files(self.log(name), SAMPLE_FILES)
-        size = sum(map(self._files.size_in_bytes, picked))
-        if size <= SMALL_LOG_BYTES and self._files.size_in_bytes(self._path(name)) <= SMALL_LOG_BYTES:
-            return None
-        return self.spark.read.schema(LOGS[name]).parquet(*picked).sample(min(1.0, SAMPLE_BYTES / size), seed=0)
+    def sample_share(self, name: str) -> float:
+        """The share of a log's rows, or of any window of them, that is enough to tell its frequent ids."""
+        return min(1.0, max(MIN_SAMPLE_SHARE, SAMPLE_BYTES / (self._files.size_in_bytes(self._path(name)) + 1)))
+
+    def row_counts(self, name: str, window: RunWindow | None = None) -> dict[date, int]:
+        """Logs only grow, so a day has changed exactly if its count has. No column but the day is read."""
+        return count_by_day(self.log(name, window))
 
-    def stream(self, name: str, files_per_batch: int, window: RunWindow | None = None) -> DataFrame:
+    def fingerprint(self, names: Iterable[str], *other_folders: str) -> str:
+        """A word that changes whenever a file of the named inputs, or in the other folders, does."""
+        return fingerprint(self.spark, [*map(self._path, names), *other_folders])
+
+    def lookup_digest(self, names: Iterable[str] = LOOKUPS) -> str:
+        """A word that changes whenever a row of the named lookups does, but not if they are merely delivered again."""
+        rows = union_all(
+            self._read_lookup(name).selectExpr(f"xxhash64('{name}', to_json(struct(*))) AS row_hash")
+            for name in names
+            if self._files.exists(self._path(name))
+        )
+        return str(rows.selectExpr("sum(CAST(row_hash AS decimal(38)))").first()[0])
+
+    def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """The log as a stream of the files that appear in it."""
         path = self._path(name)
         if self._files.is_file(path):
             # A file stream takes a folder or a pattern, so a lone file is named by a pattern that only it matches.
             path = f"{self._data_dir}/{{{name}}}.parquet"
         reader = self.spark.readStream.schema(LOGS[name]).option("maxFilesPerTrigger", files_per_batch)
-        return in_partitions(reader.parquet(path), window)
+        return reader.parquet(path)
 
     def lookup(self, name: str) -> DataFrame:
         """A lookup, marked for broadcast if its files are small. A larger one is joined by shuffle like any table.
 
         A small lookup is also read as one partition, so that preparing it for a join needs no shuffle.
         """
-        path = self._path(name)
-        lookup = self.spark.read.schema(LOOKUPS[name]).parquet(path)
-        if self._files.size_in_bytes(path) > MAX_BROADCAST_FILE_BYTES:
+        lookup = self._read_lookup(name)
+        if self._files.size_in_bytes(self._path(name)) > MAX_BROADCAST_FILE_BYTES:
             return lookup
         return F.broadcast(lookup.coalesce(1))
 
+    def _read_lookup(self, name: str) -> DataFrame:
+        return self.spark.read.schema(LOOKUPS[name]).parquet(self._path(name))
+
     def _path(self, name: str) -> str:
         return f"{self._data_dir}/{name}.parquet"

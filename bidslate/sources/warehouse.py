@@ -5,9 +5,10 @@ Writing a stage cuts its lineage in a way that survives lost executors, and give
 
 from __future__ import annotations
 
+import json
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,10 +19,14 @@ from bidslate.settings import Run
 from bidslate.sources.files import Files
 
 FINISHED_MARKER = "_SUCCESS"
+STAMP_FILE = "_INPUTS"
 
 # Column names and values that name one folder of a partitioned table. Values are numbers, dates or plain words.
 Partition = Mapping[str, object]
 
+# A word that stands for the inputs of a table's partition, or of a whole table, and changes when they do.
+Stamp = Callable[[Partition | None], str]
+
 
 def temporary_folder(spark: SparkSession) -> str:
     """A new folder under the cluster's shared checkpoint folder, kept until the application ends."""
@@ -49,12 +54,13 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 class Warehouse:
-    """A folder of named tables. With `reuse`, `store` keeps what an earlier run finished."""
+    """A folder of named tables. With `reuse`, `store` keeps what an earlier run finished under the same `stamp`."""
 
-    def __init__(self, spark: SparkSession, root: str, reuse: bool = False):
+    def __init__(self, spark: SparkSession, root: str, reuse: bool = False, stamp: Stamp | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.reuse = reuse
+        self._stamp = stamp
         self._files = Files(spark, self.root)
 
     @classmethod
@@ -62,7 +68,11 @@ class Warehouse:
         return cls(spark, run.warehouse or temporary_folder(spark), run.reuse)
 
     def within(self, folder: str) -> Warehouse:
-        return Warehouse(self.spark, self.path(folder), self.reuse)
+        return Warehouse(self.spark, self.path(folder), self.reuse, self._stamp)
+
+    def stamped(self, stamp: Stamp, reuse: bool = False) -> Warehouse:
+        """The same folder, recording with each table which inputs it was made from. `reuse` turns reuse on."""
+        return Warehouse(self.spark, self.root, self.reuse or reuse, stamp)
 
     def path(self, name: str, partition: Partition | None = None) -> str:
         return "/".join([self.root, name, *(f"{column}={value}" for column, value in (partition or {}).items())])
@@ -74,7 +84,7 @@ class Warehouse:
         return self._files.exists(f"{self.path(name, partition)}/{FINISHED_MARKER}")
 
     def is_reusable(self, name: str, partition: Partition | None = None) -> bool:
-        return self.reuse and self.is_finished(name, partition)
+        return self.reuse and (self._has_stamp if self._stamp else self.is_finished)(name, partition)
 
     def partition_values(self, name: str) -> list[str]:
         """The values of a table's first partition column, as its folder names spell them."""
@@ -99,22 +109,34 @@ class Warehouse:
         frame: DataFrame,
         partitions: Sequence[Partition] | None = None,
         redo: Sequence[Partition] = (),
+        split_by: str | None = None,
     ) -> DataFrame:
-        """Create or replace a table, or only the given partitions of it, and read back what was stored.
+        """Create or replace a table, or `update` only the given partitions of it, and read back what was stored."""
+        if partitions is not None:
+            self.update(name, frame, partitions, redo, split_by)
+        elif not self.is_reusable(name):
+            self.replace(name, frame)
+        return self.read(name, frame.schema, partitions)
+
+    def update(
+        self,
+        name: str,
+        frame: DataFrame,
+        partitions: Sequence[Partition],
+        redo: Sequence[Partition] = (),
+        split_by: str | None = None,
+    ) -> None:
+        """Replace those of the partitions that are in `redo` or cannot be reused.
 
-        Partitions in `redo` are replaced even where finished ones would be reused.
+        Each partition gets a folder per value of `split_by`, so that readers of some values skip the others.
         """
-        if partitions is None:
-            if not self.is_reusable(name):
-                self.replace(name, frame)
-        elif pending := [each for each in partitions if each in redo or not self.is_reusable(name, each)]:
-            self.replace_partitions(name, frame, pending)
-        return self.read(name, frame.schema, partitions)
+        if pending := [each for each in partitions if each in redo or not self.is_reusable(name, each)]:
+            self.replace_partitions(name, frame, pending, split_by)
 
     def replace(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> None:
         writer = frame.write.option("partitionOverwriteMode", "static")
         writer.parquet(self.path(name), mode="overwrite", partitionBy=list(partition_by) or None)
-        self._mark_finished(self.path(name))
+        self._mark_finished(name)
 
     def publish(self, name: str, frame: DataFrame) -> DataFrame:
         """Create or replace a table even in a run that reuses, and read it back."""
@@ -124,20 +146,36 @@ class Warehouse:
     def append(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> None:
         frame.write.parquet(self.path(name), mode="append", partitionBy=list(partition_by) or None)
 
-    def replace_partitions(self, name: str, frame: DataFrame, partitions: Sequence[Partition]) -> None:
+    def replace_partitions(
+        self, name: str, frame: DataFrame, partitions: Sequence[Partition], split_by: str | None = None
+    ) -> None:
         """Make the given partitions hold exactly the frame's rows for them, in one pass, and mark them finished.
 
-        Spark's dynamic overwrite leaves a partition alone if it gets no rows, so those are emptied afterwards.
+        Spark's dynamic overwrite leaves a folder alone if it gets no rows, so those are emptied afterwards.
         """
         columns = list(partitions[0])
         folders = [self.path(name, each) for each in partitions]
+        if split_by:
+            columns.append(split_by)
+            folders = [f"{folder}/{part}" for folder in folders for part in self._files.names(folder)]
         old_files = {folder: next(self._files.names(folder), None) for folder in folders}
+        for each in partitions:
+            self._clear_stamp(name, each)
         writer = frame.where(_in_any(partitions)).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path(name), mode="overwrite", partitionBy=columns)
         for folder, old_file in old_files.items():
             if old_file and self._files.exists(f"{folder}/{old_file}"):
                 frame.drop(*columns).limit(0).write.parquet(folder, mode="overwrite")
-            self._mark_finished(folder)
+        for each in partitions:
+            self._mark_finished(name, each)
+
+    def write_note(self, name: str, partition: Partition, note: Mapping[str, object]) -> None:
+        """Store a few values as JSON, in a folder that counts as finished only once they are whole."""
+        self._files.write_bytes(f"{self.path(name, partition)}/note.json", json.dumps(note).encode())
+        self._mark_finished(name, partition)
+
+    def read_note(self, name: str, partition: Partition) -> dict[str, object]:
+        return json.loads(self._files.read_bytes(f"{self.path(name, partition)}/note.json"))
 
     def export_csv(self, name: str, frame: DataFrame, order_by: Sequence[str]) -> DataFrame:
         """Create or replace a sorted CSV export with a header, and read it back with the frame's schema."""
@@ -147,9 +185,23 @@ class Warehouse:
         )
         return self.spark.read.csv(path, schema=frame.schema, header=True)
 
-    def _mark_finished(self, folder: str) -> None:
+    def _mark_finished(self, name: str, partition: Partition | None = None) -> None:
         """Spark marks no single partitions, and some clusters turn its marker off altogether."""
-        self._files.touch(f"{folder}/{FINISHED_MARKER}")
+        self._files.touch(f"{self.path(name, partition)}/{FINISHED_MARKER}")
+        if self._stamp:
+            self._files.write_bytes(self._stamp_file(name, partition), self._stamp(partition).encode())
+
+    def _has_stamp(self, name: str, partition: Partition | None) -> bool:
+        file = self._stamp_file(name, partition)
+        return self._files.exists(file) and self._files.read_bytes(file).decode() == self._stamp(partition)
+
+    def _clear_stamp(self, name: str, partition: Partition) -> None:
+        """If the rewrite stops halfway, the partition must not pass for what it was before."""
+        if self._stamp and self._files.exists(file := self._stamp_file(name, partition)):
+            self._files.write_bytes(file, b"")
+
+    def _stamp_file(self, name: str, partition: Partition | None) -> str:
+        return f"{self.path(name, partition)}/{STAMP_FILE}"
 
 
 def _unused_shared_path(spark: SparkSession) -> str:

@@ -98,6 +98,17 @@ def write_inputs(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str:
     return str(folder)
 
 
+def won_sessions(visits: Iterable[tuple[date, str, int]], mask: str = "222") -> dict[str, list[tuple]]:
+    """Plain logs with one experiment session for each day, winner and revenue."""
+    logs: dict[str, list[tuple]] = {"auctions": [], "wins": []}
+    for number, (day, winner, revenue) in enumerate(visits):
+        tags = [f"fs_auction_id=a{number}", f"fs_session_id=s{number}", f"fs_clientservermask={mask}"]
+        tags += ["fs_testgroup=experiment", "floors_rtt=1"]
+        logs["auctions"].append((epoch_millis(day), "top", "US", "a.example", tags, day))
+        logs["wins"].append((f"a{number}", "top", winner, revenue * 10**7, day))
+    return logs
+
+
 def awkward_rows(sessions: int = 1800) -> dict[str, list[tuple]]:
     """The three logs."""
     rng = random.Random(7)

@@ -3,11 +3,24 @@ from datetime import date
 import pytest
 
 from bidslate import Run, RunWindow, Scoring, Strategy, Thresholds, cli
-from bidslate.cohorts import WEEK
+from bidslate.cohorts import DAILY_HIERARCHY, MONTH, QUARTER, WEEK
 from bidslate.plans import backtests
 from bidslate.session import apply_defaults
 
 
+def test_the_constants_that_jobs_share_with_their_sql_are_the_agreed_ones():
+    country, device, rtt = ("geo_continent", "country_code"), ("device_category",), ("rtt_category",)
+    broad, site = ((), country[:1], country), (*country, "domain")
+    by_device = (country + device, country + device + rtt)
+    assert DAILY_HIERARCHY == (*broad, *by_device, site, site + device, site + device + rtt)
+    assert WEEK.hierarchy == (*broad, ("domain",))
+    assert MONTH.hierarchy == QUARTER.hierarchy == (*broad, country + device, ("domain",), site)
+    assert WEEK.caps == (10, 10, 5, 10)
+    assert (MONTH.caps, QUARTER.caps) == ((10, 10, 30, 30, 100, 100), (10, 10, 50, 50, 200, 200))
+    assert set(Run().excluded_bidders) == {"quorvane", "preHouseDeal", "marnoq", "ombrask", "thrennix"}
+    assert Strategy() == Strategy("daily", Scoring(100, 2, 1), lag=1, bidder_count=10)
+
+
 def test_a_window_reads_one_partition_past_its_last_date():
     window = RunWindow.before(date(2024, 10, 10), 5, lead_days=1)
     assert (window.first_date, window.last_date) == (date(2024, 10, 5), date(2024, 10, 9))

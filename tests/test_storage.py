@@ -9,13 +9,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from bidslate import Run, Thresholds
-from bidslate.plans import assignments, backtests, configs, ingest, statistics
+from bidslate import Run, Scoring, Thresholds
+from bidslate.plans import assignments, backtests, configs, ingest, sketches, statistics, statistics_sql
 from bidslate.sources.inputs import SchemaMismatch
 from bidslate.sources.upserts import UpsertTable
 from bidslate.sources.warehouse import Warehouse, temporary_folder
-from tests.awkward_logs import LOOKUP_ROWS, write_inputs, write_table
-from tests.compare import assert_same_rows
+from tests.awkward_logs import LOOKUP_ROWS, won_sessions, write_inputs, write_table
+from tests.compare import assert_matches_sql, assert_same_rows
 
 
 def data_files(folder: Path, pattern: str = "") -> set[Path]:
@@ -35,13 +35,19 @@ def test_replacing_partitions_empties_those_without_rows_and_spares_the_rest(spa
     assert sorted(stored.collect()) == [("new", 1), ("newer", 3), ("newer", 4)]
 
 
+def test_a_split_partition_loses_the_parts_that_get_no_rows(spark, table, tmp_path):
+    warehouse, schema, parts = Warehouse(spark, tmp_path), "value string, part bigint, level bigint", [{"part": 1}]
+    warehouse.store("t", table(schema, ("old", 1, 0), ("old", 1, 1)), parts, split_by="level")
+    assert warehouse.store("t", table(schema, ("new", 1, 1)), parts, split_by="level").collect() == [("new", 1, 1)]
+
+
 def test_upserts_survive_replays_snapshots_and_unfinished_commits(spark, table, tmp_path):
     schema = "key string, value bigint"
     stored = UpsertTable(Warehouse(spark, tmp_path), "t", schema, ["key"], snapshot_every=2)
     assert stored.read().collect() == []
     stored.commit(0, table(schema, ("a", 1), ("b", 1), (None, 1)))
-    for _ in range(2):
-        stored.commit(1, table(schema, ("a", 0), (None, 2)), deleted="value = 0")
+    for attempt in (7, 2):
+        stored.commit(1, table(schema, ("a", 0), (None, attempt)), deleted="value = 0")
     stored.commit(2, table(schema, ("b", 3)))
     unfinished = tmp_path / "t" / "changes" / "version=3"
     unfinished.mkdir()
@@ -82,23 +88,37 @@ def test_landing_appends_only_new_partitions_and_can_serve_as_input(spark, tmp_p
     assert ingest.session_devices(spark, str(landed)).collect() == [("s", "", None, "other")]
 
 
+def test_landing_replaces_the_days_that_grew_and_no_others(spark, tmp_path):
+    hits = [("s", "", None, date(2024, 10, day)) for day in (3, 4, 6)]
+    data_dir, run = write_inputs(tmp_path / "data", {"page_hits": hits}), Run(warehouse=str(tmp_path / "landed"))
+    ingest.land_partitioned_logs(spark, data_dir, run=run)
+    unchanged = data_files(tmp_path, "partition_date=2024-10-04")
+    write_table(Path(data_dir, "page_hits.parquet"), "page_hits", [*hits, hits[0], *[hits[2]] * 9])
+    report = ingest.land_partitioned_logs(spark, data_dir, run=run)
+    assert {row.partition_date.day: row.row_count for row in report.collect()} == {3: 2, 4: 1, 6: 10}
+    assert unchanged and data_files(tmp_path, "partition_date=2024-10-04") == unchanged
+    everything = data_files(tmp_path)
+    ingest.land_partitioned_logs(spark, data_dir, run=run)
+    assert data_files(tmp_path) == everything
+
+
 def test_a_stopped_backfill_resumes_without_redoing_finished_chunks(spark, awkward_dir, tmp_path, monkeypatch):
-    run = Run(days=10, warehouse=str(tmp_path), reuse=True)
+    run = Run(days=190, warehouse=str(tmp_path), reuse=True)
     write = Warehouse.replace_partitions
 
     def stop_in_older_chunk(self, name, frame, partitions):
-        if name == "traffic_stats" and partitions == [{"chunk_end": date(2024, 10, 4)}]:
+        if name == "traffic_stats" and {"chunk_end": date(2024, 8, 30)} in partitions:
             raise OSError("stopped")
         write(self, name, frame, partitions)
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
         patch.setattr(Warehouse, "replace_partitions", stop_in_older_chunk)
-        statistics.backfill_session_stats(spark, awkward_dir, run=run, chunks_per_pass=1)
+        statistics.backfill_session_stats(spark, awkward_dir, run=run)
     finished = data_files(tmp_path, "chunk_end=2024-10-09")
 
-    resumed = statistics.backfill_session_stats(spark, awkward_dir, run=run).collect()
+    resumed = statistics.backfill_session_stats(spark, awkward_dir, run=run)
     assert finished and data_files(tmp_path, "chunk_end=2024-10-09") == finished
-    assert_same_rows(resumed, statistics.backfill_session_stats(spark, awkward_dir, run=Run(days=10)).collect())
+    assert_matches_sql(resumed, awkward_dir, statistics_sql.BACKFILLED_TOTALS)
 
 
 def test_a_short_backfill_is_one_chunk_and_feeds_later_runs(spark, awkward_dir, empty_dir, tmp_path):
@@ -121,6 +141,56 @@ def test_a_refresh_replaces_recent_days_only(spark, awkward_dir, empty_dir, tmp_
     assert older and data_files(tmp_path, "date=2024-10-04") == older
 
 
+def test_a_refresh_loads_missed_days_and_leaves_stored_ones_alone(spark, tmp_path):
+    visits = [(date(2024, 10, day), "ash", 1) for day in range(1, 17)]
+
+    def refresh(day: int) -> dict[int, int]:
+        run = Run(date(2024, 10, day), days=9, warehouse=str(tmp_path / "tables"))
+        data_dir = write_inputs(tmp_path / "data", won_sessions(visits))
+        totals = statistics.refresh_recent_days(spark, data_dir, run=run, recent_days=1)
+        return {row.date.day: row.session_count for row in totals.where("table_name = 'traffic_stats'").collect()}
+
+    assert refresh(10) == dict.fromkeys(range(1, 10), 1)
+    stored = data_files(tmp_path, "date=")
+    visits.append((date(2024, 10, 8), "ash", 1))
+    assert refresh(16) == dict.fromkeys(range(1, 16), 1)
+    assert stored < data_files(tmp_path, "date=")
+
+
+def test_only_new_and_grown_days_are_sketched(spark, tmp_path):
+    visits = [(date(2024, 10, day), "ash", 1) for day in (1, 2)]
+
+    def month() -> tuple[int, int]:
+        data_dir, run = write_inputs(tmp_path / "data", won_sessions(visits)), Run(warehouse=str(tmp_path / "tables"))
+        estimates = sketches.approx_period_domain_sessions(spark, data_dir, run=run)
+        return estimates.where("granularity = 'month'").select("active_days", "session_estimate").first()
+
+    assert month() == (2, 2)
+    first_day = data_files(tmp_path, "partition_date=2024-10-01")
+    visits += [(date(2024, 10, day), "ash", 1) for day in (2, 3)]
+    assert month() == (3, 4)
+    assert first_day and data_files(tmp_path, "partition_date=2024-10-01") == first_day
+
+
+def test_a_cold_study_earns_what_hand_gives_and_follows_its_inputs_and_parameters(spark, tmp_path):
+    """Day one makes `birch` the best bidder. On day two it earns 3 of the 3 + 5 that two sessions bring."""
+    one, two = date(2024, 10, 7), date(2024, 10, 8)
+    visits = [(one, "birch", 2), (one, "Ash", 1), (two, "birch", 3), (two, "Ash", 5)]
+    data_dir = write_inputs(tmp_path / "data", won_sessions(visits))
+    run = Run(warehouse=str(tmp_path / "t"), reuse=True)
+
+    def revenue(bidder_count: int) -> list[float]:
+        options = {"scoring": Scoring(0, 0), "actuals": Thresholds(0, 0), "rivals": ["coarse"]}
+        uplift = backtests.compare_strategies(spark, data_dir, run=run, bidder_count=bidder_count, **options)
+        return [row.total_revenue for row in uplift.collect()]
+
+    assert revenue(1) == pytest.approx([3, 3])
+    assert revenue(2) == pytest.approx([8, 8])
+    assert len(list(tmp_path.glob("t/*/strategy_uplift_k[12]_*.csv"))) == 2
+    write_inputs(tmp_path / "data", won_sessions([*visits, (two, "birch", 4)]))
+    assert revenue(1) == pytest.approx([7, 7])
+
+
 def test_publishing_skips_long_smoothings_and_spares_other_settings(spark, awkward_dir, tmp_path):
     run = Run(days=3, warehouse=str(tmp_path))
     assert {row.days_smoothing for row in configs.publish_daily_configs(spark, awkward_dir, run=run).collect()} == {1}
