@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from bidslate.operators.relational import derive, join_null_safe, over, union_all
+from bidslate.operators.skew import never_broadcast
+from bidslate.sources.keys import KeySet
 from bidslate.sources.warehouse import Warehouse
 
 SNAPSHOT_EVERY = 16
@@ -34,8 +36,11 @@ class UpsertTable:
     def commit(self, version: int, rows: DataFrame, deleted: str = "FALSE") -> None:
         """Insert or update `rows`, which are unique on the keys, and delete those that meet `deleted`."""
         self._write("changes", version, rows, deleted)
-        if len(self._parts(version + 1)["changes"]) >= self._snapshot_every:
-            self._write("snapshots", version, self.read(version + 1), "FALSE")
+        # A snapshot left by an earlier attempt at this version is not trusted, but written again.
+        parts = self._parts(version)
+        parts["changes"].append(version)
+        if len(parts["changes"]) >= self._snapshot_every:
+            self._write("snapshots", version, self._newest(self._history(parts), parts), "FALSE")
 
     def newest_version(self) -> int | None:
         return max((version for versions in self._parts(None).values() for version in versions), default=None)
@@ -44,19 +49,21 @@ class UpsertTable:
         """The rows of one commit, with `deleted`."""
         return self._folder.read("changes", self._schema, [{"version": version}]).drop("version")
 
-    def read(self, before: int | None = None, among: str = "TRUE") -> DataFrame:
-        """The table as the versions below `before` left it. Stored rows that fail `among` are not considered."""
-        parts = self._parts(before)
-        rows = self._newest(self._history(parts).where(among), parts)
-        return rows.where("NOT deleted").selectExpr(*self.columns)
+    def read(self, before: int | None = None, among: str = "TRUE", only: KeySet | None = None) -> DataFrame:
+        """The table as the versions below `before` left it.
 
-    def join_current(self, rows: DataFrame, before: int) -> DataFrame:
-        """Add `stored`, the struct of values held for each row's key, or null. Only those keys' versions are merged."""
+        Stored rows that fail `among`, or whose key is not in `only`, are left out before versions are merged.
+        """
         parts = self._parts(before)
-        history = self._history(parts).selectExpr(
-            *self.keys, "version", f"IF(deleted, NULL, struct({', '.join(self.values)})) AS stored"
-        )
-        return self._newest(join_null_safe(rows, history, self.keys, "left"), parts).drop("version")
+        history = self._history(parts).where(among)
+        if only and any(parts.values()):
+            history = only.restrict(history)
+        return self._newest(history, parts).selectExpr(*self.columns)
+
+    def join_current(self, rows: DataFrame, before: int, only: KeySet | None = None, how: str = "left") -> DataFrame:
+        """Add `stored`, the struct of values held for each row's key, or null. `only` must cover the rows' keys."""
+        current = self.read(before, only=only).selectExpr(*self.keys, f"struct({', '.join(self.values)}) AS stored")
+        return join_null_safe(rows, never_broadcast(current), self.keys, how)
 
     def _write(self, kind: str, version: int, rows: DataFrame, deleted: str) -> None:
         typed = (f"CAST({name} AS {self._schema[name].dataType.simpleString()}) AS {name}" for name in self.columns)
@@ -83,6 +90,6 @@ class UpsertTable:
         return union_all(stored) if stored else self._folder.read("changes", self._schema, [])
 
     def _newest(self, rows: DataFrame, parts: dict[str, list[int]]) -> DataFrame:
-        if sum(map(len, parts.values())) <= 1:
-            return rows
-        return derive(rows, age=f"row_number() {over(self.keys, 'version DESC')}").where("age = 1").drop("age")
+        if sum(map(len, parts.values())) > 1:
+            rows = derive(rows, age=f"row_number() {over(self.keys, 'version DESC')}").where("age = 1")
+        return rows.where("NOT deleted")

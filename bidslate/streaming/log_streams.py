@@ -12,10 +12,12 @@ from bidslate.functions.literals import is_one_of
 from bidslate.operators.auctions import PARSED_COLUMNS, parse_auctions, win_totals
 from bidslate.operators.devices import DEVICE_MEASURES, classify_devices
 from bidslate.operators.relational import aggregate, derive, union_all
-from bidslate.operators.skew import SALT, never_broadcast
+from bidslate.operators.skew import never_broadcast
 from bidslate.settings import Run
 from bidslate.sources.inputs import Inputs
+from bidslate.sources.keys import KeySet
 from bidslate.sources.upserts import UpsertTable
+from bidslate.sources.warehouse import Warehouse, scratch_folder
 from bidslate.streaming.runner import FILES_PER_BATCH, drain, stream_folder
 
 ON_TIME_DAYS = 1
@@ -61,19 +63,23 @@ def stream_session_devices(
         "hit_count bigint, last_partition date",
         keys=["session_id"],
     )
-    sessions = aggregate(
-        inputs.stream("page_hits", files_per_batch).where("session_id IS NOT NULL"),
-        ["session_id"],
-        *DEVICE_MEASURES,
-        "count(*) AS hit_count",
-        "max(partition_date) AS last_partition",
-    )
     device_rules = inputs.lookup("device_rules")
 
-    def upsert(changed: DataFrame, batch: int) -> None:
-        table.commit(batch, classify_devices(changed, device_rules))
-
-    drain(sessions.writeStream.outputMode("update").foreachBatch(upsert), folder)
+    def upsert(hits: DataFrame, batch: int) -> None:
+        measures = *DEVICE_MEASURES, "count(*) AS hit_count", "max(partition_date) AS last_partition"
+        with scratch_folder(spark) as location:
+            scratch = Warehouse(spark, location)
+            arrived = scratch.store("arrived", aggregate(hits.where("session_id IS NOT NULL"), table.keys, *measures))
+            merged = derive(
+                table.join_current(arrived, batch, KeySet(arrived, table.keys, scratch)),
+                device_class="least(device_class, stored.device_class)",
+                os="least(os, stored.os)",
+                hit_count="hit_count + coalesce(stored.hit_count, 0)",
+                last_partition="greatest(last_partition, stored.last_partition)",
+            )
+            table.commit(batch, classify_devices(merged, device_rules))
+
+    drain(inputs.stream("page_hits", files_per_batch).writeStream.foreachBatch(upsert), folder)
     return table.read()
 
 
@@ -85,7 +91,10 @@ def stream_sliding_bidder_revenue(
     files_per_batch: int = FILES_PER_BATCH,
     window_days: int = 7,
 ) -> DataFrame:
-    """Keep each bidder's wins and revenue over sliding windows of days, counting same-day redeliveries once."""
+    """Keep each bidder's wins and revenue over sliding windows of days, counting same-day redeliveries once.
+
+    Equal wins share a day, so each batch is landed by day and only the days that it touches are counted again.
+    """
     folder = stream_folder(spark, run, f"sliding_bidder_revenue/{window_days}d")
     table = UpsertTable(
         folder,
@@ -93,18 +102,26 @@ def stream_sliding_bidder_revenue(
         "window_start date, window_end date, bidder string, win_count bigint, revenue double",
         keys=["window_start", "bidder"],
     )
-    # A stream does not merge copies before it shuffles them, so a salted pass first thins out a flood of one row.
-    salted = derive(Inputs(spark, data_dir).stream("wins", files_per_batch), salt=SALT).dropDuplicates()
-    wins = salted.drop("salt").dropDuplicates()
-    # Windows are made of calendar days, so unlike those of `window` they do not shift with the time zone.
-    totals = aggregate(
-        wins.selectExpr("*", f"explode(sequence(0, {window_days - 1})) AS days_in"),
-        ["date_sub(partition_date, days_in) AS window_start", "bidder"],
-        "count(*) AS win_count",
-        f"{money.revenue('coalesce(sum(cpm), 0)')} AS revenue",
-    )
-    windows = derive(totals, window_end=f"date_add(window_start, {window_days - 1})")
-    drain(windows.writeStream.outputMode("update").foreachBatch(lambda rows, batch: table.commit(batch, rows)), folder)
+    day_key, reach = ["partition_date", "bidder"], window_days - 1
+    daily = UpsertTable(folder, "day_totals", "partition_date date, bidder string, wins bigint, units bigint", day_key)
+
+    def land_and_recount(wins: DataFrame, batch: int) -> None:
+        if not (days := _land(folder, wins, batch)):
+            return
+        landed = folder.read("arrivals", wins.schema).where(is_one_of("partition_date", days))
+        daily.commit(batch, aggregate(landed.distinct(), day_key, "count(*) AS wins", "coalesce(sum(cpm), 0) AS units"))
+        nearby = daily.read(batch + 1, among=is_one_of("partition_date", _days_around(days, reach, reach)))
+        # Windows are made of calendar days, so unlike those of `window` they do not shift with the time zone.
+        spread = derive(nearby, window_start=f"explode(sequence(date_sub(partition_date, {reach}), partition_date))")
+        totals = aggregate(
+            spread.where(is_one_of("window_start", _days_around(days, reach, 0))),
+            ["window_start", "bidder"],
+            "sum(wins) AS win_count",
+            f"{money.revenue('sum(units)')} AS revenue",
+        )
+        table.commit(batch, derive(totals, window_end=f"date_add(window_start, {reach})"))
+
+    drain(Inputs(spark, data_dir).stream("wins", files_per_batch).writeStream.foreachBatch(land_and_recount), folder)
     return table.read()
 
 
@@ -130,10 +147,7 @@ def stream_auction_win_join(
     )
 
     def land_and_match(rows: DataFrame, batch: int) -> None:
-        name = f"arrivals/batch={batch}"
-        folder.replace(name, rows.hint("rebalance", "partition_date"), ["partition_date"])
-        days = _days_around(map(date.fromisoformat, folder.partition_values(name)))
-        if days:
+        if days := _days_around(_land(folder, rows, batch)):
             landed = folder.read("arrivals", rows.schema).where(is_one_of("partition_date", _days_around(days)))
             matches = _match(landed).hint("rebalance", "partition_date")
             folder.replace_partitions("matches", matches, [{"partition_date": day} for day in days])
@@ -171,5 +185,12 @@ def _match(arrivals: DataFrame) -> DataFrame:
     )
 
 
-def _days_around(days: Iterable[date]) -> list[date]:
-    return sorted({day + timedelta(shift) for day in days for shift in range(-MATCH_DAYS, MATCH_DAYS + 1)})
+def _land(folder: Warehouse, rows: DataFrame, batch: int) -> list[date]:
+    """Store a batch by day of arrival, and return its days."""
+    name = f"arrivals/batch={batch}"
+    folder.replace(name, rows.hint("rebalance", "partition_date"), ["partition_date"])
+    return list(map(date.fromisoformat, folder.partition_values(name)))
+
+
+def _days_around(days: Iterable[date], before: int = MATCH_DAYS, after: int = MATCH_DAYS) -> list[date]:
+    return sorted({day + timedelta(shift) for day in days for shift in range(-before, after + 1)})

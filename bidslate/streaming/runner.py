@@ -5,21 +5,11 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from bidslate.session import apply_defaults
 from bidslate.settings import Run
 from bidslate.sources.warehouse import Warehouse
 
 FILES_PER_BATCH = 10_000
 
-# Spark's default store keeps all state on the heap, and state here grows with the sessions and wins seen.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 def stream_folder(spark: SparkSession, run: Run, name: str) -> Warehouse:
     """Where one stream keeps its checkpoint and its tables. They belong together: move or drop them as one."""
@@ -28,5 +18,4 @@ def stream_folder(spark: SparkSession, run: Run, name: str) -> Warehouse:
 
 def drain(writer: DataStreamWriter, folder: Warehouse) -> None:
     """Process everything that has arrived since the folder's checkpoint."""
-    apply_defaults(folder.spark, STATE_SETTINGS)
     writer.option("checkpointLocation", folder.path("checkpoint")).trigger(availableNow=True).start().awaitTermination()

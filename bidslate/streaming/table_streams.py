@@ -1,73 +1,74 @@
 """Streams that keep the traffic table, the bidder statistics and the serving rules up to date.
 
-A session is dated by its earliest auction and enters the statistics with the square of its whole revenue, so new
-rows can change what it has already contributed. Each batch therefore upserts the sessions it touches, noting their
-previous values, and the totals then take back the old contributions and add the new ones. Sums are exact, so
-this gives the same tables as a batch run. One log is streamed; the others are read as they stand at the start.
+A session is dated by its earliest auction, takes its device from all its page hits, and enters the statistics with
+the square of its whole revenue, so a new row of any log can change what it has already contributed. Each step
+therefore computes the affected sessions afresh and upserts those that differ, noting their previous values. The
+totals then take back the old contributions and add the new ones. Sums are exact, so this gives the same tables as a
+batch run.
+
+One log is streamed, and the others may grow between calls. A stream's folder does not depend on the processing date:
+when that advances, the days that enter or leave the window are changes like any other. Totals are kept for all dates
+and cut to the window when they are read.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bidslate.cohorts import COHORT, DAILY_HIERARCHY, TRAFFIC_KEY
 from bidslate.functions.literals import literal
-from bidslate.operators import compaction, masks, scoring as scorer, sessions
-from bidslate.operators.auctions import attach_wins, win_totals
+from bidslate.operators import compaction, masks, scoring as scorer
 from bidslate.operators.history import RULE_KEY
 from bidslate.operators.levels import attach_continent, with_wildcards
-from bidslate.operators.relational import aggregate, derive, join_null_safe
-from bidslate.operators.sessions import IN_EXPERIMENT, SESSION_KEY, SESSION_ROW_KEY, VISIT_KEY, dated_within
-from bidslate.plans.logs import Logs
-from bidslate.session import concurrently
-from bidslate.settings import BIDDER_COUNT, SMALL, Run, RunWindow, Scoring, Strategy, Thresholds
+from bidslate.operators.relational import aggregate, derive
+from bidslate.operators.sessions import SESSION_ROW_KEY, VISIT_KEY, dated_within
+from bidslate.settings import BIDDER_COUNT, SMALL, Run, Scoring, Strategy, Thresholds
 from bidslate.sources.inputs import Inputs
+from bidslate.sources.keys import KeySet
 from bidslate.sources.schemas import STATISTICS
 from bidslate.sources.upserts import UpsertTable
 from bidslate.sources.warehouse import Warehouse
-from bidslate.streaming.runner import FILES_PER_BATCH, drain, stream_folder
+from bidslate.streaming.increments import AffectedLogs, SessionFeed
+from bidslate.streaming.runner import FILES_PER_BATCH, stream_folder
 
 
 def stream_traffic_stats(
     spark: SparkSession, data_dir: str, *, run: Run = Run(), files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep the daily traffic table up to date as auctions arrive."""
-    folder = stream_folder(spark, run, f"traffic_stats/{run.folder}")
-    logs = PreparedLogs(Inputs(spark, data_dir), run.window, folder)
+    folder = stream_folder(spark, run, f"traffic_stats/{run.variant}")
     visits = UpsertTable(folder, "visits", f"{_strings(VISIT_KEY)}, date date, previous_date date", VISIT_KEY)
     traffic = UpsertTable(folder, "traffic_stats", STATISTICS["traffic_stats"], TRAFFIC_KEY)
 
-    def update(auctions: DataFrame, batch: int) -> None:
-        seen = visits.join_current(logs.traffic_visits(auctions).where("date IS NOT NULL"), before=batch)
-        visits.commit(batch, derive(seen.where("stored IS NULL OR date < stored.date"), previous_date="stored.date"))
+    def update(logs: AffectedLogs, version: int) -> None:
+        both = visits.join_current(logs.traffic_visits(), version, logs.affected, "full")
+        moved = derive(both.where("NOT (date <=> stored.date)"), previous_date="stored.date")
+        visits.commit(version, moved, deleted="date IS NULL")
         moves = "inline(array(struct(date, 1L AS weight), struct(previous_date AS date, -1L AS weight)))"
-        signed = dated_within(visits.changes(batch).selectExpr(*COHORT, moves), run.window)
-        _add_to_totals(traffic, batch, aggregate(signed, TRAFFIC_KEY, "sum(weight) AS session_count"))
+        signed = visits.changes(version).selectExpr(*COHORT, moves).where("date IS NOT NULL")
+        differences = aggregate(signed, TRAFFIC_KEY, "sum(weight) AS session_count")
+        _add_to_totals(traffic, version, differences, KeySet(signed, TRAFFIC_KEY, logs.scratch))
 
-    drain(logs.inputs.stream("auctions", files_per_batch, run.window).writeStream.foreachBatch(update), folder)
-    return traffic.read()
+    feed = SessionFeed(Inputs(spark, data_dir), run.window, folder, "auctions", ["page_hits"], update)
+    return dated_within(traffic.read(feed.catch_up(files_per_batch)), run.window)
 
 
 def stream_bidder_stats(
     spark: SparkSession, data_dir: str, *, run: Run = Run(), files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep the experiment sessions and the daily bidder statistics up to date as wins arrive."""
-    folder = stream_folder(spark, run, f"bidder_stats/{run.folder}")
-    logs = Logs(Inputs(spark, data_dir), run.window)
-    placed = logs.with_cohort(logs.auctions(IN_EXPERIMENT))
-    auctions = folder.store("auctions", placed.selectExpr("fs_auction_id", "placement_id", *SESSION_KEY, "ts"))
+    folder = stream_folder(spark, run, f"bidder_stats/{run.variant}")
     session_table = _session_table(folder)
     stats = UpsertTable(folder, "bidder_stats", STATISTICS["bidder_stats"], masks.STATS_KEY)
 
-    def update(wins: DataFrame, batch: int) -> None:
-        arrived = sessions.session_rows(attach_wins(auctions, win_totals(wins), keep_unwon=False, hot=logs.hot_ids))
-        signed = _merge_sessions(session_table, batch, arrived, run.window)
-        _add_to_totals(stats, batch, masks.bidder_statistics(signed, logs.codebook, weight="weight"))
+    def update(logs: AffectedLogs, version: int) -> None:
+        _add_statistics(stats, version, _merge_sessions(session_table, version, logs, run), logs)
 
-    drain(logs.inputs.stream("wins", files_per_batch, run.window).writeStream.foreachBatch(update), folder)
-    return masks.with_revenue(stats.read()).selectExpr(*masks.STATS_COLUMNS)
+    feed = SessionFeed(Inputs(spark, data_dir), run.window, folder, "wins", ["auctions", "page_hits"], update)
+    reported = dated_within(stats.read(feed.catch_up(files_per_batch)), run.window)
+    return masks.with_revenue(reported).selectExpr(*masks.STATS_COLUMNS)
 
 
 def stream_serving_rules(
@@ -81,14 +82,12 @@ def stream_serving_rules(
 ) -> DataFrame:
     """Keep the compact rules of the newest day that has any published for serving, as auctions arrive.
 
-    A batch's inserts, updates and deletes are one commit, so a reader never sees a half-updated rule set.
+    A step's inserts, updates and deletes are one commit, so a reader never sees a half-updated rule set.
     """
-    scoring = Scoring(*thresholds)
+    scoring, inputs = Scoring(*thresholds), Inputs(spark, data_dir)
     rule_set = Strategy("compact", scoring, bidder_count=bidder_count).rule_set
-    folder = stream_folder(spark, run, f"serving_rules/{run.folder}/{rule_set}")
-    logs = PreparedLogs(Inputs(spark, data_dir), run.window, folder)
-    concurrently(spark, logs.session_devices, logs.win_totals)
-    country_map = logs.inputs.lookup("country_map")
+    folder = stream_folder(spark, run, f"serving_rules/{run.variant}/{rule_set}")
+    country_map = inputs.lookup("country_map")
     session_table = _session_table(folder)
     worldwide = UpsertTable(folder, "worldwide_stats", STATISTICS["bidder_stats"], masks.STATS_KEY)
     serving = UpsertTable(
@@ -103,41 +102,21 @@ def stream_serving_rules(
         moments = scorer.hierarchy_moments(eligible, DAILY_HIERARCHY[:levels])
         return scorer.nest_scores(scorer.rate_bidders(moments, [scoring]))
 
-    def update(auctions: DataFrame, batch: int) -> None:
-        signed = _merge_sessions(session_table, batch, logs.experiment_sessions(raw=auctions), run.window)
-        pooled = derive(signed, **dict.fromkeys(COHORT, "string(NULL)"))
-        _add_to_totals(worldwide, batch, masks.bidder_statistics(pooled, logs.codebook, weight="weight"))
+    def update(logs: AffectedLogs, version: int) -> None:
+        signed = _merge_sessions(session_table, version, logs, run)
+        _add_statistics(worldwide, version, derive(signed, **dict.fromkeys(COHORT, "string(NULL)")), logs)
 
         # Unsmoothed, a day has rules exactly if the whole world passes the thresholds. Only that day is scored.
-        newest = literal(scores(worldwide.read(before=batch + 1), levels=1).selectExpr("max(date)").first()[0])
-        that_day = session_table.read(batch + 1, among=f"{newest} IN (date, previous_date)").where(f"date = {newest}")
-        nested = scores(masks.bidder_statistics(that_day, logs.codebook), len(DAILY_HIERARCHY))
-        configs = scorer.with_bidders_text(scorer.top_bidders(nested, bidder_count))
-        rules = compaction.compact_by_country(folder.publish("newest_configs", configs), country_map)
-        _publish(serving, batch, derive(with_wildcards(rules), serve_date="date_add(date, 1)"))
+        scored_days = scores(dated_within(worldwide.read(version + 1), run.window), levels=1)
+        newest = literal(scored_days.selectExpr("max(date)").first()[0])
+        candidates = session_table.read(version + 1, among=f"{newest} IN (date, previous_date)")
+        stats = masks.bidder_statistics(candidates.where(f"date = {newest}"), logs.codebook)
+        configs = scorer.with_bidders_text(scorer.top_bidders(scores(stats, len(DAILY_HIERARCHY)), bidder_count))
+        rules = compaction.compact_by_country(logs.scratch.store("newest_configs", configs), country_map)
+        _publish(serving, version, derive(with_wildcards(rules), serve_date="date_add(date, 1)"))
 
-    drain(logs.inputs.stream("auctions", files_per_batch, run.window).writeStream.foreachBatch(update), folder)
-    return serving.read()
-
-
-class PreparedLogs(Logs):
-    """Logs whose static side is summarised once into `folder`, rather than again for every batch."""
-
-    def __init__(self, inputs: Inputs, window: RunWindow, folder: Warehouse):
-        super().__init__(inputs, window)
-        self._folder = folder
-        self._stored: dict[str, DataFrame] = {}
-
-    def session_devices(self) -> DataFrame:
-        return self._once("session_devices", super().session_devices)
-
-    def win_totals(self) -> DataFrame:
-        return self._once("win_totals", super().win_totals)
-
-    def _once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        if name not in self._stored:
-            self._stored[name] = self._folder.store(name, build())
-        return self._stored[name]
+    feed = SessionFeed(inputs, run.window, folder, "auctions", ["wins", "page_hits"], update)
+    return serving.read(feed.catch_up(files_per_batch))
 
 
 def _strings(columns: Sequence[str]) -> str:
@@ -149,32 +128,32 @@ def _session_table(folder: Warehouse) -> UpsertTable:
     return UpsertTable(folder, "experiment_sessions", f"{_strings(SESSION_ROW_KEY)}, {values}", SESSION_ROW_KEY)
 
 
-def _merge_sessions(table: UpsertTable, batch: int, arrived: DataFrame, window: RunWindow) -> DataFrame:
-    """Add a batch's part to the stored sessions. Returns their new form with `weight` 1, and their old with -1."""
-    merged = derive(
-        table.join_current(arrived, before=batch),
-        revenue_units="revenue_units + coalesce(stored.revenue_units, 0)",
-        ts="least(ts, stored.ts)",
-        date="least(date, stored.date)",
-        previous_units="stored.revenue_units",
-        previous_date="stored.date",
-    )
-    table.commit(batch, merged)
+def _merge_sessions(table: UpsertTable, version: int, logs: AffectedLogs, run: Run) -> DataFrame:
+    """Upsert the affected sessions that differ. Returns their new form with `weight` 1, and their old with -1."""
+    fresh = logs.experiment_sessions(run.score_unwon).where("date IS NOT NULL")
+    both = table.join_current(fresh, version, logs.affected, "full")
+    changed = both.where("NOT (ts <=> stored.ts AND revenue_units <=> stored.revenue_units)")
+    noted = derive(changed, previous_units="stored.revenue_units", previous_date="stored.date")
+    table.commit(version, noted, deleted="date IS NULL")
     new = "struct(date, revenue_units, 1L AS weight)"
     old = "struct(previous_date AS date, previous_units AS revenue_units, -1L AS weight)"
-    return dated_within(table.changes(batch).selectExpr(*SESSION_ROW_KEY, f"inline(array({new}, {old}))"), window)
+    return table.changes(version).selectExpr(*SESSION_ROW_KEY, f"inline(array({new}, {old}))").where("date IS NOT NULL")
+
+
+def _add_statistics(table: UpsertTable, version: int, signed: DataFrame, logs: AffectedLogs) -> None:
+    differences = masks.bidder_statistics(signed, logs.codebook, weight="weight")
+    _add_to_totals(table, version, differences, KeySet(signed, TRAFFIC_KEY, logs.scratch))
 
 
-def _add_to_totals(table: UpsertTable, batch: int, differences: DataFrame) -> None:
-    """Add a batch's differences to the stored sums, deleting rows that are left without sessions."""
+def _add_to_totals(table: UpsertTable, version: int, differences: DataFrame, cohorts: KeySet) -> None:
+    """Add differences to the stored sums of their dates and `cohorts`, deleting rows left without sessions."""
     changed = differences.where(" OR ".join(f"{name} != 0" for name in table.values))
     sums = {name: f"{name} + coalesce(stored.{name}, 0)" for name in table.values}
-    table.commit(batch, derive(table.join_current(changed, before=batch), **sums), deleted="session_count = 0")
+    table.commit(version, derive(table.join_current(changed, version, cohorts), **sums), deleted="session_count = 0")
 
 
-def _publish(table: UpsertTable, batch: int, rules: DataFrame) -> None:
+def _publish(table: UpsertTable, version: int, rules: DataFrame) -> None:
     """Commit the inserts, updates and deletes that make the table equal `rules`."""
-    values = f"struct({', '.join(table.values)})"
-    published = table.read(before=batch).selectExpr(*table.keys, f"{values} AS published")
-    both = join_null_safe(rules.selectExpr(*table.columns), published, table.keys, "full")
-    table.commit(batch, both.where(f"NOT ({values} <=> published)"), deleted="bidders_text IS NULL")
+    both = table.join_current(rules.selectExpr(*table.columns), version, how="full")
+    changed = both.where(f"NOT (struct({', '.join(table.values)}) <=> stored)")
+    table.commit(version, changed, deleted="bidders_text IS NULL")

@@ -1,6 +1,8 @@
 """Streams end with the same tables as a single pass, whatever the order, batching and interruptions."""
 
+import os
 import random
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -9,7 +11,7 @@ from bidslate import Run
 from bidslate.plans import statistics_sql
 from bidslate.streaming import log_streams, log_streams_sql, table_streams, table_streams_sql
 from tests.awkward_logs import LOOKUP_ROWS, awkward_rows, write_table
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_same_rows
 
 STREAMS = {
     log_streams.stream_auction_ingest: (["auctions"], log_streams_sql.INGEST_OUTCOMES),
@@ -20,17 +22,21 @@ STREAMS = {
     table_streams.stream_bidder_stats: (["wins"], statistics_sql.BIDDER_STATS),
     table_streams.stream_serving_rules: (["auctions"], table_streams_sql.SERVING_RULES),
 }
+TABLE_STREAMS = list(STREAMS)[4:]
 
 
-@pytest.mark.parametrize("job", STREAMS)
-def test_shuffled_batches_with_a_crash_in_between(spark, tmp_path, job):
-    streamed, definition = STREAMS[job]
-    data, run = tmp_path / "data", Run(warehouse=str(tmp_path / "warehouse"))
-    # The days at both ends of the window, where sessions move into and out of it.
-    logs = {
+def edge_days() -> dict[str, list[tuple]]:
+    """The logs of the days at both ends of the window, where sessions move into and out of it."""
+    return {
         name: [row for row in rows if not date(2024, 7, 23) < row[-1] < date(2024, 10, 8)]
         for name, rows in awkward_rows().items()
     }
+
+
+@pytest.mark.parametrize("job", STREAMS)
+def test_shuffled_batches_with_a_crash_in_between(spark, tmp_path, job):
+    streamed, definition = STREAMS[job]
+    data, run, logs = tmp_path / "data", Run(warehouse=str(tmp_path / "warehouse")), edge_days()
     for name, rows in {**LOOKUP_ROWS, **logs}.items():
         if name in streamed:
             random.Random(1).shuffle(rows)
@@ -50,6 +56,33 @@ def test_shuffled_batches_with_a_crash_in_between(spark, tmp_path, job):
     last_commit.with_name(".1.crc").unlink(missing_ok=True)
     deliver(2)
     assert_matches_sql(job(spark, str(data), run=run, files_per_batch=1), str(data), definition)
+    assert not list(tmp_path.glob("warehouse/**/checkpoint/state"))
+
+
+@pytest.mark.parametrize(("job", "reuse"), list(zip(TABLE_STREAMS, (False, True, False))))
+def test_all_logs_grow_and_the_processing_date_advances(spark, tmp_path, job, reuse):
+    data, run, logs = tmp_path / "data", Run(warehouse=str(tmp_path / "warehouse"), reuse=reuse), edge_days()
+    for name, rows in LOOKUP_ROWS.items():
+        write_table(data / f"{name}.parquet", name, rows)
+    for rows in logs.values():
+        random.Random(2).shuffle(rows)
+    # Most rows come at once, so that the later deliveries touch only some of the sessions.
+    for part, chosen in enumerate([slice(40, None), slice(40)]):
+        for name, rows in logs.items():
+            write_table(data / f"{name}.parquet" / f"{part}.parquet", name, rows[chosen])
+        job(spark, str(data), run=replace(run, processing_date=date(2024, 10, 9)))
+    result = job(spark, str(data), run=run)
+    assert_matches_sql(result, str(data), STREAMS[job][1])
+    assert len(list(tmp_path.glob("warehouse/**/checkpoint"))) == 1
+
+    # The logs are corrupted on purpose, keeping their sizes and times, so that any further scan would fail.
+    for file in data.glob("*/*.parquet"):
+        before = file.stat()
+        file.write_bytes(bytes(before.st_size))
+        os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+    stored = set(tmp_path.glob("warehouse/**/part-*"))
+    assert_same_rows(job(spark, str(data), run=run).collect(), result.collect())
+    assert set(tmp_path.glob("warehouse/**/part-*")) == stored
 
 
 def test_a_log_that_is_one_file_can_be_streamed(spark, awkward_dir):
