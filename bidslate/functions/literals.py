@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping
 from datetime import date
 
@@ -29,6 +30,11 @@ def literal(value: object) -> str:
     raise TypeError(f"no SQL literal for {type(value).__name__}")
 
 
+def matrix(rows: list[list[float]]) -> str:
+    """Fitted parameters as one constant. Unlike a literal per number, it is quick to parse at any size."""
+    return f"from_json('{json.dumps(rows)}', 'array<array<double>>')"
+
+
 def is_one_of(column: str, values: Iterable[object]) -> str:
     """Membership in a fixed list, which may be empty."""
     listed = ", ".join(map(literal, values))

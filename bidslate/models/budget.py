@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 
 from bidslate.cohorts import CONFIG_KEY, DIMENSIONS
 from bidslate.operators import pricing
 from bidslate.operators.compaction import COUNTRY_KEYED_HIERARCHY
-from bidslate.operators.relational import aggregate, derive, over
-from bidslate.sources.warehouse import materialize
+from bidslate.operators.relational import WHOLE_PARTITION, aggregate, derive, over, quick_to_sort
+from bidslate.operators.skew import never_broadcast
+from bidslate.sources.warehouse import Warehouse, materialize, scratch_folder
 
-# The size of the table after each pass, as a multiple of the budget. Dropping a rule changes what its neighbours
-# in the hierarchy are worth, so values are worked out again as the table shrinks.
-PASSES = (8, 4, 2, 1.4, 1)
+_RULE = ["date", "rule"]
 
 
 def fit_budget(rules: DataFrame, traffic: DataFrame, actuals: DataFrame, budget: int) -> DataFrame:
@@ -20,34 +21,60 @@ def fit_budget(rules: DataFrame, traffic: DataFrame, actuals: DataFrame, budget:
 
     Dropping a rule merges its traffic into the next rule that covers it. A rule is worth the revenue that this
     would lose on its own day's `traffic`, priced with `actuals`. The global rule is always kept.
+
+    Dropping a rule changes what its neighbours in the hierarchy are worth. So each pass drops only the cheaper half
+    of the rules that are over the budget, and the number of passes grows with the logarithm of the table's size.
     """
     if budget < 1:
         raise ValueError(f"the budget must allow at least the global rule, got {budget}")
+    spark = rules.sparkSession
     rules = rules.selectExpr(*CONFIG_KEY, "bidders", f"struct(config_level, {', '.join(DIMENSIONS)}) AS rule")
     priced = pricing.price_every_cover(traffic, rules, COUNTRY_KEYED_HIERARCHY, actuals)
-    offers = materialize(priced.selectExpr("date", "cohort", "rule", "session_count", "revenue"))
-
-    kept = rules.selectExpr("date", "rule", "bidders")
-    most_needed = over(["date"], "rule.config_level = 0 DESC, round(loss_if_dropped, 12) DESC, rule")
-    for multiple in PASSES:
-        ranked = derive(_values(kept, offers), place=f"row_number() {most_needed}")
-        kept = materialize(ranked.where(f"place <= {int(budget * multiple)}").selectExpr(*kept.columns))
-    return _values(kept, offers).selectExpr("rule.*", "* EXCEPT (rule)")
+    with scratch_folder(spark) as folder:
+        scratch = Warehouse(spark, folder)
+        offers = scratch.store("offers", priced.select(*_RULE, "cohort", "session_count", "revenue"))
+        kept = rules.select(*_RULE, "bidders")
+        for number in count():
+            valued = scratch.store(f"pass_{number}", _values(kept, offers))
+            if aggregate(valued, ["date"], "count(*) AS rules").where(f"rules > {budget}").isEmpty():
+                return materialize(valued.selectExpr("rule.*", "* EXCEPT (rule, fallbacks)"))
+            kept = _after_one_pass(valued, budget).select(*kept.columns)
 
 
 def _values(rules: DataFrame, offers: DataFrame) -> DataFrame:
-    """What each rule serves and earns, given that only `rules` exist, and how much more that is than its fallback."""
-    by_level = over(["cohort"], "rule.config_level DESC")
+    """What each rule serves and earns if only `rules` exist, the `fallbacks` behind it, and its lead over them."""
+    finest_first = quick_to_sort(["cohort"]), "rule.config_level DESC"
+    by_level = over(*finest_first)
+    behind = over(*finest_first, "ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING")
     ordered = derive(
-        offers.join(rules, ["date", "rule"], "left_semi"),
+        offers.join(never_broadcast(rules), _RULE, "left_semi"),
         place=f"row_number() {by_level}",
         fallback=f"lead(revenue, 1, 0D) {by_level}",
+        fallbacks=f"collect_list(rule) {behind}",
     )
     served = aggregate(
         ordered.where("place = 1"),
-        ["date", "rule"],
+        _RULE,
         "sum(session_count) AS served_sessions",
         "sum(revenue) AS revenue",
         "sum(revenue - fallback) AS loss_if_dropped",
+        "array_distinct(flatten(collect_set(fallbacks))) AS fallbacks",
+    )
+    return rules.join(never_broadcast(served), _RULE, "left").fillna(0)
+
+
+def _after_one_pass(valued: DataFrame, budget: int) -> DataFrame:
+    """A rule that finer ones shadow looks worthless, so it is spared while any of those is over the budget too."""
+    most_needed = "rule.config_level = 0 DESC, round(loss_if_dropped, 12) DESC, rule"
+    ranked = derive(
+        valued,
+        place=f"row_number() {over(['date'], most_needed)}",
+        excess=f"count(*) {over(['date'], most_needed, WHOLE_PARTITION)} - {budget}",
+    )
+    relied_on = ranked.where(f"place > {budget}").selectExpr("date", "explode(fallbacks) AS rule", "TRUE AS is_spared")
+    marked = derive(
+        ranked.join(never_broadcast(relied_on.distinct()), _RULE, "left"),
+        can_go=f"place > {budget} AND is_spared IS NULL",
     )
-    return rules.join(served, ["date", "rule"], "left").fillna(0)
+    queued = derive(marked, turn=f"count_if(can_go) {over(['date'], 'place DESC')}")
+    return queued.where("NOT can_go OR turn > ceil(excess / 2)")

@@ -2,22 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
-from bidslate.functions.literals import literal
+from bidslate.functions.literals import matrix
 from bidslate.operators.relational import aggregate, derive
 
-MAX_ITERATIONS = 100
-MIN_RELATIVE_GAIN = 1e-3
-
 # Shares are summed as whole multiples of one over this, so that centres do not depend on the order of rows.
 _FIXED_POINT = 10**9
 
 
-def win_profiles(wins: DataFrame, roster: Sequence[str]) -> DataFrame:
+def win_profiles(wins: DataFrame, roster: Column) -> DataFrame:
     """One row per domain with its `wins` and `profile`: each roster bidder's share of them."""
     won = wins.where("domain IS NOT NULL AND wins > 0")
     sites = aggregate(
@@ -26,12 +21,12 @@ def win_profiles(wins: DataFrame, roster: Sequence[str]) -> DataFrame:
         "sum(wins) AS wins",
         "map_from_entries(collect_list(struct(bidder, wins))) AS won_by",
     )
-    shares = f"transform({literal(list(roster))}, bidder -> coalesce(try_element_at(won_by, bidder), 0) / wins)"
-    return sites.selectExpr("domain", "wins", f"{shares} AS profile")
+    shares = "transform(roster, bidder -> coalesce(try_element_at(won_by, bidder), 0) / wins)"
+    return sites.withColumn("roster", roster).selectExpr("domain", "wins", f"{shares} AS profile")
 
 
 def fit_centres(profiles: DataFrame, clusters: int) -> np.ndarray:
-    """Lloyd's iterations from the sites with most wins, until the cost all but stops falling.
+    """Lloyd's iterations from the sites with most wins, until the centres stop moving.
 
     MLlib's k-means cannot be given its starting centres, and its random ones vary with the partitioning.
     """
@@ -39,27 +34,20 @@ def fit_centres(profiles: DataFrame, clusters: int) -> np.ndarray:
     centres = np.array([seed.profile for seed in seeds])
     if len(seeds) < clusters:
         return centres
-    cost = np.inf
-    for _ in range(MAX_ITERATIONS):
-        sums = (f"sum(bigint(profile[{axis}] * {_FIXED_POINT}))" for axis in range(centres.shape[1]))
-        members = aggregate(
-            with_nearest(profiles, centres),
-            ["cluster"],
-            "count(*) AS sites",
-            f"sum(bigint(distance * {_FIXED_POINT})) AS cost",
-            f"array({', '.join(sums)}) AS total",
-        ).collect()
-        for group in members:
-            centres[group.cluster] = np.array(group.total) / (group.sites * _FIXED_POINT)
-        previous, cost = cost, sum(group.cost for group in members)
-        if cost >= previous * (1 - MIN_RELATIVE_GAIN):
-            break
+    # Rounding could make the centres go round in a circle instead of standing still, so any repeat ends the search.
+    seen = set()
+    while (state := hash(centres.tobytes())) not in seen:
+        seen.add(state)
+        shares = with_nearest(profiles, centres).selectExpr("cluster", "posexplode(profile) AS (axis, share)")
+        mean = f"sum(bigint(share * {_FIXED_POINT})) / (count(*) * {_FIXED_POINT})"
+        for cluster, axis, share in aggregate(shares, ["cluster", "axis"], mean).collect():
+            centres[cluster, axis] = share
     return centres
 
 
 def with_nearest(profiles: DataFrame, centres: np.ndarray) -> DataFrame:
     """Add the nearest centre's number as `cluster`, the earlier one in a tie, and the squared `distance` to it."""
     distance = "aggregate(zip_with(profile, centre, (x, y) -> (x - y) * (x - y)), 0D, (total, term) -> total + term)"
-    listed = f"CAST({literal(centres.tolist())} AS array<array<double>>)"
+    listed = matrix(centres.tolist())
     candidates = f"transform({listed}, (centre, number) -> struct({distance} AS distance, bigint(number) AS cluster))"
     return derive(profiles, nearest=f"array_min({candidates})").selectExpr(*profiles.columns, "nearest.*")

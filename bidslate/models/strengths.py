@@ -3,25 +3,26 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
-from bidslate.functions.literals import literal
+from bidslate.functions.literals import literal, matrix
+from bidslate.operators.masks import MaskCodebook
 from bidslate.operators.relational import aggregate
 from bidslate.sources.warehouse import materialize
 
 _SCHEMA = "device_category string, bidder string, contests bigint, wins bigint, strength double"
 
 
-def choice_strengths(sessions: DataFrame, roster: list[str], iterations: int) -> DataFrame:
+def choice_strengths(sessions: DataFrame, codebook: MaskCodebook, iterations: int) -> DataFrame:
     """Per device category, strengths under which a bidder's chance to win is its share of the field's strength.
 
     `sessions` have `client_bidders`, the field. A row is a contest if its winner is one of a field of two or more.
     Every iteration is one aggregation over the distinct fields; only the category x bidder strengths come back.
     """
-    spark = sessions.sparkSession
+    spark, roster = sessions.sparkSession, codebook.roster()
     if len(roster) < 2:
         return spark.createDataFrame([], _SCHEMA)
-    fields = materialize(_distinct_fields(sessions, roster))
+    fields = materialize(_distinct_fields(sessions, codebook.roster_column()))
     entries = fields.selectExpr("*", "explode(field) AS bidder")
     won = "aggregate(winners, 0L, (total, winner) -> total + IF(winner.winner = bidder, winner.wins, 0))"
     tallies = aggregate(entries, ["device_category", "bidder"], "sum(contests)", f"sum({won})").collect()
@@ -38,7 +39,7 @@ def choice_strengths(sessions: DataFrame, roster: list[str], iterations: int) ->
 
     numbered = fields.selectExpr("*", f"int(array_position({literal(categories)}, device_category)) - 1 AS category")
     for _ in range(iterations):
-        total = f"aggregate(field, 0D, (total, bidder) -> total + {literal(strengths.tolist())}[category][bidder])"
+        total = f"aggregate(field, 0D, (total, bidder) -> total + {matrix(strengths.tolist())}[category][bidder])"
         shares = numbered.selectExpr("category", "field", f"contests / {total} AS share")
         exposure = np.ones_like(wins)
         sums = aggregate(shares.selectExpr("*", "explode(field) AS bidder"), ["category", "bidder"], "sum(share)")
@@ -54,13 +55,13 @@ def choice_strengths(sessions: DataFrame, roster: list[str], iterations: int) ->
     return spark.createDataFrame(rows, _SCHEMA)
 
 
-def _distinct_fields(sessions: DataFrame, roster: list[str]) -> DataFrame:
+def _distinct_fields(sessions: DataFrame, roster: Column) -> DataFrame:
     """Each device category's fields, as roster positions, with their contests and who won them."""
 
     def position(bidder: str) -> str:
-        return f"int(array_position({literal(roster)}, {bidder})) - 1"
+        return f"int(array_position(roster, {bidder})) - 1"
 
-    contests = sessions.selectExpr(
+    contests = sessions.withColumn("roster", roster).selectExpr(
         "device_category",
         f"transform(array_distinct(client_bidders), bidder -> {position('bidder')}) AS field",
         f"{position('winning_bidder')} AS winner",

@@ -7,18 +7,18 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from bidslate.functions import money
 from bidslate.functions.dates import period_start
-from bidslate.functions.literals import literal
+from bidslate.operators.masks import MaskCodebook
 from bidslate.operators.relational import aggregate, derive, over
 
 # Sessions (n) and revenue units: of all rows, of those that called bidder a, bidder b, and both.
 PAIR_MEASURES = tuple(f"{measure}_{rows}" for measure in ("n", "units") for rows in ("all", "with_a", "with_b", "both"))
 
 
-def mask_balance(sessions: DataFrame, roster: Sequence[str]) -> DataFrame:
+def mask_balance(sessions: DataFrame, roster: Column) -> DataFrame:
     """Per week and bidder, Pearson's chi-square for whether being called depends on the device category."""
     # The extra null in each list counts the session itself.
     listed = sessions.selectExpr(
@@ -32,7 +32,7 @@ def mask_balance(sessions: DataFrame, roster: Sequence[str]) -> DataFrame:
         "sum(n) FILTER (WHERE called IS NULL) AS sessions",
         "map_from_entries(collect_list(struct(called, n)) FILTER (WHERE called IS NOT NULL)) AS calls",
     )
-    cells = devices.selectExpr("*", f"explode({_names(roster)}) AS bidder")
+    cells = devices.withColumn("roster", roster).selectExpr("* EXCEPT (roster)", "explode(roster) AS bidder")
     table = over(["week_start", "bidder"])
     counted = derive(cells, calls="coalesce(try_element_at(calls, bidder), 0)")
     rated = derive(counted, rate=f"sum(calls) {table} / sum(sessions) {table}")
@@ -125,14 +125,15 @@ def pair_totals(sessions: DataFrame, roster: Sequence[str], segment: str = "''")
     return aggregate(rows.mapInArrow(accumulate, schema), output[:3], *(f"sum({m}) AS {m}" for m in PAIR_MEASURES))
 
 
-def pair_interaction(sessions: DataFrame, roster: Sequence[str]) -> DataFrame:
+def pair_interaction(sessions: DataFrame, codebook: MaskCodebook) -> DataFrame:
     """For each two bidders, how far session rps with both departs from the sum of their separate effects."""
     pairs = (
         sessions.sparkSession.range(1, numPartitions=1)
-        .selectExpr(f"posexplode({_names(roster)}) AS (offset, bidder_a)")
-        .selectExpr("bidder_a", f"explode(slice({_names(roster)}, offset + 2, {len(roster)})) AS bidder_b")
+        .select(codebook.roster_column().alias("roster"))
+        .selectExpr("roster", "posexplode(roster) AS (offset, bidder_a)")
+        .selectExpr("bidder_a", "explode(slice(roster, offset + 2, size(roster))) AS bidder_b")
     )
-    totals = pairs.join(pair_totals(sessions, roster), ["bidder_a", "bidder_b"], "left").fillna(0)
+    totals = pairs.join(pair_totals(sessions, codebook.roster()), ["bidder_a", "bidder_b"], "left").fillna(0)
     cells = {
         "both": "{0}_both",
         "a": "({0}_with_a - {0}_both)",
@@ -147,7 +148,3 @@ def pair_interaction(sessions: DataFrame, roster: Sequence[str]) -> DataFrame:
         f"{rps['both']} AS rps_both",
         money.denoised("{both} - {a} - {b} + {neither}".format(**rps)) + " AS interaction_rps",
     )
-
-
-def _names(roster: Sequence[str]) -> str:
-    return f"CAST({literal(list(roster))} AS array<string>)"

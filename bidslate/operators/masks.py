@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidslate.cohorts import COHORT
@@ -19,8 +19,6 @@ STATS_KEY = ("date", "bidder", "status", *COHORT)
 STATS_MEASURES = ("session_count", "wins", "revenue_units", "revenue_sq_units")
 STATS_COLUMNS = (*STATS_KEY, "session_count", "revenue", "revenue_sq", "wins")
 
-MAX_ROSTER = 2_000
-
 
 @dataclass(frozen=True)
 class MaskCodebook:
@@ -36,6 +34,10 @@ class MaskCodebook:
         An override replaces the `logged_status` on the days it covers. Overrides do not chain.
         """
         logged = entries.join(self.bidder_positions, "position", "left").join(self.mask_statuses, "mask_value", "left")
+        return self.override(logged)
+
+    def override(self, logged: DataFrame) -> DataFrame:
+        """Correct each row's `status` for its `bidder` and `date`, keeping the old one as `logged_status`."""
         overrides = self.status_overrides.selectExpr(
             "bidder",
             "from_status AS status",
@@ -48,13 +50,20 @@ class MaskCodebook:
             "* EXCEPT (status, label)", "status AS logged_status", "coalesce(label, status) AS status"
         )
 
+    def without_overrides(self) -> MaskCodebook:
+        return replace(self, status_overrides=self.status_overrides.limit(0))
+
     def roster(self) -> list[str]:
         """The known bidders in name order, for steps that need one column or matrix row for each."""
-        named = self.bidder_positions.where("bidder IS NOT NULL").select("bidder").distinct()
-        bidders = sorted(row.bidder for row in named.take(MAX_ROSTER + 1))
-        if len(bidders) > MAX_ROSTER:
-            raise ValueError(f"bidder_positions names more than {MAX_ROSTER} bidders")
-        return bidders
+        return self._roster.first()[0]
+
+    def roster_column(self) -> Column:
+        """The same as an array, which Spark reads from the lookup."""
+        return self._roster.scalar()
+
+    @property
+    def _roster(self) -> DataFrame:
+        return self.bidder_positions.selectExpr("sort_array(collect_set(bidder))")
 
 
 def exposure_entries(sessions: DataFrame, keys: Sequence[str], weight: str = "1") -> DataFrame:

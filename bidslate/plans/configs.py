@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -221,7 +220,7 @@ def status_override_impact(
     """Per level and day, how many configs the dated status corrections change, create or remove."""
     study = Study(spark, data_dir, run)
     corrected = study.logs.codebook
-    as_logged = replace(corrected, status_overrides=corrected.status_overrides.limit(0))
+    as_logged = corrected.without_overrides()
 
     def configs(codebook: masks.MaskCodebook, name: str) -> DataFrame:
         moments = scorer.hierarchy_moments(study.eligible(masks.bidder_statistics(study.sessions, codebook)))

@@ -48,16 +48,16 @@ def bootstrap_top_k_stability(
     """How sure each bidder's place in the global daily config is, estimated by resampling the sessions."""
     study = Study(spark, data_dir, run)
     codebook = study.logs.codebook
-    called = masks.with_called_bidders(study.sessions.hint("rebalance", "date"), codebook, study.window)
+    called = masks.with_called_bidders(study.scored_sessions.hint("rebalance", "date"), codebook, study.window)
     totals = bootstrap.replicate_totals(called, codebook.roster(), replicates)
-    return bootstrap.top_shares(totals, study.scores([Scoring(*thresholds)]).where("config_level = 0"), bidder_count)
+    return bootstrap.top_shares(totals, study.level_scores(Scoring(*thresholds), 0), bidder_count)
 
 
 def bidder_choice_strengths(spark: SparkSession, data_dir: str, *, run: Run = Run(), iterations: int = 10) -> DataFrame:
     """Rate bidders by whom they beat, correcting their wins for the rivals that each mask set against them."""
     study = Study(spark, data_dir, run)
     called = masks.with_called_bidders(study.sessions, study.logs.codebook, study.window)
-    return strengths.choice_strengths(called, study.logs.codebook.roster(), iterations)
+    return strengths.choice_strengths(called, study.logs.codebook, iterations)
 
 
 def greedy_bidder_portfolio(
@@ -127,7 +127,7 @@ def next_day_rps_forecast(
     """
     study = Study(spark, data_dir, run)
     columns = ["date", "country_code", "bidder", "session_count", "rps"]
-    by_country = study.scores([Scoring(*thresholds)]).where(f"config_level = {COUNTRY_LEVEL}")
+    by_country = study.level_scores(Scoring(*thresholds), COUNTRY_LEVEL)
     scores = materialize(by_country.selectExpr(*columns, "rps_std"))
     is_held_out = f"date >= {literal(_held_out_from(run, held_out_days))}"
 
@@ -142,9 +142,10 @@ def domain_clusters(spark: SparkSession, data_dir: str, *, run: Run = Run(), clu
     """Group sites by which bidders win on them, so that small sites can share a config; stores the centres."""
     study = Study(spark, data_dir, run)
     codebook = study.logs.codebook
-    roster = [bidder for bidder in codebook.roster() if bidder not in run.excluded_bidders]
+    roster = codebook.roster()
     wins = codebook.decode(masks.winning_entries(study.sessions, codebook, ["date", "domain"]))
-    profiles = materialize(clusters.win_profiles(scorer.eligible_bidders(wins, run.excluded_bidders), roster))
+    eligible = scorer.eligible_bidders(wins, run.excluded_bidders)
+    profiles = materialize(clusters.win_profiles(eligible, codebook.roster_column()))
     centres = clusters.fit_centres(profiles, cluster_count)
     shares = [(number, dict(zip(roster, centre))) for number, centre in enumerate(centres.tolist())]
     stored = spark.createDataFrame(shares, "cluster bigint, win_shares map<string, double>").coalesce(1)

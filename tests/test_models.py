@@ -8,14 +8,15 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from bidslate.cohorts import COHORT, DAILY_HIERARCHY
-from bidslate.models import hierarchy_search
+from bidslate.cohorts import COHORT, DAILY_HIERARCHY, DIMENSIONS
+from bidslate.models import budget, hierarchy_search
 from bidslate.operators.sessions import SESSION_KEY
 from bidslate.plans import backtests_sql, configs_sql, experiments_sql, learning, scores_sql
 from bidslate.plans.assignments_sql import assignment_steps
 from bidslate.plans.ingest_sql import cohort_steps, with_steps
 from bidslate.plans.statistics_sql import EXPERIMENT_SESSIONS, decoded_entries, statistics_steps
 from bidslate.settings import EXCLUDED_BIDDERS
+from bidslate.sources.warehouse import materialize
 from tests.awkward_logs import awkward_rows, epoch_millis, write_inputs
 from tests.compare import assert_same_rows, sql_rows
 
@@ -235,6 +236,51 @@ def test_a_budgeted_table_keeps_the_rules_that_earn_most(run_job, awkward_dir):
     assert earned(kept) - earned([r for r in kept if r is not dearest]) == pytest.approx(dearest["loss_if_dropped"])
 
 
+def budgeted(spark, rules: dict[tuple, int], rps: dict[tuple, list[float]], size: int) -> list:
+    """Fit one day's rules, keyed by country and site, that each name one bidder by its index in a site's `rps`."""
+    key = "config_level bigint, date date, " + ", ".join(f"{name} string" for name in DIMENSIONS)
+
+    def frame(values: dict[tuple, object], column: str):
+        rows = [
+            (5 if site else 2 if country else 0, HELD_OUT_FROM, country and "EU", country, site, None, None, value)
+            for (country, site), value in values.items()
+        ]
+        return materialize(spark.createDataFrame(rows, f"{key}, {column}").coalesce(1))
+
+    scores = {site: [(f"b{index}", each) for index, each in enumerate(earned)] for site, earned in rps.items()}
+    return budget.fit_budget(
+        frame({cohort: [f"b{index}"] for cohort, index in rules.items()}, "bidders array<string>"),
+        frame(dict.fromkeys(rps, 1000), "session_count bigint").drop("config_level"),
+        frame(scores, "bidder_rps array<struct<bidder string, rps double>>"),
+        size,
+    ).collect()
+
+
+def test_a_rule_that_site_rules_shadow_outlives_them(spark):
+    rps = {("DE", f"site{number}"): [1.0, 10.0, 10.1] for number in range(300)}
+    kept = budgeted(spark, {(None, None): 0, ("DE", None): 1, **dict.fromkeys(rps, 2)}, rps, 25)
+    assert len(kept) == 25 and 2 in {rule.config_level for rule in kept}
+    assert sum(rule.revenue for rule in kept) >= 3000
+
+
+def test_a_large_table_is_cut_as_well_as_by_dropping_one_rule_at_a_time(spark):
+    random = np.random.default_rng(1)
+    countries = random.integers(30, size=3000)
+    earned = random.lognormal(size=(3000, 1)) * random.uniform([1, 1.1, 1.1], [1.2, 1.5, 1.9], (3000, 3))
+    rps = {(f"c{country}", f"site{site}"): earned[site].tolist() for site, country in enumerate(countries)}
+    rules = {(None, None): 0, **{(country, None): 1 for country, _ in rps}, **dict.fromkeys(rps, 2)}
+
+    is_kept = np.ones(3030, bool)
+    while True:
+        fallback = np.where(is_kept[3000 + countries], earned[:, 1], earned[:, 0])
+        if is_kept.sum() == 99:
+            break
+        by_country = np.bincount(countries, (earned[:, 1] - earned[:, 0]) * ~is_kept[:3000])
+        is_kept[np.where(is_kept, np.append(earned[:, 2] - fallback, by_country), np.inf).argmin()] = False
+    one_at_a_time = np.where(is_kept[:3000], earned[:, 2], fallback).sum()
+    assert sum(rule.revenue for rule in budgeted(spark, rules, rps, 100)) >= 0.99 * one_at_a_time
+
+
 def test_a_learned_hierarchy_is_measured_like_the_daily_backtest(run_job, awkward_dir):
     levels = sorted(run_job(learning.learned_cohort_hierarchy, awkward_dir).collect(), key=lambda row: row.step)
     assert sorted(row.config_level for row in levels) == list(range(len(levels)))
