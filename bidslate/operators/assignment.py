@@ -6,11 +6,11 @@ from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
-from bidslate.cohorts import DAILY_HIERARCHY, DIMENSIONS, TRAFFIC_KEY
+from bidslate.cohorts import DAILY_HIERARCHY, DIMENSIONS, TRAFFIC_KEY, Hierarchy
 from bidslate.functions.dates import by_granularity, previous_period_start
 from bidslate.functions.literals import translate
 from bidslate.operators.levels import resolve
-from bidslate.operators.relational import derive, for_each, join_null_safe, spread
+from bidslate.operators.relational import derive, for_each, join_null_safe
 from bidslate.settings import Strategy
 
 ASSIGNMENT_COLUMNS = ("date", *DIMENSIONS, "date_config", "session_count", "config_level", "bidders")
@@ -20,7 +20,7 @@ def assign(
     traffic: DataFrame,
     rules: DataFrame,
     strategies: Sequence[Strategy],
-    levels: Iterable[Sequence[str]] = DAILY_HIERARCHY,
+    hierarchies: Iterable[Hierarchy] = (DAILY_HIERARCHY,),
 ) -> DataFrame:
     """One row per traffic row and strategy, with the `config_level` and `bidders` that the strategy gives it.
 
@@ -28,15 +28,13 @@ def assign(
     the period, that they were chosen from. A strategy looks at exactly one such date. If nothing there covers a
     row, the row stays, with nulls.
     """
-    if len(strategies) > 1:
-        traffic = spread(traffic, TRAFFIC_KEY)
     cases = [{"strategy": s.key, "rule_set": s.rule_set, "policy": s.policy, "lag": s.lag} for s in strategies]
     last_period = by_granularity("policy", previous_period_start, "date")
     requests = for_each(traffic, cases).selectExpr(
         "* EXCEPT (policy, lag)", f"coalesce({last_period}, date_sub(date, int(lag))) AS date_config"
     )
     dated_rules = rules.withColumnRenamed("date", "date_config")
-    resolved = resolve(requests, dated_rules, levels, ["rule_set", "date_config"], "bidders", into="config")
+    resolved = resolve(requests, dated_rules, hierarchies, ["rule_set", "date_config"], "bidders", into="config")
     return resolved.selectExpr("* EXCEPT (rule_set, config)", "config.config_level", "config.bidders")
 
 

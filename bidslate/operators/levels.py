@@ -6,10 +6,11 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from bidslate.cohorts import CONTINENT, COUNTRY, DIMENSIONS, Hierarchy
+from bidslate.cohorts import COHORT, CONTINENT, COUNTRY, DIMENSIONS, DOMAIN, Hierarchy
 from bidslate.functions.literals import is_one_of
-from bidslate.operators.relational import derive, for_each
+from bidslate.operators.relational import aggregate, derive, for_each
 from bidslate.operators.rules import best_rule
+from bidslate.operators.skew import broadcast_if_small, never_broadcast
 
 WILDCARD = "default"
 
@@ -43,21 +44,56 @@ def at_levels(rows: DataFrame, levels: Sequence[Level], allow_empty: bool = Fals
 
 
 def resolve(
-    rows: DataFrame, rules: DataFrame, levels: Iterable[Sequence[str]], on: Sequence[str], payload: str, into: str
+    rows: DataFrame, rules: DataFrame, hierarchies: Iterable[Hierarchy], on: Sequence[str], payload: str, into: str
 ) -> DataFrame:
     """Add the struct `into`: `config_level` and `payload` of the highest-level rule that covers each row, or null.
 
-    `rules` hold null in unused dimensions, and `levels` lists the sets of dimensions that occur in them. A country
-    implies its continent, so levels that differ only in naming the continent share one lookup.
+    `rules` hold null in unused dimensions, and come from the given `hierarchies`. Rules for sites grow with the
+    logs, so they are never broadcast; all their levels share one shuffle. The lookups bound the other rules, which
+    are broadcast after a check of their size. Each part reads only its own levels of `rules`.
     """
-    shapes = {tuple(name for name in used if name != CONTINENT or COUNTRY not in used) for used in levels}
-    keyed = derive(
-        rules, **{CONTINENT: f"IF({COUNTRY} IS NULL, {CONTINENT}, NULL)", into: f"struct(config_level, {payload})"}
+    site_levels, other_levels = {}, {}
+    for hierarchy in hierarchies:
+        for level, used in enumerate(hierarchy):
+            # A country implies its continent, so levels that differ only in naming the continent share one lookup.
+            shape = tuple(name for name in used if name != CONTINENT or COUNTRY not in used)
+            (site_levels if DOMAIN in used else other_levels).setdefault(shape, set()).add(level)
+    keyed = rules.selectExpr(
+        *on,
+        "config_level",
+        f"IF({COUNTRY} IS NULL, {CONTINENT}, NULL) AS {CONTINENT}",
+        *COHORT,
+        f"struct(config_level, {payload}) AS rule",
     )
-    # The finest levels go first: theirs are the joins that may need a shuffle, and rows are narrowest then.
-    return best_rule(rows, keyed, sorted(shapes, key=lambda shape: (-len(shape), shape)), into, on)
+    matched = derive(rows, site_rule="NULL")
+    if site_levels:
+        matched = _with_site_rule(rows, keyed.where(_in_levels(*site_levels.values())), list(site_levels), on)
+    others = broadcast_if_small(keyed.where(f"{_in_levels(*other_levels.values())} AND {DOMAIN} IS NULL"))
+    conditions = {shape: _in_levels(levels) for shape, levels in other_levels.items()}
+    matched = best_rule(matched, others, list(other_levels), "rule", on, conditions)
+    return matched.selectExpr(*rows.columns, f"greatest(site_rule, rule) AS {into}")
 
 
 def with_wildcards(rows: DataFrame) -> DataFrame:
     """Write `default` in the dimensions that a row's level does not use, for consumers that cannot take nulls."""
     return rows.fillna(WILDCARD, [name for name in DIMENSIONS if name in rows.columns])
+
+
+def _in_levels(*levels: set[int]) -> str:
+    return is_one_of("config_level", sorted(set().union(*levels)))
+
+
+def _with_site_rule(rows: DataFrame, rules: DataFrame, shapes: Sequence[Sequence[str]], on: Sequence[str]) -> DataFrame:
+    """Pack each site's rules into a map, which the lookups keep small, and probe it once per shape."""
+    shared = [name for name in COHORT if name != DOMAIN and all(name in shape for shape in shapes)]
+
+    def cohort(shape: Sequence[str]) -> str:
+        return f"struct({', '.join(name if name in shape else f'string(NULL) AS {name}' for name in COHORT)})"
+
+    packed = f"map_from_entries(collect_list(struct({cohort(COHORT)}, rule))) AS site_rules"
+    # Spark takes a constant column out of a join's keys, and would then shuffle the grouped rules a second time.
+    scope = f"struct({', '.join([*on, *shared])}) AS scope"
+    sites = aggregate(rules.where(f"{DOMAIN} IS NOT NULL"), [DOMAIN, scope], packed)
+    probes = ", ".join(f"try_element_at(site_rules, {cohort(shape)})" for shape in shapes)
+    joined = rows.selectExpr("*", scope).join(never_broadcast(sites), [DOMAIN, "scope"], "left")
+    return joined.selectExpr(*rows.columns, f"greatest(NULL, {probes}) AS site_rule")

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from bidslate.cohorts import DIMENSIONS, Cadence
+from bidslate.cohorts import DIMENSIONS, UNCAPPED, Cadence
 from bidslate.functions import bidders, money
 from bidslate.functions.dates import by_granularity, period_start
 from bidslate.functions.literals import literal, translate
@@ -37,6 +37,9 @@ def top_cohorts(
     sessions = _period_sums(traffic, cadences, dimensions, [], ["session_count"])
     busiest_first = over(PERIOD_LEVEL_KEY, ", ".join(["session_count DESC", *dimensions]))
     ranked = derive(join_null_safe(sessions, supported, cohort_key), cohort_rank=f"row_number() {busiest_first}")
+    if all(cap == UNCAPPED for cadence in cadences for cap in cadence.caps):
+        # Nothing filters on the rank, so Spark does not compute it unless it is selected.
+        return derive(ranked, cohort_rank="bigint(cohort_rank)")
     caps = translate("granularity", {cadence.granularity: cadence.caps for cadence in cadences})
     # The constant bound lets every task keep only its own busiest cohorts, so that no task ranks all sites.
     largest_cap = max(max(cadence.caps) for cadence in cadences)

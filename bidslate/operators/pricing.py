@@ -6,12 +6,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from bidslate.cohorts import CONFIG_KEY, DAILY_HIERARCHY, DIMENSIONS, Hierarchy
+from bidslate.cohorts import CONFIG_KEY, DAILY_HIERARCHY, DIMENSIONS, TRAFFIC_KEY, Hierarchy
 from bidslate.functions import money
 from bidslate.functions.bidders import first
 from bidslate.functions.literals import identifier, literal
 from bidslate.operators.levels import at_levels, numbered, resolve
 from bidslate.operators.relational import aggregate, derive, derive_once, join_null_safe, over
+from bidslate.operators.skew import never_broadcast
 
 COHORT_REVENUE_COLUMNS = (
     "date",
@@ -31,7 +32,7 @@ def attach_actuals(rows: DataFrame, nested_scores: DataFrame, by: Sequence[str]
     `actuals_level` is that cohort's level, `actual_bidders` are its bidders in rank order and `actual_rps` their rps.
     """
     lists = "bidder_rps.bidder AS bidders, bidder_rps.rps AS rps"
-    return resolve(rows, nested_scores, DAILY_HIERARCHY, [*by, "date"], lists, into="actuals").selectExpr(
+    return resolve(rows, nested_scores, [DAILY_HIERARCHY], [*by, "date"], lists, into="actuals").selectExpr(
         "* EXCEPT (actuals)",
         "actuals.config_level AS actuals_level",
         "actuals.bidders AS actual_bidders",
@@ -39,6 +40,12 @@ def attach_actuals(rows: DataFrame, nested_scores: DataFrame, by: Sequence[str]
     )
 
 
+def share_actuals(rows: DataFrame, traffic_with_actuals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Give the actuals of each traffic row to all `rows` of its date and cohort, so that they are looked up once."""
+    found = traffic_with_actuals.select(*TRAFFIC_KEY, *by, "actuals_level", "actual_bidders", "actual_rps")
+    return join_null_safe(rows, never_broadcast(found), TRAFFIC_KEY)
+
+
 def price(rows: DataFrame, keep_unmatched: bool = False) -> DataFrame:
     """What each row's `bidders` earn at its attached actuals.
 
@@ -61,7 +68,7 @@ def price_every_cover(
     """What each rule that covers a traffic row would earn on it, not just the highest. `cohort` identifies the row."""
     probes = at_levels(derive(traffic, cohort=f"struct(date, {', '.join(DIMENSIONS)})"), numbered(hierarchy))
     covered = derive(join_null_safe(probes, rules, CONFIG_KEY), **{name: f"cohort.{name}" for name in DIMENSIONS})
-    return price(attach_actuals(covered, nested_scores), keep_unmatched=True)
+    return price(share_actuals(covered, attach_actuals(traffic, nested_scores)), keep_unmatched=True)
 
 
 def daily_revenue(priced: DataFrame, by: Sequence[str] = ("strategy",)) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,12 @@ _SMALLEST_BIGINT = -(2**63)
 
 
 def best_rule(
-    rows: DataFrame, rules: DataFrame, shapes: Sequence[Sequence[str]], outcome: str, on: Sequence[str] = ()
+    rows: DataFrame,
+    rules: DataFrame,
+    shapes: Sequence[tuple[str, ...]],
+    outcome: str,
+    on: Sequence[str] = (),
+    conditions: Mapping[tuple[str, ...], str] | None = None,
 ) -> DataFrame:
     """Add to each row the greatest `outcome` among the rules that cover it, or null if none does.
 
@@ -21,7 +26,8 @@ def best_rule(
     that equal it in its own columns and in `on`; a null in a row equals nothing. `outcome` names a struct column
     of the rules whose first field is their precedence. Rules must be unique on the columns they are matched by.
 
-    There is one join per shape. Spark broadcasts those whose rules it finds small, and splits hot keys in the rest.
+    There is one join per shape, which suits rules that are broadcast. `conditions` that a shape's rules are known to
+    meet let its scan skip partitions.
     """
     columns = rows.columns
     constrained = list(dict.fromkeys(column for shape in shapes for column in shape))
@@ -29,7 +35,8 @@ def best_rule(
     for shape, match in zip(shapes, matches):
         has_shape = [f"{column} IS {'NOT NULL' if column in shape else 'NULL'}" for column in constrained]
         keys = [*on, *shape]
-        candidates = rules.where(" AND ".join(has_shape) or "TRUE").selectExpr(*keys, f"{outcome} AS {match}")
+        is_candidate = " AND ".join([conditions[shape] if conditions else "TRUE", *has_shape])
+        candidates = rules.where(is_candidate).selectExpr(*keys, f"{outcome} AS {match}")
         rows = rows.join(candidates, keys, "left") if keys else rows.withColumn(match, candidates.scalar())
     return rows.selectExpr(*columns, f"greatest(NULL, {', '.join(matches)}) AS {outcome}")
 

@@ -25,6 +25,7 @@ from bidslate.settings import (
     Scoring,
     Strategy,
     Thresholds,
+    export_name,
     scoring_grid,
 )
 from bidslate.sources.schemas import RULE_FILE
@@ -121,7 +122,7 @@ def assign_from_rule_file(
     key = ["date", "config_level", *COHORT]
     if rule_file is None:
         rules = study.compact_configs([scoring], bidder_count).selectExpr(*key, "bidders_text")
-        served = study.warehouse.export_csv("serving_rules", rules, key)
+        served = study.warehouse.export_csv(export_name("serving_rules", bidder_count, scoring), rules, key)
     else:
         served = spark.read.csv(rule_file, RULE_FILE, header=True, enforceSchema=False, mode="FAILFAST")
         if fault := _first_fault(served):
@@ -129,7 +130,7 @@ def assign_from_rule_file(
     strategy = Strategy("compact", scoring, lag, bidder_count)
     parsed = derive(parse_served_rules(served), rule_set=literal(strategy.rule_set))
     traffic = attach_continent(study.traffic, study.country_map, "inner")
-    return assign(traffic, parsed, [strategy], COUNTRY_KEYED_HIERARCHY).selectExpr(*ASSIGNMENT_COLUMNS)
+    return assign(traffic, parsed, [strategy], [COUNTRY_KEYED_HIERARCHY]).selectExpr(*ASSIGNMENT_COLUMNS)
 
 
 def verify_compaction(

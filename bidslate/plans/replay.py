@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict
-from functools import cached_property
+from functools import cached_property, partial
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bidslate.cohorts import CADENCES, CONFIG_KEY, DAILY_HIERARCHY, DIMENSIONS, Cadence, Hierarchy
+from bidslate.cohorts import CADENCES, CONFIG_KEY, DAILY_HIERARCHY, DIMENSIONS, Hierarchy
 from bidslate.functions import bidders
 from bidslate.functions.literals import has_values
 from bidslate.operators import assignment, compaction, pricing
@@ -33,7 +34,6 @@ class Replay:
 
     Args:
         actuals: Thresholds of the unsmoothed scores that assignments will be priced with.
-        cadences: The hierarchy and cohort caps of each periodic policy.
         keep: Optional stages to store: those of `Study`, and `rules`, `assignments` and `cohort_revenue`.
         recompute: Of `daily` and `periodic`, the policies whose stages are redone even in a run that reuses.
     """
@@ -46,7 +46,6 @@ class Replay:
         strategies: Sequence[Strategy],
         *,
         actuals: Sequence[Thresholds] = (SMALL,),
-        cadences: Mapping[str, Cadence] = CADENCES,
         keep: Collection[str] = (),
         recompute: Collection[str] = (),
     ):
@@ -55,7 +54,7 @@ class Replay:
         require_known("half to recompute", recompute, HALVES)
         self.strategies = list({strategy.key: strategy for strategy in strategies}.values())
         self._bidder_count = strategies[0].bidder_count
-        self._cadences = {s.policy: cadences[s.policy] for s in strategies if s.is_periodic}
+        self._cadences = {s.rule_set: s.cadence for s in strategies if s.is_periodic}
         self._pricings = {setting.thresholds.label: setting for setting in scoring_grid(actuals, [1])}
         self._keep = frozenset(keep)
         self._redone = [s for s in self.strategies if ("periodic" if s.is_periodic else "daily") in recompute]
@@ -92,11 +91,14 @@ class Replay:
         strategies = strategies or self.strategies
         return self._per_strategy("assignments", self._assign(self.rules, strategies), strategies, [{}])
 
-    def with_actuals(self, rows: DataFrame) -> DataFrame:
-        """Each traffic row with the scores that price it, once for each of their thresholds, named in `priced_by`."""
-        uses = {label: has_values(asdict(setting)) for label, setting in self._pricings.items()}
-        actuals = label_by_use(self.actuals, "priced_by", uses)
-        return pricing.attach_actuals(for_each(rows, [{"priced_by": label} for label in uses]), actuals, ["priced_by"])
+    def with_actuals(self, assignments: DataFrame) -> DataFrame:
+        """Each assignment with the scores that price it, once for each of their thresholds, named in `priced_by`.
+
+        The scores do not depend on the strategy, so they are looked up once per traffic row.
+        """
+        if len(self.strategies) == 1:
+            return self._look_up_actuals(assignments)
+        return pricing.share_actuals(assignments, self._look_up_actuals(self.served_traffic), ["priced_by"])
 
     def ranked_with_actuals(self) -> DataFrame:
         """Assignments whose `bidders` are in rank order, with actuals.
@@ -116,22 +118,31 @@ class Replay:
     def daily_revenue(self) -> DataFrame:
         return pricing.daily_revenue(self.cohort_revenue(), by=["strategy", "priced_by"])
 
+    def _look_up_actuals(self, rows: DataFrame) -> DataFrame:
+        uses = {label: has_values(asdict(setting)) for label, setting in self._pricings.items()}
+        actuals = label_by_use(self.actuals, "priced_by", uses)
+        return pricing.attach_actuals(for_each(rows, [{"priced_by": label} for label in uses]), actuals, ["priced_by"])
+
     def _choose_periodic(self, redo: bool) -> DataFrame | None:
-        cadences = list(self._cadences.values())
-        return self.study.periodic_configs(cadences, self._bidder_count, redo) if cadences else None
+        """One pass serves all granularities, but only one set of caps for each."""
+        by_granularity = ([each for each in self._cadences.values() if each.granularity == name] for name in CADENCES)
+        passes = [
+            partial(self.study.periodic_configs, list(filter(None, cadences)), self._bidder_count, redo)
+            for cadences in zip_longest(*by_granularity)
+        ]
+        return union_all(concurrently(self.study.spark, *passes)) if passes else None
 
     def _scores(self, settings: Iterable[Scoring]) -> DataFrame:
         return self.warehouse.read("nested_scores", self._nested.schema, score_partitions(list(settings)))
 
     def _hierarchy(self, strategy: Strategy) -> Hierarchy:
         if strategy.is_periodic:
-            return self._cadences[strategy.policy].hierarchy
+            return strategy.cadence.hierarchy
         levels = compaction.COUNTRY_KEYED_HIERARCHY if strategy.policy == "compact" else DAILY_HIERARCHY
         return levels[: strategy.top_level + 1]
 
     def _assign(self, rules: DataFrame, strategies: Sequence[Strategy]) -> DataFrame:
-        levels = {used for strategy in strategies for used in self._hierarchy(strategy)}
-        return assignment.assign(self.served_traffic, rules, strategies, levels)
+        return assignment.assign(self.served_traffic, rules, strategies, map(self._hierarchy, strategies))
 
     def _rules(self, name: str, choose: Choose) -> DataFrame:
         """All rule sets, with `choose` taking each config's bidders from its ranking."""
@@ -143,7 +154,7 @@ class Replay:
             return rules
         partitions = [{"rule_set": label} for label in sorted({strategy.rule_set for strategy in self.strategies})]
         redo = [{"rule_set": strategy.rule_set} for strategy in self._redone]
-        return self.warehouse.store(name, rules.hint("rebalance", "rule_set"), partitions, redo)
+        return self.warehouse.store(name, rules.hint("rebalance", "rule_set"), partitions, redo, "config_level")
 
     def _daily_rules(self, policy: str, choose: Choose) -> DataFrame:
         strategies = [strategy for strategy in self.strategies if strategy.policy == policy]
@@ -164,7 +175,10 @@ class Replay:
             bidders=choose("ranked_bidders", self._bidder_count),
             **{name: "string(NULL)" for name in DIMENSIONS if name not in self._periodic_configs.columns},
         )
-        uses = {s.rule_set: has_values({"granularity": s.policy}) for s in self.strategies if s.is_periodic}
+        uses = {
+            rule_set: has_values({"granularity": cadence.granularity, "cohort_caps": cadence.label})
+            for rule_set, cadence in self._cadences.items()
+        }
         return label_by_use(configs, "rule_set", uses).selectExpr(*CONFIG_KEY, "bidders", "rule_set")
 
     def _per_strategy(

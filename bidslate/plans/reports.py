@@ -12,7 +12,17 @@ from bidslate.operators import ranks, separation
 from bidslate.operators.relational import aggregate, pivot, union_all
 from bidslate.plans.study import Study, score_partitions
 from bidslate.session import concurrently
-from bidslate.settings import BIDDER_COUNT, MEDIUM, SMALL, SMOOTHINGS, Run, Scoring, Thresholds, scoring_grid
+from bidslate.settings import (
+    BIDDER_COUNT,
+    MEDIUM,
+    SMALL,
+    SMOOTHINGS,
+    Run,
+    Scoring,
+    Thresholds,
+    export_name,
+    scoring_grid,
+)
 from bidslate.sources.warehouse import materialize
 
 # Levels below this have too few cohorts for a distribution over them to say much.
@@ -30,7 +40,7 @@ def rank_share_report(
     """How each bidder's cohorts, sessions and revenue accumulate over ranks; also exported with bidders as columns."""
     study = Study(spark, data_dir, run)
     curves = materialize(ranks.rank_share_curves(ranks.rank_summary(ranks.with_pooled_level(study.scores([scoring])))))
-    _export_wide(study, curves, ["config_level", "weight", "rn"], {"rank_share_curves": "cum_pct"})
+    _export_wide(study, scoring, curves, ["config_level", "weight", "rn"], {"rank_share_curves": "cum_pct"})
     return curves
 
 
@@ -40,7 +50,7 @@ def bidder_trend_report(
     """Each bidder's daily mean rank and rps, per level and pooled; also exported with bidders as columns."""
     study = Study(spark, data_dir, run)
     trends = materialize(ranks.bidder_trends(ranks.with_pooled_level(study.scores([scoring]))))
-    _export_wide(study, trends, ["config_level", "date"], {"rank_trends": "rn_avg", "rps_trends": "rps"})
+    _export_wide(study, scoring, trends, ["config_level", "date"], {"rank_trends": "rn_avg", "rps_trends": "rps"})
     return trends
 
 
@@ -145,7 +155,8 @@ def cohort_count_report(
     columns = [f"{name}_{s.cohort_threshold}_{s.days_smoothing}" for name in tables for s in settings]
     grid = pivot(means, ["config_level"], "series", "rules", {column: column for column in columns})
     levels = spark.range(FIRST_REPORTED_LEVEL, len(DAILY_HIERARCHY), numPartitions=1).toDF("config_level")
-    return study.warehouse.export_csv("cohort_counts", levels.join(grid, "config_level", "left"), ["config_level"])
+    name = export_name("cohort_counts", bidder_count, *threshold_grid) + f"_smooth{'-'.join(map(str, smoothings))}"
+    return study.warehouse.export_csv(name, levels.join(grid, "config_level", "left"), ["config_level"])
 
 
 def _pairs(study: Study, settings: Sequence[Scoring]) -> DataFrame:
@@ -156,10 +167,13 @@ def _curves(study: Study, settings: Sequence[Scoring]) -> DataFrame:
     return separation.z_distributions(materialize(_pairs(study, settings).selectExpr(*separation.CURVE_KEY, "z_score")))
 
 
-def _export_wide(study: Study, report: DataFrame, index: Sequence[str], values: dict[str, str]) -> None:
+def _export_wide(
+    study: Study, scoring: Scoring, report: DataFrame, index: Sequence[str], values: dict[str, str]
+) -> None:
     bidders = [bidder for bidder in study.logs.codebook.roster() if bidder not in study.run.excluded_bidders]
-    exports = (
-        partial(study.warehouse.export_csv, name, ranks.column_per_bidder(report, index, value, bidders), index)
-        for name, value in values.items()
-    )
-    concurrently(study.spark, *exports)
+
+    def export(name: str) -> None:
+        wide = ranks.column_per_bidder(report, index, values[name], bidders)
+        study.warehouse.export_csv(export_name(name, scoring), wide, index)
+
+    concurrently(study.spark, *(partial(export, name) for name in values))

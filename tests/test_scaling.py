@@ -2,18 +2,19 @@
 
 import re
 from contextlib import contextmanager
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
-from bidslate import Run, Scoring
-from bidslate.operators import auctions, devices
-from bidslate.plans import configs
+from bidslate import Run, Scoring, Strategy, Thresholds
+from bidslate.operators import auctions, devices, pricing
+from bidslate.plans import configs, experiments, learning, reports
 from bidslate.plans.logs import Logs
+from bidslate.plans.replay import Replay
 from bidslate.plans.study import Study
 from bidslate.sources import inputs
 from bidslate.sources.inputs import Inputs
-from tests.awkward_logs import epoch_millis, write_inputs
+from tests.awkward_logs import LOOKUP_ROWS, epoch_millis, won_sessions, write_inputs, write_table
 
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 TINY_TASKS = {
@@ -84,8 +85,7 @@ def test_no_task_gets_all_rows_of_a_hot_session(spark, logs, session_id, splits_
     assert sum(counts) == 60_000 and max(counts) < 12_000
 
 
-def test_an_id_repeated_in_both_logs_is_found_and_never_expanded_into_pairs(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(inputs, "SMALL_LOG_BYTES", 0)
+def test_an_id_repeated_in_both_logs_is_found_and_never_expanded_into_pairs(spark, tmp_path):
     day, copies = date(2024, 10, 1), 100_000
     tags = ["fs_auction_id=a", "fs_clientservermask=2", "fs_testgroup=experiment", "floors_rtt=1", "fs_session_id=s"]
     data_dir = write_inputs(
@@ -101,6 +101,63 @@ def test_an_id_repeated_in_both_logs_is_found_and_never_expanded_into_pairs(spar
     assert session.revenue_units == 3 * copies * copies
 
 
+def test_an_id_that_is_hot_on_one_day_of_a_long_log_is_salted_in_a_short_run(spark, tmp_path):
+    for name, rows in {**LOOKUP_ROWS, "page_hits": []}.items():
+        write_table(tmp_path / f"{name}.parquet", name, rows)
+    for back in range(190):
+        day = date(2024, 10, 9) - timedelta(back)
+        ids = [{2: "crawler", 50: "long-gone"}.get(back, f"{back}-{number}") for number in range(30)]
+        rows = [(epoch_millis(day), "top", "US", "a.example", [f"fs_session_id={each}"], day) for each in ids]
+        write_table(tmp_path / "auctions.parquet" / f"{day}.parquet", "auctions", rows)
+    with settings(spark, {"spark.sql.shuffle.partitions": "300"}):
+        recent = Logs(Inputs(spark, str(tmp_path)), Run(days=5).window)
+        assert recent.hot_ids == ["", "crawler", "undefined"]
+        assert "SPARK_PARTITION_ID() % 300" in plan(recent.with_device(recent.auctions()))
+
+
+def test_a_lookup_shuffles_traffic_once_and_broadcasts_no_site_rules(spark, awkward_dir, shared_run):
+    replay = Replay(spark, awkward_dir, shared_run(awkward_dir), [Strategy()])
+    with settings(spark, {**NOTHING_IS_SMALL, "spark.sql.maxMetadataStringLength": "2000"}):
+        text = plan(replay.assignments())
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*)\)", text)
+    assert text.count("SortMergeJoin") == 1 and ["domain" in keys for keys in shuffles] == [True, True], shuffles
+    scans = re.findall(r"FileScan.*DataFilters: \[(.*?)\].*nested_scores.*PartitionFilters: \[(.*?)\]", text)
+    assert scans and all("config_level" in partition_filters for _, partition_filters in scans)
+    assert sum("isnull(domain" not in data_filters for data_filters, _ in scans) == 1
+
+
+def test_actuals_are_looked_up_once_per_traffic_row(spark, awkward_dir, shared_run, monkeypatch):
+    looked_up, attach = [], pricing.attach_actuals
+    monkeypatch.setattr(pricing, "attach_actuals", lambda rows, *rest: looked_up.append(rows) or attach(rows, *rest))
+    replay = Replay(spark, awkward_dir, shared_run(awkward_dir), [Strategy(lag=lag) for lag in range(6)])
+    replay.cohort_revenue()
+    assert [rows.count() for rows in looked_up] == [replay.served_traffic.count()]
+
+
+@pytest.fixture(scope="module")
+def many_bidders_dir(tmp_path_factory) -> str:
+    positions = [(number, f"b{number:04}") for number in range(1, 2002)]
+    logs = won_sessions([(date(2024, 10, 1), winner, 1) for winner in ("b0001", "b0001", "b2001")], mask="2" * 2001)
+    return write_inputs(tmp_path_factory.mktemp("many_bidders"), {**logs, "bidder_positions": positions})
+
+
+@pytest.mark.parametrize(
+    ("job", "options", "row_count"),
+    [
+        (reports.rank_share_report, {"scoring": Scoring(10**6, 2)}, 0),
+        (reports.bidder_trend_report, {}, 9 * 2001),
+        (experiments.mask_balance_check, {}, 2001),
+        (experiments.bidder_pair_interaction, {}, 2001 * 1000),
+        (learning.bootstrap_top_k_stability, {"replicates": 5, "thresholds": Thresholds(0, 0)}, 2001),
+        (learning.bidder_choice_strengths, {"iterations": 1}, 2001),
+        (learning.bidder_incrementality_model, {}, 0),
+        (learning.domain_clusters, {"cluster_count": 1}, 1),
+    ],
+)
+def test_the_number_of_bidders_has_no_limit(run_job, many_bidders_dir, job, options, row_count):
+    assert run_job(job, many_bidders_dir, **options).count() == row_count
+
+
 def test_parsing_reads_only_the_columns_it_needs(logs):
     text = plan(auctions.parse_auctions(logs.read("auctions"), ["fs_session_id"]).select("fs_session_id"))
     assert "ReadSchema: struct<kvps:array<string>,partition_date:date>" in text and "Exchange" not in text

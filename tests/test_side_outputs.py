@@ -32,7 +32,7 @@ def test_every_row_is_either_passed_or_quarantined(spark, run_job, awkward_dir,
 def test_wide_exports_have_a_column_for_every_bidder_even_if_names_clash(run_job, awkward_dir, folder):
     curves = run_job(reports.rank_share_report, awkward_dir).toPandas()
     expected = curves.pivot(index=["config_level", "weight", "rn"], columns="bidder", values="cum_pct")
-    wide = pd.concat(map(pd.read_csv, sorted(folder.glob("rank_share_curves.csv/part-*"))))
+    wide = pd.concat(map(pd.read_csv, sorted(folder.glob("rank_share_curves_min100-2_smooth1.csv/part-*"))))
     for bidder, column in {"Ash": "Ash", "ash": "ash_", "rn": "rn_", "o'ak": "o'ak"}.items():
         assert wide[column].to_list() == pytest.approx(expected[bidder].to_list(), nan_ok=True)
 
@@ -52,7 +52,7 @@ def test_the_separation_report_agrees_with_its_stored_curves(spark, run_job, awk
 def test_compaction_differences_are_stored_with_both_lists(spark, run_job, awkward_dir, folder):
     counts = run_job(assignments.verify_compaction, awkward_dir).collect()
     stored = spark.read.parquet(str(folder / "compaction_differences")).collect()
-    assert len(stored) == sum(row.differing_rows for row in counts)
+    assert 0 < len(stored) == sum(row.differing_rows for row in counts)
     assert all(row.days_smoothing == 7 and row.full_bidders != row.compact_bidders for row in stored)
 
 
