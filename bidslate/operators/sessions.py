@@ -28,10 +28,10 @@ def dated_within(rows: DataFrame, window: RunWindow) -> DataFrame:
     return rows.where(is_between("date", window.first_date, window.last_date))
 
 
-def session_rows(pairs: DataFrame) -> DataFrame:
+def session_rows(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per session, mask, cohort and winner, from experiment auctions paired with their wins."""
     return with_date_and_revenue(
-        aggregate(pairs, SESSION_ROW_KEY, "coalesce(sum(revenue_units), 0) AS revenue_units", "min(ts) AS ts")
+        aggregate(pairs, [*by, *SESSION_ROW_KEY], "coalesce(sum(revenue_units), 0) AS revenue_units", "min(ts) AS ts")
     )
 
 

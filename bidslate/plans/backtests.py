@@ -12,13 +12,16 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bidslate.cohorts import DAILY_HIERARCHY, TRAFFIC_KEY
+from bidslate.cohorts import DAILY_HIERARCHY, MONTH, QUARTER, TRAFFIC_KEY, UNCAPPED, WEEK
 from bidslate.functions import money
-from bidslate.functions.literals import has_values, is_one_of, translate
+from bidslate.functions.dates import by_granularity, previous_period_start
+from bidslate.functions.literals import has_values, is_one_of, literal, translate
 from bidslate.operators import pricing
-from bidslate.operators.assignment import describe
-from bidslate.operators.relational import aggregate, derive, pivot, union_all
+from bidslate.operators.assignment import assign, compare_assignments, describe
+from bidslate.operators.levels import attach_continent
+from bidslate.operators.relational import aggregate, derive, for_each, label_by_use, pivot, union_all
 from bidslate.plans.replay import Replay
+from bidslate.plans.study import Study
 from bidslate.session import concurrently
 from bidslate.settings import (
     ALL_THRESHOLDS,
@@ -33,6 +36,7 @@ from bidslate.settings import (
     Scoring,
     Strategy,
     Thresholds,
+    export_name,
     require_known,
     scoring_grid,
 )
@@ -89,17 +93,103 @@ def backtest_periodic_policies(
     *,
     run: Run = Run(),
     granularities: Sequence[str] = PERIODIC_POLICIES,
+    week_caps: Sequence[int] = WEEK.caps,
+    month_caps: Sequence[int] = MONTH.caps,
+    quarter_caps: Sequence[int] = QUARTER.caps,
     bidder_count: int = BIDDER_COUNT,
     actuals: Thresholds = SMALL,
 ) -> DataFrame:
     """Daily revenue of the weekly, monthly and quarterly policies, storing configs, assignments and revenue."""
     require_known("granularity", granularities, PERIODIC_POLICIES)
-    strategies = [Strategy(granularity, bidder_count=bidder_count) for granularity in granularities]
+    caps = {"week": week_caps, "month": month_caps, "quarter": quarter_caps}
+    strategies = [Strategy(name, bidder_count=bidder_count, caps=tuple(caps[name])) for name in granularities]
     revenue = Replay(spark, data_dir, run, strategies, actuals=[actuals], keep=_RESULTS).daily_revenue()
     described = describe(revenue, strategies, granularity=lambda s: s.policy)
     return described.selectExpr("granularity", "date", "revenue", "priced_sessions")
 
 
+def cohort_cap_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run: Run = Run(),
+    week_caps: Sequence[int] = WEEK.caps,
+    month_caps: Sequence[int] = MONTH.caps,
+    quarter_caps: Sequence[int] = QUARTER.caps,
+    bidder_count: int = BIDDER_COUNT,
+    actuals: Thresholds = SMALL,
+) -> DataFrame:
+    """Export the periodic policies' revenue under tighter and looser caps, to see how many configs are worth keeping.
+
+    The given caps are the `standard` setting; the others are a `fifth` of them, `fivefold` and `uncapped`.
+    `config_count` is the number of configs in force on a date, whether or not its traffic uses them.
+    """
+    settings = {
+        "fifth": lambda cap: cap // 5,
+        "standard": lambda cap: cap,
+        "fivefold": lambda cap: cap * 5,
+        "uncapped": lambda cap: UNCAPPED,
+    }
+    caps = {"week": week_caps, "month": month_caps, "quarter": quarter_caps}
+    tried = {
+        setting: [Strategy(name, bidder_count=bidder_count, caps=tuple(map(change, caps[name]))) for name in caps]
+        for setting, change in settings.items()
+    }
+    replay = Replay(spark, data_dir, run, [each for some in tried.values() for each in some], actuals=[actuals])
+    revenue = derive(
+        describe(replay.daily_revenue(), replay.strategies, granularity=lambda s: s.policy),
+        date_config=by_granularity("granularity", previous_period_start, "date"),
+    )
+    counts = aggregate(replay.rules, ["rule_set AS strategy", "date AS date_config"], "count(*) AS config_count")
+    uses = {setting: is_one_of("strategy", (each.key for each in some)) for setting, some in tried.items()}
+    key = ["cap_setting", "granularity", "date"]
+    report = label_by_use(revenue.join(counts, ["strategy", "date_config"]), "cap_setting", uses)
+    name = export_name("cohort_caps", bidder_count, actuals, *(each.cadence for each in tried["standard"]))
+    return replay.warehouse.export_csv(name, report.select(*key, "config_count", "revenue", "priced_sessions"), key)
+
+
+def unwon_auction_impact(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run: Run = Run(),
+    thresholds: Thresholds = SMALL,
+    bidder_count: int = BIDDER_COUNT,
+) -> DataFrame:
+    """Export how leaving out the auctions that nobody won changes the daily policy's bidders and its revenue.
+
+    Configs chosen on `won` sessions and on `all` are each priced with the scores of both. `changed_sessions` are the
+    priced ones to which the other configs give other bidders, or none. Each basis stores its own scores and configs.
+    """
+    strategy = Strategy(scoring=Scoring(*thresholds), bidder_count=bidder_count)
+    won = Study(spark, data_dir, replace(run, score_unwon=False), with_traffic=True, keep={"bidder_scores"})
+    studies = {"won": won, "all": Study(spark, data_dir, replace(run, score_unwon=True), keep={"bidder_scores"})}
+    traffic = attach_continent(won.traffic, won.country_map, "inner")
+
+    def assigned(study: Study) -> DataFrame:
+        configs = study.configs([strategy.scoring], bidder_count)
+        return assign(traffic, derive(configs, rule_set=literal(strategy.rule_set)), [strategy])
+
+    on_won, on_all = concurrently(spark, *(partial(assigned, study) for study in studies.values()))
+    both = compare_assignments(on_won, on_all, ("won", "all"))
+    actuals = union_all(
+        derive(study.nested_scores([strategy.scoring]), actuals_basis=literal(basis))
+        for basis, study in studies.items()
+    )
+    cases = for_each(attach_continent(both, won.country_map), [{"actuals_basis": basis} for basis in studies])
+    choices = ", ".join(f"struct('{basis}' AS config_basis, {basis}_bidders AS bidders)" for basis in studies)
+    rows = pricing.attach_actuals(cases, actuals, ["actuals_basis"]).selectExpr("*", f"inline(array({choices}))")
+    key = ["config_basis", "actuals_basis", "date"]
+    report = aggregate(
+        pricing.price(rows),
+        key,
+        "sum(revenue) AS revenue",
+        "sum(session_count) AS priced_sessions",
+        "sum(IF(differs, session_count, 0)) AS changed_sessions",
+    )
+    return won.warehouse.export_csv(export_name("unwon_auction_impact", bidder_count, thresholds), report, key)
+
+
 def backtest_thresholds(
     spark: SparkSession,
     data_dir: str,
@@ -147,8 +237,9 @@ def compare_strategies(
 ) -> DataFrame:
     """The whole study, from raw logs to each rival policy's revenue uplift over the daily one.
 
-    Every stage is stored, so a stopped study resumes with `reuse`. `recompute` names the halves, `daily` or
-    `periodic`, to redo while all else is reused. Daily revenues and uplifts are also exported as CSV.
+    Every stage is stored, so a stopped study resumes with `reuse`, unless an input file has changed since.
+    `recompute` names the halves, `daily` or `periodic`, to redo while all else is reused. Daily revenues and uplifts
+    are also exported as CSV.
     """
     policies = list(dict.fromkeys(["daily", *rivals]))
     strategies = [Strategy(policy, scoring, bidder_count=bidder_count) for policy in policies]
@@ -162,9 +253,10 @@ def compare_strategies(
         recompute=recompute,
     )
     series = pivot(replay.daily_revenue(), ["date"], "strategy", "revenue", {s.key: s.policy for s in strategies})
-    exported = replay.warehouse.export_csv("strategy_daily_revenue", series, ["date"])
+    settings = bidder_count, scoring, actuals
+    exported = replay.warehouse.export_csv(export_name("strategy_daily_revenue", *settings), series, ["date"])
     uplift = pricing.strategy_uplift(exported, policies, baseline="daily")
-    return replay.warehouse.export_csv("strategy_uplift", uplift, ["strategy"])
+    return replay.warehouse.export_csv(export_name("strategy_uplift", *settings), uplift, ["strategy"])
 
 
 def strategy_grid_sweep(
@@ -193,14 +285,15 @@ def strategy_grid_sweep(
 
     def uplift(count: int) -> DataFrame:
         series = pivot(revenue.where(f"bidder_count = {count}"), ["date"], "strategy", "revenue", names)
-        exported = replay.warehouse.export_csv(f"grid_daily_revenue_{count}", series, ["date"])
+        name = export_name("grid_daily_revenue", count, thresholds, actuals)
+        exported = replay.warehouse.export_csv(name, series, ["date"])
         totals = pricing.strategy_uplift(exported, list(names.values()), baseline.name)
         return totals.selectExpr("strategy", f"{count}L AS bidder_count", "uplift_pct")
 
     columns = {count: f"bidder_count_{count}" for count in bidder_counts}
     uplifts = union_all(concurrently(spark, *(partial(uplift, count) for count in columns)))
     grid = pivot(uplifts, ["strategy"], "bidder_count", "uplift_pct", columns)
-    return replay.warehouse.export_csv("grid_uplift", grid, ["strategy"])
+    return replay.warehouse.export_csv(export_name("grid_uplift", *columns, thresholds, actuals), grid, ["strategy"])
 
 
 def threshold_uplift_sweep(
@@ -227,7 +320,8 @@ def threshold_uplift_sweep(
     revenue = pricing.revenue_by_bidder_count(replay.ranked_with_actuals(), most, ["priced_by", "strategy", "date"])
     index = ["priced_by", "bidder_count", "date"]
     wide = pivot(revenue.where(is_one_of("bidder_count", bidder_counts)), index, "strategy", "revenue", names)
-    series = replay.warehouse.export_csv("threshold_daily_revenue", wide, index)
+    settings = *bidder_counts, *threshold_grid
+    series = replay.warehouse.export_csv(export_name("threshold_daily_revenue", *settings), wide, index)
 
     def uplift(pair: Thresholds, count: int) -> DataFrame:
         days = series.where(has_values({"priced_by": pair.label, "bidder_count": count}))
@@ -235,7 +329,7 @@ def threshold_uplift_sweep(
         return totals.selectExpr(f"{pair.cohort}L AS actuals_threshold", f"{count}L AS bidder_count", "*")
 
     uplifts = union_all(uplift(pair, count) for pair in baselines for count in set(bidder_counts))
-    return replay.warehouse.export_csv("threshold_uplift", uplifts, uplifts.columns[:3])
+    return replay.warehouse.export_csv(export_name("threshold_uplift", *settings), uplifts, uplifts.columns[:3])
 
 
 def export_revenue_series(
@@ -253,7 +347,7 @@ def export_revenue_series(
     replay = Replay(spark, data_dir, run, strategies, actuals=[actuals])
     columns = {strategy.key: f"rev_{strategy.policy}" for strategy in strategies}
     series = pivot(replay.daily_revenue(), ["date"], "strategy", "revenue", columns)
-    return replay.warehouse.export_csv("revenue_series", series, ["date"])
+    return replay.warehouse.export_csv(export_name("revenue_series", bidder_count, scoring, actuals), series, ["date"])
 
 
 def bidder_count_curve(

@@ -5,8 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from bidslate.plans.assignments_sql import assigned, assignment_steps
+from bidslate.plans.configs_sql import period_start
 from bidslate.plans.ingest_sql import COHORT, with_steps
 from bidslate.plans.scores_sql import ALL_PAIRS, DIMS, covers, same
+from bidslate.plans.statistics_sql import statistics_steps
 
 _SAME_TRAFFIC = same("a", "s", f"date, {COHORT}")
 _PERIODS = ("week", "month", "quarter")
@@ -204,3 +206,51 @@ DOMAIN_UPLIFT = with_steps(
         GROUP BY a.domain""",
     **_steps(),
 )
+
+
+def _revenue_with_caps(setting: str, is_kept: str) -> str:
+    steps = _steps()
+    steps["top_cohorts"] = steps["top_cohorts"].replace("cohort_rank <= cap", is_kept)
+    per_period = (
+        f"""SELECT cap_setting, granularity, date, (
+                SELECT count(*) FROM periodic p WHERE p.granularity = '{name}'
+                AND period_start = {period_start("date", name)} - INTERVAL 1 {name}
+            ) AS config_count, revenue, priced_sessions
+            FROM ({_per_day(f"'{setting}' AS cap_setting, '{name}' AS granularity", assigned(name))})"""
+        for name in _PERIODS
+    )
+    return f"({with_steps(' UNION ALL '.join(per_period), **steps)})"
+
+
+REVENUE_BY_COHORT_CAPS = " UNION ALL ".join(
+    _revenue_with_caps(setting, is_kept)
+    for setting, is_kept in {
+        "fifth": "cohort_rank <= cap / 5",
+        "standard": "cohort_rank <= cap",
+        "fivefold": "cohort_rank <= cap * 5",
+        "uncapped": "TRUE",
+    }.items()
+)
+
+_BASES = {"won": _steps(), "all": _steps() | statistics_steps(wins_join="LEFT JOIN")}
+
+
+def _on_both_bases(result: str) -> str:
+    labelled = (with_steps(f"SELECT '{basis}' AS basis, * FROM ({result})", **steps) for basis, steps in _BASES.items())
+    return " UNION ALL ".join(f"({statement})" for statement in labelled)
+
+
+UNWON_AUCTION_IMPACT = with_steps(
+    """SELECT config_basis, actuals_basis, date, sum(rps * session_count) / 1000 AS revenue,
+              CAST(sum(session_count) AS BIGINT) AS priced_sessions,
+              CAST(sum(IF(is_changed, session_count, 0)) AS BIGINT) AS changed_sessions
+       FROM priced GROUP BY ALL""",
+    chosen=_on_both_bases(assigned("daily")),
+    earned=_on_both_bases("SELECT * FROM actuals"),
+    priced=f"""
+        SELECT a.basis AS config_basis, s.basis AS actuals_basis, a.* EXCLUDE (basis),
+               a.bidders IS DISTINCT FROM other.bidders AS is_changed, sum(rps) AS rps
+        FROM chosen a JOIN chosen other ON {same("a", "other", f"date, {COHORT}")} AND other.basis != a.basis
+        JOIN earned s ON {_SAME_TRAFFIC} AND list_contains(a.bidders, bidder)
+        GROUP BY ALL""",
+)

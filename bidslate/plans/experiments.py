@@ -4,16 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bidslate.cohorts import TRAFFIC_KEY
 from bidslate.functions import money
 from bidslate.functions.literals import is_one_of
-from bidslate.operators import experiments, sessions
+from bidslate.operators import experiments, masks, pricing, sessions
 from bidslate.operators.auctions import parse_auctions
-from bidslate.operators.relational import aggregate
+from bidslate.operators.levels import attach_continent
+from bidslate.operators.relational import aggregate, derive
 from bidslate.operators.skew import PLACEHOLDER_IDS
 from bidslate.plans.logs import Logs
 from bidslate.plans.study import Study
-from bidslate.settings import Run
+from bidslate.session import concurrently
+from bidslate.settings import SMALL, Run, Scoring, Thresholds
 from bidslate.sources.inputs import Inputs
+from bidslate.sources.warehouse import materialize
 
 TEST_GROUPS = ("experiment", "optimised", "control")
 
@@ -27,7 +31,7 @@ def session_totals(spark: SparkSession, data_dir: str, *, run: Run = Run()) -> D
 def mask_balance_check(spark: SparkSession, data_dir: str, *, run: Run = Run()) -> DataFrame:
     """Test each week whether the random masks call each bidder equally often on all device categories."""
     study = Study(spark, data_dir, run)
-    return experiments.mask_balance(study.session_totals(), study.logs.codebook.roster())
+    return experiments.mask_balance(study.session_totals(), study.logs.codebook.roster_column())
 
 
 def client_server_lift(spark: SparkSession, data_dir: str, *, run: Run = Run()) -> DataFrame:
@@ -38,7 +42,7 @@ def client_server_lift(spark: SparkSession, data_dir: str, *, run: Run = Run())
 def bidder_pair_interaction(spark: SparkSession, data_dir: str, *, run: Run = Run()) -> DataFrame:
     """How pairs of bidders reinforce or displace each other. Backtests assume that their revenues simply add up."""
     study = Study(spark, data_dir, run)
-    return experiments.pair_interaction(study.session_totals(), study.logs.codebook.roster())
+    return experiments.pair_interaction(study.session_totals(), study.logs.codebook)
 
 
 def revenue_by_test_group(spark: SparkSession, data_dir: str, *, run: Run = Run()) -> DataFrame:
@@ -66,3 +70,39 @@ def revenue_by_test_group(spark: SparkSession, data_dir: str, *, run: Run = Run(
         f"{money.rps(units, n)} AS rps",
         f"{money.rps_error(units, squares, n)} AS rps_std",
     )
+
+
+def backtest_calibration(
+    spark: SparkSession, data_dir: str, *, run: Run = Run(), actuals: Thresholds = SMALL
+) -> DataFrame:
+    """Check the backtests' pricing: price the bidders that each test group really called, beside what they won.
+
+    A session's matched bidders are those it called client-side that its actuals score; sessions without any are
+    left out. `matched_revenue` is what those bidders won, and `total_revenue` what anyone did.
+    """
+    study = Study(spark, data_dir, run)
+    logs = study.logs
+    auctions = logs.with_cohort(logs.auctions(f"experiment_gate AND {is_one_of('fs_testgroup', TEST_GROUPS)}"))
+    per_winner = sessions.session_rows(logs.with_wins(auctions, logs.win_totals(), keep_unwon=True), ["fs_testgroup"])
+    totals = aggregate(
+        sessions.dated_within(per_winner, run.window),
+        ["fs_testgroup", *sessions.SESSION_KEY],
+        "min(date) AS date",
+        "sum(revenue_units) AS revenue_units",
+        "collect_list(struct(winning_bidder, revenue_units)) AS winners",
+    )
+    visits, scores = concurrently(spark, lambda: materialize(totals), lambda: study.nested_scores([Scoring(*actuals)]))
+    cohorts = attach_continent(visits.select(*TRAFFIC_KEY).distinct(), study.country_map, "inner")
+    scored = pricing.share_actuals(visits, materialize(pricing.attach_actuals(cohorts, scores)))
+    called = derive(masks.with_called_bidders(scored, logs.codebook, run.window), session_count="1")
+    priced = pricing.price(derive(called, bidders="array_intersect(client_bidders, actual_bidders)"))
+    won_by_matched = "filter(winners, winner -> array_contains(bidders, winner.winning_bidder)).revenue_units"
+    report = aggregate(
+        derive(priced, matched_units=f"aggregate({won_by_matched}, 0L, (total, units) -> total + units)"),
+        ["date", "fs_testgroup", "actuals_level"],
+        "count(*) AS session_count",
+        "sum(revenue) AS predicted_revenue",
+        f"{money.revenue('sum(matched_units)')} AS matched_revenue",
+        f"{money.revenue('sum(revenue_units)')} AS total_revenue",
+    )
+    return derive(report, calibration_ratio="try_divide(predicted_revenue, matched_revenue)")

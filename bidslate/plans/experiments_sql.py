@@ -3,6 +3,7 @@
 from bidslate.plans.backtests_sql import without_noise
 from bidslate.plans.configs_sql import period_start
 from bidslate.plans.ingest_sql import COHORT, PARSED, with_steps
+from bidslate.plans.scores_sql import BIDDER_SCORES, covers, same
 from bidslate.plans.statistics_sql import decoded_entries, statistics_steps
 
 _STEPS = {
@@ -87,3 +88,30 @@ REVENUE_BY_TEST_GROUP = with_steps(
           AND fs_session_id NOT IN ('', 'undefined')
         GROUP BY ALL""",
 )
+
+
+def _calibration(group: str) -> str:
+    same_session = same("w", "m", f"fs_session_id, fs_clientservermask, {COHORT}")
+    return with_steps(
+        f"""SELECT date, '{group}' AS fs_testgroup, actuals_level, count(*) AS session_count,
+                   sum(rps) / 1000 AS predicted_revenue, coalesce(sum(units), 0) / 1e7 AS matched_revenue,
+                   sum(revenue) AS total_revenue, predicted_revenue / nullif(matched_revenue, 0) AS calibration_ratio
+            FROM (
+                SELECT id, m.date, actuals_level, revenue, sum(rps) AS rps, sum(units) AS units
+                FROM matched m LEFT JOIN sessions w ON {same_session} AND winning_bidder = bidder GROUP BY ALL
+            )
+            GROUP BY date, actuals_level""",
+        **_STEPS | statistics_steps(wins_join="LEFT JOIN", test_group=group),
+        matched=f"""
+            SELECT t.*, config_level AS actuals_level, bidder, rps
+            FROM (SELECT *, row_number() OVER () AS id FROM totals JOIN country_map ON geo_country = country_code) t
+            JOIN actuals s ON s.date = t.date AND {covers("s", "t")}
+            QUALIFY config_level = max(config_level) OVER (PARTITION BY id)
+                AND list_contains(client_bidders, bidder)""",
+    )
+
+
+BACKTEST_CALIBRATION = with_steps(
+    " UNION ALL ".join(f"({_calibration(group)})" for group in ("experiment", "optimised", "control")),
+    actuals=BIDDER_SCORES,
+)

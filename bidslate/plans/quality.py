@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bidslate.cohorts import COHORT
 from bidslate.functions import money
 from bidslate.operators import masks, skew, validation
 from bidslate.operators.auctions import parse_auctions, with_event_time
@@ -16,7 +17,7 @@ from bidslate.session import concurrently
 from bidslate.settings import Run
 from bidslate.sources.inputs import Inputs
 from bidslate.sources.schemas import LOGS
-from bidslate.sources.warehouse import Warehouse
+from bidslate.sources.warehouse import Warehouse, materialize
 
 
 def validate_logs(spark: SparkSession, data_dir: str, *, run: Run = Run()) -> DataFrame:
@@ -49,8 +50,7 @@ def win_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     auctions = parse_auctions(inputs.log("auctions"), ["fs_auction_id"])
     matches = aggregate(auctions, ["fs_auction_id AS auction_id", "placement_id"], "count(*) AS auctions")
-    sample = inputs.sample("wins")
-    hot = skew.PLACEHOLDER_IDS if sample is None else skew.hot_ids(sample, ["auction_id"])
+    hot = skew.hot_ids(inputs.log("wins").sample(inputs.sample_share("wins"), seed=0), ["auction_id"])
     keys = ["auction_id", "placement_id"]
     wins = skew.join_on_id(inputs.log("wins"), skew.never_broadcast(matches), keys, "left", hot)
     outcome = """CASE WHEN auction_id IS NULL OR placement_id IS NULL THEN 'no_key'
@@ -87,3 +87,36 @@ def mask_decoding_audit(spark: SparkSession, data_dir: str, *, run: Run = Run())
         "min(date) AS first_date",
         "max(date) AS last_date",
     )
+
+
+def derive_status_overrides(spark: SparkSession, data_dir: str, *, run: Run = Run(), min_wins: int = 3) -> DataFrame:
+    """Propose status corrections for the days on which a bidder logged as disabled kept winning.
+
+    A day is suspect if the bidder's disabled sessions bring `min_wins` wins, at half its client-side rate or more.
+    Each run of such days is one proposal, and its `uncovered_days` are those that the hand-kept overrides miss. The
+    proposals are stored as `proposed_status_overrides`, in the form of that lookup.
+    """
+    study = Study(spark, data_dir, run)
+    codebook = study.logs.codebook
+    pooled = derive(study.sessions, **dict.fromkeys(COHORT, "string(NULL)"))
+    rated = derive(
+        masks.bidder_statistics(pooled, codebook.without_overrides()).where("bidder IS NOT NULL"),
+        client_wins=f"sum(IF(status = 'client', wins, 0)) {over(['bidder'])}",
+        client_sessions=f"sum(IF(status = 'client', session_count, 0)) {over(['bidder'])}",
+    )
+    wins_often = f"{money.wide('2 * wins')} * client_sessions >= {money.wide('client_wins')} * session_count"
+    suspect = codebook.override(rated.where(f"status = 'disabled' AND wins >= {min_wins} AND {wins_often}"))
+    runs = aggregate(
+        derive(suspect, streak=f"date_sub(date, row_number() {over(['bidder'], 'date')})"),
+        ["bidder", "streak"],
+        "min(date) AS valid_from",
+        "date_add(max(date), 1) AS valid_to",
+        "sum(session_count) AS session_count",
+        "sum(wins) AS wins",
+        f"{money.revenue('sum(revenue_units)')} AS revenue",
+        "count_if(status != 'client') AS uncovered_days",
+    )
+    found = materialize(runs.drop("streak"))
+    proposed = derive(found.select("bidder", "valid_from", "valid_to"), from_status="'disabled'", to_status="'client'")
+    study.warehouse.replace("proposed_status_overrides", proposed)
+    return found

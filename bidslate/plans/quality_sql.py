@@ -67,3 +67,21 @@ MASK_DECODING = with_steps(
         FROM ({decoded_entries("sessions")}) GROUP BY ALL""",
     **statistics_steps(),
 )
+
+PROPOSED_STATUS_OVERRIDES = with_steps(
+    """SELECT bidder, min(date) AS valid_from, max(date) + 1 AS valid_to, CAST(sum(n) AS BIGINT) AS session_count,
+              CAST(sum(won) AS BIGINT) AS wins, sum(units) / 1e7 AS revenue,
+              count(*) FILTER (status != 'client') AS uncovered_days
+       FROM (SELECT *, count(*) FILTER (is_first) OVER (PARTITION BY bidder ORDER BY date) AS run FROM suspect)
+       GROUP BY bidder, run""",
+    **statistics_steps(),
+    daily=f"""
+        SELECT bidder, date, logged, status, count(*) AS n, count(*) FILTER (bidder = winning_bidder) AS won,
+               sum(units) FILTER (bidder = winning_bidder) AS units
+        FROM ({decoded_entries("sessions")}) GROUP BY ALL""",
+    client="SELECT bidder, sum(n) AS client_n, sum(won) AS client_won FROM daily WHERE logged = 'client' GROUP BY ALL",
+    suspect="""
+        SELECT *, lag(date) OVER (PARTITION BY bidder ORDER BY date) IS DISTINCT FROM date - 1 AS is_first
+        FROM daily LEFT JOIN client USING (bidder)
+        WHERE logged = 'disabled' AND won >= 3 AND coalesce(2 * won * client_n >= client_won * n, TRUE)""",
+)

@@ -24,7 +24,11 @@ def decoded_entries(sessions: str) -> str:
 
 
 def statistics_steps(
-    first: date = date(2024, 7, 22), last: date = date(2024, 10, 9), lead_days: int = 0, wins_join: str = "JOIN"
+    first: date = date(2024, 7, 22),
+    last: date = date(2024, 10, 9),
+    lead_days: int = 0,
+    wins_join: str = "JOIN",
+    test_group: str = "experiment",
 ) -> dict[str, str]:
     """Steps that give `sessions`, `stats` and `traffic` for the dates from `first` to `last`."""
     partitions = f"partition_date BETWEEN DATE '{first}' - {lead_days} AND DATE '{last}' + 1"
@@ -36,7 +40,7 @@ def statistics_steps(
                    coalesce(sum(cpm), 0) AS units, min(a.date) AS date, min(ts) AS ts
             FROM placed a {wins_join} (SELECT * FROM wins WHERE {partitions}) w
               ON auction_id = fs_auction_id AND w.placement_id = a.placement_id
-            WHERE experiment_gate AND fs_testgroup = 'experiment'
+            WHERE experiment_gate AND fs_testgroup = '{test_group}'
             GROUP BY ALL HAVING min(a.date) {reported}""",
         "stats": f"""
             SELECT date, bidder, status, {COHORT}, count(*) AS session_count,

@@ -34,6 +34,7 @@ DEFINITIONS = {
     quality.win_reconciliation: quality_sql.WIN_RECONCILIATION,
     quality.late_arrival_report: quality_sql.LATE_ARRIVALS,
     quality.mask_decoding_audit: quality_sql.MASK_DECODING,
+    quality.derive_status_overrides: quality_sql.PROPOSED_STATUS_OVERRIDES,
     statistics.experiment_sessions: statistics_sql.EXPERIMENT_SESSIONS,
     statistics.bidder_stats: statistics_sql.BIDDER_STATS,
     statistics.bidder_stats_with_unwon: statistics_sql.BIDDER_STATS_WITH_UNWON,
@@ -72,6 +73,8 @@ DEFINITIONS = {
     backtests.backtest_daily_policies: backtests_sql.DAILY_POLICY_REVENUE,
     backtests.backtest_periodic_policies: backtests_sql.PERIODIC_POLICY_REVENUE,
     backtests.backtest_thresholds: backtests_sql.REVENUE_BY_THRESHOLDS,
+    backtests.unwon_auction_impact: backtests_sql.UNWON_AUCTION_IMPACT,
+    backtests.cohort_cap_backtest: backtests_sql.REVENUE_BY_COHORT_CAPS,
     backtests.hierarchy_depth_backtest: backtests_sql.REVENUE_BY_DEPTH,
     backtests.compare_strategies: backtests_sql.STRATEGY_UPLIFT,
     backtests.strategy_grid_sweep: backtests_sql.UPLIFT_GRID,
@@ -93,6 +96,7 @@ DEFINITIONS = {
     reports.cohort_count_report: reports_sql.COHORT_COUNTS,
     experiments.session_totals: experiments_sql.SESSION_TOTALS,
     experiments.mask_balance_check: experiments_sql.MASK_BALANCE,
+    experiments.backtest_calibration: experiments_sql.BACKTEST_CALIBRATION,
     experiments.client_server_lift: experiments_sql.CLIENT_SERVER_LIFT,
     experiments.bidder_pair_interaction: experiments_sql.BIDDER_PAIR_INTERACTION,
     experiments.revenue_by_test_group: experiments_sql.REVENUE_BY_TEST_GROUP,
