@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
@@ -39,7 +40,7 @@ def ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for module in package.rglob("*.py"):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    location = f"{temporary_folder(spark)}/{package.name}-modules.zip"
+    location = f"{temporary_folder(spark)}/{package.name}-{uuid.uuid4().hex}.zip"
     Files(spark, location).write_bytes(location, content.getvalue())
     spark.sparkContext.addPyFile(location)
     _contexts_with_package.add(spark.sparkContext)

@@ -7,9 +7,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidslate.llm.tables import Store, shuffle_partitions
+from bidslate.llm.tables import Store
 from bidslate.operators.relational import aggregate, derive, over
-from bidslate.operators.skew import never_broadcast
+from bidslate.operators.skew import never_broadcast, shuffle_partitions
 
 SHARES_PER_PARTITION = 4
 MIN_SHARE_ROWS = 16
@@ -24,7 +24,7 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, spread_by: str, ho
     thought of as `SHARES_PER_PARTITION` equal shares per shuffle partition, and a group gets one salt per share
     that it fills. Only the groups with several salts are broadcast, and there are fewer of those than shares.
     """
-    shares = SHARES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    shares = SHARES_PER_PARTITION * shuffle_partitions(rows)
     share = max(MIN_SHARE_ROWS, (groups.selectExpr("sum(members)").first()[0] or 0) // shares + 1)
     groups = derive(groups, salts=f"greatest(ceil(members / {share}), 1)").drop("members")
     large = F.broadcast(groups.where("salts > 1").select(key, "salts"))

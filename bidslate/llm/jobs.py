@@ -80,7 +80,9 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def nearest_embeddings(spark: SparkSession, data_dir: str, *, k: int = 5, query_every: int = 50, scale: int = 256) -> DataFrame:
+def nearest_embeddings(
+    spark: SparkSession, data_dir: str, *, k: int = 5, query_every: int = 50, scale: int = 256
+) -> DataFrame:
     """For each embedding whose id is a multiple of `query_every`, the `k` others with the highest inner product."""
     vectors = quantize(read_table(spark, data_dir, "embeddings"), scale)
     return PivotIndex.build(vectors).search(vectors.where(f"vec_id % {query_every} = 0"), k)

@@ -37,7 +37,9 @@ _PLACE = [*_DOCUMENT, "line_number"]
 _PLACE_STRUCT = f"struct({', '.join(_PLACE)})"
 
 
-def dedup_lines(docs: DataFrame, max_edits: int = 1, drop_emptied: bool = False, count_as: str | None = None) -> DataFrame:
+def dedup_lines(
+    docs: DataFrame, max_edits: int = 1, drop_emptied: bool = False, count_as: str | None = None
+) -> DataFrame:
     """The documents without the lines that are within `max_edits` character edits of an earlier line anywhere.
 
     Lines end at \\n and are ordered by `doc_id`, then by position. The earlier line need not survive itself. The
@@ -104,7 +106,8 @@ def _coarse_variants(max_edits: int) -> str:
 
 def _exact_repeats(lines: DataFrame, store: Store) -> DataFrame:
     counted = aggregate(lines, ["fingerprint"], f"min({_PLACE_STRUCT}) AS earliest", "count(*) AS members")
-    copies = join_groups(lines.select(*_PLACE, "fingerprint"), store(counted.where("members > 1")), "fingerprint", _PLACE_STRUCT)
+    repeated = store(counted.where("members > 1"))
+    copies = join_groups(lines.select(*_PLACE, "fingerprint"), repeated, "fingerprint", _PLACE_STRUCT)
     return copies.where(f"{_PLACE_STRUCT} > earliest").select(*_PLACE)
 
 
@@ -115,7 +118,8 @@ def _suspects(texts: DataFrame, lines: DataFrame, store: Store) -> DataFrame:
     shared = store(counted.where("is_shared").select("variant", "members"))
     flagged = join_groups(coarse, shared, "variant", _PLACE_STRUCT)
     earliest = aggregate(flagged, ["fingerprint"], f"min({_PLACE_STRUCT}) AS place", "bit_or(blocks) AS blocks")
-    wanted = aggregate(earliest.select("place.*", "blocks"), _DOCUMENT, "collect_list(struct(line_number, blocks)) AS wanted")
+    places = earliest.select("place.*", "blocks")
+    wanted = aggregate(places, _DOCUMENT, "collect_list(struct(line_number, blocks)) AS wanted")
     parted = derive(texts.join(never_broadcast(wanted), _DOCUMENT), lines="split(text, '\\n')")
     picked = parted.selectExpr(*_DOCUMENT, "lines", "inline(wanted)")
     return picked.selectExpr(*_PLACE, "blocks", "make_valid_utf8(lines[line_number]) AS line").dropDuplicates(_PLACE)
@@ -142,7 +146,8 @@ def _emit_variants(batches: Batches, max_edits: int) -> Batches:
 
     for batch in batches:
         found, count = [], 0
-        for row, (line, blocks, width) in enumerate(zip(*map(python_values, batch.select(["line", "blocks", "width"])))):
+        columns = map(python_values, batch.select(["line", "blocks", "width"]))
+        for row, (line, blocks, width) in enumerate(zip(*columns)):
             letters = np.frombuffer(line.encode("utf-32-le"), "<u4").astype(np.uint64)
             for hashes in _variant_hashes(letters, _gap_places(len(line), blocks, width, max_edits), max_edits):
                 found.append((row, hashes))

@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame
 
 from bidslate.functions.literals import literal
 from bidslate.llm.groups import EARLIER_ROWS, SHARES_PER_PARTITION, running_totals
-from bidslate.llm.tables import Store, keep, shuffle_partitions, working_tables
+from bidslate.llm.tables import Store, keep, working_tables
 from bidslate.llm.text import BLANK, NOT_BLANK, WORDS, unpack_with_text
 from bidslate.operators.relational import aggregate, derive, join_null_safe, over
-from bidslate.operators.skew import never_broadcast
+from bidslate.operators.skew import never_broadcast, shuffle_partitions
 
 _KEY_BITS = 62
 _WORD_END = f"(?<={NOT_BLANK})(?={BLANK})"
@@ -78,11 +78,10 @@ def mix_documents(docs: DataFrame, mix: Mix, epoch_as: str | None = None) -> Dat
 
 
 def _with_taken(sized: DataFrame, mix: Mix) -> DataFrame:
-    spark = sized.sparkSession
-    width = 2**_KEY_BITS // (SHARES_PER_PARTITION * shuffle_partitions(spark)) + 1
+    width = 2**_KEY_BITS // (SHARES_PER_PARTITION * shuffle_partitions(sized)) + 1
     keyed = derive(sized, key=f"shiftrightunsigned(xxhash64({literal(mix.seed)}, doc_id, size), {64 - _KEY_BITS})")
     ranged = derive(keyed, cell=f"struct(source, key DIV {width}L AS range_id)")
-    with working_tables(spark) as store:
+    with working_tables(sized.sparkSession) as store:
         cells = store(derive(aggregate(ranged, ["cell"], "sum(size) AS size"), source="cell.source"))
         sources = store(aggregate(cells, ["source"], "sum(size) AS source_size"))
         starts = keep(
@@ -90,7 +89,7 @@ def _with_taken(sized: DataFrame, mix: Mix) -> DataFrame:
                 "cell",
                 "source_size",
                 "target",
-                f"least(CAST(round(target) AS bigint), floor({literal(float(mix.max_epochs))} * source_size)) AS budget",
+                "least(CAST(round(target) AS bigint), floor(cap)) AS budget",
                 f"coalesce(sum(size) {over(['source'], 'cell.range_id', EARLIER_ROWS)}, 0) AS cell_start",
             )
         )
@@ -99,7 +98,8 @@ def _with_taken(sized: DataFrame, mix: Mix) -> DataFrame:
         start=f"cell_start + coalesce(sum(size) {over(['cell'], 'key, doc_id, size', EARLIER_ROWS)}, 0)",
         epoch_size="greatest(source_size, 1)",
     )
-    return derive(placed, taken="size * (budget DIV epoch_size) + least(size, greatest(budget % epoch_size - start, 0))")
+    in_last_epoch = "least(size, greatest(budget % epoch_size - start, 0))"
+    return derive(placed, taken=f"size * (budget DIV epoch_size) + {in_last_epoch}")
 
 
 def _targets(sources: DataFrame, mix: Mix, store: Store) -> DataFrame:
@@ -114,7 +114,7 @@ def _targets(sources: DataFrame, mix: Mix, store: Store) -> DataFrame:
     ordered = running_totals(capped.where("weight > 0"), ["cap / weight", "source"], earlier, store)
     rest = f"({literal(float(mix.scale * total))} - earlier_caps)"
     level = ordered.selectExpr(f"max({rest} / greatest({literal(weight)} - earlier_weights, weight))").first()[0]
-    return capped.selectExpr("source", "source_size", f"least(cap, weight * {literal(level or 0.0)}) AS target")
+    return derive(capped, target=f"least(cap, weight * {literal(level or 0.0)})")
 
 
 def _weighted(sources: DataFrame, mix: Mix, store: Store) -> DataFrame:

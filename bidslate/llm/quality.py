@@ -34,6 +34,7 @@ PRIOR_ACCURACY_ON_BAD = 0.5
 PRIOR_DOCUMENTS = 4.0
 
 TOLERANCE = 1e-7
+MAX_ITERATIONS = 5_000
 
 # The commonest function words of English, German, French and Spanish.
 STOP_WORDS = (
@@ -95,7 +96,7 @@ class LabelModel:
     def posterior(self, votes: str) -> str:
         """SQL for the probability of good, given the array column `votes`."""
         terms = (
-            f"CASE {votes}[{rule}] WHEN {GOOD} THEN {literal(adds[GOOD])} WHEN {BAD} THEN {literal(adds[BAD])} ELSE 0 END"
+            f"{literal([adds[BAD], adds[ABSTAIN], adds[GOOD]])}[{votes}[{rule}] + 1]"
             for rule, adds in enumerate(self.evidence())
         )
         return f"1 / (1 + exp(-({' + '.join([literal(self.prior_log_odds()), *terms])})))"
@@ -141,7 +142,8 @@ def measure_texts(docs: DataFrame) -> DataFrame:
     window = "struct(concat_ws(' ', words[start], words[start + 1], words[start + 2]) AS phrase, start)"
     starts = "slice(sequence(0, size(words)), 1, greatest(size(words) - 2, 0))"
     windows = derive(parts, windows=f"sort_array(transform({starts}, start -> {window}))")
-    repeated = "filter(windows, (each, at) -> each.phrase IN (get(windows, at - 1).phrase, get(windows, at + 1).phrase))"
+    neighbours = "get(windows, at - 1).phrase, get(windows, at + 1).phrase"
+    repeated = f"filter(windows, (each, at) -> each.phrase IN ({neighbours}))"
     covered = f"flatten(transform({repeated}, each -> sequence(each.start, each.start + 2)))"
     counts = {
         "n_words": "size(words)",
@@ -164,7 +166,7 @@ def fit_label_model(patterns: Mapping[tuple[int, ...], int], rule_count: int) ->
     """Run expectation-maximisation on the number of documents per pattern of votes, until nothing moves."""
     counted = sorted(patterns.items())
     model = _maximise([], rule_count)
-    while True:
+    for _ in range(MAX_ITERATIONS):
         evidence, prior = model.evidence(), model.prior_log_odds()
         expected = []
         for votes, count in counted:
@@ -172,7 +174,8 @@ def fit_label_model(patterns: Mapping[tuple[int, ...], int], rule_count: int) ->
             expected.append((votes, count * good, count * (1 - good)))
         previous, model = model, _maximise(expected, rule_count)
         if math.dist(_parameters(previous), _parameters(model)) < TOLERANCE:
-            return model
+            break
+    return model
 
 
 def _maximise(expected: Sequence[tuple[tuple[int, ...], float, float]], rule_count: int) -> LabelModel:

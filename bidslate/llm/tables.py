@@ -29,10 +29,6 @@ def working_tables(spark: SparkSession) -> Iterator[Store]:
         yield lambda frame: _write(frame, f"{folder}/{next(numbers)}")
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _write(frame: DataFrame, path: str) -> DataFrame:
     """Nothing reads the shuffles behind a stored table again, so Spark is told to free their disk space at once."""
     spark = frame.sparkSession

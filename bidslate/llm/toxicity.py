@@ -33,6 +33,7 @@ TOXIC_SCORE = 0.5
 MIN_EVIDENCE = 3.0
 MIN_PRECISION = 0.5
 
+_ROLES = ("is_positive", "is_unlabelled")
 _CLEAN_TEXT = f"make_valid_utf8({TEXT})"
 
 
@@ -58,7 +59,9 @@ class ToxicityModel:
     bias: float
 
     @classmethod
-    def train(cls, docs: DataFrame, toxic: DataFrame, prior: float, bounds: TrainingBounds = TrainingBounds()) -> ToxicityModel:
+    def train(
+        cls, docs: DataFrame, toxic: DataFrame, prior: float, bounds: TrainingBounds = TrainingBounds()
+    ) -> ToxicityModel:
         """Learn from `docs`, the `doc_id`s in `toxic`, and the share `prior` of all documents that are toxic.
 
         Rows without an id are not learned from, and rows that share one count once. If no document is confirmed
@@ -73,8 +76,8 @@ class ToxicityModel:
                 return cls(np.zeros(0, np.int64), np.zeros(0), np.inf if all(sizes) and prior else -np.inf)
             features = _telling_features(sample, *sizes, prior, bounds.features)
             present = F.arrow_udf(lambda texts: _feature_lists(texts, features), "array<int>")
-            rows = sample.withColumn("text", present("text")).toArrow().sort_by("doc_id")
-        positives, unlabelled = (_examples(rows["text"].filter(rows[role])) for role in ("is_positive", "is_unlabelled"))
+            rows = sample.withColumn("present", present("text")).drop("text").toArrow().sort_by("doc_id")
+        positives, unlabelled = (_examples(rows["present"].filter(rows[role])) for role in _ROLES)
         weights, bias = pu_learning.fit(positives, unlabelled, prior, len(features))
         return cls(features[weights > 0], weights[weights > 0], bias)
 
@@ -138,10 +141,11 @@ def _count_features(batches: Batches) -> Batches:
             codes, features = pd.factorize(hashes.ravel())
             owners = np.repeat(np.arange(len(part)), np.diff(words.offsets))
             text, code = _distinct_pairs(np.tile(owners, len(hashes)), codes)
-            roles = (part[role].to_numpy(zero_copy_only=False)[text] for role in ("is_positive", "is_unlabelled"))
+            roles = (part[role].to_numpy(zero_copy_only=False)[text] for role in _ROLES)
             counts = [np.bincount(code[has_role], minlength=len(features)) for has_role in roles]
             counted.append(pa.record_batch([features, *counts], ["feature", "p", "u"]))
-        summed = pa.Table.from_batches(counted).group_by("feature", use_threads=False).aggregate([("p", "sum"), ("u", "sum")])
+        by_feature = pa.Table.from_batches(counted).group_by("feature", use_threads=False)
+        summed = by_feature.aggregate([("p", "sum"), ("u", "sum")])
         yield from summed.rename_columns({"p_sum": "p", "u_sum": "u"}).select(["feature", "p", "u"]).to_batches()
 
 

@@ -203,7 +203,8 @@ def _expand_annuli(block: pa.StructArray, members: pa.StructArray, pivot: np.nda
         if not is_open.any():
             break
         for annulus in np.unique(due[is_open]):
-            rows, ring = np.flatnonzero(is_open & (due == annulus)), slice(starts[annulus], starts[annulus] + ANNULUS_ROWS)
+            rows = np.flatnonzero(is_open & (due == annulus))
+            ring = slice(starts[annulus], starts[annulus] + ANNULUS_ROWS)
             best.offer(rows, _inner_products(queries[rows], vectors[ring]), ids[ring], query_ids[rows])
     return best
 
@@ -215,7 +216,8 @@ def _meetings(batches: Batches) -> Iterator[tuple[int, pa.StructArray, pa.Struct
 
 
 def _routed(pivots: np.ndarray, query_ids: pa.Array, floors: np.ndarray, vectors: pa.Array) -> pa.RecordBatch:
-    return pa.record_batch({"pivot": pivots.astype(np.int32), "query_id": query_ids, "floor": floors, "vector": vectors})
+    columns = [pivots.astype(np.int32), query_ids, floors, vectors]
+    return pa.record_batch(columns, ["pivot", "query_id", "floor", "vector"])
 
 
 def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
@@ -234,7 +236,8 @@ def _inner_products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
 
 
 def _distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    return np.sqrt(np.maximum(_squares(vectors)[:, None] + _squares(pivots) - 2 * (vectors.astype(float) @ pivots.T), 0))
+    products = vectors.astype(float) @ pivots.T
+    return np.sqrt(np.maximum(_squares(vectors)[:, None] + _squares(pivots) - 2 * products, 0))
 
 
 def _squares(vectors: np.ndarray) -> np.ndarray:

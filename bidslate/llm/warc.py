@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 from urllib.parse import quote, urlsplit
@@ -24,10 +25,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from bidslate.llm.batches import Batches, map_batches, slices
 from bidslate.llm.groups import join_groups
 from bidslate.llm.seekable import BundleReader, BundleWriter
-from bidslate.llm.tables import shuffle_partitions, working_tables
+from bidslate.llm.tables import working_tables
 from bidslate.llm.warc_records import Record
 from bidslate.operators.relational import aggregate, derive
-from bidslate.operators.skew import never_broadcast
+from bidslate.operators.skew import never_broadcast, shuffle_partitions
 
 BUNDLE_RECORDS = 100_000
 FRAMES_PER_READ = 16
@@ -47,7 +48,14 @@ _RECORDS = pa.schema(
     }
 )
 _INDEX = pa.schema(
-    {"bundle": pa.string(), "frame": pa.int32(), "offset": pa.int64(), "length": pa.int64(), "record_id": pa.string(), "page_id": pa.int64()}
+    {
+        "bundle": pa.string(),
+        "frame": pa.int32(),
+        "offset": pa.int64(),
+        "length": pa.int64(),
+        "record_id": pa.string(),
+        "page_id": pa.int64(),
+    }
 )
 
 
@@ -69,7 +77,9 @@ class Archive:
     folder: str
 
     @classmethod
-    def write(cls, pages: DataFrame, folder: str, captured_at: datetime | None = None, layout: Layout = Layout()) -> Archive:
+    def write(
+        cls, pages: DataFrame, folder: str, captured_at: datetime | None = None, layout: Layout = Layout()
+    ) -> Archive:
         """Write a record for every row's `page_id`, `url` and `html`. An existing archive is refused.
 
         Of pages with equal payloads of at least `min_revisit_bytes`, the smallest `page_id` is the response and the
@@ -85,7 +95,8 @@ class Archive:
             copies = aggregate(long_enough, ["payload_digest"], first, "count(*) AS members").where("members > 1")
             records = _with_revisits(join_groups(described, store(copies), "payload_digest", "record_id", "left"))
             in_order = records.select(*Record._fields).sortWithinPartitions("page_id", "record_id")
-            index = map_batches(in_order, lambda rows: _write_bundles(rows, folder, date, layout), from_arrow_schema(_INDEX))
+            step = partial(_write_bundles, folder=folder, date=date, layout=layout)
+            index = map_batches(in_order, step, from_arrow_schema(_INDEX))
             index.write.parquet(f"{folder}/index")
         return cls(pages.sparkSession, folder)
 
@@ -104,7 +115,8 @@ class Archive:
     def _read(self, entries: DataFrame) -> DataFrame:
         """Runs of frames are dealt to tasks, so a bundle of any size is read in parallel."""
         folder, place = self.folder, ["bundle", "frame", "offset", "length"]
-        runs = derive(entries, run=f"frame DIV {FRAMES_PER_READ}").repartition(shuffle_partitions(self.spark), "bundle", "run")
+        numbered = derive(entries, run=f"frame DIV {FRAMES_PER_READ}")
+        runs = numbered.repartition(shuffle_partitions(entries), "bundle", "run")
         in_order = runs.select(*place).sortWithinPartitions(*place)
         return map_batches(in_order, lambda rows: _read_frames(rows, folder), from_arrow_schema(_RECORDS))
 
@@ -112,7 +124,9 @@ class Archive:
 def _describe(pages: DataFrame) -> DataFrame:
     """Record ids are name-based UUIDs, so that a revisit can name its response before either is written."""
     payloads = pages.selectExpr(
-        "CAST(page_id AS bigint) AS page_id", "make_valid_utf8(url) AS url", "CAST(coalesce(html, '') AS binary) AS payload"
+        "CAST(page_id AS bigint) AS page_id",
+        "make_valid_utf8(url) AS url",
+        "CAST(coalesce(html, '') AS binary) AS payload",
     )
     digested = derive(payloads, payload_bytes="CAST(length(payload) AS bigint)", payload_digest="sha2(payload, 256)")
     name = "md5(concat_ws(' ', payload_digest, coalesce(CAST(page_id AS string), ''), url))"

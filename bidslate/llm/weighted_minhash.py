@@ -55,7 +55,7 @@ def inverse_frequency(frequencies: np.ndarray, texts: int, smoothing: float) ->
 
 
 def band_keys(hashes: np.ndarray, weights: np.ndarray, bands: int, rows: int) -> np.ndarray:
-    """One key per band of `rows` samples. Two texts share a key with their weighted Jaccard similarity to that power."""
+    """One key per band of `rows` samples. Two texts share it with their weighted Jaccard similarity to that power."""
     samples = consistent_samples(hashes, weights, bands * rows)
     numbered = scramble(samples + np.arange(len(samples), dtype=np.uint64))
     return numbered.reshape(bands, rows).sum(axis=1).view(np.int64)
