@@ -23,7 +23,7 @@ from bidslate.llm.groups import join_groups
 from bidslate.llm.hashing import BASE, scramble
 from bidslate.llm.tables import Store, keep, working_tables
 from bidslate.llm.text import RANK, has_word, unpack_with_text
-from bidslate.operators.relational import aggregate, derive, over
+from bidslate.operators.relational import aggregate, derive, derive_once, over
 from bidslate.operators.skew import never_broadcast
 
 # A line has this many blocks beyond one per edit. Widths are rounded, so that lines of similar length agree on them.
@@ -63,7 +63,8 @@ def dedup_lines(
         removals = keep(aggregate(repeats, _DOCUMENT, "collect_set(line_number) AS removed"))
     parted = derive(keyed.join(never_broadcast(removals), _DOCUMENT, "left"), lines="split(doc.text, '\\n')")
     remaining = "transform(array_except(sequence(0, size(lines) - 1), removed), number -> lines[number])"
-    rebuilt = derive(parted, text=f"IF(removed IS NULL, doc.text, array_join({remaining}, '\\n'))")
+    # A filter on a plain column would get its formula, and with it a new split of the text for every line.
+    rebuilt = derive_once(parted, text=f"IF(removed IS NULL, doc.text, array_join({remaining}, '\\n'))")
     if drop_emptied:
         rebuilt = rebuilt.where(f"removed IS NULL OR {has_word('text')}")
     counted = {count_as: "CAST(coalesce(array_size(removed), 0) AS bigint)"} if count_as else {}

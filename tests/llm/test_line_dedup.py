@@ -59,6 +59,11 @@ def test_a_hot_line_a_hot_template_and_a_very_long_line(documents):
     assert bag(dedup_lines(documents(texts))) == bag(enumerate(brute_force(texts, 1)))
 
 
+def test_a_text_of_very_many_lines_is_rebuilt_in_linear_time(documents):
+    lines = [f"{number} and again {number}" for number in range(40_000)]
+    assert bag(dedup_lines(documents(["\n".join(lines * 2)]), 0, drop_emptied=True)) == bag([(0, "\n".join(lines))])
+
+
 def test_odd_rows_and_clashing_columns(frame):
     schema = "doc_id bigint, text string, n_chars bigint, removed string, doc string, line_number int, gone int"
     rows = [
