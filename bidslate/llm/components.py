@@ -1,32 +1,52 @@
-"""Connected components of a graph that is too large for any one machine."""
+"""Connected components of a graph that may be too large for any one machine."""
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from bidslate.llm.batches import ship_package
 from bidslate.llm.groups import join_groups
 from bidslate.llm.tables import Store
-from bidslate.operators.relational import aggregate
+from bidslate.operators.relational import aggregate, derive
+
+BLOCK_LINKS = 2**18
 
 
 def connected_components(links: DataFrame, store: Store) -> DataFrame:
-    """For links between `node` and `other`, each `node` with the smallest one it is connected to as its `root`.
+    """For stored links between `node` and `other`, each `node` with the smallest one it reaches as its `root`.
 
-    Roots themselves are left out. Every round gives each node its smallest neighbour as parent, moves both ends of
-    every other link to their parents, and lets each node skip to its grandparent. This halves long paths, and ends
-    when only stars are left (Liu and Tarjan, "Simple Concurrent Labeling Algorithms for Connected Components").
+    Roots themselves are left out. Every round first deals the links into blocks of about `BLOCK_LINKS` and contracts
+    each block to stars. To connect the blocks, it then gives each node its smallest neighbour as parent, moves both
+    ends of every other link to their parents, and lets each node skip to its grandparent (Liu and Tarjan, "Simple
+    Concurrent Labeling Algorithms for Connected Components"). Rounds end when only separate stars are left.
     """
-    edges = store(_downwards(links, "node", "other"))
+    ship_package(links.sparkSession)
     while True:
+        blocks = links.count() // BLOCK_LINKS + 1
+        dealt = derive(links, block=f"pmod(xxhash64(node, other), {blocks})")
+        edges = store(dealt.groupBy("block").applyInArrow(_contract, "node bigint, other bigint"))
+        if blocks == 1:
+            break
+        edges = edges.distinct()
         ends = edges.selectExpr("inline(array(struct(node, other AS parent), struct(other AS node, other AS parent)))")
         nodes = store(aggregate(ends, ["node"], "min(parent) AS parent", "count(*) AS members"))
         if nodes.where("parent < node AND members > 1").isEmpty():
-            return edges.selectExpr("node", "other AS root")
+            break
         others = nodes.selectExpr("node AS other", "parent AS other_parent", "members")
         lifted = join_groups(join_groups(edges, nodes, "node", "other"), others, "other", "node")
-        edges = store(_downwards(lifted, "IF(other = parent, node, parent)", "other_parent"))
-
-
-def _downwards(links: DataFrame, one: str, another: str) -> DataFrame:
-    ordered = links.selectExpr(f"greatest({one}, {another}) AS node", f"least({one}, {another}) AS other")
-    return ordered.where("node > other").distinct()
+        links = store(lifted.selectExpr("IF(other = parent, node, parent) AS node", "other_parent AS other").distinct())
+    return edges.selectExpr("node", "other AS root")
+
+
+def _contract(block: pa.Table) -> pa.Table:
+    """Link every node of the block straight to the smallest one that the block connects it with."""
+    nodes, ends = np.unique([block["node"].to_numpy(), block["other"].to_numpy()], return_inverse=True)
+    roots = np.arange(len(nodes))
+    while (roots[ends[0]] != roots[ends[1]]).any():
+        np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    moved = roots != np.arange(len(nodes))
+    return pa.table({"node": nodes[moved], "other": nodes[roots[moved]]})

@@ -6,7 +6,7 @@ and whose exact weighted Jaccard similarity reaches the threshold. Those pairs a
 1. Exact copies become one text, which also counts once towards the document frequencies.
 2. Each text is compared with the anchor of each of its buckets, the member with the least weight of its own. For
    a group of near copies of any size this usually connects everything, at one comparison per member.
-3. Members that are then still outside their anchor's class are compared with the rest of their bucket.
+3. Members that are then still outside their bucket's largest class are compared with the rest of it.
 
 Comparisons run in tiles of bounded size, and a tile reports only the links that join two of its classes.
 """
@@ -33,8 +33,10 @@ from bidslate.llm.text import LAST_RANK, RANK, TEXT
 from bidslate.operators.relational import aggregate, derive
 from bidslate.operators.skew import never_broadcast
 
-# The vectors on each side of a tile add up to about this much, unless a single one is larger.
-TILE_BYTES = 2**18
+# The vectors on each side of a tile add up to about this much, unless a single one is larger. Where one side is just
+# an anchor, splitting the other repeats almost nothing, so it is split this many times finer.
+TILE_BYTES = 2**19
+ANCHOR_SPLIT = 8
 
 _FINGERPRINT = f"unhex(md5({TEXT})) AS fingerprint"
 
@@ -82,7 +84,8 @@ def _text_classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Per distinct text's `fingerprint`: its number of rows as `members`, and its class's `keeper` and `class_size`."""
     with working_tables(docs.sparkSession) as store:
         rows = docs.selectExpr(f"{RANK} AS doc_rank", _FINGERPRINT, f"make_valid_utf8({TEXT}) AS text")
-        merged = aggregate(rows, ["fingerprint"], "min(doc_rank) AS doc_rank", "count(*) AS copies", "first(text) AS text")
+        copies = "min(doc_rank) AS doc_rank", "count(*) AS copies", "first(text) AS text"
+        merged = aggregate(rows, ["fingerprint"], *copies)
         texts = store(derive(merged, node="monotonically_increasing_id()", text_bytes="octet_length(text)"))
         roots = _roots(shingle_vectors(texts, similarity, store), similarity, store)
         labelled = _labelled(texts.select("node", "fingerprint", "doc_rank", "copies"), roots)
@@ -100,13 +103,12 @@ def _text_classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _roots(vectors: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
     entries = vectors.selectExpr("node", "oddness", "size", "explode(buckets) AS bucket")
-    buckets = aggregate(
-        entries, ["bucket"], "min(struct(oddness, node)) AS anchor", "count(*) AS members", f"{_blocks('TRUE')} AS blocks"
-    )
-    joined = join_groups(entries, store(buckets.where("members > 1")), "bucket", "node")
+    measures = "min(struct(oddness, node)) AS anchor", "count(*) AS members", "sum(size) AS bucket_size"
+    buckets = store(aggregate(entries, ["bucket"], *measures).where("members > 1"))
+    joined = join_groups(entries, buckets, "bucket", "node")
     hopeful = joined.where(f"oddness + anchor.oddness <= {literal(similarity.max_oddness)}")
-    members = store(hopeful.selectExpr("bucket", "node", "size", "anchor.node AS anchor", "blocks"))
-    roots = connected_components(_links(_anchor_seats(members), vectors, similarity), store)
+    members = store(hopeful.selectExpr("bucket", "node", "size", "anchor.node AS anchor", "bucket_size"))
+    roots = connected_components(store(_links(_anchor_seats(members), vectors, similarity)), store)
     seats = _outsider_seats(_labelled(members, roots), store)
     more_links = store(_links(seats, vectors, similarity))
     return roots if more_links.isEmpty() else connected_components(more_links.union(roots), store)
@@ -116,14 +118,10 @@ def _labelled(frame: DataFrame, roots: DataFrame) -> DataFrame:
     return derive(frame.join(never_broadcast(roots), "node", "left"), label="coalesce(root, node)").drop("root")
 
 
-def _blocks(among: str) -> str:
-    """Into how many sides of a tile a bucket's rows are dealt."""
-    return f"least(count_if({among}), ceil(sum(IF({among}, size, 0)) / {TILE_BYTES}))"
-
-
 def _anchor_seats(members: DataFrame) -> DataFrame:
     """Each text meets each of its anchors once, however many buckets they share."""
-    pairs = aggregate(members.where("node <> anchor"), ["node", "anchor"], "max(blocks) AS blocks")
+    blocks = f"ceil(max(bucket_size) * {ANCHOR_SPLIT} / {TILE_BYTES}) AS blocks"
+    pairs = aggregate(members.where("node <> anchor"), ["node", "anchor"], blocks)
     tiled = derive(pairs, tile="xxhash64(anchor, blocks, pmod(xxhash64(node), blocks))")
     both = "inline(array(struct(node, FALSE AS is_probe), struct(anchor AS node, TRUE AS is_probe)))"
     return derive(tiled.selectExpr("tile", both).distinct(), label="node")
@@ -131,10 +129,15 @@ def _anchor_seats(members: DataFrame) -> DataFrame:
 
 def _outsider_seats(members: DataFrame, store: Store) -> DataFrame:
     """In buckets that hold several classes, each block of outsiders meets each block of members."""
-    measures = "max(label) FILTER (WHERE node = anchor) AS home", "count(*) AS members", "min(label) < max(label) AS mixed"
-    mixed = store(aggregate(members, ["bucket"], *measures).where("mixed").drop("mixed"))
-    unsettled = store(join_groups(members, mixed, "bucket", "node"))
-    sides = store(aggregate(unsettled, ["bucket"], f"{_blocks('label <> home')} AS probe_blocks", "count(*) AS members"))
+    buckets = aggregate(
+        aggregate(members, ["bucket", "label"], "count(*) AS members", "sum(size) AS size"),
+        ["bucket"],
+        "max(struct(size, label)).label AS home",
+        "sum(members) AS members",
+        f"ceil(sum(size) / {TILE_BYTES}) AS blocks",
+        f"ceil((sum(size) - max(size)) / {TILE_BYTES}) AS probe_blocks",
+    )
+    mixed = store(buckets.where("probe_blocks > 0"))
     as_target = (
         "transform(sequence(0L, probe_blocks - 1),"
         " side -> struct(xxhash64(bucket, side, pmod(xxhash64(node), blocks)) AS tile, FALSE AS is_probe))"
@@ -144,7 +147,7 @@ def _outsider_seats(members: DataFrame, store: Store) -> DataFrame:
         " side -> struct(xxhash64(bucket, pmod(xxhash64(node), probe_blocks), side) AS tile, TRUE AS is_probe))"
     )
     seats = f"inline(concat({as_target}, IF(label <> home, {as_probe}, array())))"
-    return join_groups(unsettled, sides, "bucket", "node").selectExpr("node", "label", seats)
+    return join_groups(members, mixed, "bucket", "node").selectExpr("node", "label", seats)
 
 
 def _links(seats: DataFrame, vectors: DataFrame, similarity: Similarity) -> DataFrame:
