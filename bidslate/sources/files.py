@@ -28,6 +28,10 @@ class Files:
     def exists(self, location: str) -> bool:
         return self._system.exists(self._path(location))
 
+    def qualified(self, location: str) -> str:
+        """The location with the scheme and root that Spark assumes for it, for libraries that would assume others."""
+        return self._system.makeQualified(self._path(location)).toString()
+
     def is_file(self, location: str) -> bool:
         return self._system.getFileStatus(self._path(location)).isFile()
 

@@ -1,13 +1,16 @@
 """What jobs store or promise besides the rows that they return."""
 
+from datetime import date
 from pathlib import Path
 
 import pandas as pd
 import pytest
 
-from bidslate.plans import assignments, assignments_sql, configs, quality, reports
-from bidslate.sources.schemas import LOGS
-from tests.compare import assert_same_rows, sql_rows
+from bidslate import Run
+from bidslate.plans import assignments, assignments_sql, backtests, backtests_sql, configs, quality, reports
+from bidslate.sources.schemas import LOGS, LOOKUPS
+from tests.awkward_logs import won_sessions, write_inputs
+from tests.compare import assert_matches_sql, assert_same_rows, sql_rows
 
 
 @pytest.fixture
@@ -49,13 +52,38 @@ def test_the_separation_report_agrees_with_its_stored_curves(spark, run_job, awk
     assert_same_rows(report.collect(), aligned.groupBy(key).max("cdf").collect())
 
 
-def test_compaction_differences_are_stored_with_both_lists(spark, run_job, awkward_dir, folder):
-    counts = run_job(assignments.verify_compaction, awkward_dir).collect()
-    stored = spark.read.parquet(str(folder / "compaction_differences")).collect()
+def test_compaction_differences_are_stored_with_both_lists(spark, tmp_path):
+    """After a busy day and a week of lone phones, only the other devices' last seven rows still hold that day."""
+    days = [date(2024, 10, day) for day in (*range(2, 10), *[1] * 40)]
+    phones = [(f"s{number}", "phone", "droid", day) for number, day in enumerate(days[:7])]
+    data_dir = write_inputs(tmp_path / "data", {**won_sessions((day, "ash", 1) for day in days), "page_hits": phones})
+    run = Run(warehouse=str(tmp_path / "tables"))
+    counts = assignments.verify_compaction(spark, data_dir, run=run).collect()
+    stored = spark.read.parquet(f"{run.warehouse}/{run.folder}/compaction_differences").collect()
     assert 0 < len(stored) == sum(row.differing_rows for row in counts)
     assert all(row.days_smoothing == 7 and row.full_bidders != row.compact_bidders for row in stored)
 
 
+def test_a_periodic_backtest_takes_other_caps(run_job, awkward_dir):
+    tight = run_job(backtests.backtest_periodic_policies, awkward_dir, granularities=["week"], week_caps=(2, 2, 1, 2))
+    sql = f"""SELECT granularity, date, revenue, priced_sessions FROM ({backtests_sql.REVENUE_BY_COHORT_CAPS})
+              WHERE cap_setting = 'fifth' AND granularity = 'week'"""
+    assert_matches_sql(tight, awkward_dir, sql)
+
+
+def test_proposed_corrections_are_stored_like_the_lookup(spark, tmp_path):
+    wins = [(date(2024, 10, day), "birch", 1) for day in (1, 2, 4) * 3 + (3,)]
+    data_dir, run = write_inputs(tmp_path / "data", won_sessions(wins, "220")), Run(warehouse=str(tmp_path / "tables"))
+    found = quality.derive_status_overrides(spark, data_dir, run=run).collect()
+    assert {(row.valid_from.day, row.valid_to.day, row.wins, row.uncovered_days) for row in found} == {
+        (1, 3, 6, 1),
+        (4, 5, 3, 1),
+    }
+    stored = spark.read.parquet(f"{run.warehouse}/{run.folder}/proposed_status_overrides")
+    assert ", ".join(map(" ".join, stored.dtypes)) == LOOKUPS["status_overrides"]
+    assert_same_rows(stored.collect(), [(*row[:3], "disabled", "client") for row in found])
+
+
 def test_merging_the_same_dates_again_writes_nothing(run_job, awkward_dir, folder):
     run_job(configs.config_history_merge, awkward_dir)
     files = set((folder.parent / "config_history").rglob("part-*"))
