@@ -15,7 +15,7 @@ from datetime import UTC, datetime
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
-from urllib.parse import quote, urlsplit
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -29,6 +29,7 @@ from bidslate.llm.tables import working_tables
 from bidslate.llm.warc_records import Record
 from bidslate.operators.relational import aggregate, derive
 from bidslate.operators.skew import never_broadcast, shuffle_partitions
+from bidslate.sources.files import Files
 
 BUNDLE_RECORDS = 100_000
 FRAMES_PER_READ = 16
@@ -95,7 +96,7 @@ class Archive:
             copies = aggregate(long_enough, ["payload_digest"], first, "count(*) AS members").where("members > 1")
             records = _with_revisits(join_groups(described, store(copies), "payload_digest", "record_id", "left"))
             in_order = records.select(*Record._fields).sortWithinPartitions("page_id", "record_id")
-            step = partial(_write_bundles, folder=folder, date=date, layout=layout)
+            step = partial(_write_bundles, uri=_bundles_uri(pages.sparkSession, folder), date=date, layout=layout)
             index = map_batches(in_order, step, from_arrow_schema(_INDEX))
             index.write.parquet(f"{folder}/index")
         return cls(pages.sparkSession, folder)
@@ -114,11 +115,11 @@ class Archive:
 
     def _read(self, entries: DataFrame) -> DataFrame:
         """Runs of frames are dealt to tasks, so a bundle of any size is read in parallel."""
-        folder, place = self.folder, ["bundle", "frame", "offset", "length"]
+        uri, place = _bundles_uri(self.spark, self.folder), ["bundle", "frame", "offset", "length"]
         numbered = derive(entries, run=f"frame DIV {FRAMES_PER_READ}")
         runs = numbered.repartition(shuffle_partitions(entries), "bundle", "run")
         in_order = runs.select(*place).sortWithinPartitions(*place)
-        return map_batches(in_order, lambda rows: _read_frames(rows, folder), from_arrow_schema(_RECORDS))
+        return map_batches(in_order, lambda rows: _read_frames(rows, uri), from_arrow_schema(_RECORDS))
 
 
 def _describe(pages: DataFrame) -> DataFrame:
@@ -146,23 +147,23 @@ def _with_revisits(pages: DataFrame) -> DataFrame:
     )
 
 
-def _write_bundles(batches: Batches, folder: str, date: str, layout: Layout) -> Batches:
+def _write_bundles(batches: Batches, uri: str, date: str, layout: Layout) -> Batches:
     writer, entries = BundleWriter(layout.frame_bytes, layout.level), []
     for record in map(Record._make, _rows(slices(batches, "payload"))):
         content = record.serialize(date)
         entries.append((*writer.append(content), len(content), record.record_id, record.page_id))
         if len(writer) >= layout.bundle_bytes or len(entries) >= BUNDLE_RECORDS:
-            yield _publish(writer, entries, folder)
+            yield _publish(writer, entries, uri)
             writer, entries = BundleWriter(layout.frame_bytes, layout.level), []
     if entries:
-        yield _publish(writer, entries, folder)
+        yield _publish(writer, entries, uri)
 
 
-def _publish(writer: BundleWriter, entries: list[tuple], folder: str) -> pa.RecordBatch:
+def _publish(writer: BundleWriter, entries: list[tuple], uri: str) -> pa.RecordBatch:
     """The bundle gets its name only once it is whole. Returns its index entries."""
     content = writer.finish()
     name = f"{hashlib.sha256(content).hexdigest()[:32]}.warc.zst"
-    system, bundles = _bundle_folder(folder)
+    system, bundles = FileSystem.from_uri(uri)
     system.create_dir(bundles)
     unfinished = f"{bundles}/.{uuid.uuid4().hex}"
     with system.open_output_stream(unfinished, compression=None) as file:
@@ -171,8 +172,8 @@ def _publish(writer: BundleWriter, entries: list[tuple], folder: str) -> pa.Reco
     return _batch([(name, *entry) for entry in entries], _INDEX)
 
 
-def _read_frames(batches: Batches, folder: str) -> Batches:
-    system, bundles = _bundle_folder(folder)
+def _read_frames(batches: Batches, uri: str) -> Batches:
+    system, bundles = FileSystem.from_uri(uri)
     for name, in_bundle in groupby(_rows(batches), itemgetter(0)):
         with system.open_input_file(f"{bundles}/{name}") as file:
             reader = BundleReader(file)
@@ -181,10 +182,9 @@ def _read_frames(batches: Batches, folder: str) -> Batches:
                 yield _batch([Record.parse(frame[at : at + length]) for _, _, at, length in in_frame], _RECORDS)
 
 
-def _bundle_folder(folder: str) -> tuple[FileSystem, str]:
-    """Spark takes a location as it stands, and pyarrow wants one with a scheme percent-encoded."""
-    location = f"{folder}/bundles"
-    return FileSystem.from_uri(quote(location, safe=":/@") if urlsplit(location).scheme else location)
+def _bundles_uri(spark: SparkSession, folder: str) -> str:
+    """Without the scheme of the cluster's default store, pyarrow would write to each executor's own disk."""
+    return quote(Files(spark, folder).qualified(f"{folder}/bundles"), safe=":/@")
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
