@@ -58,19 +58,22 @@ def resolve(
             # A country implies its continent, so levels that differ only in naming the continent share one lookup.
             shape = tuple(name for name in used if name != CONTINENT or COUNTRY not in used)
             (site_levels if DOMAIN in used else other_levels).setdefault(shape, set()).add(level)
+    # As separate keys, a constant column would cost the grouped rules a second shuffle, and a partition column would
+    # make Spark plan a pruning subquery for each join, holding a copy of all the joins before it.
+    scope = f"struct({', '.join(on)}) AS scope"
     keyed = rules.selectExpr(
-        *on,
+        scope,
         "config_level",
         f"IF({COUNTRY} IS NULL, {CONTINENT}, NULL) AS {CONTINENT}",
         *COHORT,
         f"struct(config_level, {payload}) AS rule",
     )
-    matched = derive(rows, site_rule="NULL")
+    matched = rows.selectExpr("*", scope, "NULL AS site_rule")
     if site_levels:
-        matched = _with_site_rule(rows, keyed.where(_in_levels(*site_levels.values())), list(site_levels), on)
+        matched = _with_site_rule(matched, keyed.where(_in_levels(*site_levels.values())), list(site_levels))
     others = broadcast_if_small(keyed.where(f"{_in_levels(*other_levels.values())} AND {DOMAIN} IS NULL"))
     conditions = {shape: _in_levels(levels) for shape, levels in other_levels.items()}
-    matched = best_rule(matched, others, list(other_levels), "rule", on, conditions)
+    matched = best_rule(matched, others, list(other_levels), "rule", ["scope"], conditions)
     return matched.selectExpr(*rows.columns, f"greatest(site_rule, rule) AS {into}")
 
 
@@ -83,17 +86,15 @@ def _in_levels(*levels: set[int]) -> str:
     return is_one_of("config_level", sorted(set().union(*levels)))
 
 
-def _with_site_rule(rows: DataFrame, rules: DataFrame, shapes: Sequence[Sequence[str]], on: Sequence[str]) -> DataFrame:
+def _with_site_rule(rows: DataFrame, rules: DataFrame, shapes: Sequence[Sequence[str]]) -> DataFrame:
     """Pack each site's rules into a map, which the lookups keep small, and probe it once per shape."""
-    shared = [name for name in COHORT if name != DOMAIN and all(name in shape for shape in shapes)]
+    keys = [name for name in (DOMAIN, COUNTRY) if all(name in shape for shape in shapes)] + ["scope"]
 
     def cohort(shape: Sequence[str]) -> str:
         return f"struct({', '.join(name if name in shape else f'string(NULL) AS {name}' for name in COHORT)})"
 
     packed = f"map_from_entries(collect_list(struct({cohort(COHORT)}, rule))) AS site_rules"
-    # Spark takes a constant column out of a join's keys, and would then shuffle the grouped rules a second time.
-    scope = f"struct({', '.join([*on, *shared])}) AS scope"
-    sites = aggregate(rules.where(f"{DOMAIN} IS NOT NULL"), [DOMAIN, scope], packed)
+    sites = aggregate(rules.where(f"{DOMAIN} IS NOT NULL"), keys, packed)
     probes = ", ".join(f"try_element_at(site_rules, {cohort(shape)})" for shape in shapes)
-    joined = rows.selectExpr("*", scope).join(never_broadcast(sites), [DOMAIN, "scope"], "left")
-    return joined.selectExpr(*rows.columns, f"greatest(NULL, {probes}) AS site_rule")
+    joined = rows.join(never_broadcast(sites), keys, "left")
+    return derive(joined, site_rule=f"greatest(NULL, {probes})").drop("site_rules")

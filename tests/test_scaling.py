@@ -127,10 +127,13 @@ def test_a_lookup_shuffles_traffic_once_and_broadcasts_no_site_rules(spark, awkw
 
 
 def test_actuals_are_looked_up_once_per_traffic_row(spark, awkward_dir, shared_run, monkeypatch):
+    strategies = [Strategy(policy, lag=lag) for policy in ("daily", "compact") for lag in range(3)]
     looked_up, attach = [], pricing.attach_actuals
     monkeypatch.setattr(pricing, "attach_actuals", lambda rows, *rest: looked_up.append(rows) or attach(rows, *rest))
-    replay = Replay(spark, awkward_dir, shared_run(awkward_dir), [Strategy(lag=lag) for lag in range(6)])
-    replay.cohort_revenue()
+    replay = Replay(spark, awkward_dir, shared_run(awkward_dir), strategies)
+    with settings(spark, NOTHING_IS_SMALL):
+        text = plan(replay.cohort_revenue())
+    assert (text.count("SortMergeJoin"), text.count("Exchange hash")) == (3, 6)
     assert [rows.count() for rows in looked_up] == [replay.served_traffic.count()]
 
 
