@@ -27,8 +27,14 @@ _contexts_with_package: WeakSet = WeakSet()
 
 def map_batches(frame: DataFrame, step: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
     """`mapInArrow` for a step that uses this package."""
+
+    def run_and_release(batches: Batches) -> Batches:
+        yield from step(batches)
+        # The worker lives on, and Arrow would hold this task's peak memory throughout later stages.
+        pa.default_memory_pool().release_unused()
+
     ship_package(frame.sparkSession)
-    return frame.mapInArrow(step, schema)
+    return frame.mapInArrow(run_and_release, schema)
 
 
 def ship_package(spark: SparkSession) -> None:

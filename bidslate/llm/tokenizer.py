@@ -12,7 +12,7 @@ from bidslate.llm.transducer import compile_model
 from bidslate.sources.files import Files
 
 MAX_MODEL_BYTES = 64 * 2**20
-ENCODE_SLICE_BYTES = 8 * 2**20
+ENCODE_SLICE_BYTES = 4 * 2**20
 
 
 class Tokenizer:
