@@ -30,7 +30,8 @@ def derive_once(frame: DataFrame, **columns: str) -> DataFrame:
     not do so for the output of a generator.
     """
     fields = ", ".join(f"{formula} AS {name}" for name, formula in columns.items())
-    packed = frame.selectExpr("*", f"array(struct({fields})) AS packed")
+    # Spark drops a generator's input by position, and pruning a struct before it would shift that. So it goes first.
+    packed = frame.selectExpr(f"array(struct({fields})) AS packed", "*")
     return packed.selectExpr("* EXCEPT (packed)", "inline_outer(packed)")
 
 
