@@ -26,7 +26,7 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, spread_by: str, ho
     """
     shares = SHARES_PER_PARTITION * shuffle_partitions(rows)
     share = max(MIN_SHARE_ROWS, (groups.selectExpr("sum(members)").first()[0] or 0) // shares + 1)
-    groups = derive(groups, salts=f"greatest(ceil(members / {share}), 1)").drop("members")
+    groups = groups.selectExpr(f"greatest(ceil(members / {share}), 1) AS salts", "* EXCEPT (members)")
     large = F.broadcast(groups.where("salts > 1").select(key, "salts"))
     salted = derive(rows.join(large, key, "left"), salt=f"pmod(xxhash64({spread_by}), coalesce(salts, 1))")
     repeated = derive(groups, salt="explode(sequence(0L, salts - 1))")

@@ -70,7 +70,8 @@ def mix_documents(docs: DataFrame, mix: Mix, epoch_as: str | None = None) -> Dat
     for the epoch, counted from 0. All else is as in `plan_mix`.
     """
     sized = docs.selectExpr("struct(*) AS doc", "doc_id", "source", f"CAST(size({WORDS}) AS bigint) AS size")
-    taken = _with_taken(sized, mix).where("taken > 0")
+    # Spark drops a generator's inputs by position, and pruning `doc` would shift any that stood after it.
+    taken = _with_taken(sized, mix).where("taken > 0").select("taken", "size", "doc")
     copies = derive(taken, epoch="explode(sequence(0L, (taken - 1) DIV size))")
     beginning = f"array_join(slice(split(doc.text, {literal(_WORD_END)}), 1, CAST(taken % size AS int)), '')"
     cut = derive(copies, text=f"IF((epoch + 1) * size <= taken, doc.text, {beginning})")

@@ -6,6 +6,7 @@ from random import Random
 
 import pytest
 
+from bidslate.llm import jobs
 from bidslate.llm.line_dedup import dedup_lines
 from tests.llm.corpora import bag, prose
 
@@ -87,3 +88,15 @@ def test_odd_rows_and_clashing_columns(frame):
 
 def test_no_documents(documents):
     assert dedup_lines(documents([])).isEmpty()
+
+
+def test_the_sample_corpus_keeps_its_other_columns_and_no_line_twice(spark, sample_dir):
+    def lines(text: str) -> list[str]:
+        return [line for line in text.split("\n") if line.strip(" \t\v\f\r")]
+
+    before = sorted(jobs.read_table(spark, sample_dir, "documents").collect())
+    after = sorted(jobs.deduplicated_lines(spark, sample_dir).collect())
+    for old, new in zip(before, after, strict=True):
+        assert (new.doc_id, new.lang, new.source, new.n_chars) == (old.doc_id, old.lang, old.source, len(new.text))
+        assert new.n_removed_lines == len(lines(old.text)) - len(lines(new.text))
+    assert set(bag([line] for row in after for line in lines(row.text)).values()) == {1}

@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections import Counter
 from random import Random
 
+import pytest
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
+from bidslate.llm.jobs import read_table
 from bidslate.llm.tables import keep
 from tests.llm.corpora import bag, prose
 
@@ -43,6 +45,14 @@ def test_every_decision_takes_effect(spark, frame, tmp_path, model_file):
     assert bag(decoded) == bag((row.doc_id, row.text) for row in outputs["mixing"])
 
 
+@pytest.mark.parametrize("name", ["line_dedup", "near_dedup", "mixing"])
+def test_some_columns_of_a_stage_can_be_read_without_the_others(spark, sample_dir, name):
+    result = dict(corpus_pipeline.STAGES)[name](spark, read_table(spark, sample_dir, "documents"), sample_dir)
+    whole = result.collect()
+    for columns in (["doc_id", "source"], ["doc_id", "lang", "source"], ["text", "lang", "source"]):
+        assert bag(result.select(columns)) == bag([row[column] for column in columns] for row in whole)
+
+
 def test_empty_tables_stay_empty(spark, frame, tmp_path):
     frame(SCHEMA, []).write.parquet(f"{tmp_path}/documents.parquet")
     frame("doc_id bigint, toxic int", []).write.parquet(f"{tmp_path}/labels.parquet")
