@@ -35,6 +35,9 @@ _NO_LABEL = -1
 _LABEL_BITS = 31
 _END_OF_STRETCH = 0x110000
 
+# While decoding, bytes that UTF-8 never uses stand for a piece's space mark, a control id and any such byte itself.
+_MARK, _CONTROL, _NEVER_VALID = b"\xfe", b"\xff", b"\xfd"
+
 _SPACES = re.compile(" {2,}")
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
@@ -60,10 +63,10 @@ class Normaliser:
         text = self._prefix + text.replace(SPACE_MARK, " ")
         return text.rstrip(" ") if self._squeezes else text
 
-    def unmark(self, spelled: str) -> str:
+    def unmark(self, spelled: bytes) -> bytes:
         """Turn the space marks of decoded pieces into spaces, leaving out what encoding put in front."""
-        text = spelled.lstrip(SPACE_MARK) if self._squeezes else spelled.removeprefix(SPACE_MARK * len(self._prefix))
-        return text.replace(SPACE_MARK, " ")
+        started = spelled.lstrip(_CONTROL + _MARK if self._squeezes else _CONTROL)
+        return started.removeprefix(_MARK * len(self._prefix)).replace(_MARK, b" ")
 
     def _rewrite(self, text: str) -> str:
         matches = [(last + 1 - size, last + 1, target) for last, (size, target) in self._rules.iter(text)]
@@ -236,7 +239,8 @@ class PieceTransducer:
         data, offsets = flat_bytes(self._surfaces.take(known))
         ends = np.cumsum(token_ids.value_lengths().fill_null(0).to_numpy())
         spelled = python_values(cut_bytes(data, offsets[np.append(0, ends)]))
-        return pa.array([self._normalise.unmark(_text(raw)) for raw in spelled], pa.string())
+        between_controls = (self._normalise.unmark(raw).split(_CONTROL) for raw in spelled)
+        return pa.array(["".join(map(_text, runs)) for runs in between_controls], pa.string())
 
     def _shortest_paths(self, stretches: pa.Array) -> pa.ListArray:
         """The ids on the best path through each stretch's lattice."""
@@ -295,8 +299,8 @@ def _regroup(lists: pa.ListArray, offsets: np.ndarray) -> pa.ListArray:
 def _surface(model: PieceModel, number: int) -> bytes:
     text, _, kind = model.pieces[number]
     if kind == Kind.BYTE:
-        return bytes.fromhex(text[3:5])
-    return {Kind.NORMAL: text.replace(" ", SPACE_MARK).encode(), Kind.UNKNOWN: model.unknown_surface}.get(kind, b"")
+        return min(bytes.fromhex(text[3:5]), _NEVER_VALID)
+    return {Kind.NORMAL: text.encode().replace(b" ", _MARK), Kind.UNKNOWN: model.unknown_surface}.get(kind, _CONTROL)
 
 
 def _text(raw: bytes) -> str:

@@ -92,7 +92,17 @@ def test_odd_rows_are_encoded_and_decoded(spark, frame, model_file):
 def test_ids_that_spell_nothing_whole_still_decode(spark, frame, model_file):
     rows = [(0, None), (1, []), (2, [1, 2]), (3, [None, -5, 10**6]), (4, [3 + 0xE2, 3 + 0x82])]
     decoded = Tokenizer(spark, model_file).decode(frame("doc_id bigint, token_ids array<int>", rows))
-    assert dict(decoded.collect()) == {0: "", 1: "", 2: "", 3: "⁇  ⁇  ⁇ ", 4: "��"}
+    unknown = SentencePieceProcessor(model_file=model_file).decode([0, 0, 0])
+    assert dict(decoded.collect()) == {0: "", 1: "", 2: "", 3: unknown, 4: "��"}
+
+
+def test_ids_that_no_text_encodes_to_decode_like_the_library(model_file):
+    library, random = SentencePieceProcessor(model_file=model_file), Random(4)
+    pieces = ["<unk>", "<s>", "</s>", "▁", "▁▁", "▁a", "a"]
+    pieces += [f"<0x{byte:02X}>" for byte in " ▁€".encode() + b"\xfd\xfe\xff"]
+    ids = [library.piece_to_id(random.choices(pieces, k=random.randint(1, 6))) for _ in range(30_000)]
+    transducer = PieceTransducer(PieceModel.parse(Path(model_file).read_bytes()))
+    assert transducer.decode(pa.array(ids)).to_pylist() == [library.decode(each) for each in ids]
 
 
 def test_the_histogram_answers_totals_quantiles_and_limits(frame):
