@@ -32,9 +32,13 @@ WIDTH_STEP = 4
 
 VARIANTS_PER_BATCH = 2**17
 
+# How many characters of each line a substitution, a deletion and an insertion use up.
+_EDIT_STEPS = ((1, 1), (1, 0), (0, 1))
+
 _DOCUMENT = ["doc_rank", "text_hash"]
 _PLACE = [*_DOCUMENT, "line_number"]
 _PLACE_STRUCT = f"struct({', '.join(_PLACE)})"
+_PLACE_SCHEMA = "doc_rank bigint, text_hash bigint, line_number int"
 
 
 def dedup_lines(
@@ -129,14 +133,37 @@ def _suspects(texts: DataFrame, lines: DataFrame, store: Store) -> DataFrame:
 def _near_repeats(suspects: DataFrame, max_edits: int) -> DataFrame:
     """Lines that share a variant differ only in its gaps, so the alphabet bounds their number and a window is safe."""
     sized = derive(suspects, width=_width(f"length(line) - {max_edits}", max_edits))
-    schema = "variant bigint, doc_rank bigint, text_hash bigint, line_number int"
+    schema = f"variant bigint, {_PLACE_SCHEMA}"
     variants = map_batches(sized, lambda batches: _emit_variants(batches, max_edits), schema)
     first = over(["variant"], ", ".join(_PLACE), "ROWS UNBOUNDED PRECEDING")
     pairs = variants.selectExpr(f"{_PLACE_STRUCT} AS place", f"first({_PLACE_STRUCT}) {first} AS earliest")
     own = never_broadcast(suspects.selectExpr(f"{_PLACE_STRUCT} AS place", "line"))
     other = never_broadcast(suspects.selectExpr(f"{_PLACE_STRUCT} AS earliest", "line AS earlier_line"))
     compared = pairs.where("place > earliest").distinct().join(own, "place").join(other, "earliest")
-    return compared.where(f"levenshtein(line, earlier_line, {max_edits}) >= 0").select("place.*").distinct()
+    candidates = compared.select("place.*", "line", "earlier_line")
+    return map_batches(candidates, lambda batches: _verify(batches, max_edits), _PLACE_SCHEMA)
+
+
+def _verify(batches: Batches, max_edits: int) -> Batches:
+    for batch in batches:
+        pairs = zip(python_values(batch["line"]), python_values(batch["earlier_line"]))
+        is_near = [_is_within(_letters(line), _letters(earlier), max_edits) for line, earlier in pairs]
+        yield batch.select(_PLACE).filter(pa.array(is_near, pa.bool_()))
+
+
+def _is_within(first: np.ndarray, second: np.ndarray, edits: int) -> bool:
+    """Try each kind of edit at the first difference. Unlike Spark's `levenshtein`, this is linear in the length."""
+    if abs(len(first) - len(second)) > edits:
+        return False
+    differences = np.flatnonzero(first[: len(second)] != second[: len(first)])
+    if not len(differences):
+        return True
+    at = differences[0]
+    return any(_is_within(first[at + own :], second[at + other :], edits - 1) for own, other in _EDIT_STEPS)
+
+
+def _letters(line: str) -> np.ndarray:
+    return np.frombuffer(line.encode("utf-32-le"), "<u4")
 
 
 def _emit_variants(batches: Batches, max_edits: int) -> Batches:
@@ -149,7 +176,7 @@ def _emit_variants(batches: Batches, max_edits: int) -> Batches:
         found, count = [], 0
         columns = map(python_values, batch.select(["line", "blocks", "width"]))
         for row, (line, blocks, width) in enumerate(zip(*columns)):
-            letters = np.frombuffer(line.encode("utf-32-le"), "<u4").astype(np.uint64)
+            letters = _letters(line).astype(np.uint64)
             for hashes in _variant_hashes(letters, _gap_places(len(line), blocks, width, max_edits), max_edits):
                 found.append((row, hashes))
                 if (count := count + len(hashes)) >= VARIANTS_PER_BATCH:

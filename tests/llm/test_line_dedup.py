@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from itertools import product
 from random import Random
 
 import pytest
 
-from bidslate.llm import jobs
+from bidslate.llm import jobs, line_dedup
 from bidslate.llm.line_dedup import dedup_lines
 from tests.llm.corpora import bag, prose
 
@@ -52,6 +53,14 @@ def test_lines_go_exactly_if_an_earlier_one_is_within_the_bound(documents, max_e
     assert bag(dedup_lines(documents(texts), max_edits)) == bag(enumerate(expected))
 
 
+def test_candidates_are_verified_by_their_true_edit_distance(frame):
+    lines = ["".join(letters) for size in range(5) for letters in product("a😀", repeat=size)]
+    pairs = frame("one string, other string", product(lines, repeat=2))
+    for one, other, distance in pairs.selectExpr("*", "levenshtein(one, other)").collect():
+        for edits in (1, 2, 3):
+            assert line_dedup._is_within(*map(line_dedup._letters, (one, other)), edits) == (distance <= edits)
+
+
 def test_a_hot_line_a_hot_template_and_a_very_long_line(documents):
     random = Random(5)
     long_line = prose(random, 20_000)
