@@ -11,16 +11,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from bidslate.sources.schemas import LOGS, LOOKUPS
-
 
 @cache
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process database in which the inputs are views."""
     database = duckdb.connect(config={"threads": 1})
-    for name in {**LOGS, **LOOKUPS}:
-        path = Path(data_dir, f"{name}.parquet")
-        database.sql(f"CREATE VIEW {name} AS FROM read_parquet('{path / '*.parquet' if path.is_dir() else path}')")
+    for path in Path(data_dir).glob("*.parquet"):
+        database.sql(f"CREATE VIEW {path.stem} AS FROM read_parquet('{path / '*.parquet' if path.is_dir() else path}')")
     return database
 
 
