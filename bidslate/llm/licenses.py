@@ -3,10 +3,10 @@
 The hash of every run of k words in a document is joined to the places where templates have the same run. A hit
 votes for its diagonal, the document's position minus the template's. A copy of a template puts all its votes on one
 diagonal, and added or dropped words move the rest to a neighbouring one, so neighbours are merged. Each band of
-diagonals with enough votes is then verified by the word edit distance between its span and the template.
+diagonals with enough votes is then searched for the spans within the template's word edit distance.
 
-Hits carry the few words that follow them, from which the span is put together again. So the texts are read once
-and never shuffled.
+A span that has a hit on a diagonal lies within the allowed edits of where that diagonal puts the template. Each
+diagonal carries all those words of the document as its context. So the texts are read once and never shuffled whole.
 """
 
 from __future__ import annotations
@@ -27,11 +27,14 @@ from bidslate.operators.relational import aggregate, derive, over
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 GRAM_WORDS = 3
-CONTEXT_WORDS = 12
 MAX_TEMPLATE_WORDS = 500_000
 
 _DOCUMENT = ["doc_id", "text_hash"]
-_FIRST_LETTER = 0x10000
+_MATCH_TYPE = "struct<first_word bigint, last_word bigint, template bigint, label string, similarity double>"
+_NO_MATCHES = f"CAST(array() AS array<{_MATCH_TYPE}>)"
+
+# An alignment costs this per edit and 1 per word of its span, so the cheapest is the shortest of the most similar.
+_EDIT = f"{2**32}L"
 
 
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) -> DataFrame:
@@ -39,8 +42,9 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
 
     A match has `first_word` and `last_word`, counted from 0, the index of its `template`, the `label` and the
     `similarity`. Words are runs of ASCII letters, digits and characters beyond ASCII, with A-Z lower-cased. An
-    exact template matches at every place where its words stand together. Of inexact templates that match mostly
-    the same span, only the most similar are kept. Words over `CONTEXT_WORDS` past any hit count as changed.
+    exact template matches at every place where its words stand together. An inexact one matches each copy once, at
+    the shortest of its most similar spans. Of inexact templates that match mostly the same span, only the most
+    similar are kept.
 
     A null or empty text has no words and no matches. Repeated rows and null ids each get a row of their own. Other
     columns are ignored, and no rows give no rows.
@@ -54,14 +58,18 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
     found = aggregate(
         _verify(bands, catalogue),
         [*_DOCUMENT, "n_words"],
-        "sort_array(collect_list(match)) AS matches",
-        "collect_list(match) FILTER (WHERE max_edits > 0) AS inexact",
+        "flatten(collect_list(spans) FILTER (WHERE max_edits = 0)) AS exact",
+        "flatten(collect_list(spans) FILTER (WHERE max_edits > 0)) AS inexact",
         f"sum(row_count) FILTER (WHERE template IS NULL) DIV {len(gram_sizes)} AS copies",
     )
     overlap = "least(own.last_word, rival.last_word) - greatest(own.first_word, rival.first_word)"
-    is_outdone = f"rival.similarity > own.similarity AND 2 * ({overlap}) > own.last_word - own.first_word"
-    best = f"filter(matches, own -> NOT (array_contains(inexact, own) AND exists(inexact, rival -> {is_outdone})))"
-    chosen = found.selectExpr("doc_id", "n_words", f"{best} AS matches", "copies")
+    is_covered = f"2 * ({overlap}) > own.last_word - own.first_word"
+    rank = "-own.similarity AS distance, own.last_word - own.first_word AS length"
+    ranked = f"sort_array(transform(inexact, own -> struct({rank}, own AS span)))"
+    is_repeat = f"exists(kept, rival -> rival.template = own.template AND {is_covered})"
+    once = f"aggregate({ranked}.span, {_NO_MATCHES}, (kept, own) -> IF({is_repeat}, kept, array_append(kept, own)))"
+    best = f"filter(inexact, own -> NOT exists(inexact, rival -> rival.similarity > own.similarity AND {is_covered}))"
+    chosen = derive(derive(found, inexact=once), matches=f"sort_array(concat(exact, {best}))")
     return chosen.selectExpr("doc_id", "n_words", "matches", "explode(sequence(1L, copies)) AS copy").drop("copy")
 
 
@@ -72,12 +80,10 @@ def _describe(number: int, template: Template) -> dict[str, object]:
         raise ValueError(f"the template for {template.label} needs words, and a similarity above 0 and up to 1")
     max_edits = math.floor(round((1 - template.min_similarity) * len(words), 9))
     gram_size = min(GRAM_WORDS, len(words) // (max_edits + 1))
-    letters = {word: chr(_FIRST_LETTER + at) for at, word in enumerate(words)}
     return {
         "template": number,
         "label": template.label,
         "words": words,
-        "spelling": [letters[word] for word in words],
         "size": len(words),
         "max_edits": max_edits,
         "gram_size": gram_size,
@@ -93,7 +99,7 @@ def _hits(docs: DataFrame, catalogue: DataFrame, gram_sizes: Sequence[int]) -> D
     """The grams that a template has too. Position -1 matches nothing, and stands for the row itself."""
     by_size = " ".join(f"WHEN {size} THEN {_gram_hash(size)}" for size in gram_sizes)
     template_grams = derive(catalogue, position="explode(sequence(0, CAST(size - gram_size AS int)))").selectExpr(
-        f"CASE gram_size {by_size} END AS gram", "template", "max_edits", "position AS template_position"
+        f"CASE gram_size {by_size} END AS gram", "template", "size", "max_edits", "position AS template_position"
     )
     lowered = f"translate({TEXT}, '{ascii_uppercase}', '{ascii_lowercase}')"
     words = docs.selectExpr(
@@ -102,41 +108,67 @@ def _hits(docs: DataFrame, catalogue: DataFrame, gram_sizes: Sequence[int]) -> D
     places = derive(words, position="explode(sequence(-1, size(words) - 1))")
     grams = derive(places, gram=f"explode(array({', '.join(map(_gram_hash, gram_sizes))}))")
     hits = grams.join(F.broadcast(template_grams), "gram", "left").where("template IS NOT NULL OR position < 0")
-    return hits.selectExpr(
+    placed = derive(derive(hits, diagonal="position - template_position"), start="greatest(diagonal - max_edits, 0)")
+    return placed.selectExpr(
         *_DOCUMENT,
         "CAST(size(words) AS bigint) AS n_words",
         "template",
         "max_edits",
-        "position - template_position AS diagonal",
-        f"IF(position >= 0, struct(position, slice(words, position + 1, {CONTEXT_WORDS}) AS context), NULL) AS hit",
+        "diagonal",
+        "position",
+        "start",
+        "slice(words, CAST(start + 1 AS int), CAST(diagonal + size + max_edits - start AS int)) AS context",
     )
 
 
 def _vote(hits: DataFrame) -> DataFrame:
-    """One row per band of diagonals that lie no further apart than their template's edits could move them."""
+    """One row per band of diagonals that lie no further apart than their template's edits could move them.
+
+    Their contexts overlap, so together they give the band's `context`: the document's words from `start` on.
+    """
     keys = [*_DOCUMENT, "n_words", "template"]
-    diagonals = aggregate(hits, [*keys, "max_edits", "diagonal"], "collect_set(hit) AS hits", "count(*) AS row_count")
+    diagonals = aggregate(
+        hits,
+        [*keys, "max_edits", "diagonal"],
+        "size(collect_set(position)) AS votes",
+        "first(struct(diagonal, start, context)) AS part",
+        "count(*) AS row_count",
+    )
     in_order = over(_DOCUMENT, "template, diagonal")
     marked = derive(diagonals, starts_band=f"diagonal - lag(diagonal) {in_order} > max_edits")
-    return aggregate(
+    bands = aggregate(
         derive(marked, band=f"count_if(starts_band) {in_order}"),
         [*keys, "band"],
-        "sort_array(flatten(collect_list(hits))) AS hits",
+        "sum(votes) AS votes",
+        "sort_array(collect_list(part)) AS parts",
         "sum(row_count) AS row_count",
     )
+    up_to_next = "CAST(coalesce(get(parts, at + 1).start - part.start, size(part.context)) AS int)"
+    context = f"flatten(transform(parts, (part, at) -> slice(part.context, 1, {up_to_next})))"
+    return bands.selectExpr(*keys, "votes", "row_count", "parts[0].start AS start", f"{context} AS context")
 
 
 def _verify(bands: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Add `match`, or null. Spelling each word as one letter lets `levenshtein` count edits of words."""
-    reach = "CAST(coalesce(get(hits, at + 1).position - hit.position, gram_size) AS int)"
-    span = f"flatten(transform(hits, (hit, at) -> slice(concat(hit.context, array_repeat('', {reach})), 1, {reach})))"
-    letter = "coalesce(get(spelling, CAST(array_position(words, word) AS int) - 1), '?')"
-    edits = f"levenshtein(array_join(transform({span}, word -> {letter}), ''), array_join(spelling, ''))"
-    compared = derive(
-        bands.join(F.broadcast(catalogue), "template", "left"), edits=f"IF(size(hits) >= min_votes, {edits}, NULL)"
-    )
+    """Add `spans`: for each word of the context, the best match that ends there, if any. Too few votes give null.
+
+    Cell (i, j) of the table of costs aligns the template's first i words with a span that ends after j words of the
+    context and starts anywhere. Step i + j fills all its cells at once, as they need only the two steps before it.
+    """
+    paired = f"state.before[i - 1] + 1 + IF(words[i - 1] = get(context, step - i - 1), 0, {_EDIT})"
+    added, dropped = f"cost + 1 + {_EDIT}", f"state.costs[i - 1] + {_EDIT}"
+    costs = f"transform(state.costs, (cost, i) -> IF(i = 0 OR i >= step, cost, least({paired}, {added}, {dropped})))"
+    whole, end = "element_at(state.costs, -1)", "start + step - 1 - size"
+    edits, length = f"({whole} DIV {_EDIT})", f"{whole} % {_EDIT}"
     match = (
-        "struct(CAST(hits[0].position AS bigint) AS first_word,"
-        " element_at(hits, -1).position + gram_size - 1 AS last_word, template, label, 1 - edits / size AS similarity)"
+        f"struct({end} - {length} AS first_word, {end} - 1 AS last_word, template, label,"
+        f" 1 - {edits} / size AS similarity)"
+    )
+    found = f"IF({edits} <= max_edits, array_append(state.found, {match}), state.found)"
+    all_dropped = f"sequence(0L, size * {_EDIT}, {_EDIT})"
+    spans = (
+        "aggregate(sequence(1, CAST(size + size(context) + 1 AS int)),"
+        f" struct({all_dropped} AS before, {all_dropped} AS costs, {_NO_MATCHES} AS found),"
+        f" (state, step) -> struct(state.costs AS before, {costs} AS costs, {found} AS found)).found"
     )
-    return derive(compared, match=f"IF(edits <= max_edits, {match}, NULL)")
+    described = bands.join(F.broadcast(catalogue), "template", "left")
+    return derive(described, spans=f"IF(votes >= min_votes, {spans}, NULL)")

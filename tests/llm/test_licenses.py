@@ -18,6 +18,23 @@ def split(text: str) -> list[str]:
     return re.findall("[0-9a-z\x80-\U0010ffff]+", re.sub("[A-Z]", lambda letter: letter[0].lower(), text))
 
 
+def best_spans(words: list[str], phrase: list[str], max_edits: int) -> list[tuple[int, int, float]]:
+    """Measure every span, and take the closest and shortest ones that are not mostly inside one already taken."""
+    close, taken = [], []
+    for first in range(len(words)):
+        edits = list(range(len(phrase) + 1))
+        for last in range(first, min(first + len(phrase) + max_edits, len(words))):
+            before, edits = edits, [edits[0] + 1]
+            for at, word in enumerate(phrase):
+                edits.append(min(before[at] + (word != words[last]), before[at + 1] + 1, edits[at] + 1))
+            if edits[-1] <= max_edits:
+                close.append((edits[-1], last - first, first, last))
+    for distance, length, first, last in sorted(close):
+        if all(2 * (min(last, end) - max(first, start)) <= length for start, end, _ in taken):
+            taken.append((first, last, 1 - distance / len(phrase)))
+    return sorted(taken)
+
+
 def test_exact_templates_match_at_every_place(documents):
     random = Random(1)
     templates = [*BASE_PHRASES, *(Template(text, text) for text in ("by", "cc cc cc cc", "by cc by all cc"))]
@@ -60,6 +77,40 @@ def test_edited_notices_are_found_across_neighbouring_diagonals(documents):
     }
 
 
+def test_words_outside_the_intact_grams_count(documents):
+    # A rewording made up for the test.
+    text = (
+        "Redistribution and usage in source and binary forms, with or without modification, are permitted "
+        "provided that the following terms are met"
+    )
+    spans = attrgetter("label", "first_word", "last_word", "similarity")
+    assert list(map(spans, scan_licenses(documents([text])).first().matches)) == [("bsd", 0, 20, 1 - 2 / 21)]
+
+
+@pytest.mark.parametrize("label", ["apache", "bsd"])
+def test_edits_near_both_ends_match_brute_force(documents, label):
+    random, template = Random(3), next(notice for notice in NOTICES if notice.label == label)
+    phrase = split(template.text)
+    max_edits = len(phrase) // 5
+
+    # Corrupted notices, made up for the test.
+    def edited() -> list[str]:
+        words = phrase.copy()
+        for _ in range(random.randint(0, max_edits + 2)):
+            at = random.choice([*range(-5, 5), *random.sample(range(len(words)), 4)]) % len(words)
+            words[at : at + 1] = random.choice([[], ["other"], ["other", words[at]]])
+        return split(prose(random, random.choice([0, 0, 2, 9]))) + words
+
+    texts = [edited() + random.choice([[], ["end"] * 9, edited()]) for _ in range(150)]
+    # The fragments in between chain both copies into one band of diagonals.
+    texts.append(phrase + phrase[-3:] * 12 + phrase[:3] * 12 + phrase)
+    scanned = scan_licenses(documents(map(" ".join, texts)), [template])
+    spans = attrgetter("first_word", "last_word", "similarity")
+    expected = {doc_id: best_spans(words, phrase, max_edits) for doc_id, words in enumerate(texts)}
+    assert {row.doc_id: list(map(spans, row.matches)) for row in scanned.collect()} == expected
+    assert set(map(len, expected.values())) == {0, 1, 2}
+
+
 def test_odd_rows_and_a_very_long_text(frame, documents):
     long_text = "cc by " * 20_000 + "word " * 100_000 + "All Rights Reserved"
     rows = [(1, None), (2, ""), (None, "cc by"), (None, "x"), (3, "cc by"), (3, "cc by"), (4, long_text)]
