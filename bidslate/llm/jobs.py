@@ -30,6 +30,9 @@ from bidslate.sources.warehouse import temporary_folder
 MODEL_NAME = "piece_bpe_32k.model"
 TRAINING_MIX = Mix(weights=(5, 2, 1), scale=1.5, max_epochs=2)
 
+# From this many words on, a line with one word changed is a copy. In a shorter one, that word may be the point.
+LONG_LINE_WORDS = 12
+
 # One document in five is kept out of training, so that the classifier can be measured on it.
 IS_HELD_OUT = "coalesce(crc32(CAST(doc_id AS string)) % 5 = 0, FALSE)"
 
@@ -56,8 +59,9 @@ def encode_documents(spark: SparkSession, data_dir: str, *, model_file: str | No
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str, *, max_edits: int = 1) -> DataFrame:
-    """Every document without the lines that an earlier line equals or nearly equals."""
-    return dedup_lines(read_table(spark, data_dir, "documents"), max_edits, count_as="n_removed_lines")
+    """Every document without the lines that an earlier line equals or nearly equals, long ones also by words."""
+    docs = read_table(spark, data_dir, "documents")
+    return dedup_lines(docs, max_edits, count_as="n_removed_lines", long_line_words=LONG_LINE_WORDS)
 
 
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:

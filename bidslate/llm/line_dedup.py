@@ -7,24 +7,29 @@ lines that share one are within the bound of each other, so each is compared wit
 A line has twice as many variants as characters, far too many to shuffle for a whole corpus. So the join runs twice.
 The coarse run deletes whole blocks of a line. Lines that share a variant also share the coarse one that deletes the
 blocks with the gaps, so the fine run puts gaps only in blocks whose coarse variant is shared, and misses nothing.
+
+Long lines can also be compared by words, which then take the place of characters in both runs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from hashlib import blake2b
 from itertools import combinations, pairwise, product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from bidslate.functions.literals import literal
 from bidslate.llm.batches import Batches, map_batches, python_values
-from bidslate.llm.groups import join_groups
+from bidslate.llm.groups import SHARES_PER_PARTITION, join_groups
 from bidslate.llm.hashing import BASE, scramble
 from bidslate.llm.tables import Store, keep, working_tables
-from bidslate.llm.text import RANK, has_word, unpack_with_text
-from bidslate.operators.relational import aggregate, derive, derive_once, over
-from bidslate.operators.skew import never_broadcast
+from bidslate.llm.text import NOT_BLANK, RANK, has_word, unpack_with_text
+from bidslate.operators.relational import aggregate, derive, derive_once, over, union_all
+from bidslate.operators.skew import never_broadcast, shuffle_partitions
 
 # A line has this many blocks beyond one per edit. Widths are rounded, so that lines of similar length agree on them.
 SPARE_BLOCKS = 3
@@ -41,8 +46,23 @@ _PLACE_STRUCT = f"struct({', '.join(_PLACE)})"
 _PLACE_SCHEMA = "doc_rank bigint, text_hash bigint, line_number int"
 
 
+class _Unit(NamedTuple):
+    """What an edit changes. `size` and `part` are SQL for a line's length and a run of it; `numbers` encodes a line."""
+
+    name: str
+    size: str
+    part: str
+    width_step: int
+    numbers: Callable[[str], np.ndarray]
+    min_size: int = 0
+
+
 def dedup_lines(
-    docs: DataFrame, max_edits: int = 1, drop_emptied: bool = False, count_as: str | None = None
+    docs: DataFrame,
+    max_edits: int = 1,
+    drop_emptied: bool = False,
+    count_as: str | None = None,
+    long_line_words: int | None = None,
 ) -> DataFrame:
     """The documents without the lines that are within `max_edits` character edits of an earlier line anywhere.
 
@@ -51,19 +71,27 @@ def dedup_lines(
     `count_as` names a column for the number of lines removed, and `drop_emptied` leaves out the documents that lose
     all of theirs. With two or more edits, the cost of a near copy grows as that power of its length.
 
+    A line of `long_line_words` or more words also goes if it is within `max_edits` word edits of an earlier line.
+    Words are separated by any run of blanks. With `max_edits` of 0, only exact repeats go.
+
     Blank lines are layout and always stay, and null and empty texts come back as they are. Rows without an id come
     last. Rows that share an id are ordered by a hash of their text, and if that is equal too they are one document
     and get the same result. No rows give no rows.
     """
     if max_edits < 0:
         raise ValueError("max_edits cannot be negative")
+    units = [_Unit("letter", "length(line)", "substring(line, {start}, {count})", WIDTH_STEP, _letters)]
+    if long_line_words is not None:
+        part = "slice(words, greatest({start}, 1), {count})"
+        units.append(_Unit("word", "size(words)", part, 1, _word_hashes, long_line_words - max_edits))
     keyed = docs.selectExpr("struct(*) AS doc", f"{RANK} AS doc_rank", "xxhash64(text) AS text_hash")
     texts = keyed.selectExpr(*_DOCUMENT, "doc.text AS text")
     with working_tables(docs.sparkSession) as store:
-        lines = store(_lines(texts, max_edits))
+        lines = store(_lines(texts, units, max_edits))
         repeats = _exact_repeats(lines, store)
         if max_edits:
-            repeats = repeats.union(_near_repeats(store(_suspects(texts, lines, store)), max_edits))
+            suspects = store(_suspects(texts, lines, units, store))
+            repeats = repeats.union(_near_repeats(suspects, units, max_edits, long_line_words))
         removals = keep(aggregate(repeats, _DOCUMENT, "collect_set(line_number) AS removed"))
     parted = derive(keyed.join(never_broadcast(removals), _DOCUMENT, "left"), lines="split(doc.text, '\\n')")
     remaining = "transform(array_except(sequence(0, size(lines) - 1), removed), number -> lines[number])"
@@ -75,22 +103,26 @@ def dedup_lines(
     return unpack_with_text(rebuilt, "text", counted)
 
 
-def _lines(texts: DataFrame, max_edits: int) -> DataFrame:
-    """Every line's place, 128-bit fingerprint and coarse variants. Its text is left behind."""
+def _lines(texts: DataFrame, units: Sequence[_Unit], max_edits: int) -> DataFrame:
+    """Every line's place, 128-bit fingerprint and coarse variants in each unit. Its text is left behind."""
     lines = texts.selectExpr(*_DOCUMENT, "posexplode(split(text, '\\n')) AS (line_number, line)")
-    sized = derive(lines.where(has_word("line")), size="length(line)")
+    parted = derive(lines.where(has_word("line")), words=f"regexp_extract_all(line, {literal(NOT_BLANK + '+')}, 0)")
+    sized = derive(parted, **{f"{unit.name}_count": unit.size for unit in units})
     columns = [*_PLACE, "unhex(md5(line)) AS fingerprint"]
     if not max_edits:
         return sized.selectExpr(*columns)
-    widths = f"array_distinct(array({', '.join(_width(f'size - {less}', max_edits) for less in range(max_edits + 1))}))"
-    return sized.selectExpr(*columns, f"flatten(transform({widths}, width -> {_coarse_variants(max_edits)})) AS coarse")
+    for unit in units:
+        widths = ", ".join(_width(f"{unit.name}_count - {less}", unit, max_edits) for less in range(max_edits + 1))
+        coarse = f"flatten(transform(array_distinct(array({widths})), width -> {_coarse_variants(unit, max_edits)}))"
+        columns.append(f"IF({unit.name}_count >= {unit.min_size}, {coarse}, NULL) AS {unit.name}_coarse")
+    return sized.selectExpr(*columns)
 
 
-def _width(size: str, max_edits: int) -> str:
-    return f"CAST(greatest({size}, 0) DIV {(max_edits + SPARE_BLOCKS) * WIDTH_STEP} AS int) * {WIDTH_STEP}"
+def _width(size: str, unit: _Unit, max_edits: int) -> str:
+    return f"CAST(greatest({size}, 0) DIV {(max_edits + SPARE_BLOCKS) * unit.width_step} AS int) * {unit.width_step}"
 
 
-def _coarse_variants(max_edits: int) -> str:
+def _coarse_variants(unit: _Unit, max_edits: int) -> str:
     """For each choice of blocks to delete, a hash of the rest of `line` and the blocks as a bit mask.
 
     What precedes the deleted blocks is measured from the line's start and what follows from its end, so edits do
@@ -99,12 +131,15 @@ def _coarse_variants(max_edits: int) -> str:
     blocks, variants = max_edits + SPARE_BLOCKS, []
     for deleted in combinations(range(blocks), max_edits):
         mask = sum(1 << block for block in deleted)
+        head = unit.part.format(start=1, count=f"{deleted[0]} * width")
+        tail_size = f"{blocks - 1 - deleted[-1]} * width"
+        tail = unit.part.format(start=f"{unit.name}_count - {tail_size} + 1", count=tail_size)
         for shifts in product(range(1 - max_edits, max_edits), repeat=max_edits - 1):
             between = [
-                f"substring(line, {left + 1} * width + {1 + shift}, {right - left - 1} * width)"
+                unit.part.format(start=f"{left + 1} * width + {1 + shift}", count=f"{right - left - 1} * width")
                 for (left, right), shift in zip(pairwise(deleted), shifts)
             ]
-            rest = [f"left(line, {deleted[0]} * width)", *between, f"right(line, {blocks - 1 - deleted[-1]} * width)"]
+            rest = [head, *between, tail]
             variants.append(f"struct(xxhash64(width, {mask}, {', '.join(rest)}) AS variant, {mask} AS blocks)")
     return f"array({', '.join(variants)})"
 
@@ -116,39 +151,69 @@ def _exact_repeats(lines: DataFrame, store: Store) -> DataFrame:
     return copies.where(f"{_PLACE_STRUCT} > earliest").select(*_PLACE)
 
 
-def _suspects(texts: DataFrame, lines: DataFrame, store: Store) -> DataFrame:
+def _suspects(texts: DataFrame, lines: DataFrame, units: Sequence[_Unit], store: Store) -> DataFrame:
     """The earliest copy of each line that shares a coarse variant with a different line, with its text and blocks."""
-    coarse = lines.selectExpr(*_PLACE, "fingerprint", "xxhash64(fingerprint) AS line_hash", "inline(coarse)")
+    masks = [f"{unit.name}_blocks" for unit in units]
+    places = union_all(store(_shared_blocks(lines, unit, store)) for unit in units)
+    wanted = aggregate(places, _DOCUMENT, f"collect_list(struct(line_number, {', '.join(masks)})) AS wanted")
+    parted = derive(texts.join(never_broadcast(wanted), _DOCUMENT), lines="split(text, '\\n')")
+    picked = parted.selectExpr(*_DOCUMENT, "lines", "inline(wanted)")
+    worded = picked.selectExpr(*_PLACE, *masks, "make_valid_utf8(lines[line_number]) AS line")
+    return aggregate(worded, _PLACE, "first(line) AS line", *(f"bit_or({mask}) AS {mask}" for mask in masks))
+
+
+def _shared_blocks(lines: DataFrame, unit: _Unit, store: Store) -> DataFrame:
+    hashed = derive(lines, line_hash="xxhash64(fingerprint)")
+    coarse = hashed.selectExpr(*_PLACE, "fingerprint", "line_hash", f"inline({unit.name}_coarse)")
     counted = aggregate(coarse, ["variant"], "count(*) AS members", "min(line_hash) < max(line_hash) AS is_shared")
     shared = store(counted.where("is_shared").select("variant", "members"))
     flagged = join_groups(coarse, shared, "variant", _PLACE_STRUCT)
     earliest = aggregate(flagged, ["fingerprint"], f"min({_PLACE_STRUCT}) AS place", "bit_or(blocks) AS blocks")
-    places = earliest.select("place.*", "blocks")
-    wanted = aggregate(places, _DOCUMENT, "collect_list(struct(line_number, blocks)) AS wanted")
-    parted = derive(texts.join(never_broadcast(wanted), _DOCUMENT), lines="split(text, '\\n')")
-    picked = parted.selectExpr(*_DOCUMENT, "lines", "inline(wanted)")
-    return picked.selectExpr(*_PLACE, "blocks", "make_valid_utf8(lines[line_number]) AS line").dropDuplicates(_PLACE)
+    return earliest.selectExpr("place.*", f"blocks AS {unit.name}_blocks")
+
 
+def _pairs(suspects: DataFrame, unit: _Unit, max_edits: int) -> DataFrame:
+    """For each variant that a line shares with earlier ones, the line's `place` and that of one of them.
 
-def _near_repeats(suspects: DataFrame, max_edits: int) -> DataFrame:
-    """Lines that share a variant differ only in its gaps, so the alphabet bounds their number and a window is safe."""
-    sized = derive(suspects, width=_width(f"length(line) - {max_edits}", max_edits))
+    Lines that share a variant differ only in its gaps, so the alphabet bounds their number and a window is safe.
+    Nothing bounds the words that can fill a gap. So those groups are cut into shares, each line is paired with the
+    earliest of its share, and only the earliest of all shares meet in one task.
+    """
+    flagged = suspects.selectExpr(*_PLACE, "line", f"{unit.name}_blocks AS blocks").where("blocks IS NOT NULL")
     schema = f"variant bigint, {_PLACE_SCHEMA}"
-    variants = map_batches(sized, lambda batches: _emit_variants(batches, max_edits), schema)
-    first = over(["variant"], ", ".join(_PLACE), "ROWS UNBOUNDED PRECEDING")
-    pairs = variants.selectExpr(f"{_PLACE_STRUCT} AS place", f"first({_PLACE_STRUCT}) {first} AS earliest")
+    variants = map_batches(flagged, lambda batches: _emit_variants(batches, unit, max_edits), schema)
+    in_order = ", ".join(_PLACE), "ROWS UNBOUNDED PRECEDING"
+    if unit.name == "letter":
+        pairs = derive(variants, earliest=f"first({_PLACE_STRUCT}) {over(['variant'], *in_order)}")
+    else:
+        share = f"pmod(xxhash64({_PLACE_STRUCT}), {SHARES_PER_PARTITION * shuffle_partitions(suspects)})"
+        by_share = derive(variants, earliest=f"first({_PLACE_STRUCT}) {over(['variant', share], *in_order)}")
+        regrouped = f"IF({_PLACE_STRUCT} = earliest, -1, {share})"
+        pairs = derive(by_share, earliest=f"first(earliest) {over(['variant', regrouped], *in_order)}")
+    return pairs.selectExpr(f"{_PLACE_STRUCT} AS place", "earliest").where("place > earliest")
+
+
+def _near_repeats(
+    suspects: DataFrame, units: Sequence[_Unit], max_edits: int, long_line_words: int | None
+) -> DataFrame:
+    pairs = union_all(_pairs(suspects, unit, max_edits) for unit in units)
     own = never_broadcast(suspects.selectExpr(f"{_PLACE_STRUCT} AS place", "line"))
     other = never_broadcast(suspects.selectExpr(f"{_PLACE_STRUCT} AS earliest", "line AS earlier_line"))
-    compared = pairs.where("place > earliest").distinct().join(own, "place").join(other, "earliest")
+    compared = pairs.distinct().join(own, "place").join(other, "earliest")
     candidates = compared.select("place.*", "line", "earlier_line")
-    return map_batches(candidates, lambda batches: _verify(batches, max_edits), _PLACE_SCHEMA)
+    return map_batches(candidates, lambda batches: _verify(batches, max_edits, long_line_words), _PLACE_SCHEMA)
+
 
+def _verify(batches: Batches, max_edits: int, long_line_words: int | None) -> Batches:
+    def is_near(line: str, earlier: str) -> bool:
+        if _is_within(_letters(line), _letters(earlier), max_edits):
+            return True
+        is_long = long_line_words is not None and len(words := _words(line)) >= long_line_words
+        return is_long and _is_within(words, _words(earlier), max_edits)
 
-def _verify(batches: Batches, max_edits: int) -> Batches:
     for batch in batches:
-        pairs = zip(python_values(batch["line"]), python_values(batch["earlier_line"]))
-        is_near = [_is_within(_letters(line), _letters(earlier), max_edits) for line, earlier in pairs]
-        yield batch.select(_PLACE).filter(pa.array(is_near, pa.bool_()))
+        verdicts = map(is_near, python_values(batch["line"]), python_values(batch["earlier_line"]))
+        yield batch.select(_PLACE).filter(pa.array(verdicts, pa.bool_()))
 
 
 def _is_within(first: np.ndarray, second: np.ndarray, edits: int) -> bool:
@@ -166,7 +231,16 @@ def _letters(line: str) -> np.ndarray:
     return np.frombuffer(line.encode("utf-32-le"), "<u4")
 
 
-def _emit_variants(batches: Batches, max_edits: int) -> Batches:
+def _words(line: str) -> np.ndarray:
+    """Bytes split at ASCII blanks only, as `NOT_BLANK` does."""
+    return np.array(line.encode().split(), object)
+
+
+def _word_hashes(line: str) -> np.ndarray:
+    return np.frombuffer(b"".join(blake2b(word, digest_size=8).digest() for word in _words(line)), "<u8")
+
+
+def _emit_variants(batches: Batches, unit: _Unit, max_edits: int) -> Batches:
     def rows(batch: pa.RecordBatch, found: list[tuple[int, np.ndarray]]) -> pa.RecordBatch:
         lines, hashes = zip(*found)
         places = batch.select(_PLACE).take(np.repeat(lines, list(map(len, hashes))))
@@ -174,10 +248,10 @@ def _emit_variants(batches: Batches, max_edits: int) -> Batches:
 
     for batch in batches:
         found, count = [], 0
-        columns = map(python_values, batch.select(["line", "blocks", "width"]))
-        for row, (line, blocks, width) in enumerate(zip(*columns)):
-            letters = _letters(line).astype(np.uint64)
-            for hashes in _variant_hashes(letters, _gap_places(len(line), blocks, width, max_edits), max_edits):
+        columns = map(python_values, batch.select(["line", "blocks"]))
+        for row, (line, blocks) in enumerate(zip(*columns)):
+            letters = unit.numbers(line).astype(np.uint64)
+            for hashes in _variant_hashes(letters, _gap_places(len(letters), blocks, unit, max_edits), max_edits):
                 found.append((row, hashes))
                 if (count := count + len(hashes)) >= VARIANTS_PER_BATCH:
                     yield rows(batch, found)
@@ -186,9 +260,10 @@ def _emit_variants(batches: Batches, max_edits: int) -> Batches:
             yield rows(batch, found)
 
 
-def _gap_places(size: int, blocks: int, width: int, max_edits: int) -> np.ndarray:
+def _gap_places(size: int, blocks: int, unit: _Unit, max_edits: int) -> np.ndarray:
     """The positions in the masked blocks, with a margin for the shift that other edits cause."""
     count, is_open = max_edits + SPARE_BLOCKS, np.zeros(size + 1, bool)
+    width = max(size - max_edits, 0) // (count * unit.width_step) * unit.width_step
     for block in range(count):
         if blocks >> block & 1:
             is_open[max(block * width - max_edits + 1, 0) : size - (count - 1 - block) * width + max_edits] = True

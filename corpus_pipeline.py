@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bidslate.llm.jobs import TRAINING_MIX, load_tokenizer, read_table, train_toxicity
+from bidslate.llm.jobs import LONG_LINE_WORDS, TRAINING_MIX, load_tokenizer, read_table, train_toxicity
 from bidslate.llm.line_dedup import dedup_lines
 from bidslate.llm.mixing import mix_documents
 from bidslate.llm.near_dedup import drop_near_duplicates
@@ -17,8 +17,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines within one edit of an earlier line. A document goes if that leaves it blank, but not if it was."""
-    return dedup_lines(docs, drop_emptied=True)
+    """Remove lines within one character of an earlier line, and long lines within one word.
+
+    A document goes if that leaves it blank, but not if it was.
+    """
+    return dedup_lines(docs, drop_emptied=True, long_line_words=LONG_LINE_WORDS)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

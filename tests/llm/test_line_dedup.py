@@ -53,6 +53,31 @@ def test_lines_go_exactly_if_an_earlier_one_is_within_the_bound(documents, max_e
     assert bag(dedup_lines(documents(texts), max_edits)) == bag(enumerate(expected))
 
 
+@pytest.mark.parametrize("max_edits", [1, 2])
+def test_long_lines_also_go_within_the_bound_in_words(spark, documents, tmp_path, max_edits):
+    # Corrupted lines, made up for the test.
+    random, lines = Random(max_edits), []
+    for size in [*range(8, 30), 61, 200] * 2:
+        words = prose(random, size).split()
+        for _ in range(6):
+            lines.append(random.choice([" ", " ", " \t"]).join(words))
+            for _ in range(random.randint(1, max_edits + 1)):
+                at = random.choice([0, len(words), *random.choices(range(len(words)), k=3)])
+                words[at : at + random.randint(0, 1)] = random.choice([[], ["other"], ["é😀" * 40]])
+    lines += [f"This page was served to you in record time as visitor {n**5} today" for n in range(150)]
+    random.shuffle(lines)
+
+    def is_repeat(line: str, earlier: str) -> bool:
+        words = line.split()
+        return is_within(line, earlier, max_edits) or len(words) >= 12 and is_within(words, earlier.split(), max_edits)
+
+    expected = ["" if any(is_repeat(line, other) for other in lines[:at]) else line for at, line in enumerate(lines)]
+    assert expected != brute_force(lines, max_edits)
+    documents(lines).write.parquet(f"{tmp_path}/documents.parquet")
+    result = jobs.deduplicated_lines(spark, str(tmp_path), max_edits=max_edits)
+    assert bag(result.select("doc_id", "text")) == bag(enumerate(expected))
+
+
 def test_candidates_are_verified_by_their_true_edit_distance(frame):
     lines = ["".join(letters) for size in range(5) for letters in product("a😀", repeat=size)]
     pairs = frame("one string, other string", product(lines, repeat=2))

@@ -23,6 +23,7 @@ def test_every_decision_takes_effect(spark, frame, tmp_path, model_file):
     toxic = {n: f"{prose(random, 100)} you grizzling snurkwit" for n in range(300, 360)}
     near_copy = texts[0].replace(" ", " other ", 1)
     texts |= toxic | {360: texts[1], 361: near_copy, 362: None, 363: "", 364: prose(random, 30_000)}
+    texts[365] = texts[2].replace(" ", " two others ", 1)
     rows = [(n, text, None, [None, "a", "b"][n % 3], None, "clash") for n, text in texts.items()]
     docs = frame(SCHEMA, [*rows, rows[5]])
     labels = frame("doc_id bigint, toxic int", [(n, int(n in toxic)) for n in range(0, 360, 2)])
@@ -35,9 +36,9 @@ def test_every_decision_takes_effect(spark, frame, tmp_path, model_file):
         outputs[name] = docs.collect()
     ids = {name: Counter(row.doc_id for row in kept) for name, kept in outputs.items()}
     assert ids["toxicity"].keys() == texts.keys() - toxic
-    assert ids["toxicity"] - ids["line_dedup"] == {360: 1}
+    assert ids["toxicity"] - ids["line_dedup"] == {360: 1, 361: 1}
     assert [row.doc_id for row in outputs["line_dedup"] if "Share" in (row.text or "")] == [0]
-    assert ids["line_dedup"] - ids["near_dedup"] == {5: 1, 361: 1, 363: 1}
+    assert ids["line_dedup"] - ids["near_dedup"] == {5: 1, 363: 1, 365: 1}
     before, after = (sum(len((row.text or "").split()) for row in outputs[name]) for name in ("near_dedup", "mixing"))
     assert abs(after - 1.5 * before) <= 2 and max(ids["mixing"].values()) == 2
     library = SentencePieceProcessor(model_file=model_file)
