@@ -5,15 +5,18 @@ from __future__ import annotations
 from itertools import count
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from bidslate.cohorts import CONFIG_KEY, DIMENSIONS
 from bidslate.operators import pricing
 from bidslate.operators.compaction import COUNTRY_KEYED_HIERARCHY
-from bidslate.operators.relational import WHOLE_PARTITION, aggregate, derive, over, quick_to_sort
+from bidslate.operators.relational import aggregate, derive, join_null_safe, over, quick_to_sort
 from bidslate.operators.skew import never_broadcast
 from bidslate.sources.warehouse import Warehouse, materialize, scratch_folder
 
 _RULE = ["date", "rule"]
+_RANGE = ["date", "range_id"]
+_MOST_NEEDED = ["rule.config_level != 0", "-round(loss_if_dropped, 12)", "rule"]
 
 
 def fit_budget(rules: DataFrame, traffic: DataFrame, actuals: DataFrame, budget: int) -> DataFrame:
@@ -38,7 +41,7 @@ def fit_budget(rules: DataFrame, traffic: DataFrame, actuals: DataFrame, budget:
             valued = scratch.store(f"pass_{number}", _values(kept, offers))
             if aggregate(valued, ["date"], "count(*) AS rules").where(f"rules > {budget}").isEmpty():
                 return materialize(valued.selectExpr("rule.*", "* EXCEPT (rule, fallbacks)"))
-            kept = _after_one_pass(valued, budget).select(*kept.columns)
+            kept = _after_one_pass(valued, budget, scratch.within(f"cut_{number}")).select(*kept.columns)
 
 
 def _values(rules: DataFrame, offers: DataFrame) -> DataFrame:
@@ -63,18 +66,29 @@ def _values(rules: DataFrame, offers: DataFrame) -> DataFrame:
     return rules.join(never_broadcast(served), _RULE, "left").fillna(0)
 
 
-def _after_one_pass(valued: DataFrame, budget: int) -> DataFrame:
-    """A rule that finer ones shadow looks worthless, so it is spared while any of those is over the budget too."""
-    most_needed = "rule.config_level = 0 DESC, round(loss_if_dropped, 12) DESC, rule"
-    ranked = derive(
-        valued,
-        place=f"row_number() {over(['date'], most_needed)}",
-        excess=f"count(*) {over(['date'], most_needed, WHOLE_PARTITION)} - {budget}",
-    )
+def _after_one_pass(valued: DataFrame, budget: int, scratch: Warehouse) -> DataFrame:
+    """A rule that finer ones shadow looks worthless, so it is spared while any of those is over the budget too.
+
+    Rules are ranked in ranges, so that no task has to hold a whole date. The ranges are stored, because Spark draws
+    their limits from a sample that two evaluations need not share.
+    """
+    dealt = valued.repartitionByRange("date", *map(F.expr, _MOST_NEEDED))
+    ranged = scratch.store("ranged", derive(dealt, range_id="spark_partition_id()"))
+    ranked = _count_along(ranged, "TRUE", so_far="place", total="rule_count")
     relied_on = ranked.where(f"place > {budget}").selectExpr("date", "explode(fallbacks) AS rule", "TRUE AS is_spared")
     marked = derive(
-        ranked.join(never_broadcast(relied_on.distinct()), _RULE, "left"),
+        ranked.drop("fallbacks").join(never_broadcast(relied_on.distinct()), _RULE, "left"),
         can_go=f"place > {budget} AND is_spared IS NULL",
     )
-    queued = derive(marked, turn=f"count_if(can_go) {over(['date'], 'place DESC')}")
-    return queued.where("NOT can_go OR turn > ceil(excess / 2)")
+    queued = _count_along(scratch.store("marked", marked), "can_go", so_far="queue_place", total="queue_size")
+    with_turn = derive(queued, turn="queue_size - queue_place + 1", excess=f"rule_count - {budget}")
+    return with_turn.where("NOT can_go OR turn > ceil(excess / 2)")
+
+
+def _count_along(ranged: DataFrame, condition: str, so_far: str, total: str) -> DataFrame:
+    """Add how many rules of the date meet `condition`, up to each rule and in all. Only the ranges' counts meet."""
+    offsets = aggregate(ranged, _RANGE, f"count_if({condition}) AS own").selectExpr(
+        *_RANGE, f"sum(own) {over(['date'], 'range_id')} - own AS {so_far}", f"sum(own) {over(['date'])} AS {total}"
+    )
+    within = f"count_if({condition}) {over(_RANGE, ', '.join(_MOST_NEEDED), 'ROWS UNBOUNDED PRECEDING')}"
+    return derive(join_null_safe(ranged, F.broadcast(offsets), _RANGE), **{so_far: f"{so_far} + {within}"})

@@ -16,7 +16,7 @@ from bidslate.plans.assignments_sql import assignment_steps
 from bidslate.plans.ingest_sql import cohort_steps, with_steps
 from bidslate.plans.statistics_sql import EXPERIMENT_SESSIONS, decoded_entries, statistics_steps
 from bidslate.settings import EXCLUDED_BIDDERS
-from bidslate.sources.warehouse import materialize
+from bidslate.sources.warehouse import Warehouse, materialize
 from tests.awkward_logs import awkward_rows, epoch_millis, write_inputs
 from tests.compare import assert_same_rows, sql_rows
 
@@ -263,6 +263,30 @@ def test_a_rule_that_site_rules_shadow_outlives_them(spark):
     assert sum(rule.revenue for rule in kept) >= 3000
 
 
+def test_a_date_is_ranked_in_ranges_and_loses_its_cheapest_rules(spark, tmp_path):
+    valued = spark.range(2000).selectExpr(
+        "IF(id < 1000, DATE '2024-10-03', NULL) AS date",
+        "struct(least(id % 1000, 5) AS config_level, id AS site) AS rule",
+        "CAST(id % 10 AS double) AS loss_if_dropped",
+        "IF(id = 1, array(struct(5L AS config_level, 990L AS site)), NULL) AS fallbacks",
+    )
+    expected = set(range(2000))
+    for first in (0, 1000):
+        cheapest = sorted(set(range(first + 1, first + 1000)) - {990}, key=lambda site: (site % 10, -site))
+        expected -= set(cheapest[: (1000 - 30) // 2])
+
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merging)
+    spark.conf.set(merging, "false")
+    try:
+        kept = budget._after_one_pass(valued, 30, Warehouse(spark, tmp_path))
+        rows = kept.selectExpr("date", "rule.site", "spark_partition_id() AS task").collect()
+    finally:
+        spark.conf.set(merging, before)
+    assert sorted(row.site for row in rows) == sorted(expected)
+    assert all(len({row.task for row in rules}) > 1 for rules in grouped(rows, "date").values())
+
+
 def test_a_large_table_is_cut_as_well_as_by_dropping_one_rule_at_a_time(spark):
     random = np.random.default_rng(1)
     countries = random.integers(30, size=3000)
