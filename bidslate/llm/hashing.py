@@ -11,7 +11,7 @@ from bidslate.llm.batches import flat_bytes
 # An odd multiplier, so that it can be divided out modulo 2^64: the golden ratio's fraction.
 BASE = 0x9E3779B97F4A7C15
 
-_IS_WORD_BYTE = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
+IS_WORD_BYTE = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -30,7 +30,7 @@ class Words:
     def __init__(self, texts: pa.Array):
         lowered = pc.utf8_lower(texts.cast(pa.string()).fill_null(""))
         data, text_offsets = flat_bytes(pc.binary_join_element_wise(lowered, "", " "))
-        edges = np.flatnonzero(np.diff(_IS_WORD_BYTE.take(data), prepend=False))
+        edges = np.flatnonzero(np.diff(IS_WORD_BYTE.take(data), prepend=False))
         self._starts, self._ends = edges[0::2], edges[1::2]
         self.offsets = np.searchsorted(self._starts, text_offsets)
         powers = np.cumprod(np.full(len(data), BASE, np.uint64))

@@ -1,7 +1,7 @@
 """Each corpus operator applied, with its production settings, to a folder of `<name>.parquet` tables.
 
 The tables are `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_id, toxic), `embeddings` (vec_id,
-embedding) and `pages` (page_id, url, html).
+embedding), `pages` (page_id, url, html), `benchmark` (item_id, text) and `conversations` (conv_id, turn, role, text).
 """
 
 from __future__ import annotations
@@ -11,7 +11,9 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bidslate.functions.literals import is_one_of
+from bidslate.functions.literals import is_one_of, literal
+from bidslate.llm.chat import ChatFormatter
+from bidslate.llm.lexical_search import Bm25, SketchIndex
 from bidslate.llm.license_templates import BASE_PHRASES, TEMPLATES
 from bidslate.llm.licenses import scan_licenses
 from bidslate.llm.line_dedup import dedup_lines
@@ -24,6 +26,7 @@ from bidslate.llm.tokenizer import Tokenizer
 from bidslate.llm.toxicity import ToxicityModel
 from bidslate.llm.vector_search import PivotIndex, quantize
 from bidslate.llm.warc import Archive
+from bidslate.llm.whitening import Whitening
 from bidslate.operators.relational import derive
 from bidslate.sources.warehouse import temporary_folder
 
@@ -124,3 +127,57 @@ def archived_pages(spark: SparkSession, data_dir: str, *, folder: str | None = N
     archive = Archive.write(read_table(spark, data_dir, "pages"), folder or temporary_folder(spark))
     digest = "IF(record_type = 'response', sha2(payload, 256), payload_digest) AS payload_digest"
     return archive.read().selectExpr("page_id", "payload_bytes", digest, "record_type", "refers_to", "record_id")
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str, *, k: int = 50, ranking: Bm25 = Bm25()) -> DataFrame:
+    """For each benchmark item, the `k` documents with the highest BM25 score: those most likely to have leaked it."""
+    items = read_table(spark, data_dir, "benchmark").selectExpr("item_id AS query_id", "text")
+    index = SketchIndex.build(read_table(spark, data_dir, "documents"), ranking)
+    return index.search(items, k).withColumnRenamed("query_id", "item_id")
+
+
+def whitened_embeddings(
+    spark: SparkSession, data_dir: str, *, components: int = 16, scale: int = 64, offset: int = 1_000_000
+) -> DataFrame:
+    """Every embedding's whitened coordinates, one per row, after rounding each entry c to floor(scale * c) + offset.
+
+    `deviation` is n^2 times the squared distance from the mean of the n distinct vectors. It is exact, and null if it
+    does not fit 64 bits. An embedding with an entry that does not fit them either counts as non-finite.
+    """
+    scaled = f"{literal(scale)} * double(entry)"
+    whole = f"transform(embedding, entry -> IF(abs({scaled}) < {2**62}D, floor({scaled}) + {literal(offset)}, NULL))"
+    vectors = read_table(spark, data_dir, "embeddings").selectExpr("vec_id", f"{whole} AS vector")
+    model = Whitening.fit(vectors, components)
+    n, sums = literal(model.count), f"CAST({literal(model.sums.tolist())} AS array<bigint>)"
+    gaps = f"zip_with(vector, {sums}, (entry, total) -> try_subtract(try_multiply({n}, entry), total))"
+    deviation = f"aggregate({gaps}, 0L, (total, gap) -> try_add(total, try_multiply(gap, gap)))"
+    rows = model.transform(derive(vectors, deviation=deviation), into="vector")
+    return rows.selectExpr("vec_id", "deviation", "posexplode(vector) AS (place, whitened)").selectExpr(
+        "vec_id",
+        "place + 1 AS component",
+        f"{n} AS n",
+        "deviation",
+        "whitened",
+        f"get(CAST({literal(model.explained.tolist())} AS array<double>), place) AS explained",
+        f"{literal(model.identity_error)} AS identity_error",
+    )
+
+
+def chat_trees(spark: SparkSession, data_dir: str, *, model_file: str | None = None) -> DataFrame:
+    """All conversations as prefix trees of tokens, with position ids, attention intervals and loss masks."""
+    return ChatFormatter(load_tokenizer(spark, model_file)).format(read_table(spark, data_dir, "conversations"))
+
+
+def chat_digests(turns: DataFrame, *, model_file: str | None = None) -> DataFrame:
+    """Format conversations, read them back, and give each one's sizes and digests to compare with its source."""
+    formatter = ChatFormatter(load_tokenizer(turns.sparkSession, model_file))
+    return formatter.read_back(formatter.format(turns)).selectExpr(
+        "conv_id",
+        "bigint(size(turns)) AS n_turns",
+        r"sha2(array_join(transform(turns, t -> concat(t.role, '\n', t.text, '\n')), ''), 256) AS turns_sha256",
+        "bigint(length(loss_text)) AS loss_chars",
+        "sha2(loss_text, 256) AS loss_sha256",
+        "bigint(length(formatted)) AS formatted_chars",
+        "n_tokens",
+        "tree_id",
+    )

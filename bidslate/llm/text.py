@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,10 @@ NOT_BLANK = r"[^\x20\x09-\x0D]"
 TEXT = "coalesce(text, '')"
 WORDS = f"regexp_extract_all({TEXT}, {literal(NOT_BLANK + '+')}, 0)"
 
+# Runs of ASCII letters, digits and characters beyond ASCII. `TERMS` has A-Z lower-cased, and no other letter.
+TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+TERMS = f"regexp_extract_all(translate({TEXT}, '{ascii_uppercase}', '{ascii_lowercase}'), {literal(TERM)}, 0)"
+
 # Documents rank by id, and those without one come last.
 LAST_RANK = 2**63 - 1
 RANK = f"coalesce(CAST(doc_id AS bigint), {LAST_RANK}L)"

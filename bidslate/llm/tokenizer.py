@@ -7,8 +7,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from bidslate.llm.batches import Batches, map_batches, slices
-from bidslate.llm.piece_model import PieceModel
-from bidslate.llm.transducer import compile_model
+from bidslate.llm.piece_model import Kind, PieceModel
+from bidslate.llm.transducer import PieceTransducer, compile_model
 from bidslate.sources.files import Files
 
 MAX_MODEL_BYTES = 64 * 2**20
@@ -19,6 +19,7 @@ class Tokenizer:
     """A SentencePiece model, read from any store that Spark can reach and broadcast to the executors.
 
     Every method returns one row per input row, repeated rows and null ids included, and ignores other columns.
+    An empty table gives an empty table.
     """
 
     def __init__(self, spark: SparkSession, model_file: str):
@@ -26,9 +27,15 @@ class Tokenizer:
         if files.size_in_bytes(model_file) > MAX_MODEL_BYTES:
             raise ValueError(f"{model_file} is too large to be a SentencePiece model")
         content = files.read_bytes(model_file)
-        self.vocabulary_size = len(PieceModel.parse(content).pieces)
+        model = PieceModel.parse(content)
+        self.vocabulary_size = len(model.pieces)
+        self.control_ids = model.ids_of(Kind.CONTROL)
         self._model = spark.sparkContext.broadcast(content)
 
+    def transducer(self) -> PieceTransducer:
+        """The compiled model, for steps of other operators that encode or decode on the executors."""
+        return compile_model(self._model.value)
+
     def encode(self, docs: DataFrame) -> DataFrame:
         """`doc_id` and `text` to `doc_id`, `token_ids`, `n_tokens` and `round_trips`.
 

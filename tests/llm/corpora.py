@@ -33,7 +33,7 @@ def physical_plan(result: DataFrame) -> str:
 def assert_starts_like_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     """The result's first columns are those of the SQL, with the same types and rows."""
     database = duckdb.connect()
-    for name in ("documents", "embeddings", "pages"):
+    for name in ("documents", "embeddings", "pages", "benchmark"):
         database.sql(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
     expected = database.sql(sql).to_arrow_table()
     leading = result.select(result.columns[: expected.num_columns])
