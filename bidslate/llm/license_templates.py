@@ -5,6 +5,7 @@ from __future__ import annotations
 from typing import NamedTuple
 
 NOTICE_SIMILARITY = 0.8
+CLAUSE_SIMILARITY = 0.75
 
 
 class Template(NamedTuple):
@@ -44,6 +45,22 @@ NAMES = (
     Template("lgpl", "Lesser General Public License"),
     Template("mit", "MIT License"),
     Template("mpl", "Mozilla Public License"),
+    Template("boost", "Boost Software License"),
+    Template("epl", "Eclipse Public License"),
+    Template("gfdl", "GNU Free Documentation License"),
+    Template("isc", "ISC License"),
+    *(
+        Template(name, f"{name}{version}")
+        for name, numbers in {"gpl": "23", "lgpl": "23", "agpl": "3"}.items()
+        for number in numbers
+        for version in (f"v{number}", f" v{number}", f"-{number}")
+    ),
+)
+
+# SPDX tags, up to the word of the identifier that names the licence's family.
+SPDX_TAGS = tuple(
+    Template(family.lower(), f"SPDX-License-Identifier: {family}")
+    for family in "AGPL Apache BSD CC0 EPL GFDL GPL ISC LGPL MIT MPL Unlicense Zlib".split()
 )
 
 # The standard opening sentences of common open licences, which people often edit a little.
@@ -68,4 +85,37 @@ NOTICES = tuple(
     }.items()
 )
 
-TEMPLATES = (*BASE_PHRASES, *NAMES, *NOTICES)
+# The standard conditions and disclaimers of those licences, which are often quoted without the opening.
+_CLAUSES = {
+    "apache": [
+        "Unless required by applicable law or agreed to in writing, software distributed under the License is "
+        'distributed on an "AS IS" BASIS',
+        "See the License for the specific language governing permissions and limitations under the License",
+    ],
+    "bsd": [
+        "Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+        "following disclaimer",
+        "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+        "following disclaimer in the documentation",
+        'This software is provided by the copyright holders and contributors "as is" and any express or implied '
+        "warranties",
+    ],
+    "gpl": [
+        "is distributed in the hope that it will be useful, but without any warranty; without even the implied "
+        "warranty of merchantability or fitness for a particular purpose",
+    ],
+    "isc": ['The software is provided "as is" and the author disclaims all warranties with regard to this software'],
+    "mit": [
+        "The above copyright notice and this permission notice shall be included in all copies or substantial "
+        "portions of the Software",
+        'The Software is provided "as is", without warranty of any kind, express or implied',
+        "In no event shall the authors or copyright holders be liable for any claim, damages or other liability",
+    ],
+    "zlib": [
+        "The origin of this software must not be misrepresented; you must not claim that you wrote the original "
+        "software",
+    ],
+}
+CLAUSES = tuple(Template(label, text, CLAUSE_SIMILARITY) for label, texts in _CLAUSES.items() for text in texts)
+
+TEMPLATES = (*BASE_PHRASES, *NAMES, *SPDX_TAGS, *NOTICES, *CLAUSES)

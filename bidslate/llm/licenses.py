@@ -32,6 +32,8 @@ MAX_TEMPLATE_WORDS = 500_000
 _DOCUMENT = ["doc_id", "text_hash"]
 _MATCH_TYPE = "struct<first_word bigint, last_word bigint, template bigint, label string, similarity double>"
 _NO_MATCHES = f"CAST(array() AS array<{_MATCH_TYPE}>)"
+_OVERLAP = "least(own.last_word, rival.last_word) - greatest(own.first_word, rival.first_word)"
+_IS_COVERED = f"2 * ({_OVERLAP}) > own.last_word - own.first_word"
 
 # An alignment costs this per edit and 1 per word of its span, so the cheapest is the shortest of the most similar.
 _EDIT = f"{2**32}L"
@@ -44,7 +46,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
     `similarity`. Words are runs of ASCII letters, digits and characters beyond ASCII, with A-Z lower-cased. An
     exact template matches at every place where its words stand together. An inexact one matches each copy once, at
     the shortest of its most similar spans. Of inexact templates that match mostly the same span, only the most
-    similar are kept.
+    similar are kept. A match is compared only with those near it, so a long text full of notices takes linear time.
 
     A null or empty text has no words and no matches. Repeated rows and null ids each get a row of their own. Other
     columns are ignored, and no rows give no rows.
@@ -55,22 +57,37 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
     gram_sizes = sorted({each["gram_size"] for each in described})
     catalogue = docs.sparkSession.createDataFrame(pa.Table.from_pylist(described))
     bands = _vote(_hits(docs, catalogue, gram_sizes))
+    spans = _verify(bands, catalogue).selectExpr(
+        *_DOCUMENT,
+        "n_words",
+        "max_edits > 0 AS is_inexact",
+        "IF(template IS NULL, row_count, 0) AS row_count",
+        f"explode_outer(IF(max_edits > 0, {_each_copy_once('spans')}, spans)) AS own",
+    )
+    reach = max(each["size"] + each["max_edits"] for each in described)
+    nearby = over(_DOCUMENT, "own.first_word", f"RANGE BETWEEN {reach} PRECEDING AND {reach} FOLLOWING")
+    ranks_higher = f"{_rank('rival')} < {_rank('own')}"
+    is_better = f"IF(rival.template = own.template, {ranks_higher}, rival.similarity > own.similarity)"
+    is_beaten = f"is_inexact AND exists(rivals, rival -> {is_better} AND {_IS_COVERED})"
     found = aggregate(
-        _verify(bands, catalogue),
+        derive(spans, rivals=f"collect_list(IF(is_inexact, own, NULL)) {nearby}"),
         [*_DOCUMENT, "n_words"],
-        "flatten(collect_list(spans) FILTER (WHERE max_edits = 0)) AS exact",
-        "flatten(collect_list(spans) FILTER (WHERE max_edits > 0)) AS inexact",
-        f"sum(row_count) FILTER (WHERE template IS NULL) DIV {len(gram_sizes)} AS copies",
+        f"sort_array(collect_set(IF({is_beaten}, NULL, own))) AS matches",
+        f"sum(row_count) DIV {len(gram_sizes)} AS copies",
     )
-    overlap = "least(own.last_word, rival.last_word) - greatest(own.first_word, rival.first_word)"
-    is_covered = f"2 * ({overlap}) > own.last_word - own.first_word"
-    rank = "-own.similarity AS distance, own.last_word - own.first_word AS length"
-    ranked = f"sort_array(transform(inexact, own -> struct({rank}, own AS span)))"
-    is_repeat = f"exists(kept, rival -> rival.template = own.template AND {is_covered})"
-    once = f"aggregate({ranked}.span, {_NO_MATCHES}, (kept, own) -> IF({is_repeat}, kept, array_append(kept, own)))"
-    best = f"filter(inexact, own -> NOT exists(inexact, rival -> rival.similarity > own.similarity AND {is_covered}))"
-    chosen = derive(derive(found, inexact=once), matches=f"sort_array(concat(exact, {best}))")
-    return chosen.selectExpr("doc_id", "n_words", "matches", "explode(sequence(1L, copies)) AS copy").drop("copy")
+    return found.selectExpr("doc_id", "n_words", "matches", "explode(sequence(1L, copies)) AS copy").drop("copy")
+
+
+def _rank(span: str) -> str:
+    """Orders spans from the most similar on, and those by length."""
+    return f"struct(-{span}.similarity AS distance, {span}.last_word - {span}.first_word AS length, {span} AS span)"
+
+
+def _each_copy_once(spans: str) -> str:
+    """A band has a span for every word at which a match can end. Keep the best, and what lies mostly outside those."""
+    ranked = f"sort_array(transform({spans}, own -> {_rank('own')})).span"
+    is_repeat = f"exists(kept, rival -> {_IS_COVERED})"
+    return f"aggregate({ranked}, {_NO_MATCHES}, (kept, own) -> IF({is_repeat}, kept, array_append(kept, own)))"
 
 
 def _describe(number: int, template: Template) -> dict[str, object]:

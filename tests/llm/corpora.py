@@ -30,6 +30,10 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def uses_python(result: DataFrame) -> bool:
+    return any(name in physical_plan(result) for name in ("Python", "InArrow", "InPandas"))
+
+
 def assert_starts_like_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     """The result's first columns are those of the SQL, with the same types and rows."""
     database = duckdb.connect()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 from operator import attrgetter
 from random import Random
 
@@ -11,7 +12,7 @@ import pytest
 from bidslate.llm import jobs, jobs_sql
 from bidslate.llm.license_templates import BASE_PHRASES, NOTICES, Template
 from bidslate.llm.licenses import scan_licenses
-from tests.llm.corpora import assert_starts_like_sql, bag, physical_plan, prose
+from tests.llm.corpora import assert_starts_like_sql, bag, physical_plan, prose, uses_python
 
 
 def split(text: str) -> list[str]:
@@ -116,7 +117,7 @@ def test_odd_rows_and_a_very_long_text(frame, documents):
     rows = [(1, None), (2, ""), (None, "cc by"), (None, "x"), (3, "cc by"), (3, "cc by"), (4, long_text)]
     docs = frame("doc_id bigint, text string, words int, template int", [(*row, 1, 2) for row in rows])
     scanned = scan_licenses(docs)
-    assert "Python" not in physical_plan(scanned) and "SortMergeJoin" not in physical_plan(scanned)
+    assert not uses_python(scanned) and "SortMergeJoin" not in physical_plan(scanned)
     assert bag(scanned.selectExpr("doc_id", "n_words", "size(matches)", "array_max(matches.first_word)")) == bag(
         [(1, 0, 0, None), (2, 0, 0, None), (None, 2, 1, 0), (None, 1, 0, None), *[(3, 2, 1, 0)] * 2]
         + [(4, 140_003, 20_001, 140_000)]
@@ -130,3 +131,28 @@ def test_the_report_matches_its_sql(spark, sample_dir):
     rows = report.collect()
     assert all(set(row.base_labels.split(",")) <= {"", *row.labels.split(",")} and 0 <= row.score <= 1 for row in rows)
     assert {"mit", "apache", "cc-by,cc-by-nc"} <= {row.labels for row in rows}
+
+
+def test_tags_short_names_and_later_paragraphs_get_labels(documents):
+    cases = {
+        "// SPDX-License-Identifier: GPL-3.0-or-later": "gpl",
+        "# SPDX-License-Identifier: BSD-3-Clause": "bsd",
+        "Licensed under GPLv3": "gpl",
+        "released as LGPL v2.1": "lgpl",
+        'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND': "mit",
+        "See the License for the specific language governing rights and limitations under the License.": "apache",
+    }
+    found = {row.doc_id: {match.label for match in row.matches} for row in scan_licenses(documents(cases)).collect()}
+    assert found == {doc_id: {label} for doc_id, label in enumerate(cases.values())}
+
+
+def test_a_text_full_of_notices_takes_linear_time(documents):
+    notice = "redistribution and use in source and binary forms is fine "
+
+    def seconds(copies: int) -> float:
+        start = time.perf_counter()
+        scanned = scan_licenses(documents([notice * copies]), [Template("bsd", notice, 0.8)])
+        assert [match.first_word for match in scanned.collect()[0].matches] == list(range(0, 10 * copies, 10))
+        return time.perf_counter() - start
+
+    assert 16 * seconds(1000) > seconds(8000)

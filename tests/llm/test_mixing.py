@@ -12,7 +12,7 @@ from bidslate.llm import jobs
 from bidslate.llm.groups import join_groups, running_totals
 from bidslate.llm.mixing import Mix, mix_documents, plan_mix, word_counts
 from bidslate.llm.tables import working_tables
-from tests.llm.corpora import bag, physical_plan, prose
+from tests.llm.corpora import bag, physical_plan, prose, uses_python
 
 
 def targets_by_hand(sizes: dict, weights: dict, mix: Mix) -> dict:
@@ -52,7 +52,7 @@ def test_every_source_gives_its_budget_whatever_the_partitioning(frame, mix):
     rows += [(None, "a", 40, 0)] * 3 + [(5, "hot", None, 0), (901, "hollow", 0, 0), (902, "B", 10**5, 0)]
     sizes = frame("doc_id bigint, source string, size bigint, taken int", rows)
     plan = plan_mix(sizes, mix)
-    assert "Python" not in physical_plan(plan) and "SinglePartition" not in physical_plan(plan)
+    assert not uses_python(plan) and "SinglePartition" not in physical_plan(plan)
     planned = plan.collect()
     assert len(planned) == len(rows)
     assert_meets_budgets(planned, mix)
