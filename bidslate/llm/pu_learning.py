@@ -7,14 +7,19 @@ memorises its positives drives this estimate below zero, which no real risk can
 
 from __future__ import annotations
 
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 
-STEPS = 400
 WEIGHT_STEP = 0.3
 BIAS_STEP = 0.1
 
+# Steps are halved whenever an epoch fails to lower the risk by this share of the prior, and end at this pace.
+EPOCH_STEPS = 50
+MIN_GAIN = 0.005
+FINAL_PACE = 1 / 8
+
 # Each step hides this share of the features, so that an example is still caught when it has only a few of them.
 DROPOUT = 0.4
 
@@ -41,27 +46,45 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins))
 
 
+def non_negative_risk(
+    positives: Examples, unlabelled: Examples, prior: float, parameters: np.ndarray
+) -> tuple[float, np.ndarray]:
+    """The risk of the weights and the final bias in `parameters`, and the slope to descend.
+
+    That is the risk's gradient, unless the negatives' estimated risk is below zero: then descending raises it again.
+    """
+    positive_score, positive_slope = _mean_score(positives, parameters)
+    unlabelled_score, unlabelled_slope = _mean_score(unlabelled, parameters)
+    negative_risk = unlabelled_score - prior * positive_score
+    negative_slope = unlabelled_slope - prior * positive_slope
+    slope = negative_slope - prior * positive_slope if negative_risk >= 0 else -negative_slope
+    return prior * (1 - positive_score) + max(negative_risk, 0), slope
+
+
 def fit(positives: Examples, unlabelled: Examples, prior: float, width: int) -> tuple[np.ndarray, float]:
     """The weights and bias that minimise the risk under the sigmoid loss, by gradient descent with momentum.
 
     Weights stay at zero or above, so that padding a text with harmless words cannot lower its score. They share one
     step size: scaled one by one, a feature seen by chance in three positives would grow as fast as a real one.
+    Descent goes on for as long as the risk falls, and it must end because the risk cannot fall below zero.
     """
     random = np.random.default_rng(0)
     parameters = np.append(np.zeros(width), np.log(prior / (1 - prior)))
     penalty = np.append(np.full(width, SPARSITY * prior / positives.count), 0)
     momentum, energy = np.zeros_like(parameters), np.zeros_like(parameters)
-    for step in range(1, STEPS + 1):
-        positive_score, positive_slope = _mean_score(positives.thinned(random), parameters)
-        unlabelled_score, unlabelled_slope = _mean_score(unlabelled.thinned(random), parameters)
-        negative_risk = unlabelled_score - prior * positive_score
-        negative_slope = unlabelled_slope - prior * positive_slope
-        gradient = penalty + (negative_slope - prior * positive_slope if negative_risk >= 0 else -negative_slope)
-        momentum, energy = 0.9 * momentum + 0.1 * gradient, 0.99 * energy + 0.01 * gradient**2
-        direction, scale = momentum / (1 - 0.9**step), np.sqrt(energy / (1 - 0.99**step)) + 1e-12
+    pace, lowest, risks = 1.0, np.inf, []
+    for step in count(1):
+        risk, slope = non_negative_risk(positives.thinned(random), unlabelled.thinned(random), prior, parameters)
+        risks.append(risk + penalty @ parameters)
+        momentum, energy = 0.9 * momentum + 0.1 * (slope + penalty), 0.99 * energy + 0.01 * (slope + penalty) ** 2
+        direction, scale = pace * momentum / (1 - 0.9**step), np.sqrt(energy / (1 - 0.99**step)) + 1e-12
         parameters[:-1] = np.maximum(parameters[:-1] - WEIGHT_STEP * direction[:-1] / scale[:-1].max(initial=1e-12), 0)
         parameters[-1] -= BIAS_STEP * direction[-1] / scale[-1]
-    return parameters[:-1], float(parameters[-1])
+        if len(risks) == EPOCH_STEPS:
+            pace /= 1 if np.mean(risks) < lowest - MIN_GAIN * prior else 2
+            lowest, risks = min(lowest, np.mean(risks)), []
+        if pace < FINAL_PACE:
+            return parameters[:-1], float(parameters[-1])
 
 
 def _mean_score(examples: Examples, parameters: np.ndarray) -> tuple[float, np.ndarray]:

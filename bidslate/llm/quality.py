@@ -34,7 +34,7 @@ PRIOR_ACCURACY_ON_BAD = 0.5
 PRIOR_DOCUMENTS = 4.0
 
 TOLERANCE = 1e-7
-MAX_ITERATIONS = 5_000
+MAX_ITERATIONS = 1_000_000
 
 # The commonest function words of English, German, French and Spanish.
 STOP_WORDS = (
@@ -163,7 +163,10 @@ def measure_texts(docs: DataFrame) -> DataFrame:
 
 
 def fit_label_model(patterns: Mapping[tuple[int, ...], int], rule_count: int) -> LabelModel:
-    """Run expectation-maximisation on the number of documents per pattern of votes, until nothing moves."""
+    """Run expectation-maximisation on the number of documents per pattern of votes, until nothing moves.
+
+    A model that has not settled is never returned: after `MAX_ITERATIONS` the fit fails instead.
+    """
     counted = sorted(patterns.items())
     model = _maximise([], rule_count)
     for _ in range(MAX_ITERATIONS):
@@ -174,8 +177,8 @@ def fit_label_model(patterns: Mapping[tuple[int, ...], int], rule_count: int) ->
             expected.append((votes, count * good, count * (1 - good)))
         previous, model = model, _maximise(expected, rule_count)
         if math.dist(_parameters(previous), _parameters(model)) < TOLERANCE:
-            break
-    return model
+            return model
+    raise ArithmeticError(f"the rules' accuracies did not settle in {MAX_ITERATIONS} iterations")
 
 
 def _maximise(expected: Sequence[tuple[tuple[int, ...], float, float]], rule_count: int) -> LabelModel:

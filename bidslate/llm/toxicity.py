@@ -39,11 +39,10 @@ _CLEAN_TEXT = f"make_valid_utf8({TEXT})"
 
 @dataclass(frozen=True)
 class TrainingBounds:
-    """The most rows that training samples, by a hash of their id, and the most features that it collects for them."""
+    """The most rows that training samples, by a hash of their id. Every feature that tells them apart is used."""
 
     positives: int = 10_000
     unlabelled: int = 50_000
-    features: int = 4096
 
 
 @dataclass(frozen=True)
@@ -51,7 +50,8 @@ class ToxicityModel:
     """A weight for each hashed feature. A text scores as its worst passage, so length neither hides nor adds up.
 
     Passages have `PASSAGE_WORDS` words, overlap by half and cover the whole text. A null or empty text has no
-    features and gets the lowest score. Every row is scored by its text alone, whatever its other columns hold.
+    features and gets the lowest score. Every row is scored by its text alone, whatever its other columns hold, so
+    repeated rows score the same. An empty table gives an empty table.
     """
 
     features: np.ndarray
@@ -74,7 +74,7 @@ class ToxicityModel:
             sizes = tuple(sample.selectExpr("count_if(is_positive)", "count_if(is_unlabelled)").first())
             if 0 in sizes or prior in (0, 1):
                 return cls(np.zeros(0, np.int64), np.zeros(0), np.inf if all(sizes) and prior else -np.inf)
-            features = _telling_features(sample, *sizes, prior, bounds.features)
+            features = _telling_features(sample, *sizes, prior)
             present = F.arrow_udf(lambda texts: _feature_lists(texts, features), "array<int>")
             rows = sample.withColumn("present", present("text")).drop("text").toArrow().sort_by("doc_id")
         positives, unlabelled = (_examples(rows["present"].filter(rows[role])) for role in _ROLES)
@@ -120,7 +120,8 @@ def _sample(docs: DataFrame, toxic: DataFrame, bounds: TrainingBounds) -> DataFr
     return aggregate(texts, ["doc_id"], f"min({_CLEAN_TEXT}) AS text", *roles)
 
 
-def _telling_features(sample: DataFrame, positives: int, unlabelled: int, prior: float, count: int) -> np.ndarray:
+def _telling_features(sample: DataFrame, positives: int, unlabelled: int, prior: float) -> np.ndarray:
+    """Each occurs in at least two of the sampled positives, so that sample bounds their number."""
     partial = map_batches(sample, _count_features, "feature bigint, p bigint, u bigint")
     counts = aggregate(partial, ["feature"], "sum(p) AS p", "sum(u) AS u")
     rate = f"((p + u) / {positives + unlabelled})"
@@ -128,7 +129,7 @@ def _telling_features(sample: DataFrame, positives: int, unlabelled: int, prior:
     precision = literal(max(MIN_PRECISION, float(prior)))
     precise = counts.where(f"{literal(float(prior))} * p / {positives} > {precision} * u / {unlabelled}")
     best = derive(precise, evidence=evidence).where(f"p > 1 AND evidence >= {MIN_EVIDENCE}")
-    return np.array([row.feature for row in best.orderBy(F.desc("evidence"), "feature").take(count)], np.int64)
+    return np.sort(best.select("feature").toArrow()["feature"].to_numpy())
 
 
 def _count_features(batches: Batches) -> Batches:

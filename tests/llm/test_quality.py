@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter
+from itertools import product
 from random import Random
 
 import pytest
 
-from bidslate.llm import jobs, jobs_sql
-from bidslate.llm.quality import ABSTAIN, BAD, GOOD, fit_label_model, measure_texts, score_quality
-from tests.llm.corpora import assert_starts_like_sql, bag, physical_plan, words
+from bidslate.llm import jobs, jobs_sql, quality
+from bidslate.llm.quality import ABSTAIN, BAD, GOOD, LabelModel, fit_label_model, measure_texts, score_quality
+from tests.llm.corpora import assert_starts_like_sql, bag, physical_plan, uses_python, words
 
 
 def test_accuracies_are_recovered_without_labels():
@@ -24,6 +26,25 @@ def test_accuracies_are_recovered_without_labels():
     assert model.accuracy_on_good + model.accuracy_on_bad == pytest.approx(on_good + on_bad, abs=0.03)
 
 
+def test_the_posterior_is_that_of_bayes_rule(frame):
+    model = LabelModel(0.7, (0.95, 0.8, 0.6), (0.5, 0.9, 0.65))
+
+    def likelihood(votes: list[int], truth: int, accuracies: tuple[float, ...]) -> float:
+        return math.prod(each if vote == truth else 1 - each for vote, each in zip(votes, accuracies) if vote)
+
+    patterns = frame("votes array<int>", zip(product((GOOD, ABSTAIN, BAD), repeat=3)))
+    for votes, posterior in patterns.selectExpr("votes", model.posterior("votes")).collect():
+        good = model.good_share * likelihood(votes, GOOD, model.accuracy_on_good)
+        bad = (1 - model.good_share) * likelihood(votes, BAD, model.accuracy_on_bad)
+        assert posterior == pytest.approx(good / (good + bad))
+
+
+def test_a_fit_that_has_not_settled_is_refused(monkeypatch):
+    monkeypatch.setattr(quality, "MAX_ITERATIONS", 2)
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        fit_label_model({(GOOD, GOOD): 50, (GOOD, BAD): 30, (BAD, BAD): 20}, 2)
+
+
 def test_one_objection_does_not_sink_a_document_but_several_do(documents):
     random = Random(2)
 
@@ -49,7 +70,7 @@ def test_odd_rows_and_a_very_long_text(frame, documents):
     }
     rows = [(doc_id, text, 1, True) for doc_id in (None, 1, 1) for text in texts]
     docs = frame("doc_id bigint, text string, words int, kept boolean", rows)
-    assert not {"Python", "Exchange"} & set(physical_plan(measure_texts(docs)).split())
+    assert not uses_python(measure_texts(docs)) and "Exchange" not in physical_plan(measure_texts(docs))
     assert bag(score_quality(docs).drop("quality", "votes")) == bag((row[0], *texts[row[1]], False) for row in rows)
     assert score_quality(documents([])).isEmpty()
 

@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from bidslate.llm import jobs
+from bidslate.llm import jobs, pu_learning, toxicity
+from bidslate.llm.pu_learning import Examples, non_negative_risk
 from bidslate.llm.toxicity import ToxicityModel, TrainingBounds
 from tests.llm.corpora import bag, prose
 
@@ -29,6 +30,52 @@ def model(documents, frame) -> ToxicityModel:
     return ToxicityModel.train(docs, confirmed, 0.2, TrainingBounds(positives=80, unlabelled=1500))
 
 
+def examples(matrix: np.ndarray) -> Examples:
+    return Examples(len(matrix), *np.nonzero(matrix))
+
+
+@pytest.mark.parametrize(("weight", "has_memorised"), [(0.1, False), (1.5, True)])
+def test_the_risk_and_its_slope_equal_their_definitions(weight, has_memorised):
+    random, prior = np.random.default_rng(1), 0.4
+    positives, unlabelled = random.random((30, 6)) < 0.8, random.random((80, 6)) < 0.15
+    parameters = np.append(weight + random.random(6) / 10, -4)
+
+    def loss(matrix: np.ndarray, label: int, at: np.ndarray) -> float:
+        return np.mean(1 / (1 + np.exp(label * (matrix @ at[:-1] + at[-1]))))
+
+    def on_negatives(at: np.ndarray) -> float:
+        return loss(unlabelled, -1, at) - prior * loss(positives, -1, at)
+
+    def descended(at: np.ndarray) -> float:
+        return -on_negatives(at) if has_memorised else prior * loss(positives, 1, at) + on_negatives(at)
+
+    risk, slope = non_negative_risk(examples(positives), examples(unlabelled), prior, parameters)
+    assert (on_negatives(parameters) < 0) == has_memorised
+    assert risk == pytest.approx(prior * loss(positives, 1, parameters) + max(on_negatives(parameters), 0))
+    differences = [(descended(parameters + step) - descended(parameters - step)) / 2e-6 for step in 1e-6 * np.eye(7)]
+    assert slope == pytest.approx(differences, abs=1e-8)
+
+
+def test_smaller_steps_are_made_up_for_by_more_of_them(monkeypatch):
+    unlabelled, counts = np.arange(500)[:, None] % 20 == np.arange(4), []
+    risk = pu_learning.non_negative_risk
+    monkeypatch.setattr(pu_learning, "non_negative_risk", lambda *given: counts[-1].append(1) or risk(*given))
+    for step in (0.3, 0.01):
+        counts.append([])
+        monkeypatch.setattr(pu_learning, "WEIGHT_STEP", step)
+        monkeypatch.setattr(pu_learning, "BIAS_STEP", step / 3)
+        weights, bias = pu_learning.fit(examples(np.tile(np.eye(4), (100, 1))), examples(unlabelled), 0.2, 4)
+        assert bias < 0 < weights.min() + bias
+    assert len(counts[0]) < len(counts[1])
+
+
+def test_every_telling_feature_is_kept(frame):
+    many = " ".join(f"w{number:07}" for number in range(5000))
+    rows = [(many, True, False)] * 10 + [("plain", False, True)] * 50
+    sample = frame("text string, is_positive boolean, is_unlabelled boolean", rows)
+    assert len(toxicity._telling_features(sample, 10, 50, 0.2)) > 5000
+
+
 def test_unseen_texts_and_unseen_endings_are_told_apart(model, documents):
     random = Random(2)
     texts = [rude(random, "uy") if n < 100 else prose(random, 50) for n in range(400)]
