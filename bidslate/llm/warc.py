@@ -34,6 +34,9 @@ from bidslate.sources.files import Files
 BUNDLE_RECORDS = 100_000
 FRAMES_PER_READ = 16
 
+# Hadoop's names for the stores that pyarrow knows by another scheme.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
 _RECORDS = pa.schema(
     {
         "record_id": pa.string(),
@@ -81,14 +84,17 @@ class Archive:
     def write(
         cls, pages: DataFrame, folder: str, captured_at: datetime | None = None, layout: Layout = Layout()
     ) -> Archive:
-        """Write a record for every row's `page_id`, `url` and `html`. An existing archive is refused.
+        """Write a record for every row's `page_id`, `url` and `html`.
 
+        A store that pyarrow cannot open is refused before any page is read, and an existing archive is refused too.
         Of pages with equal payloads of at least `min_revisit_bytes`, the smallest `page_id` is the response and the
         others revisit it. Null html is an empty payload, a null or empty url is `about:blank`, and a null id ranks
         last. Rows that tie on the smallest id are all responses, and repeated rows are repeated records with the
         same record id. Other columns are ignored, and no rows give an archive without bundles.
         """
         date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+        uri = _bundles_uri(pages.sparkSession, folder)
+        FileSystem.from_uri(uri)
         with working_tables(pages.sparkSession) as store:
             described = _describe(pages)
             long_enough = described.where(f"payload_bytes >= {layout.min_revisit_bytes}")
@@ -96,7 +102,7 @@ class Archive:
             copies = aggregate(long_enough, ["payload_digest"], first, "count(*) AS members").where("members > 1")
             records = _with_revisits(join_groups(described, store(copies), "payload_digest", "record_id", "left"))
             in_order = records.select(*Record._fields).sortWithinPartitions("page_id", "record_id")
-            step = partial(_write_bundles, uri=_bundles_uri(pages.sparkSession, folder), date=date, layout=layout)
+            step = partial(_write_bundles, uri=uri, date=date, layout=layout)
             index = map_batches(in_order, step, from_arrow_schema(_INDEX))
             index.write.parquet(f"{folder}/index")
         return cls(pages.sparkSession, folder)
@@ -182,9 +188,15 @@ def _read_frames(batches: Batches, uri: str) -> Batches:
                 yield _batch([Record.parse(frame[at : at + length]) for _, _, at, length in in_frame], _RECORDS)
 
 
+def arrow_uri(location: str) -> str:
+    """A qualified Hadoop path as pyarrow spells it."""
+    scheme, _, rest = location.partition(":")
+    return f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe=':/@')}"
+
+
 def _bundles_uri(spark: SparkSession, folder: str) -> str:
     """Without the scheme of the cluster's default store, pyarrow would write to each executor's own disk."""
-    return quote(Files(spark, folder).qualified(f"{folder}/bundles"), safe=":/@")
+    return arrow_uri(Files(spark, folder).qualified(f"{folder}/bundles"))
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:

@@ -12,7 +12,8 @@ import zstandard
 
 from bidslate.llm import jobs, jobs_sql
 from bidslate.llm.seekable import BundleReader, BundleWriter
-from bidslate.llm.warc import Archive, Layout
+from bidslate.llm.warc import Archive, Layout, arrow_uri
+from bidslate.sources.files import Files
 from tests.llm.corpora import assert_starts_like_sql, bag, prose
 
 SCHEMA = "page_id bigint, url string, html string, payload int"
@@ -81,3 +82,11 @@ def test_odd_pages(frame, tmp_path):
 
 def test_the_job_matches_its_sql(spark, sample_dir):
     assert_starts_like_sql(jobs.archived_pages(spark, sample_dir), sample_dir, jobs_sql.PAGE_RECORDS)
+
+
+def test_hadoop_schemes_are_translated_and_unknown_stores_refused_up_front(spark, tmp_path, monkeypatch):
+    assert arrow_uri("s3a://bucket/a b") == "s3://bucket/a%20b" and arrow_uri("hdfs://n:8020/a") == "hdfs://n:8020/a"
+    monkeypatch.setattr(Files, "qualified", lambda self, location: f"elsewhere://{location}")
+    unreadable = spark.range(1).selectExpr("id AS page_id", "'' AS url", "string(raise_error('read')) AS html")
+    with pytest.raises(ValueError, match="Unrecognized filesystem"):
+        Archive.write(unreadable, str(tmp_path))
