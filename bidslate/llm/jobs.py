@@ -61,10 +61,15 @@ def encode_documents(spark: SparkSession, data_dir: str, *, model_file: str | No
     return load_tokenizer(spark, model_file).encode(read_table(spark, data_dir, "documents"))
 
 
-def deduplicated_lines(spark: SparkSession, data_dir: str, *, max_edits: int = 1) -> DataFrame:
-    """Every document without the lines that an earlier line equals or nearly equals, long ones also by words."""
+def deduplicated_lines(
+    spark: SparkSession, data_dir: str, *, max_edits: int = 1, long_line_words: int | None = LONG_LINE_WORDS
+) -> DataFrame:
+    """Every document without the lines that are within `max_edits` characters of an earlier line.
+
+    Lines of at least `long_line_words` words also go if they are within that many words of one.
+    """
     docs = read_table(spark, data_dir, "documents")
-    return dedup_lines(docs, max_edits, count_as="n_removed_lines", long_line_words=LONG_LINE_WORDS)
+    return dedup_lines(docs, max_edits, count_as="n_removed_lines", long_line_words=long_line_words)
 
 
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
