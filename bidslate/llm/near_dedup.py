@@ -1,12 +1,13 @@
 """Grouping near copies by weighted MinHash: consistent weighted samples of TF-IDF shingles, banded, then verified.
 
-Texts with the same key in a band share a bucket. A class is a connected component of the pairs that share a bucket
-and whose exact weighted Jaccard similarity reaches the threshold. Those pairs are never listed:
+Texts with the same key in a band share a bucket. Only pairs whose exact weighted Jaccard similarity reaches the
+threshold are linked, and every such pair that shares a bucket ends up in one class. The pairs are never listed:
 
 1. Exact copies become one text, which also counts once towards the document frequencies.
 2. Each text is compared with the anchor of each of its buckets, the member with the least weight of its own. For
    a group of near copies of any size this usually connects everything, at one comparison per member.
-3. Members that are then still outside their bucket's largest class are compared with the rest of it.
+3. The members of buckets that then still hold several classes are regrouped by their rarest shingles, one of which
+   any near pair must share. Pages that have only a template in common part here, and the others are compared.
 
 Comparisons run in tiles of bounded size, and a tile reports only the links that join two of its classes.
 """
@@ -24,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from bidslate.functions.literals import literal
-from bidslate.llm.batches import Batches, map_batches, python_values
+from bidslate.llm.batches import Batches, map_batches, python_values, slices
 from bidslate.llm.components import connected_components
 from bidslate.llm.groups import join_groups
 from bidslate.llm.shingle_vectors import ROUNDING, Similarity, shingle_vectors
@@ -39,6 +40,7 @@ TILE_BYTES = 2**19
 ANCHOR_SPLIT = 8
 
 _FINGERPRINT = f"unhex(md5({TEXT})) AS fingerprint"
+_PREFIXES = "node bigint, label bigint, size int, shingle bigint, oddness double"
 
 
 class _Seat(NamedTuple):
@@ -80,6 +82,26 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return rows.join(never_broadcast(keepers), keepers.columns).dropDuplicates(keepers.columns).select("doc.*")
 
 
+def drop_former_copies(docs: DataFrame, originals: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The rows, with all their columns, but for those that were near copies of another before lines were removed.
+
+    Line dedup strips a near copy of its unchanged lines, and what is left no longer resembles the text it was copied
+    from. So classes are found here on the `text` that `originals` has for each `doc_id`. Only documents that are still
+    there take part, and the smallest id of each class stays.
+
+    An original counts only if it holds every line of the document. Rows without one, rows without an id and rows
+    with a null text all stay, and rows that share an id stay or go together. No rows give no rows.
+    """
+    lines = "transform(split(text, '\\n'), line -> xxhash64(line))"
+    remains = aggregate(docs.where("text IS NOT NULL"), ["doc_id"], f"min({lines}) AS lines")
+    paired = originals.select("doc_id", "text").join(never_broadcast(remains), "doc_id")
+    with working_tables(docs.sparkSession) as store:
+        whole = store(paired.where(f"size(array_except(lines, {lines})) = 0").drop("lines"))
+        copies = keep(near_duplicate_classes(whole, similarity).where("doc_id <> class_id").select("doc_id"))
+    rows = docs.selectExpr("struct(*) AS doc", "doc_id")
+    return rows.join(never_broadcast(copies), "doc_id", "left_anti").select("doc.*")
+
+
 def _text_classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Per distinct text's `fingerprint`: its number of rows as `members`, and its class's `keeper` and `class_size`."""
     with working_tables(docs.sparkSession) as store:
@@ -109,7 +131,12 @@ def _roots(vectors: DataFrame, similarity: Similarity, store: Store) -> DataFram
     hopeful = joined.where(f"oddness + anchor.oddness <= {literal(similarity.max_oddness)}")
     members = store(hopeful.selectExpr("bucket", "node", "size", "anchor.node AS anchor", "bucket_size"))
     roots = connected_components(store(_links(_anchor_seats(members), vectors, similarity)), store)
-    seats = _outsider_seats(_labelled(members, roots), store)
+    labelled = _labelled(members, roots)
+    mixed = store(_mixed_groups(labelled, "bucket"))
+    if mixed.isEmpty():
+        return roots
+    unsettled = join_groups(labelled, mixed, "bucket", "node").select("node", "label").dropDuplicates(["node"])
+    seats = _outsider_seats(_regroup(unsettled.join(never_broadcast(vectors), "node"), similarity, store), store)
     more_links = store(_links(seats, vectors, similarity))
     return roots if more_links.isEmpty() else connected_components(more_links.union(roots), store)
 
@@ -127,15 +154,53 @@ def _anchor_seats(members: DataFrame) -> DataFrame:
     return derive(tiled.selectExpr("tile", both).distinct(), label="node")
 
 
+def _mixed_groups(rows: DataFrame, key: str, *measures: str) -> DataFrame:
+    groups = aggregate(rows, [key], "count(*) AS members", "min(label) < max(label) AS is_mixed", *measures)
+    return groups.where("is_mixed").drop("is_mixed")
+
+
+def _regroup(vectors: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
+    """New buckets by an exact prefix filter. Every near pair meets in one where at least one of them `is_early`.
+
+    A text's oddness at a shingle is the weight of its rarer ones as a multiple of the rest. Two texts have nothing in
+    common before their rarest shared shingle, so for a near pair the two values there add up to `max_oddness` at most,
+    and one is within half of that. Shingles with the same first early text make one bucket, so that texts which share
+    many are not seated for each.
+    """
+    prefixes = store(map_batches(vectors, lambda batches: _prefixes(batches, similarity.max_oddness), _PREFIXES))
+    is_early = f"oddness <= {literal(similarity.max_oddness / 2)}"
+    first_early = f"min(node) FILTER (WHERE {is_early}) AS bucket"
+    shingles = _mixed_groups(prefixes, "shingle", first_early, "min(oddness) AS least")
+    joined = join_groups(prefixes, store(shingles.where("bucket IS NOT NULL")), "shingle", "node")
+    hopeful = joined.where(f"oddness + least <= {literal(similarity.max_oddness)}")
+    return store(aggregate(hopeful, ["bucket", "node", "label", "size"], f"any({is_early}) AS is_early"))
+
+
+def _prefixes(batches: Batches, max_oddness: float) -> Batches:
+    for batch in slices(batches, "shingles"):
+        shingles, oddness = [], []
+        for total, packed, weights in zip(*map(python_values, batch.select(["weight", "shingles", "weights"]))):
+            values = total / np.cumsum(np.frombuffer(weights, np.float32)[::-1], dtype=float)[::-1] - 1
+            oddness.append(values[values <= max_oddness])
+            shingles.append(np.frombuffer(packed, np.int64)[: len(oddness[-1])])
+        texts = batch.select(["node", "label", "size"]).take(np.repeat(np.arange(len(batch)), list(map(len, oddness))))
+        columns = [*texts.columns, np.concatenate(shingles), np.concatenate(oddness)]
+        yield pa.record_batch(columns, [*texts.column_names, "shingle", "oddness"])
+
+
 def _outsider_seats(members: DataFrame, store: Store) -> DataFrame:
-    """In buckets that hold several classes, each block of outsiders meets each block of members."""
+    """In buckets that hold several classes, each block of probes meets each block of members.
+
+    A missing link has an early end, and an end outside the bucket's largest class. The smaller kind is the probes.
+    """
+    sizes = "sum(size) AS size", "sum(IF(is_early, size, 0)) AS early_size"
     buckets = aggregate(
-        aggregate(members, ["bucket", "label"], "count(*) AS members", "sum(size) AS size"),
+        aggregate(members, ["bucket", "label"], "count(*) AS members", *sizes),
         ["bucket"],
-        "max(struct(size, label)).label AS home",
+        "IF(sum(size) - max(size) <= sum(early_size), max(struct(size, label)).label, NULL) AS home",
         "sum(members) AS members",
         f"ceil(sum(size) / {TILE_BYTES}) AS blocks",
-        f"ceil((sum(size) - max(size)) / {TILE_BYTES}) AS probe_blocks",
+        f"ceil(least(sum(size) - max(size), sum(early_size)) / {TILE_BYTES}) AS probe_blocks",
     )
     mixed = store(buckets.where("probe_blocks > 0"))
     as_target = (
@@ -146,7 +211,7 @@ def _outsider_seats(members: DataFrame, store: Store) -> DataFrame:
         "transform(sequence(0L, blocks - 1),"
         " side -> struct(xxhash64(bucket, pmod(xxhash64(node), probe_blocks), side) AS tile, TRUE AS is_probe))"
     )
-    seats = f"inline(concat({as_target}, IF(label <> home, {as_probe}, array())))"
+    seats = f"inline(concat({as_target}, IF(coalesce(label <> home, is_early), {as_probe}, array())))"
     return join_groups(members, mixed, "bucket", "node").selectExpr("node", "label", seats)
 
 

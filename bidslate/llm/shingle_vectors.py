@@ -68,9 +68,9 @@ class Similarity:
 def shingle_vectors(texts: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
     """For a stored table of distinct `text`s, their `text_bytes` and a `node` number that counts up within each file.
 
-    Returns per `node` the total `weight`, the `shingles` that another text has too with their `weights`, both packed,
-    the band keys as `buckets`, and `oddness`: the weight that no other text has, as a multiple of the rest. A text
-    that is too odd to reach the threshold with any other is left out.
+    Returns per `node` the total `weight`, the `shingles` that another text has too with their `weights`, both packed
+    from the rarest on, the band keys as `buckets`, and `oddness`: the weight that no other text has, as a multiple of
+    the rest. A text that is too odd to reach the threshold with any other is left out.
     """
     count, size = texts.selectExpr("count(*)", "coalesce(sum(text_bytes + 64), 1)").first()
     chunked = texts.selectExpr(f"node DIV {count * CHUNK_BYTES // size + 1} AS chunk", "node", "text")
@@ -104,8 +104,8 @@ def _answer_chunks(partial: pa.Table) -> pa.Table:
 
 def _weigh_chunk(texts: pa.Table, answers: pa.Table, similarity: Similarity, text_count: int) -> pa.Table:
     answered, counts, _ = _unpacked(answers)
-    shared, first = np.unique(answered, return_index=True)
-    lookup, frequencies = pd.Index(shared), np.append(counts[first].astype(float), 1)
+    distinct, first = np.unique(answered, return_index=True)
+    lookup, frequencies = pd.Index(distinct), np.append(counts[first].astype(float), 1)
     vectors = []
     for part in slices(texts.to_batches(), "text"):
         shingles = Shingles.of(part["text"], similarity.shingle_words)
@@ -114,14 +114,15 @@ def _weigh_chunk(texts: pa.Table, answers: pa.Table, similarity: Similarity, tex
         totals, common = shingles.sums(weights), shingles.sums(weights * (frequency > 1))
         for row in np.flatnonzero((common > 0) & (totals - common <= similarity.max_oddness * common)):
             span = slice(shingles.offsets[row], shingles.offsets[row + 1])
-            hashes, is_shared = shingles.hashes[span], frequency[span] > 1
+            hashes, by_rarity = shingles.hashes[span], np.argsort(frequency[span], kind="stable")
+            shared = by_rarity[frequency[span][by_rarity] > 1]
             vectors.append(
                 {
                     "node": part["node"][row].as_py(),
                     "weight": totals[row],
                     "oddness": totals[row] / common[row] - 1,
-                    "shingles": hashes[is_shared].tobytes(),
-                    "weights": weights[span][is_shared].tobytes(),
+                    "shingles": hashes[shared].tobytes(),
+                    "weights": weights[span][shared].tobytes(),
                     "buckets": band_keys(hashes, weights[span], similarity.bands, similarity.rows),
                 }
             )

@@ -14,7 +14,7 @@ import pytest
 from bidslate.llm import components, jobs, near_dedup, shingle_vectors
 from bidslate.llm.components import connected_components
 from bidslate.llm.hashing import scramble
-from bidslate.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
+from bidslate.llm.near_dedup import drop_former_copies, drop_near_duplicates, near_duplicate_classes
 from bidslate.llm.tables import working_tables
 from bidslate.llm.weighted_minhash import consistent_samples
 from tests.llm.corpora import bag, prose, words
@@ -85,6 +85,32 @@ def test_chains_hot_groups_and_shared_passages_over_many_chunks_and_tiles(docume
     assert bag(near_duplicate_classes(documents(joined))) == bag(brute_force(dict(enumerate(joined))))
 
 
+@pytest.mark.parametrize("stub_words", [0, 220])
+def test_pages_of_one_template_are_not_compared_with_each_other(documents, monkeypatch, stub_words):
+    """Each page has one near copy. A stub has only template words, so it could be near any page."""
+    monkeypatch.setattr(near_dedup, "TILE_BYTES", 30_000)
+    seats, link = [], near_dedup._links
+    monkeypatch.setattr(near_dedup, "_links", lambda rows, *rest: seats.append(rows.count()) or link(rows, *rest))
+    random = Random(4)
+    template = prose(random, 300)
+    pages = [f"{template} {prose(random, 17)}" for _ in range(150)]
+    texts = [*pages, *(f"{page} again" for page in pages), " ".join(template.split()[:stub_words])]
+    assert bag(near_duplicate_classes(documents(texts))) == bag(brute_force(dict(enumerate(texts))))
+    with_anchors, with_others = seats
+    assert with_anchors < 32 * len(texts) and with_others < 2 * len(texts)
+
+
+def test_the_remains_of_a_near_copy_go_but_not_those_of_other_texts(frame):
+    random = Random(5)
+    shared, other, gone = (prose(random, 200) for _ in range(3))
+    originals = [(1, shared), (2, f"{shared}\nan edit"), (2, None), (3, f"{shared}\n{other}"), (4, shared)]
+    originals += [(None, shared), (0, gone), (5, f"{gone}\nleft"), (6, shared)]
+    rows = [(1, shared), (3, other), (4, "not from that original"), (None, shared), (5, "left"), (6, None), (7, "")]
+    docs = frame("doc_id bigint, text string, lines int", [(*row, 9) for row in [*rows, *[(2, "an edit")] * 2]])
+    kept = drop_former_copies(docs, frame("doc_id bigint, text string", originals))
+    assert bag(kept) == bag((*row, 9) for row in rows)
+
+
 def test_a_link_between_two_outsiders_of_a_bucket_is_found(frame, spark):
     def vector(node: int, shingles: range) -> tuple:
         packed = np.array(shingles, np.uint64).tobytes(), np.ones(len(shingles), np.float32).tobytes()

@@ -58,3 +58,16 @@ def test_empty_tables_stay_empty(spark, frame, tmp_path):
     frame(SCHEMA, []).write.parquet(f"{tmp_path}/documents.parquet")
     frame("doc_id bigint, toxic int", []).write.parquet(f"{tmp_path}/labels.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_copies_with_several_edits_in_a_few_lines_do_not_reach_the_token_ids(spark, frame, tmp_path):
+    random = Random(2)
+    originals = [[prose(random, 20) for _ in range(30)] for _ in range(40)]
+    copies = [
+        [prose(random, 3) + line[25:] if at % 12 == 0 else line for at, line in enumerate(lines)]
+        for lines in originals[:10]
+    ]
+    rows = [(n, "\n".join(lines), "en", "web", None, None) for n, lines in enumerate(originals + copies)]
+    frame(SCHEMA, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    frame("doc_id bigint, toxic int", []).write.parquet(f"{tmp_path}/labels.parquet")
+    assert {row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).collect()} == set(range(40))
