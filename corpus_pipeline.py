@@ -7,35 +7,54 @@ from pyspark.sql import DataFrame, SparkSession
 from bidslate.llm.jobs import LONG_LINE_WORDS, TRAINING_MIX, load_tokenizer, read_table, train_toxicity
 from bidslate.llm.line_dedup import dedup_lines
 from bidslate.llm.mixing import mix_documents
-from bidslate.llm.near_dedup import drop_near_duplicates
+from bidslate.llm.near_dedup import drop_former_copies, drop_near_duplicates
 from bidslate.llm.tables import keep, working_tables
+from bidslate.sources.files import Files
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn toxicity from the folder's `labels`, and drop the documents that the classifier rejects."""
+    """Learn toxicity from the folder's `labels`, and drop the documents that the classifier rejects.
+
+    A text of any length is judged by its worst passage. Null and empty texts stay, repeated rows share a verdict,
+    other columns pass unchanged, and no rows give no rows.
+    """
     return train_toxicity(docs, read_table(spark, sf_dir, "labels")).drop_toxic(docs)
 
 
-def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines within one character of an earlier line, and long lines within one word.
+def drop_repeated_lines(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, *, long_line_words: int = LONG_LINE_WORDS
+) -> DataFrame:
+    """Remove lines within one character of an earlier line, and lines of `long_line_words` within one word.
 
-    A document goes if that leaves it blank, but not if it was.
+    A document goes if that leaves it blank, but null and empty texts stay. Repeated rows get the same result, rows
+    without an id come last, other columns pass unchanged, and no rows give no rows.
     """
-    return dedup_lines(docs, drop_emptied=True, long_line_words=LONG_LINE_WORDS)
+    return dedup_lines(docs, drop_emptied=True, long_line_words=long_line_words)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    The stage before leaves only the edited lines of a near copy. So documents are compared twice: whole, if the
+    folder's `documents` has them, and then as they are now. Null and empty texts are copies of each other, of repeated
+    rows one stays, other columns pass unchanged, and no rows give no rows.
+    """
+    if Files(spark, sf_dir).exists(f"{sf_dir}/documents.parquet"):
+        docs = drop_former_copies(docs, read_table(spark, sf_dir, "documents"))
     return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out, repeat and cut documents so that each source has its budget of words. A repeat keeps its id."""
+    """Leave out, repeat and cut documents so that each source has its budget of words. A repeat keeps its id.
+
+    Null is a source like any other, and null and empty texts have no words to take. Repeated rows each count, other
+    columns pass unchanged, and no rows give no rows.
+    """
     return mix_documents(docs, TRAINING_MIX)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row of SentencePiece ids per document in the mix."""
+    """One row of SentencePiece ids for the whole text of every row. Null and empty texts have no ids."""
     return load_tokenizer(spark).encode(docs)
 
 
