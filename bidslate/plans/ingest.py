@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from bidslate.cohorts import TRAFFIC_KEY
 from bidslate.functions.literals import is_between, is_one_of, literal
@@ -50,10 +51,11 @@ def land_partitioned_logs(
 ) -> DataFrame:
     """Store each log partitioned by day of arrival, and list the partitions with whether the run reads them.
 
-    A missing table is created from the rows through `first_load_through`. Days that it lacks are then appended,
-    and days whose row count differs from the delivery's are replaced, so a rerun neither doubles nor loses rows.
-    Logs with missing or mistyped columns are refused before any table is touched. The tables are named like the
-    inputs: with the lookups beside them they form a `data_dir`.
+    A missing table is created from the rows through `first_load_through`. After that, rows are only ever appended:
+    new days whole, and of a stored day the rows that it lacks. So a delivery may repeat a day, extend it or bring just
+    its late rows; one that equals a stored row is taken for that row. Logs with missing or mistyped columns are
+    refused before any table is touched. The tables are named like the inputs: with the lookups beside them they form
+    a `data_dir`.
     """
     inputs = Inputs(spark, data_dir)
     deliveries = {name: inputs.checked_log(name) for name in LOGS}
@@ -70,15 +72,26 @@ def land_log(warehouse: Warehouse, name: str, delivery: DataFrame, first_load_th
     """Create one log's table if need be, bring the delivered days up to date, and read it back."""
     table = f"{name}.parquet"
 
-    def arrived(condition: str) -> DataFrame:
+    def by_day(rows: DataFrame) -> tuple[DataFrame, list[str]]:
         # Rebalancing writes few files per day and still splits a day that is too large for one task.
-        return delivery.where(condition).hint("rebalance", "partition_date")
-
-    if not warehouse.is_finished(table):
-        warehouse.replace(table, arrived(f"partition_date <= {literal(first_load_through)}"), ["partition_date"])
-    stored, delivered = count_by_day(warehouse.read(table, LOGS[name])), count_by_day(delivery)
-    if new := delivered.keys() - stored.keys():
-        warehouse.append(table, arrived(is_one_of("partition_date", new)), ["partition_date"])
-    if changed := [day for day in delivered.keys() - new if delivered[day] != stored[day]]:
-        warehouse.replace_partitions(table, arrived("TRUE"), [{"partition_date": day} for day in changed])
+        return rows.hint("rebalance", "partition_date"), ["partition_date"]
+
+    def on(log: DataFrame, days: Iterable[date]) -> DataFrame:
+        return log.where(is_one_of("partition_date", days))
+
+    is_first_load = not warehouse.is_finished(table)
+    if is_first_load:
+        warehouse.replace(table, *by_day(delivery.where(f"partition_date <= {literal(first_load_through)}")))
+    stored, delivered_days = warehouse.read(table, LOGS[name]), count_by_day(delivery).keys()
+    known_days = delivered_days & map(date.fromisoformat, warehouse.partition_values(table))
+    compared = [] if is_first_load else known_days
+    changed_days = {day for day, _ in _day_digests(on(delivery, compared)) - _day_digests(on(stored, compared))}
+    if changed_days or delivered_days - known_days:
+        missing = on(delivery, changed_days).exceptAll(on(stored, changed_days))
+        warehouse.append(table, *by_day(on(delivery, delivered_days - known_days).union(missing)))
     return warehouse.read(table, LOGS[name])
+
+
+def _day_digests(log: DataFrame) -> set[Row]:
+    """Each day with a sum over its rows' hashes, so that only days which differ are compared row by row."""
+    return set(aggregate(log, ["partition_date"], "sum(CAST(xxhash64(to_json(struct(*))) AS decimal(38)))").collect())

@@ -88,7 +88,7 @@ def test_landing_appends_only_new_partitions_and_can_serve_as_input(spark, tmp_p
     assert ingest.session_devices(spark, str(landed)).collect() == [("s", "", None, "other")]
 
 
-def test_landing_replaces_the_days_that_grew_and_no_others(spark, tmp_path):
+def test_landing_extends_the_days_that_grew_and_no_others(spark, tmp_path):
     hits = [("s", "", None, date(2024, 10, day)) for day in (3, 4, 6)]
     data_dir, run = write_inputs(tmp_path / "data", {"page_hits": hits}), Run(warehouse=str(tmp_path / "landed"))
     ingest.land_partitioned_logs(spark, data_dir, run=run)
@@ -102,6 +102,14 @@ def test_landing_replaces_the_days_that_grew_and_no_others(spark, tmp_path):
     assert data_files(tmp_path) == everything
 
 
+def test_landing_only_the_late_rows_of_a_day_keeps_what_it_had(spark, tmp_path):
+    run, hits = Run(warehouse=str(tmp_path)), [(f"s{number}", "", None, date(2024, 10, 3)) for number in range(22)]
+    # The third delivery has as many rows as are stored by then, and the last repeats it.
+    for number, delivery in enumerate([hits[:10], hits[10:11], hits[11:], hits[11:]]):
+        ingest.land_partitioned_logs(spark, write_inputs(tmp_path / str(number), {"page_hits": delivery}), run=run)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/logs/page_hits.parquet").collect(), hits)
+
+
 def test_a_stopped_backfill_resumes_without_redoing_finished_chunks(spark, awkward_dir, tmp_path, monkeypatch):
     run = Run(days=190, warehouse=str(tmp_path), reuse=True)
     write = Warehouse.replace_partitions
