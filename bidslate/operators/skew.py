@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidslate.functions.literals import is_one_of
+from bidslate.operators.relational import aggregate, derive, join_null_safe
 
 # What clients log when they have no id. Each is shared by a fixed part of all rows, however many there are.
 PLACEHOLDER_IDS = ("", "undefined")
 
 HOT_SHARE = 0.01
 MIN_HOT_SAMPLE_ROWS = 5
+SHARES_PER_TASK = 4
 
 MAX_BROADCAST_BYTES = 256 * 2**20
 
@@ -23,12 +25,17 @@ def shuffle_partitions(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def hot_share(frame: DataFrame) -> float:
+    """`HOT_SHARE` of all rows, or one task's share if that is less."""
+    return min(HOT_SHARE, 1 / shuffle_partitions(frame))
+
+
 def hot_ids(sample: DataFrame, columns: Sequence[str]) -> list[str]:
-    """The placeholders, and every id with `HOT_SHARE` of a sample's rows, or with one task's share if that is less.
+    """The placeholders, and every id with the `hot_share` of a sample's rows.
 
     The list only decides how a join is spread over tasks, never what it returns.
     """
-    share = min(HOT_SHARE, 1 / shuffle_partitions(sample))
+    share = hot_share(sample)
     # The extra null in each list counts the row itself.
     ids = sample.selectExpr(f"explode(array_append(array_compact(array({', '.join(columns)})), string(NULL))) AS id")
     counts = dict(ids.groupBy("id").count().orderBy(F.desc("count")).take(math.ceil(len(columns) / share) + 1))
@@ -52,6 +59,25 @@ def join_on_id(
     return salted.join(repeated, [*keys, "salt"], how).drop("salt")
 
 
+def join_spread(rows: DataFrame, summary: DataFrame, keys: Sequence[str], sizes: DataFrame, by: str) -> DataFrame:
+    """Join rows to a `summary` of their group, spreading each large group over tasks by a hash of the columns `by`.
+
+    Null is a key value like any other. `sizes` is a stored table of each group's number of `members`. The rows are
+    thought of as `SHARES_PER_TASK` equal shares per task, and a group gets a salt for each share that it fills. Only
+    groups with several salts are broadcast, and there are fewer of those than shares.
+    """
+    share = (sizes.selectExpr("sum(members)").first()[0] or 0) // (SHARES_PER_TASK * shuffle_partitions(rows)) + 1
+    group = f"xxhash64({', '.join(keys)})"
+    large = aggregate(sizes.where(f"members > {share}"), [f"{group} AS hot"], f"ceil(max(members) / {share}) AS salts")
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        counted = side.join(F.broadcast(large), F.expr(f"{group} = hot"), "left").fillna(1, "salts")
+        return derive(counted, salt=salt).drop("hot", "salts")
+
+    repeated = never_broadcast(salted(summary, "explode(sequence(0L, salts - 1))"))
+    return join_null_safe(salted(rows, f"pmod(xxhash64({by}), salts)"), repeated, [*keys, "salt"]).drop("salt")
+
+
 def never_broadcast(summary: DataFrame) -> DataFrame:
     """For a summary that grows with a log. Spark's estimate from compressed files can be far too low."""
     return summary.hint("merge")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,7 @@ from bidslate.operators.masks import MaskCodebook
 from bidslate.operators.relational import aggregate, derive, derive_once
 from bidslate.operators.sessions import IN_EXPERIMENT, IN_TRAFFIC
 from bidslate.settings import RunWindow
+from bidslate.sources.daily_ids import ID_TAGS, IdCounters
 from bidslate.sources.inputs import Inputs
 
 
@@ -26,13 +28,22 @@ class Logs:
 
     scope: tuple[str, ...] = ()
 
-    def __init__(self, inputs: Inputs, window: RunWindow | None = None):
+    def __init__(self, inputs: Inputs, window: RunWindow | None = None, counters: IdCounters | None = None):
         self.inputs = inputs
         self.window = window
+        self.counters = counters
+
+    @property
+    def days(self) -> Collection[date] | None:
+        """The partitions that are read; None stands for all."""
+        return self.window and self.window.partitions
 
     def read(self, name: str) -> DataFrame:
         return self.inputs.log(name, self.window)
 
+    def sample_auctions(self, days: Collection[date] | None) -> DataFrame:
+        return self.inputs.sample("auctions", days)
+
     def parse(self, auctions: DataFrame, tags: Sequence[str]) -> DataFrame:
         return parse_auctions(auctions, tags)
 
@@ -50,10 +61,15 @@ class Logs:
 
     @cached_property
     def hot_ids(self) -> Sequence[str]:
-        """The auction and session ids that are frequent enough, among the rows read, to be salted in joins."""
-        ids = ["fs_auction_id", "fs_session_id"]
-        sample = self.read("auctions").sample(self.inputs.sample_share("auctions"), seed=0)
-        return skew.hot_ids(self.parse(sample, ids), ids)
+        """The auction and session ids that are frequent enough, among the rows read, to be salted in joins.
+
+        They come from the stored `counters` for the days that have them, and from a sample for the others.
+        """
+        ids, days, stored = list(ID_TAGS.values()), self.days, []
+        if self.counters and (counted := [day for day in self.counters.days() if day in days]):
+            stored = self.counters.hot_ids(counted, skew.hot_share(self.read("auctions")))
+            days = {*days} - {*counted}
+        return sorted({*stored, *skew.hot_ids(self.parse(self.sample_auctions(days), ids), ids)})
 
     def session_devices(self) -> DataFrame:
         return devices.session_devices(self.read("page_hits"), self.device_rules, self.scope)
@@ -88,7 +104,7 @@ class Logs:
 
     def experiment_sessions(self, keep_unwon: bool = False) -> DataFrame:
         auctions = self.with_cohort(self.auctions(IN_EXPERIMENT))
-        return sessions.session_rows(self.with_wins(auctions, self.win_totals(), keep_unwon))
+        return sessions.session_rows(self.with_wins(auctions, self.win_totals(), keep_unwon), self.scope)
 
     def traffic_visits(self) -> DataFrame:
         """One row per session and cohort. A session's auctions are merged before they are shuffled to its device."""

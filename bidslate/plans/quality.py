@@ -50,7 +50,7 @@ def win_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     auctions = parse_auctions(inputs.log("auctions"), ["fs_auction_id"])
     matches = aggregate(auctions, ["fs_auction_id AS auction_id", "placement_id"], "count(*) AS auctions")
-    hot = skew.hot_ids(inputs.log("wins").sample(inputs.sample_share("wins"), seed=0), ["auction_id"])
+    hot = skew.hot_ids(inputs.sample("wins"), ["auction_id"])
     keys = ["auction_id", "placement_id"]
     wins = skew.join_on_id(inputs.log("wins"), skew.never_broadcast(matches), keys, "left", hot)
     outcome = """CASE WHEN auction_id IS NULL OR placement_id IS NULL THEN 'no_key'

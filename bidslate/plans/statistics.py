@@ -156,6 +156,10 @@ class ChunkedLogs(Logs):
         super().__init__(inputs)
         self.chunks = chunks
 
+    @property
+    def days(self) -> set[date]:
+        return {day for chunk in self.chunks for day in chunk.partitions}
+
     def read(self, name: str) -> DataFrame:
         readers: dict[object, list[object]] = {}
         for chunk in self.chunks:

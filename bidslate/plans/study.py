@@ -16,6 +16,7 @@ from bidslate.operators.relational import derive
 from bidslate.operators.sessions import dated_within
 from bidslate.plans.logs import Logs
 from bidslate.settings import Run, Scoring
+from bidslate.sources.daily_ids import IdCounters
 from bidslate.sources.inputs import Inputs
 from bidslate.sources.schemas import LOGS, LOOKUPS, STATISTICS
 from bidslate.sources.warehouse import Partition, Warehouse
@@ -46,8 +47,9 @@ class Study:
         self.spark = spark
         self.run = run
         self.window = run.window
-        self.logs = Logs(Inputs(spark, data_dir), run.window)
-        self.warehouse = Warehouse.open(spark, run).within(run.folder)
+        root = Warehouse.open(spark, run)
+        self.logs = Logs(Inputs(spark, data_dir), run.window, IdCounters(root))
+        self.warehouse = root.within(run.folder)
         if run.warehouse:
             inputs = self.logs.inputs.fingerprint([*LOGS, *LOOKUPS], *filter(None, [run.statistics]))
             self.warehouse = self.warehouse.stamped(lambda _: inputs)

@@ -17,6 +17,13 @@ def fingerprint(spark: SparkSession, locations: Sequence[str]) -> str:
     return listing.selectExpr("coalesce(hex(bit_xor(xxhash64(path, length, modificationTime))), 'none')").first()[0]
 
 
+def sample_files(spark: SparkSession, location: str, share: float) -> dict[str, int]:
+    """The paths and sizes of a share of the files in each folder under `location`, and of one at least."""
+    place = "percent_rank() OVER (PARTITION BY regexp_replace(path, '[^/]+$', '') ORDER BY xxhash64(path)) AS place"
+    listing = spark.read.load(location, "binaryFile", recursiveFileLookup=True).selectExpr("path", "length", place)
+    return dict(listing.where(f"place < {share}").drop("place").collect())
+
+
 class Files:
     """The file system that holds `location`."""
 

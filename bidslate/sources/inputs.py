@@ -13,12 +13,16 @@ from bidslate.functions.literals import is_between
 from bidslate.operators.relational import union_all
 from bidslate.session import SKEW_SETTINGS, apply_defaults
 from bidslate.settings import RunWindow
-from bidslate.sources.files import Files, fingerprint
+from bidslate.sources.files import Files, fingerprint, sample_files
 from bidslate.sources.schemas import LOGS, LOOKUPS
 
 MAX_BROADCAST_FILE_BYTES = 4 * 2**20
+
+# A sample takes this many bytes of a log, and opens files with this many, unless those are below the least shares.
 SAMPLE_BYTES = 2**18
+OPENED_BYTES = 2**26
 MIN_SAMPLE_SHARE = 0.001
+MIN_OPENED_SHARE = 0.01
 
 
 class SchemaMismatch(ValueError):
@@ -64,9 +68,19 @@ class Inputs:
             raise SchemaMismatch(f"{name}: " + "; ".join(faults))
         return self.log(name)
 
-    def sample_share(self, name: str) -> float:
-        """The share of a log's rows, or of any window of them, that is enough to tell its frequent ids."""
-        return min(1.0, max(MIN_SAMPLE_SHARE, SAMPLE_BYTES / (self._files.size_in_bytes(self._path(name)) + 1)))
+    def sample(self, name: str, days: Iterable[date] | None = None) -> DataFrame:
+        """Enough of a log's rows, or of those of some days, to tell their frequent ids.
+
+        Sampling rows alone would read them all. So only a share of the files is opened, at least one in each folder.
+        """
+        path, log = self._path(name), self.log(name)
+        size = opened = self._files.size_in_bytes(path) + 1
+        if size > OPENED_BYTES and not self._files.is_file(path):
+            files = sample_files(self.spark, path, max(MIN_OPENED_SHARE, OPENED_BYTES / size))
+            log = self.spark.read.schema(LOGS[name]).option("basePath", path).parquet(*files)
+            opened = sum(files.values())
+        wanted = log if days is None else log.where(is_one_of("partition_date", days))
+        return wanted.sample(min(1.0, max(SAMPLE_BYTES, MIN_SAMPLE_SHARE * size) / opened), seed=0)
 
     def row_counts(self, name: str, window: RunWindow | None = None) -> dict[date, int]:
         """Logs only grow, so a day has changed exactly if its count has. No column but the day is read."""

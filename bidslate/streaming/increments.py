@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 
@@ -87,6 +87,10 @@ class AffectedLogs(Logs):
     def read(self, name: str) -> DataFrame:
         return self._rows[name]
 
+    def sample_auctions(self, days: Collection[date] | None) -> DataFrame:
+        """Parsed ids are narrow columns, so all of them can be counted."""
+        return self._rows["auctions"]
+
     def parse(self, auctions: DataFrame, tags: Sequence[str]) -> DataFrame:
         return auctions
 

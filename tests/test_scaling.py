@@ -1,13 +1,12 @@
 """Properties of the physical plans that the jobs rely on at scale."""
 
 import re
-from contextlib import contextmanager
 from datetime import date, timedelta
 
 import pytest
 
 from bidslate import Run, Scoring, Strategy, Thresholds
-from bidslate.operators import auctions, devices, pricing
+from bidslate.operators import auctions, devices, pricing, skew
 from bidslate.plans import configs, experiments, learning, reports
 from bidslate.plans.logs import Logs
 from bidslate.plans.replay import Replay
@@ -15,8 +14,8 @@ from bidslate.plans.study import Study
 from bidslate.sources import inputs
 from bidslate.sources.inputs import Inputs
 from tests.awkward_logs import LOOKUP_ROWS, epoch_millis, won_sessions, write_inputs, write_table
+from tests.plans import NOTHING_IS_SMALL, plan, settings
 
-NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 TINY_TASKS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1kb",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1kb",
@@ -24,22 +23,6 @@ TINY_TASKS = {
 }
 
 
-@contextmanager
-def settings(spark, values: dict[str, str]):
-    before = {name: spark.conf.get(name) for name in values}
-    try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
-def plan(frame) -> str:
-    return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
-
-
 @pytest.fixture
 def logs(spark, awkward_dir) -> Logs:
     return Logs(Inputs(spark, awkward_dir), Run().window)
@@ -115,6 +98,29 @@ def test_an_id_that_is_hot_on_one_day_of_a_long_log_is_salted_in_a_short_run(spa
         assert "SPARK_PARTITION_ID() % 300" in plan(recent.with_device(recent.auctions()))
 
 
+def test_hot_ids_of_a_large_log_come_from_a_few_files_of_every_day(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(inputs, "OPENED_BYTES", 0)
+    session = "IF(id % 2 = 0, concat('crawler', id % 3), string(id))"
+    rows = spark.range(12_000, numPartitions=20).selectExpr(
+        f"array(concat('fs_session_id=', {session})) AS kvps",
+        "date_add(DATE '2024-10-08', int(id % 3)) AS partition_date",
+    )
+    rows.write.parquet(f"{tmp_path}/a folder/auctions.parquet", partitionBy="partition_date")
+    logs = Logs(Inputs(spark, f"{tmp_path}/a folder"), Run(days=1).window)
+    sample = logs.sample_auctions(logs.days)
+    assert len(sample.inputFiles()) == 3 and "PartitionFilters: [partition_date" in plan(sample)
+    assert logs.hot_ids == ["", "crawler1", "crawler2", "undefined"]
+
+
+def test_no_task_gets_all_sessions_of_a_large_cohort(spark):
+    rows = spark.range(40_000).selectExpr("id", "IF(id % 2 = 0, NULL, id % 1001) AS cohort")
+    cohorts = rows.groupBy("cohort").count().withColumnRenamed("count", "members")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = skew.join_spread(rows, cohorts, ["cohort"], cohorts, "id")
+        counts = dict(joined.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()).values()
+    assert sum(counts) == 40_000 and max(counts) < 10_000
+
+
 def test_a_lookup_shuffles_traffic_once_and_broadcasts_no_site_rules(spark, awkward_dir, shared_run):
     replay = Replay(spark, awkward_dir, shared_run(awkward_dir), [Strategy()])
     with settings(spark, {**NOTHING_IS_SMALL, "spark.sql.maxMetadataStringLength": "2000"}):
