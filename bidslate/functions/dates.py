@@ -21,6 +21,10 @@ def utc_date(timestamp: str) -> str:
     return f"date_from_unix_date(CAST(floor(unix_millis({timestamp}) / {_DAY_MILLISECONDS}) AS int))"
 
 
+def utc_midnight(day: str) -> str:
+    return f"timestamp_millis(unix_date({day}) * {_DAY_MILLISECONDS}L)"
+
+
 def period_start(day: str, granularity: str) -> str:
     """The first day of the week, month or quarter. Weeks start on Sunday, unlike those of Spark's `trunc`."""
     if granularity not in GRANULARITIES:

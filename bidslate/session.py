@@ -18,6 +18,8 @@ SKEW_SETTINGS = {
     "spark.sql.optimizer.windowGroupLimitThreshold": "1000000",
 }
 
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the jobs. Without `master`, the one given to spark-submit is used."""
@@ -28,6 +30,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         "spark.sql.session.timeZone": "UTC",
         # One job generates more classes than the default cache holds, and an evicted class must warm up again.
         "spark.sql.codegen.cache.maxEntries": "2000",
+        # The default keeps all of a stream's open sessions on the executors' heap.
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE,
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()

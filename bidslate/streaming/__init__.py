@@ -1,7 +1,8 @@
 """Structured Streaming jobs that keep tables up to date as log files arrive.
 
 Each call works through the files that are new since the last one and then returns, so it can run on a schedule.
-Given the same warehouse it resumes from its checkpoint, and the final tables do not depend on the order or
-batching of the files. No job uses a watermark, because rows arrive up to a week late and none may be dropped.
-Nor does any keep state in Spark: all that a later batch needs is in the stored tables.
+Given the same warehouse it resumes from its checkpoint, and the final tables do not depend on batching.
+
+`log_streams` and `table_streams` take rows in any order, however late, and correct their stored tables to match.
+`closing_streams` publish each result once instead, and keep what is still open in Spark's state store.
 """

@@ -11,6 +11,7 @@ from bidslate.functions import money
 from bidslate.functions.literals import is_one_of
 from bidslate.operators.auctions import PARSED_COLUMNS, parse_auctions, win_totals
 from bidslate.operators.devices import DEVICE_MEASURES, classify_devices
+from bidslate.operators.event_time import OUTCOME
 from bidslate.operators.relational import aggregate, derive, union_all
 from bidslate.operators.skew import never_broadcast
 from bidslate.settings import Run
@@ -20,7 +21,6 @@ from bidslate.sources.upserts import UpsertTable
 from bidslate.sources.warehouse import Warehouse, scratch_folder
 from bidslate.streaming.runner import FILES_PER_BATCH, drain, stream_folder
 
-ON_TIME_DAYS = 1
 MATCH_DAYS = 1
 
 _MATCH_SCHEMA = (
@@ -38,9 +38,7 @@ def stream_auction_ingest(
     are the quarantine, and also keep the raw fields in `raw`, so that they can be repaired and replayed.
     """
     folder = stream_folder(spark, run, "auction_ingest")
-    outcome = f"""CASE WHEN NOT traffic_gate OR date IS NULL OR date > partition_date THEN 'rejected'
-                       WHEN datediff(partition_date, date) > {ON_TIME_DAYS} THEN 'late' ELSE 'accepted' END"""
-    parsed = derive(parse_auctions(Inputs(spark, data_dir).stream("auctions", files_per_batch)), outcome=outcome)
+    parsed = derive(parse_auctions(Inputs(spark, data_dir).stream("auctions", files_per_batch)), outcome=OUTCOME)
     rows = parsed.selectExpr(
         *PARSED_COLUMNS, "page_url", "outcome", "IF(outcome = 'accepted', NULL, struct(server_time, kvps)) AS raw"
     )

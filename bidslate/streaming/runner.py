@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from bidslate.settings import Run
 from bidslate.sources.warehouse import Warehouse
@@ -16,6 +16,8 @@ def stream_folder(spark: SparkSession, run: Run, name: str) -> Warehouse:
     return Warehouse.open(spark, run).within(f"streams/{name}")
 
 
-def drain(writer: DataStreamWriter, folder: Warehouse) -> None:
-    """Process everything that has arrived since the folder's checkpoint."""
-    writer.option("checkpointLocation", folder.path("checkpoint")).trigger(availableNow=True).start().awaitTermination()
+def drain(writer: DataStreamWriter, folder: Warehouse) -> StreamingQuery:
+    """Process everything that has arrived since the folder's checkpoint, and return the finished query."""
+    query = writer.option("checkpointLocation", folder.path("checkpoint")).trigger(availableNow=True).start()
+    query.awaitTermination()
+    return query
