@@ -71,6 +71,13 @@ def price_every_cover(
     return price(share_actuals(covered, attach_actuals(traffic, nested_scores)), keep_unmatched=True)
 
 
+def revenue_report(priced: DataFrame) -> DataFrame:
+    """Priced rows as they are published. Unequal least and greatest session counts would reveal merged traffic rows."""
+    return priced.selectExpr(*COHORT_REVENUE_COLUMNS).selectExpr(
+        "* EXCEPT (session_count)", "session_count AS session_count_min", "session_count AS session_count_max"
+    )
+
+
 def daily_revenue(priced: DataFrame, by: Sequence[str] = ("strategy",)) -> DataFrame:
     return aggregate(priced, [*by, "date"], "sum(revenue) AS revenue", "sum(session_count) AS priced_sessions")
 

@@ -56,9 +56,7 @@ def cohort_revenue(
 ) -> DataFrame:
     """Store what a strategy of any policy earns on each day and cohort."""
     priced = Replay(spark, data_dir, run, [strategy], actuals=[actuals], keep={"cohort_revenue"}).cohort_revenue()
-    return priced.selectExpr(*pricing.COHORT_REVENUE_COLUMNS).selectExpr(
-        "* EXCEPT (session_count)", "session_count AS session_count_min", "session_count AS session_count_max"
-    )
+    return pricing.revenue_report(priced)
 
 
 def backtest_daily_policies(

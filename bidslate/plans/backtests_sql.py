@@ -32,13 +32,13 @@ def _best_cohort_scores(lag: int) -> str:
         QUALIFY config_level = max(config_level) OVER (PARTITION BY t, cohort_threshold)"""
 
 
-def _steps(
+def pricing_steps(
     pairs: Sequence[tuple[int, int]] = ((100, 2),), smoothings: Sequence[int] = (1,), sizes: Sequence[int] = (10,)
 ) -> dict[str, str]:
     return {**assignment_steps(pairs, smoothings, sizes), "actuals": _best_cohort_scores(0)}
 
 
-def _priced(assignments: str, threshold: int = 100) -> str:
+def priced(assignments: str, threshold: int = 100) -> str:
     return f"""
         SELECT date, {DIMS}, actuals_level, sum(rps) AS rps_sum, count(*) AS bidder_count, avg(rn) AS rn_avg,
                sum(rps * session_count) / 1000 AS revenue,
@@ -53,18 +53,18 @@ def _priced(assignments: str, threshold: int = 100) -> str:
 def _per_day(labels: str, assignments: str, threshold: int = 100) -> str:
     return f"""
         SELECT {labels}, date, sum(revenue) AS revenue, CAST(sum(session_count_min) AS BIGINT) AS priced_sessions
-        FROM ({_priced(assignments, threshold)}) GROUP BY date"""
+        FROM ({priced(assignments, threshold)}) GROUP BY date"""
 
 
 def _policy_revenues(policies: Sequence[str]) -> str:
     return " UNION ALL ".join(_per_day(f"'{policy}' AS strategy", assigned(policy)) for policy in policies)
 
 
-COHORT_REVENUE = with_steps(_priced(assigned("daily")), **_steps())
+COHORT_REVENUE = with_steps(priced(assigned("daily")), **pricing_steps())
 
 DAILY_POLICY_REVENUE = with_steps(
     "SELECT * EXCLUDE (priced_sessions) FROM revenues",
-    **_steps(smoothings=[1, 7]),
+    **pricing_steps(smoothings=[1, 7]),
     revenues=" UNION ALL ".join(
         _per_day(
             f"'{policy}' AS policy, CAST({days} AS BIGINT) AS days_smoothing, CAST({lag} AS BIGINT) AS days_match",
@@ -75,7 +75,7 @@ DAILY_POLICY_REVENUE = with_steps(
 )
 
 PERIODIC_POLICY_REVENUE = with_steps(
-    f"SELECT * RENAME (strategy AS granularity) FROM ({_policy_revenues(_PERIODS)})", **_steps()
+    f"SELECT * RENAME (strategy AS granularity) FROM ({_policy_revenues(_PERIODS)})", **pricing_steps()
 )
 
 REVENUE_BY_THRESHOLDS = with_steps(
@@ -88,21 +88,21 @@ REVENUE_BY_THRESHOLDS = with_steps(
         for choosing, _ in ALL_PAIRS
         for pricing, _ in ALL_PAIRS
     ),
-    **_steps(ALL_PAIRS),
+    **pricing_steps(ALL_PAIRS),
 )
 
 REVENUE_BY_DEPTH = with_steps(
     " UNION ALL ".join(
         _per_day(f"CAST({level} AS BIGINT) AS max_level", assigned("daily", max_level=level)) for level in range(8)
     ),
-    **_steps(),
+    **pricing_steps(),
 )
 
 STRATEGY_UPLIFT = with_steps(
     f"""SELECT *, {_uplift("total_revenue", "(SELECT total_revenue FROM totals WHERE strategy = 'daily')")}
                   AS uplift_pct
         FROM totals""",
-    **_steps(),
+    **pricing_steps(),
     revenues=_policy_revenues(["daily", "compact", "week"]),
     shared="SELECT * FROM revenues QUALIFY count(*) OVER (PARTITION BY date) = 3",
     totals="""
@@ -117,7 +117,7 @@ _GRID |= {policy: (policy,) for policy in _PERIODS}
 UPLIFT_GRID = with_steps(
     f"""SELECT strategy, {", ".join(f"max(uplift) FILTER (k = {k}) AS bidder_count_{k}" for k in _SIZES)}
         FROM (SELECT unnest({list(_GRID)}) AS strategy) LEFT JOIN uplifts USING (strategy) GROUP BY ALL""",
-    **_steps(smoothings=[1, 7], sizes=_SIZES),
+    **pricing_steps(smoothings=[1, 7], sizes=_SIZES),
     revenues=" UNION ALL ".join(
         _per_day(f"{k} AS k, '{name}' AS strategy", assigned(*strategy, size=k))
         for name, strategy in _GRID.items()
@@ -140,7 +140,7 @@ UPLIFT_BY_THRESHOLDS = with_steps(
     f"""SELECT t.*, {_uplift("t.total_revenue", "b.total_revenue")} AS uplift_pct
         FROM totals t JOIN totals b USING (actuals_threshold, bidder_count)
         WHERE starts_with(b.strategy, 'daily_1_1_min' || actuals_threshold || '-')""",
-    **_steps([(100, 2), (1000, 10)], sizes=[5, 10]),
+    **pricing_steps([(100, 2), (1000, 10)], sizes=[5, 10]),
     revenues=" UNION ALL ".join(
         _per_day(
             f"{pricing} AS actuals_threshold, {k} AS bidder_count, '{name}' AS strategy",
@@ -168,7 +168,7 @@ _SERIES = ("daily", "compact", "coarse", *_PERIODS)
 REVENUE_SERIES = with_steps(
     f"""SELECT date, {", ".join(f"max(revenue) FILTER (strategy = '{name}') AS rev_{name}" for name in _SERIES)}
         FROM ({_policy_revenues(_SERIES)}) GROUP BY date""",
-    **_steps(),
+    **pricing_steps(),
 )
 
 # Each bidder of a row's config cohort, with its rank there and what it earns on the row; null if it has no actuals.
@@ -181,7 +181,7 @@ REVENUE_BY_BIDDER_COUNT = with_steps(
     """SELECT bidder_count, geo_continent, sum(revenue) AS revenue, coalesce(sum(marginal), 0) AS marginal_revenue,
               CAST(sum(session_count) AS BIGINT) AS priced_sessions
        FROM priced GROUP BY ALL""",
-    **_steps(),
+    **pricing_steps(),
     offers=_OFFERS,
     priced=f"""
         SELECT bidder_count, date, {DIMS}, session_count, sum(earned) AS revenue,
@@ -195,21 +195,21 @@ BIDDER_REMOVAL_IMPACT = with_steps(
                coalesce(sum(a.earned), 0) AS lost_revenue, coalesce(sum(s.earned), 0) AS replacement_revenue
         FROM offers a LEFT JOIN (SELECT * FROM offers WHERE rn = 11) s ON {_SAME_TRAFFIC}
         WHERE a.rn <= 10 GROUP BY ALL""",
-    **_steps(),
+    **pricing_steps(),
     offers=_OFFERS,
 )
 
 DOMAIN_UPLIFT = with_steps(
     f"""SELECT a.domain, CAST(sum(a.session_count_min) AS BIGINT) AS session_count, sum(a.revenue) AS daily_revenue,
                sum(s.revenue) AS weekly_revenue, {_uplift("daily_revenue", "weekly_revenue")} AS uplift_pct
-        FROM ({_priced(assigned("daily"))}) a JOIN ({_priced(assigned("week"))}) s ON {_SAME_TRAFFIC}
+        FROM ({priced(assigned("daily"))}) a JOIN ({priced(assigned("week"))}) s ON {_SAME_TRAFFIC}
         GROUP BY a.domain""",
-    **_steps(),
+    **pricing_steps(),
 )
 
 
 def _revenue_with_caps(setting: str, is_kept: str) -> str:
-    steps = _steps()
+    steps = pricing_steps()
     steps["top_cohorts"] = steps["top_cohorts"].replace("cohort_rank <= cap", is_kept)
     per_period = (
         f"""SELECT cap_setting, granularity, date, (
@@ -232,7 +232,7 @@ REVENUE_BY_COHORT_CAPS = " UNION ALL ".join(
     }.items()
 )
 
-_BASES = {"won": _steps(), "all": _steps() | statistics_steps(wins_join="LEFT JOIN")}
+_BASES = {"won": pricing_steps(), "all": pricing_steps() | statistics_steps(wins_join="LEFT JOIN")}
 
 
 def _on_both_bases(result: str) -> str:
