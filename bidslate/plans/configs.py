@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bidslate.cohorts import COHORT, CONFIG_KEY, CONTINENT, COUNTRY, DEVICE, DIMENSIONS, DOMAIN, MONTH, QUARTER, WEEK
 from bidslate.functions.literals import literal
-from bidslate.operators import compaction, history, masks, scoring as scorer
-from bidslate.operators.levels import with_wildcards
+from bidslate.operators import compaction, history, masks, minimal_rules, scoring as scorer
+from bidslate.operators.levels import attach_continent, with_wildcards
 from bidslate.operators.periodic import PERIOD_LEVEL_KEY
 from bidslate.operators.relational import aggregate, join_null_safe, union_all
 from bidslate.plans.scores import store_dashboard
@@ -18,6 +18,7 @@ from bidslate.plans.study import Study, score_partitions
 from bidslate.session import concurrently
 from bidslate.settings import (
     BIDDER_COUNT,
+    SCORING_KEY,
     SMALL,
     SMOOTHINGS,
     Run,
@@ -28,7 +29,7 @@ from bidslate.settings import (
     scoring_grid,
 )
 from bidslate.sources.upserts import UpsertTable
-from bidslate.sources.warehouse import Warehouse
+from bidslate.sources.warehouse import Warehouse, materialize
 
 PERIOD_COHORT_KEY = (*PERIOD_LEVEL_KEY, CONTINENT, COUNTRY, DOMAIN, DEVICE)
 PUBLISHED_SCHEMA = (
@@ -82,6 +83,38 @@ def compact_configs_continent(
     return study.warehouse.store("compact_configs_continent", rules, partitions).selectExpr(*CONFIG_KEY, "bidders")
 
 
+def minimal_rule_table(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run: Run = Run(),
+    thresholds: Thresholds = SMALL,
+    smoothings: Sequence[int] = SMOOTHINGS,
+    bidder_count: int = BIDDER_COUNT,
+) -> DataFrame:
+    """Store each date's smallest rule table that gives every cohort seen in the run the same bidders as the configs.
+
+    Unlike the compact tables it may move a rule to another level, and it never loses one. Site rules stay site rules.
+    The stored table is looked up once more, and the job fails if any assignment has changed.
+    """
+    settings, scope = scoring_grid([thresholds], smoothings), [*SCORING_KEY, "bidder_count", "date"]
+    study = Study(spark, data_dir, run, with_traffic=True)
+    study.prepare()
+    configs, cohorts = concurrently(
+        spark,
+        lambda: study.configs(settings, bidder_count),
+        lambda: materialize(minimal_rules.known_cohorts(attach_continent(study.traffic, study.country_map, "inner"))),
+    )
+    on_sites = materialize(minimal_rules.site_demands(configs, cohorts, scope))
+    elsewhere = materialize(minimal_rules.general_demands(configs, cohorts, on_sites, scope))
+    trees = (on_sites, minimal_rules.SITE_LEVELS), (elsewhere, minimal_rules.GENERAL_LEVELS)
+    rules = union_all(minimal_rules.fewest_rules(demands, levels, scope) for demands, levels in trees)
+    stored = study.warehouse.store("minimal_rules", rules, score_partitions(settings, bidder_count=bidder_count))
+    if changed := minimal_rules.unmet_demands(union_all([on_sites, elsewhere]), stored, scope).first():
+        raise RuntimeError(f"the stored rules change an assignment: {changed}")
+    return stored.selectExpr("days_smoothing", *CONFIG_KEY, "bidders_text")
+
+
 def publish_daily_configs(
     spark: SparkSession,
     data_dir: str,
