@@ -29,9 +29,10 @@ def statistics_steps(
     lead_days: int = 0,
     wins_join: str = "JOIN",
     test_group: str = "experiment",
+    wait_days: int = 1,
 ) -> dict[str, str]:
     """Steps that give `sessions`, `stats` and `traffic` for the dates from `first` to `last`."""
-    partitions = f"partition_date BETWEEN DATE '{first}' - {lead_days} AND DATE '{last}' + 1"
+    partitions = f"partition_date BETWEEN DATE '{first}' - {lead_days} AND DATE '{last}' + {wait_days}"
     reported = f"BETWEEN DATE '{first}' AND DATE '{last}'"
     return {
         **cohort_steps(partitions),
