@@ -17,12 +17,17 @@ UNKNOWN = "unknown"
 DEVICE_MEASURES = ("min(device_class) AS device_class", "min(os) AS os")
 
 
+def with_deciding_rule(rows: DataFrame, device_rules: DataFrame) -> DataFrame:
+    """Add `rule`: the `priority` and `device_category` of the matching rule with the lowest priority, or null."""
+    # Bitwise negation reverses the order of the priorities without overflowing.
+    rules = aggregate(device_rules, ["device_class", "os"], "max(struct(~priority, priority, device_category)) AS rule")
+    return best_rule(rows, rules, [("device_class", "os"), ("device_class",), ("os",), ()], "rule")
+
+
 def classify_devices(rows: DataFrame, device_rules: DataFrame) -> DataFrame:
     """Add `device_category` from the matching rule with the lowest priority. Null in a rule matches anything."""
-    # Bitwise negation reverses the order of the priorities without overflowing.
-    rules = aggregate(device_rules, ["device_class", "os"], "max(struct(~priority, device_category)) AS rule")
-    matched = best_rule(rows, rules, [("device_class", "os"), ("device_class",), ("os",), ()], "rule")
-    return matched.selectExpr("* EXCEPT (rule)", f"coalesce(rule.device_category, '{UNKNOWN}') AS device_category")
+    category = f"coalesce(rule.device_category, '{UNKNOWN}') AS device_category"
+    return with_deciding_rule(rows, device_rules).selectExpr("* EXCEPT (rule)", category)
 
 
 def session_devices(page_hits: DataFrame, device_rules: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from bidslate.cohorts import TRAFFIC_KEY
 from bidslate.functions import money
 from bidslate.functions.literals import is_one_of
-from bidslate.operators import experiments, masks, pricing, sessions
+from bidslate.operators import experiments, masks, off_policy, pricing, sessions
+from bidslate.operators.assignment import describe
 from bidslate.operators.auctions import parse_auctions
 from bidslate.operators.levels import attach_continent
-from bidslate.operators.relational import aggregate, derive
-from bidslate.operators.skew import PLACEHOLDER_IDS
+from bidslate.operators.relational import aggregate, derive, for_each
+from bidslate.operators.skew import PLACEHOLDER_IDS, join_spread
 from bidslate.plans.logs import Logs
+from bidslate.plans.replay import Replay
 from bidslate.plans.study import Study
 from bidslate.session import concurrently
-from bidslate.settings import SMALL, Run, Scoring, Thresholds
+from bidslate.settings import SMALL, Run, Scoring, Strategy, Thresholds
 from bidslate.sources.inputs import Inputs
 from bidslate.sources.warehouse import materialize
 
@@ -92,8 +96,8 @@ def backtest_calibration(
         "collect_list(struct(winning_bidder, revenue_units)) AS winners",
     )
     visits, scores = concurrently(spark, lambda: materialize(totals), lambda: study.nested_scores([Scoring(*actuals)]))
-    cohorts = attach_continent(visits.select(*TRAFFIC_KEY).distinct(), study.country_map, "inner")
-    scored = pricing.share_actuals(visits, materialize(pricing.attach_actuals(cohorts, scores)))
+    cohorts = materialize(pricing.attach_actuals(_served_cohorts(visits, study), scores))
+    scored = join_spread(visits, cohorts, TRAFFIC_KEY, cohorts, "fs_session_id, fs_clientservermask")
     called = derive(masks.with_called_bidders(scored, logs.codebook, run.window), session_count="1")
     priced = pricing.price(derive(called, bidders="array_intersect(client_bidders, actual_bidders)"))
     won_by_matched = "filter(winners, winner -> array_contains(bidders, winner.winning_bidder)).revenue_units"
@@ -106,3 +110,34 @@ def backtest_calibration(
         f"{money.revenue('sum(revenue_units)')} AS total_revenue",
     )
     return derive(report, calibration_ratio="try_divide(predicted_revenue, matched_revenue)")
+
+
+def off_policy_value(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run: Run = Run(),
+    policies: Sequence[str] = ("daily", "coarse", "week"),
+    bidder_counts: Sequence[int] = (5, 10),
+    scoring: Scoring = Scoring(),
+    lag: int = 1,
+) -> DataFrame:
+    """Estimate from the random masks what sessions earn when all of a policy's bidders are called, with errors.
+
+    Unlike a backtest, this does not assume that bidders' revenues add up. Few masks call ten given bidders, so trust an
+    estimate only as far as its `effective_sessions` go.
+    """
+    strategies = [Strategy(policy, scoring, lag, max(bidder_counts)) for policy in policies]
+    replay = Replay(spark, data_dir, run, strategies, actuals=())
+    study = replay.study
+    totals = materialize(study.session_totals().drop("server_bidders", "revenue"))
+    cohorts = materialize(_served_cohorts(totals, study))
+    ranked = describe(replay.assign_ranked(cohorts), replay.strategies, policy=lambda strategy: strategy.policy)
+    sized = for_each(ranked, [{"bidder_count": count} for count in sorted(set(bidder_counts))])
+    assigned, by = derive(sized, bidders="slice(bidders, 1, int(bidder_count))"), ["policy", "bidder_count"]
+    return off_policy.policy_values(materialize(off_policy.weigh_sessions(totals, cohorts, assigned, by)), by)
+
+
+def _served_cohorts(totals: DataFrame, study: Study) -> DataFrame:
+    """The dates and cohorts of the sessions in mapped countries, with their number as `members`."""
+    return attach_continent(aggregate(totals, TRAFFIC_KEY, "count(*) AS members"), study.country_map, "inner")

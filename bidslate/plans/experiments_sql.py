@@ -1,9 +1,10 @@
 """What the experiment analyses return, stated in plain DuckDB SQL. Tests compare the jobs with it."""
 
+from bidslate.plans.assignments_sql import assigned, assignment_steps
 from bidslate.plans.backtests_sql import without_noise
 from bidslate.plans.configs_sql import period_start
 from bidslate.plans.ingest_sql import COHORT, PARSED, with_steps
-from bidslate.plans.scores_sql import BIDDER_SCORES, covers, same
+from bidslate.plans.scores_sql import BIDDER_SCORES, DIMS, covers, same
 from bidslate.plans.statistics_sql import decoded_entries, statistics_steps
 
 _STEPS = {
@@ -115,3 +116,38 @@ BACKTEST_CALIBRATION = with_steps(
     " UNION ALL ".join(f"({_calibration(group)})" for group in ("experiment", "optimised", "control")),
     actuals=BIDDER_SCORES,
 )
+
+_SESSION_COHORTS = f"""
+    SELECT DISTINCT date, {DIMS}, 0 AS session_count FROM totals JOIN country_map ON geo_country = country_code"""
+
+POLICY_VALUES = with_steps(
+    """SELECT policy, bidder_count, count(*) AS session_count, count(*) FILTER (w > 0) AS matched_sessions,
+              coalesce(sum(w) ^ 2 / nullif(sum(w * w), 0), 0) AS effective_sessions,
+              avg(w * y) AS ipw_rps, stddev_pop(w * y) / sqrt(count(*)) AS ipw_std,
+              avg(m + w * (y - m)) AS dr_rps, stddev_pop(m + w * (y - m)) / sqrt(count(*)) AS dr_std
+       FROM weighted JOIN model USING (policy, bidder_count, date, device_category) GROUP BY ALL""",
+    totals=SESSION_TOTALS,
+    **assignment_steps(sizes=[5, 10]) | {"served": _SESSION_COHORTS},
+    propensities="""
+        SELECT date, bidder, count(*) / any_value(sessions) AS share
+        FROM (SELECT date, sessions, unnest(client_bidders) AS bidder
+              FROM (SELECT *, count(*) OVER (PARTITION BY date) AS sessions FROM totals))
+        GROUP BY ALL""",
+    assignments=" UNION ALL ".join(
+        f"SELECT '{policy}' AS policy, CAST({size} AS BIGINT) AS bidder_count, * FROM ({assigned(policy, size=size)})"
+        for policy in ("daily", "coarse", "week")
+        for size in (5, 10)
+    ),
+    weighted=f"""
+        SELECT policy, bidder_count, t.date, t.device_category, 1000 * revenue AS y,
+               CASE WHEN list_has_all(client_bidders, bidders) THEN (
+                   SELECT 1 / product(share) FROM propensities p WHERE p.date = t.date AND p.bidder IN bidders
+               ) ELSE 0 END AS w
+        FROM totals t JOIN assignments a ON {same("t", "a", "date, " + COHORT)} WHERE bidders IS NOT NULL""",
+    model=f"""
+        SELECT c.*, coalesce(avg(y), 0) AS m
+        FROM (SELECT DISTINCT policy, bidder_count, date, device_category FROM weighted) c
+        LEFT JOIN (FROM weighted WHERE w > 0) o
+          ON {same("c", "o", "policy, bidder_count, device_category")} AND o.date != c.date
+        GROUP BY ALL""",
+)

@@ -15,6 +15,7 @@ from bidslate.models import (
     bootstrap,
     budget,
     clusters,
+    device_rules,
     fill,
     forecast,
     hierarchy_search,
@@ -24,6 +25,7 @@ from bidslate.models import (
 )
 from bidslate.operators import masks, scoring as scorer
 from bidslate.operators.compaction import COUNTRY_LEVEL
+from bidslate.operators.devices import DEVICE_MEASURES, classify_devices
 from bidslate.operators.levels import attach_continent, with_wildcards
 from bidslate.operators.relational import aggregate, derive
 from bidslate.plans.logs import Logs
@@ -217,5 +219,23 @@ def learned_cohort_hierarchy(
     return replay.warehouse.publish("learned_hierarchy", report)
 
 
+def learned_device_rules(
+    spark: SparkSession, data_dir: str, *, run: Run = Run(), held_out_days: int = HELD_OUT_DAYS
+) -> DataFrame:
+    """Store a short device rule table learned from labelled sessions, and check it on the held-out newest days.
+
+    The `device_rules` lookup stands in for a classifier whose rules are unknown: it only labels the sessions. The
+    stored table has its form, and can take its place.
+    """
+    logs, warehouse = Logs(Inputs(spark, data_dir)), Warehouse.open(spark, run).within(run.folder)
+    is_training = f"min(partition_date) < {literal(_held_out_from(run, held_out_days))}"
+    hits = logs.read("page_hits").where("session_id IS NOT NULL")
+    sessions = aggregate(hits, ["session_id"], *DEVICE_MEASURES, f"{is_training} AS is_training")
+    kinds = aggregate(sessions, [*device_rules.DEVICE_KIND, "is_training"], "count(*) AS sessions")
+    examples = materialize(classify_devices(kinds, logs.device_rules).withColumnRenamed("device_category", "label"))
+    learned = device_rules.learn_rules(examples.where("is_training"))
+    return device_rules.rule_report(examples, warehouse.publish("learned_device_rules", learned))
+
+
 def _held_out_from(run: Run, held_out_days: int) -> date:
     return run.processing_date - timedelta(held_out_days)

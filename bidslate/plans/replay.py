@@ -106,7 +106,12 @@ class Replay:
         The first few bidders are what a smaller config would assign. That holds for compact tables too, since a
         rule is then pruned only if its whole order repeats what it inherits, or if it has nothing to inherit.
         """
-        return self.with_actuals(self._assign(self._rules("ranked_rules", bidders.first), self.strategies))
+        return self.with_actuals(self.assign_ranked(self.served_traffic))
+
+    def assign_ranked(self, rows: DataFrame) -> DataFrame:
+        """Give any rows with a date, continent and cohort their `bidders` under each strategy, in rank order."""
+        rules = self._rules("ranked_rules", bidders.first)
+        return assignment.assign(rows, rules, self.strategies, map(self._hierarchy, self.strategies))
 
     def cohort_revenue(self) -> DataFrame:
         """What each strategy earns on each traffic row that can be priced."""

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from bidslate.cohorts import CONFIG_KEY, COUNTRY, DAILY_HIERARCHY, DEVICE
-from bidslate.operators import ranks, separation
+from bidslate.operators import rank_intervals, ranks, separation
 from bidslate.operators.relational import aggregate, pivot, union_all
 from bidslate.plans.study import Study, score_partitions
 from bidslate.session import concurrently
@@ -113,6 +113,23 @@ def separation_report(
     return separation.order_curves(curves).drop("bidder_threshold").withColumnRenamed("cdf_below", "cdf_below_2")
 
 
+def rank_confidence_intervals(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run: Run = Run(),
+    scoring: Scoring = Scoring(days_smoothing=7),
+    false_discovery_rate: float = 0.05,
+) -> DataFrame:
+    """The range of ranks that the data cannot rule out, for every scored bidder.
+
+    Two bidders of a cohort count as apart only if their z-score survives a correction for all such tests of the run.
+    """
+    cohorts = materialize(rank_intervals.ranked_cohorts(Study(spark, data_dir, run).scores([scoring])))
+    cutoff = rank_intervals.discovery_cutoff(rank_intervals.pair_z_scores(cohorts), false_discovery_rate)
+    return rank_intervals.rank_intervals(cohorts, cutoff)
+
+
 def top_k_boundary(
     spark: SparkSession,
     data_dir: str,

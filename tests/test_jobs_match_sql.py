@@ -100,6 +100,7 @@ DEFINITIONS = {
     experiments.client_server_lift: experiments_sql.CLIENT_SERVER_LIFT,
     experiments.bidder_pair_interaction: experiments_sql.BIDDER_PAIR_INTERACTION,
     experiments.revenue_by_test_group: experiments_sql.REVENUE_BY_TEST_GROUP,
+    experiments.off_policy_value: experiments_sql.POLICY_VALUES,
 }
 
 
@@ -132,6 +133,7 @@ def test_on_sample_logs(run_job, sample_dir, job):
         backtests.compare_strategies,
         reports.cohort_count_report,
         experiments.bidder_pair_interaction,
+        experiments.off_policy_value,
     ],
 )
 def test_on_empty_logs(run_job, empty_dir, job):
