@@ -18,6 +18,9 @@ from bidslate.plans import (
     experiments,
     ingest,
     learning,
+    log_ids,
+    nightly,
+    publishing,
     quality,
     reports,
     scores,
@@ -26,22 +29,26 @@ from bidslate.plans import (
 )
 from bidslate.session import build_session
 from bidslate.settings import Thresholds
-from bidslate.streaming import log_streams, table_streams
+from bidslate.streaming import closing_streams, log_streams, table_streams
 
 _JOB_MODULES = (
     ingest,
     quality,
+    log_ids,
     statistics,
     scores,
     configs,
+    publishing,
     assignments,
     backtests,
+    nightly,
     reports,
     experiments,
     sketches,
     learning,
     log_streams,
     table_streams,
+    closing_streams,
 )
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
