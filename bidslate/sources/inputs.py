@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from bidslate.functions.literals import is_between
+from bidslate.functions.literals import is_between, is_one_of
 from bidslate.operators.relational import union_all
 from bidslate.session import SKEW_SETTINGS, apply_defaults
 from bidslate.settings import RunWindow
