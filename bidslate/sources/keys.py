@@ -15,23 +15,35 @@ from bidslate.sources.warehouse import Warehouse
 MAX_BROADCAST_KEYS = 4_000_000
 
 
+def key_hash(columns: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(columns)})"
+
+
 class KeySet:
-    """The keys of some rows, kept in `scratch` as hashes. Null is a value like any other.
+    """The keys of some `rows`, kept in `scratch` as hashes. Null is a value like any other.
 
     Two keys with one hash count as the same, so use it where a few extra rows do no harm.
     """
 
     def __init__(self, rows: DataFrame, columns: Sequence[str], scratch: Warehouse):
-        self._rows = rows
+        self.rows = rows
         self._columns = columns
         self._scratch = scratch
 
     def restrict(self, table: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
         """The table's rows with one of the keys. It is not shuffled unless the keys are too many to broadcast."""
-        return table.join(self._hashes, F.xxhash64(*(columns or self._columns)) == F.col("key_hash"), "left_semi")
+        return table.join(self._hinted, F.expr(f"{key_hash(columns or self._columns)} = key_hash"), "left_semi")
+
+    def found_in(self, index: DataFrame, column: str) -> set:
+        """The values of `column`, which must be few, in those rows of an index whose `key_hash` is one of these."""
+        found = index.join(self._hinted, "key_hash", "left_semi")
+        return {value for (value,) in found.select(column).distinct().collect()}
 
     @cached_property
     def _hashes(self) -> DataFrame:
-        hashes = self._rows.select(F.xxhash64(*self._columns).alias("key_hash")).distinct()
-        stored = self._scratch.store(f"keys_{uuid.uuid4().hex}", hashes)
-        return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_KEYS else never_broadcast(stored)
+        hashes = self.rows.selectExpr(f"{key_hash(self._columns)} AS key_hash").distinct()
+        return self._scratch.store(f"keys_{uuid.uuid4().hex}", hashes)
+
+    @cached_property
+    def _hinted(self) -> DataFrame:
+        return (F.broadcast if self._hashes.count() <= MAX_BROADCAST_KEYS else never_broadcast)(self._hashes)

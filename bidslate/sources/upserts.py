@@ -3,18 +3,36 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from bidslate.functions.dates import period_start
+from bidslate.functions.literals import is_one_of
 from bidslate.operators.relational import derive, join_null_safe, over, union_all
 from bidslate.operators.skew import never_broadcast
-from bidslate.sources.keys import KeySet
+from bidslate.sources.keys import KeySet, key_hash
 from bidslate.sources.warehouse import Warehouse
 
 SNAPSHOT_EVERY = 16
 
 
+class Filing(NamedTuple):
+    """Puts each row in the folder of the `week` of its `day`, so that a lookup opens only the weeks with its keys.
+
+    If that day does not follow from the columns that are looked up, `index_by` must name them, and their hashes are
+    stored with each week. Rows with a null day are read by every lookup, which suits keys that every batch has.
+    """
+
+    day: str
+    index_by: Sequence[str] = ()
+
+    @property
+    def week(self) -> str:
+        return period_start(self.day, "week")
+
+
 class UpsertTable:
     """A keyed table stored as numbered sets of changed rows, of which the newest for each key counts.
 
@@ -24,12 +42,19 @@ class UpsertTable:
     """
 
     def __init__(
-        self, warehouse: Warehouse, name: str, schema: str, keys: Sequence[str], snapshot_every: int = SNAPSHOT_EVERY
+        self,
+        warehouse: Warehouse,
+        name: str,
+        schema: str,
+        keys: Sequence[str],
+        snapshot_every: int = SNAPSHOT_EVERY,
+        filing: Filing | None = None,
     ):
         self._folder = warehouse.within(name)
-        self._schema = StructType.fromDDL(f"{schema}, deleted boolean, version bigint")
+        self._schema = StructType.fromDDL(f"{schema}, deleted boolean, version bigint, week date")
+        self._filing = filing
         self._snapshot_every = snapshot_every
-        self.columns = self._schema.names[:-2]
+        self.columns = self._schema.names[:-3]
         self.keys = list(keys)
         self.values = [column for column in self.columns if column not in keys]
 
@@ -47,7 +72,7 @@ class UpsertTable:
 
     def changes(self, version: int) -> DataFrame:
         """The rows of one commit, with `deleted`."""
-        return self._folder.read("changes", self._schema, [{"version": version}]).drop("version")
+        return self._folder.read("changes", self._schema, [{"version": version}]).drop("version", "week")
 
     def read(self, before: int | None = None, among: str = "TRUE", only: KeySet | None = None) -> DataFrame:
         """The table as the versions below `before` left it.
@@ -57,7 +82,7 @@ class UpsertTable:
         parts = self._parts(before)
         history = self._history(parts).where(among)
         if only and any(parts.values()):
-            history = only.restrict(history)
+            history = only.restrict(history.where(self._may_hold(only, parts)))
         return self._newest(history, parts).selectExpr(*self.columns)
 
     def join_current(self, rows: DataFrame, before: int, only: KeySet | None = None, how: str = "left") -> DataFrame:
@@ -67,7 +92,26 @@ class UpsertTable:
 
     def _write(self, kind: str, version: int, rows: DataFrame, deleted: str) -> None:
         typed = (f"CAST({name} AS {self._schema[name].dataType.simpleString()}) AS {name}" for name in self.columns)
-        self._folder.replace(f"{kind}/version={version}", rows.selectExpr(*typed, f"{deleted} AS deleted"))
+        part, stored = f"{kind}/version={version}", rows.selectExpr(*typed, f"{deleted} AS deleted")
+        if not (filing := self._filing):
+            self._folder.replace(part, stored)
+            return
+        self._folder.replace(part, derive(stored, week=filing.week).hint("rebalance", "week"), ["week"])
+        if filing.index_by:
+            filed = self._history({kind: [version]}).where("week IS NOT NULL")
+            hashes = filed.selectExpr(f"{key_hash(filing.index_by)} AS key_hash", "week")
+            self._folder.replace(f"index/{part}", hashes.distinct())
+
+    def _may_hold(self, only: KeySet, parts: dict[str, list[int]]) -> str:
+        """A condition for the weeks in which any version of the keys is filed."""
+        if not (filing := self._filing):
+            return "TRUE"
+        if filing.index_by:
+            index = self._history(parts, "index/", "key_hash bigint, week date, version bigint")
+            weeks = only.found_in(index, "week")
+        else:
+            weeks = only.rows.selectExpr(f"collect_set({filing.week})").first()[0]
+        return f"week IS NULL OR {is_one_of('week', weeks)}"
 
     def _parts(self, before: int | None) -> dict[str, list[int]]:
         """The newest finished snapshot below `before`, if any, and the finished changes after it."""
@@ -81,9 +125,9 @@ class UpsertTable:
         snapshot = next(finished("snapshots", -1), -1)
         return {"snapshots": [snapshot] if snapshot >= 0 else [], "changes": list(finished("changes", snapshot))}
 
-    def _history(self, parts: dict[str, list[int]]) -> DataFrame:
+    def _history(self, parts: dict[str, list[int]], prefix: str = "", schema: str | None = None) -> DataFrame:
         stored = [
-            self._folder.read(kind, self._schema, [{"version": version} for version in versions])
+            self._folder.read(prefix + kind, schema or self._schema, [{"version": version} for version in versions])
             for kind, versions in parts.items()
             if versions
         ]

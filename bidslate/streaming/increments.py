@@ -10,16 +10,15 @@ from pyspark.sql import DataFrame
 
 from bidslate.functions.literals import is_one_of
 from bidslate.operators.auctions import PARSED_COLUMNS, parse_auctions, with_host
-from bidslate.operators.relational import union_all
+from bidslate.operators.relational import aggregate, union_all
 from bidslate.plans.logs import Logs
+from bidslate.session import concurrently
 from bidslate.settings import RunWindow
-from bidslate.sources.inputs import Inputs, in_partitions
+from bidslate.sources.inputs import Inputs
 from bidslate.sources.keys import KeySet
 from bidslate.sources.warehouse import Warehouse, scratch_folder
-from bidslate.streaming.runner import drain
-
-_AUCTION_KEY = ["fs_auction_id", "placement_id"]
-_WIN_KEY = ["auction_id", "placement_id"]
+from bidslate.streaming.log_index import LogIndex
+from bidslate.streaming.runner import drain, land_by_day
 
 
 @dataclass(frozen=True)
@@ -27,7 +26,8 @@ class Progress:
     """What the tables hold as of one `version`.
 
     That is the streamed log through `batch`, and the other logs with the row `counts` per day that they had when
-    their `files` were last seen. Only the `days` of the run window count.
+    their `files` were last seen. Only the `days` of the run window count, and `indexed` gives the version that last
+    described each of them.
     """
 
     version: int = -1
@@ -36,6 +36,7 @@ class Progress:
     lookups: str = ""
     files: str = ""
     counts: dict[str, dict[str, int]] = field(default_factory=dict)
+    indexed: dict[str, int] = field(default_factory=dict)
 
     def changes_since(self, done: Progress, streamed: str) -> dict[str, str] | None:
         """For each log, a condition for the rows that now count and did not, or the other way round.
@@ -53,36 +54,55 @@ class Progress:
         conditions = {log: _arrived_on(days) for log, days in changed.items()}
         return {**conditions, streamed: f"batch > {done.batch} OR {_arrived_on(moved)}"}
 
+    def still_indexed(self, done: Progress, landed: Collection[str]) -> dict[str, int]:
+        """The indexed days of the window to which no log has added a row."""
+        grown = {day for log, days in self.counts.items() for day in days if days[day] != done.counts[log].get(day)}
+        return {day: done.indexed[day] for day in done.indexed.keys() & self.days if day not in {*grown, *landed}}
+
 
 class AffectedLogs(Logs):
     """The window's logs, cut down to all the rows of the sessions in `affected`; None stands for every session.
 
-    The auctions in `tables` are already parsed.
+    `changes` holds a condition for the changed rows of each of the whole `tables`, in which auctions are already
+    parsed. Sessions are told apart by the auction columns in `unit`, the id first.
     """
 
     def __init__(
         self,
         inputs: Inputs,
-        window: RunWindow,
+        index: LogIndex,
         tables: Mapping[str, DataFrame],
         changes: Mapping[str, str] | None,
+        unit: Sequence[str],
         scratch: Warehouse,
     ):
-        super().__init__(inputs, window)
+        super().__init__(inputs, index.window)
         self.scratch = scratch
         self.affected: KeySet | None = None
-        self._rows = rows = {name: in_partitions(table, window) for name, table in tables.items()}
+        self._rows = rows = dict(index.logs)
         if changes is None:
             return
+
+        def ids(frame: DataFrame, column: str) -> KeySet:
+            return KeySet(frame, [column], scratch)
+
+        def with_new_device() -> DataFrame:
+            earlier = index.rows("page_hits", "session", ids(changed["page_hits"], "session_id"))
+            moved = _reclassified(earlier.where(f"NOT ({changes['page_hits']})"), changed["page_hits"])
+            return index.rows("auctions", "session", ids(moved, "session_id"))
+
+        def with_new_win() -> DataFrame:
+            return index.rows("auctions", "auction", ids(changed["wins"].dropna(subset="auction_id"), "auction_id"))
+
         changed = {name: table.where(changes[name]) for name, table in tables.items()}
-        touched = [changed["auctions"], changed["page_hits"].selectExpr("session_id AS fs_session_id")]
-        if "wins" in tables:
-            touched.append(KeySet(changed["wins"], _WIN_KEY, scratch).restrict(rows["auctions"], _AUCTION_KEY))
-        self.affected = KeySet(union_all(each.select("fs_session_id") for each in touched), ["fs_session_id"], scratch)
+        reached = concurrently(inputs.spark, with_new_device, *([with_new_win] if "wins" in tables else []))
+        units = union_all(each.select(*unit) for each in [changed["auctions"], *reached])
+        touched = scratch.store("touched", units.distinct())
+        self.affected, sessions = KeySet(touched, unit, scratch), ids(touched, "fs_session_id")
+        rows |= {name: index.rows(name, "session", sessions) for name in ("auctions", "page_hits")}
         rows["auctions"] = scratch.store("auctions", self.affected.restrict(rows["auctions"]))
-        rows["page_hits"] = self.affected.restrict(rows["page_hits"], ["session_id"])
         if "wins" in tables:
-            rows["wins"] = KeySet(rows["auctions"], _AUCTION_KEY, scratch).restrict(rows["wins"], _WIN_KEY)
+            rows["wins"] = index.rows("wins", "auction", ids(rows["auctions"], "fs_auction_id"))
 
     def read(self, name: str) -> DataFrame:
         return self._rows[name]
@@ -109,10 +129,17 @@ class SessionFeed:
     """
 
     def __init__(
-        self, inputs: Inputs, window: RunWindow, folder: Warehouse, streamed: str, others: Sequence[str], update: Update
+        self,
+        inputs: Inputs,
+        window: RunWindow,
+        folder: Warehouse,
+        streamed: str,
+        others: Sequence[str],
+        update: Update,
+        unit: Sequence[str] = ("fs_session_id",),
     ):
         self._inputs, self._window, self._folder = inputs, window, folder
-        self._streamed, self._others, self._update = streamed, others, update
+        self._streamed, self._others, self._update, self._unit = streamed, others, update, unit
         versions = sorted(map(int, folder.partition_values("progress")), reverse=True)
         noted = next((each for each in versions if folder.is_finished("progress", {"version": each})), None)
         self._done = Progress() if noted is None else Progress(**folder.read_note("progress", {"version": noted}))
@@ -128,24 +155,32 @@ class SessionFeed:
 
         def land(rows: DataFrame, batch: int) -> None:
             if batch > self._done.batch:
-                self._folder.replace(f"arrivals/batch={batch}", _prepared(self._streamed, rows))
-                self._advance(replace(goal, batch=batch))
+                landed = land_by_day(self._folder, _prepared(self._streamed, rows), batch)
+                self._advance(replace(goal, batch=batch), set(map(str, landed)))
 
         drain(inputs.stream(self._streamed, files_per_batch).writeStream.foreachBatch(land), self._folder)
-        goal = replace(goal, version=self._done.version, batch=self._done.batch)
+        goal = replace(goal, version=self._done.version, batch=self._done.batch, indexed=self._done.indexed)
         if goal != self._done:
             self._advance(goal)
         return self._done.version + 1
 
-    def _advance(self, goal: Progress) -> None:
+    def _advance(self, goal: Progress, landed: Collection[str] = ()) -> None:
         goal, spark = replace(goal, version=self._done.version + 1), self._inputs.spark
         schema = _prepared(self._streamed, self._inputs.log(self._streamed)).selectExpr("*", "0L AS batch").schema
         tables = {log: self._static(log, goal) for log in self._others}
         tables[self._streamed] = self._folder.read("arrivals", schema).where(f"batch <= {goal.batch}")
         changes = goal.changes_since(self._done, self._streamed)
-        with scratch_folder(spark) as scratch:
-            logs = AffectedLogs(self._inputs, self._window, tables, changes, Warehouse(spark, scratch))
-            self._update(logs, goal.version)
+        kept = {} if changes is None else goal.still_indexed(self._done, landed)
+        stale = [date.fromisoformat(day) for day in goal.days if day not in kept]
+        index = LogIndex(self._folder, tables, self._window, {date.fromisoformat(day): kept[day] for day in kept})
+
+        def update() -> None:
+            with scratch_folder(spark) as scratch:
+                logs = AffectedLogs(self._inputs, index, tables, changes, self._unit, Warehouse(spark, scratch))
+                self._update(logs, goal.version)
+
+        concurrently(spark, update, lambda: index.write(stale, goal.version))
+        goal = replace(goal, indexed=dict.fromkeys(goal.days, goal.version) | kept)
         self._folder.write_note("progress", {"version": goal.version}, asdict(goal))
         self._done = goal
 
@@ -159,6 +194,13 @@ class SessionFeed:
         return parsed.store("parsed_auctions", rows.hint("rebalance", "partition_date"), days)
 
 
+def _reclassified(earlier_hits: DataFrame, changed_hits: DataFrame) -> DataFrame:
+    """The sessions whose device the changed hits decide. Most hits, and nearly all of a placeholder id, do not."""
+    hits = union_all([earlier_hits.selectExpr("*", "TRUE AS is_earlier"), changed_hits])
+    is_same = " AND ".join(f"min({name}) <=> min({name}) FILTER (WHERE is_earlier)" for name in ("device_class", "os"))
+    return aggregate(hits.where("session_id IS NOT NULL"), ["session_id"], f"{is_same} AS is_same").where("NOT is_same")
+
+
 def _prepared(log: str, rows: DataFrame) -> DataFrame:
     return with_host(parse_auctions(rows)).select(*PARSED_COLUMNS, "host") if log == "auctions" else rows
 

@@ -17,9 +17,10 @@ from bidslate.operators.skew import never_broadcast
 from bidslate.settings import Run
 from bidslate.sources.inputs import Inputs
 from bidslate.sources.keys import KeySet
-from bidslate.sources.upserts import UpsertTable
+from bidslate.sources.upserts import Filing, UpsertTable
 from bidslate.sources.warehouse import Warehouse, scratch_folder
-from bidslate.streaming.runner import FILES_PER_BATCH, drain, stream_folder
+from bidslate.streaming.log_index import is_placeholder
+from bidslate.streaming.runner import FILES_PER_BATCH, drain, land_by_day, stream_folder
 
 MATCH_DAYS = 1
 
@@ -60,6 +61,7 @@ def stream_session_devices(
         "session_id string, device_class string, os string, device_category string, "
         "hit_count bigint, last_partition date",
         keys=["session_id"],
+        filing=Filing(f"IF({is_placeholder('session_id')}, NULL, last_partition)", index_by=["session_id"]),
     )
     device_rules = inputs.lookup("device_rules")
 
@@ -104,7 +106,7 @@ def stream_sliding_bidder_revenue(
     daily = UpsertTable(folder, "day_totals", "partition_date date, bidder string, wins bigint, units bigint", day_key)
 
     def land_and_recount(wins: DataFrame, batch: int) -> None:
-        if not (days := _land(folder, wins, batch)):
+        if not (days := land_by_day(folder, wins, batch)):
             return
         landed = folder.read("arrivals", wins.schema).where(is_one_of("partition_date", days))
         daily.commit(batch, aggregate(landed.distinct(), day_key, "count(*) AS wins", "coalesce(sum(cpm), 0) AS units"))
@@ -145,7 +147,7 @@ def stream_auction_win_join(
     )
 
     def land_and_match(rows: DataFrame, batch: int) -> None:
-        if days := _days_around(_land(folder, rows, batch)):
+        if days := _days_around(land_by_day(folder, rows, batch)):
             landed = folder.read("arrivals", rows.schema).where(is_one_of("partition_date", _days_around(days)))
             matches = _match(landed).hint("rebalance", "partition_date")
             folder.replace_partitions("matches", matches, [{"partition_date": day} for day in days])
@@ -183,12 +185,5 @@ def _match(arrivals: DataFrame) -> DataFrame:
     )
 
 
-def _land(folder: Warehouse, rows: DataFrame, batch: int) -> list[date]:
-    """Store a batch by day of arrival, and return its days."""
-    name = f"arrivals/batch={batch}"
-    folder.replace(name, rows.hint("rebalance", "partition_date"), ["partition_date"])
-    return list(map(date.fromisoformat, folder.partition_values(name)))
-
-
 def _days_around(days: Iterable[date], before: int = MATCH_DAYS, after: int = MATCH_DAYS) -> list[date]:
     return sorted({day + timedelta(shift) for day in days for shift in range(-before, after + 1)})

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from bidslate.settings import Run
@@ -21,3 +23,10 @@ def drain(writer: DataStreamWriter, folder: Warehouse) -> StreamingQuery:
     query = writer.option("checkpointLocation", folder.path("checkpoint")).trigger(availableNow=True).start()
     query.awaitTermination()
     return query
+
+
+def land_by_day(folder: Warehouse, rows: DataFrame, batch: int) -> list[date]:
+    """Store a batch in the folder's `arrivals` by day of arrival, and return its days."""
+    name = f"arrivals/batch={batch}"
+    folder.replace(name, rows.hint("rebalance", "partition_date"), ["partition_date"])
+    return list(map(date.fromisoformat, folder.partition_values(name)))

@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from bidslate.cohorts import COHORT, DAILY_HIERARCHY, TRAFFIC_KEY
+from bidslate.functions.dates import period_start
 from bidslate.functions.literals import literal
 from bidslate.operators import compaction, masks, scoring as scorer
 from bidslate.operators.history import RULE_KEY
@@ -28,19 +29,28 @@ from bidslate.settings import BIDDER_COUNT, SMALL, Run, Scoring, Strategy, Thres
 from bidslate.sources.inputs import Inputs
 from bidslate.sources.keys import KeySet
 from bidslate.sources.schemas import STATISTICS
-from bidslate.sources.upserts import UpsertTable
+from bidslate.sources.upserts import Filing, UpsertTable
 from bidslate.sources.warehouse import Warehouse
 from bidslate.streaming.increments import AffectedLogs, SessionFeed
+from bidslate.streaming.log_index import is_placeholder
 from bidslate.streaming.runner import FILES_PER_BATCH, stream_folder
 
+# Masks are random, so they tell apart the many visitors behind a placeholder id, who then need not all be redone.
+_MASKED_SESSION = ("fs_session_id", "fs_clientservermask")
+
+_BY_DATE = Filing("date")
+_LAST_DATE = "coalesce(date, previous_date)"
+
 
 def stream_traffic_stats(
     spark: SparkSession, data_dir: str, *, run: Run = Run(), files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep the daily traffic table up to date as auctions arrive."""
     folder = stream_folder(spark, run, f"traffic_stats/{run.variant}")
-    visits = UpsertTable(folder, "visits", f"{_strings(VISIT_KEY)}, date date, previous_date date", VISIT_KEY)
-    traffic = UpsertTable(folder, "traffic_stats", STATISTICS["traffic_stats"], TRAFFIC_KEY)
+    filing = Filing(f"IF({is_placeholder('fs_session_id')}, NULL, {_LAST_DATE})", index_by=["fs_session_id"])
+    schema = f"{_strings(VISIT_KEY)}, date date, previous_date date"
+    visits = UpsertTable(folder, "visits", schema, VISIT_KEY, filing=filing)
+    traffic = UpsertTable(folder, "traffic_stats", STATISTICS["traffic_stats"], TRAFFIC_KEY, filing=_BY_DATE)
 
     def update(logs: AffectedLogs, version: int) -> None:
         both = visits.join_current(logs.traffic_visits(), version, logs.affected, "full")
@@ -61,12 +71,13 @@ def stream_bidder_stats(
     """Keep the experiment sessions and the daily bidder statistics up to date as wins arrive."""
     folder = stream_folder(spark, run, f"bidder_stats/{run.variant}")
     session_table = _session_table(folder)
-    stats = UpsertTable(folder, "bidder_stats", STATISTICS["bidder_stats"], masks.STATS_KEY)
+    stats = UpsertTable(folder, "bidder_stats", STATISTICS["bidder_stats"], masks.STATS_KEY, filing=_BY_DATE)
 
     def update(logs: AffectedLogs, version: int) -> None:
         _add_statistics(stats, version, _merge_sessions(session_table, version, logs, run), logs)
 
-    feed = SessionFeed(Inputs(spark, data_dir), run.window, folder, "wins", ["auctions", "page_hits"], update)
+    inputs = Inputs(spark, data_dir)
+    feed = SessionFeed(inputs, run.window, folder, "wins", ["auctions", "page_hits"], update, _MASKED_SESSION)
     reported = dated_within(stats.read(feed.catch_up(files_per_batch)), run.window)
     return masks.with_revenue(reported).selectExpr(*masks.STATS_COLUMNS)
 
@@ -109,13 +120,15 @@ def stream_serving_rules(
         # Unsmoothed, a day has rules exactly if the whole world passes the thresholds. Only that day is scored.
         scored_days = scores(dated_within(worldwide.read(version + 1), run.window), levels=1)
         newest = literal(scored_days.selectExpr("max(date)").first()[0])
-        candidates = session_table.read(version + 1, among=f"{newest} IN (date, previous_date)")
+        was_on_that_day = f"week = {period_start(newest, 'week')} AND date = {newest}"
+        keys = KeySet(session_table.read(version + 1, among=was_on_that_day), _MASKED_SESSION, logs.scratch)
+        candidates = session_table.read(version + 1, only=keys)
         stats = masks.bidder_statistics(candidates.where(f"date = {newest}"), logs.codebook)
         configs = scorer.with_bidders_text(scorer.top_bidders(scores(stats, len(DAILY_HIERARCHY)), bidder_count))
         rules = compaction.compact_by_country(logs.scratch.store("newest_configs", configs), country_map)
         _publish(serving, version, derive(with_wildcards(rules), serve_date="date_add(date, 1)"))
 
-    feed = SessionFeed(inputs, run.window, folder, "auctions", ["wins", "page_hits"], update)
+    feed = SessionFeed(inputs, run.window, folder, "auctions", ["wins", "page_hits"], update, _MASKED_SESSION)
     return serving.read(feed.catch_up(files_per_batch))
 
 
@@ -125,7 +138,8 @@ def _strings(columns: Sequence[str]) -> str:
 
 def _session_table(folder: Warehouse) -> UpsertTable:
     values = "revenue_units bigint, ts timestamp, date date, previous_units bigint, previous_date date"
-    return UpsertTable(folder, "experiment_sessions", f"{_strings(SESSION_ROW_KEY)}, {values}", SESSION_ROW_KEY)
+    schema, filing = f"{_strings(SESSION_ROW_KEY)}, {values}", Filing(_LAST_DATE, index_by=_MASKED_SESSION)
+    return UpsertTable(folder, "experiment_sessions", schema, SESSION_ROW_KEY, filing=filing)
 
 
 def _merge_sessions(table: UpsertTable, version: int, logs: AffectedLogs, run: Run) -> DataFrame:

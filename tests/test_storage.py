@@ -12,7 +12,8 @@ import pytest
 from bidslate import Run, Scoring, Thresholds
 from bidslate.plans import assignments, backtests, configs, ingest, sketches, statistics, statistics_sql
 from bidslate.sources.inputs import SchemaMismatch
-from bidslate.sources.upserts import UpsertTable
+from bidslate.sources.keys import KeySet
+from bidslate.sources.upserts import Filing, UpsertTable
 from bidslate.sources.warehouse import Warehouse, temporary_folder
 from tests.awkward_logs import LOOKUP_ROWS, won_sessions, write_inputs, write_table
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -60,6 +61,15 @@ def test_upserts_survive_replays_snapshots_and_unfinished_commits(spark, table,
     assert dict(current.selectExpr("key", "stored.value").collect()) == {"a": None, "b": 3, "c": None, None: 2}
 
 
+def test_a_lookup_follows_a_key_from_week_to_week_and_through_snapshots(spark, table, tmp_path):
+    schema, folder = "key string, day date", Warehouse(spark, tmp_path)
+    stored = UpsertTable(folder, "t", schema, ["key"], snapshot_every=3, filing=Filing("day", index_by=["key"]))
+    wanted = KeySet(table("key string", ("a",)), ["key"], folder.within("scratch"))
+    for version, day in enumerate([date(2024, 9, 1), date(2024, 8, 1), date(2024, 10, 1), None]):
+        stored.commit(version, table(schema, ("a", day), (f"other{version}", date(2024, 9, 1))))
+        assert stored.read(only=wanted).collect() == [("a", day)]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -4,13 +4,14 @@ import os
 import random
 from dataclasses import replace
 from datetime import date
+from itertools import product
 
 import pytest
 
 from bidslate import Run
 from bidslate.plans import statistics_sql
 from bidslate.streaming import log_streams, log_streams_sql, table_streams, table_streams_sql
-from tests.awkward_logs import LOOKUP_ROWS, awkward_rows, write_table
+from tests.awkward_logs import LOOKUP_ROWS, awkward_rows, won_sessions, write_inputs, write_table
 from tests.compare import assert_matches_sql, assert_same_rows
 
 STREAMS = {
@@ -85,6 +86,40 @@ def test_all_logs_grow_and_the_processing_date_advances(spark, tmp_path, job, re
     assert set(tmp_path.glob("warehouse/**/part-*")) == stored
 
 
+@pytest.mark.parametrize("job", [log_streams.stream_session_devices, *TABLE_STREAMS])
+def test_a_batch_opens_only_the_days_and_weeks_that_hold_its_sessions(spark, tmp_path, job):
+    data, run = tmp_path / "data", Run(warehouse=str(tmp_path / "warehouse"))
+    days = [date(2024, 8, 6), date(2024, 8, 20), date(2024, 9, 17), date(2024, 10, 9)]
+    logs = won_sessions((day, "ash", 1) for day in days for _ in range(40))
+    # Every day has a visitor without an id, and one session from September returns on the last day.
+    for number, row in enumerate(logs["auctions"][::40]):
+        row[4][1:3] = "fs_session_id=undefined", f"fs_clientservermask=22{number}"
+    logs["auctions"][-1][4][1] = "fs_session_id=s100"
+    logs["page_hits"] = [(row[4][1].partition("=")[2], "phone", "droid", row[-1]) for row in logs["auctions"]]
+    logs["page_hits"].append(("s101", "desktop", "win", days[-1]))
+
+    def deliver(*arrived: date) -> None:
+        for name, day in product(logs, arrived):
+            file = data / f"{name}.parquet" / f"partition_date={day}" / "part-0.parquet"
+            write_table(file, name, [row for row in logs[name] if row[-1] == day])
+
+    for name, rows in LOOKUP_ROWS.items():
+        write_table(data / f"{name}.parquet", name, rows)
+    deliver(*days[:-1])
+    job(spark, str(data), run=run)
+    # August's files, raw and stored, are corrupted on purpose. Only their footers still work, to count rows by.
+    august = {file: file.read_bytes() for file in tmp_path.glob("**/*=2024-08-*/part-*")}
+    for file, content in august.items():
+        footer = int.from_bytes(content[-8:-4], "little") + 8
+        file.write_bytes(bytes(len(content) - footer) + content[-footer:])
+    deliver(days[-1])
+    result = job(spark, str(data), run=run)
+    for file, content in august.items():
+        file.write_bytes(content)
+    assert len(august) > 6
+    assert_matches_sql(result, write_inputs(tmp_path / "whole", logs), STREAMS[job][1])
+
+
 def test_a_log_that_is_one_file_can_be_streamed(spark, awkward_dir):
     result = log_streams.stream_sliding_bidder_revenue(spark, awkward_dir)
     assert_matches_sql(result, awkward_dir, log_streams_sql.SLIDING_BIDDER_REVENUE)
