@@ -6,8 +6,8 @@ threshold are linked, and every such pair that shares a bucket ends up in one cl
 1. Exact copies become one text, which also counts once towards the document frequencies.
 2. Each text is compared with the anchor of each of its buckets, the member with the least weight of its own. For
    a group of near copies of any size this usually connects everything, at one comparison per member.
-3. The members of buckets that then still hold several classes are regrouped by their rarest shingles, one of which
-   any near pair must share. Pages that have only a template in common part here, and the others are compared.
+3. The texts of classes that then still share a bucket are regrouped by their rarest shingles, one of which any
+   near pair must share. Pages that have only a template in common part here, and the others are compared.
 
 Comparisons run in tiles of bounded size, and a tile reports only the links that join two of its classes.
 """
@@ -129,14 +129,16 @@ def _roots(vectors: DataFrame, similarity: Similarity, store: Store) -> DataFram
     buckets = store(aggregate(entries, ["bucket"], *measures).where("members > 1"))
     joined = join_groups(entries, buckets, "bucket", "node")
     hopeful = joined.where(f"oddness + anchor.oddness <= {literal(similarity.max_oddness)}")
-    members = store(hopeful.selectExpr("bucket", "node", "size", "anchor.node AS anchor", "bucket_size"))
-    roots = connected_components(store(_links(_anchor_seats(members), vectors, similarity)), store)
-    labelled = _labelled(members, roots)
-    mixed = store(_mixed_groups(labelled, "bucket"))
+    blocks = f"ceil(max(bucket_size) * {ANCHOR_SPLIT} / {TILE_BYTES}) AS blocks"
+    anchored = store(aggregate(hopeful, ["node", "anchor.node AS anchor"], blocks))
+    roots = connected_components(store(_links(_anchor_seats(anchored), vectors, similarity)), store)
+    classes = store(aggregate(_labelled(anchored, roots), ["anchor", "label"], "count(*) AS texts"))
+    mixed = store(_mixed_groups(classes, "anchor"))
     if mixed.isEmpty():
         return roots
-    unsettled = join_groups(labelled, mixed, "bucket", "node").select("node", "label").dropDuplicates(["node"])
-    seats = _outsider_seats(_regroup(unsettled.join(never_broadcast(vectors), "node"), similarity, store), store)
+    unsettled = store(aggregate(join_groups(classes, mixed, "anchor", "label"), ["label"], "max(texts) AS members"))
+    texts = join_groups(_labelled(vectors.drop("buckets"), roots), unsettled, "label", "node")
+    seats = _outsider_seats(_regroup(texts, similarity, store), store)
     more_links = store(_links(seats, vectors, similarity))
     return roots if more_links.isEmpty() else connected_components(more_links.union(roots), store)
 
@@ -145,11 +147,9 @@ def _labelled(frame: DataFrame, roots: DataFrame) -> DataFrame:
     return derive(frame.join(never_broadcast(roots), "node", "left"), label="coalesce(root, node)").drop("root")
 
 
-def _anchor_seats(members: DataFrame) -> DataFrame:
+def _anchor_seats(anchored: DataFrame) -> DataFrame:
     """Each text meets each of its anchors once, however many buckets they share."""
-    blocks = f"ceil(max(bucket_size) * {ANCHOR_SPLIT} / {TILE_BYTES}) AS blocks"
-    pairs = aggregate(members.where("node <> anchor"), ["node", "anchor"], blocks)
-    tiled = derive(pairs, tile="xxhash64(anchor, blocks, pmod(xxhash64(node), blocks))")
+    tiled = derive(anchored.where("node <> anchor"), tile="xxhash64(anchor, blocks, pmod(xxhash64(node), blocks))")
     both = "inline(array(struct(node, FALSE AS is_probe), struct(anchor AS node, TRUE AS is_probe)))"
     return derive(tiled.selectExpr("tile", both).distinct(), label="node")
 
