@@ -27,7 +27,7 @@ from bidslate.llm.batches import Batches, cut_bytes, flat_bytes, map_batches, sl
 from bidslate.llm.hashing import IS_WORD_BYTE, Words
 from bidslate.llm.max_sketch import MAX_LEVEL, MaxSketch
 from bidslate.llm.tables import keep, working_tables
-from bidslate.llm.text import LAST_RANK, RANK, TERM, TERMS, TEXT
+from bidslate.llm.text import LAST_RANK, RANK, TERMS, TEXT
 from bidslate.operators.relational import aggregate, derive, over, union_all
 from bidslate.operators.skew import shuffle_partitions
 
@@ -87,7 +87,7 @@ class SketchIndex:
     def build(cls, docs: DataFrame, ranking: Bm25 = Bm25(), sketch: MaxSketch = MaxSketch()) -> SketchIndex:
         """Index every row's `doc_id` and `text`. The sketch's shape affects only the speed of a search."""
         texts = docs.selectExpr(f"{RANK} AS doc_rank", _VALID_TEXT)
-        lengths = texts.selectExpr(f"regexp_count(text, {literal(TERM)}) AS length")
+        lengths = map_batches(texts.select("text"), _count_terms, "length bigint")
         count, total = lengths.selectExpr("count_if(length > 0)", "coalesce(sum(length), 0)").first()
         step = partial(_index, ranking=ranking, sketch=sketch, document_count=count, total_length=total)
         return cls(keep(map_batches(texts, step, _INDEX)), count, sketch)
@@ -189,16 +189,30 @@ def _index(batches: Batches, ranking: Bm25, sketch: MaxSketch, document_count: i
         yield pa.record_batch(columns).filter(lengths > 0)
 
 
+def _count_terms(batches: Batches) -> Batches:
+    for batch in slices(batches, "text"):
+        data, offsets = _spaced_bytes(batch["text"])
+        starts = _edges(IS_WORD_BYTE.take(data))[0]
+        yield pa.record_batch({"length": np.diff(np.searchsorted(starts, offsets))})
+
+
 def _split_terms(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """What `TERMS` gives, for all texts end to end, and how many terms each text has."""
-    data, offsets = flat_bytes(pc.binary_join_element_wise(pc.ascii_lower(texts.cast(pa.string())), "", " "))
+    data, offsets = _spaced_bytes(pc.ascii_lower(texts))
     is_term = IS_WORD_BYTE.take(data)
-    edges = np.flatnonzero(np.diff(is_term, prepend=False))
-    starts, ends = edges[0::2], edges[1::2]
+    starts, ends = _edges(is_term)
     terms = cut_bytes(data[is_term], np.cumulative_sum(ends - starts, include_initial=True)).cast(pa.string())
     return terms.dictionary_encode(), np.diff(np.searchsorted(starts, offsets))
 
 
+def _spaced_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    return flat_bytes(pc.binary_join_element_wise(texts.cast(pa.string()), "", " "))
+
+
+def _edges(is_term: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.diff(is_term, prepend=False)).reshape(-1, 2).T
+
+
 def _search(batches: Batches, block: _Block, sketch: MaxSketch, k: int) -> Batches:
     """Each query's k best among a task's documents. Thresholds carry over, so later slices need little rescoring."""
     if not len(block.ids):
