@@ -58,7 +58,7 @@ def learn_rules(examples: DataFrame) -> DataFrame:
     cover("TRUE", [])
     # The last rule has only its own examples left, so it can be widened without harm.
     *earlier, last = rules or [_CATCH_ALL]
-    ordered = [*earlier, _CATCH_ALL._replace(label=last.label)]
+    ordered = _pruned(examples, [*earlier, _CATCH_ALL._replace(label=last.label)])
     rows = literal([{"priority": priority, **rule._asdict()} for priority, rule in enumerate(ordered, 1)])
     table = f"inline(CAST({rows} AS array<struct<{LOOKUPS['device_rules']}>>))"
     return examples.sparkSession.range(1, numPartitions=1).selectExpr(table)
@@ -79,6 +79,20 @@ def rule_report(examples: DataFrame, rules: DataFrame) -> DataFrame:
     return rules.join(decided, "priority", "left").fillna(0, list(counts))
 
 
+def _pruned(examples: DataFrame, rules: Sequence[Rule]) -> list[Rule]:
+    """Leave out the rules whose examples would get the same label from a later one.
+
+    Examples that match the same rules are collected as one, so the rules bound their number.
+    """
+    matching = ", ".join(f"IF({rule.matches}, {place}, NULL)" for place, rule in enumerate(rules))
+    paths = [path for (path,) in examples.selectExpr(f"array_compact(array({matching}))").distinct().collect()]
+    kept = set(range(len(rules)))
+    for place in reversed(range(len(rules) - 1)):
+        if all(rules[min(kept & {*path} - {place})].label == rules[path[0]].label for path in paths):
+            kept.remove(place)
+    return [rules[place] for place in sorted(kept)]
+
+
 def _best_rule(
     examples: DataFrame, rules: Sequence[Rule], focus: str, enclosing: Sequence[Rule]
 ) -> tuple[Rule, int] | None:
