@@ -24,6 +24,10 @@ DAY_KEY = ("outcome", "date", COUNTRY)
 # Each batch reports its earliest event time under this name. One behind the watermark breaks the promise.
 ARRIVALS = "arrivals"
 
+# The last instant of a row's day of arrival. No later row is accepted with a time `ARRIVAL_DELAY` or more before it.
+ARRIVAL_TICK = f"timestamp_millis(unix_millis({utc_midnight('date_add(partition_date, 1)')}) - 1)"
+ARRIVAL_DELAY = f"{ON_TIME_DAYS + 1} days"
+
 
 def visit_windows(accepted: DataFrame, idle_minutes: int) -> DataFrame:
     """Count each session's auctions per `session_window`, which ends after more than `idle_minutes` without one.
@@ -33,9 +37,8 @@ def visit_windows(accepted: DataFrame, idle_minutes: int) -> DataFrame:
     """
     if idle_minutes < 1:
         raise ValueError("a visit needs an idle time of at least one minute")
-    tick = f"timestamp_millis(unix_millis({utc_midnight('date_add(partition_date, 1)')}) - 1)"
-    both = f"inline(array(struct(ts, {idle_minutes} AS gap), struct({tick} AS ts, 0 AS gap)))"
-    timed = _observed(accepted.selectExpr(*VISIT_KEY, both).withWatermark("ts", f"{ON_TIME_DAYS + 1} days"))
+    both = f"inline(array(struct(ts, {idle_minutes} AS gap), struct({ARRIVAL_TICK} AS ts, 0 AS gap)))"
+    timed = observed(accepted.selectExpr(*VISIT_KEY, both).withWatermark("ts", ARRIVAL_DELAY))
     return timed.groupBy(*VISIT_KEY, F.session_window("ts", F.make_interval(mins="gap"))).count()
 
 
@@ -61,11 +64,12 @@ def day_windows(parsed: DataFrame) -> DataFrame:
     )
     timed = rows.withWatermark("ts", f"{ON_TIME_DAYS} days")
     counted_at = F.coalesce("ts", "arrived").alias("ts", metadata=timed.schema["ts"].metadata)
-    counted = _observed(timed.select(*DAY_KEY, "fs_session_id", counted_at))
+    counted = observed(timed.select(*DAY_KEY, "fs_session_id", counted_at))
     sessions = counted.groupBy(F.window("ts", "1 day"), *DAY_KEY, "fs_session_id").count()
     totals = "sum(count) AS auction_count", "count(fs_session_id) AS session_count"
     return aggregate(sessions, ["window", *DAY_KEY], *totals)
 
 
-def _observed(rows: DataFrame) -> DataFrame:
-    return rows.observe(ARRIVALS, F.expr("min(unix_millis(ts))").alias("earliest"))
+def observed(rows: DataFrame, millis: str = "unix_millis(ts)") -> DataFrame:
+    """Have each batch report its earliest event time as `ARRIVALS`."""
+    return rows.observe(ARRIVALS, F.expr(f"min({millis})").alias("earliest"))

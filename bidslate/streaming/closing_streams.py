@@ -1,4 +1,4 @@
-"""Streams that publish each visit or day once, when it is complete, and then forget it.
+"""Streams that publish each visit, spell or day once, when it is complete, and then forget it.
 
 Unlike the other streams they need the log in order of `partition_date`. In return a batch never reads an earlier
 auction, and the state holds only the last two days or so.
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bidslate.functions.dates import utc_date
 from bidslate.functions.tags import COHORT_TAGS, whole_number
-from bidslate.operators import devices, event_time, skew
+from bidslate.operators import devices, event_time, skew, spells
 from bidslate.operators.auctions import parse_auctions
 from bidslate.operators.relational import aggregate, derive, union_all
 from bidslate.plans.logs import Logs
@@ -45,11 +45,32 @@ def stream_idle_sessions(
         known = skew.never_broadcast(Warehouse(spark, scratch).store("devices", logs.session_devices()))
         placed = devices.attach_device(logs.with_domain(accepted), known, logs.device_rules, hot=hot)
         windows = event_time.visit_windows(devices.classify_rtt(placed, logs.inputs.lookup("rtt_bands")), idle_minutes)
-        dated = derive(event_time.visits(windows, idle_minutes), month=f"trunc({utc_date('start_ts')}, 'month')")
-        closed = stream.publish("visits", dated, ["month"]).drop("month")
+        closed = _publish_by_month(stream, "visits", event_time.visits(windows, idle_minutes))
     return closed.unionByName(event_time.visits(stream.open_groups(windows.schema), idle_minutes))
 
 
+def stream_session_spells(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run: Run = Run(),
+    files_per_batch: int = ALL_FILES,
+    idle_minutes: int = IDLE_MINUTES,
+) -> DataFrame:
+    """Cut sessions into spells under one test group and mask, to show where the experiment's arms leak into each other.
+
+    A session is an id in one country and on one site. Each spell is appended to a table once its session has switched
+    or been idle for more than `idle_minutes`. The result lists the published spells and those that are still open.
+    """
+    logs = Logs(Inputs(spark, data_dir))
+    stream = StatefulStream(stream_folder(spark, run, f"session_spells/{idle_minutes}min"))
+    parsed = parse_auctions(logs.inputs.stream("auctions", files_per_batch), ["fs_session_id", *spells.TREATMENT])
+    accepted = logs.with_domain(parsed.where(f"{event_time.OUTCOME} = 'accepted'"))
+    ended = _publish_by_month(stream, "spells", spells.ended_spells(accepted, idle_minutes, stream.shard_count()))
+    state = stream.open_groups(f"groupState struct<{spells.STATE_SCHEMA}>").select("groupState.*")
+    return ended.unionByName(spells.open_spells(state, idle_minutes))
+
+
 def stream_closed_days(
     spark: SparkSession, data_dir: str, *, run: Run = Run(), files_per_batch: int = ALL_FILES
 ) -> DataFrame:
@@ -66,3 +87,8 @@ def stream_closed_days(
     pending = sessions.withColumnRenamed("count", "auction_count").replace("accepted", "open", "outcome")
     sums = (f"sum({name}) AS {name}" for name in ("auction_count", "session_count"))
     return aggregate(union_all([closed, pending]), event_time.DAY_KEY, *sums)
+
+
+def _publish_by_month(stream: StatefulStream, name: str, closed: DataFrame) -> DataFrame:
+    dated = derive(closed, month=f"trunc({utc_date('start_ts')}, 'month')")
+    return stream.publish(name, dated, ["month"]).drop("month")

@@ -15,6 +15,30 @@ VISITS = with_steps(
         FROM gaps""",
 )
 
+SPELLS = with_steps(
+    """SELECT fs_session_id, country_code, domain, treatment.fs_testgroup, treatment.fs_clientservermask,
+              treatment IS NULL AS is_mixed, min(start_ts) AS start_ts, max(end_ts) AS end_ts,
+              sum(auctions)::BIGINT AS auction_count, arg_max(goes_on, start_ts) AS ends_in_switch
+       FROM numbered GROUP BY fs_session_id, country_code, domain, treatment, spell""",
+    **cohort_steps(),
+    treated="""
+        SELECT *, struct_pack(fs_testgroup, fs_clientservermask) AS given
+        FROM placed WHERE traffic_gate AND partition_date - date IN (0, 1)""",
+    moments="""
+        SELECT fs_session_id, country_code, domain, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS auctions,
+               CASE WHEN count(DISTINCT given) = 1 THEN any_value(given) END AS treatment
+        FROM treated GROUP BY fs_session_id, country_code, domain, epoch_ms(ts) // 10000""",
+    neighboured="""
+        SELECT *, coalesce(lead(start_ts) OVER in_order - end_ts <= INTERVAL 30 MINUTES, FALSE) AS goes_on,
+               start_ts - lag(end_ts) OVER in_order > INTERVAL 30 MINUTES
+                   OR treatment IS DISTINCT FROM lag(treatment) OVER in_order AS is_new
+        FROM moments WINDOW in_order AS (PARTITION BY fs_session_id, country_code, domain ORDER BY start_ts)""",
+    numbered="""
+        SELECT *, count(*) FILTER (is_new) OVER (PARTITION BY fs_session_id, country_code, domain ORDER BY start_ts)
+            AS spell
+        FROM neighboured""",
+)
+
 DAY_TOTALS_BY_OUTCOME = with_steps(
     """SELECT outcome, CASE WHEN outcome != 'rejected' THEN date END AS date, country_code, count(*) AS auction_count,
               CASE WHEN outcome = 'closed' THEN count(DISTINCT fs_session_id) END AS session_count

@@ -17,6 +17,8 @@ from bidslate.streaming.runner import drain
 # Files are taken by their age, which in a backlog need not be their day. Within one batch, order does not matter.
 ALL_FILES = 2**31 - 1
 
+SHARDS_PER_PARTITION = 32
+
 STATE_SETTINGS = {
     # Each task merges its own rows into windows first, so an id with a third of all rows shuffles only a few.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
@@ -35,6 +37,14 @@ class StatefulStream:
         self._folder = folder
         apply_defaults(folder.spark, STATE_SETTINGS)
 
+    def shard_count(self) -> int:
+        """How many keys to deal sharded state over. It follows the cluster at the first call, and then stays."""
+        folder, first_batch = self._folder, {"batch": 0}
+        if not folder.is_finished("layout", first_batch):
+            partitions = int(folder.spark.conf.get("spark.sql.shuffle.partitions"))
+            folder.write_note("layout", first_batch, {"shards": SHARDS_PER_PARTITION * partitions})
+        return folder.read_note("layout", first_batch)["shards"]
+
     def publish(self, name: str, closed: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Work through the new files, append each row that closes to the table exactly once, and read that back.
 
@@ -49,7 +59,7 @@ class StatefulStream:
         return folder.spark.read.schema(closed.schema).parquet(folder.path(name))
 
     def open_groups(self, schema: StructType | str, operator: int = 0) -> DataFrame:
-        """The named keys and sums that an aggregation still holds. Operators count from 0, the last one first."""
+        """The named keys and values that an operator still holds. Operators count from 0, the last one first."""
         folder = self._folder
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         if not folder.exists("checkpoint/state"):

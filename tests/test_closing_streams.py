@@ -1,4 +1,4 @@
-"""Streams with a watermark publish each visit or day once, forget it, and still end with the result of one pass."""
+"""Streams with a watermark publish each result once, forget it, and still end with the rows of one pass."""
 
 from __future__ import annotations
 
@@ -10,20 +10,21 @@ import pytest
 
 from bidslate import Run
 from bidslate.streaming import closing_streams_sql, stateful
-from bidslate.streaming.closing_streams import stream_closed_days, stream_idle_sessions
+from bidslate.streaming.closing_streams import stream_closed_days, stream_idle_sessions, stream_session_spells
 from tests.awkward_logs import LOOKUP_ROWS, awkward_rows, epoch_millis, write_table
 from tests.compare import assert_matches_sql
 
 STREAMS = {
     stream_idle_sessions: closing_streams_sql.VISITS,
+    stream_session_spells: closing_streams_sql.SPELLS,
     stream_closed_days: closing_streams_sql.DAY_TOTALS_BY_OUTCOME,
 }
 FIRST_DAY = date(2024, 10, 1)
 
 
-def auction(session: str, hour: float, arrives: int, plus_millis: int = 0) -> tuple:
+def auction(session: str, hour: float, arrives: int, plus_millis: int = 0, group: str = "control") -> tuple:
     """Hours and the day of arrival count from the start of `FIRST_DAY`."""
-    tags = [f"fs_session_id={session}", "fs_testgroup=control", "floors_rtt=1"]
+    tags = [f"fs_session_id={session}", f"fs_testgroup={group}", "floors_rtt=1"]
     return epoch_millis(FIRST_DAY, hour) + plus_millis, "top", "US", "a.example", tags, FIRST_DAY + timedelta(arrives)
 
 
@@ -95,6 +96,46 @@ def test_a_placeholder_id_is_merged_before_it_is_shuffled(spark, tmp_path, monke
     assert "MergingSessions" in before_shuffle
 
 
+def spells_of(rows) -> list[tuple]:
+    in_order = rows.orderBy("fs_session_id", "start_ts")
+    return in_order.select("fs_session_id", "fs_testgroup", "auction_count", "ends_in_switch").collect()
+
+
+def test_a_later_row_cuts_a_spell_and_timeouts_forget_idle_sessions(spark, tmp_path, monkeypatch):
+    feed = Feed(spark, tmp_path, stream_session_spells)
+    before_midnight = [auction("reachable", 23.4, 0), auction("reachable", 23.5, 0), auction("ended", 23.5, 0, -1)]
+    result = feed.deliver([auction("cut", 1, 0), auction("cut", 1.2, 0), auction("mixed", 2, 0), *before_midnight])
+    assert spells_of(result)[0] == ("cut", "control", 2, False)
+
+    # As if the cluster had changed: sessions must still find their state.
+    monkeypatch.setattr(stateful, "SHARDS_PER_PARTITION", 7)
+    feed.deliver([auction("cut", 1.1, 1, group="experiment"), auction("mixed", 2, 1, 9999, group="experiment")])
+    feed.deliver([auction("new", 48, 2), auction("future", 9e4, 2)])
+    published = spells_of(feed.stored("spells"))
+    assert published == [
+        ("cut", "control", 1, True),
+        ("cut", "experiment", 1, True),
+        ("cut", "control", 1, False),
+        ("ended", "control", 1, False),
+        ("mixed", None, 2, False),
+    ]
+    assert feed.stored("checkpoint", "statestore").count() == 2
+
+    result = feed.deliver([auction("reachable", 24, 2, group="optimised")])
+    reached = [("reachable", "control", 2, True), ("reachable", "optimised", 1, False)]
+    assert spells_of(result) == [*published, ("new", "control", 1, False), *reached]
+
+
+def test_a_placeholder_id_is_split_and_its_state_is_bounded_by_time(spark, tmp_path):
+    rows = [auction("undefined", 1, 0, 2 * number) for number in range(30_000)]
+    feed = Feed(spark, tmp_path, stream_session_spells)
+    result = feed.deliver([(*row[:2], f"C{number % 10}", *row[3:]) for number, row in enumerate(rows)])
+    assert spells_of(result) == [("undefined", "control", 3000, False)] * 10
+    state = feed.stored("checkpoint", "statestore").collect()
+    assert len({row.partition_id for row in state}) > 2
+    assert sum(len(row.value.groupState.moments) for row in state) < 30_000
+
+
 def test_only_accepted_rows_close_a_day_and_its_sessions_are_then_forgotten(spark, tmp_path):
     feed = Feed(spark, tmp_path, stream_closed_days)
 
