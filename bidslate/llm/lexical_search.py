@@ -10,8 +10,9 @@ Nothing is keyed by term, so neither texts nor postings are shuffled, and a term
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
@@ -19,7 +20,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidslate.functions.literals import literal
@@ -30,6 +31,7 @@ from bidslate.llm.tables import keep, working_tables
 from bidslate.llm.text import LAST_RANK, RANK, TERMS, TEXT
 from bidslate.operators.relational import aggregate, derive, over, union_all
 from bidslate.operators.skew import shuffle_partitions
+from bidslate.sources.files import Files
 
 MAX_IMPACT = 10**6
 LEVEL_STEP = MAX_IMPACT // MAX_LEVEL + 1
@@ -42,6 +44,7 @@ RESCORED_AT_ONCE = 32
 
 _VALID_TEXT = f"make_valid_utf8({TEXT}) AS text"
 _INDEX = "doc_rank bigint, terms string, impacts binary, sketch binary"
+_MANIFEST = "index.json"
 
 
 @dataclass(frozen=True)
@@ -92,6 +95,19 @@ class SketchIndex:
         step = partial(_index, ranking=ranking, sketch=sketch, document_count=count, total_length=total)
         return cls(keep(map_batches(texts, step, _INDEX)), count, sketch)
 
+    def save(self, folder: str) -> None:
+        """Store the index for other applications. A folder that has one is refused, and only a whole one opens."""
+        self.rows.write.parquet(f"{folder}/rows", compression="zstd")
+        manifest = json.dumps({"document_count": self.document_count, "sketch": asdict(self.sketch)})
+        Files(self.rows.sparkSession, folder).write_bytes(f"{folder}/{_MANIFEST}", manifest.encode())
+
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> SketchIndex:
+        """A saved index, which needs neither the documents nor the settings that it was built with."""
+        manifest = json.loads(Files(spark, folder).read_bytes(f"{folder}/{_MANIFEST}"))
+        rows = spark.read.schema(_INDEX).parquet(f"{folder}/rows")
+        return cls(rows, manifest["document_count"], MaxSketch(**manifest["sketch"]))
+
     def search(self, queries: DataFrame, k: int) -> DataFrame:
         """For each `query_id` and `text`, the `k` best documents: `query_id`, `rank` from 1, `doc_id` and `score`.
 

@@ -6,18 +6,20 @@ dimensions. `spectral` splits that covariance into components, and their matrix
 
 from __future__ import annotations
 
+import io
 from dataclasses import dataclass
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidslate.llm.batches import Batches, map_batches, ship_package, slices
 from bidslate.llm.spectral import eigenpairs
 from bidslate.llm.tables import working_tables
 from bidslate.operators.relational import aggregate
+from bidslate.sources.files import Files
 
 MAX_DIMENSIONS = 4096
 
@@ -72,6 +74,20 @@ class Whitening:
             errors = np.abs(_covariance(whitened, np.zeros(len(pairs)), count) - np.eye(len(pairs)))
         return cls(count, sums, components, variances, float(np.trace(covariance)), float(errors.max(initial=0)))
 
+    def save(self, spark: SparkSession, file: str) -> None:
+        """Write a new numpy archive, so that later vectors are whitened alike. An existing file is refused."""
+        files, content = Files(spark, file), io.BytesIO()
+        if files.exists(file):
+            raise FileExistsError(file)
+        np.savez(content, **vars(self))
+        files.write_bytes(file, content.getvalue())
+
+    @classmethod
+    def open(cls, spark: SparkSession, file: str) -> Whitening:
+        """A saved model, equal to the fitted one bit for bit."""
+        with np.load(io.BytesIO(Files(spark, file).read_bytes(file))) as fields:
+            return cls(**{name: value if value.ndim else value.item() for name, value in fields.items()})
+
     @property
     def explained(self) -> np.ndarray:
         """Each component's share of the total variance."""
