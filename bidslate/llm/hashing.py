@@ -21,6 +21,19 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+class Runs:
+    """Hashes of any runs of some numbers, each in constant time. A hash does not depend on where its run stands."""
+
+    def __init__(self, numbers: np.ndarray):
+        self._powers = np.cumprod(np.full(len(numbers) + 1, BASE, np.uint64))
+        self._sums = np.zeros(len(numbers) + 1, np.uint64)
+        np.cumsum(self._powers[:-1] * numbers, out=self._sums[1:])
+        self._scale = pow(BASE, -len(numbers), 2**64)
+
+    def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return (self._sums[ends] - self._sums[starts]) * self._powers[::-1][starts] * self._scale
+
+
 class Words:
     """The words of some texts: lower-cased runs of ASCII letters, digits and any characters beyond ASCII.
 

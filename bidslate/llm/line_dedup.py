@@ -20,14 +20,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from bidslate.functions.literals import literal
-from bidslate.llm.batches import Batches, map_batches, python_values
+from bidslate.llm.batches import Batches, flat_bytes, map_batches, python_values, slices
 from bidslate.llm.groups import SHARES_PER_PARTITION, join_groups
-from bidslate.llm.hashing import BASE, scramble
+from bidslate.llm.hashing import BASE, Runs, scramble
 from bidslate.llm.tables import Store, keep, working_tables
-from bidslate.llm.text import NOT_BLANK, RANK, has_word, unpack_with_text
+from bidslate.llm.text import RANK, has_word, unpack_with_text
 from bidslate.operators.relational import aggregate, derive, derive_once, over, union_all
 from bidslate.operators.skew import never_broadcast, shuffle_partitions
 
@@ -46,12 +46,19 @@ _PLACE_STRUCT = f"struct({', '.join(_PLACE)})"
 _PLACE_SCHEMA = "doc_rank bigint, text_hash bigint, line_number int"
 
 
+class _Cut(NamedTuple):
+    """The units of many lines end to end: each line's first, how many it has, and the `hashes` of runs of them."""
+
+    firsts: np.ndarray
+    sizes: np.ndarray
+    hashes: Callable[[np.ndarray, np.ndarray], np.ndarray]
+
+
 class _Unit(NamedTuple):
-    """What an edit changes. `size` and `part` are SQL for a line's length and a run of it; `numbers` encodes a line."""
+    """What an edit changes. `cut` parts the bytes of many lines, each with a blank after it; `numbers` encodes one."""
 
     name: str
-    size: str
-    part: str
+    cut: Callable[[np.ndarray, np.ndarray, Runs], _Cut]
     width_step: int
     numbers: Callable[[str], np.ndarray]
     min_size: int = 0
@@ -80,10 +87,9 @@ def dedup_lines(
     """
     if max_edits < 0:
         raise ValueError("max_edits cannot be negative")
-    units = [_Unit("letter", "length(line)", "substring(line, {start}, {count})", WIDTH_STEP, _letters)]
+    units = [_Unit("letter", _cut_letters, WIDTH_STEP, _letters)]
     if long_line_words is not None:
-        part = "slice(words, greatest({start}, 1), {count})"
-        units.append(_Unit("word", "size(words)", part, 1, _word_hashes, long_line_words - max_edits))
+        units.append(_Unit("word", _cut_words, 1, _word_hashes, long_line_words - max_edits))
     keyed = docs.selectExpr("struct(*) AS doc", f"{RANK} AS doc_rank", "xxhash64(text) AS text_hash")
     texts = keyed.selectExpr(*_DOCUMENT, "doc.text AS text")
     with working_tables(docs.sparkSession) as store:
@@ -106,42 +112,65 @@ def dedup_lines(
 def _lines(texts: DataFrame, units: Sequence[_Unit], max_edits: int) -> DataFrame:
     """Every line's place, 128-bit fingerprint and coarse variants in each unit. Its text is left behind."""
     lines = texts.selectExpr(*_DOCUMENT, "posexplode(split(text, '\\n')) AS (line_number, line)")
-    parted = derive(lines.where(has_word("line")), words=f"regexp_extract_all(line, {literal(NOT_BLANK + '+')}, 0)")
-    sized = derive(parted, **{f"{unit.name}_count": unit.size for unit in units})
-    columns = [*_PLACE, "unhex(md5(line)) AS fingerprint"]
+    worded = derive(lines.where(has_word("line")), fingerprint="unhex(md5(line))", line="make_valid_utf8(line)")
     if not max_edits:
-        return sized.selectExpr(*columns)
-    for unit in units:
-        widths = ", ".join(_width(f"{unit.name}_count - {less}", unit, max_edits) for less in range(max_edits + 1))
-        coarse = f"flatten(transform(array_distinct(array({widths})), width -> {_coarse_variants(unit, max_edits)}))"
-        columns.append(f"IF({unit.name}_count >= {unit.min_size}, {coarse}, NULL) AS {unit.name}_coarse")
-    return sized.selectExpr(*columns)
+        return worded.drop("line")
+    coarse = ", ".join(f"{unit.name}_coarse array<struct<variant bigint, blocks int>>" for unit in units)
+    schema = f"{_PLACE_SCHEMA}, fingerprint binary, {coarse}"
+    return map_batches(worded, lambda batches: _emit_coarse_variants(batches, units, max_edits), schema)
+
+
+def _emit_coarse_variants(batches: Batches, units: Sequence[_Unit], max_edits: int) -> Batches:
+    for batch in slices(batches, "line"):
+        data, offsets = flat_bytes(pc.binary_join_element_wise(batch["line"].cast(pa.string()), "", " "))
+        runs, rows = Runs(data), batch.drop_columns("line")
+        for unit in units:
+            variants = _coarse_variants(unit.cut(data, offsets, runs), unit, max_edits)
+            rows = rows.append_column(f"{unit.name}_coarse", variants)
+        yield rows
+
+
+def _cut_letters(data: np.ndarray, offsets: np.ndarray, runs: Runs) -> _Cut:
+    starts = np.flatnonzero(data & 0xC0 != 0x80)
+    firsts = np.searchsorted(starts, offsets)
+    return _Cut(firsts, np.diff(firsts) - 1, lambda first, last: runs.hashes(starts[first], starts[last]))
+
+
+def _cut_words(data: np.ndarray, offsets: np.ndarray, runs: Runs) -> _Cut:
+    is_blank = (data == 0x20) | (data >= 0x09) & (data <= 0x0D)
+    starts, ends = np.flatnonzero(np.diff(is_blank, prepend=True)).reshape(-1, 2).T.copy()
+    firsts = np.searchsorted(starts, offsets)
+    return _Cut(firsts, np.diff(firsts), Runs(scramble(runs.hashes(starts, ends))).hashes)
 
 
-def _width(size: str, unit: _Unit, max_edits: int) -> str:
-    return f"CAST(greatest({size}, 0) DIV {(max_edits + SPARE_BLOCKS) * unit.width_step} AS int) * {unit.width_step}"
+def _width(sizes: np.ndarray | int, unit: _Unit, max_edits: int) -> np.ndarray:
+    return np.maximum(sizes, 0) // ((max_edits + SPARE_BLOCKS) * unit.width_step) * unit.width_step
 
 
-def _coarse_variants(unit: _Unit, max_edits: int) -> str:
-    """For each choice of blocks to delete, a hash of the rest of `line` and the blocks as a bit mask.
+def _coarse_variants(cut: _Cut, unit: _Unit, max_edits: int) -> pa.ListArray:
+    """For each line and choice of blocks to delete, a hash of the rest and the blocks as a bit mask.
 
-    What precedes the deleted blocks is measured from the line's start and what follows from its end, so edits do
-    not move it. What lies between two of them is taken at every shift that the edits could cause.
+    A line is cut at its own width, and at that of any line up to `max_edits` shorter. What precedes the deleted
+    blocks is measured from the line's start and what follows from its end, so edits do not move it. What lies between
+    two of them is taken at every shift that the edits could cause.
     """
-    blocks, variants = max_edits + SPARE_BLOCKS, []
+    widths = _width(cut.sizes[:, None] - np.arange(max_edits + 1), unit, max_edits)
+    is_used = (np.diff(widths, prepend=-1) != 0) & (cut.sizes[:, None] >= unit.min_size)
+    lines, width = np.nonzero(is_used)[0], widths[is_used]
+    first, size = cut.firsts[lines], cut.sizes[lines]
+    blocks, variants, masks = max_edits + SPARE_BLOCKS, [], []
     for deleted in combinations(range(blocks), max_edits):
-        mask = sum(1 << block for block in deleted)
-        head = unit.part.format(start=1, count=f"{deleted[0]} * width")
-        tail_size = f"{blocks - 1 - deleted[-1]} * width"
-        tail = unit.part.format(start=f"{unit.name}_count - {tail_size} + 1", count=tail_size)
+        head, tail = (0, deleted[0] * width), (size - (blocks - 1 - deleted[-1]) * width, size)
         for shifts in product(range(1 - max_edits, max_edits), repeat=max_edits - 1):
-            between = [
-                unit.part.format(start=f"{left + 1} * width + {1 + shift}", count=f"{right - left - 1} * width")
-                for (left, right), shift in zip(pairwise(deleted), shifts)
-            ]
-            rest = [head, *between, tail]
-            variants.append(f"struct(xxhash64(width, {mask}, {', '.join(rest)}) AS variant, {mask} AS blocks)")
-    return f"array({', '.join(variants)})"
+            between = [((a + 1) * width + by, b * width + by) for (a, b), by in zip(pairwise(deleted), shifts)]
+            masks.append(sum(1 << block for block in deleted))
+            variant = scramble(width.astype(np.uint64) * BASE + masks[-1])
+            for part in (head, *between, tail):
+                variant = scramble(variant + cut.hashes(*(first + np.clip(edge, 0, size) for edge in part)))
+            variants.append(variant)
+    fields = np.column_stack(variants).ravel().view(np.int64), np.tile(np.int32(masks), len(lines))
+    offsets = np.searchsorted(lines, np.arange(len(cut.sizes) + 1)).astype(np.int32) * len(masks)
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, ["variant", "blocks"]))
 
 
 def _exact_repeats(lines: DataFrame, store: Store) -> DataFrame:
@@ -232,7 +261,7 @@ def _letters(line: str) -> np.ndarray:
 
 
 def _words(line: str) -> np.ndarray:
-    """Bytes split at ASCII blanks only, as `NOT_BLANK` does."""
+    """Bytes split at ASCII blanks only, as `_cut_words` does."""
     return np.array(line.encode().split(), object)
 
 
@@ -263,7 +292,7 @@ def _emit_variants(batches: Batches, unit: _Unit, max_edits: int) -> Batches:
 def _gap_places(size: int, blocks: int, unit: _Unit, max_edits: int) -> np.ndarray:
     """The positions in the masked blocks, with a margin for the shift that other edits cause."""
     count, is_open = max_edits + SPARE_BLOCKS, np.zeros(size + 1, bool)
-    width = max(size - max_edits, 0) // (count * unit.width_step) * unit.width_step
+    width = _width(size - max_edits, unit, max_edits)
     for block in range(count):
         if blocks >> block & 1:
             is_open[max(block * width - max_edits + 1, 0) : size - (count - 1 - block) * width + max_edits] = True
