@@ -1,4 +1,4 @@
-"""Jobs that keep small daily descriptions of the auction log's ids, and answer questions from those alone."""
+"""Jobs that keep small descriptions of the auction log's ids, so that they need little or none of the log itself."""
 
 from __future__ import annotations
 
@@ -6,12 +6,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bidslate.functions import money
 from bidslate.functions.literals import is_one_of, literal
+from bidslate.operators.auctions import parse_auctions
 from bidslate.operators.frequent import frequent_ids
 from bidslate.operators.relational import aggregate, derive, for_each, union_all
+from bidslate.operators.skew import PLACEHOLDER_IDS, never_broadcast
 from bidslate.session import concurrently
 from bidslate.settings import Run
-from bidslate.sources.daily_ids import DAY_KEY, IdCounters, IdFilters
+from bidslate.sources.daily_ids import DAY_KEY, EACH_ID, ID_TAGS, IdCounters, IdFilters
+from bidslate.sources.file_index import FileIndex
 from bidslate.sources.inputs import Inputs
 from bidslate.sources.warehouse import Warehouse, materialize
 
@@ -43,6 +47,35 @@ def index_log_ids(spark: SparkSession, data_dir: str, *, run: Run = Run()) -> Da
     )
 
 
+def delivery_impact(spark: SparkSession, data_dir: str, *, run: Run = Run()) -> DataFrame:
+    """Trace the run's wins and page hits to their auctions, however old, to tell which dates each delivery changes.
+
+    There is a row per log, `delivery_date` and event `date` of the auctions found: how many those are, how many pairs
+    they form with the delivered rows, and the revenue of these pairs. A date `needs_refresh` if the delivery came after
+    the one trailing partition that its nightly run read. Placeholder ids name no auction, and are left out.
+
+    Of the auction log, only files that are new to the warehouse's index or may hold a delivered id are opened.
+    """
+    inputs, key = Inputs(spark, data_dir), ["id_kind", "id", "placement_id"]
+    references = union_all(
+        derive(inputs.log(log, run.window), log_name=literal(log), id_kind=literal(kind), id=column)
+        for kind, (log, column) in REFERENCES.items()
+    )
+    by_delivery = [*key, "log_name", "partition_date AS delivery_date"]
+    delivered = materialize(aggregate(_keyed(references), by_delivery, "count(*) AS deliveries", "sum(cpm) AS units"))
+    auctions = parse_auctions(FileIndex(inputs, Warehouse.open(spark, run)).auctions(delivered), list(ID_TAGS.values()))
+    stored = aggregate(_keyed(auctions.selectExpr("date", "placement_id", EACH_ID)), [*key, "date"], "count(*) AS n")
+    paired_units = f"coalesce(sum(n * {money.wide('units')}), 0)"
+    impact = aggregate(
+        stored.join(never_broadcast(delivered), key),
+        ["log_name", "delivery_date", "date"],
+        "sum(n) AS auction_count",
+        "sum(n * deliveries) AS pair_count",
+        f"{money.revenue(paired_units)} AS revenue",
+    )
+    return derive(impact, needs_refresh="coalesce(datediff(delivery_date, date) > 1, FALSE)")
+
+
 def approx_hot_ids(
     spark: SparkSession, data_dir: str, *, run: Run = Run(), run_days: Sequence[int] = (5, 80), min_percent: float = 0.1
 ) -> DataFrame:
@@ -65,3 +98,9 @@ def approx_hot_ids(
     window = ["id_kind", "processing_date", "run_days"]
     found = frequent_ids(summaries, members.where(is_one_of("processing_date", days)), DAY_KEY, window, min_percent)
     return found.withColumnsRenamed({"total": "window_total", "estimate": "row_estimate"})
+
+
+def _keyed(rows: DataFrame) -> DataFrame:
+    """The rows with a real `id`. A win refers to one placement of an auction, but a page hit to all of its session."""
+    named = rows.where(f"NOT {is_one_of('id', PLACEHOLDER_IDS)}")
+    return derive(named, placement_id="IF(id_kind = 'auction', placement_id, '')").where("placement_id IS NOT NULL")

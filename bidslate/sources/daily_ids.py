@@ -17,6 +17,11 @@ from bidslate.sources.warehouse import Warehouse, scratch_folder
 ID_TAGS = {"auction": "fs_auction_id", "session": "fs_session_id"}
 DAY_KEY = ("id_kind", "partition_date")
 
+# A row with `id_kind` and `id` for each id tag of a parsed auction.
+EACH_ID = "inline(array({}))".format(
+    ", ".join(f"struct({literal(kind)} AS id_kind, {tag} AS id)" for kind, tag in ID_TAGS.items())
+)
+
 COUNTERS_PER_DAY = 4096
 
 
@@ -41,8 +46,7 @@ class DailyIds(ABC):
         if not pending:
             return
         auctions = inputs.log("auctions").where(is_one_of("partition_date", pending))
-        kinds = ", ".join(f"struct({literal(kind)} AS id_kind, {tag} AS id)" for kind, tag in ID_TAGS.items())
-        ids = parse_auctions(auctions, list(ID_TAGS.values())).selectExpr("partition_date", f"inline(array({kinds}))")
+        ids = parse_auctions(auctions, list(ID_TAGS.values())).selectExpr("partition_date", EACH_ID)
         with scratch_folder(inputs.spark) as scratch:
             rows = self.describe(ids.where("id IS NOT NULL"), Warehouse(inputs.spark, scratch))
             warehouse.replace_partitions(self.name, rows.hint("rebalance", "partition_date"), _partitions(pending))

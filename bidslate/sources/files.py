@@ -5,7 +5,16 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from contextlib import closing
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# In any scan, a number that stands for the row's file and changes when that is rewritten.
+FILE_KEY = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
+
+
+def list_files(spark: SparkSession, location: str) -> DataFrame:
+    """The `path` and `file_key` of all files at or under the location. No file is opened."""
+    listing = spark.read.load(location, "binaryFile", recursiveFileLookup=True)
+    return listing.selectExpr("path", f"{FILE_KEY} AS file_key")
 
 
 def fingerprint(spark: SparkSession, locations: Sequence[str]) -> str:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import re
+from collections.abc import Collection, Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from bidslate.functions.literals import is_between, is_one_of
 from bidslate.operators.relational import union_all
 from bidslate.session import SKEW_SETTINGS, apply_defaults
 from bidslate.settings import RunWindow
-from bidslate.sources.files import Files, fingerprint, sample_files
+from bidslate.sources.files import Files, fingerprint, list_files, sample_files
 from bidslate.sources.schemas import LOGS, LOOKUPS
 
 MAX_BROADCAST_FILE_BYTES = 4 * 2**20
@@ -68,6 +69,18 @@ class Inputs:
             raise SchemaMismatch(f"{name}: " + "; ".join(faults))
         return self.log(name)
 
+    def list_files(self, name: str) -> DataFrame:
+        return list_files(self.spark, self._path(name))
+
+    def read_files(self, name: str, paths: Collection[str]) -> DataFrame:
+        """The rows in some of a log's files. The others are not even listed."""
+        if not paths:
+            return self.spark.createDataFrame([], LOGS[name]).limit(0)
+        root, reader = self._path(name), self.spark.read.schema(LOGS[name])
+        # Spark takes every path for a pattern.
+        exact = (re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths)
+        return (reader if self._files.is_file(root) else reader.option("basePath", root)).parquet(*exact)
+
     def sample(self, name: str, days: Iterable[date] | None = None) -> DataFrame:
         """Enough of a log's rows, or of those of some days, to tell their frequent ids.
 
