@@ -1,4 +1,4 @@
-"""Run any job from the command line. A job's keyword arguments are its options."""
+"""Run any job from the command line, or SQL over the tables that jobs have named. Keyword arguments are options."""
 
 from __future__ import annotations
 
@@ -29,6 +29,8 @@ from bidslate.plans import (
 )
 from bidslate.session import build_session
 from bidslate.settings import Thresholds
+from bidslate.sources.catalog import Database, attach_all
+from bidslate.sources.warehouse import Warehouse
 from bidslate.streaming import closing_streams, log_streams, table_streams
 
 _JOB_MODULES = (
@@ -60,11 +62,24 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    options = build_parser().parse_args(argv)
-    job = JOBS[options.job]
-    arguments = job_arguments(job, options)
-    result = job(build_session(options.master), options.data_dir, **arguments)
-    if options.output:
+    parser = build_parser()
+    options = parser.parse_args(argv)
+    if options.table and not options.warehouse:
+        parser.error("--table needs a --warehouse to keep the table in")
+    job = JOBS.get(options.job)
+    arguments = job_arguments(job, options) if job else {}
+    spark = build_session(options.master)
+    if options.table:
+        database, name = Database(Warehouse(spark, options.warehouse), options.table[0]), options.table[1]
+        database.require_unused(name)
+    if job:
+        result = job(spark, options.data_dir, **arguments)
+    else:
+        attach_all(Warehouse(spark, options.warehouse))
+        result = spark.sql(options.statement)
+    if options.table:
+        database.create(name, result)
+    elif options.output:
         result.write.parquet(options.output)
     else:
         result.show(options.show, truncate=False)
@@ -77,12 +92,17 @@ def build_parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about, allow_abbrev=False)
         command.add_argument("data_dir", help="folder that holds the logs and lookups")
-        command.add_argument("--master", help="Spark master; by default that of spark-submit, or local")
-        command.add_argument("--output", help="new folder to write the result to, as Parquet")
-        command.add_argument("--show", type=int, default=20, help="rows to print if there is no --output")
+        _add_common_options(command)
         hints = typing.get_type_hints(job)
         for parameter, default in (job.__kwdefaults__ or {}).items():
             _add_option(command, parameter, hints[parameter], default)
+        if "run" not in hints:
+            command.add_argument("--warehouse", help="folder that keeps the --table")
+    about = "Run a Spark SQL statement over the named tables of a warehouse."
+    command = commands.add_parser("sql", help=about, description=about, allow_abbrev=False)
+    command.add_argument("warehouse", help="folder that jobs have published tables in")
+    command.add_argument("statement", help="such as SHOW DATABASES, or a query of DATABASE.TABLE")
+    _add_common_options(command)
     return parser
 
 
@@ -104,6 +124,20 @@ def thresholds(text: str) -> Thresholds:
     return Thresholds(int(cohort), int(bidder))
 
 
+def table_name(text: str) -> tuple[str, str]:
+    """A pair written as DATABASE.TABLE, such as reports.late_rows."""
+    database, table = text.lower().split(".")
+    return database, table
+
+
+def _add_common_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--master", help="Spark master; by default that of spark-submit, or local")
+    destination = command.add_mutually_exclusive_group()
+    destination.add_argument("--output", help="new folder to write the result to, as Parquet")
+    destination.add_argument("--table", type=table_name, help="new DATABASE.TABLE to store the result as")
+    command.add_argument("--show", type=int, default=20, help="rows to print if the result is not stored")
+
+
 def _add_option(command: argparse.ArgumentParser, name: str, hint: object, default: object) -> None:
     flag = "--" + name.replace("_", "-")
     if dataclasses.is_dataclass(default):

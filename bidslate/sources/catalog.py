@@ -8,14 +8,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidslate.functions.literals import is_one_of, literal
+from bidslate.functions.literals import identifier, is_one_of, literal
 from bidslate.operators.skew import PLACEHOLDER_IDS
 from bidslate.sources.files import Files
 from bidslate.sources.warehouse import Warehouse
 
+_DATABASES = "databases"
 _DEFINITIONS = "definitions"
 
 
+def attach_all(warehouse: Warehouse) -> list[str]:
+    """Name the tables of all the warehouse's databases in this session's catalog, and return their full names."""
+    names = sorted(Files(warehouse.spark, warehouse.root).names(warehouse.path(_DATABASES)))
+    return [f"{name}.{table}" for name in names for table in Database(warehouse, name).attach()]
+
+
 class Database:
     """The tables of one parameter set, stored in the warehouse's folder `databases/<name>`.
 
@@ -26,7 +33,7 @@ class Database:
     def __init__(self, warehouse: Warehouse, name: str):
         self.name = re.sub(r"\W", "_", name, flags=re.ASCII).lower()
         self._spark = spark = warehouse.spark
-        location = warehouse.path(f"databases/{self.name}")
+        location = warehouse.path(f"{_DATABASES}/{self.name}")
         # A catalog would take a relative path to start at its own folder.
         self._folder = Warehouse(spark, Files(spark, location).qualified(location))
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name} LOCATION {literal(self._folder.root)}")
@@ -34,6 +41,19 @@ class Database:
     def table(self, name: str) -> DataFrame:
         return self._spark.table(f"{self.name}.{name}")
 
+    def require_unused(self, name: str) -> None:
+        """Refuse a name that a table has already, or that is not made of lower-case letters, digits and underscores."""
+        if not re.fullmatch("[a-z][a-z0-9_]*", name) or name == _DEFINITIONS:
+            raise ValueError(f"{name!r} cannot name a table")
+        if self._folder.exists(name):
+            raise FileExistsError(self._folder.path(name))
+
+    def create(self, name: str, frame: DataFrame) -> None:
+        """Store any result as a new table. Nothing is ever written over."""
+        self.require_unused(name)
+        frame.write.saveAsTable(f"{self.name}.{name}", "parquet", path=self._folder.path(name))
+        self._define(name, frame, "")
+
     def replace_by_date(self, name: str, frame: DataFrame) -> None:
         """Create or replace a table whose files each hold few dates, so that a filter on `date` skips most of them."""
         writer = frame.hint("rebalance", "date").sortWithinPartitions("date").write
@@ -66,5 +86,5 @@ class Database:
         return names
 
     def _define(self, name: str, frame: DataFrame, layout: str) -> None:
-        columns = ", ".join(map(" ".join, frame.dtypes))
+        columns = ", ".join(f"{identifier(column)} {kind}" for column, kind in frame.dtypes)
         self._folder.write_note(_DEFINITIONS, {"table": name}, {"columns": columns, "layout": layout})

@@ -90,7 +90,7 @@ class Inputs:
         size = opened = self._files.size_in_bytes(path) + 1
         if size > OPENED_BYTES and not self._files.is_file(path):
             files = sample_files(self.spark, path, max(MIN_OPENED_SHARE, OPENED_BYTES / size))
-            log = self.spark.read.schema(LOGS[name]).option("basePath", path).parquet(*files)
+            log = self.read_files(name, files)
             opened = sum(files.values())
         wanted = log if days is None else log.where(is_one_of("partition_date", days))
         return wanted.sample(min(1.0, max(SAMPLE_BYTES, MIN_SAMPLE_SHARE * size) / opened), seed=0)
