@@ -5,6 +5,9 @@ its terms, their impacts, and the max-sketch of those. Looking a block of querie
 score from above. Documents are then scored exactly in order of falling bound, until the next bound is below the k-th
 best score so far.
 
+A few of the index's files are searched first, and their k-th best score is a floor for all other tasks. On its own, a
+task would rescore and return its k best however poor they are, so that work would grow with the corpus.
+
 Nothing is keyed by term, so neither texts nor postings are shuffled, and a term that all documents have is no hot key.
 """
 
@@ -25,12 +28,13 @@ from pyspark.sql import functions as F
 
 from bidslate.functions.literals import literal
 from bidslate.llm.batches import Batches, cut_bytes, flat_bytes, map_batches, slices
+from bidslate.llm.groups import join_groups, running_totals
 from bidslate.llm.hashing import IS_WORD_BYTE, Words
 from bidslate.llm.max_sketch import MAX_LEVEL, MaxSketch
-from bidslate.llm.tables import keep, working_tables
+from bidslate.llm.tables import Store, keep, working_tables
 from bidslate.llm.text import LAST_RANK, RANK, TERMS, TEXT
-from bidslate.operators.relational import aggregate, derive, over, union_all
-from bidslate.operators.skew import shuffle_partitions
+from bidslate.operators.relational import aggregate, derive, join_null_safe, over, union_all
+from bidslate.operators.skew import never_broadcast, shuffle_partitions
 from bidslate.sources.files import Files
 
 MAX_IMPACT = 10**6
@@ -42,6 +46,10 @@ LOOKUP_CELLS = 2**24
 SKETCH_SLICE_BYTES = 2**23
 RESCORED_AT_ONCE = 32
 
+# One in this many of the index's files is searched first.
+PILOT_EVERY = 16
+MAX_BROADCAST_TERM_BYTES = 2**26
+
 _VALID_TEXT = f"make_valid_utf8({TEXT}) AS text"
 _INDEX = "doc_rank bigint, terms string, impacts binary, sketch binary"
 _MANIFEST = "index.json"
@@ -120,26 +128,41 @@ class SketchIndex:
         texts = queries.selectExpr("query_id", _VALID_TEXT)
         with working_tables(queries.sparkSession) as store:
             terms = store(texts.selectExpr("query_id", f"explode({TERMS}) AS term").distinct())
-            count = terms.count() // BLOCK_TERMS + 1
-            blocks = (terms.where(f"pmod(xxhash64(query_id), {count}) = {number}") for number in range(count))
-            return union_all(keep(_best_overall(self._best_per_task(block, k), k)) for block in blocks)
+            blocks = _blocks(store(self._weigh(terms, store)), store)
+            return union_all(keep(self._best(block, k, store)) for block in blocks)
+
+    def _weigh(self, terms: DataFrame, store: Store) -> DataFrame:
+        """Add `weight` to the rows of all queries in one pass over the index, leaving out each `term` that it lacks.
 
-    def _weigh(self, terms: DataFrame) -> DataFrame:
-        """Add `weight` to a block's rows, leaving out each `term` that no document has."""
+        If the queries have too many different terms to broadcast, all of the index's terms are counted instead.
+        """
+        wanted = store(aggregate(terms, ["term"], "count(*) AS members"))
         postings = self.rows.selectExpr("explode(split(terms, ' ')) AS term")
-        wanted = postings.join(F.broadcast(terms.select("term").distinct()), "term")
-        weights = aggregate(wanted, ["term"], f"{Bm25.weight('count(*)', self.document_count)} AS weight")
-        return terms.join(weights, "term")
+        if wanted.selectExpr("coalesce(sum(octet_length(term) + 64), 0)").first()[0] <= MAX_BROADCAST_TERM_BYTES:
+            postings = postings.join(F.broadcast(wanted.select("term")), "term")
+        weights = aggregate(postings, ["term"], f"{Bm25.weight('count(*)', self.document_count)} AS weight")
+        return join_groups(terms, store(weights.join(never_broadcast(wanted), "term")), "term", "query_id")
+
+    def _best(self, weighted: DataFrame, k: int, store: Store) -> DataFrame:
+        schema = weighted.selectExpr("query_id", "0L AS doc_rank", "0L AS score").schema.toNullable()
+        is_pilot, sketch = f"pmod(xxhash64(_metadata.file_name), {PILOT_EVERY}) = 0", self.sketch
+
+        def best_per_task(files: str, block: _Block) -> DataFrame:
+            shared = weighted.sparkSession.sparkContext.broadcast(block)
+            return map_batches(self.rows.where(files), lambda rows: _search(rows, shared.value, sketch, k), schema)
 
-    def _best_per_task(self, terms: DataFrame, k: int) -> DataFrame:
-        block = terms.sparkSession.sparkContext.broadcast(_Block.of(self._weigh(terms).toArrow()))
-        sketch = self.sketch
-        schema = terms.selectExpr("query_id", "0L AS doc_rank", "0L AS score").schema.toNullable()
-        return map_batches(self.rows, lambda batches: _search(batches, block.value, sketch, k), schema)
+        block = _Block.of(weighted.toArrow())
+        pilot = store(_best_overall(best_per_task(is_pilot, block), k))
+        others = best_per_task(f"NOT ({is_pilot})", block.with_floors(pilot.where(f"rank = {k}").toArrow()))
+        best = _best_overall(others.unionByName(pilot.drop("rank")), k)
+        return best.selectExpr("query_id", "rank", f"nullif(doc_rank, {literal(LAST_RANK)}) AS doc_id", "score")
 
 
 class _Block(NamedTuple):
-    """Query i has the `weights` and `terms`, as places in `vocabulary`, from `offsets[i]` to `offsets[i + 1]`."""
+    """Query i has the `weights` and `terms`, as places in `vocabulary`, from `offsets[i]` to `offsets[i + 1]`.
+
+    No score below `floors[i]` is among its best.
+    """
 
     ids: pa.Array
     offsets: np.ndarray
@@ -147,6 +170,7 @@ class _Block(NamedTuple):
     weights: np.ndarray
     vocabulary: pa.Array
     hashes: np.ndarray
+    floors: np.ndarray
 
     @classmethod
     def of(cls, weighted: pa.Table) -> _Block:
@@ -154,7 +178,13 @@ class _Block(NamedTuple):
         ids, terms = (weighted[name].combine_chunks().dictionary_encode("encode") for name in ("query_id", "term"))
         offsets = np.searchsorted(ids.indices.to_numpy(), np.arange(len(ids.dictionary) + 1))
         weights, hashes = weighted["weight"].to_numpy(), Words(terms.dictionary).hashes()
-        return cls(ids.dictionary, offsets, terms.indices.to_numpy(), weights, terms.dictionary, hashes)
+        floors = np.ones(len(ids.dictionary), np.int64)
+        return cls(ids.dictionary, offsets, terms.indices.to_numpy(), weights, terms.dictionary, hashes, floors)
+
+    def with_floors(self, reached: pa.Table) -> _Block:
+        """`reached` gives, for some `query_id`s, a `score` that k documents are known to reach."""
+        places = pc.index_in(self.ids, reached["query_id"].combine_chunks())
+        return self._replace(floors=reached["score"].take(places).fill_null(1).to_numpy())
 
     def bounds(self, sketches: pa.Array, sketch: MaxSketch) -> np.ndarray:
         """The queries x documents matrix of the most that each score can be."""
@@ -229,6 +259,17 @@ def _edges(is_term: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(is_term, prepend=False)).reshape(-1, 2).T
 
 
+def _blocks(weighted: DataFrame, store: Store) -> list[DataFrame]:
+    """Cut a stored table of query terms between queries. A block has under `BLOCK_TERMS` before its last query."""
+    if weighted.count() <= BLOCK_TERMS:
+        return [weighted]
+    sizes = aggregate(weighted, ["query_id"], "count(*) AS size")
+    starts = running_totals(sizes, ["query_id"], {"start": "size"}, store)
+    places = store(starts.selectExpr("query_id", f"start DIV {BLOCK_TERMS} AS block"))
+    placed = store(join_null_safe(weighted, never_broadcast(places), ["query_id"]).orderBy("block"))
+    return [placed.where(f"block = {number}") for (number,) in places.select("block").distinct().collect()]
+
+
 def _search(batches: Batches, block: _Block, sketch: MaxSketch, k: int) -> Batches:
     """Each query's k best among a task's documents. Thresholds carry over, so later slices need little rescoring."""
     if not len(block.ids):
@@ -236,7 +277,7 @@ def _search(batches: Batches, block: _Block, sketch: MaxSketch, k: int) -> Batch
     scores, ranks = np.zeros((2, len(block.ids), k), np.int64)
     for documents in _lookup_slices(batches, LOOKUP_CELLS // len(block.terms) + 1):
         _improve(scores, ranks, block.bounds(documents["sketch"], sketch), block, documents)
-    is_found = scores > 0
+    is_found = scores >= block.floors[:, None]
     query_ids = block.ids.take(np.nonzero(is_found)[0])
     yield pa.record_batch({"query_id": query_ids, "doc_rank": ranks[is_found], "score": scores[is_found]})
 
@@ -250,17 +291,18 @@ def _improve(
     scores: np.ndarray, ranks: np.ndarray, bounds: np.ndarray, block: _Block, documents: pa.RecordBatch
 ) -> None:
     """Rescore by falling bound. A bound equal to the threshold still counts, since a smaller id wins the tie."""
-    candidates = np.flatnonzero((bounds >= np.maximum(scores[:, -1:], 1)).any(axis=0))
+    floors = block.floors[:, None]
+    candidates = np.flatnonzero((bounds >= np.maximum(scores[:, -1:], floors)).any(axis=0))
     rescorer, doc_ranks = _Rescorer(block, documents, candidates), documents["doc_rank"].to_numpy()
     by_bound = candidates[np.argsort(-bounds[:, candidates], axis=1)]
     for start in range(0, len(candidates), RESCORED_AT_ONCE):
         rows = by_bound[:, start : start + RESCORED_AT_ONCE]
-        is_hopeful = np.take_along_axis(bounds, rows, axis=1) >= np.maximum(scores[:, -1:], 1)
+        is_hopeful = np.take_along_axis(bounds, rows, axis=1) >= np.maximum(scores[:, -1:], floors)
         if not is_hopeful.any():
             return
         exact = np.zeros(rows.shape, np.int64)
         exact[is_hopeful] = rescorer.scores(np.nonzero(is_hopeful)[0], rows[is_hopeful])
-        changed = np.flatnonzero(exact.max(axis=1) >= np.maximum(scores[:, -1], 1))
+        changed = np.flatnonzero(exact.max(axis=1) >= np.maximum(scores[:, -1], block.floors))
         merged = np.hstack([scores[changed], exact[changed]]), np.hstack([ranks[changed], doc_ranks[rows[changed]]])
         best = np.lexsort((merged[1], -merged[0]))[:, : scores.shape[1]]
         scores[changed], ranks[changed] = (np.take_along_axis(values, best, axis=1) for values in merged)
@@ -272,4 +314,4 @@ def _best_overall(found: DataFrame, k: int) -> DataFrame:
     salted = derive(found, salt=f"pmod(xxhash64(doc_rank), {round(shuffle_partitions(found) ** 0.5)})")
     partly = derive(salted, rank=f"row_number() {over(['query_id', 'salt'], best_first)}").where(f"rank <= {k}")
     ranked = derive(partly, rank=f"row_number() {over(['query_id'], best_first)}").where(f"rank <= {k}")
-    return ranked.selectExpr("query_id", "rank", f"nullif(doc_rank, {literal(LAST_RANK)}) AS doc_id", "score")
+    return ranked.drop("salt")

@@ -8,11 +8,13 @@ from collections import Counter
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from bidslate.llm import jobs, jobs_sql, lexical_search
 from bidslate.llm.lexical_search import Bm25, SketchIndex
 from bidslate.llm.max_sketch import MaxSketch
+from bidslate.llm.tables import keep
 from tests.llm.corpora import assert_starts_like_sql, bag, prose
 
 QUERIES = "query_id bigint, text string"
@@ -67,7 +69,7 @@ def test_few_documents_are_scored_exactly(documents, frame, monkeypatch):
     texts = [prose(random, 100) for _ in range(3000)]
     index = SketchIndex.build(documents(texts))
     wanted = frame("query_id bigint, term string", {(n, term) for n in range(10) for term in terms(texts[n])[:20]})
-    block, rescored = lexical_search._Block.of(index._weigh(wanted).toArrow()), []
+    block, rescored = lexical_search._Block.of(index._weigh(wanted, keep).toArrow()), []
     score = lexical_search._Rescorer.scores
     monkeypatch.setattr(lexical_search._Rescorer, "scores", lambda *given: rescored.extend(given[1]) or score(*given))
     (best,) = lexical_search._search(iter(index.rows.toArrow().to_batches()), block, index.sketch, 3)
@@ -75,6 +77,37 @@ def test_few_documents_are_scored_exactly(documents, frame, monkeypatch):
     assert 30 <= len(rescored) < 0.03 * 10 * len(texts)
 
 
+def test_floors_from_some_files_lose_no_tie_and_terms_need_no_broadcast(documents, frame, monkeypatch):
+    monkeypatch.setattr(lexical_search, "PILOT_EVERY", 2)
+    monkeypatch.setattr(lexical_search, "MAX_BROADCAST_TERM_BYTES", 0)
+    random = Random(5)
+    popular = prose(random, 30)
+    texts = [*(popular if n % 3 == 0 else f"the {prose(random, 60)}" for n in range(600)), "needle"]
+    queries = [(None, popular), (1, "the"), (2, "needle"), *((n, prose(random, 15)) for n in range(3, 12))]
+    found = SketchIndex.build(documents(texts).repartition(16)).search(frame(QUERIES, queries), 5)
+    assert bag(found) == bag(brute_force(list(enumerate(texts)), queries, 5))
+
+
+def test_a_task_neither_rescores_nor_returns_what_is_below_the_floor(documents, frame, monkeypatch):
+    texts = ["a a a a", "a a a b", "a a b b", "a b b b", "b b b b"]
+    index = SketchIndex.build(documents(texts))
+    block = lexical_search._Block.of(index._weigh(frame("query_id bigint, term string", [(7, "a")]), keep).toArrow())
+    second_best, rescored = brute_force(list(enumerate(texts)), [(7, "a")], 2)[-1][-1], []
+    raised = block.with_floors(pa.table({"query_id": [7], "score": [second_best]}))
+    score = lexical_search._Rescorer.scores
+    monkeypatch.setattr(lexical_search._Rescorer, "scores", lambda *given: rescored.extend(given[1]) or score(*given))
+    (best,) = lexical_search._search(iter(index.rows.toArrow().to_batches(1)), raised, index.sketch, 4)
+    assert best["doc_rank"].to_pylist() == [0, 1] and len(rescored) == 2
+
+
+def test_blocks_are_bounded_and_keep_every_query_whole(frame, monkeypatch):
+    monkeypatch.setattr(lexical_search, "BLOCK_TERMS", 10)
+    sizes = {None: 4, 1: 5, 2: 3, 3: 35, 4: 2, 5: 1, 6: 9}
+    rows = frame("query_id bigint, term int", [(query, term) for query, size in sizes.items() for term in range(size)])
+    blocks = [Counter(row.query_id for row in block.collect()) for block in lexical_search._blocks(rows, keep)]
+    assert sorted(blocks, key=Counter.total) == [{4: 2, 5: 1}, {6: 9}, {None: 4, 1: 5, 2: 3}, {3: 35}]
+
+
 def test_odd_rows_clashing_columns_and_very_long_texts(frame):
     long_text = f"{prose(Random(4), 150_000)} needle"
     docs = [(1, None), (2, ""), (3, "?!"), (None, "Äpfel, B2"), (4, "Äpfel b2"), (4, "Äpfel b2"), (-5, "äpfel_b2")]
