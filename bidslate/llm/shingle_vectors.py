@@ -3,10 +3,14 @@
 A row per shingle would be the largest shuffle by far. So texts are handled in chunks, and a chunk's shingles travel
 as packed arrays, already counted within the chunk, one array per bucket of hashes. Each bucket adds up the counts
 and answers a chunk only about the shingles that more than one text has, which are a small part of them.
+
+Buckets grow in number with the corpus, so in a large one a chunk would have hardly a shingle for each. Its counts
+therefore reach them by way of *relays*, each of which merges one wide range of hashes from many chunks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,6 +26,10 @@ from bidslate.operators.relational import derive
 CHUNK_BYTES = 4 * 2**20
 CHUNKS_PER_BUCKET = 2
 
+# A chunk or relay splits its shingles into at most this many arrays. That needs relays from 32 GB of text on, and a
+# second level of them from 128 TB.
+MAX_FAN_OUT = 4096
+
 # Weights are stored as 32-bit floats, so a similarity that is exactly at the threshold may come out this much lower.
 ROUNDING = 1e-6
 
@@ -75,41 +83,80 @@ def shingle_vectors(texts: DataFrame, similarity: Similarity, store: Store) -> D
     count, size = texts.selectExpr("count(*)", "coalesce(sum(text_bytes + 64), 1)").first()
     chunked = texts.selectExpr(f"node DIV {count * CHUNK_BYTES // size + 1} AS chunk", "node", "text")
     buckets = size // (CHUNKS_PER_BUCKET * CHUNK_BYTES) + 1
-    partial = map_batches(chunked, lambda batches: _count_in_chunks(batches, similarity, buckets), _COUNTS)
-    shared = store(partial.groupBy("bucket").applyInArrow(_answer_chunks, _COUNTS))
+    ranges = min(buckets, MAX_FAN_OUT)
+    partial = map_batches(chunked, lambda batches: _count_in_chunks(batches, similarity, ranges), _COUNTS)
+    shared = _shared_counts(partial, ranges, buckets, store)
     chunks = chunked.groupBy("chunk").cogroup(shared.groupBy("chunk"))
     vectors = chunks.applyInArrow(lambda own, answers: _weigh_chunk(own, answers, similarity, count), _VECTORS)
     return store(derive(vectors, size="octet_length(shingles) + octet_length(weights)"))
 
 
+def _shared_counts(partial: DataFrame, ranges: int, buckets: int, store: Store) -> DataFrame:
+    """Each chunk's shared shingles with their totals, from its counts in `ranges` ranges of hashes.
+
+    While the ranges are too wide for one task, relays take the place of the chunks, and pass their answers back.
+    """
+    if ranges >= buckets:
+        return store(partial.groupBy("bucket").applyInArrow(_answer_chunks, _COUNTS))
+    per_range = -(-buckets // ranges)
+    finer = ranges * min(per_range, MAX_FAN_OUT)
+    relays = store(derive(partial, relay=f"bucket * {per_range} + pmod(xxhash64(chunk), {per_range})")).groupBy("relay")
+    merged = relays.applyInArrow(lambda rows: _merge_in_relay(rows, finer), _COUNTS)
+    answers = _shared_counts(merged, finer, buckets, store)
+    return store(relays.cogroup(answers.groupBy("chunk")).applyInArrow(_pass_back, _COUNTS))
+
+
 def _count_in_chunks(batches: Batches, similarity: Similarity, buckets: int) -> Batches:
     for batch in batches:
         chunks = batch["chunk"].to_numpy()
         for chunk in np.unique(chunks):
             parts = slices([batch.filter(chunks == chunk)], "text")
             hashes = np.concatenate([Shingles.of(part["text"], similarity.shingle_words).hashes for part in parts])
-            shingles, counts = np.unique(hashes, return_counts=True)
-            in_bucket = ((shingles >> 1) // (2**63 // buckets + 1)).astype(np.int64)
-            yield _packed(np.full(len(shingles), chunk), in_bucket, shingles, counts)
+            yield _by_bucket(chunk, *np.unique(hashes, return_counts=True), buckets)
+
+
+def _merge_in_relay(partial: pa.Table, buckets: int) -> pa.Table:
+    shingles, counts, _ = _unpacked(partial)
+    distinct, which = np.unique(shingles, return_inverse=True)
+    return pa.table(_by_bucket(partial["relay"][0].as_py(), distinct, np.bincount(which, counts), buckets))
+
+
+def _by_bucket(chunk: int, shingles: np.ndarray, counts: np.ndarray, buckets: int) -> pa.RecordBatch:
+    in_bucket = ((shingles >> 1) // (2**63 // buckets + 1)).astype(np.int64)
+    return _packed(np.full(len(shingles), chunk), in_bucket, shingles, counts)
 
 
 def _answer_chunks(partial: pa.Table) -> pa.Table:
     shingles, counts, sizes = _unpacked(partial)
     which, _ = pd.factorize(shingles)
-    totals = np.bincount(which, counts)[which]
+    return _answers(partial, shingles, sizes, np.bincount(which, counts)[which])
+
+
+def _pass_back(partial: pa.Table, answers: pa.Table) -> pa.Table:
+    shingles, _, sizes = _unpacked(partial)
+    return _answers(partial, shingles, sizes, _frequencies(answers)(shingles))
+
+
+def _answers(partial: pa.Table, shingles: np.ndarray, sizes: np.ndarray, totals: np.ndarray) -> pa.Table:
     shared = np.flatnonzero(totals > 1)
     chunks, buckets = (np.repeat(partial[name].to_numpy(), sizes)[shared] for name in ("chunk", "bucket"))
     return pa.table(_packed(chunks, buckets, shingles[shared], totals[shared]))
 
 
-def _weigh_chunk(texts: pa.Table, answers: pa.Table, similarity: Similarity, text_count: int) -> pa.Table:
+def _frequencies(answers: pa.Table) -> Callable[[np.ndarray], np.ndarray]:
+    """A function from shingles to the number of texts that have them, which is 1 for those without an answer."""
     answered, counts, _ = _unpacked(answers)
     distinct, first = np.unique(answered, return_index=True)
     lookup, frequencies = pd.Index(distinct), np.append(counts[first].astype(float), 1)
+    return lambda shingles: frequencies[lookup.get_indexer(shingles)]
+
+
+def _weigh_chunk(texts: pa.Table, answers: pa.Table, similarity: Similarity, text_count: int) -> pa.Table:
+    frequencies = _frequencies(answers)
     vectors = []
     for part in slices(texts.to_batches(), "text"):
         shingles = Shingles.of(part["text"], similarity.shingle_words)
-        frequency = frequencies[lookup.get_indexer(shingles.hashes)]
+        frequency = frequencies(shingles.hashes)
         weights = (shingles.counts * inverse_frequency(frequency, text_count, similarity.smoothing)).astype(np.float32)
         totals, common = shingles.sums(weights), shingles.sums(weights * (frequency > 1))
         for row in np.flatnonzero((common > 0) & (totals - common <= similarity.max_oddness * common)):
