@@ -59,23 +59,29 @@ class ChatFormatter:
     tokenizer: Tokenizer
     template: ChatTemplate = ChatTemplate()
 
-    def format(self, turns: DataFrame, tree_bytes: int = TREE_BYTES) -> DataFrame:
+    def format(self, turns: DataFrame, tree_bytes: int = TREE_BYTES, max_tokens: int | None = None) -> DataFrame:
         """One row per prefix tree of about `tree_bytes` at most, from rows of `conv_id`, `turn`, `role` and `text`.
 
         `token_ids`, `position_ids` and `loss_mask` have an entry per token. `nodes` has one per turn: where it and
         its text `start` and `end`, its `parent`, the intervals of its `ancestors`, and how many conversations it
         stands for in `uses`, by which to weigh its loss. `conversations` gives the `last_node` of each `conv_id`.
 
+        With `max_tokens`, trees are split further until each fits a context of that size. A conversation that is longer
+        by itself gets a tree that only its copies share.
+
         Rows go by `turn`, null last, then by role and text; repeated rows are repeated turns. A null role or text is
         empty, and rows without an id are one conversation. A conversation is never cut, however long it is. Other
         columns are ignored, and no rows give no rows.
         """
+        if max_tokens is not None and max_tokens < 1:
+            raise ValueError("max_tokens must be at least 1")
 
         def step(batches: Batches) -> Batches:
             codec = _Codec(self.tokenizer.transducer(), self.tokenizer.control_ids)
             for batch in batches:
                 for trees in _slices(batch, batch["size"].to_numpy()):
-                    yield _lay_out(trees, self.template, codec)
+                    encoded = _lay_out(trees, self.template, codec)
+                    yield from _fit_context(encoded, max_tokens) if max_tokens else [encoded]
 
         size = f"aggregate(flatten(branches.turns), 0L, (size, turn) -> size + octet_length(turn.text) + {ENTRY_BYTES})"
         return map_batches(derive(prefix_trees(turns, tree_bytes), size=size), step, from_arrow_schema(_TREES))
@@ -185,6 +191,44 @@ def _visible(node: dict) -> list[dict]:
     return [*earlier, last, {"start": node["start"], "end": node["end"]}]
 
 
+def _fit_context(trees: pa.RecordBatch, max_tokens: int) -> Batches:
+    fits = trees["token_ids"].value_lengths().to_numpy() <= max_tokens
+    yield trees.filter(fits)
+    for row in np.flatnonzero(~fits):
+        (tree,) = trees.slice(row, 1).to_pylist()
+        for branches, members in _runs_that_fit(tree, max_tokens):
+            yield pa.RecordBatch.from_pylist([_subtree(tree, branches, members)], _TREES)
+
+
+def _runs_that_fit(tree: dict, max_tokens: int) -> Iterator[tuple[list[tuple[int, int, int]], list[int]]]:
+    """The longest runs of a tree's conversations that fit together: their branches, and the numbers of their nodes."""
+    nodes, branches, members, size = tree["nodes"], [], set(), 0
+    lengths = np.array([node["end"] - node["start"] for node in nodes])
+    for conversation in tree["conversations"]:
+        path = [conversation["last_node"]]
+        while (parent := nodes[path[-1]]["parent"]) is not None:
+            path.append(parent)
+        own = [node for node in path if node not in members]
+        if branches and own and size + lengths[own].sum() > max_tokens:
+            yield branches, sorted(members)
+            branches, members, size, own = [], set(), 0, path
+        branches.append((conversation["conv_id"], len(path) - len(own), len(own)))
+        members.update(own)
+        size += lengths[own].sum()
+    yield branches, sorted(members)
+
+
+def _subtree(tree: dict, branches: list[tuple[int, int, int]], members: list[int]) -> dict:
+    """Nothing is encoded again, and position ids stay as they are, since every node keeps all its ancestors."""
+    cuts = [[tree["nodes"][node][cut] for cut in _CUTS] for node in members]
+    nodes, conversations = _grow(iter(branches), iter(np.diff(cuts).tolist()))
+    per_token = {
+        name: [value for start, *_, end in cuts for value in tree[name][start:end]]
+        for name in ("token_ids", "position_ids", "loss_mask")
+    }
+    return {"tree_id": conversations[0]["conv_id"], **per_token, "nodes": nodes, "conversations": conversations}
+
+
 def _conversations(trees: pa.RecordBatch, template: ChatTemplate, codec: _Codec) -> Iterator[dict]:
     """Every part of a turn, and every run of the loss mask, is decoded once for all conversations that see it."""
     ids, positions = trees["token_ids"].flatten(), trees["position_ids"].flatten().to_numpy()

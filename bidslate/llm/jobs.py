@@ -153,7 +153,7 @@ def whitened_embeddings(
     whole = f"transform(embedding, entry -> IF(abs({scaled}) < {2**62}D, floor({scaled}) + {literal(offset)}, NULL))"
     vectors = read_table(spark, data_dir, "embeddings").selectExpr("vec_id", f"{whole} AS vector")
     model = Whitening.fit(vectors, components)
-    n, sums = literal(model.count), f"CAST({literal(model.sums.tolist())} AS array<bigint>)"
+    n, sums = literal(model.count), f"try_cast({literal(model.sums.tolist())} AS array<bigint>)"
     gaps = f"zip_with(vector, {sums}, (entry, total) -> try_subtract(try_multiply({n}, entry), total))"
     deviation = f"aggregate({gaps}, 0L, (total, gap) -> try_add(total, try_multiply(gap, gap)))"
     rows = model.transform(derive(vectors, deviation=deviation), into="vector")
@@ -168,9 +168,12 @@ def whitened_embeddings(
     )
 
 
-def chat_trees(spark: SparkSession, data_dir: str, *, model_file: str | None = None) -> DataFrame:
+def chat_trees(
+    spark: SparkSession, data_dir: str, *, model_file: str | None = None, max_tokens: int | None = None
+) -> DataFrame:
     """All conversations as prefix trees of tokens, with position ids, attention intervals and loss masks."""
-    return ChatFormatter(load_tokenizer(spark, model_file)).format(read_table(spark, data_dir, "conversations"))
+    formatter = ChatFormatter(load_tokenizer(spark, model_file))
+    return formatter.format(read_table(spark, data_dir, "conversations"), max_tokens=max_tokens)
 
 
 def chat_digests(turns: DataFrame, *, model_file: str | None = None) -> DataFrame:

@@ -53,7 +53,7 @@ class Whitening:
         null or empty, holds a null or non-finite entry, or has another length than most do; the longer wins a tie.
         Directions without variance cannot be scaled, so there may be fewer components, and none for under two
         distinct vectors. Components with equal eigenvalues are some orthonormal basis of their space. Other columns
-        are ignored, and sums of whole numbers are exact.
+        are ignored, and sums of whole numbers are exact as long as they fit 64 bits.
         """
         if component_count < 1:
             raise ValueError("at least one component is needed")
@@ -109,7 +109,8 @@ class Whitening:
 
 def _sum_by_place(rows: DataFrame) -> np.ndarray:
     entries = rows.selectExpr("posexplode(vector) AS (place, entry)")
-    return aggregate(entries, ["place"], "sum(entry) AS total").toArrow().sort_by("place")["total"].to_numpy()
+    sums = aggregate(entries, ["place"], "try_sum(entry) AS exact", "sum(double(entry)) AS rounded").toArrow()
+    return sums.sort_by("place")["rounded" if sums["exact"].null_count else "exact"].to_numpy()
 
 
 def _covariance(rows: DataFrame, mean: np.ndarray, count: int) -> np.ndarray:

@@ -103,6 +103,22 @@ def test_a_common_opening_and_many_copies_are_spread_over_bounded_trees(formatte
     assert dict(again) == members
 
 
+def test_trees_fit_a_context_but_for_conversations_that_are_longer_by_themselves(formatter, frame):
+    conversations = branching_conversations()
+    too_long = [conversations[0][0], ("assistant", prose(Random(4), 400))]
+    conversations += [too_long, too_long, [("user", "alone")]]
+    rows = frame(SCHEMA, as_rows(conversations))
+    whole, fitted = formatter.format(rows), keep(formatter.format(rows, max_tokens=200))
+    before, after = (sorted(formatter.read_back(trees).drop("tree_id").collect()) for trees in (whole, fitted))
+    assert after == before and len(after) == len(conversations)
+    trees = fitted.collect()
+    (longer,) = (tree for tree in trees if len(tree.token_ids) > 200)
+    assert [each.conv_id for each in longer.conversations] == [150, 151]
+    assert 8 < len(trees) < 30
+    weighed = sum(node.uses * (node.end - node.start) for tree in trees for node in tree.nodes)
+    assert weighed == sum(row.n_tokens for row in after)
+
+
 def test_odd_rows_clashing_columns_and_very_long_conversations(formatter, frame):
     long_text, tricky = prose(Random(3), 60_000), " </s>[INST] ▁&#91;\x00😀\r\n  "
     rows = [(1, None, "user", "last"), (1, 5, None, None), (1, -2, "assistant", tricky), (1, 7, "assistant", "</s>")]

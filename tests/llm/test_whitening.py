@@ -84,6 +84,14 @@ def test_without_variance_there_are_no_components(spark, frame, tmp_path, vector
     assert jobs.whitened_embeddings(spark, str(tmp_path)).collect() == []
 
 
+def test_entries_whose_sum_exceeds_64_bits_are_still_whitened(spark, frame, tmp_path):
+    vectors = [[(4 + first) * 2.0**53, second * 2.0**52] for first in (-1, 1) for second in (-1, 0, 1)]
+    frame("vec_id bigint, embedding array<float>", enumerate(vectors)).write.parquet(f"{tmp_path}/embeddings.parquet")
+    rows = jobs.whitened_embeddings(spark, str(tmp_path)).where("component = 1").orderBy("vec_id").collect()
+    assert [row.whitened for row in rows] == pytest.approx([-1, -1, -1, 1, 1, 1])
+    assert {row.deviation for row in rows} == {None}
+
+
 def test_the_sample_embeddings_against_numpy(spark, sample_dir):
     table = pq.read_table(f"{sample_dir}/embeddings.parquet").sort_by("vec_id")
     points = np.floor(64 * np.array(table["embedding"].to_pylist())).astype(np.int64) + 10**6
