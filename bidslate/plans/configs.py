@@ -256,7 +256,8 @@ def status_override_impact(
     as_logged = corrected.without_overrides()
 
     def configs(codebook: masks.MaskCodebook, name: str) -> DataFrame:
-        moments = scorer.hierarchy_moments(study.eligible(masks.bidder_statistics(study.sessions, codebook)))
+        stats = masks.bidder_statistics(study.sessions, codebook, tasks=study.tasks)
+        moments = scorer.hierarchy_moments(materialize(study.eligible(stats)), tasks=study.tasks)
         nested = scorer.nest_scores(scorer.rate_bidders(moments, [Scoring(*thresholds)]))
         return scorer.top_bidders(nested, bidder_count).selectExpr(*CONFIG_KEY, f"bidders AS {name}")
 

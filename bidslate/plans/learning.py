@@ -195,9 +195,9 @@ def learned_cohort_hierarchy(
     and `uplift_pct` compares the held-out revenue with that of the hand-written hierarchy.
     """
     scoring = Scoring(*thresholds)
-    replay = Replay(spark, data_dir, run, [Strategy(scoring=scoring)], actuals=[thresholds], keep={"eligible_stats"})
+    replay = Replay(spark, data_dir, run, [Strategy(scoring=scoring)], actuals=[thresholds])
     candidates = hierarchy_search.CANDIDATES
-    rated = scorer.rate_bidders(scorer.hierarchy_moments(replay.study.eligible_stats, candidates), [scoring])
+    rated = scorer.rate_bidders(replay.study.moments(candidates), [scoring])
     configs = scorer.top_bidders(scorer.nest_scores(rated), bidder_count)
     training, held_out = hierarchy_search.backtest_candidates(
         replay.served_traffic, configs, replay.actuals, _held_out_from(run, held_out_days)

@@ -19,7 +19,7 @@ DASHBOARD_COLUMNS = ("date", *DIMENSIONS, "config_level", "bidder", *DASHBOARD_M
 
 def hierarchy_moments(spark: SparkSession, data_dir: str, *, run: Run = Run()) -> DataFrame:
     """Eligible bidders' daily sessions, revenue and squared revenue, summed at all eight levels."""
-    moments = scorer.hierarchy_moments(Study(spark, data_dir, run).eligible_stats)
+    moments = Study(spark, data_dir, run).moments()
     return masks.with_revenue(moments).selectExpr(*CONFIG_KEY, "bidder", "session_count", "revenue", "revenue_sq")
 
 
@@ -78,6 +78,6 @@ def shrunk_bidder_scores(
     spark: SparkSession, data_dir: str, *, run: Run = Run(), prior_sessions: int = shrinkage.PRIOR_SESSIONS
 ) -> DataFrame:
     """Score every cohort, however thin, by pulling it towards its parent instead of applying thresholds."""
-    moments = scorer.hierarchy_moments(Study(spark, data_dir, run, keep={"eligible_stats"}).eligible_stats)
+    moments = Study(spark, data_dir, run).moments()
     shrunk = shrinkage.shrink_scores(moments, prior_sessions)
     return shrunk.selectExpr(*CONFIG_KEY, "bidder", "session_count", "rps", "shrunk_rps")

@@ -5,12 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from bidslate.functions.literals import is_one_of
 from bidslate.operators.auctions import PARSED_COLUMNS, parse_auctions, with_host
 from bidslate.operators.relational import aggregate, union_all
+from bidslate.operators.skew import shuffle_partitions
 from bidslate.plans.logs import Logs
 from bidslate.session import concurrently
 from bidslate.settings import RunWindow
@@ -104,6 +106,12 @@ class AffectedLogs(Logs):
         if "wins" in tables:
             rows["wins"] = index.rows("wins", "auction", ids(rows["auctions"], "fs_auction_id"))
 
+    @cached_property
+    def tasks(self) -> int:
+        """A step that redoes only some sessions does not take more tasks as the logs grow."""
+        whole = super().tasks
+        return whole if self.affected is None else min(whole, shuffle_partitions(self._rows["auctions"]))
+
     def read(self, name: str) -> DataFrame:
         return self._rows[name]
 

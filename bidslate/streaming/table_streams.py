@@ -123,7 +123,8 @@ def stream_serving_rules(
         was_on_that_day = f"week = {period_start(newest, 'week')} AND date = {newest}"
         keys = KeySet(session_table.read(version + 1, among=was_on_that_day), _MASKED_SESSION, logs.scratch)
         candidates = session_table.read(version + 1, only=keys)
-        stats = masks.bidder_statistics(candidates.where(f"date = {newest}"), logs.codebook)
+        decoded = masks.bidder_statistics(candidates.where(f"date = {newest}"), logs.codebook)
+        stats = logs.scratch.store("newest_stats", decoded)
         configs = scorer.with_bidders_text(scorer.top_bidders(scores(stats, len(DAILY_HIERARCHY)), bidder_count))
         rules = compaction.compact_by_country(logs.scratch.store("newest_configs", configs), country_map)
         _publish(serving, version, derive(with_wildcards(rules), serve_date="date_add(date, 1)"))

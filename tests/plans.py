@@ -1,6 +1,7 @@
 """Looking at physical plans under chosen settings."""
 
 from contextlib import contextmanager
+from uuid import uuid4
 
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -19,3 +20,18 @@ def settings(spark, values: dict[str, str]):
 
 def plan(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+def shuffled_rows(spark, action) -> int:
+    """How many rows the Spark jobs of an action write to shuffles."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        with settings(spark, NOTHING_IS_SMALL):
+            action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if tracker.getStageInfo(stage))
