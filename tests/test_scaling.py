@@ -139,7 +139,8 @@ def test_actuals_are_looked_up_once_per_traffic_row(spark, awkward_dir, shared_r
     replay = Replay(spark, awkward_dir, shared_run(awkward_dir), strategies)
     with settings(spark, NOTHING_IS_SMALL):
         text = plan(replay.cohort_revenue())
-    assert (text.count("SortMergeJoin"), text.count("Exchange hash")) == (3, 6)
+    assert (text.count("SortMergeJoin"), text.count("Exchange hash")) == (0, 0)
+    assert (text.count("ShuffledHashJoin"), text.count("- Exchange ")) == (7, 8)
     assert [rows.count() for rows in looked_up] == [replay.served_traffic.count()]
 
 

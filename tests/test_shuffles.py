@@ -4,9 +4,10 @@ from datetime import date
 
 import pytest
 
-from bidslate import Run, Scoring
+from bidslate import Scoring, Strategy
 from bidslate.operators import masks, scoring
 from bidslate.plans.nightly import NightlyLogs
+from bidslate.plans.replay import Replay
 from bidslate.plans.study import Study
 from tests.awkward_logs import won_sessions, write_inputs
 from tests.compare import assert_same_rows
@@ -47,3 +48,15 @@ def test_masks_are_decoded_after_the_only_shuffle(spark, study):
 def test_statistics_are_shuffled_once_for_all_levels_and_smoothings(spark, study):
     rated = scoring.rate_bidders(scoring.hierarchy_moments(study.eligible_stats), [ANY_SUPPORT, Scoring(0, 0, 7)])
     assert shuffled_rows(spark, scoring.nest_scores(rated).collect) < 1.1 * STATS_ROWS
+
+
+def lagged(count: int) -> list[Strategy]:
+    return [Strategy(scoring=ANY_SUPPORT, lag=lag) for lag in range(count)]
+
+
+def test_more_strategies_shuffle_no_more_rows(spark, sites_dir, study):
+    def shuffled(count: int) -> int:
+        replay = Replay(spark, sites_dir, study.run, lagged(count), actuals=[ANY_SUPPORT.thresholds])
+        return shuffled_rows(spark, replay.ranked_with_actuals().collect)
+
+    assert shuffled(8) == shuffled(2)
