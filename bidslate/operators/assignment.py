@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from bidslate.cohorts import DAILY_HIERARCHY, DIMENSIONS, TRAFFIC_KEY, Hierarchy
 from bidslate.functions.dates import by_granularity, previous_period_start
 from bidslate.functions.literals import translate
+from bidslate.operators.lanes import site_lane
 from bidslate.operators.levels import resolve
 from bidslate.operators.relational import derive, for_each, join_null_safe
 from bidslate.settings import Strategy
@@ -51,15 +52,15 @@ def compare_assignments(
 
     `differs` is true if the bidders differ, if only one side has any, or if only one side has the row.
     """
-    keys = [*by, *TRAFFIC_KEY]
+    keys, lane = [*by, *TRAFFIC_KEY], site_lane(first, second)
+    labels = {"session_count": "sessions", "config_level": "level", "bidders": "bidders"}
     left, right = (
-        side.selectExpr(
-            *keys, f"session_count AS {name}_sessions", f"config_level AS {name}_level", f"bidders AS {name}_bidders"
-        )
+        side.selectExpr(*keys, *lane, *(f"{column} AS {name}_{label}" for column, label in labels.items()))
         for side, name in zip((first, second), names)
     )
     a, b = names
-    return join_null_safe(left, right, keys, "full").selectExpr(
+    both = join_null_safe(left, right, keys, "full", lane).drop(*lane)
+    return both.selectExpr(
         f"* EXCEPT ({a}_sessions, {b}_sessions)",
         f"coalesce({a}_sessions, {b}_sessions) AS session_count",
         f"{a}_sessions IS NULL OR {b}_sessions IS NULL OR NOT ({a}_bidders <=> {b}_bidders) AS differs",

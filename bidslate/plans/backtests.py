@@ -18,6 +18,7 @@ from bidslate.functions.dates import by_granularity, previous_period_start
 from bidslate.functions.literals import has_values, is_one_of, literal, translate
 from bidslate.operators import pricing
 from bidslate.operators.assignment import assign, compare_assignments, describe
+from bidslate.operators.lanes import by_site
 from bidslate.operators.levels import attach_continent
 from bidslate.operators.relational import aggregate, derive, for_each, label_by_use, pivot, union_all
 from bidslate.plans.replay import Replay
@@ -162,14 +163,15 @@ def unwon_auction_impact(
     strategy = Strategy(scoring=Scoring(*thresholds), bidder_count=bidder_count)
     won = Study(spark, data_dir, replace(run, score_unwon=False), with_traffic=True, keep={"bidder_scores"})
     studies = {"won": won, "all": Study(spark, data_dir, replace(run, score_unwon=True), keep={"bidder_scores"})}
-    traffic = attach_continent(won.traffic, won.country_map, "inner")
+    traffic = by_site(attach_continent(won.traffic, won.country_map, "inner"), won.tasks)
+    studies["all"].use_sessions(won.sessions_with_unwon)
 
     def assigned(study: Study) -> DataFrame:
         configs = study.configs([strategy.scoring], bidder_count)
         return assign(traffic, derive(configs, rule_set=literal(strategy.rule_set)), [strategy])
 
     on_won, on_all = concurrently(spark, *(partial(assigned, study) for study in studies.values()))
-    both = compare_assignments(on_won, on_all, ("won", "all"))
+    both = by_site(compare_assignments(on_won, on_all, ("won", "all")), won.tasks)
     actuals = union_all(
         derive(study.nested_scores([strategy.scoring]), actuals_basis=literal(basis))
         for basis, study in studies.items()

@@ -155,7 +155,8 @@ class Logs:
         auctions = derive(
             self.auctions(f"{IN_TRAFFIC} OR {IN_EXPERIMENT}"),
             in_traffic=IN_TRAFFIC,
+            in_experiment=IN_EXPERIMENT,
             **{name: f"IF({IN_EXPERIMENT}, {name}, NULL)" for name in paired_only},
         )
-        pairs = self.pairs(auctions, keep_unwon=True, by=["in_traffic"])
+        pairs = self.pairs(auctions, keep_unwon=True, by=["in_traffic", "in_experiment"])
         return sessions.session_activity(pairs, [*self.scope, LANE]).drop(LANE)

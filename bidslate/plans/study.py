@@ -60,6 +60,7 @@ class Study:
         self._shares_scan = not run.score_unwon and (needs_both or is_left("session_activity"))
         self._keep = {*keep, "experiment_sessions_with_unwon"} if run.score_unwon else set(keep)
         self._stages: dict[str, DataFrame] = {}
+        self._given_sessions: DataFrame | None = None
 
     @cached_property
     def country_map(self) -> DataFrame:
@@ -83,14 +84,22 @@ class Study:
     @cached_property
     def sessions_with_unwon(self) -> DataFrame:
         def build() -> DataFrame:
+            if self._shares_scan and "unwon_ts" in self._activity.columns:
+                return dated_within(sessions.all_sessions(self._activity), self.window)
             return dated_within(self.logs.experiment_sessions(keep_unwon=True), self.window)
 
         return self._optional("experiment_sessions_with_unwon", build)
 
     @property
     def scored_sessions(self) -> DataFrame:
+        if self._given_sessions is not None:
+            return self._given_sessions
         return self.sessions_with_unwon if self.run.score_unwon else self.sessions
 
+    def use_sessions(self, scored: DataFrame) -> None:
+        """Take the run's `scored_sessions` from a scan of the logs that the caller has made anyway."""
+        self._given_sessions = dated_within(scored, self.window)
+
     def session_totals(self) -> DataFrame:
         """One row per experiment session, won or not, with the distinct bidders it called on each side."""
         totals = sessions.session_totals(self.sessions_with_unwon)

@@ -6,6 +6,8 @@ import pytest
 
 from bidslate import Scoring, Strategy
 from bidslate.operators import masks, scoring
+from bidslate.plans import backtests
+from bidslate.plans.logs import Logs
 from bidslate.plans.nightly import NightlyLogs
 from bidslate.plans.replay import Replay
 from bidslate.plans.study import Study
@@ -60,3 +62,15 @@ def test_more_strategies_shuffle_no_more_rows(spark, sites_dir, study):
         return shuffled_rows(spark, replay.ranked_with_actuals().collect)
 
     assert shuffled(8) == shuffled(2)
+
+
+def calls_of(monkeypatch, owner, name: str) -> list[tuple]:
+    calls, original = [], getattr(owner, name)
+    monkeypatch.setattr(owner, name, lambda *given, **named: calls.append(given) or original(*given, **named))
+    return calls
+
+
+def test_won_and_unwon_sessions_come_from_one_pass_over_the_logs(spark, sites_dir, monkeypatch):
+    passes = calls_of(monkeypatch, Logs, "win_totals")
+    assert backtests.unwon_auction_impact(spark, sites_dir).count() == 4
+    assert len(passes) == 1
