@@ -14,6 +14,7 @@ from bidslate.operators.lanes import site_lane
 from bidslate.operators.levels import at_levels, numbered, resolve
 from bidslate.operators.relational import aggregate, derive, derive_once, join_null_safe, over
 from bidslate.operators.skew import never_broadcast
+from bidslate.settings import BIDDER_COUNT
 
 COHORT_REVENUE_COLUMNS = (
     "date",
@@ -142,9 +143,17 @@ def removal_impact(rows: DataFrame, bidder_count: int) -> DataFrame:
 
 
 def _with_actual_ranks(rows: DataFrame) -> DataFrame:
-    """Add `ranks`: for each of a row's bidders, its rank in the actuals, or 0 if it has none."""
-    rank = "coalesce(int(array_position(actual_bidders, bidder)), 0)"
-    return derive_once(rows, ranks=f"transform(bidders, bidder -> {rank})")
+    """Add `ranks`: for each of a row's bidders, its rank in the actuals, or 0 if it has none.
+
+    Spark compiles plain expressions but interprets lambdas, so lists of the usual lengths are written out.
+    """
+
+    def rank(bidder: str) -> str:
+        return f"coalesce(int(array_position(actual_bidders, {bidder})), 0)"
+
+    places = ", ".join(rank(f"get(bidders, {place})") for place in range(BIDDER_COUNT))
+    short, long = f"slice(array({places}), 1, size(bidders))", f"transform(bidders, bidder -> {rank('bidder')})"
+    return derive_once(rows, ranks=f"IF(array_size(bidders) <= {BIDDER_COUNT}, {short}, {long})")
 
 
 def _earned_by_place(place: int | str) -> str:

@@ -116,7 +116,11 @@ class Replay:
 
     def cohort_revenue(self) -> DataFrame:
         """What each strategy earns on each traffic row that can be priced."""
-        priced = pricing.price(self.with_actuals(self.assignments()))
+        assigned = self.assignments()
+        if "assignments" in self._keep and len(self.strategies) > 1:
+            # Stored rows have left their lanes, and looking them up again is cheaper than shuffling them back.
+            assigned = self._assign(self.rules, self.strategies)
+        priced = pricing.price(self.with_actuals(assigned))
         revenue = priced.selectExpr("strategy", "priced_by", *pricing.COHORT_REVENUE_COLUMNS)
         variants = [{"priced_by": label} for label in self._pricings]
         return self._per_strategy("cohort_revenue", revenue, self.strategies, variants)

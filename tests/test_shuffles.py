@@ -74,3 +74,10 @@ def test_won_and_unwon_sessions_come_from_one_pass_over_the_logs(spark, sites_di
     passes = calls_of(monkeypatch, Logs, "win_totals")
     assert backtests.unwon_auction_impact(spark, sites_dir).count() == 4
     assert len(passes) == 1
+
+
+def test_stored_assignments_are_priced_without_being_shuffled(spark, sites_dir, study):
+    kept = {"assignments", "cohort_revenue"}
+    replay = Replay(spark, sites_dir, study.run, lagged(24), actuals=[ANY_SUPPORT.thresholds], keep=kept)
+    assert shuffled_rows(spark, replay.cohort_revenue) < 13 * COHORTS
+    assert replay.warehouse.read_finished("assignments").count() == 24 * COHORTS
