@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from bidslate.cohorts import CONFIG_KEY, CONTINENT, COUNTRY, DEVICE, DOMAIN, RTT, Hierarchy
 from bidslate.functions.literals import literal
 from bidslate.operators import pricing
-from bidslate.operators.relational import aggregate, derive, over
+from bidslate.operators.lanes import site_lane
+from bidslate.operators.relational import aggregate, derive, over, quick_to_sort
 
 # Every combination of a geography, a site and a device detail. The first is the global level.
 CANDIDATES: Hierarchy = tuple(
@@ -53,9 +54,10 @@ def backtest_candidates(
     """The training and held-out outcomes of serving `traffic` with the candidates' configs of the day before."""
     next_day = derive(configs.selectExpr(*CONFIG_KEY, "bidders"), date="date_add(date, 1)")
     offers = pricing.price_every_cover(traffic, next_day, CANDIDATES, actuals)
+    same_row = over(quick_to_sort(["cohort", *site_lane(offers)]))
     # A decimal sum is the same in any order, so equally good hierarchies tie exactly and the search is repeatable.
     totals = aggregate(
-        derive(offers, available=f"bit_or(shiftleft(1L, int(config_level))) {over(['cohort'])}"),
+        derive(offers, available=f"bit_or(shiftleft(1L, int(config_level))) {same_row}"),
         [f"date >= {literal(held_out_from)} AS is_held_out", "available", "config_level"],
         "double(sum(CAST(revenue AS decimal(28, 10))))",
     )

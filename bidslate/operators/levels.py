@@ -6,10 +6,10 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from bidslate.cohorts import COHORT, CONTINENT, COUNTRY, DIMENSIONS, DOMAIN, Hierarchy
+from bidslate.cohorts import COHORT, CONFIG_KEY, CONTINENT, COUNTRY, DIMENSIONS, DOMAIN, Hierarchy
 from bidslate.functions.literals import is_one_of
 from bidslate.operators.lanes import beside, site_lane
-from bidslate.operators.relational import aggregate, derive, for_each, union_all
+from bidslate.operators.relational import aggregate, derive, for_each, join_null_safe, union_all
 from bidslate.operators.rules import best_rule
 from bidslate.operators.skew import broadcast_if_small, never_broadcast
 
@@ -128,6 +128,19 @@ def resolve(
     return matched.selectExpr(*rows.columns, f"greatest(site_rule, rule) AS {into}")
 
 
+def join_own_rule(probes: DataFrame, rules: DataFrame) -> DataFrame:
+    """Join the rows of `at_levels` to the rule for their level, date and cohort. Rows dealt `by_site` stay in place."""
+    if not (lane := site_lane(probes)):
+        return join_null_safe(probes, rules, CONFIG_KEY)
+    payload = f"struct({', '.join(name for name in rules.columns if name not in CONFIG_KEY)})"
+    sites = rules.where(f"{DOMAIN} IS NOT NULL").selectExpr(*CONFIG_KEY, f"{payload} AS site_rule")
+    others = rules.where(f"{DOMAIN} IS NULL").selectExpr(*CONFIG_KEY, f"{payload} AS other_rule")
+    joined = join_null_safe(probes, beside(sites, probes), CONFIG_KEY, "left", lane)
+    joined = join_null_safe(joined, broadcast_if_small(others), CONFIG_KEY, "left")
+    found = derive(joined, own_rule="coalesce(site_rule, other_rule)").where("own_rule IS NOT NULL")
+    return found.select(*probes.columns, "own_rule.*")
+
+
 def with_wildcards(rows: DataFrame) -> DataFrame:
     """Write `default` in the dimensions that a row's level does not use, for consumers that cannot take nulls."""
     return rows.fillna(WILDCARD, [name for name in DIMENSIONS if name in rows.columns])

@@ -6,12 +6,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from bidslate.cohorts import CONFIG_KEY, DAILY_HIERARCHY, DIMENSIONS, TRAFFIC_KEY, Hierarchy
+from bidslate.cohorts import DAILY_HIERARCHY, DIMENSIONS, TRAFFIC_KEY, Hierarchy
 from bidslate.functions import money
 from bidslate.functions.bidders import first
 from bidslate.functions.literals import identifier, literal
 from bidslate.operators.lanes import site_lane
-from bidslate.operators.levels import at_levels, numbered, resolve
+from bidslate.operators.levels import at_levels, join_own_rule, numbered, resolve
 from bidslate.operators.relational import aggregate, derive, derive_once, join_null_safe, over
 from bidslate.operators.skew import never_broadcast
 from bidslate.settings import BIDDER_COUNT
@@ -71,7 +71,7 @@ def price_every_cover(
 ) -> DataFrame:
     """What each rule that covers a traffic row would earn on it, not just the highest. `cohort` identifies the row."""
     probes = at_levels(derive(traffic, cohort=f"struct(date, {', '.join(DIMENSIONS)})"), numbered(hierarchy))
-    covered = derive(join_null_safe(probes, rules, CONFIG_KEY), **{name: f"cohort.{name}" for name in DIMENSIONS})
+    covered = derive(join_own_rule(probes, rules), **{name: f"cohort.{name}" for name in DIMENSIONS})
     return price(share_actuals(covered, attach_actuals(traffic, nested_scores)), keep_unmatched=True)
 
 

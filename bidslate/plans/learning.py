@@ -26,6 +26,7 @@ from bidslate.models import (
 from bidslate.operators import masks, scoring as scorer
 from bidslate.operators.compaction import COUNTRY_LEVEL
 from bidslate.operators.devices import DEVICE_MEASURES, classify_devices
+from bidslate.operators.lanes import by_site
 from bidslate.operators.levels import attach_continent, with_wildcards
 from bidslate.operators.relational import aggregate, derive
 from bidslate.plans.logs import Logs
@@ -34,6 +35,7 @@ from bidslate.plans.study import Study
 from bidslate.settings import BIDDER_COUNT, SMALL, Run, Scoring, Strategy, Thresholds
 from bidslate.sources.inputs import Inputs
 from bidslate.sources.warehouse import Warehouse, materialize
+from bidslate.sources.warehouse import materialize
 
 HELD_OUT_DAYS = 7
 
@@ -198,9 +200,9 @@ def learned_cohort_hierarchy(
     replay = Replay(spark, data_dir, run, [Strategy(scoring=scoring)], actuals=[thresholds])
     candidates = hierarchy_search.CANDIDATES
     rated = scorer.rate_bidders(replay.study.moments(candidates), [scoring])
-    configs = scorer.top_bidders(scorer.nest_scores(rated), bidder_count)
+    configs = materialize(scorer.top_bidders(scorer.nest_scores(rated), bidder_count))
     training, held_out = hierarchy_search.backtest_candidates(
-        replay.served_traffic, configs, replay.actuals, _held_out_from(run, held_out_days)
+        by_site(replay.served_traffic, replay.study.tasks), configs, replay.actuals, _held_out_from(run, held_out_days)
     )
 
     steps = hierarchy_search.search(training, max_levels)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict
 from functools import cached_property
@@ -138,7 +139,8 @@ class Study:
         return attach_continent(rows.drop("status", "wins", "revenue", "revenue_sq"), self.country_map)
 
     def moments(self, hierarchy: Hierarchy = DAILY_HIERARCHY) -> DataFrame:
-        return scoring.hierarchy_moments(self.eligible_stats, hierarchy, self.tasks)
+        tasks = self.tasks * math.ceil(len(hierarchy) / len(DAILY_HIERARCHY))
+        return scoring.hierarchy_moments(self.eligible_stats, hierarchy, tasks)
 
     def scores(self, settings: Sequence[Scoring], redo: bool = False) -> DataFrame:
         def build() -> DataFrame:

@@ -5,7 +5,9 @@ from datetime import date
 import pytest
 
 from bidslate import Scoring, Strategy
-from bidslate.operators import masks, scoring
+from bidslate.cohorts import DAILY_HIERARCHY
+from bidslate.operators import masks, pricing, scoring
+from bidslate.operators.lanes import by_site
 from bidslate.plans import backtests
 from bidslate.plans.logs import Logs
 from bidslate.plans.nightly import NightlyLogs
@@ -81,3 +83,15 @@ def test_stored_assignments_are_priced_without_being_shuffled(spark, sites_dir,
     replay = Replay(spark, sites_dir, study.run, lagged(24), actuals=[ANY_SUPPORT.thresholds], keep=kept)
     assert shuffled_rows(spark, replay.cohort_revenue) < 13 * COHORTS
     assert replay.warehouse.read_finished("assignments").count() == 24 * COHORTS
+
+
+def test_every_cover_is_priced_without_shuffling_traffic_per_level(spark, sites_dir, study):
+    replay = Replay(spark, sites_dir, study.run, lagged(1), actuals=[ANY_SUPPORT.thresholds])
+
+    def offers(traffic):
+        priced = pricing.price_every_cover(traffic, replay.rules, DAILY_HIERARCHY, replay.actuals)
+        return priced.select("cohort", "config_level", "revenue")
+
+    dealt = offers(by_site(replay.served_traffic, 3))
+    assert shuffled_rows(spark, dealt.collect) <= 8 * COHORTS
+    assert_same_rows(dealt.collect(), offers(replay.served_traffic).collect())
