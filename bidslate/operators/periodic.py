@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from bidslate.cohorts import DIMENSIONS, UNCAPPED, Cadence
 from bidslate.functions import bidders, money
 from bidslate.functions.dates import by_granularity, period_start
-from bidslate.functions.literals import literal, translate
-from bidslate.operators.levels import at_levels, numbered
+from bidslate.functions.literals import is_one_of, literal, translate
+from bidslate.operators.levels import gather_at_levels, numbered
 from bidslate.operators.relational import aggregate, derive, join_null_safe, over
 
 MIN_SUPPORT = 100
@@ -18,15 +18,20 @@ PERIOD_LEVEL_KEY = ("granularity", "period_start", "config_level")
 
 
 def top_cohorts(
-    eligible: DataFrame, traffic: DataFrame, cadences: Sequence[Cadence], min_support: int = MIN_SUPPORT
+    eligible: DataFrame,
+    traffic: DataFrame,
+    cadences: Sequence[Cadence],
+    min_support: int = MIN_SUPPORT,
+    tasks: int | None = None,
 ) -> DataFrame:
     """The busiest cohorts of each period and level that have enough experiment data, with their bidders `ranked`.
 
     Both inputs need `geo_continent`. `support` is a cohort's experiment sessions summed over eligible bidders.
+    They are read several times, so they should be stored.
     """
     dimensions = [name for name in DIMENSIONS if any(name in used for c in cadences for used in c.hierarchy)]
     cohort_key = [*PERIOD_LEVEL_KEY, *dimensions]
-    per_bidder = _period_sums(eligible, cadences, dimensions, ["bidder"], ["session_count", "revenue_units"])
+    per_bidder = _period_sums(eligible, cadences, dimensions, ["bidder"], ["session_count", "revenue_units"], tasks)
     rated = derive(per_bidder, rps=f"coalesce({money.rps('revenue_units', 'session_count')}, 0D)")
     supported = aggregate(
         rated,
@@ -34,9 +39,16 @@ def top_cohorts(
         "sum(session_count) AS support",
         "sort_array(collect_list(struct(0 - rps, bidder, rps, session_count))) AS ranked",
     ).where(f"support > {min_support}")
-    sessions = _period_sums(traffic, cadences, dimensions, [], ["session_count"])
+    sessions = _period_sums(traffic, cadences, dimensions, [], ["session_count"], tasks)
+    return busiest_cohorts(join_null_safe(sessions, supported, cohort_key), cadences)
+
+
+def busiest_cohorts(candidates: DataFrame, cadences: Sequence[Cadence]) -> DataFrame:
+    """Rank the candidates of each period and level by their traffic, and keep as many as the cadence's caps allow."""
+    dimensions = [name for name in DIMENSIONS if name in candidates.columns]
+    own = candidates.where(is_one_of("granularity", (cadence.granularity for cadence in cadences)))
     busiest_first = over(PERIOD_LEVEL_KEY, ", ".join(["session_count DESC", *dimensions]))
-    ranked = derive(join_null_safe(sessions, supported, cohort_key), cohort_rank=f"row_number() {busiest_first}")
+    ranked = derive(own, cohort_rank=f"row_number() {busiest_first}")
     if all(cap == UNCAPPED for cadence in cadences for cap in cadence.caps):
         # Nothing filters on the rank, so Spark does not compute it unless it is selected.
         return derive(ranked, cohort_rank="bigint(cohort_rank)")
@@ -58,15 +70,19 @@ def periodic_configs(cohorts: DataFrame, bidder_count: int) -> DataFrame:
 
 
 def _period_sums(
-    rows: DataFrame, cadences: Sequence[Cadence], dimensions: Sequence[str], by: Sequence[str], measures: Sequence[str]
+    rows: DataFrame,
+    cadences: Sequence[Cadence],
+    dimensions: Sequence[str],
+    by: Sequence[str],
+    measures: Sequence[str],
+    tasks: int | None,
 ) -> DataFrame:
     """Sum the rows that have a country per period, level and cohort, for all cadences in one pass."""
     sums = [f"sum({measure}) AS {measure}" for measure in measures]
     # The latest of a day's period starts lies in all the same periods as the day, so days can merge on it first.
     stretch = f"greatest(NULL, {', '.join(period_start('date', cadence.granularity) for cadence in cadences)})"
-    merged = aggregate(rows.where("country_code != ''"), [f"{stretch} AS stretch", *dimensions, *by], *sums)
+    dated = rows.where("country_code != ''").selectExpr(f"{stretch} AS stretch", *dimensions, *by, *measures)
     levels = [level for c in cadences for level in numbered(c.hierarchy, granularity=c.granularity)]
-    spread_out = derive(
-        at_levels(merged, levels, allow_empty=True), period_start=by_granularity("granularity", period_start, "stretch")
-    )
+    gathered = gather_at_levels(dated, levels, ["stretch", *by], measures, tasks, allow_empty=True)
+    spread_out = derive(gathered, period_start=by_granularity("granularity", period_start, "stretch"))
     return aggregate(spread_out, [*PERIOD_LEVEL_KEY, *dimensions, *by], *sums)

@@ -61,8 +61,6 @@ class Replay:
         self._redone = [s for s in self.strategies if ("periodic" if s.is_periodic else "daily") in recompute]
 
         settings = sorted({s.scoring for s in strategies if not s.is_periodic} | set(self._pricings.values()))
-        if settings and self._cadences and "bidder_stats" not in keep:
-            keep = {*keep, "eligible_stats"}
         self.study = study = Study(spark, data_dir, run, with_traffic=True, keep=keep)
         self.warehouse = study.warehouse
         study.prepare()
@@ -139,12 +137,11 @@ class Replay:
         return pricing.attach_actuals(for_each(rows, [{"priced_by": label} for label in uses]), actuals, ["priced_by"])
 
     def _choose_periodic(self, redo: bool) -> DataFrame | None:
-        """One pass serves all granularities, but only one set of caps for each."""
+        """One pass serves all granularities, but only one set of caps for each. Several share their candidates."""
         by_granularity = ([each for each in self._cadences.values() if each.granularity == name] for name in CADENCES)
-        passes = [
-            partial(self.study.periodic_configs, list(filter(None, cadences)), self._bidder_count, redo)
-            for cadences in zip_longest(*by_granularity)
-        ]
+        cap_sets = [list(filter(None, cadences)) for cadences in zip_longest(*by_granularity)]
+        among = self.study.period_candidates(self._cadences.values(), redo) if len(cap_sets) > 1 else None
+        passes = [partial(self.study.periodic_configs, each, self._bidder_count, redo, among) for each in cap_sets]
         return union_all(concurrently(self.study.spark, *passes)) if passes else None
 
     def _scores(self, settings: Iterable[Scoring]) -> DataFrame:

@@ -9,7 +9,7 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from bidslate.cohorts import COHORT, COUNTRY, DAILY_HIERARCHY, Cadence, Hierarchy
+from bidslate.cohorts import COHORT, COUNTRY, DAILY_HIERARCHY, UNCAPPED, Cadence, Hierarchy
 from bidslate.functions.literals import literal, translate
 from bidslate.operators import compaction, masks, periodic, scoring, sessions
 from bidslate.operators.levels import attach_continent, with_wildcards
@@ -171,14 +171,27 @@ class Study:
         return self._stored("compact_configs", build, score_partitions(settings, bidder_count=bidder_count))
 
     def top_cohorts(self, cadences: Sequence[Cadence]) -> DataFrame:
-        eligible = self._eligible_by({name for cadence in cadences for used in cadence.hierarchy for name in used})
-        return periodic.top_cohorts(eligible, attach_continent(self.traffic, self.country_map), cadences)
+        traffic = attach_continent(self.traffic, self.country_map)
+        return periodic.top_cohorts(self.eligible_stats, traffic, cadences, tasks=self.tasks)
 
-    def periodic_configs(self, cadences: Sequence[Cadence], bidder_count: int, redo: bool = False) -> DataFrame:
+    def period_candidates(self, cadences: Collection[Cadence], redo: bool = False) -> DataFrame:
+        """The cohorts that could get a config under any caps, stored so that several sets of caps can be tried."""
+        uncapped = {each.granularity: each.with_caps([UNCAPPED] * len(each.caps)) for each in cadences}
+
+        def build() -> DataFrame:
+            return self.top_cohorts(list(uncapped.values())).drop("cohort_rank")
+
+        return self._stored("period_candidates", build, [{"granularity": name} for name in uncapped], redo)
+
+    def periodic_configs(
+        self, cadences: Sequence[Cadence], bidder_count: int, redo: bool = False, among: DataFrame | None = None
+    ) -> DataFrame:
+        """Store the configs of the busiest cohorts, choosing `among` stored `period_candidates` if given."""
         caps = {cadence.granularity: cadence.label for cadence in cadences}
 
         def build() -> DataFrame:
-            configs = periodic.periodic_configs(self.top_cohorts(cadences), bidder_count)
+            cohorts = self.top_cohorts(cadences) if among is None else periodic.busiest_cohorts(among, cadences)
+            configs = periodic.periodic_configs(cohorts, bidder_count)
             return derive(configs, cohort_caps=translate("granularity", caps))
 
         partitions = [

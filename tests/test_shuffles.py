@@ -6,7 +6,7 @@ import pytest
 
 from bidslate import Scoring, Strategy
 from bidslate.cohorts import DAILY_HIERARCHY
-from bidslate.operators import masks, pricing, scoring
+from bidslate.operators import masks, periodic, pricing, scoring
 from bidslate.operators.lanes import by_site
 from bidslate.plans import backtests
 from bidslate.plans.logs import Logs
@@ -95,3 +95,9 @@ def test_every_cover_is_priced_without_shuffling_traffic_per_level(spark, sites_
     dealt = offers(by_site(replay.served_traffic, 3))
     assert shuffled_rows(spark, dealt.collect) <= 8 * COHORTS
     assert_same_rows(dealt.collect(), offers(replay.served_traffic).collect())
+
+
+def test_all_caps_are_cut_from_one_set_of_candidates(run_job, sites_dir, monkeypatch):
+    passes = calls_of(monkeypatch, periodic, "top_cohorts")
+    assert run_job(backtests.cohort_cap_backtest, sites_dir).count() == 8
+    assert len(passes) == 1
