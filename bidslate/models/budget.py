@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from bidslate.cohorts import CONFIG_KEY, DIMENSIONS
 from bidslate.operators import pricing
 from bidslate.operators.compaction import COUNTRY_KEYED_HIERARCHY
-from bidslate.operators.relational import aggregate, derive, join_null_safe, over, quick_to_sort
+from bidslate.operators.lanes import site_lane
+from bidslate.operators.relational import aggregate, derive, join_null_safe, over
 from bidslate.operators.skew import never_broadcast
 from bidslate.sources.warehouse import Warehouse, materialize, scratch_folder
 
 _RULE = ["date", "rule"]
 _RANGE = ["date", "range_id"]
 _MOST_NEEDED = ["rule.config_level != 0", "-round(loss_if_dropped, 12)", "rule"]
+_LEVELS = range(len(COUNTRY_KEYED_HIERARCHY))
 
 
 def fit_budget(rules: DataFrame, traffic: DataFrame, actuals: DataFrame, budget: int) -> DataFrame:
@@ -35,28 +37,55 @@ def fit_budget(rules: DataFrame, traffic: DataFrame, actuals: DataFrame, budget:
     priced = pricing.price_every_cover(traffic, rules, COUNTRY_KEYED_HIERARCHY, actuals)
     with scratch_folder(spark) as folder:
         scratch = Warehouse(spark, folder)
-        offers = scratch.store("offers", priced.select(*_RULE, "cohort", "session_count", "revenue"))
+        offers = priced.select(*site_lane(priced), "cohort", "config_level", "session_count", "revenue")
         kept = rules.select(*_RULE, "bidders")
         for number in count():
-            valued = scratch.store(f"pass_{number}", _values(kept, offers))
+            chains = _with_chain(scratch.store(f"traffic_{number}", _merge_alike(offers)))
+            valued = scratch.store(f"pass_{number}", _values(kept, chains))
             if aggregate(valued, ["date"], "count(*) AS rules").where(f"rules > {budget}").isEmpty():
                 return materialize(valued.selectExpr("rule.*", "* EXCEPT (rule, fallbacks)"))
-            kept = _after_one_pass(valued, budget, scratch.within(f"cut_{number}")).select(*kept.columns)
+            left = _after_one_pass(valued, budget, scratch.within(f"cut_{number}"))
+            kept = scratch.store(f"kept_{number}", left.select(*kept.columns))
+            listed = chains.selectExpr("date", "cohort", "session_count", "inline(chain)")
+            offers = derive(listed.join(never_broadcast(kept), _RULE, "left_semi"), config_level="rule.config_level")
 
 
-def _values(rules: DataFrame, offers: DataFrame) -> DataFrame:
+def _merge_alike(offers: DataFrame) -> DataFrame:
+    """Sum the traffic that the same rules cover, with what each level would earn. It shrinks along with the rules."""
+    earned = (f"max(coalesce(revenue, 0D)) FILTER (WHERE config_level = {n}) AS revenue_{n}" for n in _LEVELS)
+    cohorts = aggregate(offers, [*site_lane(offers), "cohort"], "max(session_count) AS session_count", *earned)
+
+    def if_needed(name: str) -> str:
+        using = (f"revenue_{n}" for n in _LEVELS if name in COUNTRY_KEYED_HIERARCHY[n])
+        return f"IF(coalesce({', '.join(using)}) IS NULL, NULL, cohort.{name}) AS {name}"
+
+    sums = (f"sum({name}) AS {name}" for name in ("session_count", *(f"revenue_{n}" for n in _LEVELS)))
+    return aggregate(cohorts, ["cohort.date AS date", *map(if_needed, DIMENSIONS)], *sums)
+
+
+def _with_chain(merged: DataFrame) -> DataFrame:
+    """Add `chain`: each `rule` that covers the row, finest first, with its `revenue`."""
+
+    def offer(level: int) -> str:
+        used = COUNTRY_KEYED_HIERARCHY[level]
+        values = ", ".join(name if name in used else f"string(NULL) AS {name}" for name in DIMENSIONS)
+        return f"struct(struct({level}L AS config_level, {values}) AS rule, revenue_{level} AS revenue)"
+
+    chain = f"filter(array({', '.join(map(offer, reversed(_LEVELS)))}), offer -> offer.revenue IS NOT NULL)"
+    return derive(merged, cohort=f"struct(date, {', '.join(DIMENSIONS)})", chain=chain)
+
+
+def _values(rules: DataFrame, chains: DataFrame) -> DataFrame:
     """What each rule serves and earns if only `rules` exist, the `fallbacks` behind it, and its lead over them."""
-    finest_first = quick_to_sort(["cohort"]), "rule.config_level DESC"
-    by_level = over(*finest_first)
-    behind = over(*finest_first, "ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING")
-    ordered = derive(
-        offers.join(never_broadcast(rules), _RULE, "left_semi"),
-        place=f"row_number() {by_level}",
-        fallback=f"lead(revenue, 1, 0D) {by_level}",
-        fallbacks=f"collect_list(rule) {behind}",
+    finest = derive(
+        chains,
+        rule="chain[0].rule",
+        revenue="chain[0].revenue",
+        fallback="coalesce(get(chain, 1).revenue, 0D)",
+        fallbacks="slice(chain.rule, 2, size(chain))",
     )
     served = aggregate(
-        ordered.where("place = 1"),
+        finest,
         _RULE,
         "sum(session_count) AS served_sessions",
         "sum(revenue) AS revenue",

@@ -173,7 +173,8 @@ def budgeted_rule_table(
     lost if it were dropped too.
     """
     replay = Replay(spark, data_dir, run, [Strategy("compact", scoring, 0, bidder_count)], actuals=[actuals])
-    kept = budget.fit_budget(replay.rules, replay.served_traffic, replay.actuals, rules_per_day)
+    traffic = by_site(replay.served_traffic, replay.study.tasks)
+    kept = budget.fit_budget(replay.rules, traffic, replay.actuals, rules_per_day)
     table = with_wildcards(kept).selectExpr(
         "config_level", "date", *COHORT, "bidders", "served_sessions", "revenue", "loss_if_dropped"
     )

@@ -1,18 +1,21 @@
 """How many rows the shared steps send through shuffles. Rows must be repeated only after they have travelled."""
 
+from contextlib import nullcontext
 from datetime import date
 
 import pytest
 
 from bidslate import Scoring, Strategy
 from bidslate.cohorts import DAILY_HIERARCHY
+from bidslate.models import budget
 from bidslate.operators import masks, periodic, pricing, scoring
 from bidslate.operators.lanes import by_site
-from bidslate.plans import backtests
+from bidslate.plans import backtests, learning
 from bidslate.plans.logs import Logs
 from bidslate.plans.nightly import NightlyLogs
 from bidslate.plans.replay import Replay
 from bidslate.plans.study import Study
+from bidslate.sources.warehouse import temporary_folder
 from tests.awkward_logs import won_sessions, write_inputs
 from tests.compare import assert_same_rows
 from tests.plans import shuffled_rows
@@ -101,3 +104,11 @@ def test_all_caps_are_cut_from_one_set_of_candidates(run_job, sites_dir, monkeyp
     passes = calls_of(monkeypatch, periodic, "top_cohorts")
     assert run_job(backtests.cohort_cap_backtest, sites_dir).count() == 8
     assert len(passes) == 1
+
+
+def test_traffic_under_the_same_rules_is_valued_as_one_row(run_job, sites_dir, monkeypatch):
+    passes = calls_of(monkeypatch, budget, "_values")
+    monkeypatch.setattr(budget, "scratch_folder", lambda spark: nullcontext(temporary_folder(spark)))
+    kept = run_job(learning.budgeted_rule_table, sites_dir, rules_per_day=3).collect()
+    assert sum(rule.served_sessions for rule in kept) == SESSIONS
+    assert [traffic.count() for _, traffic in passes] == [len(DAYS)] * 2
