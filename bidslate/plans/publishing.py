@@ -59,7 +59,7 @@ def publish_named_tables(
     concurrently(
         spark,
         *(partial(database.replace_by_id, name, *table, buckets, hot) for name, table in by_session.items()),
-        *(partial(database.replace_by_date, name, frame) for name, frame in by_date.items()),
+        *(partial(database.replace_by_date, name, frame, name == "bidder_stats") for name, frame in by_date.items()),
     )
     return daily_overview(database, hot)
 

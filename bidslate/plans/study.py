@@ -159,7 +159,9 @@ class Study:
 
     def configs(self, settings: Sequence[Scoring], bidder_count: int) -> DataFrame:
         def build() -> DataFrame:
-            return scoring.with_bidders_text(scoring.top_bidders(self._nest(settings), bidder_count))
+            has_nested = f"nested_scores {score_partitions(settings)}" in self._stages
+            nested = self.nested_scores(settings) if has_nested else self._nest(settings)
+            return scoring.with_bidders_text(scoring.top_bidders(nested, bidder_count))
 
         return self._stored("daily_configs", build, score_partitions(settings, bidder_count=bidder_count))
 

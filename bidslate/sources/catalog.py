@@ -16,6 +16,8 @@ from bidslate.sources.warehouse import Warehouse
 _DATABASES = "databases"
 _DEFINITIONS = "definitions"
 
+ROWS_PER_FILE = 1_000_000
+
 
 def attach_all(warehouse: Warehouse) -> list[str]:
     """Name the tables of all the warehouse's databases in this session's catalog, and return their full names."""
@@ -54,9 +56,13 @@ class Database:
         frame.write.saveAsTable(f"{self.name}.{name}", "parquet", path=self._folder.path(name))
         self._define(name, frame, "")
 
-    def replace_by_date(self, name: str, frame: DataFrame) -> None:
-        """Create or replace a table whose files each hold few dates, so that a filter on `date` skips most of them."""
-        writer = frame.hint("rebalance", "date").sortWithinPartitions("date").write
+    def replace_by_date(self, name: str, frame: DataFrame, is_clustered: bool = False) -> None:
+        """Create or replace a table whose files each hold few dates, so that a filter on `date` skips most of them.
+
+        A frame that `is_clustered` comes in long runs of one date already, and is only cut into files.
+        """
+        clustered = frame if is_clustered else frame.hint("rebalance", "date").sortWithinPartitions("date")
+        writer = clustered.write.option("maxRecordsPerFile", ROWS_PER_FILE)
         writer.saveAsTable(f"{self.name}.{name}", "parquet", "overwrite", path=self._folder.path(name))
         self._define(name, frame, "")
 

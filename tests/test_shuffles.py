@@ -15,7 +15,8 @@ from bidslate.plans.logs import Logs
 from bidslate.plans.nightly import NightlyLogs
 from bidslate.plans.replay import Replay
 from bidslate.plans.study import Study
-from bidslate.sources.warehouse import temporary_folder
+from bidslate.sources.catalog import Database
+from bidslate.sources.warehouse import Warehouse, temporary_folder
 from tests.awkward_logs import won_sessions, write_inputs
 from tests.compare import assert_same_rows
 from tests.plans import shuffled_rows
@@ -112,3 +113,11 @@ def test_traffic_under_the_same_rules_is_valued_as_one_row(run_job, sites_dir, m
     kept = run_job(learning.budgeted_rule_table, sites_dir, rules_per_day=3).collect()
     assert sum(rule.served_sessions for rule in kept) == SESSIONS
     assert [traffic.count() for _, traffic in passes] == [len(DAYS)] * 2
+
+
+def test_stored_stages_are_published_without_another_shuffle(spark, study, tmp_path):
+    stats, database = study.eligible_stats, Database(Warehouse(spark, tmp_path), "clustered")
+    assert shuffled_rows(spark, lambda: database.replace_by_date("stats", stats, is_clustered=True)) == 0
+    assert database.table("stats").count() == STATS_ROWS
+    study.nested_scores([ANY_SUPPORT])
+    assert shuffled_rows(spark, lambda: study.configs([ANY_SUPPORT], 2)) == 0
