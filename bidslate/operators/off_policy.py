@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from bidslate.cohorts import DEVICE, TRAFFIC_KEY
 from bidslate.functions import money
+from bidslate.operators.lanes import site_lane
 from bidslate.operators.relational import aggregate, derive, over
 from bidslate.operators.skew import join_spread
 
@@ -36,7 +37,8 @@ def weigh_sessions(sessions: DataFrame, sizes: DataFrame, assignments: DataFrame
     assigned = assignments.where("bidders IS NOT NULL").join(F.broadcast(call_shares(sessions)), "date")
     weight = "try_divide(1, aggregate(bidders, 1D, (product, bidder) -> product * try_element_at(shares, bidder)))"
     choice = f"struct({', '.join(by)}, bidders, {weight} AS weight)"
-    choices = aggregate(assigned, TRAFFIC_KEY, f"collect_list({choice}) AS choices")
+    lane = site_lane(assigned)
+    choices = aggregate(assigned, [*TRAFFIC_KEY, *lane], f"collect_list({choice}) AS choices").drop(*lane)
     offered = join_spread(sessions, choices, TRAFFIC_KEY, sizes, "fs_session_id, fs_clientservermask")
     judged = derive(
         offered.selectExpr("date", DEVICE, "client_bidders", "revenue_units", "inline(choices)"),

@@ -12,6 +12,7 @@ from bidslate.functions.literals import is_one_of
 from bidslate.operators import experiments, masks, off_policy, pricing, sessions
 from bidslate.operators.assignment import describe
 from bidslate.operators.auctions import parse_auctions
+from bidslate.operators.lanes import by_site
 from bidslate.operators.levels import attach_continent
 from bidslate.operators.relational import aggregate, derive, for_each
 from bidslate.operators.skew import PLACEHOLDER_IDS, join_spread
@@ -132,7 +133,7 @@ def off_policy_value(
     study = replay.study
     totals = materialize(study.session_totals().drop("server_bidders", "revenue"))
     cohorts = materialize(_served_cohorts(totals, study))
-    ranked = describe(replay.assign_ranked(cohorts), replay.strategies, policy=lambda strategy: strategy.policy)
+    ranked = describe(replay.assign_ranked(by_site(cohorts, study.tasks)), replay.strategies, policy=lambda s: s.policy)
     sized = for_each(ranked, [{"bidder_count": count} for count in sorted(set(bidder_counts))])
     assigned, by = derive(sized, bidders="slice(bidders, 1, int(bidder_count))"), ["policy", "bidder_count"]
     return off_policy.policy_values(materialize(off_policy.weigh_sessions(totals, cohorts, assigned, by)), by)

@@ -10,7 +10,7 @@ from bidslate.cohorts import DAILY_HIERARCHY
 from bidslate.models import budget
 from bidslate.operators import masks, periodic, pricing, scoring
 from bidslate.operators.lanes import by_site
-from bidslate.plans import backtests, learning
+from bidslate.plans import backtests, experiments, learning
 from bidslate.plans.logs import Logs
 from bidslate.plans.nightly import NightlyLogs
 from bidslate.plans.replay import Replay
@@ -121,3 +121,10 @@ def test_stored_stages_are_published_without_another_shuffle(spark, study, tmp_p
     assert database.table("stats").count() == STATS_ROWS
     study.nested_scores([ANY_SUPPORT])
     assert shuffled_rows(spark, lambda: study.configs([ANY_SUPPORT], 2)) == 0
+
+
+def test_policies_are_chosen_and_valued_from_one_pass_over_the_logs(spark, sites_dir, monkeypatch):
+    passes = calls_of(monkeypatch, Logs, "win_totals")
+    values = experiments.off_policy_value(spark, sites_dir, policies=["daily"], bidder_counts=[5])
+    assert values.select("session_count", "matched_sessions").collect() == [(2 * SITES, 2 * SITES)]
+    assert len(passes) == 1
