@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from bidslate.cohorts import DAILY_HIERARCHY, DIMENSIONS, TRAFFIC_KEY, Hierarchy
 from bidslate.functions.dates import by_granularity, previous_period_start
-from bidslate.functions.literals import translate
+from bidslate.functions.literals import is_one_of, translate
 from bidslate.operators.lanes import site_lane
 from bidslate.operators.levels import resolve
 from bidslate.operators.relational import derive, for_each, join_null_safe
@@ -34,7 +34,8 @@ def assign(
     requests = for_each(traffic, cases).selectExpr(
         "* EXCEPT (policy, lag)", f"coalesce({last_period}, date_sub(date, int(lag))) AS date_config"
     )
-    dated_rules = rules.withColumnRenamed("date", "date_config")
+    own_rules = rules.where(is_one_of("rule_set", sorted({strategy.rule_set for strategy in strategies})))
+    dated_rules = own_rules.withColumnRenamed("date", "date_config")
     resolved = resolve(requests, dated_rules, hierarchies, ["rule_set", "date_config"], "bidders", into="config")
     return resolved.selectExpr("* EXCEPT (rule_set, config)", "config.config_level", "config.bidders")
 

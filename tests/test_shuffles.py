@@ -8,7 +8,7 @@ import pytest
 from bidslate import Scoring, Strategy
 from bidslate.cohorts import DAILY_HIERARCHY
 from bidslate.models import budget
-from bidslate.operators import masks, periodic, pricing, scoring
+from bidslate.operators import compaction, masks, periodic, pricing, scoring
 from bidslate.operators.lanes import by_site
 from bidslate.plans import backtests, experiments, learning
 from bidslate.plans.logs import Logs
@@ -128,3 +128,8 @@ def test_policies_are_chosen_and_valued_from_one_pass_over_the_logs(spark, sites
     values = experiments.off_policy_value(spark, sites_dir, policies=["daily"], bidder_counts=[5])
     assert values.select("session_count", "matched_sessions").collect() == [(2 * SITES, 2 * SITES)]
     assert len(passes) == 1
+
+
+def test_pruning_shuffles_each_config_once(spark, study):
+    configs = study.configs([ANY_SUPPORT], 1)
+    assert shuffled_rows(spark, compaction.compact_by_continent(configs).collect) <= configs.count()
