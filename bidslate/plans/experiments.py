@@ -12,7 +12,7 @@ from bidslate.functions.literals import is_one_of
 from bidslate.operators import experiments, masks, off_policy, pricing, sessions
 from bidslate.operators.assignment import describe
 from bidslate.operators.auctions import parse_auctions
-from bidslate.operators.lanes import by_site
+from bidslate.operators.lanes import LANE, by_site
 from bidslate.operators.levels import attach_continent
 from bidslate.operators.relational import aggregate, derive, for_each
 from bidslate.operators.skew import PLACEHOLDER_IDS, join_spread
@@ -87,8 +87,13 @@ def backtest_calibration(
     """
     study = Study(spark, data_dir, run)
     logs = study.logs
-    auctions = logs.with_cohort(logs.auctions(f"experiment_gate AND {is_one_of('fs_testgroup', TEST_GROUPS)}"))
-    per_winner = sessions.session_rows(logs.with_wins(auctions, logs.win_totals(), keep_unwon=True), ["fs_testgroup"])
+    auctions = logs.auctions(f"experiment_gate AND {is_one_of('fs_testgroup', TEST_GROUPS)}")
+    pairs = logs.pairs(auctions, keep_unwon=True, by=["fs_testgroup"])
+    # With won and unwon auctions apart, the same pass also gives the sessions that are scored.
+    parts = materialize(sessions.session_rows(pairs, ["fs_testgroup", "is_unwon", LANE]).drop("revenue", LANE))
+    experiment = parts.where("fs_testgroup = 'experiment'")
+    study.use_sessions(sessions.session_rows(experiment) if run.score_unwon else experiment.where("NOT is_unwon"))
+    per_winner = sessions.session_rows(parts.repartition(study.tasks, *sessions.SESSION_KEY), ["fs_testgroup"])
     totals = aggregate(
         sessions.dated_within(per_winner, run.window),
         ["fs_testgroup", *sessions.SESSION_KEY],

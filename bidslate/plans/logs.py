@@ -122,7 +122,7 @@ class Logs:
         return lanes.deal_summary(self.session_devices(), "session_id")
 
     def pairs(self, auctions: DataFrame, keep_unwon: bool, by: Sequence[str] = ()) -> DataFrame:
-        """The `auctions` with their wins and cohort, partly summed, keeping the columns `by` apart.
+        """The `auctions` with their wins and cohort, partly summed, keeping `is_unwon` and the columns `by` apart.
 
         They are shuffled by auction and then by session. All that make one session row end up in the same `lane`.
         """

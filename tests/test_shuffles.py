@@ -133,3 +133,9 @@ def test_policies_are_chosen_and_valued_from_one_pass_over_the_logs(spark, sites
 def test_pruning_shuffles_each_config_once(spark, study):
     configs = study.configs([ANY_SUPPORT], 1)
     assert shuffled_rows(spark, compaction.compact_by_continent(configs).collect) <= configs.count()
+
+
+def test_calibration_scores_and_checks_from_one_pass_over_the_logs(spark, sites_dir, monkeypatch):
+    passes = calls_of(monkeypatch, Logs, "win_totals")
+    assert sum(row.session_count for row in experiments.backtest_calibration(spark, sites_dir).collect()) == SESSIONS
+    assert len(passes) == 1
