@@ -134,10 +134,9 @@ def publish_daily_configs(
         return spark.createDataFrame([], PUBLISHED_SCHEMA)
     study = Study(spark, data_dir, run, keep={"bidder_scores"})
     outputs = {"bidder_scores": study.scores(settings)}
-    outputs["nested_scores"], outputs["compact_configs"], outputs["dashboard_scores"] = concurrently(
+    (outputs["nested_scores"], outputs["compact_configs"]), outputs["dashboard_scores"] = concurrently(
         spark,
-        lambda: study.nested_scores(settings),
-        lambda: study.compact_configs(settings, bidder_count),
+        lambda: (study.nested_scores(settings), study.compact_configs(settings, bidder_count)),
         lambda: store_dashboard(study, settings),
     )
     outputs["daily_configs"] = study.configs(settings, bidder_count)

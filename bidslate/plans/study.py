@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from bidslate.cohorts import COHORT, COUNTRY, DAILY_HIERARCHY, UNCAPPED, Cadence, Hierarchy
 from bidslate.functions.literals import literal, translate
 from bidslate.operators import compaction, masks, periodic, scoring, sessions
-from bidslate.operators.levels import attach_continent, with_wildcards
+from bidslate.operators.levels import SITE, attach_continent, with_wildcards
 from bidslate.operators.relational import derive
 from bidslate.operators.sessions import dated_within
 from bidslate.plans.logs import Logs
@@ -231,8 +231,9 @@ class Study:
         return scoring.rate_bidders(moments, settings, first_date)
 
     def _nest(self, settings: Sequence[Scoring], redo: bool = False) -> DataFrame:
-        has_scores = self._is_kept("bidder_scores", score_partitions(settings))
-        return scoring.nest_scores(self.scores(settings, redo) if has_scores else self._rated(settings))
+        if self._is_kept("bidder_scores", score_partitions(settings)):
+            return scoring.nest_scores(self.scores(settings, redo).repartition(self.tasks, *SITE))
+        return scoring.nest_scores(self._rated(settings))
 
     def _first_date(self) -> Column:
         """The earliest date in the bidder statistics. Any session with a mask adds to those."""

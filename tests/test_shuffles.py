@@ -11,6 +11,7 @@ from bidslate.models import budget
 from bidslate.operators import compaction, masks, periodic, pricing, scoring
 from bidslate.operators.lanes import by_site
 from bidslate.plans import backtests, experiments, learning
+from bidslate.plans.configs import publish_daily_configs
 from bidslate.plans.logs import Logs
 from bidslate.plans.nightly import NightlyLogs
 from bidslate.plans.replay import Replay
@@ -139,3 +140,9 @@ def test_calibration_scores_and_checks_from_one_pass_over_the_logs(spark, sites_
     passes = calls_of(monkeypatch, Logs, "win_totals")
     assert sum(row.session_count for row in experiments.backtest_calibration(spark, sites_dir).collect()) == SESSIONS
     assert len(passes) == 1
+
+
+def test_the_daily_job_nests_its_scores_once(spark, sites_dir, monkeypatch):
+    passes = calls_of(monkeypatch, scoring, "nest_scores")
+    assert publish_daily_configs(spark, sites_dir).select("output_name").distinct().count() == 5
+    assert len(passes) == 1
