@@ -74,7 +74,7 @@ def stream_bidder_stats(
     stats = UpsertTable(folder, "bidder_stats", STATISTICS["bidder_stats"], masks.STATS_KEY, filing=_BY_DATE)
 
     def update(logs: AffectedLogs, version: int) -> None:
-        _add_statistics(stats, version, _merge_sessions(session_table, version, logs, run), logs)
+        _add_statistics(stats, version, _merge_sessions(session_table, version, logs, run), logs, logs.tasks)
 
     inputs = Inputs(spark, data_dir)
     feed = SessionFeed(inputs, run.window, folder, "wins", ["auctions", "page_hits"], update, _MASKED_SESSION)
@@ -155,8 +155,10 @@ def _merge_sessions(table: UpsertTable, version: int, logs: AffectedLogs, run: R
     return table.changes(version).selectExpr(*SESSION_ROW_KEY, f"inline(array({new}, {old}))").where("date IS NOT NULL")
 
 
-def _add_statistics(table: UpsertTable, version: int, signed: DataFrame, logs: AffectedLogs) -> None:
-    differences = masks.bidder_statistics(signed, logs.codebook, weight="weight")
+def _add_statistics(
+    table: UpsertTable, version: int, signed: DataFrame, logs: AffectedLogs, tasks: int | None = None
+) -> None:
+    differences = masks.bidder_statistics(signed, logs.codebook, weight="weight", tasks=tasks)
     _add_to_totals(table, version, differences, KeySet(signed, TRAFFIC_KEY, logs.scratch))
 
 

@@ -18,6 +18,7 @@ from bidslate.plans.replay import Replay
 from bidslate.plans.study import Study
 from bidslate.sources.catalog import Database
 from bidslate.sources.warehouse import Warehouse, temporary_folder
+from bidslate.streaming import table_streams
 from tests.awkward_logs import won_sessions, write_inputs
 from tests.compare import assert_same_rows
 from tests.plans import shuffled_rows
@@ -146,3 +147,10 @@ def test_the_daily_job_nests_its_scores_once(spark, sites_dir, monkeypatch):
     passes = calls_of(monkeypatch, scoring, "nest_scores")
     assert publish_daily_configs(spark, sites_dir).select("output_name").distinct().count() == 5
     assert len(passes) == 1
+
+
+def test_a_stream_shuffles_changed_sessions_and_not_their_mask_entries(spark, sites_dir, monkeypatch):
+    steps = calls_of(monkeypatch, table_streams, "_add_to_totals")
+    assert table_streams.stream_bidder_stats(spark, sites_dir).count() == STATS_ROWS
+    ((_, _, differences, _),) = steps
+    assert shuffled_rows(spark, differences.collect) == SESSIONS
