@@ -38,7 +38,7 @@ def bidder_stats(spark: SparkSession, data_dir: str, *, run: Run = Run(), keep_u
     """
     study = Study(spark, data_dir, run, keep={"experiment_sessions", "experiment_sessions_with_unwon", "bidder_stats"})
     if keep_unwon:
-        stats = masks.bidder_statistics(study.sessions_with_unwon, study.logs.codebook)
+        stats = masks.bidder_statistics(study.sessions_with_unwon, study.logs.codebook, tasks=study.tasks)
         return study.warehouse.store("bidder_stats_with_unwon", stats).selectExpr(*masks.STATS_COLUMNS)
     return study.bidder_stats.selectExpr(*masks.STATS_COLUMNS)
 
@@ -185,11 +185,8 @@ def _replace_statistics(
         visits = sessions.traffic_visits(activity, seen_at="traffic_ts", by=logs.scope).where(is_reported)
         tables = {
             "experiment_sessions": won,
-            "bidder_stats": masks.bidder_statistics(won, logs.codebook, by=logs.scope),
-            "traffic_stats": sessions.daily_traffic(visits, by=logs.scope),
+            "bidder_stats": masks.bidder_statistics(won, logs.codebook, by=logs.scope, tasks=logs.tasks),
+            "traffic_stats": sessions.daily_traffic(visits, by=logs.scope).hint("rebalance", *partitions[0]),
         }
-        writes = (
-            partial(warehouse.replace_partitions, name, tables[name].hint("rebalance", *partitions[0]), partitions)
-            for name in names
-        )
+        writes = (partial(warehouse.replace_partitions, name, tables[name], partitions) for name in names)
         concurrently(warehouse.spark, *writes)

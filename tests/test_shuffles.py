@@ -2,15 +2,16 @@
 
 from contextlib import nullcontext
 from datetime import date
+from functools import partial
 
 import pytest
 
-from bidslate import Scoring, Strategy
+from bidslate import Run, Scoring, Strategy
 from bidslate.cohorts import DAILY_HIERARCHY
 from bidslate.models import budget
 from bidslate.operators import compaction, masks, periodic, pricing, scoring
 from bidslate.operators.lanes import by_site
-from bidslate.plans import backtests, experiments, learning
+from bidslate.plans import backtests, experiments, learning, statistics
 from bidslate.plans.configs import publish_daily_configs
 from bidslate.plans.logs import Logs
 from bidslate.plans.nightly import NightlyLogs
@@ -154,3 +155,8 @@ def test_a_stream_shuffles_changed_sessions_and_not_their_mask_entries(spark, si
     assert table_streams.stream_bidder_stats(spark, sites_dir).count() == STATS_ROWS
     ((_, _, differences, _),) = steps
     assert shuffled_rows(spark, differences.collect) == SESSIONS
+
+
+def test_a_backfill_shuffles_no_row_per_bidder(spark, sites_dir):
+    backfill = partial(statistics.backfill_session_stats, spark, sites_dir, run=Run(days=9))
+    assert shuffled_rows(spark, backfill) < 10 * SESSIONS
