@@ -10,6 +10,7 @@ from bidslate.cohorts import COUNTRY, DAILY_PARENTS, DIMENSIONS, DOMAIN
 from bidslate.functions import money
 from bidslate.functions.literals import is_one_of
 from bidslate.operators.relational import derive, over, quick_to_sort
+from bidslate.operators.skew import broadcast_if_small
 
 PRIOR_SESSIONS = 200
 
@@ -22,7 +23,7 @@ def shrink_scores(moments: DataFrame, prior_sessions: int = PRIOR_SESSIONS) -> D
     """Add `rps` and `shrunk_rps`: the rps as if `prior_sessions` more sessions had earned the parent's.
 
     Without sites, a bidder's cohorts on a day are limited by the lookups, and so are those within one site and
-    country. Each such family is walked in one sorted window, and sites get their country's value by a join.
+    country. Each such family is walked in one sorted window, and sites get their country's value by a broadcast.
     `moments` is read once per family, so the statistics behind it should be stored.
     """
     rated = derive(moments, rps=money.rps("revenue_units", "session_count"))
@@ -40,8 +41,10 @@ def shrink_scores(moments: DataFrame, prior_sessions: int = PRIOR_SESSIONS) -> D
         return rows
 
     day = ["date", "bidder"]
-    countries = descend(rated, day, _COUNTRY_PATH, "rps").where(f"config_level = {_COUNTRY_PATH[-1]}")
-    sites = rated.join(countries.selectExpr(*day, COUNTRY, "shrunk_rps AS country_rps"), [*day, COUNTRY])
-    return descend(rated, day, _GENERAL_PATH, "rps").unionByName(
+    general = rated.where(f"{DOMAIN} IS NULL")
+    countries = descend(general, day, _COUNTRY_PATH, "rps").where(f"config_level = {_COUNTRY_PATH[-1]}")
+    priors = broadcast_if_small(countries.selectExpr(*day, COUNTRY, "shrunk_rps AS country_rps"))
+    sites = rated.where(f"{DOMAIN} IS NOT NULL").join(priors, [*day, COUNTRY])
+    return descend(general, day, _GENERAL_PATH, "rps").unionByName(
         descend(sites, [*day, COUNTRY, DOMAIN], _SITE_PATH, towards("country_rps")).drop("country_rps")
     )

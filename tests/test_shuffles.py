@@ -9,7 +9,7 @@ import pytest
 from bidslate import Run, Scoring, Strategy
 from bidslate.cohorts import DAILY_HIERARCHY
 from bidslate.models import budget
-from bidslate.operators import compaction, masks, periodic, pricing, scoring
+from bidslate.operators import compaction, masks, periodic, pricing, scoring, shrinkage
 from bidslate.operators.lanes import by_site
 from bidslate.plans import backtests, experiments, learning, statistics
 from bidslate.plans.configs import publish_daily_configs
@@ -160,3 +160,7 @@ def test_a_stream_shuffles_changed_sessions_and_not_their_mask_entries(spark, si
 def test_a_backfill_shuffles_no_row_per_bidder(spark, sites_dir):
     backfill = partial(statistics.backfill_session_stats, spark, sites_dir, run=Run(days=9))
     assert shuffled_rows(spark, backfill) < 10 * SESSIONS
+
+
+def test_sites_are_shrunk_where_their_sums_are(spark, study):
+    assert shuffled_rows(spark, shrinkage.shrink_scores(study.moments()).collect) < 1.5 * STATS_ROWS
