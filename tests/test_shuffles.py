@@ -10,7 +10,7 @@ from bidslate import Run, Scoring, Strategy
 from bidslate.cohorts import DAILY_HIERARCHY
 from bidslate.models import budget
 from bidslate.operators import compaction, masks, periodic, pricing, scoring, shrinkage
-from bidslate.operators.lanes import by_site
+from bidslate.operators.lanes import by_site, site_lane
 from bidslate.plans import backtests, experiments, learning, statistics
 from bidslate.plans.configs import publish_daily_configs
 from bidslate.plans.logs import Logs
@@ -164,3 +164,15 @@ def test_a_backfill_shuffles_no_row_per_bidder(spark, sites_dir):
 
 def test_sites_are_shrunk_where_their_sums_are(spark, study):
     assert shuffled_rows(spark, shrinkage.shrink_scores(study.moments()).collect) < 1.5 * STATS_ROWS
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        backtests.compare_strategies,
+    ],
+)
+def test_a_backtest_prices_its_strategies_where_the_traffic_lies(run_job, sites_dir, monkeypatch, job):
+    joins = calls_of(monkeypatch, pricing, "share_actuals")
+    run_job(job, sites_dir)
+    assert joins and all(site_lane(assigned, actuals) for assigned, actuals, _ in joins)
