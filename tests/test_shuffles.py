@@ -174,6 +174,7 @@ def test_sites_are_shrunk_where_their_sums_are(spark, study):
         backtests.backtest_periodic_policies,
         backtests.threshold_uplift_sweep,
         backtests.backtest_thresholds,
+        backtests.domain_uplift,
     ],
 )
 def test_a_backtest_prices_its_strategies_where_the_traffic_lies(run_job, sites_dir, monkeypatch, job):
