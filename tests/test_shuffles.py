@@ -181,3 +181,9 @@ def test_a_backtest_prices_its_strategies_where_the_traffic_lies(run_job, sites_
     joins = calls_of(monkeypatch, pricing, "share_actuals")
     run_job(job, sites_dir)
     assert joins and all(site_lane(assigned, actuals) for assigned, actuals, _ in joins)
+
+
+def test_a_refresh_shuffles_no_row_per_bidder(spark, study, tmp_path):
+    window, tables = Run(days=9).window, Warehouse(spark, tmp_path)
+    refresh = partial(statistics.refresh_days, study.logs.inputs, tables, window, window.dates)
+    assert shuffled_rows(spark, refresh) < 10 * SESSIONS
