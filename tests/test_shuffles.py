@@ -9,9 +9,9 @@ import pytest
 from bidslate import Run, Scoring, Strategy
 from bidslate.cohorts import DAILY_HIERARCHY
 from bidslate.models import budget
-from bidslate.operators import compaction, masks, periodic, pricing, scoring, shrinkage
+from bidslate.operators import assignment, compaction, masks, periodic, pricing, scoring, shrinkage
 from bidslate.operators.lanes import by_site, site_lane
-from bidslate.plans import backtests, experiments, learning, statistics
+from bidslate.plans import assignments, backtests, experiments, learning, statistics
 from bidslate.plans.configs import publish_daily_configs
 from bidslate.plans.logs import Logs
 from bidslate.plans.nightly import NightlyLogs
@@ -187,3 +187,9 @@ def test_a_refresh_shuffles_no_row_per_bidder(spark, study, tmp_path):
     window, tables = Run(days=9).window, Warehouse(spark, tmp_path)
     refresh = partial(statistics.refresh_days, study.logs.inputs, tables, window, window.dates)
     assert shuffled_rows(spark, refresh) < 10 * SESSIONS
+
+
+def test_assignments_are_compared_where_the_traffic_lies(run_job, sites_dir, monkeypatch):
+    joins = calls_of(monkeypatch, assignment, "join_null_safe")
+    run_job(assignments.assignment_diff, sites_dir)
+    assert joins and all(site_lane(first, second) for first, second, *_ in joins)
