@@ -44,6 +44,7 @@ _DOCUMENT = ["doc_rank", "text_hash"]
 _PLACE = [*_DOCUMENT, "line_number"]
 _PLACE_STRUCT = f"struct({', '.join(_PLACE)})"
 _PLACE_SCHEMA = "doc_rank bigint, text_hash bigint, line_number int"
+_VARIANT = np.dtype([("variant", "<i8"), ("doc_rank", "<i8"), ("text_hash", "<i8"), ("line_number", "<i4")])
 
 
 class _Cut(NamedTuple):
@@ -99,7 +100,8 @@ def dedup_lines(
             suspects = store(_suspects(texts, lines, units, store))
             repeats = repeats.union(_near_repeats(suspects, units, max_edits, long_line_words))
         removals = keep(aggregate(repeats, _DOCUMENT, "collect_set(line_number) AS removed"))
-    parted = derive(keyed.join(never_broadcast(removals), _DOCUMENT, "left"), lines="split(doc.text, '\\n')")
+    marked = keyed.join(never_broadcast(removals), _DOCUMENT, "left")
+    parted = derive(marked, lines="IF(removed IS NULL, NULL, split(doc.text, '\\n'))")
     remaining = "transform(array_except(sequence(0, size(lines) - 1), removed), number -> lines[number])"
     # A filter on a plain column would get its formula, and with it a new split of the text for every line.
     rebuilt = derive_once(parted, text=f"IF(removed IS NULL, doc.text, array_join({remaining}, '\\n'))")
@@ -204,24 +206,59 @@ def _shared_blocks(lines: DataFrame, unit: _Unit, store: Store) -> DataFrame:
 def _pairs(suspects: DataFrame, unit: _Unit, max_edits: int) -> DataFrame:
     """For each variant that a line shares with earlier ones, the line's `place` and that of one of them.
 
-    Lines that share a variant differ only in its gaps, so the alphabet bounds their number and a window is safe.
+    Lines that share a variant differ only in its gaps, so the alphabet bounds their number. Hashed buckets of variants
+    are therefore even, and each travels as a few arrays, which costs far less than a row per variant.
     Nothing bounds the words that can fill a gap. So those groups are cut into shares, each line is paired with the
     earliest of its share, and only the earliest of all shares meet in one task.
     """
     flagged = suspects.selectExpr(*_PLACE, "line", f"{unit.name}_blocks AS blocks").where("blocks IS NOT NULL")
-    schema = f"variant bigint, {_PLACE_SCHEMA}"
-    variants = map_batches(flagged, lambda batches: _emit_variants(batches, unit, max_edits), schema)
-    in_order = ", ".join(_PLACE), "ROWS UNBOUNDED PRECEDING"
+    shares = SHARES_PER_PARTITION * shuffle_partitions(suspects)
+
+    def emit(batches: Batches) -> Batches:
+        return _emit_variants(batches, unit, max_edits)
+
     if unit.name == "letter":
-        pairs = derive(variants, earliest=f"first({_PLACE_STRUCT}) {over(['variant'], *in_order)}")
-    else:
-        share = f"pmod(xxhash64({_PLACE_STRUCT}), {SHARES_PER_PARTITION * shuffle_partitions(suspects)})"
-        by_share = derive(variants, earliest=f"first({_PLACE_STRUCT}) {over(['variant', share], *in_order)}")
-        regrouped = f"IF({_PLACE_STRUCT} = earliest, -1, {share})"
-        pairs = derive(by_share, earliest=f"first(earliest) {over(['variant', regrouped], *in_order)}")
+        packed = map_batches(flagged, lambda batches: _in_buckets(emit(batches), shares), "bucket int, variants binary")
+        schema = f"place struct<{_PLACE_SCHEMA}>, earliest struct<{_PLACE_SCHEMA}>"
+        return packed.groupBy("bucket").applyInArrow(_pair_with_earliest, schema)
+    variants = map_batches(flagged, emit, f"variant bigint, {_PLACE_SCHEMA}")
+    in_order = ", ".join(_PLACE), "ROWS UNBOUNDED PRECEDING"
+    share = f"pmod(xxhash64({_PLACE_STRUCT}), {shares})"
+    by_share = derive(variants, earliest=f"first({_PLACE_STRUCT}) {over(['variant', share], *in_order)}")
+    regrouped = f"IF({_PLACE_STRUCT} = earliest, -1, {share})"
+    pairs = derive(by_share, earliest=f"first(earliest) {over(['variant', regrouped], *in_order)}")
     return pairs.selectExpr(f"{_PLACE_STRUCT} AS place", "earliest").where("place > earliest")
 
 
+def _in_buckets(batches: Batches, count: int) -> Batches:
+    """One row for each of `count` buckets that a batch has variants in, holding those as `_VARIANT` records."""
+    for batch in batches:
+        records = np.empty(len(batch), _VARIANT)
+        for name in _VARIANT.names:
+            records[name] = batch[name].to_numpy()
+        buckets = (records["variant"] % count).astype(np.min_scalar_type(count))
+        order = np.argsort(buckets, kind="stable")
+        numbers, starts = np.unique(buckets[order], return_index=True)
+        parts = [part.tobytes() for part in np.split(records.take(order), starts)[1:]]
+        yield pa.record_batch({"bucket": numbers.astype(np.int32), "variants": pa.array(parts, pa.binary())})
+
+
+def _pair_with_earliest(bucket: pa.Table) -> pa.Table:
+    """Each `place` in a bucket whose variant an earlier one has too, with the `earliest` of those."""
+    records = np.frombuffer(b"".join(bucket["variants"].to_pylist()), _VARIANT)
+    order = np.argsort(records["variant"])
+    repeats = np.flatnonzero(np.diff(records["variant"][order]) == 0)
+    shared = records.take(order[np.union1d(repeats, repeats + 1)])
+    shared = shared.take(np.lexsort([shared[name] for name in reversed(_VARIANT.names)]))
+    earliest = shared.take(np.searchsorted(shared["variant"], shared["variant"]))
+    is_later = shared != earliest
+
+    def places(rows: np.ndarray) -> pa.StructArray:
+        return pa.StructArray.from_arrays([rows[name][is_later] for name in _PLACE], _PLACE)
+
+    return pa.table({"place": places(shared), "earliest": places(earliest)})
+
+
 def _near_repeats(
     suspects: DataFrame, units: Sequence[_Unit], max_edits: int, long_line_words: int | None
 ) -> DataFrame:

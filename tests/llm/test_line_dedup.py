@@ -5,6 +5,7 @@ from __future__ import annotations
 from itertools import product
 from random import Random
 
+import pyarrow as pa
 import pytest
 
 from bidslate.llm import jobs, line_dedup
@@ -134,3 +135,13 @@ def test_the_sample_corpus_keeps_its_other_columns_and_no_line_twice(spark, samp
         assert (new.doc_id, new.lang, new.source, new.n_chars) == (old.doc_id, old.lang, old.source, len(new.text))
         assert new.n_removed_lines == len(lines(old.text)) - len(lines(new.text))
     assert set(bag([line] for row in after for line in lines(row.text)).values()) == {1}
+
+
+def test_variants_travel_as_one_row_per_bucket_and_meet_their_earliest_line():
+    ranks = range(999, -1000, -1)
+    columns = {"variant": [abs(rank) - 500 for rank in ranks], "doc_rank": ranks}
+    batch = pa.record_batch(columns | dict.fromkeys(["text_hash", "line_number"], [0] * len(ranks)))
+    packed = pa.Table.from_batches(line_dedup._in_buckets([batch], 4))
+    pairs = [pair for row in range(4) for pair in line_dedup._pair_with_earliest(packed.slice(row, 1)).to_pylist()]
+    found = sorted((pair["place"]["doc_rank"], pair["earliest"]["doc_rank"]) for pair in pairs)
+    assert len(packed) == 4 and found == [(rank, -rank) for rank in range(1, 1000)]
