@@ -51,10 +51,13 @@ class IdLanes:
     count: int
     hot: Sequence[str]
 
+    def is_spread(self, id_column: str) -> str:
+        """Whether the rows of an id can lie in several lanes."""
+        return f"({id_column} IS NULL OR {is_one_of(id_column, self.hot)})"
+
     def deal_rows(self, rows: DataFrame, id_column: str, spread_by: str) -> DataFrame:
         """Rows with a null or hot id are spread over all lanes by a hash of `spread_by`."""
-        is_hot = f"{id_column} IS NULL OR {is_one_of(id_column, self.hot)}"
-        lane = f"IF({is_hot}, {lane_of(spread_by, self.count)}, {lane_of(id_column, self.count)})"
+        lane = f"IF({self.is_spread(id_column)}, {lane_of(spread_by, self.count)}, {lane_of(id_column, self.count)})"
         return derive(rows, lane=lane).repartitionById(self.count, LANE)
 
     def deal_summary(self, summary: DataFrame, id_column: str) -> DataFrame:

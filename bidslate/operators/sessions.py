@@ -10,7 +10,7 @@ from bidslate.cohorts import COHORT
 from bidslate.functions import money
 from bidslate.functions.dates import utc_date
 from bidslate.functions.literals import is_between
-from bidslate.operators.relational import aggregate, derive
+from bidslate.operators.relational import aggregate, derive, over
 from bidslate.settings import RunWindow
 
 SESSION_KEY = ("fs_session_id", "fs_clientservermask", *COHORT)
@@ -65,6 +65,39 @@ def all_sessions(activity: DataFrame) -> DataFrame:
     return _sessions_from(activity, "least(won_ts, unwon_ts)")
 
 
+def anonymous_activity(pairs: DataFrame, is_spread: str, by: Sequence[str] = ()) -> DataFrame:
+    """What statistics need of `session_activity`: the table of `anonymous_sessions` and `anonymous_visits`.
+
+    Only the earliest row of a visit has a `visit_date`, so visits can be counted without their ids. An id is kept only
+    where it `is_spread` over several of the groups `by`, each of which then has an earliest row.
+    """
+    rows = aggregate(
+        pairs,
+        [*by, *SESSION_ROW_KEY],
+        "coalesce(sum(revenue_units), 0) AS revenue_units",
+        f"{utc_date('min(ts) FILTER (WHERE win_count > 0)')} AS date",
+        f"{utc_date('min(ts) FILTER (WHERE in_traffic)')} AS visit_date",
+    )
+    # Led by this number, the sort is quick and leaves the rows of a cohort side by side, where they compress well.
+    cohort_then_session = f"shiftleft(bigint(hash({', '.join(COHORT)})), 32) | (hash(fs_session_id) & {2**32 - 1})"
+    earliest_first = over([cohort_then_session, *by, *VISIT_KEY], "visit_date NULLS LAST")
+    marked = derive(rows, visit_date=f"IF(row_number() {earliest_first} = 1, visit_date, NULL)", is_spread=is_spread)
+    needed = marked.where("date IS NOT NULL OR visit_date IS NOT NULL")
+    return derive(needed, fs_session_id="IF(is_spread, fs_session_id, NULL)")
+
+
+def anonymous_sessions(activity: DataFrame) -> DataFrame:
+    """The `won_sessions` without their ids and times, taken from `anonymous_activity`."""
+    return activity.where("date IS NOT NULL").drop("fs_session_id", "is_spread", "visit_date")
+
+
+def anonymous_visits(activity: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The dated `traffic_visits` without their ids, taken from `anonymous_activity`."""
+    seen = activity.where("visit_date IS NOT NULL")
+    merged = aggregate(seen.where("is_spread"), [*by, *VISIT_KEY], "min(visit_date) AS date").drop("fs_session_id")
+    return seen.where("NOT is_spread").selectExpr(*by, *COHORT, "visit_date AS date").unionByName(merged)
+
+
 def traffic_visits(rows: DataFrame, seen_at: str = "ts", by: Sequence[str] = ()) -> DataFrame:
     """One row per session id and cohort, dated by the first time it was seen."""
     return aggregate(rows, [*by, *VISIT_KEY], f"min({utc_date(seen_at)}) AS date")

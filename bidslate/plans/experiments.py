@@ -134,7 +134,7 @@ def off_policy_value(
     estimate only as far as its `effective_sessions` go.
     """
     strategies = [Strategy(policy, scoring, lag, max(bidder_counts)) for policy in policies]
-    replay = Replay(spark, data_dir, run, strategies, actuals=())
+    replay = Replay(spark, data_dir, run, strategies, actuals=(), with_sessions=True)
     study = replay.study
     totals = materialize(study.session_totals().drop("server_bidders", "revenue"))
     cohorts = materialize(_served_cohorts(totals, study))

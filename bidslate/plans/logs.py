@@ -8,6 +8,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from bidslate.functions.dates import utc_midnight
 from bidslate.functions.tags import COHORT_TAGS, EXPERIMENT_TAGS, TRAFFIC_TAGS, whole_number
 from bidslate.operators import devices, sessions, skew
 from bidslate.operators.auctions import SuffixRules, attach_wins, parse_auctions, win_totals, with_host
@@ -80,6 +81,10 @@ class Logs:
     def tasks(self) -> int:
         return task_count(self.inputs.spark, self.inputs.size_in_bytes("auctions"))
 
+    @cached_property
+    def lanes(self) -> IdLanes:
+        return IdLanes(self.tasks, self.hot_ids)
+
     def session_devices(self) -> DataFrame:
         return devices.session_devices(self.read("page_hits"), self.device_rules, self.scope)
 
@@ -126,7 +131,7 @@ class Logs:
 
         They are shuffled by auction and then by session. All that make one session row end up in the same `lane`.
         """
-        lanes, keys = IdLanes(self.tasks, self.hot_ids), [*self.scope, LANE]
+        lanes, keys = self.lanes, [*self.scope, LANE]
         totals, categories = map(skew.never_broadcast, (self.dealt_wins(lanes), self.dealt_devices(lanes)))
         merged = aggregate(
             attach_wins(self.dealt_auctions(auctions, lanes), totals, keep_unwon, keys),
@@ -151,12 +156,20 @@ class Logs:
 
     def session_activity(self) -> DataFrame:
         """Experiment sessions and traffic together, from one scan of each log."""
+        pairs = self.pairs(self._active_auctions(), keep_unwon=True, by=["in_traffic", "in_experiment"])
+        return sessions.session_activity(pairs, [*self.scope, LANE]).drop(LANE)
+
+    def anonymous_activity(self) -> DataFrame:
+        """The same for jobs that only count and sum. Ids and times of day, which hardly compress, are left behind."""
+        auctions = derive(self._active_auctions(), ts=utc_midnight("date"))
+        pairs = self.pairs(auctions, keep_unwon=True, by=["in_traffic"])
+        return sessions.anonymous_activity(pairs, self.lanes.is_spread("fs_session_id"), [*self.scope, LANE]).drop(LANE)
+
+    def _active_auctions(self) -> DataFrame:
         paired_only = ("fs_auction_id", "placement_id", "fs_clientservermask")
-        auctions = derive(
+        return derive(
             self.auctions(f"{IN_TRAFFIC} OR {IN_EXPERIMENT}"),
             in_traffic=IN_TRAFFIC,
             in_experiment=IN_EXPERIMENT,
             **{name: f"IF({IN_EXPERIMENT}, {name}, NULL)" for name in paired_only},
         )
-        pairs = self.pairs(auctions, keep_unwon=True, by=["in_traffic", "in_experiment"])
-        return sessions.session_activity(pairs, [*self.scope, LANE]).drop(LANE)

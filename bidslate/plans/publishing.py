@@ -39,7 +39,7 @@ def publish_named_tables(
     """
     strategy = Strategy(scoring=scoring, bidder_count=bidder_count)
     kept = {"bidder_stats", "bidder_scores", "assignments"}
-    replay = Replay(spark, data_dir, run, [strategy], actuals=[scoring.thresholds], keep=kept)
+    replay = Replay(spark, data_dir, run, [strategy], actuals=[scoring.thresholds], keep=kept, with_sessions=True)
     study, database = replay.study, run_database(spark, run, scoring, bidder_count)
     assigned, rules = concurrently(spark, replay.assignments, lambda: study.compact_configs([scoring], bidder_count))
     by_session = {

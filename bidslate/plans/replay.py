@@ -37,6 +37,7 @@ class Replay:
         actuals: Thresholds of the unsmoothed scores that assignments will be priced with.
         keep: Optional stages to store: those of `Study`, and `rules`, `assignments` and `cohort_revenue`.
         recompute: Of `daily` and `periodic`, the policies whose stages are redone even in a run that reuses.
+        with_sessions: Whether the caller will also read the study's sessions, which then come from the same scan.
     """
 
     def __init__(
@@ -49,6 +50,7 @@ class Replay:
         actuals: Sequence[Thresholds] = (SMALL,),
         keep: Collection[str] = (),
         recompute: Collection[str] = (),
+        with_sessions: bool = False,
     ):
         if len({strategy.bidder_count for strategy in strategies}) != 1:
             raise ValueError("a replay needs at least one strategy, and the same bidder count in all")
@@ -61,7 +63,7 @@ class Replay:
         self._redone = [s for s in self.strategies if ("periodic" if s.is_periodic else "daily") in recompute]
 
         settings = sorted({s.scoring for s in strategies if not s.is_periodic} | set(self._pricings.values()))
-        self.study = study = Study(spark, data_dir, run, with_traffic=True, keep=keep)
+        self.study = study = Study(spark, data_dir, run, with_traffic=True, anonymous=not with_sessions, keep=keep)
         self.warehouse = study.warehouse
         study.prepare()
         self._nested, (self.traffic, self._periodic_configs) = concurrently(

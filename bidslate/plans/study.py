@@ -39,13 +39,20 @@ class Study:
     and mostly read once: `experiment_sessions_with_unwon`, `bidder_stats` and `bidder_scores` are stored only if
     named in `keep`, by jobs that publish them or read them again. Without `bidder_stats`, their scored part is stored
     as `eligible_stats`. `with_traffic` says that both sessions and traffic will be needed, and gets them from a single
-    scan of the logs.
+    scan of the logs. `anonymous` adds that sessions will only be scored, so that scan need not keep their ids or times.
 
     Every stage records the input files it was made from, and is reused only while they are the same.
     """
 
     def __init__(
-        self, spark: SparkSession, data_dir: str, run: Run, *, with_traffic: bool = False, keep: Collection[str] = ()
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        run: Run,
+        *,
+        with_traffic: bool = False,
+        anonymous: bool = False,
+        keep: Collection[str] = (),
     ):
         self.spark = spark
         self.run = run
@@ -59,6 +66,8 @@ class Study:
         is_left = self.warehouse.is_reusable
         needs_both = with_traffic and not is_left("experiment_sessions") and not is_left("traffic_stats")
         self._shares_scan = not run.score_unwon and (needs_both or is_left("session_activity"))
+        may_drop_ids = anonymous and not run.score_unwon and not is_left("session_activity")
+        self._is_anonymous = may_drop_ids and (needs_both or is_left("anonymous_activity"))
         self._keep = {*keep, "experiment_sessions_with_unwon"} if run.score_unwon else set(keep)
         self._stages: dict[str, DataFrame] = {}
         self._given_sessions: DataFrame | None = None
@@ -95,6 +104,8 @@ class Study:
     def scored_sessions(self) -> DataFrame:
         if self._given_sessions is not None:
             return self._given_sessions
+        if self._is_anonymous:
+            return dated_within(sessions.anonymous_sessions(self._anonymous_activity), self.window)
         return self.sessions_with_unwon if self.run.score_unwon else self.sessions
 
     def use_sessions(self, scored: DataFrame) -> None:
@@ -206,7 +217,13 @@ class Study:
     def _activity(self) -> DataFrame:
         return self._stored("session_activity", self.logs.session_activity)
 
+    @cached_property
+    def _anonymous_activity(self) -> DataFrame:
+        return self._stored("anonymous_activity", self.logs.anonymous_activity)
+
     def _visits(self) -> DataFrame:
+        if self._is_anonymous:
+            return sessions.anonymous_visits(self._anonymous_activity)
         if self._shares_scan:
             return sessions.traffic_visits(self._activity, seen_at="traffic_ts")
         return self.logs.traffic_visits()

@@ -21,6 +21,9 @@ from bidslate.sources.files import Files
 FINISHED_MARKER = "_SUCCESS"
 STAMP_FILE = "_INPUTS"
 
+# Ids, masks and sums have few distinct characters but seldom repeat, which is all that Spark's default codec can use.
+COMPRESSION = "zstd"
+
 # Column names and values that name one folder of a partitioned table. Values are numbers, dates or plain words.
 Partition = Mapping[str, object]
 
@@ -137,7 +140,7 @@ class Warehouse:
             self.replace_partitions(name, frame, pending, split_by)
 
     def replace(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        writer = frame.write.option("partitionOverwriteMode", "static")
+        writer = frame.write.options(partitionOverwriteMode="static", compression=COMPRESSION)
         writer.parquet(self.path(name), mode="overwrite", partitionBy=list(partition_by) or None)
         self._mark_finished(name)
 
@@ -147,7 +150,8 @@ class Warehouse:
         return self.read(name, frame.schema)
 
     def append(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        frame.write.parquet(self.path(name), mode="append", partitionBy=list(partition_by) or None)
+        writer = frame.write.options(compression=COMPRESSION)
+        writer.parquet(self.path(name), mode="append", partitionBy=list(partition_by) or None)
 
     def replace_partitions(
         self, name: str, frame: DataFrame, partitions: Sequence[Partition], split_by: str | None = None
@@ -165,7 +169,7 @@ class Warehouse:
         for each in partitions:
             self._clear_stamp(name, each)
         writer = frame.where(_in_any(partitions)).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path(name), mode="overwrite", partitionBy=columns)
+        writer.parquet(self.path(name), mode="overwrite", partitionBy=columns, compression=COMPRESSION)
         for folder, old_file in old_files.items():
             if old_file and self._files.exists(f"{folder}/{old_file}"):
                 frame.drop(*columns).limit(0).write.parquet(folder, mode="overwrite")
