@@ -94,14 +94,27 @@ def win_totals(wins: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     Pairing auctions with these totals gives the same sums as pairing them with every win, but an id repeated in
     both logs costs the sum of its rows instead of their product.
     """
-    return aggregate(
-        wins.where("auction_id IS NOT NULL AND placement_id IS NOT NULL"),
-        ["auction_id AS fs_auction_id", "placement_id", *by, "bidder AS winning_bidder"],
-        "count(*) AS win_count",
-        "coalesce(sum(cpm), 0) AS revenue_units",
+    return merge_win_totals(single_wins(wins, by), by)
+
+
+def single_wins(wins: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Each win that names an auction and a placement, as a total of its own."""
+    return wins.where("auction_id IS NOT NULL AND placement_id IS NOT NULL").selectExpr(
+        "auction_id AS fs_auction_id",
+        "placement_id",
+        *by,
+        "bidder AS winning_bidder",
+        "1L AS win_count",
+        "cpm AS revenue_units",
     )
 
 
+def merge_win_totals(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The `win_totals` of any mix of single wins and totals."""
+    sums = (f"coalesce(sum({name}), 0) AS {name}" for name in ("win_count", "revenue_units"))
+    return aggregate(totals, ["fs_auction_id", "placement_id", *by, "winning_bidder"], *sums)
+
+
 def attach_wins(
     auctions: DataFrame,
     totals: DataFrame,

@@ -9,9 +9,18 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from bidslate.functions.dates import utc_midnight
+from bidslate.functions.literals import is_one_of
 from bidslate.functions.tags import COHORT_TAGS, EXPERIMENT_TAGS, TRAFFIC_TAGS, whole_number
 from bidslate.operators import devices, sessions, skew
-from bidslate.operators.auctions import SuffixRules, attach_wins, parse_auctions, win_totals, with_host
+from bidslate.operators.auctions import (
+    SuffixRules,
+    attach_wins,
+    merge_win_totals,
+    parse_auctions,
+    single_wins,
+    win_totals,
+    with_host,
+)
 from bidslate.operators.lanes import LANE, IdLanes
 from bidslate.operators.masks import MaskCodebook
 from bidslate.operators.relational import aggregate, derive, derive_once
@@ -20,6 +29,7 @@ from bidslate.session import task_count
 from bidslate.settings import RunWindow
 from bidslate.sources.daily_ids import ID_TAGS, IdCounters
 from bidslate.sources.inputs import Inputs
+from bidslate.sources.warehouse import materialize
 
 # What tells a session's rows apart before its device is known.
 _WITHIN_SESSION = ("fs_clientservermask", "country_code", "domain", "winning_bidder")
@@ -28,8 +38,8 @@ _WITHIN_SESSION = ("fs_clientservermask", "country_code", "domain", "winning_bid
 class Logs:
     """The three logs as a run over `window` sees them; without a window, the whole logs.
 
-    Nothing here is stored or cut to the reported dates. Subclasses that see a row in several runs at once name
-    the column that tells those runs apart in `scope`, which then joins every key.
+    Nothing here is cut to the reported dates, and only the totals of hot ids are stored. Subclasses that see a row in
+    several runs at once name the column that tells those runs apart in `scope`, which then joins every key.
     """
 
     scope: tuple[str, ...] = ()
@@ -53,6 +63,9 @@ class Logs:
     def parse(self, auctions: DataFrame, tags: Sequence[str]) -> DataFrame:
         return parse_auctions(auctions, tags)
 
+    def set_aside(self, rows: DataFrame) -> DataFrame:
+        return materialize(rows)
+
     @cached_property
     def codebook(self) -> MaskCodebook:
         return MaskCodebook(*map(self.inputs.lookup, ("bidder_positions", "mask_statuses", "status_overrides")))
@@ -121,7 +134,8 @@ class Logs:
         return lanes.deal_rows(auctions, "fs_auction_id", "fs_session_id, fs_clientservermask, spark_partition_id()")
 
     def dealt_wins(self, lanes: IdLanes) -> DataFrame:
-        return lanes.deal_summary(self.win_totals(), "fs_auction_id")
+        wins = self._deal_once(single_wins(self.read("wins"), self.scope), self.win_totals(), "fs_auction_id", lanes)
+        return merge_win_totals(wins, [*self.scope, LANE])
 
     def dealt_devices(self, lanes: IdLanes) -> DataFrame:
         return lanes.deal_summary(self.session_devices(), "session_id")
@@ -165,6 +179,15 @@ class Logs:
         pairs = self.pairs(auctions, keep_unwon=True, by=["in_traffic"])
         return sessions.anonymous_activity(pairs, self.lanes.is_spread("fs_session_id"), [*self.scope, LANE]).drop(LANE)
 
+    def _deal_once(self, rows: DataFrame, summary: DataFrame, id_column: str, lanes: IdLanes) -> DataFrame:
+        """Deal log rows that will be summed up in their lanes, instead of shuffling them for that and then again.
+
+        Hot ids go to every lane, so they travel as their part of the `summary`, made by a pass that keeps only them.
+        """
+        is_hot = is_one_of(id_column, lanes.hot)
+        hot = self.set_aside(summary.where(is_hot).select(*rows.columns))
+        return lanes.deal_summary(rows.where(f"NOT {is_hot}").unionByName(hot), id_column)
+
     def _active_auctions(self) -> DataFrame:
         paired_only = ("fs_auction_id", "placement_id", "fs_clientservermask")
         return derive(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
@@ -106,6 +107,10 @@ class AffectedLogs(Logs):
         if "wins" in tables:
             rows["wins"] = index.rows("wins", "auction", ids(rows["auctions"], "fs_auction_id"))
 
+    def set_aside(self, rows: DataFrame) -> DataFrame:
+        """What a step sets aside goes away with the step."""
+        return self.scratch.store(f"aside_{uuid.uuid4().hex}", rows)
+
     @cached_property
     def tasks(self) -> int:
         """A step that redoes only some sessions does not take more tasks as the logs grow."""

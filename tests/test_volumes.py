@@ -6,8 +6,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from bidslate import Run, Strategy
+from bidslate.operators.lanes import IdLanes
+from bidslate.plans.logs import Logs
 from bidslate.plans.replay import Replay
 from bidslate.plans.study import Study
+from bidslate.sources.inputs import Inputs
 from bidslate.sources.warehouse import Warehouse
 from tests.awkward_logs import won_sessions, write_inputs
 from tests.compare import assert_same_rows
@@ -54,3 +57,11 @@ def test_stage_tables_are_compressed_with_zstd(table, spark, tmp_path):
     warehouse.append("appended", rows)
     codecs = [pq.read_metadata(file).row_group(0).column(0).compression for file in tmp_path.rglob("*.parquet")]
     assert codecs == ["ZSTD"] * 3
+
+
+def test_wins_are_shuffled_once_and_those_of_a_hot_id_as_one_total(spark, tmp_path):
+    wins = [(f"a{number % 30}", "top", "ash", 3, DAY) for number in range(40)] + [("hot", "top", "ash", 5, DAY)] * 500
+    logs, lanes = Logs(Inputs(spark, write_inputs(tmp_path, {"wins": wins}))), IdLanes(3, ["hot"])
+    assert shuffled_rows(spark, lambda: logs.dealt_wins(lanes).collect()) == 40 + 1 + 3
+    totals = [(row.win_count, row.revenue_units) for row in logs.dealt_wins(lanes).collect()]
+    assert sorted(totals) == [(1, 3)] * 20 + [(2, 6)] * 10 + [(500, 2500)] * 3
