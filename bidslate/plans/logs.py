@@ -25,7 +25,7 @@ from bidslate.operators.lanes import LANE, IdLanes
 from bidslate.operators.masks import MaskCodebook
 from bidslate.operators.relational import aggregate, derive, derive_once
 from bidslate.operators.sessions import IN_EXPERIMENT, IN_TRAFFIC
-from bidslate.session import task_count
+from bidslate.session import concurrently, task_count
 from bidslate.settings import RunWindow
 from bidslate.sources.daily_ids import ID_TAGS, IdCounters
 from bidslate.sources.inputs import Inputs
@@ -138,7 +138,9 @@ class Logs:
         return merge_win_totals(wins, [*self.scope, LANE])
 
     def dealt_devices(self, lanes: IdLanes) -> DataFrame:
-        return lanes.deal_summary(self.session_devices(), "session_id")
+        hits = self.read("page_hits").select("session_id", *self.scope, "device_class", "os")
+        dealt = self._deal_once(hits.where("session_id IS NOT NULL"), self.session_devices(), "session_id", lanes)
+        return devices.session_devices(dealt, self.device_rules, [*self.scope, LANE])
 
     def pairs(self, auctions: DataFrame, keep_unwon: bool, by: Sequence[str] = ()) -> DataFrame:
         """The `auctions` with their wins and cohort, partly summed, keeping `is_unwon` and the columns `by` apart.
@@ -146,7 +148,8 @@ class Logs:
         They are shuffled by auction and then by session. All that make one session row end up in the same `lane`.
         """
         lanes, keys = self.lanes, [*self.scope, LANE]
-        totals, categories = map(skew.never_broadcast, (self.dealt_wins(lanes), self.dealt_devices(lanes)))
+        summaries = concurrently(self.inputs.spark, lambda: self.dealt_wins(lanes), lambda: self.dealt_devices(lanes))
+        totals, categories = map(skew.never_broadcast, summaries)
         merged = aggregate(
             attach_wins(self.dealt_auctions(auctions, lanes), totals, keep_unwon, keys),
             [*keys, *by, "fs_session_id", *_WITHIN_SESSION, "rtt", "win_count IS NULL AS is_unwon"],

@@ -65,3 +65,12 @@ def test_wins_are_shuffled_once_and_those_of_a_hot_id_as_one_total(spark, tmp_pa
     assert shuffled_rows(spark, lambda: logs.dealt_wins(lanes).collect()) == 40 + 1 + 3
     totals = [(row.win_count, row.revenue_units) for row in logs.dealt_wins(lanes).collect()]
     assert sorted(totals) == [(1, 3)] * 20 + [(2, 6)] * 10 + [(500, 2500)] * 3
+
+
+def test_page_hits_are_shuffled_once_and_those_of_a_hot_id_as_one_device(spark, tmp_path):
+    hits = [(f"s{number}", "desktop", "win", DAY) for number in range(40)]
+    hits += [("hot", "phone", "win", DAY), ("hot", "tv", "droid", DAY), (None, "tv", "win", DAY)] * 200
+    logs, lanes = Logs(Inputs(spark, write_inputs(tmp_path, {"page_hits": hits}))), IdLanes(3, ["hot"])
+    assert shuffled_rows(spark, lambda: logs.dealt_devices(lanes).collect()) == 40 + 1 + 3
+    categories = [row.device_category for row in logs.dealt_devices(lanes).collect()]
+    assert sorted(categories) == ["desktop"] * 40 + ["phone"] * 3
