@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidslate.operators.relational import aggregate
+from bidslate.functions.literals import literal
+from bidslate.operators.relational import aggregate, derive
 from bidslate.operators.rules import best_rule, label_by_range
 from bidslate.operators.skew import PLACEHOLDER_IDS, join_on_id
 
@@ -16,6 +17,9 @@ UNKNOWN = "unknown"
 # Each is a session's smallest value, taken on its own, so the result does not depend on the order of the hits.
 DEVICE_MEASURES = ("min(device_class) AS device_class", "min(os) AS os")
 
+# Past this many band limits, testing them one by one costs more than carrying the exact times.
+MAX_ROUNDING_LIMITS = 64
+
 
 def with_deciding_rule(rows: DataFrame, device_rules: DataFrame) -> DataFrame:
     """Add `rule`: the `priority` and `device_category` of the matching rule with the lowest priority, or null."""
@@ -55,6 +59,15 @@ def attach_device(
     return joined.withColumn("device_category", F.coalesce("device_category", without_hits.scalar()))
 
 
+def round_rtt(rows: DataFrame, rtt_bands: DataFrame) -> DataFrame:
+    """Lower `rtt` to the nearest limit of any band, so that rows merge and compress. No device's category changes."""
+    limits = rtt_bands.selectExpr("explode(array(lo, hi)) AS rtt").dropna().distinct().take(MAX_ROUNDING_LIMITS + 1)
+    if not 0 < len(limits) <= MAX_ROUNDING_LIMITS:
+        return rows
+    cases = (f"WHEN rtt >= {literal(limit)} THEN {literal(limit)}" for (limit,) in sorted(limits, reverse=True))
+    return derive(rows, rtt=f"CASE {' '.join(cases)} ELSE rtt END")
+
+
 def classify_rtt(rows: DataFrame, rtt_bands: DataFrame) -> DataFrame:
     """Add `rtt_category` from the band of the row's device category that holds its `rtt`."""
     bands = rtt_bands.withColumnRenamed("rtt_category", "label")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
@@ -148,7 +148,12 @@ class Logs:
         They are shuffled by auction and then by session. All that make one session row end up in the same `lane`.
         """
         lanes, keys = self.lanes, [*self.scope, LANE]
-        summaries = concurrently(self.inputs.spark, lambda: self.dealt_wins(lanes), lambda: self.dealt_devices(lanes))
+        auctions, *summaries = concurrently(
+            self.inputs.spark,
+            partial(devices.round_rtt, auctions, self.inputs.lookup("rtt_bands")),
+            partial(self.dealt_wins, lanes),
+            partial(self.dealt_devices, lanes),
+        )
         totals, categories = map(skew.never_broadcast, summaries)
         merged = aggregate(
             attach_wins(self.dealt_auctions(auctions, lanes), totals, keep_unwon, keys),

@@ -6,13 +6,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from bidslate import Run, Strategy
+from bidslate.operators import devices
 from bidslate.operators.lanes import IdLanes
 from bidslate.plans.logs import Logs
 from bidslate.plans.replay import Replay
 from bidslate.plans.study import Study
 from bidslate.sources.inputs import Inputs
 from bidslate.sources.warehouse import Warehouse
-from tests.awkward_logs import won_sessions, write_inputs
+from tests.awkward_logs import epoch_millis, won_sessions, write_inputs
 from tests.compare import assert_same_rows
 from tests.plans import shuffled_rows
 
@@ -74,3 +75,28 @@ def test_page_hits_are_shuffled_once_and_those_of_a_hot_id_as_one_device(spark,
     assert shuffled_rows(spark, lambda: logs.dealt_devices(lanes).collect()) == 40 + 1 + 3
     categories = [row.device_category for row in logs.dealt_devices(lanes).collect()]
     assert sorted(categories) == ["desktop"] * 40 + ["phone"] * 3
+
+
+def one_session(times_and_masks) -> dict[str, list[tuple]]:
+    """Made-up unwon auctions of a single session, one for each round-trip time and mask."""
+    shared = ["fs_auction_id=a", "fs_session_id=s", "fs_testgroup=experiment"]
+    tags = ([*shared, f"floors_rtt={rtt}", f"fs_clientservermask={mask}"] for rtt, mask in times_and_masks)
+    return {"auctions": [(epoch_millis(DAY), "top", "US", "a.example", each, DAY) for each in tags]}
+
+
+def test_auctions_within_one_band_travel_to_their_session_as_one_row(spark, tmp_path):
+    bands = [("other", 0, 100, "fast"), ("other", 100, None, "slow")]
+    rows = {**one_session((rtt, "222") for rtt in range(300)), "rtt_bands": bands}
+    logs = Logs(Inputs(spark, write_inputs(tmp_path, rows)))
+    pairs = logs.pairs(logs.auctions(), keep_unwon=True)
+    assert sorted(row.rtt_category for row in pairs.collect()) == ["fast", "slow"]
+
+
+@pytest.mark.parametrize("further_bands", [0, 70])
+def test_rounding_changes_no_category(spark, table, further_bands):
+    odd = [("a", None, -3, "low"), ("a", 5, 40, "y"), ("a", 20, 30, "x"), ("b", -(2**63), 7, "x"), ("b", 90, None, "z")]
+    narrow = [("b", 10 + step, 11 + step, f"n{step}") for step in range(further_bands)]
+    bands = table("device_category string, lo bigint, hi bigint, rtt_category string", *odd, *narrow)
+    rows = spark.range(-10, 100).selectExpr("id", "nullif(id, 0) AS rtt", "explode(array('a', 'b')) AS device_category")
+    rounded, exact = (devices.classify_rtt(each, bands).drop("rtt") for each in (devices.round_rtt(rows, bands), rows))
+    assert_same_rows(rounded.collect(), exact.collect())
