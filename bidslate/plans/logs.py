@@ -142,10 +142,13 @@ class Logs:
         dealt = self._deal_once(hits.where("session_id IS NOT NULL"), self.session_devices(), "session_id", lanes)
         return devices.session_devices(dealt, self.device_rules, [*self.scope, LANE])
 
-    def pairs(self, auctions: DataFrame, keep_unwon: bool, by: Sequence[str] = ()) -> DataFrame:
+    def pairs(
+        self, auctions: DataFrame, keep_unwon: bool, by: Sequence[str] = (), won_only: Sequence[str] = ()
+    ) -> DataFrame:
         """The `auctions` with their wins and cohort, partly summed, keeping `is_unwon` and the columns `by` apart.
 
         They are shuffled by auction and then by session. All that make one session row end up in the same `lane`.
+        Unwon auctions travel to their session with null in the columns `won_only`.
         """
         lanes, keys = self.lanes, [*self.scope, LANE]
         auctions, *summaries = concurrently(
@@ -155,8 +158,9 @@ class Logs:
             partial(self.dealt_devices, lanes),
         )
         totals, categories = map(skew.never_broadcast, summaries)
+        paired = attach_wins(self.dealt_auctions(auctions, lanes), totals, keep_unwon, keys)
         merged = aggregate(
-            attach_wins(self.dealt_auctions(auctions, lanes), totals, keep_unwon, keys),
+            derive(paired, **{name: f"IF(win_count IS NULL, NULL, {name})" for name in won_only}),
             [*keys, *by, "fs_session_id", *_WITHIN_SESSION, "rtt", "win_count IS NULL AS is_unwon"],
             "sum(win_count) AS win_count",
             "sum(revenue_units) AS revenue_units",
@@ -184,7 +188,7 @@ class Logs:
     def anonymous_activity(self) -> DataFrame:
         """The same for jobs that only count and sum. Ids and times of day, which hardly compress, are left behind."""
         auctions = derive(self._active_auctions(), ts=utc_midnight("date"))
-        pairs = self.pairs(auctions, keep_unwon=True, by=["in_traffic"])
+        pairs = self.pairs(auctions, keep_unwon=True, by=["in_traffic"], won_only=["fs_clientservermask"])
         return sessions.anonymous_activity(pairs, self.lanes.is_spread("fs_session_id"), [*self.scope, LANE]).drop(LANE)
 
     def _deal_once(self, rows: DataFrame, summary: DataFrame, id_column: str, lanes: IdLanes) -> DataFrame:

@@ -100,3 +100,13 @@ def test_rounding_changes_no_category(spark, table, further_bands):
     rows = spark.range(-10, 100).selectExpr("id", "nullif(id, 0) AS rtt", "explode(array('a', 'b')) AS device_category")
     rounded, exact = (devices.classify_rtt(each, bands).drop("rtt") for each in (devices.round_rtt(rows, bands), rows))
     assert_same_rows(rounded.collect(), exact.collect())
+
+
+def test_unwon_auctions_that_only_count_as_traffic_travel_without_their_masks(spark, tmp_path):
+    def shuffled(distinct: int) -> int:
+        logs = one_session((1, f"{number % distinct:09b}") for number in range(300))
+        activity = Logs(Inputs(spark, write_inputs(tmp_path / str(distinct), logs))).anonymous_activity()
+        assert activity.select("date", "visit_date").collect() == [(None, DAY)]
+        return shuffled_rows(spark, activity.collect)
+
+    assert shuffled(300) == shuffled(1)
