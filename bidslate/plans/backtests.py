@@ -18,7 +18,7 @@ from bidslate.functions.dates import by_granularity, previous_period_start
 from bidslate.functions.literals import has_values, is_one_of, literal, translate
 from bidslate.operators import pricing
 from bidslate.operators.assignment import assign, compare_assignments, describe
-from bidslate.operators.lanes import by_site
+from bidslate.operators.lanes import by_site, site_lane
 from bidslate.operators.levels import attach_continent
 from bidslate.operators.relational import aggregate, derive, for_each, label_by_use, pivot, union_all
 from bidslate.plans.replay import Replay
@@ -392,7 +392,7 @@ def domain_uplift(
     daily, weekly = (Strategy(policy, scoring, bidder_count=bidder_count) for policy in ("daily", "week"))
     priced = Replay(spark, data_dir, run, [daily, weekly], actuals=[actuals]).cohort_revenue()
     columns = {daily.key: "daily_revenue", weekly.key: "weekly_revenue"}
-    both = pivot(priced, [*TRAFFIC_KEY, "session_count"], "strategy", "revenue", columns)
+    both = pivot(priced, [*TRAFFIC_KEY, "session_count", *site_lane(priced)], "strategy", "revenue", columns)
     sums = (f"sum({name}) AS {name}" for name in ("session_count", *columns.values()))
     sites = aggregate(both.where("daily_revenue IS NOT NULL AND weekly_revenue IS NOT NULL"), ["domain"], *sums)
     return derive(sites, uplift_pct=money.uplift_percent("daily_revenue", "weekly_revenue"))

@@ -13,7 +13,7 @@ from bidslate.cohorts import CADENCES, CONFIG_KEY, DAILY_HIERARCHY, DIMENSIONS,
 from bidslate.functions import bidders
 from bidslate.functions.literals import has_values
 from bidslate.operators import assignment, compaction, pricing
-from bidslate.operators.lanes import SITE_LANE, by_site
+from bidslate.operators.lanes import SITE_LANE, by_site, site_lane
 from bidslate.operators.levels import attach_continent
 from bidslate.operators.relational import derive, for_each, label_by_use, union_all
 from bidslate.plans.study import Study, score_partitions
@@ -121,7 +121,7 @@ class Replay:
             # Stored rows have left their lanes, and looking them up again is cheaper than shuffling them back.
             assigned = self._assign(self.rules, self.strategies)
         priced = pricing.price(self.with_actuals(assigned))
-        revenue = priced.selectExpr("strategy", "priced_by", *pricing.COHORT_REVENUE_COLUMNS)
+        revenue = priced.selectExpr("strategy", "priced_by", *pricing.COHORT_REVENUE_COLUMNS, *site_lane(priced))
         variants = [{"priced_by": label} for label in self._pricings]
         return self._per_strategy("cohort_revenue", revenue, self.strategies, variants)
 

@@ -1,5 +1,6 @@
 """How much the steps from logs to statistics shuffle and store, and that carrying less changes no result."""
 
+import re
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -8,6 +9,7 @@ import pytest
 from bidslate import Run, Strategy
 from bidslate.operators import devices
 from bidslate.operators.lanes import IdLanes
+from bidslate.plans import backtests
 from bidslate.plans.logs import Logs
 from bidslate.plans.replay import Replay
 from bidslate.plans.study import Study
@@ -15,7 +17,7 @@ from bidslate.sources.inputs import Inputs
 from bidslate.sources.warehouse import Warehouse
 from tests.awkward_logs import epoch_millis, won_sessions, write_inputs
 from tests.compare import assert_same_rows
-from tests.plans import shuffled_rows
+from tests.plans import plan, shuffled_rows
 
 DAY = date(2024, 10, 8)
 SESSIONS = 600
@@ -110,3 +112,8 @@ def test_unwon_auctions_that_only_count_as_traffic_travel_without_their_masks(sp
         return shuffled_rows(spark, activity.collect)
 
     assert shuffled(300) == shuffled(1)
+
+
+def test_two_policies_are_lined_up_where_they_were_priced(run_job, awkward_dir):
+    text = plan(run_job(backtests.domain_uplift, awkward_dir))
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", text) == ["domain"]
