@@ -180,9 +180,14 @@ def _replace_statistics(
 ) -> None:
     """Replace the partitions in the named tables, from one scan of the logs."""
     with scratch_folder(warehouse.spark) as scratch:
-        activity = Warehouse(warehouse.spark, scratch).store("activity", logs.session_activity())
-        won = sessions.won_sessions(activity).where(is_reported)
-        visits = sessions.traffic_visits(activity, seen_at="traffic_ts", by=logs.scope).where(is_reported)
+        store = partial(Warehouse(warehouse.spark, scratch).store, "activity")
+        if "experiment_sessions" in names:
+            activity = store(logs.session_activity())
+            won, visits = sessions.won_sessions(activity), sessions.traffic_visits(activity, "traffic_ts", logs.scope)
+        else:
+            activity = store(logs.anonymous_activity())
+            won, visits = sessions.anonymous_sessions(activity), sessions.anonymous_visits(activity, logs.scope)
+        won, visits = won.where(is_reported), visits.where(is_reported)
         tables = {
             "experiment_sessions": won,
             "bidder_stats": masks.bidder_statistics(won, logs.codebook, by=logs.scope, tasks=logs.tasks),

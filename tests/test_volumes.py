@@ -9,7 +9,7 @@ import pytest
 from bidslate import Run, Strategy
 from bidslate.operators import devices
 from bidslate.operators.lanes import IdLanes
-from bidslate.plans import backtests
+from bidslate.plans import backtests, statistics
 from bidslate.plans.logs import Logs
 from bidslate.plans.replay import Replay
 from bidslate.plans.study import Study
@@ -117,3 +117,12 @@ def test_unwon_auctions_that_only_count_as_traffic_travel_without_their_masks(sp
 def test_two_policies_are_lined_up_where_they_were_priced(run_job, awkward_dir):
     text = plan(run_job(backtests.domain_uplift, awkward_dir))
     assert re.findall(r"Exchange hashpartitioning\((\w+)", text) == ["domain"]
+
+
+def test_a_refresh_shuffles_no_visits(spark, busy_dir, tmp_path):
+    """Each log travels once, auctions again to their session, and sessions to their cohort."""
+    window, tables = Run(days=9).window, Warehouse(spark, tmp_path)
+    sampled = shuffled_rows(spark, lambda: Logs(Inputs(spark, busy_dir), window).hot_ids)
+    moved = shuffled_rows(spark, lambda: statistics.refresh_days(Inputs(spark, busy_dir), tables, window, [DAY]))
+    assert moved - sampled < 5 * SESSIONS + 10
+    assert [row.session_count for row in tables.read_finished("traffic_stats").collect()] == [SESSIONS]
