@@ -103,14 +103,16 @@ def bidder_statistics(
         *keys, "fs_clientservermask", "winning_bidder", "revenue_units", f"bigint({weight}) AS weight"
     )
     if tasks:
-        rows = rows.repartitionByRange(tasks, *keys).sortWithinPartitions(*keys)
+        rows = _merge_masks(rows.repartitionByRange(tasks, *keys).sortWithinPartitions(*keys), codebook, keys)
+    else:
+        rows = derive(rows, first_position="1L", sessions="weight")
     characters = rows.selectExpr("*", "posexplode(split(fs_clientservermask, '')) AS (offset, mask_value)")
     earned = {"wins": "1", "revenue_units": "revenue_units", "revenue_sq_units": money.squared("revenue_units")}
     if_won = "FILTER (WHERE bidder = winning_bidder)"
     stats = aggregate(
-        codebook.decode(derive(characters, position="offset + 1L")),
+        codebook.decode(derive(characters, position="offset + first_position")),
         [*by, *STATS_KEY],
-        "coalesce(sum(weight), 0) AS session_count",
+        "coalesce(sum(sessions), 0) AS session_count",
         *(f"coalesce(sum(weight * {value}) {if_won}, 0) AS {name}" for name, value in earned.items()),
     )
     return with_revenue(stats)
@@ -152,3 +154,26 @@ def with_called_bidders(sessions: DataFrame, codebook: MaskCodebook, window: Run
             for side in ("client", "server")
         ),
     )
+
+
+def _merge_masks(rows: DataFrame, codebook: MaskCodebook, keys: Sequence[str]) -> DataFrame:
+    """Each distinct mask of a cohort once, with its `sessions`, though a session repeats it for every winner.
+
+    Money stays with the winner's own character, which follows as a mask of its own that starts at `first_position`.
+    """
+    mask, positions = "fs_clientservermask", codebook.bidder_positions
+    places = aggregate(positions, ["bidder AS winning_bidder"], "collect_set(position) AS places")
+    whole_and_own = rows.join(places, "winning_bidder", "left").selectExpr(
+        "*", "explode(array_prepend(coalesce(places, array()), bigint(NULL))) AS place"
+    )
+    merged = aggregate(
+        whole_and_own.where(f"place IS NULL OR place BETWEEN 1 AND length({mask})"),
+        [
+            *keys,
+            "place",
+            f"IF(place IS NULL, {mask}, substr({mask}, int(place), 1)) AS {mask}",
+            *(f"IF(place IS NULL, NULL, {name}) AS {name}" for name in ("winning_bidder", "revenue_units")),
+        ],
+        "sum(weight) AS weight",
+    )
+    return derive(merged, first_position="coalesce(place, 1)", sessions="IF(place IS NULL, weight, 0)")

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from bidslate import Run, Strategy
-from bidslate.operators import devices
+from bidslate.operators import devices, masks
 from bidslate.operators.lanes import IdLanes
 from bidslate.plans import backtests, statistics
 from bidslate.plans.logs import Logs
@@ -126,3 +126,18 @@ def test_a_refresh_shuffles_no_visits(spark, busy_dir, tmp_path):
     moved = shuffled_rows(spark, lambda: statistics.refresh_days(Inputs(spark, busy_dir), tables, window, [DAY]))
     assert moved - sampled < 5 * SESSIONS + 10
     assert [row.session_count for row in tables.read_finished("traffic_stats").collect()] == [SESSIONS]
+
+
+def test_a_mask_is_decoded_once_for_all_its_winners(spark, busy_dir, monkeypatch):
+    decoded, decode = [], masks.MaskCodebook.decode
+    monkeypatch.setattr(masks.MaskCodebook, "decode", lambda book, rows: decoded.append(rows) or decode(book, rows))
+    stats = Study(spark, busy_dir, Run()).bidder_stats
+    assert stats.selectExpr("sum(session_count)", "sum(wins)").first() == (10 * SESSIONS, SESSIONS)
+    assert [entries.count() for entries in decoded] == [10 + 1]
+
+
+def test_merged_masks_give_the_same_weighted_sums(spark, awkward_dir):
+    study = Study(spark, awkward_dir, Run(), keep={"experiment_sessions_with_unwon"})
+    rows = study.sessions_with_unwon.selectExpr("*", "pmod(hash(fs_session_id), 4) - 1 AS times")
+    merged, plain = (masks.bidder_statistics(rows, study.logs.codebook, weight="times", tasks=n) for n in (3, None))
+    assert_same_rows(merged.collect(), plain.collect())
