@@ -105,13 +105,11 @@ def test_rounding_changes_no_category(spark, table, further_bands):
 
 
 def test_unwon_auctions_that_only_count_as_traffic_travel_without_their_masks(spark, tmp_path):
-    def shuffled(distinct: int) -> int:
-        logs = one_session((1, f"{number % distinct:09b}") for number in range(300))
-        activity = Logs(Inputs(spark, write_inputs(tmp_path / str(distinct), logs))).anonymous_activity()
-        assert activity.select("date", "visit_date").collect() == [(None, DAY)]
-        return shuffled_rows(spark, activity.collect)
-
-    assert shuffled(300) == shuffled(1)
+    """Their one auction id is hot, so they are spread over all lanes, and each lane sends on a single row."""
+    logs = Logs(Inputs(spark, write_inputs(tmp_path, one_session((1, f"{number:09b}") for number in range(300)))))
+    activity = logs.anonymous_activity()
+    assert shuffled_rows(spark, activity.collect) == 300 + logs.lanes.count
+    assert activity.select("date", "visit_date").collect() == [(None, DAY)]
 
 
 def test_two_policies_are_lined_up_where_they_were_priced(run_job, awkward_dir):
